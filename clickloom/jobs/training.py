@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.operators.models.evaluation import HoldOut, accuracy, hold_out_lookup, hold_out_tree
 from clickloom.operators.models.features import INCOME_FEATURES, MISSING_NUMBER, FeatureSet
 from clickloom.operators.models.splits import SEED, check_trainable, random_split
-from clickloom.operators.models.tree import NODE_SCHEMA, TreeModel
+from clickloom.operators.models.tree_model import NODE_SCHEMA, TreeModel
 from clickloom.operators.normalize import training_rows
 from clickloom.session import local_frame, run_together
 from clickloom.sources import files
@@ -95,4 +95,4 @@ def load_tree(spark: SparkSession, root: str) -> TreeModel:
     folder = require_version(spark, root)
     columns = json.loads(files.read_text(spark, f"{folder}/features.json"))
     features = FeatureSet(tuple(columns["numeric"]), tuple(columns["categorical"]))
-    return TreeModel.from_nodes(features, spark.read.schema(NODE_SCHEMA).parquet(f"{folder}/nodes"))
+    return TreeModel(features, spark.read.schema(NODE_SCHEMA).parquet(f"{folder}/nodes"))

@@ -109,18 +109,12 @@ def _lowest_relatives(links: DataFrame, pages: DataFrame, size: int) -> DataFram
     """The lowest priority among each page's ancestors (``above``) and descendants (``below``), itself included."""
     both_ways = links.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, is_forward)")
     above, below = "min(if(is_self OR is_forward, above, NULL))", "min(if(is_self OR NOT is_forward, below, NULL))"
-    update = [
-        F.expr(f"{above} AS above"),
-        F.expr(f"{below} AS below"),
-        F.expr(f"{above} < min(if(is_self, above, NULL)) OR {below} < min(if(is_self, below, NULL)) AS has_news"),
-    ]
+    # A receiver outside ``pages`` has no row of its own, so its has_news is null and it passes nothing on.
+    has_news = f"{above} < min(if(is_self, above, NULL)) OR {below} < min(if(is_self, below, NULL))"
+    update = [f"{above} AS above", f"{below} AS below", f"{has_news} AS has_news"]
     state = pages.selectExpr("page_id", "priority AS above", "priority AS below", "true AS has_news")
     with routes_over(both_ways, pages.select("page_id"), size) as routes:
         while True:
-            for _ in range(_STEPS_PER_JOB):
-                # A receiver outside ``pages`` has no row of its own, so its has_news is null.
-                heard = routes.send(state).where("is_self OR has_news")
-                state = heard.groupBy("page_id").agg(*update).where("has_news IS NOT NULL")
-            state = checkpoint(state)
+            state = checkpoint(routes.advance(state, update, _STEPS_PER_JOB, sends="has_news"))
             if not state.selectExpr("any(has_news)").first()[0]:
-                return state
+                return state.where("has_news IS NOT NULL")

@@ -8,13 +8,13 @@ so ranks can add up to less than 1. Pass a stored graph: its tables are read mor
 from __future__ import annotations
 
 import warnings
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from itertools import count, islice, pairwise
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.operators.graph.links import LinkGraph
@@ -135,8 +135,8 @@ def converged_pagerank(
         if start is not None:
             earlier = start.select("page_id", "pagerank")
             state = state.join(earlier, "page_id", "left").selectExpr("page_id", "coalesce(pagerank, rank) AS rank")
-        both = {name: _inflow(name) for name in ("rank", "floor")}
-        later = checkpoint(_advance(routes, state.withColumn("floor", F.lit(0.0)), both))
+        with_floor = state.withColumn("floor", F.lit(0.0))
+        later = checkpoint(routes.advance(with_floor, [_inflow("rank"), _inflow("floor")], _STEPS_PER_JOB))
         floors = later.select("page_id", "floor")
         for steps in count(_STEPS_PER_JOB, _STEPS_PER_JOB):
             ranks = _ranks(later, "rank")
@@ -146,7 +146,7 @@ def converged_pagerank(
             if steps >= max_steps:
                 return _unconverged(ranks, steps)
             state = later.select("page_id", "rank")
-            later = checkpoint(_advance(routes, state, {"rank": _inflow("rank")}))
+            later = checkpoint(routes.advance(state, [_inflow("rank")], _STEPS_PER_JOB))
 
 
 def top_pages(ranks: DataFrame, how_many: int = 5) -> DataFrame:
@@ -178,15 +178,8 @@ def _rank_routes(
         yield routes, start
 
 
-def _inflow(column: str) -> Column:
-    return F.expr(f"sum(if(is_self, jump, flow * {column}))")
-
-
-def _advance(routes: Routes, state: DataFrame, update: Mapping[str, Column], steps: int = _STEPS_PER_JOB) -> DataFrame:
-    aggregates = [aggregate.alias(name) for name, aggregate in update.items()]
-    for _ in range(steps):
-        state = routes.send(state).groupBy("page_id").agg(*aggregates)
-    return state
+def _inflow(column: str) -> str:
+    return f"sum(if(is_self, jump, flow * {column})) AS {column}"
 
 
 def _power_steps(graph: LinkGraph, damping: float) -> Iterator[Step]:
@@ -200,11 +193,11 @@ def _power_steps(graph: LinkGraph, damping: float) -> Iterator[Step]:
             return
         block = _STEPS_PER_JOB if routes.size <= _MAX_ROUTES_WITH_HISTORY else 1
         iterates = [*(f"rank_{age}_before" for age in range(block, 0, -1)), "rank"]
-        update = {older: F.expr(f"max(if(is_self, {newer}, NULL))") for older, newer in pairwise(iterates)}
+        update = [f"max(if(is_self, {newer}, NULL)) AS {older}" for older, newer in pairwise(iterates)]
         state = state.selectExpr("page_id", *(f"rank AS {name}" for name in iterates))
         numbers = count(1)
         while True:
-            state = checkpoint(_advance(routes, state, {**update, "rank": _inflow("rank")}, block))
+            state = checkpoint(routes.advance(state, [*update, _inflow("rank")], block))
             for (older, newer), figures in zip(pairwise(iterates), _step_figures(state, iterates)):
                 yield Step(next(numbers), _ranks(state, older), _ranks(state, newer), *figures)
 

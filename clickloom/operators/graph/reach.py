@@ -50,14 +50,12 @@ def click_depths(graph: LinkGraph, entries: DataFrame) -> DataFrame:
 def _search(routes: Routes, reached: DataFrame, enough_pages: float) -> tuple[DataFrame, bool]:
     """Widen the reached set until its frontier is empty, which finishes the search, or enough has settled."""
     update = [
-        F.expr("min(click_count + int(NOT is_self)) AS click_count"),
-        F.expr("coalesce(min(if(is_self, nearest_entry, NULL)), min(nearest_entry)) AS nearest_entry"),
-        F.expr("NOT any(is_self) AS is_frontier"),
+        "min(click_count + int(NOT is_self)) AS click_count",
+        "coalesce(min(if(is_self, nearest_entry, NULL)), min(nearest_entry)) AS nearest_entry",
+        "NOT any(is_self) AS is_frontier",
     ]
     while True:
-        for _ in range(_CLICKS_PER_JOB):
-            reached = routes.send(reached).where("is_self OR is_frontier").groupBy("page_id").agg(*update)
-        reached = checkpoint(reached)
+        reached = checkpoint(routes.advance(reached, update, _CLICKS_PER_JOB, sends="is_frontier"))
         frontier_size, settled_size = reached.selectExpr("count_if(is_frontier)", "count_if(NOT is_frontier)").first()
         if frontier_size == 0 or settled_size >= enough_pages:
             return reached, frontier_size == 0

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -27,18 +27,26 @@ class Routes:
     size: int
     hubs: DataFrame | None
 
-    def send(self, state: DataFrame) -> DataFrame:
-        """Pair each route with the state of its ``src``; ``page_id`` then names the receiver."""
-        senders, key = state.withColumnRenamed("page_id", "src"), ["src"]
-        if self.hubs is not None:
-            every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-            senders = _with_lanes(senders, self.hubs).withColumn("lane", every_lane).drop("lanes")
-            key.append("lane")
-        return self.table.join(senders.hint("shuffle_hash"), key).withColumnRenamed("dst", "page_id")
+    def advance(self, state: DataFrame, update: Sequence[str], steps: int, sends: str = "true") -> DataFrame:
+        """Take some steps from a state with one row per ``page_id``.
 
+        In a step, each page for which the condition ``sends`` holds offers its state along its edges. ``update``
+        lists the aggregates that make a page's next state from its own row and the offers.
+        """
+        same_lane = "" if self.hubs is None else " AND lane = sender_lane"
+        offered = F.expr(f"src = page_id AND (is_self OR {sends}){same_lane}")
+        receiver, aggregates = F.expr("dst AS page_id"), [F.expr(aggregate) for aggregate in update]
+        for _ in range(steps):
+            if self.hubs is not None:
+                state = _with_lanes(state, self.hubs, "page_id", "explode(sequence(0, lanes - 1)) AS sender_lane")
+            state = self.table.join(state.hint("shuffle_hash"), offered).groupBy(receiver).agg(*aggregates)
+        return state
 
-def _with_lanes(rows: DataFrame, hubs: DataFrame) -> DataFrame:
-    return rows.join(F.broadcast(hubs), "src", "left").fillna({"lanes": 1})
+
+def _with_lanes(rows: DataFrame, hubs: DataFrame, sender: str, lane: str) -> DataFrame:
+    """Add the expression ``lane``, which can use the sender's number of ``lanes``."""
+    with_count = rows.join(F.broadcast(hubs.toDF(sender, "lanes")), sender, "left").fillna({"lanes": 1})
+    return with_count.selectExpr(*rows.columns, lane)
 
 
 @contextmanager
@@ -61,16 +69,19 @@ def routes_over(
     table, key = edges.withColumn("is_self", F.lit(False)).unionByName(own_rows, allowMissingColumns=True), ["src"]
     hubs = _find_hubs(edges, size, max(min_lane_edges, size // partitions // 2))
     if hubs is not None:
-        table = _with_lanes(table, hubs).withColumn("lane", F.pmod(F.xxhash64("dst"), "lanes")).drop("lanes")
+        table = _with_lanes(table, hubs, "src", "pmod(xxhash64(dst), lanes) AS lane")
         key.append("lane")
     settings = {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.shuffle.partitions": partitions,
         # Steps that differ only in their place in the plan can then share compiled code.
         "spark.sql.codegen.useIdInClassName": "false",
+        # Describing and inferring filters for a long chain of steps takes time and gains nothing.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.constraintPropagation.enabled": "false",
     }
     with scoped_settings(spark, settings):
-        table = table.repartition(partitions, *key).persist()
+        table = checkpoint(table.repartition(partitions, *key)).persist()
         try:
             yield Routes(table, size, hubs)
         finally:

@@ -10,9 +10,6 @@ task is finished there (the scheme of PLANET; Panda et al., 2009).
 A split is scored from three sums over the classes on one of its sides. With ``c`` rows of a class on
 that side and ``t`` in the whole node, they are ``sum(c)``, ``sum(c * c)`` and ``sum(c * t)``. Classes that
 are absent from the side add nothing, so the number of classes does not matter either.
-
-The root is node 1, and the children of node ``i`` are ``2 * i`` on the left and ``2 * i + 1`` on the right.
-A row goes right if its text equals the node's ``category`` or its number exceeds the ``threshold``.
 """
 
 from __future__ import annotations
@@ -20,27 +17,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from clickloom.functions.text import or_blank
 from clickloom.operators.joins import broadcast_if_small
 from clickloom.operators.models import subtree
 from clickloom.operators.models.features import FeatureSet
+from clickloom.operators.models.subtree import grow_branch
+from clickloom.operators.models.tree_model import NODE_KEY, NODE_SCHEMA, TreeModel, at_root, descend, input_names
 from clickloom.scratch import checkpoint, materialize
 
 # The branch finisher travels with its tasks, so workers need no copy of this package.
 cloudpickle.register_pickle_by_value(subtree)
 
-NODE_SCHEMA = from_arrow_schema(subtree.NODE_SCHEMA)
-
-_NODE = ["tree", "node"]
-# So many levels are always split by all tasks together, so that modest data is worked on in parallel too.
-_SHARED_LEVELS = 2
-
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -55,75 +49,6 @@ class TreeSettings:
             raise ValueError("max_depth must be between 0 and 61, and min_leaf_rows at least 1.")
 
 
-@dataclass(frozen=True)
-class TreeModel:
-    """One or more fitted trees, as a table with a row of :data:`NODE_SCHEMA` per node."""
-
-    features: FeatureSet
-    nodes: DataFrame
-    node_count: int
-    depth: int
-
-    @classmethod
-    def from_nodes(cls, features: FeatureSet, nodes: DataFrame) -> TreeModel:
-        """A model over a stored node table."""
-        node_count, last_node = nodes.agg(F.count("*"), F.max("node")).first()
-        return cls(features, nodes, node_count, (last_node or 1).bit_length() - 1)
-
-    def predict(self, rows: DataFrame, output: str, tree: Column | None = None) -> DataFrame:
-        """Add each row's predicted class as ``output``. ``tree`` picks the tree per row if there are several."""
-        return self._with_predictions(self._locate(rows, tree)).select("row.*", F.col("prediction").alias(output))
-
-    def predict_at_depths(self, rows: DataFrame, output: str, depths: Sequence[int]) -> DataFrame:
-        """Predict each row once per ``max_depth``. A shallower greedy tree is just the top of a deeper one."""
-        ancestor = F.expr("shiftright(node, greatest(length(bin(node)) - 1 - max_depth, 0))")
-        cut = self._locate(rows).withColumn("max_depth", F.explode(F.lit(list(depths)))).withColumn("node", ancestor)
-        return self._with_predictions(cut).select("row.*", "max_depth", F.col("prediction").alias(output))
-
-    def rules(self) -> DataFrame:
-        """The nodes in readable form. Rows whose named feature is at most ``threshold`` go to child ``L``."""
-        column = self._column_name()
-        return self.nodes.select(
-            "tree",
-            F.expr("concat('T', translate(substr(bin(node), 2), '01', 'LR'))").alias("node_path"),
-            F.coalesce(F.concat(column, F.lit("="), "category"), column).alias("feature_name"),
-            F.when(F.col("category").isNotNull(), 0.5).otherwise(F.col("threshold")).alias("threshold"),
-            "row_count",
-            "prediction",
-            "correct_rows",
-        )
-
-    def importances(self) -> DataFrame:
-        """Per input column: its ``splits``, and as ``importance`` its share of all Gini impurity removed."""
-        used = self.nodes.where("feature IS NOT NULL").select(self._column_name().alias("feature"), "gain")
-        every_column = used.sparkSession.range(1).select(F.explode(F.lit(list(self.features.columns))).alias("feature"))
-        # One row per input column.
-        by_gain = Window.orderBy(F.desc("gain"), "feature")
-        all_gain = F.sum("gain").over(by_gain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        return (
-            used.unionByName(every_column, allowMissingColumns=True)
-            .groupBy("feature")
-            .agg(F.count("gain").alias("splits"), F.zeroifnull(F.sum("gain")).alias("gain"))
-            .select(
-                F.row_number().over(by_gain).alias("place"),
-                "feature",
-                "splits",
-                F.zeroifnull(F.try_divide("gain", all_gain)).alias("importance"),
-            )
-        )
-
-    def _column_name(self) -> Column:
-        return F.get(F.lit(list(self.features.columns)), "feature")
-
-    def _locate(self, rows: DataFrame, tree: Column | None = None) -> DataFrame:
-        start = rows.select(F.struct("*").alias("row"), *_at_root(self.features, tree))
-        splits = broadcast_if_small(self.nodes.where("feature IS NOT NULL"), self.node_count)
-        return _descend(start, splits, self.features, self.depth)
-
-    def _with_predictions(self, located: DataFrame) -> DataFrame:
-        return located.join(broadcast_if_small(self.nodes.select(*_NODE, "prediction"), self.node_count), _NODE, "left")
-
-
 def fit_tree(
     rows: DataFrame,
     columns: Sequence[str],
@@ -136,131 +61,117 @@ def fit_tree(
     With ``tree``, an integer per row, one tree is fitted per value in the same passes over the data.
     """
     features = FeatureSet.of(rows, columns)
-    label = F.coalesce(F.col(target).cast("string"), F.lit("")).alias("label")
-    examples = materialize(rows.select(label, *_at_root(features, tree)), "examples")
-
-    levels: list[DataFrame] = []
-    located, unfinished, node_count = examples, examples, 0
-    for depth in range(settings.max_depth + 1):
-        task_rows = settings.max_task_rows if depth >= _SHARED_LEVELS else 0
-        at_depth = located.where(F.col("node") >= 2**depth)
-        classes = checkpoint(_class_totals(at_depth).where(F.col("row_count") > task_rows))
-        if not (class_count := classes.count()):
-            break
-        levels.append(materialize(_split_level(at_depth, classes, class_count, features, settings), "level"))
-        node_count += class_count
-        top = broadcast_if_small(reduce(DataFrame.unionByName, levels), node_count)
-        # Walking down from the root again costs a few hash look-ups per row, far less than rewriting the rows.
-        located = _descend(examples, top, features, depth + 1)
-        unfinished = located.join(top, _NODE, "left_anti")
-
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, 2 * examples.count() // settings.max_task_rows)
-    branches = _grow_branches(unfinished, features, settings, tasks)
-    return TreeModel.from_nodes(features, materialize(reduce(DataFrame.unionByName, levels, branches), "tree"))
+    label = or_blank(F.col(target).cast("string")).alias("label")
+    examples = rows.select(label, *at_root(features, tree)).persist()
+    try:
+        levels, unfinished, unfinished_rows = _grow_top(examples, features, settings)
+        branches = _grow_branches(unfinished, unfinished_rows, features, settings)
+        return TreeModel(features, materialize(reduce(DataFrame.unionByName, levels, branches), "tree"))
+    finally:
+        examples.unpersist()
 
 
-def _inputs(features: FeatureSet) -> list[str]:
-    return [f"input_{index}" for index in range(len(features.columns))]
+def _grow_top(examples: DataFrame, features: FeatureSet, settings: TreeSettings) -> tuple[list[DataFrame], DataFrame, int]:
+    """Split the roots, and then level by level every node that is too large for a task.
 
-
-def _at_root(features: FeatureSet, tree: Column | None) -> list[Column]:
-    values = [features.value(column).alias(name) for column, name in zip(features.columns, _inputs(features))]
-    return [(F.lit(0) if tree is None else tree.cast("int")).alias("tree"), F.expr("1L AS node"), *values]
-
-
-def _descend(rows: DataFrame, splits: DataFrame, features: FeatureSet, levels: int) -> DataFrame:
-    """Move every row down by some levels, or until it is in a leaf."""
-    tests = [
-        f"WHEN {index} THEN {name} {'> threshold' if index < len(features.numeric) else '= category'}"
-        for index, name in enumerate(_inputs(features))
-    ]
-    child = f"coalesce(2 * node + int(CASE feature {' '.join(tests)} END), node) AS node"
-    columns = [child if name == "node" else name for name in rows.columns]
-    splits = splits.select(*_NODE, "feature", "category", "threshold")
-    for _ in range(levels):
-        rows = rows.join(splits, _NODE, "left").selectExpr(*columns)
-    return rows
+    Returns the node table of each level, and the examples that lie below those nodes with an upper bound on
+    their number.
+    """
+    levels, located, node_count, example_count = [], examples, 0, 0
+    for depth in count():
+        too_large = f"node = 1 OR row_count > {settings.max_task_rows:d}"
+        classes = checkpoint(_class_totals(located.where(F.col("node") >= 2**depth)).where(too_large))
+        level = materialize(_split_level(located, classes, features, settings), "tree-level")
+        level_nodes, level_rows, largest_child = level.selectExpr("count(*)", "sum(row_count)", "max(larger_side)").first()
+        levels.append(level.drop("larger_side"))
+        node_count, example_count = node_count + level_nodes, max(example_count, level_rows or 0)
+        top = broadcast_if_small(reduce(DataFrame.unionByName, levels), node_count)
+        # Walking down from the root again costs a few hash look-ups per row, far less than rewriting the rows.
+        located = descend(examples, top, features, depth + 1)
+        if (largest_child or 0) <= settings.max_task_rows:
+            return levels, located.join(top, NODE_KEY, "left_anti"), example_count
 
 
 def _class_totals(examples: DataFrame) -> DataFrame:
-    """Per node and class its ``class_rows``, beside the node's ``row_count`` and sum of squared class sizes."""
+    """Per node and class its ``class_rows``, beside the node's summary and its sum of squared class sizes."""
+    per_node = "OVER (PARTITION BY tree, node)"
     return (
-        examples.groupBy(*_NODE, "label")
+        examples.groupBy(*NODE_KEY, "label")
         .agg(F.count("*").alias("class_rows"))
         .selectExpr(
             "*",
-            "sum(class_rows) OVER (PARTITION BY tree, node) AS row_count",
-            "sum(double(class_rows) * class_rows) OVER (PARTITION BY tree, node) AS node_squares",
+            f"sum(class_rows) {per_node} AS row_count",
+            f"min_by(label, struct(-class_rows, label)) {per_node} AS prediction",
+            f"max(class_rows) {per_node} AS correct_rows",
+            f"sum(double(class_rows) * class_rows) {per_node} AS node_squares",
         )
     )
 
 
-def _split_level(
-    examples: DataFrame, classes: DataFrame, class_count: int, features: FeatureSet, settings: TreeSettings
-) -> DataFrame:
+def _split_level(examples: DataFrame, classes: DataFrame, features: FeatureSet, settings: TreeSettings) -> DataFrame:
     """A node row for each node in ``classes``, with its best split if it has a legal one."""
-    summaries = classes.groupBy(*_NODE, "row_count").agg(
-        F.expr("min_by(label, struct(-class_rows, label)) AS prediction"), F.expr("max(class_rows) AS correct_rows")
-    )
     open_classes = classes.where(f"class_rows < row_count AND node < {2**settings.max_depth}")
-    gain = (
-        "squares / side_rows + (node_squares - 2 * products + squares) / (row_count - side_rows)"
-        " - node_squares / row_count"
-    )
-    best = "min_by(struct(feature, category, threshold, gain), struct(-gain, feature, category, threshold))"
     splits = (
-        _candidates(examples, broadcast_if_small(open_classes, class_count), features)
+        _candidates(examples.join(broadcast_if_small(open_classes, classes.count()), [*NODE_KEY, "label"]), features)
         .where(f"least(side_rows, row_count - side_rows) >= {settings.min_leaf_rows:d}")
-        .withColumn("gain", F.expr(gain))
-        .groupBy(*_NODE)
-        .agg(F.expr(best).alias("best"))
-        .select(*_NODE, "best.*")
+        .selectExpr(
+            *NODE_KEY,
+            """struct(
+                feature, category, threshold,
+                squares / side_rows + (node_squares - 2 * products + squares) / (row_count - side_rows)
+                    - node_squares / row_count AS gain,
+                greatest(side_rows, row_count - side_rows) AS larger_side
+            ) AS split""",
+        )
+    )
+    preference = "if(split IS NULL, NULL, struct(-split.gain, split.feature, split.category, split.threshold))"
+    summary = ["row_count", "prediction", "correct_rows"]
+    return (
+        classes.select(*NODE_KEY, *summary)
+        .unionByName(splits, allowMissingColumns=True)
+        .groupBy(*NODE_KEY)
+        .agg(*(F.max(name).alias(name) for name in summary), F.expr(f"min_by(split, {preference}) AS split"))
+        .select(*NODE_KEY, *summary, "split.*")
     )
-    return summaries.join(splits, _NODE, "left")
-
-
-def _candidates(examples: DataFrame, classes: DataFrame, features: FeatureSet) -> DataFrame:
-    """Every possible split of the nodes in ``classes``, with the three sums over its one side."""
-    node = [*_NODE, "row_count", "node_squares"]
-    open_examples, inputs = examples.join(classes, [*_NODE, "label"]), list(enumerate(_inputs(features)))
 
-    def count_values(some_inputs: list[tuple[int, str]]) -> DataFrame:
-        pairs = ", ".join(f"{index}, {name}" for index, name in some_inputs)
-        cells = open_examples.selectExpr("*", f"stack({len(some_inputs)}, {pairs}) AS (feature, value)")
-        return cells.groupBy(*node, "feature", "value", "label", "class_rows").agg(F.expr("double(count(*)) AS rows"))
 
-    def sum_classes(counts: DataFrame, squares: str) -> DataFrame:
-        sums = ["sum(rows) AS side_rows", f"sum({squares}) AS squares", "sum(rows * class_rows) AS products"]
-        return counts.groupBy(*node, "feature", "value").agg(*map(F.expr, sums))
+def _candidates(examples: DataFrame, features: FeatureSet) -> DataFrame:
+    """Every possible split, with the three sums over one of its sides, for examples joined to their class totals.
 
-    candidates = []
-    if texts := inputs[len(features.numeric) :]:
-        by_value = sum_classes(count_values(texts), "rows * rows")
-        candidates.append(by_value.withColumnRenamed("value", "category").selectExpr("*", "double(NULL) AS threshold"))
-    if numbers := inputs[: len(features.numeric)]:
-        # These windows run over a node's distinct numbers, not over its rows.
-        per_class = "OVER (PARTITION BY tree, node, feature, label ORDER BY value)"
-        ascending = "OVER (PARTITION BY tree, node, feature ORDER BY value)"
-        counts = count_values(numbers).repartition(*_NODE, "feature").selectExpr("*", f"sum(rows) {per_class} AS so_far")
-        candidates.append(
-            sum_classes(counts, "rows * (2 * so_far - rows)").selectExpr(
-                *node,
-                "feature",
-                "string(NULL) AS category",
-                f"(value + lead(value) {ascending}) / 2 AS threshold",
-                *(f"sum({name}) {ascending} AS {name}" for name in ("side_rows", "squares", "products")),
-            )
+    That side is one category of a text, or all numbers up to one. Both are a running sum within the category,
+    since a text has no numbers and a number no category. The windows see counts, not examples.
+    """
+    values = [
+        f"{index}, string(NULL), {name}" if index < len(features.numeric) else f"{index}, {name}, double(NULL)"
+        for index, name in enumerate(input_names(features))
+    ]
+    side = [*NODE_KEY, "row_count", "node_squares", "feature", "category"]
+    ascending = f"OVER (PARTITION BY {', '.join(side)} ORDER BY number)"
+    return (
+        examples.selectExpr("*", f"stack({len(values)}, {', '.join(values)}) AS (feature, category, number)")
+        .groupBy(*side, "number", "label", "class_rows")
+        .agg(F.expr("double(count(*)) AS rows"))
+        .repartition(*side)
+        .selectExpr("*", f"sum(rows) OVER (PARTITION BY {', '.join(side)}, label ORDER BY number) AS class_so_far")
+        .selectExpr(
+            *side,
+            "number",
+            f"lead(number) {ascending} AS next_number",
+            f"sum(rows) {ascending} AS side_rows",
+            f"sum(rows * (2 * class_so_far - rows)) {ascending} AS squares",
+            f"sum(rows * class_rows) {ascending} AS products",
         )
-    return reduce(DataFrame.unionByName, candidates)
+        .where("category IS NOT NULL OR next_number > number")
+        .withColumn("threshold", F.expr("(number + next_number) / 2"))
+    )
 
 
-def _grow_branches(examples: DataFrame, features: FeatureSet, settings: TreeSettings, tasks: int) -> DataFrame:
-    grow_branch = subtree.grow_branch
-    arguments = (_inputs(features), len(features.numeric), settings.max_depth, settings.min_leaf_rows)
+def _grow_branches(examples: DataFrame, row_count: int, features: FeatureSet, settings: TreeSettings) -> DataFrame:
+    arguments = (input_names(features), len(features.numeric), settings.max_depth, settings.min_leaf_rows)
 
     def grow(branch: pa.Table) -> pa.Table:
         return grow_branch(branch, *arguments)
 
-    # The work per byte is high here, so the task count is set by hand instead of by data size.
-    spread = examples.repartition(tasks, *_NODE)
-    return spread.groupBy(*_NODE).applyInArrow(grow, NODE_SCHEMA)
+    # The work per byte is high here, so the task count follows the rows and not their size.
+    tasks = max(examples.sparkSession.sparkContext.defaultParallelism, 2 * row_count // settings.max_task_rows)
+    return examples.repartition(tasks, *NODE_KEY).groupBy(*NODE_KEY).applyInArrow(grow, NODE_SCHEMA)

@@ -60,14 +60,12 @@ def heavy_hitters(
             ),
         )
     )
-    merged = partial.agg(
-        F.sum("total_requests").alias("total_requests"),
-        *(F.call_function("approx_top_k_combine", F.col(name), F.lit(counters)).alias(name) for name in dimensions),
-    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
     estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_reported))
     return (
-        merged.where("total_requests > 0")
-        .unpivot("total_requests", list(dimensions), "dimension", "sketch")
+        partial.unpivot("total_requests", list(dimensions), "dimension", "sketch")
+        .groupBy("dimension")
+        .agg(F.sum("total_requests").alias("total_requests"), merged.alias("sketch"))
         .select("dimension", F.inline(estimates).alias("item", "requests"), "total_requests")
         .where(F.col("item").isNotNull() & (F.col("requests") >= F.col("total_requests") * min_share * 0.75))
     )

@@ -6,22 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.jobs.link_analysis import LinkStore
 from clickloom.operators.graph import components, corpus, degrees, links, reach, traffic
-from clickloom.plans.shared_sql import DEGREES, LINKS, link_tables
+from clickloom.plans.inputs import page_files, site_graph
+from clickloom.plans.shared_sql import CHANGED_STORE, DEGREES, LINKS, link_tables
 from clickloom.scratch import new_folder
 from clickloom.sources.tables import read_table, table_path
 from clickloom.sources.versioned import write_snapshot
 
 
-def page_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The site's parsed page files."""
-    return links.parse_page_files(read_table(spark, data_dir, "site_objects"))
-
-
-def site_graph(spark: SparkSession, data_dir: str) -> links.LinkGraph:
-    """The site's link graph, not yet computed."""
-    return links.build_graph(page_files(spark, data_dir))
-
-
 def generate_link_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random site with as many pages as the store has objects, also written as input for link analysis."""
     pages = corpus.generate_pages(spark, read_table(spark, data_dir, "site_objects").count())
@@ -138,13 +129,7 @@ def link_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-LINK_TABLE_REFRESH_SQL = f"""WITH {LINKS}, changed_store AS (
-    SELECT object_name, content_bytes FROM site_objects ANTI JOIN site_changes USING (object_name)
-    UNION ALL
-    SELECT object_name, content_bytes FROM site_changes
-    QUALIFY row_number() OVER (PARTITION BY object_name ORDER BY changed_at DESC, change_id DESC) = 1
-        AND content_bytes IS NOT NULL
-), {link_tables("changed_store", "_after")}
+LINK_TABLE_REFRESH_SQL = f"""WITH {LINKS}, {CHANGED_STORE}, {link_tables("changed_store", "_after")}
 SELECT src, dst, count(*) FILTER (NOT is_after) AS links_before, count(*) FILTER (is_after) AS links_after
 FROM (SELECT *, false AS is_after FROM links UNION ALL SELECT *, true FROM links_after) GROUP BY src, dst"""
 

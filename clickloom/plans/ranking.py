@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.jobs.link_analysis import LinkStore, analyze_links
 from clickloom.operators.graph import traffic
 from clickloom.operators.graph.pagerank import converged_pagerank, pagerank, stop_rule_trace
-from clickloom.plans.links import site_graph
+from clickloom.plans.inputs import site_graph
 from clickloom.plans.shared_sql import DEGREES, LINKS
 from clickloom.scratch import materialize, new_folder
 from clickloom.sources.tables import read_table

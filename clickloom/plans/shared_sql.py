@@ -34,6 +34,15 @@ site_pages{suffix} AS MATERIALIZED (
 
 LINKS = link_tables()
 
+CHANGED_STORE = """
+changed_store AS (
+    SELECT object_name, content_bytes FROM site_objects ANTI JOIN site_changes USING (object_name)
+    UNION ALL
+    SELECT object_name, content_bytes FROM site_changes
+    QUALIFY row_number() OVER (PARTITION BY object_name ORDER BY changed_at DESC, change_id DESC) = 1
+        AND content_bytes IS NOT NULL
+)"""
+
 DEGREES = """
 degrees AS (
     SELECT page_id,

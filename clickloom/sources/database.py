@@ -7,6 +7,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,10 @@ URL_SETTING = "spark.clickloom.database.url"
 _COLUMN_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "boolean": "BOOLEAN", "double": "DOUBLE PRECISION"}
 # The types for unlimited text and for zone-less times, by the database named in the URL.
 _DIALECT_TYPES = {
-    "derby": {"string": "CLOB", "timestamp_ntz": "TIMESTAMP"},
+    "derby": {"string": "CLOB", "timestamp_ntz": "VARCHAR(26)"},
     "mysql": {"string": "LONGTEXT", "timestamp_ntz": "DATETIME(6)"},
     "mariadb": {"string": "LONGTEXT", "timestamp_ntz": "DATETIME(6)"},
 }
-_TIME_FIELDS = ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE")
 _WRITE_ATTEMPTS = 3
 
 _log = logging.getLogger(__name__)
@@ -48,8 +48,8 @@ def database_url(spark: SparkSession) -> str:
 class DatabaseTable:
     """A table with an integer primary key, read and written over up to ``connections`` connections.
 
-    Times are written as text and read field by field. JDBC timestamps pass through the JVM's time
-    zone, which would move those that fall into a daylight-saving change.
+    Times travel as text. JDBC timestamps pass through the JVM's time zone, which would move those that
+    fall into a daylight-saving change. So does Derby's TIMESTAMP type, so there they stay text.
     """
 
     spark: SparkSession
@@ -78,8 +78,8 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """All rows with the declared types, fetched in parallel by key range."""
-        fetched = self._fetch([expression for column in self.schema for expression in _to_fetch(column)])
-        return fetched.select(*(_from_fetched(column).alias(column.name) for column in self.schema))
+        fetched = self._fetch([_to_fetch(column) for column in self.schema])
+        return fetched.select(*(F.col(column.name).cast(column.dataType).alias(column.name) for column in self.schema))
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet.
@@ -114,7 +114,7 @@ class DatabaseTable:
         return self.spark.read.jdbc(self.url, source, self.key, *ends, self.connections, properties=properties)
 
     @contextmanager
-    def _connect(self) -> Iterator:
+    def _connect(self) -> Iterator[JavaObject]:
         properties = files.java_class(self.spark, "java.util.Properties")()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
@@ -131,15 +131,5 @@ def _to_send(column: StructField) -> Column:
     return F.col(column.name).cast("string") if _is_time(column) else F.col(column.name)
 
 
-def _to_fetch(column: StructField) -> list[str]:
-    name = column.name
-    if not _is_time(column):
-        return [name]
-    return [*(f"{part}({name}) AS {name}_{part}" for part in _TIME_FIELDS), f"CAST({name} AS CHAR(29)) AS {name}_text"]
-
-
-def _from_fetched(column: StructField) -> Column:
-    if not _is_time(column):
-        return F.col(column.name).cast(column.dataType)
-    seconds = F.trim(F.substring_index(f"{column.name}_text", ":", -1)).cast("decimal(8, 6)")
-    return F.make_timestamp_ntz(*(F.col(f"{column.name}_{part}") for part in _TIME_FIELDS), seconds)
+def _to_fetch(column: StructField) -> str:
+    return f"CAST({column.name} AS CHAR(26)) AS {column.name}" if _is_time(column) else column.name
