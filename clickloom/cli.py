@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,13 +69,16 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 0
 
 
-def _input(spark: SparkSession, options: Namespace, name: str, reader: Callable[..., DataFrame] = read_files) -> DataFrame:
+def _input(
+    spark: SparkSession, options: Namespace, name: str, reader: Callable[..., DataFrame] = read_files
+) -> DataFrame:
     file_format = options.request_format if name == "requests" else "parquet"
     return reader(spark, getattr(options, name), schemas.INPUT_TABLES[_INPUTS[name]], file_format)
 
 
 def _serve(service: Service, options: Namespace, *inputs: str) -> None:
-    streams = [_input(service.spark, options, name, watch_files) for name in inputs]
+    watch = partial(watch_files, files_per_batch=options.files_per_batch)
+    streams = [_input(service.spark, options, name, watch) for name in inputs]
     wait_for(service.start(*streams, trigger={"processingTime": options.every} if options.every else CATCH_UP))
 
 
@@ -206,7 +210,8 @@ def _parser() -> ArgumentParser:
 
     def add_stream(name: str, command: Command, *inputs: str, about: object = None) -> ArgumentParser:
         added = add(name, command, *inputs, about=about)
-        added.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of catching up once")
+        added.add_argument("--every", help="keep running at an interval such as '1 minute'; default: catch up and stop")
+        added.add_argument("--files-per-batch", type=int, help="most new files that one batch takes in")
         return added
 
     generate = add("generate", _generate)
@@ -217,7 +222,7 @@ def _parser() -> ArgumentParser:
     add("manifest", _manifest).add_argument("--root", required=True, help="folder that the site is served from")
 
     analysis = add("links", _links)
-    analysis.add_argument("--threshold", type=float, default=STOP_THRESHOLD, help="change in total rank that ends the run")
+    analysis.add_argument("--threshold", type=float, default=STOP_THRESHOLD, help="change in total rank to stop at")
     site = analysis.add_mutually_exclusive_group(required=True)
     site.add_argument("--pages", help="folder of <number>.html files")
     site.add_argument("--objects", help="file or folder of site_objects rows")

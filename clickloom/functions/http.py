@@ -32,15 +32,14 @@ CLIENT_HEADERS = {
 ROOT_FILE = "(root)"
 
 
-def lowered_header_names(headers: Column) -> Column:
-    """The names of a header list in lower case, computed once to serve several look-ups."""
-    return F.transform(headers["header_name"], lambda name: F.lower(name))
+def header_names(headers: Column) -> Column:
+    """The names of a header list, set to compare without regard to case; this is cheaper than lowering them."""
+    return headers["header_name"].cast("array<string collate UTF8_LCASE>")
 
 
-def first_header(lowered_names: Column, values: Column, name: str) -> Column:
-    """The trimmed value of the first header called ``name``; ``''`` if it is absent or null."""
-    index = F.array_position(lowered_names, name).cast("int") - 1
-    return trim_space(or_blank(F.get(values, index)))
+def first_header(headers: Column, names: Column, wanted: str) -> Column:
+    """The untrimmed value of the first header called ``wanted``; ``''`` if it is absent or null."""
+    return or_blank(F.get(headers, F.array_position(names, wanted).cast("int") - 1)["header_value"])
 
 
 def request_path(target: Column | str) -> Column:

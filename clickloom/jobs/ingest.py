@@ -14,7 +14,7 @@ from clickloom.operators.alerts import encode_alerts
 from clickloom.operators.requests import audit_records, classify_requests, enrich_requests, error_rows, one_per_request
 from clickloom.scratch import materialize
 from clickloom.session import run_together
-from clickloom.sources.keyed import KeyedTable, span_of
+from clickloom.sources.keyed import KeyedTable
 
 # Outputs are divided by the server's date. Clients' clocks can be years off and would scatter the files.
 RECEIVED_DATE = "received_date"
@@ -32,8 +32,7 @@ class RequestOutputs:
 
     def insert_missing(self, handled: DataFrame) -> None:
         """Complete each output for stored :func:`handled_requests`, whatever part of it was written before."""
-        dates = span_of(handled, RECEIVED_DATE)
-        writes = [partial(table.insert_missing, rows, dates) for table, rows in self._fan_out(handled)]
+        writes = [partial(table.insert_missing, rows) for table, rows in self._fan_out(handled)]
         run_together(handled.sparkSession, *writes)
 
     def append(self, handled: DataFrame) -> None:

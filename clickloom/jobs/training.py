@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from functools import partial
 
@@ -24,19 +24,14 @@ _SCORE_COLUMNS = "model string, total_rows long, test_rows long, correct_rows lo
 
 def try_country_lookup(rows: DataFrame, seed: int = SEED) -> HoldOut:
     """Fit the address-to-country lookup on a random four fifths of the training rows and test it on the rest."""
-    return hold_out_lookup(_split(rows, ["client_ip"], "country", seed))
+    return _try_lookup(rows, check_trainable(rows, ["country"]), seed)
 
 
 def try_tree(
     rows: DataFrame, features: Sequence[str] = INCOME_FEATURES, target: str = "income", seed: int = SEED
 ) -> HoldOut:
     """Fit a decision tree on a random four fifths of the training rows and test it on the rest."""
-    return hold_out_tree(_split(rows, features, target, seed), features, target)
-
-
-def _split(rows: DataFrame, features: Sequence[str], target: str, seed: int) -> DataFrame:
-    can_stratify = check_trainable(rows, [target])[target]
-    return random_split(rows.select("id", *features, target), target if can_stratify else None, seed)
+    return _try_tree(rows, features, target, check_trainable(rows, [target]), seed)
 
 
 def train_visitor_models(facts: DataFrame, addresses: DataFrame, results: str, seed: int = SEED) -> DataFrame:
@@ -45,11 +40,27 @@ def train_visitor_models(facts: DataFrame, addresses: DataFrame, results: str, s
     Raises ValueError before any training if either target has too few rows or classes.
     """
     rows = training_rows(facts, addresses)
-    check_trainable(rows, ["country", "income"])
-    trials = run_together(rows.sparkSession, partial(try_country_lookup, rows, seed), partial(try_tree, rows, seed=seed))
+    can_stratify = check_trainable(rows, ["country", "income"])
+    trials = run_together(
+        rows.sparkSession,
+        partial(_try_lookup, rows, can_stratify, seed),
+        partial(_try_tree, rows, INCOME_FEATURES, "income", can_stratify, seed),
+    )
     return publish_trials(trials, results)
 
 
+def _try_lookup(rows: DataFrame, can_stratify: Mapping[str, bool], seed: int) -> HoldOut:
+    strata = "country" if can_stratify["country"] else None
+    return hold_out_lookup(random_split(rows.select("id", "client_ip", "country"), strata, seed))
+
+
+def _try_tree(
+    rows: DataFrame, features: Sequence[str], target: str, can_stratify: Mapping[str, bool], seed: int
+) -> HoldOut:
+    strata = target if can_stratify[target] else None
+    return hold_out_tree(random_split(rows.select("id", *features, target), strata, seed), features, target)
+
+
 def publish_trials(trials: Sequence[HoldOut], results: str) -> DataFrame:
     """Replace the results with each trial's ``<target>_predictions`` CSV and one ``metrics.txt``.
 

@@ -37,20 +37,19 @@ class Warehouse:
         """Add a log's new addresses and then its new facts, so that no fact is ever without its address."""
         facts = flat_facts(logs)
         self.addresses.insert_missing(first_countries(facts))
-        self.facts.insert_missing(facts, span_of(facts, "id"))
+        self.facts.insert_missing(facts)
 
     def load_known_addresses(self, logs: DataFrame) -> DataFrame:
         """Add only the facts whose address is stored, and set the others aside as ``orphans``.
 
         Returns what became of each log row; see :func:`~clickloom.operators.normalize.load_outcomes`.
         """
-        ids = span_of(logs, "id")
-        outcomes = load_outcomes(flat_facts(logs), self.facts.read().where(ids), self.addresses.read())
-        outcomes = materialize(outcomes, "outcomes")
+        stored = self.facts.read().where(span_of(logs, "id"))
+        outcomes = materialize(load_outcomes(flat_facts(logs), stored, self.addresses.read()), "outcomes")
         run_together(
             self._spark,
             lambda: self.facts.append(outcomes.where("outcome = 'inserted'")),
-            lambda: self.orphans.insert_missing(outcomes.where("outcome = 'orphan'"), ids),
+            lambda: self.orphans.insert_missing(outcomes.where("outcome = 'orphan'")),
         )
         return outcomes
 

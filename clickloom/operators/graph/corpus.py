@@ -39,9 +39,10 @@ def generate_pages(spark: SparkSession, page_count: int = 10_000, max_refs: int
 
 
 def as_site_objects(pages: DataFrame, prefix: str) -> DataFrame:
-    """Generated pages in the shape of the ``site_objects`` table."""
+    """Generated pages with the columns of the ``site_objects`` table in place of their ``html``."""
     return pages.select(
         F.concat(F.lit(prefix), "file_name").alias("object_name"),
         F.col("html").cast("binary").alias("content_bytes"),
         F.lit(False).alias("read_error"),
+        *pages.drop("html").columns,
     )

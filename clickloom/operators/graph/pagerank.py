@@ -27,7 +27,7 @@ STOP_THRESHOLD = 0.005
 
 _STEPS_PER_JOB = 8
 # Above this many routes, a job per step is cheaper than shuffling the earlier iterates along.
-_MAX_ROUTES_WITH_HISTORY = 5_000_000
+_MAX_ROUTES_WITH_HISTORY = 1_000_000
 
 
 class RankWarning(UserWarning):

@@ -61,7 +61,7 @@ def _search(routes: Routes, reached: DataFrame, enough_pages: float) -> tuple[Da
             return reached, frontier_size == 0
 
 
-def approximate_reach(graph: LinkGraph, clicks: int = 3, sketch_bits: int = 11) -> DataFrame:
+def approximate_reach(graph: LinkGraph, clicks: int = 3, sketch_bits: int = 10) -> DataFrame:
     """Estimate how many pages lie within some clicks of each page, the page itself included.
 
     Every page holds a HyperLogLog sketch of what it reaches and merges in those of its targets, once

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from clickloom.functions.http import NOT_FOUND, SERVED, has_status
 from clickloom.functions.text import if_stated
 from clickloom.operators.graph.links import PAGE_PREFIX, LinkGraph, href_counts
-from clickloom.operators.joins import join_summary
 from clickloom.operators.ordering import with_recent
 from clickloom.operators.visits import VISIT_GAP_SECONDS
 
@@ -53,18 +52,19 @@ def link_click_through(graph: LinkGraph, logs: DataFrame, gap_seconds: int = VIS
     """How often each link was followed, and its share of the clicks that leave its page.
 
     A click is two consecutive page views of one address, at most ``gap_seconds`` apart, of which the
-    first page links to the second.
+    first page links to the second. Pass a stored graph, so that the planner knows the size of its pages.
     """
     served = logs.where(has_status(SERVED) & (F.col("client_ip") != ""))
     pages = graph.pages.select("page_id", F.col("object_name").alias("requested_file"))
     views = with_recent(
-        join_summary(served, pages, "requested_file").select("id", "client_ip", "request_time", "page_id"),
+        served.join(pages, "requested_file").select("id", "client_ip", "request_time", "page_id"),
         key="client_ip",
         time="request_time",
         tiebreak="id",
         within_seconds=gap_seconds,
         where=F.lit(True),
         keep=["page_id"],
+        sized_like=served,
     )
     moves = (
         views.where("recent IS NOT NULL")

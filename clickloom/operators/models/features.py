@@ -55,7 +55,8 @@ def fit_vocabulary(rows: DataFrame, features: FeatureSet) -> DataFrame:
     """Every numeric column and every ``<column>=<value>`` that occurs, indexed from 0 in code-point order."""
     always = local_frame(rows.sparkSession, [(name,) for name in features.numeric], "feature_name string")
     names = rows.select(features.entries()).select("feature_name").unionByName(always).distinct()
-    return number_rows(names, ["feature_name"]).rows.select("feature_name", (F.col(POSITION) - 1).alias("feature_index"))
+    numbered = number_rows(names, ["feature_name"]).rows
+    return numbered.select("feature_name", (F.col(POSITION) - 1).alias("feature_index"))
 
 
 def encode(rows: DataFrame, features: FeatureSet, vocabulary: DataFrame) -> DataFrame:

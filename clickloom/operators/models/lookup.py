@@ -73,8 +73,8 @@ def predict_by_network(logs: DataFrame, addresses: DataFrame) -> DataFrame:
         ).alias(basis)
 
     votes = addresses.where(F.col("country") != "").withColumn("country", F.lower("country"))
-    unseen = logs.where(F.col("client_ip") != "").groupBy("client_ip").count().join(addresses, "client_ip", "left")
-    unseen = unseen.where("country IS NULL").select("client_ip")
+    unseen = logs.where(F.col("client_ip") != "").select("client_ip").distinct()
+    unseen = unseen.join(addresses, "client_ip", "left_anti")
     for basis, length in NETWORKS.items():
         network = ipv4_network("client_ip", length).alias("network")
         winners = votes.groupBy(network, "country").count().groupBy("network").agg(*_majority())

@@ -16,12 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import count
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickloom.functions.text import or_blank
@@ -29,12 +28,16 @@ from clickloom.operators.joins import broadcast_if_small
 from clickloom.operators.models import subtree
 from clickloom.operators.models.features import FeatureSet
 from clickloom.operators.models.subtree import grow_branch
-from clickloom.operators.models.tree_model import NODE_KEY, NODE_SCHEMA, TreeModel, at_root, descend, input_names
+from clickloom.operators.models.tree_model import NODE_KEY, NODE_SCHEMA, TreeModel, at_root, child_node, input_names
 from clickloom.scratch import checkpoint, materialize
+from clickloom.session import local_frame
 
 # The branch finisher travels with its tasks, so workers need no copy of this package.
 cloudpickle.register_pickle_by_value(subtree)
 
+_LEVELS_PER_CHECKPOINT = 3
+_ROWS_WORTH_A_TASK = 100_000
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -42,7 +45,7 @@ class TreeSettings:
 
     max_depth: int = 20
     min_leaf_rows: int = 10
-    max_task_rows: int = 250_000
+    max_task_rows: int = 1_000_000
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_depth <= 61 or self.min_leaf_rows < 1:
@@ -64,40 +67,97 @@ def fit_tree(
     label = or_blank(F.col(target).cast("string")).alias("label")
     examples = rows.select(label, *at_root(features, tree)).persist()
     try:
-        levels, unfinished, unfinished_rows = _grow_top(examples, features, settings)
-        branches = _grow_branches(unfinished, unfinished_rows, features, settings)
-        return TreeModel(features, materialize(reduce(DataFrame.unionByName, levels, branches), "tree"))
+        top = _grow_top(examples, features, settings)
+        top_nodes = local_frame(rows.sparkSession, [node[: len(NODE_SCHEMA)] for node in top], NODE_SCHEMA.toDDL())
+        branches = _grow_branches(TreeModel(features, top_nodes).descend(examples), top, features, settings)
+        return TreeModel(features, materialize(top_nodes.coalesce(1).unionByName(branches), "tree"))
     finally:
         examples.unpersist()
 
 
-def _grow_top(examples: DataFrame, features: FeatureSet, settings: TreeSettings) -> tuple[list[DataFrame], DataFrame, int]:
+def _grow_top(examples: DataFrame, features: FeatureSet, settings: TreeSettings) -> list[Row]:
     """Split the roots, and then level by level every node that is too large for a task.
 
-    Returns the node table of each level, and the examples that lie below those nodes with an upper bound on
-    their number.
+    One row per such node is collected. A level has at most ``2 ** depth`` of them per tree, whatever the
+    size of the data. Only the examples of those nodes take part in the next level.
     """
-    levels, located, node_count, example_count = [], examples, 0, 0
-    for depth in count():
-        too_large = f"node = 1 OR row_count > {settings.max_task_rows:d}"
-        classes = checkpoint(_class_totals(located.where(F.col("node") >= 2**depth)).where(too_large))
-        level = materialize(_split_level(located, classes, features, settings), "tree-level")
-        level_nodes, level_rows, largest_child = level.selectExpr("count(*)", "sum(row_count)", "max(larger_side)").first()
-        levels.append(level.drop("larger_side"))
-        node_count, example_count = node_count + level_nodes, max(example_count, level_rows or 0)
-        top = broadcast_if_small(reduce(DataFrame.unionByName, levels), node_count)
-        # Walking down from the root again costs a few hash look-ups per row, far less than rewriting the rows.
-        located = descend(examples, top, features, depth + 1)
-        if (largest_child or 0) <= settings.max_task_rows:
-            return levels, located.join(top, NODE_KEY, "left_anti"), example_count
-
-
-def _class_totals(examples: DataFrame) -> DataFrame:
+    top, active, node_count = [], examples, 1
+    class_count = examples.select("tree", "label").distinct().count()
+    for depth in count(1):
+        level = _split_nodes(active, node_count * class_count, features, settings).collect()
+        top += level
+        if depth == 1:
+            task_rows = _task_rows(sum(root.row_count for root in level), settings)
+        large = [node for node in level if node.child_rows and max(node.child_rows) > task_rows]
+        if not large:
+            return top
+        splits = local_frame(
+            examples.sparkSession,
+            [(node.tree, node.node, node.feature, node.category, node.threshold, node.child_rows) for node in large],
+            "tree int, node long, feature int, category string, threshold double, child_rows array<long>",
+        )
+        active = (
+            active.join(broadcast_if_small(splits, len(large)), NODE_KEY)
+            .withColumn("node", child_node(features))
+            .where(f"child_rows[int(node % 2)] > {task_rows:d}")
+            .select(*examples.columns)
+        )
+        active = checkpoint(active) if depth % _LEVELS_PER_CHECKPOINT == 0 else active
+        node_count = 2 * len(large)
+
+
+def _task_rows(example_count: int, settings: TreeSettings) -> int:
+    """The node size up to which a task takes over. It is lowered for mid-sized data, to keep several tasks busy."""
+    return min(settings.max_task_rows, max(_ROWS_WORTH_A_TASK, example_count // 4))
+
+
+def _split_nodes(
+    examples: DataFrame, most_node_classes: int, features: FeatureSet, settings: TreeSettings
+) -> DataFrame:
+    """A node row for each node of the examples, with its best legal split and that split's ``child_rows``."""
+    counts = _count_values(examples, features)
+    classes = broadcast_if_small(_class_totals(counts, len(features.columns)), most_node_classes)
+    is_legal = f"""
+        node < {2**settings.max_depth} AND correct_rows < row_count AND (category IS NOT NULL OR next_number > number)
+        AND least(side_rows, row_count - side_rows) >= {settings.min_leaf_rows:d}"""
+    gain = """
+        squares / side_rows + (node_squares - 2 * products + squares) / (row_count - side_rows)
+        - node_squares / row_count"""
+    split = """struct(
+        feature, category, (number + next_number) / 2 AS threshold, gain,
+        array(left_rows, row_count - left_rows) AS child_rows)"""
+    preference = "if(gain IS NULL, NULL, struct(-gain, feature, category, number))"
+    summary = [*NODE_KEY, "row_count", "prediction", "correct_rows"]
+    return (
+        _sum_sides(counts.join(classes, [*NODE_KEY, "label"], "left"))
+        .selectExpr(
+            "*",
+            f"if({is_legal}, {gain}, NULL) AS gain",
+            "if(category IS NULL, side_rows, row_count - side_rows) AS left_rows",
+        )
+        .groupBy(*summary)
+        .agg(F.expr(f"min_by({split}, {preference}) AS split"))
+        .select(*summary, "split.*")
+    )
+
+
+def _count_values(examples: DataFrame, features: FeatureSet) -> DataFrame:
+    """The ``rows`` per node, feature, value and class. This is a level's only pass over the examples."""
+    values = [
+        f"{index}, string(NULL), {name}" if index < len(features.numeric) else f"{index}, {name}, double(NULL)"
+        for index, name in enumerate(input_names(features))
+    ]
+    one_per_feature = f"stack({len(values)}, {', '.join(values)}) AS (feature, category, number)"
+    cells = examples.selectExpr(*NODE_KEY, "label", one_per_feature)
+    return cells.groupBy(*cells.columns).agg(F.count("*").alias("rows"))
+
+
+def _class_totals(counts: DataFrame, feature_count: int) -> DataFrame:
     """Per node and class its ``class_rows``, beside the node's summary and its sum of squared class sizes."""
     per_node = "OVER (PARTITION BY tree, node)"
     return (
-        examples.groupBy(*NODE_KEY, "label")
-        .agg(F.count("*").alias("class_rows"))
+        counts.groupBy(*NODE_KEY, "label")
+        .agg(F.expr(f"sum(rows) div {feature_count} AS class_rows"))
         .selectExpr(
             "*",
             f"sum(class_rows) {per_node} AS row_count",
@@ -108,70 +168,44 @@ def _class_totals(examples: DataFrame) -> DataFrame:
     )
 
 
-def _split_level(examples: DataFrame, classes: DataFrame, features: FeatureSet, settings: TreeSettings) -> DataFrame:
-    """A node row for each node in ``classes``, with its best split if it has a legal one."""
-    open_classes = classes.where(f"class_rows < row_count AND node < {2**settings.max_depth}")
-    splits = (
-        _candidates(examples.join(broadcast_if_small(open_classes, classes.count()), [*NODE_KEY, "label"]), features)
-        .where(f"least(side_rows, row_count - side_rows) >= {settings.min_leaf_rows:d}")
-        .selectExpr(
-            *NODE_KEY,
-            """struct(
-                feature, category, threshold,
-                squares / side_rows + (node_squares - 2 * products + squares) / (row_count - side_rows)
-                    - node_squares / row_count AS gain,
-                greatest(side_rows, row_count - side_rows) AS larger_side
-            ) AS split""",
-        )
-    )
-    preference = "if(split IS NULL, NULL, struct(-split.gain, split.feature, split.category, split.threshold))"
-    summary = ["row_count", "prediction", "correct_rows"]
-    return (
-        classes.select(*NODE_KEY, *summary)
-        .unionByName(splits, allowMissingColumns=True)
-        .groupBy(*NODE_KEY)
-        .agg(*(F.max(name).alias(name) for name in summary), F.expr(f"min_by(split, {preference}) AS split"))
-        .select(*NODE_KEY, *summary, "split.*")
-    )
-
-
-def _candidates(examples: DataFrame, features: FeatureSet) -> DataFrame:
-    """Every possible split, with the three sums over one of its sides, for examples joined to their class totals.
+def _sum_sides(counts: DataFrame) -> DataFrame:
+    """Add the three sums for the side of a split that ends at each counted value.
 
     That side is one category of a text, or all numbers up to one. Both are a running sum within the category,
-    since a text has no numbers and a number no category. The windows see counts, not examples.
+    since a text has no number and a number no category. The windows see counts, not examples.
     """
-    values = [
-        f"{index}, string(NULL), {name}" if index < len(features.numeric) else f"{index}, {name}, double(NULL)"
-        for index, name in enumerate(input_names(features))
-    ]
-    side = [*NODE_KEY, "row_count", "node_squares", "feature", "category"]
+    side = [*NODE_KEY, "feature", "category"]
     ascending = f"OVER (PARTITION BY {', '.join(side)} ORDER BY number)"
+    within_class = f"OVER (PARTITION BY {', '.join(side)}, label ORDER BY number)"
     return (
-        examples.selectExpr("*", f"stack({len(values)}, {', '.join(values)}) AS (feature, category, number)")
-        .groupBy(*side, "number", "label", "class_rows")
-        .agg(F.expr("double(count(*)) AS rows"))
-        .repartition(*side)
-        .selectExpr("*", f"sum(rows) OVER (PARTITION BY {', '.join(side)}, label ORDER BY number) AS class_so_far")
+        counts.repartition(*side)
+        .selectExpr("*", f"sum(double(rows)) {within_class} AS class_so_far")
         .selectExpr(
-            *side,
-            "number",
+            "*",
             f"lead(number) {ascending} AS next_number",
             f"sum(rows) {ascending} AS side_rows",
             f"sum(rows * (2 * class_so_far - rows)) {ascending} AS squares",
-            f"sum(rows * class_rows) {ascending} AS products",
+            f"sum(double(rows) * class_rows) {ascending} AS products",
         )
-        .where("category IS NOT NULL OR next_number > number")
-        .withColumn("threshold", F.expr("(number + next_number) / 2"))
     )
 
 
-def _grow_branches(examples: DataFrame, row_count: int, features: FeatureSet, settings: TreeSettings) -> DataFrame:
+def _grow_branches(examples: DataFrame, top: list[Row], features: FeatureSet, settings: TreeSettings) -> DataFrame:
+    """Finish every child of the ``top`` nodes that is not itself among them, each inside one task."""
+    spark, finished = examples.sparkSession, {(node.tree, node.node) for node in top}
+    sizes = {
+        (node.tree, 2 * node.node + side): rows for node in top for side, rows in enumerate(node.child_rows or ())
+    }
+    branches = sorted(sizes.keys() - finished, key=sizes.get, reverse=True)
+    # Branches are few and costly, so they are dealt out by size; hashing could give one task the largest two.
+    tasks = max(spark.sparkContext.defaultParallelism, sum(map(sizes.get, branches)) // settings.max_task_rows)
+    tasks = max(1, min(tasks, len(branches)))
+    dealt = [(*branch, place % tasks) for place, branch in enumerate(branches)]
+    schedule = broadcast_if_small(local_frame(spark, dealt, "tree int, node long, task int"), len(dealt))
     arguments = (input_names(features), len(features.numeric), settings.max_depth, settings.min_leaf_rows)
 
     def grow(branch: pa.Table) -> pa.Table:
         return grow_branch(branch, *arguments)
 
-    # The work per byte is high here, so the task count follows the rows and not their size.
-    tasks = max(examples.sparkSession.sparkContext.defaultParallelism, 2 * row_count // settings.max_task_rows)
-    return examples.repartition(tasks, *NODE_KEY).groupBy(*NODE_KEY).applyInArrow(grow, NODE_SCHEMA)
+    by_task = examples.join(schedule, NODE_KEY).repartitionById(tasks, "task")
+    return by_task.groupBy("task", *NODE_KEY).applyInArrow(grow, NODE_SCHEMA)

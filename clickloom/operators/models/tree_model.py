@@ -25,6 +25,8 @@ from clickloom.session import local_frame
 NODE_SCHEMA = from_arrow_schema(subtree.NODE_SCHEMA)
 NODE_KEY = ["tree", "node"]
 
+_SPLIT = ["feature", "category", "threshold"]
+
 
 @dataclass(frozen=True)
 class TreeModel:
@@ -45,9 +47,20 @@ class TreeModel:
     def predict_at_depths(self, rows: DataFrame, output: str, depths: Sequence[int]) -> DataFrame:
         """Predict each row once per ``max_depth``. A shallower greedy tree is just the top of a deeper one."""
         ancestor = F.expr("shiftright(node, greatest(length(bin(node)) - 1 - max_depth, 0))")
-        cut = self._find_leaves(rows).withColumn("max_depth", F.explode(F.lit(list(depths)))).withColumn("node", ancestor)
+        per_depth = self._find_leaves(rows).withColumn("max_depth", F.explode(F.lit(list(depths))))
+        cut = per_depth.withColumn("node", ancestor)
         return self._with_predictions(cut).select("row.*", "max_depth", F.col("prediction").alias(output))
 
+    def descend(self, rows: DataFrame) -> DataFrame:
+        """Move rows with the columns of :func:`at_root` down to the first ``node`` that has no split."""
+        node_count, levels = self._extent
+        if levels and node_count <= self.max_broadcast_nodes:
+            return rows.withColumn("node", self._walk("tree", *input_names(self.features)))
+        splits, moved = self.nodes.select(*NODE_KEY, *_SPLIT), F.coalesce(child_node(self.features), "node")
+        for _ in range(levels):
+            rows = rows.join(splits, NODE_KEY, "left").withColumn("node", moved).drop(*_SPLIT)
+        return rows
+
     def rules(self) -> DataFrame:
         """The nodes in readable form. Rows whose named feature is at most ``threshold`` go to child ``L``."""
         column = self._column_name()
@@ -82,23 +95,19 @@ class TreeModel:
 
     @cached_property
     def _extent(self) -> tuple[int, int]:
-        """The number of nodes and the greatest depth."""
-        node_count, last_node = self.nodes.agg(F.count("*"), F.max("node")).first()
-        return node_count, (last_node or 1).bit_length() - 1
+        """The number of nodes, and of levels that have a split."""
+        node_count, last_split = self.nodes.selectExpr("count(*)", "max(node) FILTER (WHERE feature >= 0)").first()
+        return node_count, (last_split or 0).bit_length()
 
     @cached_property
     def _walk(self) -> Callable[..., Column]:
-        return _leaf_finder(self.nodes, len(self.features.numeric))
+        return _tree_walker(self.nodes, len(self.features.numeric))
 
     def _column_name(self) -> Column:
         return F.get(F.lit(list(self.features.columns)), "feature")
 
     def _find_leaves(self, rows: DataFrame, tree: Column | None = None) -> DataFrame:
-        node_count, depth = self._extent
-        start = rows.select(F.struct("*").alias("row"), *at_root(self.features, tree))
-        if node_count > self.max_broadcast_nodes or depth == 0:
-            return descend(start, self.nodes, self.features, depth)
-        return start.withColumn("node", self._walk("tree", *input_names(self.features)))
+        return self.descend(rows.select(F.struct("*").alias("row"), *at_root(self.features, tree)))
 
     def _with_predictions(self, located: DataFrame) -> DataFrame:
         predictions = broadcast_if_small(self.nodes.select(*NODE_KEY, "prediction"), self._extent[0])
@@ -116,38 +125,31 @@ def at_root(features: FeatureSet, tree: Column | None) -> list[Column]:
     return [(F.lit(0) if tree is None else tree.cast("int")).alias("tree"), F.expr("1L AS node"), *values]
 
 
-def descend(rows: DataFrame, nodes: DataFrame, features: FeatureSet, levels: int) -> DataFrame:
-    """Move every row down by some levels, or until it is in a leaf, with one join per level."""
+def child_node(features: FeatureSet) -> Column:
+    """Where a row goes that is joined to its node's split; null if there is no split."""
     tests = [
         f"WHEN {index} THEN {name} {'> threshold' if index < len(features.numeric) else '= category'}"
         for index, name in enumerate(input_names(features))
     ]
-    child = f"coalesce(2 * node + int(CASE feature {' '.join(tests)} END), node) AS node"
-    columns = [child if name == "node" else name for name in rows.columns]
-    splits = nodes.select(*NODE_KEY, "feature", "category", "threshold")
-    for _ in range(levels):
-        rows = rows.join(splits, NODE_KEY, "left").selectExpr(*columns)
-    return rows
-
-
-def _leaf_finder(nodes: DataFrame, numeric_count: int) -> Callable[..., Column]:
-    """A vectorized function from a row's tree and inputs to its leaf, over a broadcast copy of the nodes."""
-    table = nodes.select(*NODE_KEY, "feature", "category", "threshold").toArrow()
-    places = {key: place for place, key in enumerate(zip(table["tree"].to_pylist(), table["node"].to_pylist()))}
-    categories = pc.unique(table["category"]).drop_null()
-    arrays = {
-        "roots": {tree: place for (tree, node), place in places.items() if node == 1},
-        "codes": {category: code for code, category in enumerate(categories.to_pylist())},
-        # A leaf is its own child, so rows that have arrived stay put.
-        "children": np.array(
-            [[places.get((tree, 2 * node + side), place) for side in (0, 1)] for (tree, node), place in places.items()]
-        ),
-        "feature": table["feature"].fill_null(0).to_numpy(),
-        "operand": pc.coalesce(table["threshold"], pc.index_in(table["category"], categories).cast("double")).to_numpy(),
-        "node": table["node"].to_numpy(),
-    }
-    shared = nodes.sparkSession.sparkContext.broadcast(arrays)
-    depth = int(arrays["node"].max()).bit_length() - 1
+    return F.expr(f"2 * node + int(CASE feature {' '.join(tests)} END)")
+
+
+def _tree_walker(nodes: DataFrame, numeric_count: int) -> Callable[..., Column]:
+    """A vectorized function from a row's tree and inputs to its final node, over a broadcast copy of the splits."""
+    splits = nodes.where("feature IS NOT NULL").select(*NODE_KEY, *_SPLIT).toArrow()
+    places = {key: place for place, key in enumerate(zip(splits["tree"].to_pylist(), splits["node"].to_pylist()))}
+    children = [[places.get((tree, 2 * node + side), -1) for side in (0, 1)] for tree, node in places]
+    categories = pc.unique(splits["category"]).drop_null()
+    category_codes = pc.index_in(splits["category"], categories).cast("double")
+    shared = nodes.sparkSession.sparkContext.broadcast(
+        {
+            "roots": {tree: place for (tree, node), place in places.items() if node == 1},
+            "codes": {category: code for code, category in enumerate(categories.to_pylist())},
+            "children": np.array(children),
+            "feature": splits["feature"].to_numpy(),
+            "operand": pc.coalesce(splits["threshold"], category_codes).to_numpy(),
+        }
+    )
 
     def translate(values: pa.Array, mapping: dict) -> np.ndarray:
         encoded = values.dictionary_encode()
@@ -155,16 +157,16 @@ def _leaf_finder(nodes: DataFrame, numeric_count: int) -> Callable[..., Column]:
         return np.array(found, np.int64)[encoded.indices.to_numpy()]
 
     @F.arrow_udf("long")
-    def find_leaves(*columns: pa.Array) -> pa.Array:
+    def walk(*columns: pa.Array) -> pa.Array:
         model, (trees, *inputs) = shared.value, columns
         numbers = [column.to_numpy() for column in inputs[:numeric_count]]
         values = np.column_stack(numbers + [translate(column, model["codes"]) for column in inputs[numeric_count:]])
-        place, every_row = translate(trees, model["roots"]), np.arange(len(trees))
-        for _ in range(depth):
-            feature, operand = model["feature"][place], model["operand"][place]
-            value = values[every_row, feature]
-            goes_right = np.where(feature < numeric_count, value > operand, value == operand)
-            place = model["children"][place, goes_right.astype(np.int8)]
-        return pa.array(model["node"][place])
-
-    return find_leaves
+        place, node = translate(trees, model["roots"]), np.ones(len(trees), np.int64)
+        while len(moving := np.flatnonzero(place >= 0)):
+            feature, operand = model["feature"][place[moving]], model["operand"][place[moving]]
+            value = values[moving, feature]
+            side = np.where(feature < numeric_count, value > operand, value == operand).astype(np.int64)
+            place[moving], node[moving] = model["children"][place[moving], side], 2 * node[moving] + side
+        return pa.array(node)
+
+    return walk

@@ -33,7 +33,9 @@ def first_countries(facts: DataFrame) -> DataFrame:
 
 def training_rows(facts: DataFrame, addresses: DataFrame) -> DataFrame:
     """Facts with their address's country; facts whose address is not in the dimension drop out."""
-    return facts.join(addresses, "client_ip").select(*TRAINING_COLUMNS)
+    # If a later step could reuse this join's partitioning, Spark would protect it by not splitting a hot
+    # address. Passing the address through an expression, which leaves it unchanged, rules that out.
+    return facts.join(addresses, "client_ip").withColumn("client_ip", or_blank("client_ip")).select(*TRAINING_COLUMNS)
 
 
 def load_outcomes(incoming: DataFrame, facts: DataFrame, addresses: DataFrame) -> DataFrame:

@@ -15,15 +15,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import seconds, time_slot
-from clickloom.scratch import materialize
+from clickloom.operators.joins import broadcast_if_small
+from clickloom.scratch import checkpoint, materialize
 
 SLICE = "slice"
 POSITION = "position"
 
-MAX_WINDOW_ROWS = 2_000_000
+MAX_WINDOW_ROWS = 500_000
 
 # monotonically_increasing_id keeps a row's index within its partition in the low 33 bits.
 _INDEX_MASK = (1 << 33) - 1
+_HORIZONS_PER_SLOT = 4
 _SAMPLED_ROWS_PER_FULL_WINDOW = 200
 
 
@@ -74,9 +76,16 @@ def running_totals(sliced: DataFrame, order: Sequence[Column | str], weights: Ma
     )
 
 
-def cumulate(rows: DataFrame, order: Sequence[Column | str], weights: Mapping[str, str]) -> DataFrame:
-    """Add running totals over all rows in an order that has no ties; see :func:`running_totals`."""
-    return running_totals(_in_slices(rows, order), order, weights).drop(SLICE, "index_in_slice")
+def cumulate(rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
+    """Add the total of ``weight`` within each group: ``so_far`` up to and including the row, and ``group_total``."""
+    sliced, part = _in_slices(rows, [*group, *order]), [*group, SLICE]
+    own, whole_group = F.sum(weight), Window.partitionBy(*group)
+    offsets = sliced.groupBy(*part).agg(
+        (F.sum(own).over(whole_group.orderBy(SLICE)) - own).alias("before_slice"),
+        F.sum(own).over(whole_group).alias("group_total"),
+    )
+    so_far = F.col("before_slice") + own.over(Window.partitionBy(*part).orderBy(*order))
+    return sliced.join(offsets, part).select(*rows.columns, so_far.alias("so_far"), "group_total")
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -97,39 +106,45 @@ def with_recent(
     within_seconds: int,
     where: Column,
     keep: Sequence[str],
+    sized_like: DataFrame | None = None,
     max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
     """As-of self-join: add ``recent``, the last earlier row of the same key that meets ``where``.
 
-    ``recent`` is a struct of ``time``, ``tiebreak`` and the ``keep`` columns. It is null if there is
-    no such row or it is more than ``within_seconds`` old. A key's history is cut into slots of that
-    length, so a match lies in the row's own slot or is the last one of the slot before.
+    ``recent`` is a struct of ``time``, ``tiebreak`` and the ``keep`` columns. It is null if there is no such
+    row or it is more than ``within_seconds`` old.
+
+    A key's history is cut into time slots with a window each, and possible matches from the end of a slot
+    are copied into the next. A slot that is still too large for a task, such as a flood of requests with a
+    stuck clock, is worked in slices. Such slots are spotted in a sample of ``sized_like``, a superset of the
+    rows that is cheaper to scan; the sample picks the method and never affects the result.
     """
-    slotted = rows.withColumns(
-        {
-            "slot": time_slot(F.col(time), max(within_seconds, 1)),
-            "offer": F.when(where, F.struct(time, tiebreak, *keep)),
-            "is_own": F.lit(True),
-        }
+    length, group, order = _HORIZONS_PER_SLOT * max(within_seconds, 1), [key, "slot"], [time, tiebreak]
+    own_slot, horizon = time_slot(F.col(time), length), seconds(within_seconds)
+    last_slot = F.when(where, time_slot(F.col(time) + horizon, length)).otherwise(own_slot)
+    slotted = rows.select(
+        "*",
+        F.when(where, F.struct(time, tiebreak, *keep)).alias("offer"),
+        F.posexplode(F.sequence(own_slot, last_slot)).alias("copy", "slot"),
     )
-    carried = (
-        slotted.where(where)
-        .groupBy(key, (F.col("slot") + 1).alias("slot"))
-        .agg(F.max("offer").alias("offer"))
-        .select("*", f"offer.{time}", f"offer.{tiebreak}", F.lit(False).alias("is_own"))
-    )
-    group, order = [key, "slot"], [time, tiebreak]
-    look_back = _look_back_in_slices if _has_crowded_group(slotted, group, max_window_rows) else _look_back
-    matched = look_back(slotted.unionByName(carried, allowMissingColumns=True), group, order)
-    is_fresh = F.col(time) - F.col("recent")[time] <= seconds(within_seconds)
-    return matched.where("is_own").select(*rows.columns, F.when(is_fresh, F.col("recent")).alias("recent"))
-
-
-def _has_crowded_group(rows: DataFrame, group: list[str], limit: int) -> bool:
-    """Estimate whether a group exceeds ``limit`` rows. This only picks a method, never a result."""
+    crowded = _crowded_groups((sized_like or rows).select(key, own_slot.alias("slot")), max_window_rows)
+    if crowded is None:
+        matched = _look_back(slotted, group, order)
+    else:
+        matched = _look_back(slotted.join(crowded, group, "left_anti"), group, order).unionByName(
+            _look_back_in_slices(slotted.join(crowded, group, "left_semi"), group, order)
+        )
+    is_fresh = F.col(time) - F.col("recent")[time] <= horizon
+    return matched.where("copy = 0").select(*rows.columns, F.when(is_fresh, F.col("recent")).alias("recent"))
+
+
+def _crowded_groups(keys: DataFrame, limit: int) -> DataFrame | None:
+    """The keys that seem to have more than ``limit`` rows, or None if there are none."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_FULL_WINDOW / limit)
-    sizes = rows.select(*group).sample(fraction, seed=0).groupBy(*group).count()
-    return not sizes.where(F.col("count") > limit * fraction).isEmpty()
+    sizes = keys.sample(fraction, seed=0).groupBy(*keys.columns).count()
+    crowded = checkpoint(sizes.where(F.col("count") > limit * fraction))
+    found = crowded.count()
+    return broadcast_if_small(crowded, found) if found else None
 
 
 def _look_back(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
@@ -138,7 +153,7 @@ def _look_back(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame
 
 
 def _look_back_in_slices(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
-    """:func:`_look_back` for groups too large for a task, such as a flood with a stuck clock."""
+    """:func:`_look_back` for groups that are too large for a task."""
     sliced = _in_slices(rows, [*group, *order])
     identity = F.struct(*group)
     last_offer = F.max(F.when(F.col("offer").isNotNull(), F.struct(identity.alias("group"), "offer")))
@@ -153,7 +168,7 @@ def _look_back_in_slices(rows: DataFrame, group: list[str], order: list[str]) ->
     return (
         _look_back(sliced, [SLICE, *group], order)
         .join(F.broadcast(inherited), SLICE)
-        .withColumn("recent", F.coalesce("recent", from_earlier_slice))
+        .select(*rows.columns, F.coalesce("recent", from_earlier_slice).alias("recent"))
     )
 
 

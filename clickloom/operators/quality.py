@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.http import CLIENT_HEADERS, lowered_header_names
+from clickloom.functions.http import CLIENT_HEADERS, first_header, header_names
 from clickloom.functions.text import or_blank, trim_space
 from clickloom.functions.times import floor_time, seconds_between
 from clickloom.operators.requests import has_unsupported_method, match_objects, one_per_request
@@ -42,34 +42,38 @@ def flag_defects(requests: DataFrame, objects: DataFrame) -> DataFrame:
 
 def header_quality(raw: DataFrame) -> DataFrame:
     """Per capture date and client header, how many requests have each of :data:`HEADER_DEFECTS`."""
+    headers, names, wanted = F.col("headers"), F.col("header_names"), list(CLIENT_HEADERS.values())
 
-    def values_of(header: Column) -> Column:
-        sent = F.filter("headers.header_value", lambda _, index: F.col("header_names")[index] == header)
-        return F.coalesce(F.transform(sent, lambda value: or_blank(value)), F.array())
+    def defect_bits(header: str) -> Column:
+        sent, trimmed = F.col(f"sent {header}"), F.col(f"trimmed {header}")
+        is_repeated = F.size(names) - F.size(F.array_remove(names, header)) > 1
+        own_values = F.filter(headers["header_value"], lambda _, index: names[index] == header)
+        defects = {
+            "missing": sent.isNull(),
+            "blank": trimmed == "",
+            "padded": trimmed != sent,
+            "repeated": is_repeated,
+            "conflicting": is_repeated & F.exists(own_values, lambda value: trim_space(or_blank(value)) != trimmed),
+        }
+        return sum(F.when(defects[defect], 1 << bit).otherwise(0) for bit, defect in enumerate(HEADER_DEFECTS))
 
-    def defects_of(header: Column, values: Column) -> Column:
-        first = F.get(values, 0)
-        is_repeated = F.size(values) > 1
-        return F.struct(
-            header.alias("header_name"),
-            first.isNull().alias("missing"),
-            (trim_space(first) == "").alias("blank"),
-            (trim_space(first) != first).alias("padded"),
-            is_repeated.alias("repeated"),
-            (is_repeated & F.exists(values, lambda value: trim_space(value) != trim_space(first))).alias("conflicting"),
-        )
-
-    headers = F.lit(list(CLIENT_HEADERS.values()))
-    findings = raw.withColumn("header_names", lowered_header_names(F.col("headers"))).select(
-        "id",
-        F.to_date("received_at").alias("request_date"),
-        F.zip_with(headers, F.transform(headers, values_of), defects_of).alias("findings"),
+    first_values = {
+        f"sent {name}": F.when(F.array_contains(names, name), first_header(headers, names, name)) for name in wanted
+    }
+    # Each header is reduced to a few bits first, so that dropping repeated captures shuffles little.
+    findings = (
+        raw.withColumn("header_names", header_names(headers))
+        .withColumns(first_values)
+        .withColumns({f"trimmed {name}": trim_space(f"sent {name}") for name in wanted})
+        .withColumn("request_date", F.to_date("received_at"))
+        .select("id", "request_date", *(defect_bits(name).alias(name) for name in wanted))
     )
+    tallies = [F.sum(F.getbit("bits", F.lit(bit))).alias(defect) for bit, defect in enumerate(HEADER_DEFECTS)]
     return (
         one_per_request(findings)
-        .select("request_date", F.inline("findings"))
+        .unpivot("request_date", wanted, "header_name", "bits")
         .groupBy("request_date", "header_name")
-        .agg(F.count("*").alias("requests"), *(F.count_if(defect).alias(defect) for defect in HEADER_DEFECTS))
+        .agg(F.count("*").alias("requests"), *tallies)
     )
 
 

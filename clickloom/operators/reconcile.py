@@ -23,7 +23,8 @@ def count_differences(left: DataFrame, left_count: str, right: DataFrame, right_
 
 def reconcile_error_log(logs: DataFrame, error_logs: DataFrame) -> DataFrame:
     """Failures that the error log has ``lost`` or holds in ``surplus``. The two logs share no key."""
-    differences = count_differences(error_rows(logs).drop("id"), "in_request_log", error_logs.drop("id"), "in_error_log")
+    failures, errors = error_rows(logs).drop("id"), error_logs.drop("id")
+    differences = count_differences(failures, "in_request_log", errors, "in_error_log")
     is_lost = F.col("in_error_log") < F.col("in_request_log")
     return differences.withColumn("verdict", F.when(is_lost, "lost").otherwise("surplus"))
 

@@ -181,7 +181,8 @@ def failure_spikes(logs: DataFrame, baseline_hours: int = 24, factor: int = 2, m
     is_own = F.col("ahead") == 0
     # Cross-multiplied, so that the two rates are compared exactly; decimals cannot overflow here.
     is_elevated = F.expr(
-        f"cast(failures AS decimal(19)) * earlier_requests > cast(earlier_failures AS decimal(19)) * requests * {factor:d}"
+        "cast(failures AS decimal(19)) * earlier_requests"
+        f" > cast(earlier_failures AS decimal(19)) * requests * {factor:d}"
     )
     return (
         hourly.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(baseline_hours))))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions import http
 from clickloom.functions.http import DENIED, NOT_FOUND, SERVED, STORAGE_FAILURE, UNSUPPORTED_METHOD, has_status
+from clickloom.functions.text import trim_space
 from clickloom.functions.times import floor_time, parse_client_time, time_of_day
 
 # The reason phrase of each status, and the body of the failures whose text is fixed.
@@ -47,14 +48,14 @@ def enrich_requests(raw: DataFrame, restricted: Collection[str] = http.RESTRICTE
     and ``time_of_day``. ``stated_time`` is null where the client's clock is unusable; ``request_time``
     then falls back to the capture time, so that a replay gives the same rows.
     """
-    names, values = F.col("header_names"), F.col("headers.header_value")
-    stated = {column: http.first_header(names, values, header) for column, header in http.CLIENT_HEADERS.items()}
-    stated["stated_time"] = parse_client_time(stated["stated_time"])
+    headers, names = F.col("headers"), F.col("header_names")
+    stated = {
+        column: trim_space(http.first_header(headers, names, name)) for column, name in http.CLIENT_HEADERS.items()
+    }
     return (
-        raw.withColumns(
-            {"header_names": http.lowered_header_names(F.col("headers")), "path": http.request_path("request_target")}
-        )
+        raw.withColumns({"header_names": http.header_names(headers), "path": http.request_path("request_target")})
         .withColumns({**stated, "requested_file": http.requested_file("path")})
+        .withColumn("stated_time", parse_client_time(F.col("stated_time")))
         .withColumn("request_time", F.coalesce("stated_time", floor_time(F.col("received_at"), 1)))
         .withColumns(
             {"is_banned": http.is_restricted("country", restricted), "time_of_day": time_of_day("request_time")}
@@ -64,7 +65,7 @@ def enrich_requests(raw: DataFrame, restricted: Collection[str] = http.RESTRICTE
 
 
 def one_per_request(rows: DataFrame) -> DataFrame:
-    """Drop repeated captures of a request. In a stream, a copy is recognized however late it comes.
+    """Drop repeated captures of a request.
 
     Apply it after filters and projections: copies are equal, so the result is the same and less data
     is shuffled.

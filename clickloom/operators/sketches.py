@@ -19,7 +19,8 @@ def daily_client_sketches(logs: DataFrame, sketch_bits: int = 14) -> DataFrame:
 
     With 14 bits a sketch takes about 16 KB at most, and its standard error is 0.8%.
     """
-    return logs.groupBy(F.to_date("request_time").alias("request_date"), lower_or_blank("country").alias("country")).agg(
+    day_and_country = [F.to_date("request_time").alias("request_date"), lower_or_blank("country").alias("country")]
+    return logs.groupBy(*day_and_country).agg(
         F.count("*").alias("requests"), F.hll_sketch_agg(if_stated("client_ip"), sketch_bits).alias("clients")
     )
 

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.joins import join_summary
 from clickloom.operators.ordering import POSITION, SLICE, cumulate, number_rows, running_totals
-from clickloom.scratch import checkpoint, materialize
+from clickloom.scratch import checkpoint
 
 STAGES = ("header_extract_seconds", "gcs_read_seconds", "response_send_seconds", "db_insert_seconds")
 SNAPSHOT_INTERVAL = 1_000
@@ -67,9 +66,9 @@ def timing_snapshots(timings: DataFrame, interval: int = SNAPSHOT_INTERVAL) -> D
 def latency_by_status(timings: DataFrame, logs: DataFrame) -> DataFrame:
     """Average, exact nearest-rank percentiles and maximum per status and stage.
 
-    A timing without a log row gets status 0. Equal durations are counted first. The counts are then
-    accumulated across all groups in one distributed order, and a percentile is the duration at which
-    that running count passes the group's start plus the wanted position.
+    A timing without a log row gets status 0. Spark's exact ``percentile`` gathers a group's values in one
+    task. Here equal durations are counted, the counts are accumulated in a distributed order, and a
+    percentile is the first duration at which the running count reaches its share.
     """
     group = ["status_code", "stage"]
     statuses = logs.select(F.col("id").alias("request_id"), "status_code")
@@ -80,20 +79,15 @@ def latency_by_status(timings: DataFrame, logs: DataFrame) -> DataFrame:
         .groupBy(*group, "seconds")
         .agg(F.count("*").alias("requests"), F.count("seconds").alias("timed"))
     )
-    running = materialize(cumulate(histogram, [*group, "seconds"], {"timed_so_far": "timed"}), "latencies")
-    extents = running.groupBy(*group).agg(
-        F.min(F.col("timed_so_far") - F.col("timed")).alias("group_start"), F.sum("timed").alias("group_timed")
-    )
-    reached = (F.col("timed_so_far") - F.col("group_start")) * 100
     return (
-        join_summary(running, extents, group)
+        cumulate(histogram, group, ["seconds"], "timed")
         .groupBy(*group)
         .agg(
             F.sum("requests").alias("requests"),
             F.sum("timed").alias("timed"),
             (F.zeroifnull(F.sum(F.col("seconds") * F.col("timed"))) / F.sum("requests")).alias("average_seconds"),
             *(
-                F.min(F.when(reached >= F.col("group_timed") * percent, F.col("seconds"))).alias(f"p{percent}")
+                F.expr(f"min(if(so_far * 100 >= group_total * {percent}, seconds, NULL)) AS p{percent}")
                 for percent in EXACT_PERCENTILES
             ),
             F.max("seconds").alias("max_seconds"),
@@ -104,20 +98,17 @@ def latency_by_status(timings: DataFrame, logs: DataFrame) -> DataFrame:
 def approximate_daily_percentiles(timings: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Percentiles per date and stage from a sketch; each is off by at most ``1 / accuracy`` of the rows."""
     fractions = [percent / 100 for percent in APPROXIMATE_PERCENTILES]
-    summaries = [
-        F.struct(F.count(stage).alias("timed"), F.percentile_approx(stage, fractions, accuracy).alias("cuts")).alias(stage)
-        for stage in STAGES
-    ]
+
+    def summary_of(stage: str) -> Column:
+        cuts = F.percentile_approx(stage, fractions, accuracy)
+        percentiles = [cuts[index].alias(f"p{percent}") for index, percent in enumerate(APPROXIMATE_PERCENTILES)]
+        return F.struct(F.count(stage).alias("timed"), *percentiles).alias(stage)
+
     return (
         timings.groupBy(F.to_date("finished_at").alias("finish_date"))
-        .agg(*summaries)
+        .agg(*map(summary_of, STAGES))
         .unpivot("finish_date", list(STAGES), "stage", "summary")
-        .select(
-            "finish_date",
-            "stage",
-            "summary.timed",
-            *(F.col("summary.cuts")[index].alias(f"p{percent}") for index, percent in enumerate(APPROXIMATE_PERCENTILES)),
-        )
+        .select("finish_date", "stage", "summary.*")
     )
 
 

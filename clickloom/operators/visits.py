@@ -63,27 +63,27 @@ def visitor_sessions(logs: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> D
     slots = rows.groupBy("client_ip", "slot").agg(
         F.min("request_time").alias("started_at"), F.max("request_time").alias("ended_at")
     )
-    moment = F.struct("request_time", "id", "requested_file")
+    visit = Window.partitionBy("client_ip", "visit")
+    extents = _with_visit_number(slots, gap_seconds).withColumns(
+        {"started_at": F.min("started_at").over(visit), "ended_at": F.max("ended_at").over(visit)}
+    )
     return (
-        rows.join(_with_visit_number(slots, gap_seconds), ["client_ip", "slot"])
-        .groupBy("client_ip", "visit", "requested_file")
+        rows.join(extents, ["client_ip", "slot"])
+        .groupBy("client_ip", "started_at", "ended_at", "requested_file")
         .agg(
-            F.min(moment).alias("first"),
-            F.max(moment).alias("last"),
+            F.expr("min(if(request_time = started_at, id, NULL)) AS opening_id"),
+            F.expr("max(if(request_time = ended_at, id, NULL)) AS closing_id"),
             F.count("*").alias("requests"),
             F.count_if(~has_status(SERVED)).alias("failures"),
         )
-        .groupBy("client_ip", "visit")
+        .groupBy("client_ip", "started_at", "ended_at")
         .agg(
-            F.min("first")["request_time"].alias("started_at"),
-            F.max("last")["request_time"].alias("ended_at"),
             F.sum("requests").alias("requests"),
             F.sum("failures").alias("failures"),
             F.count("*").alias("file_count"),
-            F.min("first")["requested_file"].alias("entry_file"),
-            F.max("last")["requested_file"].alias("exit_file"),
+            F.min_by("requested_file", "opening_id").alias("entry_file"),
+            F.max_by("requested_file", "closing_id").alias("exit_file"),
         )
-        .drop("visit")
     )
 
 

@@ -80,7 +80,8 @@ def alert_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ALERT_LOG_STREAM_SQL = f"""WITH {PAYLOADS}
 SELECT message_id, regexp_replace({_LINE}, '[{WHITE_SPACE}]+$', '') AS line, deliveries AS copies
-FROM (SELECT *, coalesce({payload_text("country")}, 'None') AS country, coalesce({payload_text("path")}, 'None') AS path,
+FROM (SELECT *, coalesce({payload_text("country")}, 'None') AS country,
+             coalesce({payload_text("path")}, 'None') AS path,
              coalesce({payload_text("object_name")}, 'None') AS object_name,
              coalesce({payload_text("timestamp")}, 'None') AS event_time
       FROM payloads WHERE outcome <> 'not_object')"""

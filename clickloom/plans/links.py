@@ -7,18 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.jobs.link_analysis import LinkStore
 from clickloom.operators.graph import components, corpus, degrees, links, reach, traffic
 from clickloom.plans.inputs import page_files, site_graph
-from clickloom.plans.shared_sql import CHANGED_STORE, DEGREES, LINKS, link_tables
+from clickloom.plans.shared_sql import CHANGED_STORE, DEGREE_SUMMARY, DEGREES, LINKS, link_tables
 from clickloom.scratch import new_folder
-from clickloom.sources.tables import read_table, table_path
+from clickloom.sources.tables import read_table
 from clickloom.sources.versioned import write_snapshot
 
 
 def generate_link_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A random site with as many pages as the store has objects, also written as input for link analysis."""
+    """A random site with as many pages as the store has objects, stored in the form that link analysis reads."""
     pages = corpus.generate_pages(spark, read_table(spark, data_dir, "site_objects").count())
-    destination = table_path(new_folder(spark, "corpus"), "site_objects")
-    corpus.as_site_objects(pages, links.PAGE_PREFIX).write.parquet(destination)
-    return pages
+    stored = write_snapshot(corpus.as_site_objects(pages, links.PAGE_PREFIX), new_folder(spark, "corpus"))
+    return stored.selectExpr("page_id", "file_name", "link_count", "string(content_bytes) AS html")
 
 
 def object_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +99,14 @@ SELECT direction, degree, count(*) AS page_count,
 FROM directed_degrees GROUP BY direction, degree WINDOW up_to AS (PARTITION BY direction ORDER BY degree)"""
 
 
+def degree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact mean, median, extremes and quintiles of both degrees, without the cost of ranking."""
+    return degrees.degree_summary(page_degrees(spark, data_dir))
+
+
+DEGREE_SUMMARY_SQL = f"WITH {LINKS}, {DEGREES}, {DEGREE_SUMMARY} SELECT * FROM degree_summary"
+
+
 def approx_degree_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quintiles of both degrees, as a quick profile of a very large site."""
     return degrees.approximate_quintiles(page_degrees(spark, data_dir))
@@ -136,7 +143,8 @@ FROM (SELECT *, false AS is_after FROM links UNION ALL SELECT *, true FROM links
 
 def link_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each link is followed, judged from consecutive page views of an address."""
-    return traffic.link_click_through(site_graph(spark, data_dir), read_table(spark, data_dir, "request_logs"))
+    graph = site_graph(spark, data_dir).materialized()
+    return traffic.link_click_through(graph, read_table(spark, data_dir, "request_logs"))
 
 
 LINK_CLICK_THROUGH_SQL = f"""WITH {LINKS}, moves AS (
@@ -155,7 +163,8 @@ def click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.click_depths(graph, reach.entry_pages(graph))
 
 
-CLICK_DEPTH_SQL = f"""WITH RECURSIVE {LINKS}, {DEGREES}, reached (page_id, click_count, nearest_entry) USING KEY (page_id) AS (
+CLICK_DEPTH_SQL = f"""WITH RECURSIVE {LINKS}, {DEGREES},
+reached (page_id, click_count, nearest_entry) USING KEY (page_id) AS (
     (SELECT page_id, 0, page_id FROM degrees
      QUALIFY row_number() OVER (ORDER BY in_degree DESC, page_id) <= ceil(count(*) OVER () / 100))
     UNION ALL

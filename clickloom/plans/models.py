@@ -148,7 +148,8 @@ def country_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COUNTRY_SCORING_STREAM_SQL = f"""WITH {_LOOKUP}, {REQUESTS}
-SELECT *, is_known AND lower(predicted_country) IN {RESTRICTED} AND lower(stated_country) NOT IN {RESTRICTED} AS is_suspect
+SELECT *, is_known AND lower(predicted_country) IN {RESTRICTED}
+              AND lower(stated_country) NOT IN {RESTRICTED} AS is_suspect
 FROM (SELECT id, client_ip, country AS stated_country, known_country IS NOT NULL AS is_known,
              coalesce(known_country, (FROM fallback)) AS predicted_country
       FROM requests LEFT JOIN known USING (client_ip))"""
@@ -170,7 +171,8 @@ def income_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_unseen_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate the income tree with whole addresses held out, to measure it on new visitors."""
-    predictions = evaluation.cross_validate_by_group(training_rows(spark, data_dir), INCOME_FEATURES, "income", "client_ip")
+    rows = training_rows(spark, data_dir)
+    predictions = evaluation.cross_validate_by_group(rows, INCOME_FEATURES, "income", "client_ip")
     stored = materialize(predictions.select("id", "client_ip", "fold", "actual_income", "predicted_income"), "folds")
     training.print_fold_accuracy(stored, "income")
     return stored

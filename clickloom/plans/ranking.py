@@ -8,7 +8,7 @@ from clickloom.jobs.link_analysis import LinkStore, analyze_links
 from clickloom.operators.graph import traffic
 from clickloom.operators.graph.pagerank import converged_pagerank, pagerank, stop_rule_trace
 from clickloom.plans.inputs import site_graph
-from clickloom.plans.shared_sql import DEGREES, LINKS
+from clickloom.plans.shared_sql import DEGREE_SUMMARY, DEGREES, LINKS
 from clickloom.scratch import materialize, new_folder
 from clickloom.sources.tables import read_table
 from clickloom.sources.versioned import write_snapshot
@@ -25,7 +25,8 @@ _RANKS = f"""{LINKS}, {DEGREES}, flows AS MATERIALIZED (
     WHERE iteration < 50 GROUP BY iteration, dst, n
 ), steps AS (
     SELECT later.iteration, sum(later.pagerank) AS total_rank, sum(abs(later.pagerank - earlier.pagerank)) AS movement,
-           abs(total_rank / sum(earlier.pagerank) - 1) <= 0.005 AS total_rule_met, movement <= 0.005 AS movement_rule_met
+           abs(total_rank / sum(earlier.pagerank) - 1) <= 0.005 AS total_rule_met,
+           movement <= 0.005 AS movement_rule_met
     FROM iterates AS later JOIN iterates AS earlier
       ON later.page_id = earlier.page_id AND later.iteration = earlier.iteration + 1
     GROUP BY later.iteration
@@ -40,17 +41,9 @@ def link_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyze_links(read_table(spark, data_dir, "site_objects"), new_folder(spark, "link-analysis"))
 
 
-LINK_ANALYSIS_JOB_SQL = f"""WITH RECURSIVE {_RANKS}, sorted AS (
-    SELECT direction || '_degree' AS section, list(degree::DOUBLE ORDER BY degree) AS x, count(*) AS n
-    FROM directed_degrees GROUP BY direction
-), cuts AS (
-    SELECT *, i * (n + 1) / 5 AS spot, greatest(1, least(floor(spot), n - 1))::BIGINT AS j
-    FROM (SELECT *, unnest([1, 2, 3, 4]) AS i FROM sorted)
-)
-SELECT section, unnest(['avg', 'median', 'max', 'min']) AS item, NULL::BIGINT AS page_id,
-       unnest([list_avg(x), list_median(x), list_max(x), list_min(x)]) AS figure
-FROM sorted
-UNION ALL SELECT section, 'q' || i, NULL, x[j] + coalesce((spot - j) * (x[j + 1] - x[j]), 0) FROM cuts
+LINK_ANALYSIS_JOB_SQL = f"""WITH RECURSIVE {_RANKS}, {DEGREE_SUMMARY}
+SELECT direction || '_degree' AS section, item, NULL::BIGINT AS page_id, figure
+FROM degree_summary UNPIVOT (figure FOR item IN (avg, median, max, min, q1, q2, q3, q4))
 UNION ALL (
     SELECT 'top', (row_number() OVER best)::VARCHAR, page_id, pagerank FROM ranks
     WINDOW best AS (ORDER BY pagerank::DECIMAL(18, 15) DESC, page_id) QUALIFY row_number() OVER best <= 5
@@ -66,8 +59,19 @@ def pagerank_mass_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 PAGERANK_MASS_STOP_SQL = f"WITH RECURSIVE {_RANKS} SELECT * FROM ranks"
 
 
+def pagerank_movement_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's rank once the ranks themselves barely move; a quick rule that also works without dead ends."""
+    ranking = pagerank(site_graph(spark, data_dir).materialized(), stop="movement")
+    return ranking.ranks.selectExpr("*", f"{ranking.iterations} AS iterations")
+
+
+PAGERANK_MOVEMENT_STOP_SQL = f"""WITH RECURSIVE {_RANKS}
+SELECT page_id, pagerank, iteration AS iterations FROM iterates
+WHERE iteration = (SELECT min(iteration) FROM steps WHERE movement_rule_met)"""
+
+
 def pagerank_stop_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far ranks still move at each step, to judge where the two quick stop rules end a run."""
+    """How far ranks still move at each step, to see where the two quick stop rules end a run."""
     return stop_rule_trace(site_graph(spark, data_dir).materialized())
 
 

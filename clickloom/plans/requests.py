@@ -155,7 +155,8 @@ def bytes_served_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BYTES_SERVED_REPORT_SQL = f"""WITH {CLASSIFIED}, per_file AS (
     SELECT received_at::DATE AS request_date, lower(country) AS country, requested_file,
-           coalesce(octet_length(content_bytes), 0) AS size, count(*) AS asked, count(*) FILTER (status_code = 200) AS sent
+           coalesce(octet_length(content_bytes), 0) AS size,
+           count(*) AS asked, count(*) FILTER (status_code = 200) AS sent
     FROM classified GROUP BY ALL
 )
 SELECT request_date, country, sum(asked)::BIGINT AS requests, sum(sent)::BIGINT AS served,

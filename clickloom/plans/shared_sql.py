@@ -54,6 +54,20 @@ degrees AS (
 )"""
 
 
+def _quintile(number: int) -> str:
+    spot = f"{number} * (pages + 1) / 5"
+    lower = f"greatest(1, least(floor({spot}), pages - 1))::BIGINT"
+    return f"x[{lower}] + coalesce(({spot} - {lower}) * (x[{lower} + 1] - x[{lower}]), 0) AS q{number}"
+
+
+DEGREE_SUMMARY = f"""
+degree_summary AS (
+    SELECT direction, pages, list_avg(x) AS avg, list_median(x) AS median, list_max(x) AS max, list_min(x) AS min,
+           {_quintile(1)}, {_quintile(2)}, {_quintile(3)}, {_quintile(4)}
+    FROM (SELECT direction, list(degree ORDER BY degree) AS x, count(*) AS pages FROM directed_degrees GROUP BY 1)
+)"""
+
+
 def _header(name: str) -> str:
     return trimmed(f"coalesce(list_filter(headers, lambda h: lower(h.header_name) = '{name}')[1].header_value, '')")
 

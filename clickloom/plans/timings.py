@@ -30,6 +30,18 @@ FROM stage_rows WINDOW so_far AS (PARTITION BY stage ORDER BY finished_at, reque
 QUALIFY requests % 1000 = 0 OR requests = (SELECT count(*) FROM request_timings)"""
 
 
+def timing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total and average seconds per stage over all requests: the last snapshot, without sorting anything."""
+    summary = timings.per_stage(timings.stage_totals(_timings(spark, data_dir)))
+    return summary.select("stage", "requests", "total_seconds", "average_seconds")
+
+
+TIMING_SUMMARY_SQL = f"""WITH {STAGE_ROWS}
+SELECT stage, count(*) AS requests, sum(coalesce(seconds, 0)) AS total_seconds,
+       avg(coalesce(seconds, 0)) AS average_seconds
+FROM stage_rows GROUP BY stage"""
+
+
 def latency_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average, exact percentiles and maximum of each stage, by response status."""
     return timings.latency_by_status(_timings(spark, data_dir), read_table(spark, data_dir, "request_logs"))
@@ -55,10 +67,7 @@ def running_timings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.read()
 
 
-RUNNING_TIMINGS_STREAM_SQL = f"""WITH {STAGE_ROWS}
-SELECT stage, count(*) AS requests, sum(coalesce(seconds, 0)) AS total_seconds,
-       avg(coalesce(seconds, 0)) AS average_seconds
-FROM stage_rows GROUP BY stage"""
+RUNNING_TIMINGS_STREAM_SQL = TIMING_SUMMARY_SQL
 
 
 def slow_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,16 @@ UNION ALL SELECT 'outcome', 2, 'unsuccessful', sum(if(status_code = 200, 0, 1)):
 UNION ALL SELECT 'banned', 1, 'banned', count(*) FROM request_logs WHERE is_banned"""
 
 
+def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five countries that send the most requests, from a scan of that one column."""
+    groups = reports.merge_spellings(reports.count_spellings(_logs(spark, data_dir), ["country"]))
+    return reports.largest_groups(groups, 5).selectExpr("place", "label AS country", "request_count")
+
+
+TOP_COUNTRIES_SQL = f"""WITH {spelling_groups("request_logs")}
+SELECT place, label AS country, request_count FROM ranked_groups WHERE report = 'country' AND place <= 5"""
+
+
 def country_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country's requests, outcomes, distinct clients and share of the whole."""
     return reports.country_traffic(_logs(spark, data_dir))

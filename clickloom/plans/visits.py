@@ -51,12 +51,14 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WEEKLY_RETENTION_SQL = """WITH weeks AS (
-    SELECT client_ip, date_trunc('week', request_time)::DATE AS week, min(week) OVER (PARTITION BY client_ip) AS cohort_week
+    SELECT client_ip, date_trunc('week', request_time)::DATE AS week,
+           min(week) OVER (PARTITION BY client_ip) AS cohort_week
     FROM request_logs WHERE client_ip <> ''
 )
 SELECT cohort_week, ((week - cohort_week) // 7)::INTEGER AS weeks_later, count(DISTINCT client_ip) AS active_clients,
        cohort_clients, active_clients / cohort_clients AS retention
-FROM weeks JOIN (SELECT cohort_week, count(DISTINCT client_ip) AS cohort_clients FROM weeks GROUP BY 1) USING (cohort_week)
+FROM weeks
+JOIN (SELECT cohort_week, count(DISTINCT client_ip) AS cohort_clients FROM weeks GROUP BY 1) USING (cohort_week)
 GROUP BY cohort_week, week, cohort_clients"""
 
 

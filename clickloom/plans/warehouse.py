@@ -62,7 +62,8 @@ def normalize_logs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NORMALIZE_LOGS_STREAM_SQL = f"""WITH {_LOADED}
-SELECT client_ip, country, addresses.is_new, count(id) AS fact_count, max(age) AS max_age, max(request_time) AS last_time
+SELECT client_ip, country, addresses.is_new, count(id) AS fact_count, max(age) AS max_age,
+       max(request_time) AS last_time
 FROM addresses LEFT JOIN facts USING (client_ip) GROUP BY ALL"""
 
 

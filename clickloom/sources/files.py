@@ -35,7 +35,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    children = java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    if not len(children):
+        return []
+    # Fetching the paths as one text, "{a,b}", takes one call into the JVM instead of several per child.
+    listing = java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(children)
+    parent = children[0].getParent().toString().rstrip("/")
+    return sorted(f",{listing[1:-1]}".split(f",{parent}/")[1:])
 
 
 def read_text(spark: SparkSession, path: str) -> str:

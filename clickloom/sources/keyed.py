@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import operator
 import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from clickloom.sources import files
 
@@ -64,15 +62,16 @@ class KeyedTable:
         )
         return load
 
-    def insert_missing(self, rows: DataFrame, within: Column | None = None) -> str:
-        """Add the rows whose key is not stored yet; stored rows win. Returns the name of the load.
+    def insert_missing(self, rows: DataFrame) -> str:
+        """Add those of some unique rows whose key is not stored yet. Returns the name of the load.
 
-        ``rows`` must be unique in the key. ``within``, usually from :func:`span_of`, says where
-        their stored copies can be, which lets the check skip the rest of a large table.
+        The check reads only the part of the table that the rows' dates, or else their numeric keys, span.
         """
+        if not any(name.startswith(f"{LOAD}=") for name in files.child_names(self.spark, self.path)):
+            return self.append(rows)
         stored = self.read_with_loads()
-        if within is not None:
-            stored = stored.where(within)
+        if self.date_partition or self.schema[self.key[0]].dataType == LongType():
+            stored = stored.where(span_of(rows, self.date_partition or self.key[0]))
         return self.append(rows.join(stored.select(*self.key), list(self.key), "left_anti"))
 
     def register(self, name: str) -> None:
@@ -85,7 +84,6 @@ class KeyedTable:
         self.spark.catalog.refreshTable(name)
 
 
-def span_of(rows: DataFrame, *columns: str) -> Column:
-    """A filter for the range that the rows cover in each of some integer or date columns."""
-    ranges = rows.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).first()
-    return reduce(operator.and_, (F.col(name).between(*ends) for name, ends in zip(columns, ranges)))
+def span_of(rows: DataFrame, column: str) -> Column:
+    """A filter for the range that the rows cover in an integer or date column."""
+    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())

@@ -12,6 +12,7 @@ from clickloom.functions.http import RESTRICTED_COUNTRIES
 from clickloom.operators.alerts import decode_alerts, encode_alerts, format_alerts, gives_no_line
 from clickloom.operators.requests import enrich_requests
 from clickloom.sources.queues import Queue
+from clickloom.streaming.runner import first_copies
 from clickloom.streaming.service import Service
 
 
@@ -27,7 +28,7 @@ class AlertPublisher(Service):
 
     def writers(self, raw_requests: DataFrame) -> dict[str, DataStreamWriter]:
         messages = encode_alerts(enrich_requests(raw_requests, self._restricted))
-        return {"publish": self._queue.sink(messages.dropDuplicates(["message_id"]))}
+        return {"publish": self._queue.sink(first_copies(messages, "message_id"))}
 
 
 class AlertSubscriber(Service):

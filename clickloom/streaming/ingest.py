@@ -10,9 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from clickloom.functions.http import RESTRICTED_COUNTRIES
 from clickloom.jobs.ingest import RequestOutputs, handled_requests
 from clickloom.jobs.warehouse import Warehouse
-from clickloom.operators.requests import enrich_requests, one_per_request
+from clickloom.operators.requests import enrich_requests
 from clickloom.scratch import checkpoint
-from clickloom.streaming.runner import each_batch, exactly_once
+from clickloom.streaming.runner import each_batch, exactly_once, first_copies
 from clickloom.streaming.service import Service
 
 
@@ -29,8 +29,11 @@ class RequestIngest(Service):
 
     def writers(self, raw_requests: DataFrame) -> dict[str, DataStreamWriter]:
         write = exactly_once(self.outputs)
-        requests = one_per_request(enrich_requests(raw_requests, self._restricted))
-        return {"ingest": each_batch(requests, lambda batch, _: write(checkpoint(handled_requests(batch, self._objects))))}
+
+        def handle(requests: DataFrame, _: int) -> None:
+            write(checkpoint(handled_requests(requests, self._objects)))
+
+        return {"ingest": each_batch(first_copies(enrich_requests(raw_requests, self._restricted), "id"), handle)}
 
 
 class LogNormalizer(Service):

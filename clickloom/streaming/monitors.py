@@ -10,10 +10,10 @@ from pyspark.sql.types import StructType
 from clickloom.functions.times import seconds
 from clickloom.operators import reports, timings, visits
 from clickloom.operators.alerts import alerts_per_window, with_string_fields
-from clickloom.operators.requests import enrich_requests, one_per_request
+from clickloom.operators.requests import enrich_requests
 from clickloom.sources.keyed import KeyedTable
 from clickloom.sources.versioned import Delivery, PartitionedTable, read_snapshot, write_snapshot
-from clickloom.streaming.runner import each_batch, exactly_once
+from clickloom.streaming.runner import each_batch, exactly_once, first_copies
 from clickloom.streaming.service import Service
 
 
@@ -49,7 +49,7 @@ class DenialWindows(Service):
         self._table = PartitionedTable(spark, f"{root}/counts", columns, F.trunc(F.to_date("window_start"), "month"))
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        alerts = with_string_fields(messages, "country").drop("payload").dropDuplicates(["message_id"])
+        alerts = with_string_fields(first_copies(messages, "message_id"), "country")
         return {"count": _upsert_changes(alerts_per_window(alerts), self._table, ["window_start", "country"])}
 
     def read(self) -> DataFrame:
@@ -65,7 +65,7 @@ class LiveAudience(Service):
         def refresh(spellings: DataFrame, _: int) -> None:
             write_snapshot(reports.largest_groups(reports.merge_spellings(spellings), 5), f"{self.root}/lists")
 
-        requests = one_per_request(enrich_requests(raw_requests).select("id", *self.REPORTS))
+        requests = first_copies(enrich_requests(raw_requests).select("id", *self.REPORTS), "id")
         return {"count": each_batch(reports.count_spellings(requests, self.REPORTS), refresh, "complete")}
 
     def read(self) -> DataFrame:
@@ -101,7 +101,7 @@ class LiveVisits(Service):
         self._gap = gap_seconds
 
     def writers(self, raw_requests: DataFrame) -> dict[str, DataStreamWriter]:
-        requests = one_per_request(enrich_requests(raw_requests).select("id", "client_ip", "received_at"))
+        requests = first_copies(enrich_requests(raw_requests).select("id", "client_ip", "received_at"), "id")
         return {"merge": each_batch(requests, self._merge)}
 
     def _merge(self, requests: DataFrame, number: int) -> None:
@@ -130,7 +130,8 @@ class SlowRequests(Service):
         super().__init__(spark, root)
         columns = """request_id long, total_seconds double, slowest_stage string,
                      is_logged boolean, requested_file string, status_code int, country string"""
-        self._table = KeyedTable(spark, f"{root}/slow", StructType.fromDDL(columns), ("request_id", "is_logged")).create()
+        key = ("request_id", "is_logged")
+        self._table = KeyedTable(spark, f"{root}/slow", StructType.fromDDL(columns), key).create()
 
     def writers(self, request_timings: DataFrame, logs: DataFrame) -> dict[str, DataStreamWriter]:
         matched = (

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from types import MappingProxyType
 from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -50,6 +52,20 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
+def first_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Let through one row per value of an integer key, however late its copies come.
+
+    A stream's own deduplication does no work before its shuffle, so a flood of copies would all reach one
+    task. They are therefore thinned out within each Arrow batch first. Select only needed columns beforehand.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append") -> DataStreamWriter:
     """A writer that calls ``handle`` with each batch and its number. After a stop, a batch can come twice.
 

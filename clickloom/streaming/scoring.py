@@ -19,10 +19,10 @@ from clickloom.operators.models.lookup import fit_lookup, predict_country
 from clickloom.operators.models.splits import check_trainable
 from clickloom.operators.models.tree import fit_tree
 from clickloom.operators.normalize import flat_facts
-from clickloom.operators.requests import enrich_requests, one_per_request
+from clickloom.operators.requests import enrich_requests
 from clickloom.sources.keyed import KeyedTable
 from clickloom.sources.versioned import current_version, read_snapshot, write_snapshot
-from clickloom.streaming.runner import each_batch, exactly_once
+from clickloom.streaming.runner import each_batch, exactly_once, first_copies
 from clickloom.streaming.service import Service
 
 
@@ -55,7 +55,7 @@ class CountryScorer(Service):
         requests = enrich_requests(raw_requests, self._restricted).select(
             "id", "client_ip", F.col("country").alias("stated_country"), "is_banned"
         )
-        return {"score": each_batch(one_per_request(requests), score)}
+        return {"score": each_batch(first_copies(requests, "id"), score)}
 
 
 class IncomeScorer(Service):

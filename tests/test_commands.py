@@ -45,7 +45,8 @@ def lines_in(folder, pattern):
 
 
 def test_links_of_a_folder(spark, run, tmp_path, out, capsys):
-    pages = {"0.html": b"", "1.html": b"\xff" + html(0, 9), "01.html": html(1), "draft.html": html(0), "sub/2.html": b"x"}
+    pages = {"0.html": b"", "1.html": b"\xff" + html(0, 9)}
+    pages |= {"01.html": html(1), "draft.html": html(0), "sub/2.html": b"x"}
     for name, content in pages.items():
         (tmp_path / "web" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "web" / name).write_bytes(content)
@@ -128,7 +129,8 @@ def test_orphans_are_set_aside_once(spark, out):
     warehouse.adopt(table(spark, "ip_addresses", [log_row(0)]), table(spark, "request_facts", [fact(1, age=99)]))
     logs = table(spark, "request_logs", [log_row(1), log_row(2), log_row(3, client_ip="new")])
     for second in ("inserted", "kept"):
-        assert_rows(warehouse.load_known_addresses(logs).select("id", "outcome"), [(1, "kept"), (2, second), (3, "orphan")])
+        outcomes = warehouse.load_known_addresses(logs).select("id", "outcome")
+        assert_rows(outcomes, [(1, "kept"), (2, second), (3, "orphan")])
     assert_rows(warehouse.facts.read().select("id", "age"), [(1, 99), (2, 25)])
     assert_rows(warehouse.orphans.read().select("id"), [(3,)])
 
@@ -168,8 +170,10 @@ def test_training_twice_publishes_the_same_results(spark, run, stored, out):
         )
         countries, incomes = (lines_in(results / f"{name}_predictions", "*.csv") for name in ("country", "income"))
         assert countries[0] == "client_ip,actual_country,predicted_country" and countries.count("a,Peru,Peru") == 5
-        assert incomes[0] == "client_ip,country,gender,age,is_banned,time_of_day,requested_file,actual_income,predicted_income"
-        assert list(csv.reader(incomes)).count(["a", "Peru", "Female", "-1", "0", "night", "web/1.html", "1,000", "1,000"]) == 5
+        inputs = "client_ip,country,gender,age,is_banned,time_of_day,requested_file"
+        assert incomes[0] == f"{inputs},actual_income,predicted_income"
+        without_age = ["a", "Peru", "Female", "-1", "0", "night", "web/1.html", "1,000", "1,000"]
+        assert list(csv.reader(incomes)).count(without_age) == 5
 
 
 def test_a_ready_made_query_can_be_saved(spark, run, data_dirs, out):

@@ -75,7 +75,8 @@ def test_page_numbers(spark):
 def test_json_must_be_exactly_one_strict_value(spark):
     valid = ["{}", " null\n", '{"a": 1, "a": 2}', "[1e5]", '"x"']
     # The damaged texts are made up for this test.
-    invalid = ["", " ", "{} x", "{}{}", "1,2", '1,"x"]', "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '"\t"', "{"]
+    invalid = ["", " ", "{", "{} x", "{}{}", "1,2", '1,"x"]']
+    invalid += ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '"\t"']
     check(spark, json_text.is_json, dict.fromkeys(valid, True) | dict.fromkeys(invalid, False))
 
 

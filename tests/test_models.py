@@ -68,7 +68,8 @@ def test_too_few_rows_for_two_leaves_give_just_the_root(spark, people):
 def test_loaded_tree_predicts_by_its_rules(spark, model, people, tmp_path, max_broadcast_nodes):
     save_tree(model, str(tmp_path))
     loaded = replace(load_tree(spark, str(tmp_path)), max_broadcast_nodes=max_broadcast_nodes)
-    rows, rules = [*people, people[0] | {"id": -1, "node": "unseen", "label": "unseen"}], model.rules().drop("tree").collect()
+    rows = [*people, people[0] | {"id": -1, "node": "unseen", "label": "unseen"}]
+    rules = model.rules().drop("tree").collect()
     expected = [(row["id"], brute_force.follow_rules(rules, row)) for row in rows]
     assert_rows(loaded.predict(frame_of(spark, rows), "guess").select("id", "guess"), expected)
 

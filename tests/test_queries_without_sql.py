@@ -251,7 +251,8 @@ def test_importances_add_up_the_gains_of_each_input(result, spark, training):
             members[path + side] = [
                 row for row in members[path] if (brute_force.feature_value(row, feature) <= threshold) == goes_left
             ]
-        whole, left, right = (brute_force.purity([row["income"] for row in members[path + side]]) for side in ("", *"LR"))
+        parts = (members[path], members[path + "L"], members[path + "R"])
+        whole, left, right = (brute_force.purity([row["income"] for row in part]) for part in parts)
         gains[feature.partition("=")[0]] += float(left + right - whole)
     shares = {feature: gain / sum(gains.values()) for feature, gain in gains.items()}
     assert {row.feature: row.importance for row in result.rows} == pytest.approx(shares)
@@ -267,9 +268,9 @@ def test_every_log_row_is_scored_once(result, sample, training):
     assert agreement > commonest_share([income for _, income in stated])
 
 
-EMPTY_ON_EMPTY = """generate_link_corpus approx_degree_quintiles link_islands rank_traps approx_page_reach pagerank_converged
-    pagerank_after_refresh pagerank_by_traffic approx_distinct_clients approx_heavy_hitters approx_stage_percentiles
-    stratified_split income_tree_rules""".split()
+EMPTY_ON_EMPTY = """generate_link_corpus approx_degree_quintiles link_islands rank_traps approx_page_reach
+    pagerank_converged pagerank_after_refresh pagerank_by_traffic approx_distinct_clients approx_heavy_hitters
+    approx_stage_percentiles stratified_split income_tree_rules""".split()
 REFUSE_EMPTY = """visitor_models_job country_predictions income_predictions income_unseen_clients income_depth_search
     income_class_report income_scoring_stream""".split()
 

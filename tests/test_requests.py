@@ -70,7 +70,10 @@ def test_log_lines_of_good_and_bad_payloads(spark):
             "ok",
             "Forbidden request from country=iran path=/a object_name=a at T",
         ),
-        b'{"country":null,"path":[1, true]}': ("ok", "Forbidden request from country=None path=[1,true] object_name=? at ?"),
+        b'{"country":null,"path":[1, true]}': (
+            "ok",
+            "Forbidden request from country=None path=[1,true] object_name=? at ?",
+        ),
         b"{}": ("ok", unknown),
         b'{"country":"iran",}': ("bad_json", unknown),
         b'{"country":NaN}': ("bad_json", unknown),

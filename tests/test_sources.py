@@ -19,7 +19,14 @@ from clickloom.sources.versioned import Delivery, PartitionedTable
 from tests import awkward
 from tests.support import arrow_table, assert_rows, at, message, site_object, table
 
-FILES = {"0.html": b"", "1.html": b"\xff", "a b+c%20é.html": b"", "d e+f%20é": b"x", "sub/2.html": b"y", "k=v/3.html": b""}
+FILES = {
+    "0.html": b"",
+    "1.html": b"\xff",
+    "a b+c%20é.html": b"",
+    "d e+f%20é": b"x",
+    "sub/2.html": b"y",
+    "k=v/3.html": b"",
+}
 
 
 @pytest.fixture
@@ -122,7 +129,7 @@ def test_database_takes_each_row_once(spark):
 
 def test_messages_survive_the_shape_of_kafka_records(spark):
     sent = queues.to_kafka_records(table(spark, "alert_messages", [message(2**62, b"\xff")]))
-    records = sent.selectExpr("*", "'t' topic", "0 partition", "5L offset", "TIMESTAMP '2025-03-09 02:00:00Z' timestamp")
+    records = sent.selectExpr("*", "'t' topic", "0 partition", "5 offset", "TIMESTAMP '2025-03-09 02:00:00Z' timestamp")
     assert_rows(queues.from_kafka_records(records), [(2**62, at(0), b"\xff")])
 
 

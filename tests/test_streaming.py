@@ -45,7 +45,8 @@ def forget_last_commit(root):
 
 
 def logged_text(root):
-    return "".join(part.read_text() for part in sorted(Path(root, "log").glob("part-*"), key=lambda part: part.stat().st_mtime))
+    parts = sorted(Path(root, "log").glob("part-*"), key=lambda part: part.stat().st_mtime)
+    return "".join(part.read_text() for part in parts)
 
 
 def test_ingest_writes_each_output_once_despite_a_failure(spark, inbox, root, monkeypatch):
@@ -162,7 +163,8 @@ def test_a_replayed_batch_doubles_no_key_in_the_warehouse(spark, inbox, root):
 
 def training(spark, country, young_income):
     facts = [fact(number, age=number, income=young_income if number < 30 else "old") for number in range(20, 40)]
-    return training_rows(table(spark, "request_facts", facts), table(spark, "ip_addresses", [log_row(0, country=country)]))
+    addresses = table(spark, "ip_addresses", [log_row(0, country=country)])
+    return training_rows(table(spark, "request_facts", facts), addresses)
 
 
 def test_a_restarted_country_scorer_keeps_its_model_and_scores_once(spark, inbox, root):
