@@ -138,7 +138,7 @@ def _summarize(spark: SparkSession, options: Namespace) -> None:
 def _normalize(spark: SparkSession, options: Namespace) -> None:
     """Load a request log into the address dimension and the fact table."""
     # The log is read as it is, since its age and income columns can have either of two names.
-    warehouse.Warehouse(spark, options.output).load(spark.read.parquet(options.log, recursiveFileLookup=True))
+    warehouse.Warehouse(spark, options.output).load(spark.read.parquet(options.log))
 
 
 def _capture(spark: SparkSession, options: Namespace) -> None:

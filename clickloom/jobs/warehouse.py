@@ -12,7 +12,7 @@ from clickloom.jobs.ingest import ingest_requests
 from clickloom.operators.normalize import first_countries, flat_facts, load_outcomes
 from clickloom.scratch import materialize
 from clickloom.session import run_together
-from clickloom.sources.keyed import LOAD, KeyedTable, span_of
+from clickloom.sources.keyed import LOAD, KeyedTable
 
 
 class Warehouse:
@@ -44,8 +44,7 @@ class Warehouse:
 
         Returns what became of each log row; see :func:`~clickloom.operators.normalize.load_outcomes`.
         """
-        stored = self.facts.read().where(span_of(logs, "id"))
-        outcomes = materialize(load_outcomes(flat_facts(logs), stored, self.addresses.read()), "outcomes")
+        outcomes = materialize(load_outcomes(flat_facts(logs), self.facts.read(), self.addresses.read()), "outcomes")
         run_together(
             self._spark,
             lambda: self.facts.append(outcomes.where("outcome = 'inserted'")),
@@ -81,4 +80,5 @@ def load_captured_requests(raw: DataFrame, objects: DataFrame, log_root: str, wa
     a load that stopped between the two.
     """
     request_log = ingest_requests(raw, objects, log_root).request_log
-    warehouse.load(request_log.read().where(span_of(raw, "id")))
+    first_id, last_id = raw.agg(F.min("id"), F.max("id")).first()
+    warehouse.load(request_log.read().where(F.col("id").between(first_id, last_id)))

@@ -45,7 +45,7 @@ def link_islands(graph: LinkGraph) -> DataFrame:
     alone = graph.pages.selectExpr("page_id AS node", "page_id AS leader")
     members = materialize(reduce(follow, [*reversed(passes), alone]), "islands")
     islands = members.groupBy("leader").agg(F.min("node").alias("island_id"), F.count("*").alias("island_size"))
-    return join_summary(members, islands, "leader").selectExpr("node AS page_id", "island_id", "island_size")
+    return join_summary(members, islands, ["leader"]).selectExpr("node AS page_id", "island_id", "island_size")
 
 
 def strong_groups(graph: LinkGraph) -> DataFrame:
@@ -87,7 +87,7 @@ def rank_traps(graph: LinkGraph) -> DataFrame:
         .groupBy("group_id")
         .agg(F.count("page_id").alias("group_size"), F.expr("coalesce(every(stays), false) AS is_trap"))
     )
-    return join_summary(members, groups, "group_id").select("page_id", "group_id", "group_size", "is_trap")
+    return join_summary(members, groups, ["group_id"]).select("page_id", "group_id", "group_size", "is_trap")
 
 
 def _label_ends(links: DataFrame, labels: DataFrame) -> DataFrame:

@@ -27,14 +27,14 @@ def generate_pages(spark: SparkSession, page_count: int = 10_000, max_refs: int
         return F.concat(F.lit('<li><a HREF="'), target, F.lit('.html">Read on</a></li>\n'))
 
     anchors = F.array_join(F.transform(F.array_repeat(F.lit(0), F.col("link_count")), anchor), "")
-    document = "<!DOCTYPE html>\n<html>\n<head><title>Page %d</title></head>\n<body>\n<ul>\n%s</ul>\n</body>\n</html>\n"
+    head = F.format_string("<!DOCTYPE html>\n<html>\n<head><title>Page %d</title></head>\n<body>\n<ul>\n", "page_id")
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(page_count * max_refs / 2 / _LINKS_PER_TASK))
     return (
         spark.range(0, page_count, numPartitions=tasks)
         .toDF("page_id")
         .withColumn("file_name", F.format_string("%d.html", "page_id"))
         .withColumn("link_count", draw(F.lit(-1), max_refs).cast("int"))
-        .withColumn("html", F.format_string(document, "page_id", anchors))
+        .withColumn("html", F.concat(head, anchors, F.lit("</ul>\n</body>\n</html>\n")))
     )
 
 

@@ -126,8 +126,8 @@ def converged_pagerank(
 
     Let ``floor`` be the ranks after one block of steps from zero. The exact ranks are ``floor`` passed
     through the block 0, 1, 2, ... times and added up, and the error of an iterate is the same sum over
-    its change in the next block. So once no page changes by more than ``tolerance * floor`` in a
-    block, none is off by more than ``tolerance`` times its exact rank.
+    its change in the next block. So if no page changes by more than ``change * floor`` in a block,
+    none is then off by more than ``change * (exact - floor)``, and ``exact <= pagerank / (1 - change)``.
     """
     with _rank_routes(graph, damping, weights) as (routes, state):
         if routes is None:
@@ -141,7 +141,8 @@ def converged_pagerank(
         for steps in count(_STEPS_PER_JOB, _STEPS_PER_JOB):
             ranks = _ranks(later, "rank")
             compared = ranks.join(state, "page_id").join(floors, "page_id")
-            if compared.selectExpr("max(abs(pagerank - rank) / floor)").first()[0] <= tolerance:
+            change, settled = compared.selectExpr("max(abs(pagerank - rank) / floor)", "min(floor / pagerank)").first()
+            if change * (1 - settled * (1 - change)) <= tolerance:
                 return Ranking(ranks, steps, True)
             if steps >= max_steps:
                 return _unconverged(ranks, steps)

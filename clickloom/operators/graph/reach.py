@@ -73,6 +73,6 @@ def approximate_reach(graph: LinkGraph, clicks: int = 3, sketch_bits: int = 10)
     moves = graph.edges_between_pages().unionByName(graph.pages.selectExpr("page_id AS src", "page_id AS dst"))
     sketches = moves.groupBy("src").agg(F.hll_sketch_agg("dst", sketch_bits).alias("reached"))
     for _ in range(clicks - 1):
-        offered = join_summary(moves, sketches.withColumnRenamed("src", "dst"), "dst")
+        offered = join_summary(moves, sketches.withColumnRenamed("src", "dst"), ["dst"])
         sketches = offered.groupBy("src").agg(F.hll_union_agg("reached").alias("reached"))
     return sketches.select(F.col("src").alias("page_id"), F.hll_sketch_estimate("reached").alias("reach"))

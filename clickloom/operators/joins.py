@@ -1,24 +1,47 @@
-"""Many-to-one joins that stay balanced when one key holds much of the data."""
+"""Joins that stay balanced when one key holds much of the data, and that shuffle no more than they must."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 2**21
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join rows to a summary that was just grouped by the join key.
+def hide_partitioning(rows: DataFrame, *keys: str) -> DataFrame:
+    """The same rows, but the planner no longer knows that they are partitioned by the keys.
 
-    Adaptive execution splits a hot key over many tasks only if both sides of the join come
-    straight out of a shuffle. A fresh aggregate is already partitioned by its key and gets no
-    shuffle, so a plain join would leave the hot key in one task. Redistributing the summary, which
-    is the small side, restores the split. A summary that proves tiny is still broadcast.
+    Adaptive execution splits a hot join key over many tasks only if both sides come straight out of a
+    shuffle and no later step relies on the join's partitioning. Reusing a partitioning on either side of
+    a join therefore leaves the hot key in one task. An expression that changes nothing prevents the reuse.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that may have a hot key to a summary that was just grouped by that key."""
+    return rows.join(hide_partitioning(summary, *on), list(on), how)
 
 
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     """Mark a table of narrow rows for broadcast if its counted size allows; else leave it to shuffle."""
     return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table
+
+
+def join_in_overlap(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: Literal["left", "left_anti"]
+) -> DataFrame:
+    """An ordinary join that shuffles only the range of ``on[0]``, a non-null number or date, that both sides cover.
+
+    Ids and dates grow over time, so new rows overlap little with stored ones. Rows outside the overlap cannot
+    match and bypass the join, and Parquet statistics let the scan of ``table`` skip the rest.
+    """
+    ranges = [side.agg(F.min(on[0]), F.max(on[0])) for side in (rows, table)]
+    lows, highs = zip(*ranges[0].union(ranges[1]).collect())
+    overlaps = None not in lows and max(lows) <= min(highs)
+    inside = F.col(on[0]).between(max(lows), min(highs)) if overlaps else F.lit(False)
+    joined = rows.where(inside).join(table.where(inside), list(on), how)
+    return joined.unionByName(rows.where(~inside), allowMissingColumns=True)

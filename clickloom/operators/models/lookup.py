@@ -38,21 +38,23 @@ def predict_country(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``is_known`` and ``predicted_country``, which is the fallback for an unknown address."""
     known = lookup.where("NOT is_fallback").select("client_ip", F.col("country").alias("predicted_country"))
     fallback = lookup.where("is_fallback").select("country").scalar()
-    return join_summary(rows, known, "client_ip", "left").select(
+    return join_summary(rows, known, ["client_ip"], "left").select(
         *rows.columns,
         F.col("predicted_country").isNotNull().alias("is_known"),
         F.coalesce("predicted_country", fallback).alias("predicted_country"),
     )
 
 
-def daily_accuracy(predictions: DataFrame) -> DataFrame:
-    """Per request date, how many rows of :func:`predict_country` had a known address and were right."""
+def daily_accuracy(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per request date, how many rows have an address that the lookup knows, and state the country it predicts."""
+    alike = rows.groupBy(F.to_date("request_time").alias("request_date"), "client_ip", "country").count()
     return (
-        predictions.groupBy(F.to_date("request_time").alias("request_date"))
+        predict_country(alike, lookup)
+        .groupBy("request_date")
         .agg(
-            F.count("*").alias("test_rows"),
-            F.count_if("is_known").alias("known_rows"),
-            F.count_if(F.col("country") == F.col("predicted_country")).alias("correct_rows"),
+            F.expr("sum(count) AS test_rows"),
+            F.expr("sum(if(is_known, count, 0)) AS known_rows"),
+            F.expr("sum(if(country = predicted_country, count, 0)) AS correct_rows"),
         )
         .withColumn("accuracy", F.col("correct_rows") / F.col("test_rows"))
     )
@@ -78,7 +80,7 @@ def predict_by_network(logs: DataFrame, addresses: DataFrame) -> DataFrame:
     for basis, length in NETWORKS.items():
         network = ipv4_network("client_ip", length).alias("network")
         winners = votes.groupBy(network, "country").count().groupBy("network").agg(*_majority())
-        unseen = join_summary(unseen.select("*", network), winners.select("network", verdict(basis)), "network", "left")
-        unseen = unseen.drop("network")
+        verdicts = winners.select("network", verdict(basis))
+        unseen = join_summary(unseen.select("*", network), verdicts, ["network"], "left").drop("network")
     overall = _overall_majority(votes).select(verdict("overall")).scalar()
     return unseen.select("client_ip", F.coalesce(*NETWORKS, overall).alias("verdict")).select("client_ip", "verdict.*")

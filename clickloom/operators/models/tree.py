@@ -201,11 +201,11 @@ def _grow_branches(examples: DataFrame, top: list[Row], features: FeatureSet, se
     tasks = max(spark.sparkContext.defaultParallelism, sum(map(sizes.get, branches)) // settings.max_task_rows)
     tasks = max(1, min(tasks, len(branches)))
     dealt = [(*branch, place % tasks) for place, branch in enumerate(branches)]
-    schedule = broadcast_if_small(local_frame(spark, dealt, "tree int, node long, task int"), len(dealt))
+    assignment = broadcast_if_small(local_frame(spark, dealt, "tree int, node long, task int"), len(dealt))
     arguments = (input_names(features), len(features.numeric), settings.max_depth, settings.min_leaf_rows)
 
     def grow(branch: pa.Table) -> pa.Table:
         return grow_branch(branch, *arguments)
 
-    by_task = examples.join(schedule, NODE_KEY).repartitionById(tasks, "task")
+    by_task = examples.join(assignment, NODE_KEY).repartitionById(tasks, "task")
     return by_task.groupBy("task", *NODE_KEY).applyInArrow(grow, NODE_SCHEMA)

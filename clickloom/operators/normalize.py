@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom import schemas
 from clickloom.functions.text import if_stated, leading_int, or_blank
+from clickloom.operators.joins import hide_partitioning, join_in_overlap
 
 MAX_32_BIT_KEY = 2**31 - 1
 TRAINING_COLUMNS = ("id", "client_ip", "country", *schemas.REQUEST_FACTS.names[2:])
@@ -33,9 +34,7 @@ def first_countries(facts: DataFrame) -> DataFrame:
 
 def training_rows(facts: DataFrame, addresses: DataFrame) -> DataFrame:
     """Facts with their address's country; facts whose address is not in the dimension drop out."""
-    # If a later step could reuse this join's partitioning, Spark would protect it by not splitting a hot
-    # address. Passing the address through an expression, which leaves it unchanged, rules that out.
-    return facts.join(addresses, "client_ip").withColumn("client_ip", or_blank("client_ip")).select(*TRAINING_COLUMNS)
+    return hide_partitioning(facts.join(addresses, "client_ip"), "client_ip").select(*TRAINING_COLUMNS)
 
 
 def load_outcomes(incoming: DataFrame, facts: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -47,8 +46,8 @@ def load_outcomes(incoming: DataFrame, facts: DataFrame, addresses: DataFrame) -
     fact = F.struct(*schemas.REQUEST_FACTS.names)
     outcome = F.when(F.col("stored").isNotNull(), "kept").when(F.col("is_known"), "inserted").otherwise("orphan")
     return (
-        incoming.join(addresses.select("client_ip", F.lit(True).alias("is_known")), "client_ip", "left")
-        .join(facts.select("id", fact.alias("stored")), "id", "left")
+        join_in_overlap(incoming, facts.select("id", fact.alias("stored")), ["id"], "left")
+        .join(addresses.select("client_ip", F.lit(True).alias("is_known")), "client_ip", "left")
         .select(outcome.alias("outcome"), F.coalesce("stored", fact).alias("fact"))
         .select("outcome", "fact.*")
     )
@@ -64,19 +63,26 @@ def migration_findings(logs: DataFrame, facts: DataFrame, addresses: DataFrame)
         "no_address": if_stated("client_ip").isNull(),
         "age_lost": (age_text != "") & age.isNull(),
         "age_cut": age.isNotNull() & age_text.rlike("[^0-9]"),
-        "country_overruled": F.col("stored_country") != or_blank("country"),
     }
-    stored = addresses.select(F.col("client_ip").alias("address"), F.col("country").alias("stored_country"))
-    affected_ids = (
-        logs.join(stored, or_blank("client_ip") == F.col("address"), "left")
-        .join(facts.select("id", F.lit(True).alias("is_loaded")), "id", "left")
-        .select(*(F.when(applies, F.col("id")).alias(name) for name, applies in findings.items()))
-    )
     tallies = [
         F.struct(F.lit(name).alias("finding"), F.count(name).alias("row_count"), F.min(name).alias("first_id"))
         for name in findings
     ]
-    return affected_ids.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+    row_findings = (
+        join_in_overlap(logs, facts.select("id", F.lit(True).alias("is_loaded")), ["id"], "left")
+        .select(*(F.when(applies, F.col("id")).alias(name) for name, applies in findings.items()))
+        .agg(F.array(*tallies).alias("tallies"))
+        .select(F.inline("tallies"))
+    )
+    overruled = (
+        flat_facts(logs)
+        .groupBy("client_ip", F.col("country").alias("stated"))
+        .agg(F.count("*").alias("rows"), F.min("id").alias("id"))
+        .join(addresses, "client_ip")
+        .where("stated != country")
+        .selectExpr("'country_overruled' AS finding", "coalesce(sum(rows), 0) AS row_count", "min(id) AS first_id")
+    )
+    return row_findings.unionByName(overruled)
 
 
 def country_conflicts(logs: DataFrame, addresses: DataFrame) -> DataFrame:

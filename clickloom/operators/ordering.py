@@ -127,7 +127,8 @@ def with_recent(
         F.when(where, F.struct(time, tiebreak, *keep)).alias("offer"),
         F.posexplode(F.sequence(own_slot, last_slot)).alias("copy", "slot"),
     )
-    crowded = _crowded_groups((sized_like or rows).select(key, own_slot.alias("slot")), max_window_rows)
+    sized_like = rows if sized_like is None else sized_like
+    crowded = _crowded_groups(sized_like.select(key, own_slot.alias("slot")), max_window_rows)
     if crowded is None:
         matched = _look_back(slotted, group, order)
     else:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.operators.joins import join_in_overlap
 from clickloom.operators.ordering import POSITION, SLICE, cumulate, number_rows, running_totals
 from clickloom.scratch import checkpoint
 
@@ -73,7 +74,7 @@ def latency_by_status(timings: DataFrame, logs: DataFrame) -> DataFrame:
     group = ["status_code", "stage"]
     statuses = logs.select(F.col("id").alias("request_id"), "status_code")
     histogram = (
-        timings.join(statuses, "request_id", "left")
+        join_in_overlap(timings, statuses, ["request_id"], "left")
         .fillna({"status_code": 0})
         .unpivot("status_code", list(STAGES), "stage", "seconds")
         .groupBy(*group, "seconds")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.jobs import training
+from clickloom.operators.joins import join_in_overlap
 from clickloom.operators.models import evaluation, features, lookup, splits
 from clickloom.operators.models.features import INCOME_FEATURES, FeatureSet
 from clickloom.operators.models.tree import fit_tree
@@ -107,8 +108,8 @@ def country_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_lookup_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily accuracy of the lookup on log rows that it was not fitted on, to show how fast it goes stale."""
     logged = flat_facts(read_table(spark, data_dir, "request_logs"))
-    unseen = logged.join(read_table(spark, data_dir, "request_facts"), "id", "left_anti")
-    return lookup.daily_accuracy(lookup.predict_country(unseen, lookup.fit_lookup(training_rows(spark, data_dir))))
+    unseen = join_in_overlap(logged, read_table(spark, data_dir, "request_facts"), ["id"], "left_anti")
+    return lookup.daily_accuracy(unseen, lookup.fit_lookup(training_rows(spark, data_dir)))
 
 
 COUNTRY_LOOKUP_BACKTEST_SQL = f"""WITH {_LOOKUP}, {FLAT_FACTS}

@@ -9,24 +9,27 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
-RECOMMENDED_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Loops and streams checkpoint often; Spark frees each checkpoint once nothing uses it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column expression slows down plan building.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Joins on addresses and file names count on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Graph loops checkpoint often; Spark frees each checkpoint once nothing uses it.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column expression slows down plan building.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _FEWEST_ROWS_PER_TASK = 50_000
@@ -34,9 +37,16 @@ _MOST_ROWS_PER_TASK = 4_000_000
 
 
 def build_session(name: str = "clickloom", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; ``settings`` add to them and override them."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    """A session for the library. ``settings`` override everything; SQL settings of the cluster are kept."""
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in unset_among(spark, SQL_DEFAULTS).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def unset_among(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of some default settings that nobody has set for the session."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
 @contextmanager

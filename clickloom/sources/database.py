@@ -15,7 +15,6 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from clickloom.scratch import checkpoint, new_folder
 from clickloom.sources import files
-from clickloom.sources.keyed import span_of
 
 URL_SETTING = "spark.clickloom.database.url"
 
@@ -87,7 +86,7 @@ class DatabaseTable:
         Each task commits once. If its executor is lost just after that, its retry runs into the primary
         key and fails the write, which then starts again from what is still missing.
         """
-        within = span_of(rows, self.key)
+        within = F.col(self.key).between(*rows.agg(F.min(self.key), F.max(self.key)).first())
         outgoing = rows.select(*(_to_send(column) for column in self.schema))
         options = {**self.properties, "numPartitions": str(self.connections), "batchsize": "10000"}
         for attempt in range(1, _WRITE_ATTEMPTS + 1):

@@ -6,10 +6,10 @@ import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from clickloom.operators.joins import join_in_overlap
 from clickloom.sources import files
 
 LOAD = "load"
@@ -23,7 +23,8 @@ class KeyedTable:
     run therefore stay invisible for good, whereas in a shared folder the next append would commit
     them along with its own. Any Spark reader can open the table as a partitioned folder.
 
-    ``date_partition`` names a date column, not part of ``schema``, by which each load is divided.
+    ``date_partition`` names a date column, not part of ``schema``, by which each load is divided. Copies
+    of a row must agree in it.
     """
 
     spark: SparkSession
@@ -65,14 +66,14 @@ class KeyedTable:
     def insert_missing(self, rows: DataFrame) -> str:
         """Add those of some unique rows whose key is not stored yet. Returns the name of the load.
 
-        The check reads only the part of the table that the rows' dates, or else their numeric keys, span.
+        Only the dates, or else the range of a numeric key, that the rows share with the table are compared.
         """
         if not any(name.startswith(f"{LOAD}=") for name in files.child_names(self.spark, self.path)):
             return self.append(rows)
-        stored = self.read_with_loads()
-        if self.date_partition or self.schema[self.key[0]].dataType == LongType():
-            stored = stored.where(span_of(rows, self.date_partition or self.key[0]))
-        return self.append(rows.join(stored.select(*self.key), list(self.key), "left_anti"))
+        on = [self.date_partition, *self.key] if self.date_partition else list(self.key)
+        stored = self.read_with_loads().select(*on)
+        join = DataFrame.join if stored.schema[0].dataType == StringType() else join_in_overlap
+        return self.append(join(rows, stored, on, "left_anti"))
 
     def register(self, name: str) -> None:
         """Declare the table in the session's catalog if it is absent there, for use from SQL."""
@@ -82,8 +83,3 @@ class KeyedTable:
             args={"name": name, "path": self.path},
         )
         self.spark.catalog.refreshTable(name)
-
-
-def span_of(rows: DataFrame, column: str) -> Column:
-    """A filter for the range that the rows cover in an integer or date column."""
-    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())

@@ -19,8 +19,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
-    """The rows of one file, or of all files anywhere below a folder."""
-    return spark.read.load(path, format=file_format, schema=schema, recursiveFileLookup=True, mode="FAILFAST")
+    """The declared columns of a file, a glob, or a plain or partitioned folder. A malformed row is an error."""
+    rows = spark.read.load(path, format=file_format, schema=schema, mode="FAILFAST")
+    return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
 def watch_files(
@@ -31,7 +32,8 @@ def watch_files(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The rows of the files below a folder as a stream, which goes on as more files appear."""
-    reader = spark.readStream.options(recursiveFileLookup=True, mode="FAILFAST")
+    # By default Spark would skip a new file whose modification time is over a week older than the others'.
+    reader = spark.readStream.options(recursiveFileLookup=True, mode="FAILFAST", maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(folder, format=file_format, schema=schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,7 +12,6 @@ from clickloom.functions.http import RESTRICTED_COUNTRIES
 from clickloom.jobs.ingest import RequestOutputs, handled_requests
 from clickloom.jobs.warehouse import Warehouse
 from clickloom.operators.requests import enrich_requests
-from clickloom.scratch import checkpoint
 from clickloom.streaming.runner import each_batch, exactly_once, first_copies
 from clickloom.streaming.service import Service
 
@@ -28,12 +28,9 @@ class RequestIngest(Service):
         self._restricted = restricted
 
     def writers(self, raw_requests: DataFrame) -> dict[str, DataStreamWriter]:
-        write = exactly_once(self.outputs)
-
-        def handle(requests: DataFrame, _: int) -> None:
-            write(checkpoint(handled_requests(requests, self._objects)))
-
-        return {"ingest": each_batch(first_copies(enrich_requests(raw_requests, self._restricted), "id"), handle)}
+        requests = first_copies(enrich_requests(raw_requests, self._restricted), "id")
+        classify = partial(handled_requests, objects=self._objects)
+        return {"ingest": each_batch(requests, exactly_once(self.outputs), prepare=classify)}
 
 
 class LogNormalizer(Service):

@@ -142,8 +142,7 @@ class SlowRequests(Service):
             .where("slowest_stage IS NOT NULL")
             .withColumn("is_logged", F.col("status_code").isNotNull())
         )
-        write = exactly_once(self._table)
-        return {"match": each_batch(matched, lambda changed, _: write(changed), "update")}
+        return {"match": each_batch(matched, exactly_once(self._table), "update")}
 
     def read(self) -> DataFrame:
         latest = F.max_by(F.struct(*self._table.schema.names), "is_logged")

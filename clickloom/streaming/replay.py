@@ -22,10 +22,10 @@ def replay(catch_up: Callable[..., object], *tables: tuple[DataFrame, str], load
     """
     spark = tables[0][0].sparkSession
     inboxes = [new_folder(spark, "inbox") for _ in tables]
-    schedules = [ascending_loads(table, order, loads) for table, order in tables]
+    divided = [ascending_loads(table, order, loads) for table, order in tables]
     # A stream's state keeps the partition count of its first start for good.
-    state_partitions = partitions_for(spark, sum(schedule.row_count for schedule in schedules))
-    for parts in zip(*(schedule.parts for schedule in schedules)):
+    state_partitions = partitions_for(spark, sum(table.row_count for table in divided))
+    for parts in zip(*(table.parts for table in divided)):
         run_together(spark, *(partial(part.write.parquet, inbox, mode="append") for part, inbox in zip(parts, inboxes)))
         with scoped_settings(spark, {"spark.sql.shuffle.partitions": state_partitions}):
             catch_up(*(watch_files(spark, inbox, part.schema) for part, inbox in zip(parts, inboxes)))

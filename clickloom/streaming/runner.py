@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickloom.scratch import checkpoint
-from clickloom.session import scoped_settings
+from clickloom.session import scoped_settings, unset_among
 
 # Keyword arguments for DataStreamWriter.trigger, such as {"processingTime": "1 minute"}.
 Trigger = Mapping[str, object]
@@ -36,8 +36,7 @@ class KeyedOutput(Protocol):
 
 def start(spark: SparkSession, writer: DataStreamWriter, progress: str, trigger: Trigger) -> StreamingQuery:
     """Start a query that saves its progress in a folder. State settings that the session makes itself win."""
-    unset = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
-    with scoped_settings(spark, unset):
+    with scoped_settings(spark, unset_among(spark, _STATE_DEFAULTS)):
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
@@ -66,29 +65,34 @@ def first_copies(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
-def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append") -> DataStreamWriter:
-    """A writer that calls ``handle`` with each batch and its number. After a stop, a batch can come twice.
+def each_batch(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], object],
+    mode: str = "append",
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> DataStreamWriter:
+    """A writer that calls ``handle`` with each prepared batch and its number. After a stop, one can come twice.
 
-    The batch is computed once beforehand, so ``handle`` may read it often or not at all. Spark turns
-    adaptive execution off in stateful streams; ``handle`` gets it back, to split hot keys in its joins.
+    The batch is computed once beforehand, so ``handle`` may read it often or not at all. Spark turns adaptive
+    execution off in stateful streams; both functions get it back, to split hot keys in their joins.
     """
 
     def run(batch: DataFrame, number: int) -> None:
         with scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            handle(checkpoint(batch), number)
+            handle(checkpoint(prepare(batch)), number)
 
     return stream.writeStream.outputMode(mode).foreachBatch(run)
 
 
-def exactly_once(output: KeyedOutput) -> Callable[[DataFrame], None]:
-    """A function that writes the successive batches of one run, whose rows never repeat a key.
+def exactly_once(output: KeyedOutput) -> Callable[[DataFrame, int], None]:
+    """A handler for :func:`each_batch` that writes the successive batches of one run, whose rows never repeat a key.
 
     A failed batch ends the run, so only a run's first batch can have been written before, whole or in
     part. That one is checked against the output; the later ones cost no more than their own size.
     """
     is_first = True
 
-    def write(rows: DataFrame) -> None:
+    def write(rows: DataFrame, _: int) -> None:
         nonlocal is_first
         (output.insert_missing if is_first else output.append)(rows)
         is_first = False

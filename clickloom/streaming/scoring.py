@@ -46,16 +46,16 @@ class CountryScorer(Service):
             write_snapshot(fit_lookup(training_rows), self._model)
 
     def writers(self, raw_requests: DataFrame) -> dict[str, DataStreamWriter]:
-        lookup, write = read_snapshot(self.spark, self._model), exactly_once(self.scores)
+        lookup = read_snapshot(self.spark, self._model)
         is_suspect = F.col("is_known") & is_restricted("predicted_country", self._restricted) & ~F.col("is_banned")
 
-        def score(batch: DataFrame, _: int) -> None:
-            write(predict_country(batch, lookup).withColumn("is_suspect", is_suspect))
+        def score(batch: DataFrame) -> DataFrame:
+            return predict_country(batch, lookup).withColumn("is_suspect", is_suspect)
 
         requests = enrich_requests(raw_requests, self._restricted).select(
             "id", "client_ip", F.col("country").alias("stated_country"), "is_banned"
         )
-        return {"score": each_batch(first_copies(requests, "id"), score)}
+        return {"score": each_batch(first_copies(requests, "id"), exactly_once(self.scores), prepare=score)}
 
 
 class IncomeScorer(Service):
@@ -74,6 +74,10 @@ class IncomeScorer(Service):
             save_tree(fit_tree(training_rows, INCOME_FEATURES, "income"), self._model)
 
     def writers(self, logs: DataFrame) -> dict[str, DataStreamWriter]:
-        model, write = load_tree(self.spark, self._model), exactly_once(self.scores)
+        model = load_tree(self.spark, self._model)
+
+        def score(batch: DataFrame) -> DataFrame:
+            return model.predict(batch, "predicted_income").select(*self.scores.schema.names)
+
         rows = flat_facts(logs).select("id", F.col("income").alias("stated_income"), *model.features.columns)
-        return {"score": each_batch(rows, lambda batch, _: write(model.predict(batch, "predicted_income")))}
+        return {"score": each_batch(rows, exactly_once(self.scores), prepare=score)}
