@@ -5,7 +5,6 @@ from __future__ import annotations
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,16 +68,26 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 0
 
 
-def _input(
-    spark: SparkSession, options: Namespace, name: str, reader: Callable[..., DataFrame] = read_files
-) -> DataFrame:
-    file_format = options.request_format if name == "requests" else "parquet"
-    return reader(spark, getattr(options, name), schemas.INPUT_TABLES[_INPUTS[name]], file_format)
+def _input(spark: SparkSession, options: Namespace, name: str) -> DataFrame:
+    """The input that an option names: files, or a database table given as ``<JDBC URL>[#<table>]``."""
+    location, schema = getattr(options, name), schemas.INPUT_TABLES[_INPUTS[name]]
+    if location.startswith("jdbc:"):
+        url, _, table = location.partition("#")
+        return DatabaseTable(spark, url, table or _INPUTS[name], schema, key=schema.names[0]).read()
+    return read_files(spark, location, schema, _file_format(options, name))
+
+
+def _stream(spark: SparkSession, options: Namespace, name: str) -> DataFrame:
+    schema = schemas.INPUT_TABLES[_INPUTS[name]]
+    return watch_files(spark, getattr(options, name), schema, _file_format(options, name), options.files_per_batch)
+
+
+def _file_format(options: Namespace, name: str) -> str:
+    return options.request_format if name == "requests" else "parquet"
 
 
 def _serve(service: Service, options: Namespace, *inputs: str) -> None:
-    watch = partial(watch_files, files_per_batch=options.files_per_batch)
-    streams = [_input(service.spark, options, name, watch) for name in inputs]
+    streams = [_stream(service.spark, options, name) for name in inputs]
     wait_for(service.start(*streams, trigger={"processingTime": options.every} if options.every else CATCH_UP))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickloom.operators.graph.degrees import edge_ends
 from clickloom.operators.graph.links import LinkGraph
 from clickloom.operators.graph.routes import routes_over
-from clickloom.operators.joins import join_summary
+from clickloom.operators.joins import hide_partitioning, join_summary
 from clickloom.scratch import checkpoint, materialize
 
 _STEPS_PER_JOB = 6
@@ -21,15 +21,16 @@ _LOWEST_LONG = -(2**63)
 def link_islands(graph: LinkGraph) -> DataFrame:
     """Each page's island, ignoring link direction: its lowest ``page_id`` and its size.
 
-    This is randomized contraction (Bögeholz, Brand and Todor, 2020). In each pass every node joins
-    the member of its neighbourhood with the lowest hash, and the groups become the next pass's nodes.
-    The graph shrinks by a constant factor each time, however long its paths are.
+    This is randomized contraction (Bögeholz, Brand and Todor, 2020). In each pass every node picks
+    the member of its neighbourhood with the lowest hash and joins whichever that one picked. The groups
+    become the next pass's nodes, so the graph shrinks by a constant factor, however long its paths are.
     """
     links, passes = graph.edges_between_pages(), []
     while not links.isEmpty():
         candidates = links.selectExpr("stack(4, src, src, src, dst, dst, src, dst, dst) AS (node, candidate)")
         choice = F.min_by("candidate", F.xxhash64(F.lit(len(passes)), "candidate"))
-        leaders = materialize(candidates.groupBy("node").agg(choice.alias("leader")), "island-leaders")
+        chosen = hide_partitioning(candidates.groupBy("node").agg(choice.alias("leader")), "node")
+        leaders = materialize(_follow(chosen, chosen), "island-leaders")
         passes.append(leaders)
         contracted = (
             _label_ends(links, leaders)
@@ -37,13 +38,8 @@ def link_islands(graph: LinkGraph) -> DataFrame:
             .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
         )
         links = materialize(contracted.distinct(), "island-links")
-
-    def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        onward = later.toDF("leader", "final_leader")
-        return earlier.join(onward, "leader", "left").selectExpr("node", "coalesce(final_leader, leader) AS leader")
-
     alone = graph.pages.selectExpr("page_id AS node", "page_id AS leader")
-    members = materialize(reduce(follow, [*reversed(passes), alone]), "islands")
+    members = materialize(reduce(_follow, [*reversed(passes), alone]), "islands")
     islands = members.groupBy("leader").agg(F.min("node").alias("island_id"), F.count("*").alias("island_size"))
     return join_summary(members, islands, ["leader"]).selectExpr("node AS page_id", "island_id", "island_size")
 
@@ -90,6 +86,12 @@ def rank_traps(graph: LinkGraph) -> DataFrame:
     return join_summary(members, groups, ["group_id"]).select("page_id", "group_id", "group_size", "is_trap")
 
 
+def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Replace each node's leader in ``earlier`` with that leader's own in ``later``, where it has one."""
+    onward = later.toDF("leader", "next_leader")
+    return earlier.join(onward, "leader", "left").selectExpr("node", "coalesce(next_leader, leader) AS leader")
+
+
 def _label_ends(links: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``src_label`` and ``dst_label`` from a stored table of nodes and labels, in that order."""
     return links.join(labels.toDF("src", "src_label"), "src").join(labels.toDF("dst", "dst_label"), "dst")

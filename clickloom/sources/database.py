@@ -11,7 +11,7 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from clickloom.scratch import checkpoint, new_folder
 from clickloom.sources import files
@@ -19,11 +19,10 @@ from clickloom.sources import files
 URL_SETTING = "spark.clickloom.database.url"
 
 _COLUMN_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "boolean": "BOOLEAN", "double": "DOUBLE PRECISION"}
-# The types for unlimited text and for zone-less times, by the database named in the URL.
+# The types for unlimited text, exactly compared text keys and zone-less times, by the database in the URL.
 _DIALECT_TYPES = {
-    "derby": {"string": "CLOB", "timestamp_ntz": "VARCHAR(26)"},
-    "mysql": {"string": "LONGTEXT", "timestamp_ntz": "DATETIME(6)"},
-    "mariadb": {"string": "LONGTEXT", "timestamp_ntz": "DATETIME(6)"},
+    "derby": {"string": "CLOB", "text key": "VARCHAR(768)", "timestamp_ntz": "VARCHAR(26)"},
+    "mysql": {"string": "LONGTEXT", "text key": "VARCHAR(768) COLLATE utf8mb4_bin", "timestamp_ntz": "DATETIME(6)"},
 }
 _WRITE_ATTEMPTS = 3
 
@@ -40,12 +39,14 @@ def database_url(spark: SparkSession) -> str:
     if system.getProperty("derby.stream.error.file") is None:
         # Derby would otherwise leave its log in the working directory.
         system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return f"jdbc:derby:{files.absolute_path(spark, new_folder(spark, 'database'))};create=true"
+    folder = new_folder(spark, "database")
+    medium = "directory" if files.is_local(spark, folder) else "memory"
+    return f"jdbc:derby:{medium}:{files.absolute_path(spark, folder)};create=true"
 
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A table with an integer primary key, read and written over up to ``connections`` connections.
+    """A table with a primary key, read and written over up to ``connections`` connections.
 
     Times travel as text. JDBC timestamps pass through the JVM's time zone, which would move those that
     fall into a daylight-saving change. So does Derby's TIMESTAMP type, so there they stay text.
@@ -65,7 +66,10 @@ class DatabaseTable:
         if dialect not in _DIALECT_TYPES:
             raise ValueError(f"Unsupported database '{dialect}'; choose from {sorted(_DIALECT_TYPES)}.")
         types = _COLUMN_TYPES | _DIALECT_TYPES[dialect]
-        columns = ", ".join(f"{column.name} {types[column.dataType.simpleString()]}" for column in self.schema)
+        declared = {column.name: types[column.dataType.simpleString()] for column in self.schema}
+        if self._has_text_key():
+            declared[self.key] = types["text key"]
+        columns = ", ".join(f"{name} {column_type}" for name, column_type in declared.items())
         with self._connect() as connection:
             catalog = connection.getMetaData()
             stored_name = self.name.upper() if catalog.storesUpperCaseIdentifiers() else self.name
@@ -76,7 +80,7 @@ class DatabaseTable:
         return self
 
     def read(self) -> DataFrame:
-        """All rows with the declared types, fetched in parallel by key range."""
+        """All rows with the declared types, fetched in parallel by key range if the key is a number."""
         fetched = self._fetch([_to_fetch(column) for column in self.schema])
         return fetched.select(*(F.col(column.name).cast(column.dataType).alias(column.name) for column in self.schema))
 
@@ -101,16 +105,20 @@ class DatabaseTable:
                 _log.warning("Writing to %s failed; trying again with the rows still missing.", self.name)
 
     def _fetch(self, expressions: list[str]) -> DataFrame:
+        source = f"(SELECT {', '.join(expressions)} FROM {self.name}) AS fetched"
+        by_range = () if self._has_text_key() else (self.key, *self._key_range(), self.connections)
+        return self.spark.read.jdbc(self.url, source, *by_range, properties={**self.properties, "fetchsize": "10000"})
+
+    def _has_text_key(self) -> bool:
+        return self.schema[self.key].dataType == StringType()
+
+    def _key_range(self) -> Iterator[int]:
         with self._connect() as connection:
-            ends = []
+            # Asked one at a time, each extreme is a single look-up in the key's index.
             for extreme in ("MIN", "MAX"):
-                query = f"SELECT {extreme}({self.key}) FROM {self.name}"
-                with closing(connection.createStatement().executeQuery(query)) as result:
-                    result.next()
-                    ends.append(result.getLong(1))
-        source = f"(SELECT {', '.join(expressions)} FROM {self.name}) AS fetched"
-        properties = {**self.properties, "fetchsize": "10000"}
-        return self.spark.read.jdbc(self.url, source, self.key, *ends, self.connections, properties=properties)
+                result = connection.createStatement().executeQuery(f"SELECT {extreme}({self.key}) FROM {self.name}")
+                result.next()
+                yield result.getLong(1)
 
     @contextmanager
     def _connect(self) -> Iterator[JavaObject]:

@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether ordinary file operations can reach the path."""
+    file_system, _ = _locate(spark, path)
+    return file_system.getUri().getScheme() == "file"
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme or host."""
     file_system, location = _locate(spark, path)

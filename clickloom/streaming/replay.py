@@ -12,6 +12,8 @@ from clickloom.scratch import new_folder
 from clickloom.session import partitions_for, run_together, scoped_settings
 from clickloom.sources.tables import watch_files
 
+_FEWEST_ROWS_PER_FILE = 30_000
+
 
 def replay(catch_up: Callable[..., object], *tables: tuple[DataFrame, str], loads: int = 3) -> None:
     """Feed whole tables to a service as streams, in several loads.
@@ -23,9 +25,16 @@ def replay(catch_up: Callable[..., object], *tables: tuple[DataFrame, str], load
     spark = tables[0][0].sparkSession
     inboxes = [new_folder(spark, "inbox") for _ in tables]
     divided = [ascending_loads(table, order, loads) for table, order in tables]
+    row_count = sum(table.row_count for table in divided)
     # A stream's state keeps the partition count of its first start for good.
-    state_partitions = partitions_for(spark, sum(table.row_count for table in divided))
+    partitions = partitions_for(spark, row_count)
+    rows_per_file = max(_FEWEST_ROWS_PER_FILE, row_count // loads // partitions)
+
+    def deliver(part: DataFrame, inbox: str) -> DataFrame:
+        part.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, mode="append")
+        return watch_files(spark, inbox, part.schema)
+
     for parts in zip(*(table.parts for table in divided)):
-        run_together(spark, *(partial(part.write.parquet, inbox, mode="append") for part, inbox in zip(parts, inboxes)))
-        with scoped_settings(spark, {"spark.sql.shuffle.partitions": state_partitions}):
-            catch_up(*(watch_files(spark, inbox, part.schema) for part, inbox in zip(parts, inboxes)))
+        streams = run_together(spark, *(partial(deliver, part, inbox) for part, inbox in zip(parts, inboxes)))
+        with scoped_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            catch_up(*streams)

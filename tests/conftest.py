@@ -19,6 +19,20 @@ from tests.support import arrow_table
 # A zone with daylight saving, so that any dependence on the zone shows.
 TIME_ZONE = "America/New_York"
 
+# The tests run thousands of tiny jobs, so fixed costs per task and per file decide how long they take.
+JVM_TUNING = ["-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
+SMALL_JOB_TUNING = {
+    "spark.default.parallelism": "2",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class Result(NamedTuple):
     columns: list
@@ -32,14 +46,12 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Duser.timezone={TIME_ZONE} -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join([f"-Duser.timezone={TIME_ZONE}", *JVM_TUNING]),
             "spark.sql.session.timeZone": TIME_ZONE,
             "spark.sql.shuffle.partitions": "8",
-            "spark.default.parallelism": "2",
-            "spark.buffer.pageSize": "1m",
-            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
+            **SMALL_JOB_TUNING,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -12,6 +12,7 @@ from clickloom.jobs.ingest import RequestOutputs
 from clickloom.jobs.link_analysis import LinkStore
 from clickloom.jobs.reporting import REPORT_TITLES, DailyFileSummary
 from clickloom.jobs.warehouse import Warehouse
+from clickloom.sources.database import database_url
 from clickloom.sources.keyed import KeyedTable
 from clickloom.sources.versioned import read_snapshot, require_version
 from tests.support import arrow_table, assert_rows, change, fact, html, log_row, request, site_object, table, timing
@@ -143,9 +144,11 @@ def test_a_load_offered_twice_counts_once(spark, run, stored, out):
     assert_rows(DailyFileSummary(spark, out).read().select("requests", "successful"), [(2, 1), (1, 1)])
 
 
-def test_report_prints_six_titles(run, stored, capsys):
+def test_report_on_a_database_prints_six_titles(spark, run, stored, capsys):
     logs = [log_row(number, country=country) for number, country in enumerate(["Irán", "iran", "Iran", ""])]
-    run("report", "--log", stored("request_logs", logs))
+    url = database_url(spark)
+    run("transfer", "--log", stored("request_logs", logs), "--url", url, "--table", "traffic")
+    run("report", "--log", f"{url}#traffic")
     printed = capsys.readouterr().out.splitlines()
     assert [line for line in printed if not line.startswith(" ")] == list(REPORT_TITLES.values())
     assert "  1. 'Iran': 3" in printed

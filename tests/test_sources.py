@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from clickloom import schemas, scratch
@@ -127,6 +128,27 @@ def test_database_takes_each_row_once(spark):
     assert_rows(stored.read(), logs.collect())
 
 
+def test_database_table_with_a_text_key(spark):
+    rows = table(spark, "ip_addresses", [*awkward.ROWS["ip_addresses"], {"client_ip": "", "country": "Côte d'Ivoire"}])
+    stored = DatabaseTable(spark, database_url(spark), "ip_addresses", schemas.IP_ADDRESSES, "client_ip").create()
+    stored.insert_missing(rows.where("country = 'Peru'"))
+    stored.insert_missing(rows)
+    assert_rows(stored.read(), rows.collect())
+
+
+def test_database_write_goes_on_after_failing_halfway(spark, monkeypatch):
+    def fail_once_after_half(writer, *arguments):
+        monkeypatch.undo()
+        stored.insert_missing(logs.where("id < -20"))
+        writer.jdbc(*arguments)
+
+    logs = table(spark, "request_logs", awkward.ROWS["request_logs"])
+    stored = DatabaseTable(spark, database_url(spark), "request_logs", schemas.REQUEST_LOGS).create()
+    monkeypatch.setattr(DataFrameWriter, "jdbc", fail_once_after_half)
+    stored.insert_missing(logs)
+    assert_rows(stored.read(), logs.collect())
+
+
 def test_messages_survive_the_shape_of_kafka_records(spark):
     sent = queues.to_kafka_records(table(spark, "alert_messages", [message(2**62, b"\xff")]))
     records = sent.selectExpr("*", "'t' topic", "0 partition", "5 offset", "TIMESTAMP '2025-03-09 02:00:00Z' timestamp")
