@@ -6,6 +6,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom import schemas
@@ -14,13 +15,12 @@ from clickloom.jobs import ingest, link_analysis, reporting, training, warehouse
 from clickloom.operators.graph import corpus, links
 from clickloom.operators.graph.pagerank import STOP_THRESHOLD
 from clickloom.operators.models.splits import SEED
-from clickloom.operators.normalize import training_rows
 from clickloom.operators.timings import SNAPSHOT_INTERVAL
 from clickloom.plans.catalog import all_queries
-from clickloom.session import build_session
+from clickloom.session import build_session, scoped_settings
 from clickloom.sources.database import DatabaseTable
 from clickloom.sources.queues import FolderQueue
-from clickloom.sources.site_folder import read_object_tree, write_object_files
+from clickloom.sources.site_folder import SMALL_FILE_SETTINGS, read_object_tree, write_object_files
 from clickloom.sources.tables import read_files, watch_files
 from clickloom.sources.versioned import write_snapshot
 from clickloom.streaming import monitors
@@ -62,7 +62,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     try:
         options.command(spark or build_session(), options)
-    except (FileNotFoundError, ValueError) as problem:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as problem:
         print(f"clickloom: {problem}", file=sys.stderr)
         return 1
     return 0
@@ -102,7 +102,8 @@ def _generate(spark: SparkSession, options: Namespace) -> None:
 
 def _manifest(spark: SparkSession, options: Namespace) -> None:
     """List the files of a folder tree with size and encoding, and say which of them are pages."""
-    write_snapshot(links.object_manifest(read_object_tree(spark, options.root)), options.output)
+    with scoped_settings(spark, SMALL_FILE_SETTINGS):
+        write_snapshot(links.object_manifest(read_object_tree(spark, options.root)), options.output)
 
 
 def _links(spark: SparkSession, options: Namespace) -> None:
@@ -195,7 +196,7 @@ def _service_command(service: type[Service], inputs: list[str]) -> Command:
 def _scorer_command(service: type[CountryScorer | IncomeScorer], stream: str) -> Command:
     def score(spark: SparkSession, options: Namespace) -> None:
         scorer = service(spark, options.output)
-        scorer.fit_once(training_rows(_input(spark, options, "facts"), _input(spark, options, "addresses")))
+        scorer.fit_once(_input(spark, options, "facts"), _input(spark, options, "addresses"))
         _serve(scorer, options, stream)
 
     return score
@@ -206,7 +207,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command, *inputs: str, about: object = None, writes: bool = True) -> ArgumentParser:
-        summary = (about or command).__doc__.splitlines()[0]
+        summary = (about or command).__doc__.splitlines()[0].replace("``", "")
         added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(command=command)
         for option in inputs:

@@ -11,8 +11,8 @@ from clickloom.operators.graph import links
 from clickloom.operators.graph.degrees import QUINTILES, degree_summary, page_degrees
 from clickloom.operators.graph.links import PAGE_PREFIX, LinkGraph
 from clickloom.operators.graph.pagerank import STOP_THRESHOLD, converged_pagerank, pagerank, top_pages
-from clickloom.session import run_together
-from clickloom.sources.site_folder import read_page_folder
+from clickloom.session import run_together, scoped_settings
+from clickloom.sources.site_folder import SMALL_FILE_SETTINGS, read_page_folder
 from clickloom.sources.versioned import current_version, new_version, read_snapshot, require_version, write_snapshot
 
 _STATISTICS = ("avg", "median", "max", "min", *(f"q{quintile}" for quintile in QUINTILES))
@@ -25,7 +25,8 @@ _STORED_COLUMNS = {
 
 def analyze_folder(spark: SparkSession, pages_folder: str, output: str, threshold: float = STOP_THRESHOLD) -> DataFrame:
     """Run :func:`analyze_links` on the ``.html`` files directly in a folder, which must exist."""
-    return analyze_links(read_page_folder(spark, pages_folder), output, "", threshold)
+    with scoped_settings(spark, SMALL_FILE_SETTINGS):
+        return analyze_links(read_page_folder(spark, pages_folder), output, "", threshold)
 
 
 def analyze_links(

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import groupby
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators import reports, timings
 from clickloom.scratch import checkpoint
+from clickloom.session import local_frame
 from clickloom.sources.versioned import Delivery, PartitionedTable, new_version
 
 REPORT_TITLES = {
@@ -39,11 +38,10 @@ def traffic_report(logs: DataFrame) -> DataFrame:
 
 def print_traffic_report(lines: DataFrame) -> None:
     """Print a :func:`traffic_report` under its titles, fetching one partition at a time."""
-    in_order = lines.orderBy(F.array_position(F.lit(list(REPORT_TITLES)), F.col("report")), "place")
-    for report, rows in groupby(in_order.toLocalIterator(), key=lambda row: row.report):
-        print(REPORT_TITLES[report])
-        for row in rows:
-            print(f"  {row.place}. {row.label!r}: {row.request_count}")
+    titles = local_frame(lines.sparkSession, [(report, 0) for report in REPORT_TITLES], "report string, place int")
+    report_order = F.array_position(F.lit(list(REPORT_TITLES)), F.col("report"))
+    for row in lines.unionByName(titles, allowMissingColumns=True).orderBy(report_order, "place").toLocalIterator():
+        print(f"  {row.place}. {row.label!r}: {row.request_count}" if row.place else REPORT_TITLES[row.report])
 
 
 def publish_timing_snapshots(rows: DataFrame, output: str, interval: int = timings.SNAPSHOT_INTERVAL) -> DataFrame:

@@ -13,7 +13,7 @@ from clickloom.operators.models.evaluation import HoldOut, accuracy, hold_out_lo
 from clickloom.operators.models.features import INCOME_FEATURES, MISSING_NUMBER, FeatureSet
 from clickloom.operators.models.splits import SEED, check_trainable, random_split
 from clickloom.operators.models.tree_model import NODE_SCHEMA, TreeModel
-from clickloom.operators.normalize import training_rows
+from clickloom.operators.normalize import training_counts, training_rows
 from clickloom.session import local_frame, run_together
 from clickloom.sources import files
 from clickloom.sources.exports import write_csv
@@ -22,16 +22,25 @@ from clickloom.sources.versioned import new_version, require_version
 _SCORE_COLUMNS = "model string, total_rows long, test_rows long, correct_rows long, accuracy double"
 
 
-def try_country_lookup(rows: DataFrame, seed: int = SEED) -> HoldOut:
+def try_country_lookup(facts: DataFrame, addresses: DataFrame, seed: int = SEED) -> HoldOut:
     """Fit the address-to-country lookup on a random four fifths of the training rows and test it on the rest."""
-    return _try_lookup(rows, check_trainable(rows, ["country"]), seed)
+    return _try_lookup(training_rows(facts, addresses), check_targets(facts, addresses, "country"), seed)
 
 
 def try_tree(
-    rows: DataFrame, features: Sequence[str] = INCOME_FEATURES, target: str = "income", seed: int = SEED
+    facts: DataFrame,
+    addresses: DataFrame,
+    features: Sequence[str] = INCOME_FEATURES,
+    target: str = "income",
+    seed: int = SEED,
 ) -> HoldOut:
     """Fit a decision tree on a random four fifths of the training rows and test it on the rest."""
-    return _try_tree(rows, features, target, check_trainable(rows, [target]), seed)
+    return _try_tree(training_rows(facts, addresses), features, target, check_targets(facts, addresses, target), seed)
+
+
+def check_targets(facts: DataFrame, addresses: DataFrame, *targets: str) -> dict[str, bool]:
+    """Raise ValueError if a target has too few rows or classes. Returns whether each can be stratified."""
+    return check_trainable(training_counts(facts, addresses, *targets), targets)
 
 
 def train_visitor_models(facts: DataFrame, addresses: DataFrame, results: str, seed: int = SEED) -> DataFrame:
@@ -40,7 +49,7 @@ def train_visitor_models(facts: DataFrame, addresses: DataFrame, results: str, s
     Raises ValueError before any training if either target has too few rows or classes.
     """
     rows = training_rows(facts, addresses)
-    can_stratify = check_trainable(rows, ["country", "income"])
+    can_stratify = check_targets(facts, addresses, "country", "income")
     trials = run_together(
         rows.sparkSession,
         partial(_try_lookup, rows, can_stratify, seed),

@@ -8,10 +8,10 @@ so ranks can add up to less than 1. Pass a stored graph: its tables are read mor
 from __future__ import annotations
 
 import warnings
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
-from itertools import count, islice, pairwise
+from itertools import count, islice
 from typing import Literal
 
 from pyspark.sql import DataFrame, Window
@@ -25,9 +25,7 @@ from clickloom.session import local_frame
 DAMPING = 0.85
 STOP_THRESHOLD = 0.005
 
-_STEPS_PER_JOB = 8
-# Above this many routes, a job per step is cheaper than shuffling the earlier iterates along.
-_MAX_ROUTES_WITH_HISTORY = 1_000_000
+_STEPS_PER_BLOCK = 8
 
 
 class RankWarning(UserWarning):
@@ -136,9 +134,9 @@ def converged_pagerank(
             earlier = start.select("page_id", "pagerank")
             state = state.join(earlier, "page_id", "left").selectExpr("page_id", "coalesce(pagerank, rank) AS rank")
         with_floor = state.withColumn("floor", F.lit(0.0))
-        later = checkpoint(routes.advance(with_floor, [_inflow("rank"), _inflow("floor")], _STEPS_PER_JOB))
+        later = checkpoint(routes.advance(with_floor, [_inflow("rank"), _inflow("floor")], _STEPS_PER_BLOCK))
         floors = later.select("page_id", "floor")
-        for steps in count(_STEPS_PER_JOB, _STEPS_PER_JOB):
+        for steps in count(_STEPS_PER_BLOCK, _STEPS_PER_BLOCK):
             ranks = _ranks(later, "rank")
             compared = ranks.join(state, "page_id").join(floors, "page_id")
             change, settled = compared.selectExpr("max(abs(pagerank - rank) / floor)", "min(floor / pagerank)").first()
@@ -147,7 +145,7 @@ def converged_pagerank(
             if steps >= max_steps:
                 return _unconverged(ranks, steps)
             state = later.select("page_id", "rank")
-            later = checkpoint(routes.advance(state, [_inflow("rank")], _STEPS_PER_JOB))
+            later = checkpoint(routes.advance(state, [_inflow("rank")], _STEPS_PER_BLOCK))
 
 
 def top_pages(ranks: DataFrame, how_many: int = 5) -> DataFrame:
@@ -184,29 +182,14 @@ def _inflow(column: str) -> str:
 
 
 def _power_steps(graph: LinkGraph, damping: float) -> Iterator[Step]:
-    """Every step from equal ranks, without end.
-
-    One job takes a block of steps. Each page keeps the block's iterates side by side, oldest first,
-    so that a single aggregate yields the figures of all of them.
-    """
+    """Every step from equal ranks, without end. Only a row of three sums is collected per step."""
     with _rank_routes(graph, damping) as (routes, state):
         if routes is None:
             return
-        block = _STEPS_PER_JOB if routes.size <= _MAX_ROUTES_WITH_HISTORY else 1
-        iterates = [*(f"rank_{age}_before" for age in range(block, 0, -1)), "rank"]
-        update = [f"max(if(is_self, {newer}, NULL)) AS {older}" for older, newer in pairwise(iterates)]
-        state = state.selectExpr("page_id", *(f"rank AS {name}" for name in iterates))
-        numbers = count(1)
-        while True:
-            state = checkpoint(routes.advance(state, [*update, _inflow("rank")], block))
-            for (older, newer), figures in zip(pairwise(iterates), _step_figures(state, iterates)):
-                yield Step(next(numbers), _ranks(state, older), _ranks(state, newer), *figures)
-
-
-def _step_figures(state: DataFrame, iterates: Sequence[str]) -> Sequence[Sequence[float]]:
-    return state.selectExpr(
-        *(f"array(sum({older}), sum({newer}), sum(abs({newer} - {older})))" for older, newer in pairwise(iterates))
-    ).first()
+        for iteration in count(1):
+            state = checkpoint(routes.advance(state, ["max(if(is_self, rank, NULL)) AS before", _inflow("rank")], 1))
+            sums = state.selectExpr("sum(before)", "sum(rank)", "sum(abs(rank - before))").collect()[0]
+            yield Step(iteration, _ranks(state, "before"), _ranks(state, "rank"), *sums)
 
 
 def _ranks(state: DataFrame, column: str) -> DataFrame:

@@ -72,4 +72,5 @@ def link_click_through(graph: LinkGraph, logs: DataFrame, gap_seconds: int = VIS
         .agg(F.count("*").alias("clicks"))
     )
     clicks = graph.edges.join(moves, ["src", "dst"], "left").select("src", "dst", "clicks").fillna(0)
+    # The window holds one row per distinct link of a page, however much traffic the page has.
     return clicks.withColumn("click_share", F.try_divide("clicks", F.sum("clicks").over(Window.partitionBy("src"))))

@@ -18,6 +18,8 @@ from clickloom.scratch import checkpoint, materialize
 
 SEARCHED_DEPTHS = (2, 5, 10, 20)
 
+_NEVER_SEEN = "\0unknown\0"
+
 
 @dataclass(frozen=True)
 class HoldOut:
@@ -89,6 +91,31 @@ def search_depths(
     )
 
 
+def feature_reliance(
+    split: DataFrame, features: Sequence[str], target: str, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
+    """Rank a tree's inputs by their importance in training, beside what each is worth on the test rows.
+
+    ``accuracy_drop`` is the test accuracy that is lost when the input is unknown: a number is then missing, and a
+    text has a value that training never saw. High importance with no drop means that the tree only memorized.
+    """
+    model = fit_tree(split.where("NOT is_test"), features, target, settings)
+    unknown = {name: _NEVER_SEEN if name in model.features.categorical else None for name in features}
+    trials = (
+        split.where("is_test")
+        .withColumn("hidden_input", F.explode(F.lit([*features, ""])))
+        .withColumns(
+            {name: F.when(F.col("hidden_input") == name, unknown[name]).otherwise(F.col(name)) for name in features}
+        )
+    )
+    predictions = model.predict(trials, f"predicted_{target}").withColumnRenamed(target, f"actual_{target}")
+    scores = checkpoint(accuracy(predictions, target, "hidden_input"))
+    drop = scores.where("hidden_input = ''").select("accuracy").scalar() - F.col("accuracy")
+    drops = scores.select(F.col("hidden_input").alias("feature"), drop.alias("accuracy_drop"))
+    ranked = model.importances()
+    return ranked.join(drops, "feature", "left").select(*ranked.columns, "accuracy_drop").orderBy("place")
+
+
 def accuracy(predictions: DataFrame, target: str, *by: str) -> DataFrame:
     """``test_rows``, ``correct_rows`` and their ratio, overall or per group."""
     is_correct = F.col(f"actual_{target}").cast("string") == F.col(f"predicted_{target}")

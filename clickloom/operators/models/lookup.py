@@ -21,14 +21,15 @@ def _majority() -> list[Column]:
     ]
 
 
-def _overall_majority(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("country").count().agg(*_majority())
-
-
 def fit_lookup(rows: DataFrame) -> DataFrame:
     """Each address's commonest country, plus one ``is_fallback`` row with the commonest of all."""
-    per_address = rows.groupBy("client_ip", "country").count().groupBy("client_ip").agg(*_majority())
-    overall = _overall_majority(rows).where("row_count > 0")
+    return lookup_from_counts(rows.groupBy("client_ip", "country").count())
+
+
+def lookup_from_counts(counts: DataFrame) -> DataFrame:
+    """:func:`fit_lookup` for rows that are already reduced to one ``count`` per address and country."""
+    per_address = counts.groupBy("client_ip").agg(*_majority())
+    overall = counts.groupBy("country").agg(F.sum("count").alias("count")).agg(*_majority()).where("row_count > 0")
     return per_address.select(F.lit(False).alias("is_fallback"), "*").unionByName(
         overall.select(F.lit(True).alias("is_fallback"), F.lit("").alias("client_ip"), "*")
     )
@@ -82,5 +83,5 @@ def predict_by_network(logs: DataFrame, addresses: DataFrame) -> DataFrame:
         winners = votes.groupBy(network, "country").count().groupBy("network").agg(*_majority())
         verdicts = winners.select("network", verdict(basis))
         unseen = join_summary(unseen.select("*", network), verdicts, ["network"], "left").drop("network")
-    overall = _overall_majority(votes).select(verdict("overall")).scalar()
+    overall = votes.groupBy("country").count().agg(*_majority()).select(verdict("overall")).scalar()
     return unseen.select("client_ip", F.coalesce(*NETWORKS, overall).alias("verdict")).select("client_ip", "verdict.*")

@@ -20,8 +20,11 @@ TEST_SHARE = Fraction(1, 5)
 MIN_TRAINING_ROWS = 5
 
 
-def class_profile(rows: DataFrame, targets: Sequence[str]) -> DataFrame:
-    """One row per target: its rows and classes, and whether it can be trained on and stratified."""
+def class_profile(counts: DataFrame, targets: Sequence[str]) -> DataFrame:
+    """One row per target: its rows and classes, and whether it can be trained on and stratified.
+
+    Each row of ``counts`` has the targets' values and the ``count`` of training rows that it stands for.
+    """
 
     def profile_of(target: str) -> Column:
         size = F.when(F.col("label_column") == target, F.col("count"))
@@ -33,12 +36,12 @@ def class_profile(rows: DataFrame, targets: Sequence[str]) -> DataFrame:
             F.max(size).alias("largest_class"),
         )
 
-    labels = rows.select(*(F.col(target).cast("string") for target in targets))
+    labels = counts.select("count", *(F.col(target).cast("string") for target in targets))
     has_classes = F.col("class_count") >= 2
     return (
-        labels.unpivot([], list(targets), "label_column", "label")
+        labels.unpivot("count", list(targets), "label_column", "label")
         .groupBy("label_column", "label")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .agg(F.array(*map(profile_of, targets)).alias("profiles"))
         .select(F.inline("profiles"))
         .fillna(0)
@@ -47,9 +50,9 @@ def class_profile(rows: DataFrame, targets: Sequence[str]) -> DataFrame:
     )
 
 
-def check_trainable(rows: DataFrame, targets: Sequence[str]) -> dict[str, bool]:
+def check_trainable(counts: DataFrame, targets: Sequence[str]) -> dict[str, bool]:
     """Raise ValueError unless every target can be trained on. Returns whether each can be stratified."""
-    profiles = class_profile(rows, targets).collect()
+    profiles = class_profile(counts, targets).collect()
     for profile in profiles:
         if not profile.can_train:
             raise ValueError(

@@ -37,6 +37,15 @@ def training_rows(facts: DataFrame, addresses: DataFrame) -> DataFrame:
     return hide_partitioning(facts.join(addresses, "client_ip"), "client_ip").select(*TRAINING_COLUMNS)
 
 
+def training_counts(facts: DataFrame, addresses: DataFrame, *columns: str) -> DataFrame:
+    """The ``count`` of :func:`training_rows` per address, country and further columns.
+
+    Facts are counted before the join, so whatever needs only counts never shuffles them.
+    """
+    own_columns = [name for name in columns if name not in addresses.columns]
+    return facts.groupBy("client_ip", *own_columns).count().join(addresses, "client_ip")
+
+
 def load_outcomes(incoming: DataFrame, facts: DataFrame, addresses: DataFrame) -> DataFrame:
     """What the fact table's keys make of each incoming fact.
 

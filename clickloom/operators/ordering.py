@@ -180,14 +180,16 @@ def _in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(sliced.withColumns({SLICE: F.spark_partition_id(), "index_in_slice": index}), "slices")
 
 
-def _slice_totals(sliced: DataFrame, weights: list[Column]) -> list[list[float]]:
+def _slice_totals(sliced: DataFrame, weights: list[Column]) -> list[tuple[float, ...]]:
     """For each weight, its total in slice 0, 1, 2 and so on. One row per slice is collected."""
-    found = {row[0]: row[1:] for row in sliced.groupBy(SLICE).agg(*map(F.sum, weights)).collect()}
-    slices = range(max(found, default=0) + 1)
-    return [[found[number][index] or 0 if number in found else 0 for number in slices] for index in range(len(weights))]
+    sums = sliced.groupBy(SLICE).agg(*(F.zeroifnull(F.sum(weight)) for weight in weights))
+    by_slice = {number: totals for number, *totals in sums.collect()}
+    every_slice = [by_slice.get(number, [0] * len(weights)) for number in range(max(by_slice, default=0) + 1)]
+    return list(zip(*every_slice))
 
 
-def _total_before_slice(totals: list[float]) -> Column:
-    suffix = "D" if any(isinstance(total, float) for total in totals) else "L"
-    offsets = ", ".join(f"{offset!r}{suffix}" for offset in accumulate(totals[:-1], initial=0))
-    return F.expr(f"array({offsets})")[F.col(SLICE)]
+def _total_before_slice(totals: Sequence[float]) -> Column:
+    """The sum of the totals of all slices before the row's, looked up in a constant array."""
+    offsets = ",".join(map(repr, accumulate(totals[:-1], initial=0)))
+    element_type = "double" if any(isinstance(total, float) for total in totals) else "long"
+    return F.split(F.lit(offsets), ",").cast(f"array<{element_type}>")[F.col(SLICE)]

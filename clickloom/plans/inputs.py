@@ -1,4 +1,4 @@
-"""Derived inputs that several groups of queries start from."""
+"""Inputs that several groups of queries start from."""
 
 from __future__ import annotations
 
@@ -16,3 +16,8 @@ def page_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_graph(spark: SparkSession, data_dir: str) -> LinkGraph:
     """The site's link graph, not yet computed."""
     return build_graph(page_files(spark, data_dir))
+
+
+def normalized_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored facts and addresses."""
+    return read_table(spark, data_dir, "request_facts"), read_table(spark, data_dir, "ip_addresses")

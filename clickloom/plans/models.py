@@ -12,7 +12,8 @@ from clickloom.operators.joins import join_in_overlap
 from clickloom.operators.models import evaluation, features, lookup, splits
 from clickloom.operators.models.features import INCOME_FEATURES, FeatureSet
 from clickloom.operators.models.tree import fit_tree
-from clickloom.operators.normalize import flat_facts
+from clickloom.operators.normalize import flat_facts, training_counts
+from clickloom.plans.inputs import normalized_tables
 from clickloom.plans.shared_sql import FLAT_FACTS, REQUESTS, RESTRICTED, TRAINING_ROWS
 from clickloom.plans.warehouse import training_rows
 from clickloom.scratch import materialize, new_folder
@@ -29,20 +30,18 @@ fallback AS (SELECT country FROM training_rows GROUP BY country ORDER BY count(*
 
 
 def _split_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = training_rows(spark, data_dir)
-    splits.check_trainable(rows, ["income"])
-    return splits.latest_split(rows)
+    training.check_targets(*normalized_tables(spark, data_dir), "income")
+    return splits.latest_split(training_rows(spark, data_dir))
 
 
 def visitor_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and test both models, publish their predictions and metrics, and return a row of scores for each."""
-    facts, addresses = read_table(spark, data_dir, "request_facts"), read_table(spark, data_dir, "ip_addresses")
-    return training.train_visitor_models(facts, addresses, new_folder(spark, "model-results"))
+    return training.train_visitor_models(*normalized_tables(spark, data_dir), new_folder(spark, "model-results"))
 
 
 def target_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each target has enough rows and classes to train on, and whether it can be stratified."""
-    return splits.class_profile(training_rows(spark, data_dir), TARGETS)
+    return splits.class_profile(training_counts(*normalized_tables(spark, data_dir), *TARGETS), TARGETS)
 
 
 TARGET_CLASS_PROFILE_SQL = f"WITH {TRAINING_ROWS}" + " UNION ALL ".join(
@@ -63,7 +62,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
         labelled = rows.select(F.lit(target).alias("label_column"), "id", F.col(target).alias("label"))
         return splits.random_split(labelled, "label" if can_stratify else None)
 
-    profiles = splits.class_profile(rows, TARGETS).collect()
+    profiles = target_class_profile(spark, data_dir).collect()
     parts = run_together(spark, *(partial(split, profile.label_column, profile.can_stratify) for profile in profiles))
     return reduce(DataFrame.unionByName, parts)
 
@@ -100,16 +99,16 @@ GROUP BY is_fallback, client_ip"""
 
 def country_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the country lookup on a random fifth of the rows; return every row, with a prediction if it was tested."""
-    trial = training.try_country_lookup(training_rows(spark, data_dir))
+    trial = training.try_country_lookup(*normalized_tables(spark, data_dir))
     training.publish_trials([trial], new_folder(spark, "model-results"))
     return trial.all_rows().select("id", "client_ip", "actual_country", "is_test", "predicted_country")
 
 
 def country_lookup_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily accuracy of the lookup on log rows that it was not fitted on, to show how fast it goes stale."""
-    logged = flat_facts(read_table(spark, data_dir, "request_logs"))
-    unseen = join_in_overlap(logged, read_table(spark, data_dir, "request_facts"), ["id"], "left_anti")
-    return lookup.daily_accuracy(unseen, lookup.fit_lookup(training_rows(spark, data_dir)))
+    facts, addresses = normalized_tables(spark, data_dir)
+    unseen = join_in_overlap(flat_facts(read_table(spark, data_dir, "request_logs")), facts, ["id"], "left_anti")
+    return lookup.daily_accuracy(unseen, lookup.lookup_from_counts(training_counts(facts, addresses)))
 
 
 COUNTRY_LOOKUP_BACKTEST_SQL = f"""WITH {_LOOKUP}, {FLAT_FACTS}
@@ -143,7 +142,7 @@ QUALIFY row_number() OVER (PARTITION BY client_ip ORDER BY preference) = 1"""
 def country_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the requests through the country lookup, marking restricted addresses that state another country."""
     scorer = CountryScorer(spark, new_folder(spark, "country-scorer"))
-    scorer.fit_once(training_rows(spark, data_dir))
+    scorer.fit_once(*normalized_tables(spark, data_dir))
     replay(scorer.catch_up, (read_table(spark, data_dir, "raw_requests"), "id"))
     return scorer.scores.read()
 
@@ -158,7 +157,7 @@ FROM (SELECT id, client_ip, country AS stated_country, known_country IS NOT NULL
 
 def income_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the income tree on a random fifth of the rows; return every row, with a prediction if it was tested."""
-    trial = training.try_tree(training_rows(spark, data_dir))
+    trial = training.try_tree(*normalized_tables(spark, data_dir))
     training.publish_trials([trial], new_folder(spark, "model-results"))
     return trial.all_rows().select("id", "actual_income", "is_test", "predicted_income")
 
@@ -172,7 +171,7 @@ def income_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_unseen_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate the income tree with whole addresses held out, to measure it on new visitors."""
-    rows = training_rows(spark, data_dir)
+    rows = materialize(training_rows(spark, data_dir), "training-rows")
     predictions = evaluation.cross_validate_by_group(rows, INCOME_FEATURES, "income", "client_ip")
     stored = materialize(predictions.select("id", "client_ip", "fold", "actual_income", "predicted_income"), "folds")
     training.print_fold_accuracy(stored, "income")
@@ -190,13 +189,13 @@ def income_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def income_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven inputs ranked by how much the income tree relies on them, to see if it only memorizes addresses."""
-    return fit_tree(training_rows(spark, data_dir), INCOME_FEATURES, "income").importances()
+    """The inputs ranked by how much the income tree relies on them, and what each is worth on later requests."""
+    return evaluation.feature_reliance(_split_by_time(spark, data_dir), INCOME_FEATURES, "income")
 
 
 def income_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the income tree, then stream the log through a loaded copy of it."""
     scorer = IncomeScorer(spark, new_folder(spark, "income-scorer"))
-    scorer.fit_once(training_rows(spark, data_dir))
+    scorer.fit_once(*normalized_tables(spark, data_dir))
     replay(scorer.catch_up, (read_table(spark, data_dir, "request_logs"), "id"))
     return scorer.scores.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 from clickloom.sources import files
 
+# Settings to scan a site's files under. Spark's default treats each file as 4 MB, which gives a task only 32 pages.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 def read_object_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root`` as a site object, named by its path below the root."""
@@ -55,14 +59,16 @@ def _name_below(uri: Column, root_path: str) -> Column:
     return F.substr(path, F.lit(len(root_path) + 2))
 
 
-def write_object_files(objects: DataFrame, folder_uri: str) -> int:
-    """Write each object as a file of its name into one flat folder, and return how many.
+def write_object_files(objects: DataFrame, location: str) -> int:
+    """Write each object as a file of its name into one new, flat folder, and return how many.
 
     Spark has no one-file-per-row writer, so every task writes its own rows through PyArrow.
-    ``folder_uri`` is an absolute path or a URI that PyArrow understands. A retried task writes
-    the same bytes again.
+    ``location`` is a local path or a URI that PyArrow understands. A retried task writes the same
+    bytes again.
     """
-    file_system, folder = pyarrow.fs.FileSystem.from_uri(folder_uri)
+    if files.child_names(objects.sparkSession, location):
+        raise FileExistsError(f"{location} is not empty.")
+    file_system, folder = pyarrow.fs.FileSystem.from_uri(location if ":/" in location else os.path.abspath(location))
     file_system.create_dir(folder)
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,12 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from clickloom.functions.http import RESTRICTED_COUNTRIES, is_restricted
-from clickloom.jobs.training import load_tree, save_tree
+from clickloom.jobs.training import check_targets, load_tree, save_tree
 from clickloom.operators.models.features import INCOME_FEATURES
-from clickloom.operators.models.lookup import fit_lookup, predict_country
-from clickloom.operators.models.splits import check_trainable
+from clickloom.operators.models.lookup import lookup_from_counts, predict_country
 from clickloom.operators.models.tree import fit_tree
-from clickloom.operators.normalize import flat_facts
+from clickloom.operators.normalize import flat_facts, training_counts, training_rows
 from clickloom.operators.requests import enrich_requests
 from clickloom.sources.keyed import KeyedTable
 from clickloom.sources.versioned import current_version, read_snapshot, write_snapshot
@@ -40,10 +39,10 @@ class CountryScorer(Service):
         self._model = f"{root}/model"
         self._restricted = restricted
 
-    def fit_once(self, training_rows: DataFrame) -> None:
-        """Fit and store the lookup, unless one is stored already."""
+    def fit_once(self, facts: DataFrame, addresses: DataFrame) -> None:
+        """Fit the lookup on the normalized tables and store it, unless one is stored already."""
         if current_version(self.spark, self._model) is None:
-            write_snapshot(fit_lookup(training_rows), self._model)
+            write_snapshot(lookup_from_counts(training_counts(facts, addresses)), self._model)
 
     def writers(self, raw_requests: DataFrame) -> dict[str, DataStreamWriter]:
         lookup = read_snapshot(self.spark, self._model)
@@ -67,11 +66,11 @@ class IncomeScorer(Service):
         self.scores = KeyedTable(spark, f"{root}/scores", StructType.fromDDL(columns), ("id",)).create()
         self._model = f"{root}/model"
 
-    def fit_once(self, training_rows: DataFrame) -> None:
-        """Fit and store the tree, unless one is stored already."""
+    def fit_once(self, facts: DataFrame, addresses: DataFrame) -> None:
+        """Fit the tree on the normalized tables and store it, unless one is stored already."""
         if current_version(self.spark, self._model) is None:
-            check_trainable(training_rows, ["income"])
-            save_tree(fit_tree(training_rows, INCOME_FEATURES, "income"), self._model)
+            check_targets(facts, addresses, "income")
+            save_tree(fit_tree(training_rows(facts, addresses), INCOME_FEATURES, "income"), self._model)
 
     def writers(self, logs: DataFrame) -> dict[str, DataStreamWriter]:
         model = load_tree(self.spark, self._model)

@@ -15,7 +15,19 @@ from clickloom.jobs.warehouse import Warehouse
 from clickloom.sources.database import database_url
 from clickloom.sources.keyed import KeyedTable
 from clickloom.sources.versioned import read_snapshot, require_version
-from tests.support import arrow_table, assert_rows, change, fact, html, log_row, request, site_object, table, timing
+from tests.support import (
+    Inbox,
+    arrow_table,
+    assert_rows,
+    change,
+    fact,
+    html,
+    log_row,
+    request,
+    site_object,
+    table,
+    timing,
+)
 
 REQUESTS = [request(1), request(2, "/gone"), request(3, country="Iran", ip="b"), request(3, country="Iran", ip="b")]
 
@@ -72,6 +84,15 @@ def test_generated_files_are_all_pages(spark, run, tmp_path, out):
     assert_rows(read_snapshot(spark, out).select("page_id", "kind"), [(page, "page") for page in range(6)])
 
 
+def test_stored_ranks_follow_changes_to_a_generated_site(spark, run, stored, tmp_path, out):
+    run("generate", "--page-count", 3, "--max-refs", 1, "--output", tmp_path / "site")
+    run("rank", "--objects", tmp_path / "site", "--output", out)
+    changes = stored("site_changes", [change(1, "web/2.html", None), change(2, "web/0.html", html(1))])
+    run("rank", "--changes", changes, "--output", out)
+    assert_rows(read_snapshot(spark, f"{out}/ranks"), [(0, 0.075), (1, 0.13875)])
+    assert run("generate", "--as-files", "--output", tmp_path / "site") == 1
+
+
 def test_changes_can_come_again_and_out_of_order(spark, out):
     store = LinkStore(spark, out)
     store.build(table(spark, "site_objects", [site_object("web/1.html", html(2, 3, 3)), site_object("web/2.html")]))
@@ -179,6 +200,30 @@ def test_training_twice_publishes_the_same_results(spark, run, stored, out):
         assert list(csv.reader(incomes)).count(without_age) == 5
 
 
+@pytest.mark.parametrize(
+    ("command", "inputs", "written"),
+    [
+        ("stream-ingest", ["requests", "objects"], "alert_messages"),
+        ("watch-slow", ["timings", "log"], "slow"),
+        ("score-country", ["requests", "facts", "addresses"], "scores"),
+    ],
+)
+def test_services_catch_up_from_the_command_line(spark, run, tmp_path, out, command, inputs, written):
+    records = {
+        "requests": ("raw_requests", REQUESTS[-1]),
+        "objects": ("site_objects", site_object("web/1.html")),
+        "timings": ("request_timings", timing(1, send=2)),
+        "log": ("request_logs", log_row(1)),
+        "facts": ("request_facts", fact(1)),
+        "addresses": ("ip_addresses", log_row(1)),
+    }
+    for option in inputs:
+        name, record = records[option]
+        Inbox(spark, tmp_path / option, name).deliver(record)
+    assert run(command, *(f"--{option}={tmp_path / option}" for option in inputs), "--output", out) == 0
+    assert spark.read.parquet(f"{out}/{written}").count() == 1
+
+
 def test_a_ready_made_query_can_be_saved(spark, run, data_dirs, out):
     run("query", "migration_precheck", "--data", data_dirs["sample"], "--save", out)
     assert spark.read.parquet(out).count() == 7

@@ -47,6 +47,10 @@ def labelled(spark, sizes):
     return local_frame(spark, list(enumerate(labels)), "id long, label string")
 
 
+def counted(spark, sizes):
+    return local_frame(spark, list(sizes.items()), "label string, count long")
+
+
 def test_tree_takes_the_best_split_everywhere(model, people):
     brute_force.assert_is_best_tree(model.rules().drop("tree").collect(), people, INPUTS, "income", 6, 5)
 
@@ -101,12 +105,12 @@ def test_split_depends_on_the_seed_but_not_on_the_layout(spark):
 @pytest.mark.parametrize("sizes", [{"a": 2, "b": 2}, {"a": 9}], ids=["four rows", "one class"])
 def test_unfit_data_is_refused(spark, sizes):
     with pytest.raises(ValueError, match="at least 5 rows and 2 classes"):
-        splits.check_trainable(labelled(spark, sizes), ["label"])
+        splits.check_trainable(counted(spark, sizes), ["label"])
 
 
 def test_a_class_of_one_row_rules_out_stratifying(spark):
-    assert splits.check_trainable(labelled(spark, {"a": 9, "b": 1}), ["label"]) == {"label": False}
-    assert splits.check_trainable(labelled(spark, {"a": 3, "b": 2}), ["label"]) == {"label": True}
+    assert splits.check_trainable(counted(spark, {"a": 9, "b": 1}), ["label"]) == {"label": False}
+    assert splits.check_trainable(counted(spark, {"a": 3, "b": 2}), ["label"]) == {"label": True}
 
 
 def test_vocabulary_applies_to_other_rows(spark):

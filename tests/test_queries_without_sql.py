@@ -244,8 +244,9 @@ def test_class_report_scores_the_best_tree(result, training, latest_fifth):
 
 
 @query("income_feature_importance")
-def test_importances_add_up_the_gains_of_each_input(result, spark, training):
-    rules, members, gains = best_rules(spark, training), {"T": training}, dict.fromkeys(INCOME_FEATURES, 0)
+def test_importances_add_up_the_gains_of_each_input(result, training, latest_fifth):
+    rules, latest = latest_fifth
+    members, gains = {"T": [row for row in training if row not in latest]}, dict.fromkeys(INCOME_FEATURES, 0)
     for path, feature, threshold, *_ in sorted(rule for rule in rules if rule.feature_name):
         for side, goes_left in (("L", True), ("R", False)):
             members[path + side] = [
@@ -259,6 +260,16 @@ def test_importances_add_up_the_gains_of_each_input(result, spark, training):
     assert [row.feature for row in sorted(result.rows)] == sorted(shares, key=lambda name: (-shares[name], name))
 
 
+@query("income_feature_importance")
+def test_accuracy_drops_when_an_input_is_unknown(result, latest_fifth):
+    def score(hidden):
+        return sum(brute_force.follow_rules(rules, row | hidden) == row["income"] for row in latest) / len(latest)
+
+    rules, latest = latest_fifth
+    drops = {name: score({}) - score({name: None}) for name in INCOME_FEATURES}
+    assert {row.feature: row.accuracy_drop for row in result.rows} == pytest.approx(drops)
+
+
 @query("income_scoring_stream")
 def test_every_log_row_is_scored_once(result, sample, training):
     stated = [(row["id"], row["income_group"] or "") for row in sample["request_logs"]]
@@ -272,7 +283,7 @@ EMPTY_ON_EMPTY = """generate_link_corpus approx_degree_quintiles link_islands ra
     pagerank_converged pagerank_after_refresh pagerank_by_traffic approx_distinct_clients approx_heavy_hitters
     approx_stage_percentiles stratified_split income_tree_rules""".split()
 REFUSE_EMPTY = """visitor_models_job country_predictions income_predictions income_unseen_clients income_depth_search
-    income_class_report income_scoring_stream""".split()
+    income_class_report income_feature_importance income_scoring_stream""".split()
 
 
 @pytest.mark.parametrize("name", [pytest.param(name, marks=query(name, data="empty")) for name in EMPTY_ON_EMPTY])

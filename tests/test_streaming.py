@@ -7,7 +7,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clickloom.cli import main
-from clickloom.operators.normalize import training_rows
 from clickloom.session import scoped_settings
 from clickloom.sources.keyed import KeyedTable
 from clickloom.sources.queues import FolderQueue
@@ -164,15 +163,15 @@ def test_a_replayed_batch_doubles_no_key_in_the_warehouse(spark, inbox, root):
 def training(spark, country, young_income):
     facts = [fact(number, age=number, income=young_income if number < 30 else "old") for number in range(20, 40)]
     addresses = table(spark, "ip_addresses", [log_row(0, country=country)])
-    return training_rows(table(spark, "request_facts", facts), addresses)
+    return table(spark, "request_facts", facts), addresses
 
 
 def test_a_restarted_country_scorer_keeps_its_model_and_scores_once(spark, inbox, root):
     requests, scorer = inbox("raw_requests"), CountryScorer(spark, root)
-    scorer.fit_once(training(spark, "Iran", "young"))
+    scorer.fit_once(*training(spark, "Iran", "young"))
     scorer.catch_up(requests.deliver(request(1)))
     forget_last_commit(root)
-    scorer.fit_once(training(spark, "Chad", "young"))
+    scorer.fit_once(*training(spark, "Chad", "young"))
     scorer.catch_up(requests.deliver(request(1), request(2, country="CUBA"), request(3, ip="new")))
     expected = [(1, True, "Iran", True), (2, True, "Iran", False), (3, False, "Iran", False)]
     assert_rows(scorer.scores.read().drop("client_ip", "stated_country"), expected)
@@ -180,9 +179,9 @@ def test_a_restarted_country_scorer_keeps_its_model_and_scores_once(spark, inbox
 
 def test_a_restarted_income_scorer_keeps_its_model_and_scores_once(spark, inbox, root):
     logs, scorer = inbox("request_logs"), IncomeScorer(spark, root)
-    scorer.fit_once(training(spark, "Iran", "young"))
+    scorer.fit_once(*training(spark, "Iran", "young"))
     scorer.catch_up(logs.deliver(log_row(1, age_group="65+")))
     forget_last_commit(root)
-    scorer.fit_once(training(spark, "Iran", "changed"))
+    scorer.fit_once(*training(spark, "Iran", "changed"))
     scorer.catch_up(logs.deliver(log_row(2, age_group=None, income_group=None, client_ip=None)))
     assert_rows(scorer.scores.read(), [(1, "low", "old"), (2, "", "young")])
