@@ -49,6 +49,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": " ".join([f"-Duser.timezone={TIME_ZONE}", *JVM_TUNING]),
             "spark.sql.session.timeZone": TIME_ZONE,
             "spark.sql.shuffle.partitions": "8",
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             **SMALL_JOB_TUNING,
