@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.operators.graph import links
+from clickloom.operators.graph import links, refresh
 from clickloom.operators.graph.degrees import QUINTILES, degree_summary, page_degrees
 from clickloom.operators.graph.links import PAGE_PREFIX, LinkGraph
 from clickloom.operators.graph.pagerank import STOP_THRESHOLD, converged_pagerank, pagerank, top_pages
+from clickloom.scratch import checkpoint
 from clickloom.session import run_together, scoped_settings
 from clickloom.sources.site_folder import SMALL_FILE_SETTINGS, read_page_folder
 from clickloom.sources.versioned import current_version, new_version, read_snapshot, require_version, write_snapshot
@@ -84,12 +86,13 @@ class LinkStore:
 
     def build(self, objects: DataFrame) -> LinkGraph:
         """Parse a whole site and store its graph."""
-        unchanged = {"changed_at": F.lit(None).cast("timestamp_ntz"), "change_id": F.lit(None).cast("long")}
-        return self._store(links.parse_page_files(objects, self.prefix).withColumns(unchanged))
+        return self._store(refresh.unchanged_files(objects, self.prefix), links.build_graph)
 
     def refresh(self, changes: DataFrame) -> LinkGraph:
         """Merge uploads and removals into the stored graph. Merging them again alters nothing."""
-        return self._store(links.apply_changes(self._read("page_files"), changes, self.prefix))
+        earlier, changed = self.graph(), checkpoint(refresh.changed_files(changes, self.prefix))
+        merged = refresh.merge_files(self._read("page_files"), changed)
+        return self._store(merged, lambda stored: refresh.update_graph(earlier, stored, changed))
 
     def graph(self) -> LinkGraph:
         """The stored graph; its edges also carry their ``share``."""
@@ -105,11 +108,10 @@ class LinkStore:
         folder = require_version(self.spark, f"{self.root}/graph")
         return self.spark.read.schema(_STORED_COLUMNS[table]).parquet(f"{folder}/{table}")
 
-    def _store(self, page_files: DataFrame) -> LinkGraph:
+    def _store(self, page_files: DataFrame, derive_graph: Callable[[DataFrame], LinkGraph]) -> LinkGraph:
         with new_version(self.spark, f"{self.root}/graph") as folder:
             page_files.write.parquet(f"{folder}/page_files")
-            stored = self.spark.read.schema(page_files.schema).parquet(f"{folder}/page_files")
-            graph = links.build_graph(stored.where("targets IS NOT NULL"))
+            graph = derive_graph(self.spark.read.schema(page_files.schema).parquet(f"{folder}/page_files"))
             run_together(
                 self.spark,
                 lambda: graph.pages.write.parquet(f"{folder}/pages"),

@@ -10,11 +10,12 @@ from clickloom.scratch import checkpoint
 from clickloom.session import local_frame
 from clickloom.sources.versioned import Delivery, PartitionedTable, new_version
 
+# The standard reports in the order they are printed, with their titles.
 REPORT_TITLES = {
-    "outcome": "Successful and unsuccessful requests",
+    "outcome": "Successful vs unsuccessful requests",
     "banned": "Requests from banned countries",
     "gender": "Requests by gender",
-    "country": "Top five countries",
+    "country": "Top 5 countries",
     "age_group": "Most frequent age group",
     "income_group": "Most frequent income group",
 }

@@ -38,6 +38,8 @@ class LinkGraph:
 
     def edges_with_shares(self) -> DataFrame:
         """The edges with ``share``, their part of all links that leave ``src``."""
+        if "share" in self.edges.columns:
+            return self.edges
         # A page's links all come out of one input row, so this window is no larger than that row.
         out_degree = F.sum("link_count").over(Window.partitionBy("src"))
         return self.edges.select("src", "dst", "link_count", (F.col("link_count") / out_degree).alias("share"))
@@ -101,10 +103,15 @@ def href_counts(page_files: DataFrame) -> DataFrame:
     return pairs.groupBy("src", "dst").agg(F.count("*").alias("link_count"))
 
 
+def edges_into(page_files: DataFrame, targets: DataFrame) -> DataFrame:
+    """The :func:`href_counts` whose ``dst`` is the ``page_id`` of one of the targets."""
+    existing = href_counts(page_files).join(targets.select(F.col("page_id").alias("dst")), "dst", "left_semi")
+    return existing.select("src", "dst", "link_count")
+
+
 def build_graph(page_files: DataFrame) -> LinkGraph:
     """The graph of the hrefs whose target is a page."""
-    edges = href_counts(page_files).join(page_files.select(F.col("page_id").alias("dst")), "dst", "left_semi")
-    return LinkGraph(pick_pages(page_files).select("page_id", "object_name"), edges.select("src", "dst", "link_count"))
+    return LinkGraph(pick_pages(page_files).select("page_id", "object_name"), edges_into(page_files, page_files))
 
 
 def backlink_chunks(graph: LinkGraph, id_span: int = 65_536) -> DataFrame:
@@ -137,19 +144,3 @@ def backlinks(graph: LinkGraph, id_span: int = 65_536) -> DataFrame:
         F.coalesce("sources", F.array().cast("array<long>")).alias("sources"),
         F.zeroifnull("distinct_sources").alias("distinct_sources"),
     )
-
-
-def apply_changes(page_files: DataFrame, changes: DataFrame, prefix: str = PAGE_PREFIX) -> DataFrame:
-    """Merge uploads and removals into parsed page files; only the changed files are parsed.
-
-    Both sides carry ``changed_at`` and ``change_id``, null for a file that never changed, and per
-    name the latest wins. A removed file stays as a row with null ``targets``, so that an older
-    upload which arrives later cannot bring it back. Order and repeats therefore do not matter.
-    """
-
-    def latest(rows: DataFrame) -> DataFrame:
-        details = [name for name in rows.columns if name != "object_name"]
-        newest = F.max_by(F.struct(*details), F.struct("changed_at", "change_id"))
-        return rows.groupBy("object_name").agg(newest.alias("newest")).select("object_name", "newest.*")
-
-    return latest(page_files.unionByName(parse_page_files(latest(changes), prefix)))

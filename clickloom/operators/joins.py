@@ -8,6 +8,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.scratch import checkpoint
+
 MAX_BROADCAST_ROWS = 2**21
 
 
@@ -31,6 +33,12 @@ def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table
 
 
+def key_set(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct values of a column, stored and counted, for use in semi and anti joins."""
+    keys = checkpoint(rows.select(key).distinct())
+    return broadcast_if_small(keys, keys.count())
+
+
 def join_in_overlap(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: Literal["left", "left_anti"]
 ) -> DataFrame:

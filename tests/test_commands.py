@@ -2,6 +2,8 @@
 
 import csv
 import json
+import random
+from itertools import starmap
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +14,7 @@ from clickloom.jobs.ingest import RequestOutputs
 from clickloom.jobs.link_analysis import LinkStore
 from clickloom.jobs.reporting import REPORT_TITLES, DailyFileSummary
 from clickloom.jobs.warehouse import Warehouse
+from clickloom.operators.graph.links import build_graph, parse_page_files
 from clickloom.sources.database import database_url
 from clickloom.sources.keyed import KeyedTable
 from clickloom.sources.versioned import read_snapshot, require_version
@@ -103,6 +106,23 @@ def test_changes_can_come_again_and_out_of_order(spark, out):
         assert_rows(graph.edges, [(1, 3, 2, 1.0), (3, 1, 1, 1.0)])
 
 
+def test_a_refreshed_graph_equals_one_built_afresh(spark, out):
+    def some_page():
+        return html(*(draw.randrange(12) for _ in range(draw.randrange(4))))
+
+    draw, names = random.Random(5), [f"web/{zeros}{number}.html" for number in range(12) for zeros in ("", "0")]
+    site, store = {name: some_page() for name in draw.sample(names, 12)}, LinkStore(spark, out)
+    store.build(table(spark, "site_objects", starmap(site_object, site.items())))
+    for second in range(3):
+        edits = {name: draw.choice([None, some_page()]) for name in draw.sample(names, 6)}
+        changes = [change(number, *edit, seconds=second) for number, edit in enumerate(edits.items())]
+        refreshed = store.refresh(table(spark, "site_changes", changes))
+        site = {name: content for name, content in (site | edits).items() if content is not None}
+        afresh = build_graph(parse_page_files(table(spark, "site_objects", starmap(site_object, site.items()))))
+        assert_rows(refreshed.pages, afresh.pages.collect())
+        assert_rows(refreshed.edges, afresh.edges_with_shares().collect())
+
+
 def test_ingest_of_json_requests_writes_four_outputs_once(spark, run, stored, tmp_path, out):
     captured = tmp_path / "requests.json"
     captured.write_text("".join(json.dumps(row, default=lambda time: time.isoformat()) + "\n" for row in REQUESTS))
