@@ -1,9 +1,12 @@
-"""Dividing the site into connected parts. Pass a stored graph: it is read more than once."""
+"""Dividing the site into connected parts. Pass a stored graph: it is read more than once.
+
+Both algorithms work in passes over a shrinking set of links. A pass records a ``leader`` for some nodes, which
+stands in for them from then on. Following the leaders of all passes gives each page's part.
+"""
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +14,10 @@ from pyspark.sql import functions as F
 from clickloom.operators.graph.degrees import edge_ends
 from clickloom.operators.graph.links import LinkGraph
 from clickloom.operators.graph.routes import routes_over
+from clickloom.operators.graph.shortcuts import with_shortcuts
 from clickloom.operators.joins import hide_partitioning, join_summary
 from clickloom.scratch import checkpoint, materialize
 
-_STEPS_PER_JOB = 6
 _LOWEST_LONG = -(2**63)
 
 
@@ -30,93 +33,114 @@ def link_islands(graph: LinkGraph) -> DataFrame:
         candidates = links.selectExpr("stack(4, src, src, src, dst, dst, src, dst, dst) AS (node, candidate)")
         choice = F.min_by("candidate", F.xxhash64(F.lit(len(passes)), "candidate"))
         chosen = hide_partitioning(candidates.groupBy("node").agg(choice.alias("leader")), "node")
-        leaders = materialize(_follow(chosen, chosen), "island-leaders")
-        passes.append(leaders)
-        contracted = (
-            _label_ends(links, leaders)
-            .where("src_label != dst_label")
-            .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
-        )
-        links = materialize(contracted.distinct(), "island-links")
-    alone = graph.pages.selectExpr("page_id AS node", "page_id AS leader")
-    members = materialize(reduce(_follow, [*reversed(passes), alone]), "islands")
+        passes.append(materialize(_follow(chosen, chosen), "leaders"))
+        links = materialize(_contract(links, passes[-1]), "links")
+    members = _final_leaders(graph, passes)
     islands = members.groupBy("leader").agg(F.min("node").alias("island_id"), F.count("*").alias("island_size"))
     return join_summary(members, islands, ["leader"]).selectExpr("node AS page_id", "island_id", "island_size")
 
 
-def strong_groups(graph: LinkGraph) -> DataFrame:
-    """Each page's ``group_id``: the lowest among the pages that it reaches and that reach it.
+def rank_traps(graph: LinkGraph, patience: int = 24) -> DataFrame:
+    """Each page's group of pages that all reach each other: its lowest ``page_id``, its size, and ``is_trap``.
 
-    In each phase every page learns the lowest priority among its ancestors and among its descendants.
-    Where the two agree, the page is in the group of that priority's owner. Pages that learn different
-    pairs cannot share a group, so the links between them are cut and the next phase works on the
-    pieces, all at once and with fresh priorities.
+    A trap has links, and none of them leaves it. ``patience`` affects only the speed; see :func:`_strong_passes`.
     """
-    links, found = graph.edges_between_pages(), []
-    for phase in count():
-        degrees = edge_ends(links, "1L").groupBy("page_id").agg(
-            F.expr("least(sum(out_degree), sum(in_degree)) AS passing"), F.expr("sum(out_degree) AS leaving")
-        )
-        # A page that lacks a way in or a way out lies on no cycle.
-        core = checkpoint(degrees.where("passing > 0"))
-        pivot, size = core.selectExpr("max_by(page_id, passing)", "count(*) + 2 * sum(leaving)").first()
-        if pivot is None:
-            break
-        labels = _lowest_relatives(links, _with_priorities(core, phase, pivot), size)
-        found.append(labels.where("above = below").selectExpr("page_id", f"{phase} AS phase", "above AS label"))
-        undecided = labels.where("above != below").selectExpr("page_id", "struct(above, below)")
-        links = materialize(_label_ends(links, undecided).where("src_label = dst_label").select("src", "dst"), "links")
-    if not found:
-        return graph.pages.selectExpr("page_id", "page_id AS group_id")
-    members = reduce(DataFrame.unionByName, found)
-    lowest = members.groupBy("phase", "label").agg(F.min("page_id").alias("group_id"))
-    named = join_summary(members, lowest, ["phase", "label"])
-    return graph.pages.join(named, "page_id", "left").selectExpr("page_id", "coalesce(group_id, page_id) AS group_id")
-
-
-def rank_traps(graph: LinkGraph) -> DataFrame:
-    """Each page's strong group with its size. ``is_trap``: the group has links, and none leaves it."""
-    members = materialize(strong_groups(graph), "groups")
-    links = _label_ends(graph.edges, members).selectExpr("src_label AS group_id", "src_label = dst_label AS stays")
+    members = _final_leaders(graph, _strong_passes(graph.edges_between_pages(), patience))
+    links = _label_ends(graph.edges, members).selectExpr("src_label AS leader", "src_label = dst_label AS stays")
     groups = (
         members.unionByName(links, allowMissingColumns=True)
-        .groupBy("group_id")
-        .agg(F.count("page_id").alias("group_size"), F.expr("coalesce(every(stays), false) AS is_trap"))
+        .groupBy("leader")
+        .agg(
+            F.min("node").alias("group_id"),
+            F.count("node").alias("group_size"),
+            F.coalesce(F.every("stays"), F.lit(False)).alias("is_trap"),
+        )
     )
-    return join_summary(members, groups, ["group_id"]).select("page_id", "group_id", "group_size", "is_trap")
-
-
-def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Replace each node's leader in ``earlier`` with that leader's own in ``later``, where it has one."""
-    onward = later.toDF("leader", "next_leader")
-    return earlier.join(onward, "leader", "left").selectExpr("node", "coalesce(next_leader, leader) AS leader")
+    return join_summary(members, groups, ["leader"]).selectExpr("node AS page_id", "group_id", "group_size", "is_trap")
 
 
-def _label_ends(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``src_label`` and ``dst_label`` from a stored table of nodes and labels, in that order."""
-    return links.join(labels.toDF("src", "src_label"), "src").join(labels.toDF("dst", "dst_label"), "dst")
+def _strong_passes(links: DataFrame, patience: int) -> list[DataFrame]:
+    """The leaders, pass by pass, that gather each strongly connected group under one node.
 
+    In a pass every node learns the lowest priority among its ancestors and among its descendants. Where the two
+    agree, the node is in the group of that priority's owner. Nodes that learn different pairs cannot share a
+    group, so the links between them are cut, and the next pass works on all pieces at once with new priorities.
 
-def _with_priorities(pages: DataFrame, phase: int, pivot: int) -> DataFrame:
-    """Give pages distinct random priorities, with the lowest possible one for ``pivot``.
+    Long chains can keep a pass going after the bulk of the graph is known to be one group. Such a pass ends after
+    ``patience`` steps. What it has found is contracted, the chains get shortcuts, and the next may run twice as long.
+    """
+    passes = []
+    while True:
+        passing, leaving = F.least(F.sum("out_degree"), F.sum("in_degree")), F.sum("out_degree")
+        degrees = edge_ends(links, "1L").groupBy("page_id").agg(passing.alias("passing"), leaving.alias("leaving"))
+        # A node that lacks a way in or a way out lies on no cycle.
+        core = checkpoint(degrees.where("passing > 0"))
+        pivot, size = core.selectExpr("max_by(page_id, passing)", "count(*) + 2 * sum(leaving)").first()
+        if pivot is None:
+            return passes
+        owners = _with_priorities(core, len(passes), pivot)
+        labels, is_complete = _lowest_relatives(links, owners, size, patience)
+        agreed = F.expr("above = priority AND below = priority")
+        with_owners = labels.join(owners.toDF("owner", "priority"), agreed, "left")
+        leaders = with_owners.selectExpr("page_id AS node", "coalesce(owner, page_id) AS leader")
+        passes.append(materialize(leaders, "leaders"))
+        if is_complete:
+            links = materialize(_cut(links, labels), "links")
+        else:
+            contracted = materialize(_contract(links, passes[-1]).withColumn("length", F.lit(1)), "links")
+            links, patience = with_shortcuts(contracted).drop("length"), 2 * patience
+
+
+def _with_priorities(nodes: DataFrame, seed: int, pivot: int) -> DataFrame:
+    """Give nodes distinct random priorities, with the lowest possible one for ``pivot``.
 
     The hash of one 64-bit number is one-to-one, and so is XOR. A well-connected pivot almost surely
-    lies in the largest group, which is then settled in the first phase.
+    lies in the largest group, which is then found in the first pass.
     """
-    own, of_pivot = (F.xxhash64(F.lit(phase), page.cast("long")) for page in (F.col("page_id"), F.lit(pivot)))
-    return pages.select("page_id", own.bitwiseXOR(of_pivot).bitwiseXOR(F.lit(_LOWEST_LONG)).alias("priority"))
+    own, of_pivot = (F.xxhash64(F.lit(seed), node.cast("long")) for node in (F.col("page_id"), F.lit(pivot)))
+    return nodes.select("page_id", own.bitwiseXOR(of_pivot).bitwiseXOR(F.lit(_LOWEST_LONG)).alias("priority"))
 
 
-def _lowest_relatives(links: DataFrame, pages: DataFrame, size: int) -> DataFrame:
-    """The lowest priority among each page's ancestors (``above``) and descendants (``below``), itself included."""
+def _lowest_relatives(links: DataFrame, nodes: DataFrame, size: int, patience: int) -> tuple[DataFrame, bool]:
+    """Each node's lowest priority among itself and its ancestors (``above``) and descendants (``below``).
+
+    The flag is false if they were still spreading after ``patience`` steps.
+    """
     both_ways = links.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, is_forward)")
     above, below = "min(if(is_self OR is_forward, above, NULL))", "min(if(is_self OR NOT is_forward, below, NULL))"
-    # A receiver outside ``pages`` has no row of its own, so its has_news is null and it passes nothing on.
+    # A receiver outside ``nodes`` has no row of its own, so its has_news is null and it passes nothing on.
     has_news = f"{above} < min(if(is_self, above, NULL)) OR {below} < min(if(is_self, below, NULL))"
     update = [f"{above} AS above", f"{below} AS below", f"{has_news} AS has_news"]
-    state = pages.selectExpr("page_id", "priority AS above", "priority AS below", "true AS has_news")
-    with routes_over(both_ways, pages.select("page_id"), size) as routes:
-        while True:
-            state = checkpoint(routes.advance(state, update, _STEPS_PER_JOB, sends="has_news"))
-            if not state.selectExpr("any(has_news)").first()[0]:
-                return state.where("has_news IS NOT NULL")
+    start = nodes.selectExpr("page_id", "priority AS above", "priority AS below", "true AS has_news")
+    with routes_over(both_ways, nodes.select("page_id"), size) as routes:
+        labels, is_complete = routes.settle(start, update, patience)
+    return labels.where("has_news IS NOT NULL"), is_complete
+
+
+def _label_ends(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``src_label`` and ``dst_label`` from a stored table of nodes and labels; other links drop out."""
+    return links.join(labels.toDF("src", "src_label"), "src").join(labels.toDF("dst", "dst_label"), "dst")
+
+
+def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The distinct links between different leaders."""
+    between_leaders = _label_ends(links, leaders).selectExpr("src_label AS src", "dst_label AS dst")
+    return between_leaders.where("src != dst").distinct()
+
+
+def _cut(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The links whose ends have no group yet and learnt the same pair of priorities."""
+    undecided = labels.where("above != below").selectExpr("page_id", "struct(above, below)")
+    return _label_ends(links, undecided).where("src_label = dst_label").select("src", "dst")
+
+
+def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Replace each node's leader in ``earlier`` with that leader's own in ``later``, where it has one."""
+    onward = later.toDF("leader", "next_leader")
+    return earlier.join(onward, "leader", "left").selectExpr("node", "coalesce(next_leader, leader) AS leader")
+
+
+def _final_leaders(graph: LinkGraph, passes: list[DataFrame]) -> DataFrame:
+    """Every page's leader after all passes. Starting from the last keeps the early joins small."""
+    alone = graph.pages.selectExpr("page_id AS node", "page_id AS leader")
+    return materialize(reduce(_follow, [*reversed(passes), alone]), "members")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.graph.degrees import page_degrees
 from clickloom.operators.graph.links import LinkGraph
-from clickloom.operators.graph.routes import Routes, routes_over
+from clickloom.operators.graph.routes import routes_over
+from clickloom.operators.graph.shortcuts import with_shortcuts
 from clickloom.operators.joins import join_summary
 from clickloom.operators.ordering import POSITION, number_rows
-from clickloom.scratch import checkpoint, materialize
+from clickloom.scratch import materialize
 
-_CLICKS_PER_JOB = 6
+_STAGE_STEPS = (6, 18, math.inf)
 
 
 def entry_pages(graph: LinkGraph, one_in: int = 100) -> DataFrame:
@@ -26,39 +28,28 @@ def entry_pages(graph: LinkGraph, one_in: int = 100) -> DataFrame:
 def click_depths(graph: LinkGraph, entries: DataFrame) -> DataFrame:
     """Each page's fewest clicks from any entry page, and the lowest entry page at that distance.
 
-    Both are null for a page that no entry leads to. The search is breadth-first with no depth limit.
-    Whenever it has found half of the pages that were left, it drops the links into them, so that a
-    long thin tail does not pay for the whole graph at every click.
+    Both are null for a page that no entry leads to. The search is breadth-first and has no depth limit. Most pages
+    are found in the first few clicks, so it runs in stages and drops the links into found pages between them. Only
+    long chains outlast the second stage, and the last one crosses those by shortcuts.
     """
-    frontier = entries.selectExpr("page_id", "0 AS click_count", "page_id AS nearest_entry", "true AS is_frontier")
-    pages, links = graph.pages.select("page_id"), graph.edges_between_pages()
-    settled = []
-    while True:
-        page_count = pages.count()
-        with routes_over(links, pages, page_count + links.count()) as routes:
-            reached, is_finished = _search(routes, frontier, page_count / 2)
-        settled.append(reached.where("NOT is_frontier"))
+    nearest = "min(named_struct('click_count', way.click_count + coalesce(length, 0), 'entry', way.entry))"
+    update = [f"{nearest} AS way", f"coalesce({nearest} < min(if(is_self, way, NULL)), true) AS has_news"]
+    start = "named_struct('click_count', 0, 'entry', page_id) AS way"
+    frontier, found = entries.selectExpr("page_id", start, "true AS has_news"), []
+    pages, links = graph.pages.select("page_id"), graph.edges_between_pages().withColumn("length", F.lit(1))
+    for max_steps in _STAGE_STEPS:
+        if max_steps == math.inf:
+            links = with_shortcuts(links)
+        with routes_over(links, pages, pages.count() + links.count()) as routes:
+            reached, is_finished = routes.settle(frontier, update, max_steps)
+        found.append(reached.where("NOT has_news"))
         if is_finished:
             break
-        frontier = reached.where("is_frontier")
-        pages = materialize(pages.join(settled[-1], "page_id", "left_anti"), "open-pages")
+        frontier = reached.where("has_news")
+        pages = materialize(pages.join(found[-1], "page_id", "left_anti"), "open-pages")
         links = materialize(links.join(reached.selectExpr("page_id AS dst"), "dst", "left_anti"), "open-links")
-    depths = reduce(DataFrame.unionByName, settled)
-    return graph.pages.join(depths, "page_id", "left").select("page_id", "click_count", "nearest_entry")
-
-
-def _search(routes: Routes, reached: DataFrame, enough_pages: float) -> tuple[DataFrame, bool]:
-    """Widen the reached set until its frontier is empty, which finishes the search, or enough has settled."""
-    update = [
-        "min(click_count + int(NOT is_self)) AS click_count",
-        "coalesce(min(if(is_self, nearest_entry, NULL)), min(nearest_entry)) AS nearest_entry",
-        "NOT any(is_self) AS is_frontier",
-    ]
-    while True:
-        reached = checkpoint(routes.advance(reached, update, _CLICKS_PER_JOB, sends="is_frontier"))
-        frontier_size, settled_size = reached.selectExpr("count_if(is_frontier)", "count_if(NOT is_frontier)").first()
-        if frontier_size == 0 or settled_size >= enough_pages:
-            return reached, frontier_size == 0
+    ways = graph.pages.join(reduce(DataFrame.unionByName, found), "page_id", "left")
+    return ways.select("page_id", "way.click_count", F.col("way.entry").alias("nearest_entry"))
 
 
 def approximate_reach(graph: LinkGraph, clicks: int = 3, sketch_bits: int = 10) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from clickloom.scratch import checkpoint
 from clickloom.session import partitions_for, scoped_settings
 
 MIN_LANE_EDGES = 100_000
+STEPS_PER_JOB = 6
 
 
 @dataclass(frozen=True)
@@ -24,7 +27,6 @@ class Routes:
     """
 
     table: DataFrame
-    size: int
     hubs: DataFrame | None
 
     def advance(self, state: DataFrame, update: Sequence[str], steps: int, sends: str = "true") -> DataFrame:
@@ -42,6 +44,17 @@ class Routes:
             state = self.table.join(state.hint("shuffle_hash"), offered).groupBy(receiver).agg(*aggregates)
         return state
 
+    def settle(self, state: DataFrame, update: Sequence[str], max_steps: float = math.inf) -> tuple[DataFrame, bool]:
+        """Advance a state in which only pages with ``has_news`` send, until none has or ``max_steps`` are taken.
+
+        Returns the checkpointed state and whether it came to rest.
+        """
+        for steps in count(STEPS_PER_JOB, STEPS_PER_JOB):
+            state = checkpoint(self.advance(state, update, STEPS_PER_JOB, sends="has_news"))
+            is_at_rest = not state.selectExpr("any(has_news)").first()[0]
+            if is_at_rest or steps >= max_steps:
+                return state, is_at_rest
+
 
 def _with_lanes(rows: DataFrame, hubs: DataFrame, sender: str, lane: str) -> DataFrame:
     """Add the expression ``lane``, which can use the sender's number of ``lanes``."""
@@ -83,7 +96,7 @@ def routes_over(
     with scoped_settings(spark, settings):
         table = checkpoint(table.repartition(partitions, *key)).persist()
         try:
-            yield Routes(table, size, hubs)
+            yield Routes(table, hubs)
         finally:
             table.unpersist()
 

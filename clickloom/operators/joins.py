@@ -45,7 +45,8 @@ def join_in_overlap(
     """An ordinary join that shuffles only the range of ``on[0]``, a non-null number or date, that both sides cover.
 
     Ids and dates grow over time, so new rows overlap little with stored ones. Rows outside the overlap cannot
-    match and bypass the join, and Parquet statistics let the scan of ``table`` skip the rest.
+    match and bypass the join, and Parquet statistics let the scan of ``table`` skip the rest. Both inputs are
+    read more than once, so they should be cheap to scan.
     """
     ranges = [side.agg(F.min(on[0]), F.max(on[0])) for side in (rows, table)]
     lows, highs = zip(*ranges[0].union(ranges[1]).collect())

@@ -2,12 +2,14 @@
 
 import random
 import statistics
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from clickloom.operators.graph import components, corpus, degrees, links, reach, routes
 from clickloom.operators.graph.pagerank import RankWarning, converged_pagerank, pagerank, top_pages
+from clickloom.operators.graph.shortcuts import with_shortcuts
 from clickloom.session import local_frame, scoped_settings
 from tests import brute_force
 from tests.support import assert_rows, graph_of
@@ -83,15 +85,31 @@ def test_traps_of_a_tangled_site(spark):
     assert_rows(components.rank_traps(graph_of(spark, *site)), brute_force.traps(*site))
 
 
+def test_a_large_group_is_contracted_while_a_long_detour_is_still_followed(spark):
+    star = [link for page in range(1, 20) for link in ((0, page), (page, 0))]
+    detour = [*pairwise([3, *range(20, 34), 5])]
+    tail = [*pairwise([25, *range(40, 48), 45])]
+    pages, edges = [*range(34), *range(40, 48)], star + detour + tail
+    assert_rows(components.rank_traps(graph_of(spark, pages, edges), patience=1), brute_force.traps(pages, edges))
+
+
 def test_click_depth_has_no_limit(spark):
     pages, edges = tangled_site()
-    edges += [(0, page) for page in range(1, 25) if page in pages]
+    archive = [*pairwise([48, *range(100, 170), 53])]
+    pages, edges = [*pages, *range(100, 170)], [*edges, *archive, *((later, earlier) for earlier, later in archive)]
     entries = {entry: brute_force.distances(entry, edges) for entry in (3, 7, 51)}
     nearest = [[(found[page], entry) for entry, found in entries.items() if page in found] for page in pages]
     depths = reach.click_depths(graph_of(spark, pages, edges), local_frame(spark, list(zip(entries)), "page_id long"))
     assert_rows(depths, [(page, *min(ways, default=(None, None))) for page, ways in zip(pages, nearest)])
 
 
+def test_shortcuts_span_powers_of_two_and_do_not_pass_through_hubs(spark):
+    chain, hub = [*pairwise(range(20))], [link for page in (31, 32, 33) for link in ((page, 30), (30, page + 10))]
+    given = local_frame(spark, [(*link, 1) for link in chain + hub], "src long, dst long, length int")
+    spans = [(page, page + span, span) for span in (1, 2, 4, 8, 16) for page in range(20 - span)]
+    assert_rows(with_shortcuts(given), spans + [(*link, 1) for link in hub])
+
+
 def test_a_hub_is_spread_over_lanes_and_still_reaches_everyone(spark):
     pages, edges = spark.range(400).toDF("page_id"), spark.range(1, 400).selectExpr("0L AS src", "id AS dst")
     with routes.routes_over(edges, pages, size=100, min_lane_edges=25) as laid_out:
