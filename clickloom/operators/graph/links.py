@@ -75,8 +75,10 @@ def object_manifest(objects: DataFrame, prefix: str = PAGE_PREFIX) -> DataFrame:
 
 def parse_page_files(objects: DataFrame, prefix: str = PAGE_PREFIX) -> DataFrame:
     """Keep the page files, add their ``page_id``, and turn their content into ``targets``."""
+    # Unlike the full test of the name, the test of its prefix reaches the Parquet scan.
     return (
-        objects.withColumn("page_id", page_number(F.col("object_name"), prefix))
+        objects.where(F.col("object_name").startswith(prefix))
+        .withColumn("page_id", page_number(F.col("object_name"), prefix))
         .where("page_id IS NOT NULL")
         .withColumn("targets", href_targets(F.col("content_bytes")))
         .drop("content_bytes", "read_error")

@@ -155,7 +155,8 @@ def top_pages(ranks: DataFrame, how_many: int = 5) -> DataFrame:
     ranks differ in the last ones.
     """
     order = [F.floor(F.log("pagerank") * 1e12).desc(), F.col("page_id")]
-    return ranks.orderBy(*order).limit(how_many).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    best = ranks.orderBy(*order).limit(how_many)
+    return best.withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
 @contextmanager

@@ -39,6 +39,20 @@ def key_set(rows: DataFrame, key: str) -> DataFrame:
     return broadcast_if_small(keys, keys.count())
 
 
+def narrow_to(table: DataFrame, table_key: str, rows: DataFrame, rows_key: str) -> DataFrame:
+    """Drop from a stored table what no row can match, where that spares shuffling the table for a few rows.
+
+    An outer or anti join cannot broadcast its left side, so each small batch would otherwise shuffle all of a large
+    table. Hashes of the keys are broadcast instead; the rare false match is removed by the join that follows.
+    """
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return table
+    wanted = checkpoint(rows.select(F.xxhash64(rows_key).alias("wanted_hash")).distinct())
+    if wanted.count() > MAX_BROADCAST_ROWS:
+        return table
+    return table.join(F.broadcast(wanted), F.xxhash64(table_key) == F.col("wanted_hash"), "left_semi")
+
+
 def join_in_overlap(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: Literal["left", "left_anti"]
 ) -> DataFrame:

@@ -70,7 +70,7 @@ def fit_tree(
         top = _grow_top(examples, features, settings)
         top_nodes = local_frame(rows.sparkSession, [node[: len(NODE_SCHEMA)] for node in top], NODE_SCHEMA.toDDL())
         branches = _grow_branches(TreeModel(features, top_nodes).descend(examples), top, features, settings)
-        return TreeModel(features, materialize(top_nodes.coalesce(1).unionByName(branches), "tree"))
+        return TreeModel(features, materialize(top_nodes.unionByName(branches), "tree"))
     finally:
         examples.unpersist()
 

@@ -47,7 +47,8 @@ FROM hrefs"""
 
 def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the site's page and edge tables, and return the edges."""
-    return LinkStore(spark, new_folder(spark, "links")).build(read_table(spark, data_dir, "site_objects")).edges
+    store = LinkStore(spark, new_folder(spark, "links"))
+    return store.build(read_table(spark, data_dir, "site_objects")).edges
 
 
 LINK_EDGES_SQL = f"""WITH {LINKS}

@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from clickloom.operators.joins import join_in_overlap
+from clickloom.operators.joins import join_in_overlap, narrow_to
 from clickloom.sources import files
 
 LOAD = "load"
@@ -66,14 +66,15 @@ class KeyedTable:
     def insert_missing(self, rows: DataFrame) -> str:
         """Add those of some unique rows whose key is not stored yet. Returns the name of the load.
 
-        Only the dates, or else the range of a numeric key, that the rows share with the table are compared.
+        Stored keys that the rows cannot match, going by their dates or keys, are not shuffled.
         """
         if not any(name.startswith(f"{LOAD}=") for name in files.child_names(self.spark, self.path)):
             return self.append(rows)
         on = [self.date_partition, *self.key] if self.date_partition else list(self.key)
         stored = self.read_with_loads().select(*on)
-        join = DataFrame.join if stored.schema[0].dataType == StringType() else join_in_overlap
-        return self.append(join(rows, stored, on, "left_anti"))
+        if stored.schema[0].dataType == StringType():
+            return self.append(rows.join(narrow_to(stored, on[0], rows, on[0]), on, "left_anti"))
+        return self.append(join_in_overlap(rows, stored, on, "left_anti"))
 
     def register(self, name: str) -> None:
         """Declare the table in the session's catalog if it is absent there, for use from SQL."""

@@ -104,7 +104,7 @@ class PartitionedTable:
         return set(self._state()["partitions"])
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partition values that the rows fall into, as text."""
+        """The partition values that the rows fall into, as text: one per folder that they would be written to."""
         return {value for (value,) in rows.select(self._partition).distinct().collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:

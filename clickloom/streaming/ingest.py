@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from clickloom.functions.http import RESTRICTED_COUNTRIES
 from clickloom.jobs.ingest import RequestOutputs, handled_requests
 from clickloom.jobs.warehouse import Warehouse
+from clickloom.operators.joins import narrow_to
 from clickloom.operators.requests import enrich_requests
 from clickloom.streaming.runner import each_batch, exactly_once, first_copies
 from clickloom.streaming.service import Service
@@ -29,8 +29,10 @@ class RequestIngest(Service):
 
     def writers(self, raw_requests: DataFrame) -> dict[str, DataStreamWriter]:
         requests = first_copies(enrich_requests(raw_requests, self._restricted), "id")
-        classify = partial(handled_requests, objects=self._objects)
-        return {"ingest": each_batch(requests, exactly_once(self.outputs), prepare=classify)}
+        return {"ingest": each_batch(requests, exactly_once(self.outputs), prepare=self._classify)}
+
+    def _classify(self, batch: DataFrame) -> DataFrame:
+        return handled_requests(batch, narrow_to(self._objects, "object_name", batch, "requested_file"))
 
 
 class LogNormalizer(Service):

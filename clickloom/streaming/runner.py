@@ -69,17 +69,25 @@ def each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], object],
     mode: str = "append",
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataStreamWriter:
     """A writer that calls ``handle`` with each prepared batch and its number. After a stop, one can come twice.
 
-    The batch is computed once beforehand, so ``handle`` may read it often or not at all. Spark turns adaptive
-    execution off in stateful streams; both functions get it back, to split hot keys in their joins.
+    The batch is computed exactly once, however often the two functions read it. Spark turns adaptive execution
+    off in stateful streams; both get it back, to split hot keys in their joins.
     """
 
+    def compute(batch: DataFrame) -> DataFrame:
+        if prepare is None:
+            return checkpoint(batch)
+        try:
+            return checkpoint(prepare(batch.persist()))
+        finally:
+            batch.unpersist()
+
     def run(batch: DataFrame, number: int) -> None:
         with scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            handle(checkpoint(prepare(batch)), number)
+            handle(compute(batch), number)
 
     return stream.writeStream.outputMode(mode).foreachBatch(run)
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from clickloom.functions.http import RESTRICTED_COUNTRIES, is_restricted
 from clickloom.jobs.training import check_targets, load_tree, save_tree
+from clickloom.operators.joins import narrow_to
 from clickloom.operators.models.features import INCOME_FEATURES
 from clickloom.operators.models.lookup import lookup_from_counts, predict_country
 from clickloom.operators.models.tree import fit_tree
@@ -49,7 +50,8 @@ class CountryScorer(Service):
         is_suspect = F.col("is_known") & is_restricted("predicted_country", self._restricted) & ~F.col("is_banned")
 
         def score(batch: DataFrame) -> DataFrame:
-            return predict_country(batch, lookup).withColumn("is_suspect", is_suspect)
+            known = narrow_to(lookup, "client_ip", batch, "client_ip").where("NOT is_fallback")
+            return predict_country(batch, known.union(lookup.where("is_fallback"))).withColumn("is_suspect", is_suspect)
 
         requests = enrich_requests(raw_requests, self._restricted).select(
             "id", "client_ip", F.col("country").alias("stated_country"), "is_banned"

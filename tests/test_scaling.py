@@ -66,6 +66,12 @@ def test_joining_only_the_overlap_gives_the_whole_join(spark, stored):
     assert ("Join" in plan_of(joined)) == any(number in stored for number in range(10))
 
 
+@pytest.mark.parametrize(("limit", "kept"), [(100, range(50)), (10, range(45, 50)), (9, range(50))])
+def test_a_large_table_is_narrowed_only_for_few_keys(spark, monkeypatch, limit, kept):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+    assert_rows(joins.narrow_to(spark.range(50), "id", spark.range(45, 55).toDF("key"), "key"), zip(kept))
+
+
 @pytest.mark.parametrize(
     ("name", "unread"),
     [("validate_requests", "content_bytes"), ("failing_files_report", "content_bytes"), ("top_countries", "client_ip")],

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clickloom.cli import main
+from clickloom.operators import joins
 from clickloom.session import scoped_settings
 from clickloom.sources.keyed import KeyedTable
 from clickloom.sources.queues import FolderQueue
@@ -25,6 +26,12 @@ def little_state(spark):
         yield
 
 
+@pytest.fixture
+def large_tables(monkeypatch):
+    """Treat every table of more than three rows as too large to broadcast."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 3)
+
+
 @pytest.fixture
 def inbox(spark, tmp_path):
     return lambda name: Inbox(spark, tmp_path / name, name)
@@ -48,6 +55,7 @@ def logged_text(root):
     return "".join(part.read_text() for part in parts)
 
 
+@pytest.mark.usefixtures("large_tables")
 def test_ingest_writes_each_output_once_despite_a_failure(spark, inbox, root, monkeypatch):
     def append_or_fail(self, rows):
         if self.path.endswith("audit_records"):
@@ -55,7 +63,8 @@ def test_ingest_writes_each_output_once_despite_a_failure(spark, inbox, root, mo
         return append(self, rows)
 
     append, requests = KeyedTable.append, inbox("raw_requests")
-    service = RequestIngest(spark, root, table(spark, "site_objects", [site_object("web/1.html")]))
+    objects = table(spark, "site_objects", [site_object(f"web/{number}.html") for number in range(5)])
+    service = RequestIngest(spark, root, objects)
     denied = request(1, country="Cuba")
     (running,) = service.start(requests.deliver(denied), trigger={"processingTime": "0 seconds"})
     running.processAllAvailable()
@@ -177,6 +186,19 @@ def test_a_restarted_country_scorer_keeps_its_model_and_scores_once(spark, inbox
     assert_rows(scorer.scores.read().drop("client_ip", "stated_country"), expected)
 
 
+@pytest.mark.usefixtures("large_tables")
+def test_small_batches_against_large_address_tables(spark, inbox, root):
+    logs, normalizer = inbox("request_logs"), LogNormalizer(spark, root)
+    first = [log_row(number, client_ip=ip, country=ip) for number, ip in enumerate("abcdee")]
+    normalizer.catch_up(logs.deliver(*first))
+    normalizer.catch_up(logs.deliver(log_row(8, client_ip="b"), log_row(9, client_ip="f", country="f")))
+    assert_rows(normalizer.warehouse.addresses.read(), zip("abcdef", "abcdef"))
+    scorer = CountryScorer(spark, f"{root}/scorer")
+    scorer.fit_once(normalizer.warehouse.facts.read(), normalizer.warehouse.addresses.read())
+    scorer.catch_up(inbox("raw_requests").deliver(request(1, ip="d"), request(2, ip="new")))
+    assert_rows(scorer.scores.read().select("is_known", "predicted_country"), [(True, "d"), (False, "b")])
+
+
 def test_a_restarted_income_scorer_keeps_its_model_and_scores_once(spark, inbox, root):
     logs, scorer = inbox("request_logs"), IncomeScorer(spark, root)
     scorer.fit_once(*training(spark, "Iran", "young"))
