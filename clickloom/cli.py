@@ -19,7 +19,7 @@ from clickloom.operators.timings import SNAPSHOT_INTERVAL
 from clickloom.plans.catalog import all_queries
 from clickloom.session import build_session, scoped_settings
 from clickloom.sources.database import DatabaseTable
-from clickloom.sources.queues import FolderQueue
+from clickloom.sources.queues import open_queue
 from clickloom.sources.site_folder import SMALL_FILE_SETTINGS, read_object_tree, write_object_files
 from clickloom.sources.tables import read_files, watch_files
 from clickloom.sources.versioned import write_snapshot
@@ -78,6 +78,8 @@ def _input(spark: SparkSession, options: Namespace, name: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, options: Namespace, name: str) -> DataFrame:
+    if name == "queue":
+        return open_queue(options.queue).source(spark)
     schema = schemas.INPUT_TABLES[_INPUTS[name]]
     return watch_files(spark, getattr(options, name), schema, _file_format(options, name), options.files_per_batch)
 
@@ -185,8 +187,8 @@ def _stream_ingest(spark: SparkSession, options: Namespace) -> None:
 
 
 def _publish_alerts(spark: SparkSession, options: Namespace) -> None:
-    """Send a message to a folder queue for each arriving request that is denied."""
-    _serve(AlertPublisher(spark, options.output, FolderQueue(options.queue), options.restricted), options, "requests")
+    """Send a message to the queue for each arriving request that is denied."""
+    _serve(AlertPublisher(spark, options.output, open_queue(options.queue), options.restricted), options, "requests")
 
 
 def _service_command(service: type[Service], inputs: list[str]) -> Command:

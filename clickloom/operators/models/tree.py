@@ -81,34 +81,35 @@ def _grow_top(examples: DataFrame, features: FeatureSet, settings: TreeSettings)
     One row per such node is collected. A level has at most ``2 ** depth`` of them per tree, whatever the
     size of the data. Only the examples of those nodes take part in the next level.
     """
+    per_class = examples.groupBy("tree", "label").count()
+    class_count, example_count = per_class.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
+    # The limit is lowered for mid-sized data, to keep several tasks busy.
+    task_rows = min(settings.max_task_rows, max(_ROWS_WORTH_A_TASK, example_count // 4))
     top, active, node_count = [], examples, 1
-    class_count = examples.select("tree", "label").distinct().count()
     for depth in count(1):
         level = _split_nodes(active, node_count * class_count, features, settings).collect()
         top += level
-        if depth == 1:
-            task_rows = _task_rows(sum(root.row_count for root in level), settings)
-        large = [node for node in level if node.child_rows and max(node.child_rows) > task_rows]
-        if not large:
+        parents = [node for node in level if node.child_rows and max(node.child_rows) > task_rows]
+        if not parents:
             return top
-        splits = local_frame(
-            examples.sparkSession,
-            [(node.tree, node.node, node.feature, node.category, node.threshold, node.child_rows) for node in large],
-            "tree int, node long, feature int, category string, threshold double, child_rows array<long>",
-        )
-        active = (
-            active.join(broadcast_if_small(splits, len(large)), NODE_KEY)
-            .withColumn("node", child_node(features))
-            .where(f"child_rows[int(node % 2)] > {task_rows:d}")
-            .select(*examples.columns)
-        )
-        active = checkpoint(active) if depth % _LEVELS_PER_CHECKPOINT == 0 else active
-        node_count = 2 * len(large)
+        active, node_count = _in_large_children(active, parents, features, task_rows), 2 * len(parents)
+        if depth % _LEVELS_PER_CHECKPOINT == 0:
+            active = checkpoint(active)
 
 
-def _task_rows(example_count: int, settings: TreeSettings) -> int:
-    """The node size up to which a task takes over. It is lowered for mid-sized data, to keep several tasks busy."""
-    return min(settings.max_task_rows, max(_ROWS_WORTH_A_TASK, example_count // 4))
+def _in_large_children(examples: DataFrame, parents: list[Row], features: FeatureSet, task_rows: int) -> DataFrame:
+    """Move the parents' examples one level down, and keep those whose new node is still too large for a task."""
+    splits = local_frame(
+        examples.sparkSession,
+        [(node.tree, node.node, node.feature, node.category, node.threshold, node.child_rows) for node in parents],
+        "tree int, node long, feature int, category string, threshold double, child_rows array<long>",
+    )
+    return (
+        examples.join(broadcast_if_small(splits, len(parents)), NODE_KEY)
+        .withColumn("node", child_node(features))
+        .where(f"child_rows[int(node & 1)] > {task_rows:d}")
+        .select(*examples.columns)
+    )
 
 
 def _split_nodes(

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.http import CLIENT_HEADERS, first_header, header_names
+from clickloom.functions.http import CLIENT_HEADERS, header_names
 from clickloom.functions.text import or_blank, trim_space
 from clickloom.functions.times import floor_time, seconds_between
 from clickloom.operators.requests import has_unsupported_method, match_objects, one_per_request
@@ -42,32 +42,13 @@ def flag_defects(requests: DataFrame, objects: DataFrame) -> DataFrame:
 
 def header_quality(raw: DataFrame) -> DataFrame:
     """Per capture date and client header, how many requests have each of :data:`HEADER_DEFECTS`."""
-    headers, names, wanted = F.col("headers"), F.col("header_names"), list(CLIENT_HEADERS.values())
-
-    def defect_bits(header: str) -> Column:
-        sent, trimmed = F.col(f"sent {header}"), F.col(f"trimmed {header}")
-        is_repeated = F.size(names) - F.size(F.array_remove(names, header)) > 1
-        own_values = F.filter(headers["header_value"], lambda _, index: names[index] == header)
-        defects = {
-            "missing": sent.isNull(),
-            "blank": trimmed == "",
-            "padded": trimmed != sent,
-            "repeated": is_repeated,
-            "conflicting": is_repeated & F.exists(own_values, lambda value: trim_space(or_blank(value)) != trimmed),
-        }
-        return sum(F.when(defects[defect], 1 << bit).otherwise(0) for bit, defect in enumerate(HEADER_DEFECTS))
-
-    first_values = {
-        f"sent {name}": F.when(F.array_contains(names, name), first_header(headers, names, name)) for name in wanted
-    }
     # Each header is reduced to a few bits first, so that dropping repeated captures shuffles little.
-    findings = (
-        raw.withColumn("header_names", header_names(headers))
-        .withColumns(first_values)
-        .withColumns({f"trimmed {name}": trim_space(f"sent {name}") for name in wanted})
-        .withColumn("request_date", F.to_date("received_at"))
-        .select("id", "request_date", *(defect_bits(name).alias(name) for name in wanted))
+    findings = raw.select("id", F.to_date("received_at").alias("request_date"), "headers").withColumns(
+        {"names": header_names(F.col("headers")), "names_backwards": F.reverse(header_names(F.col("headers")))}
     )
+    wanted = list(CLIENT_HEADERS.values())
+    for header in wanted:
+        findings = _with_defect_bits(findings, header)
     tallies = [F.sum(F.getbit("bits", F.lit(bit))).alias(defect) for bit, defect in enumerate(HEADER_DEFECTS)]
     return (
         one_per_request(findings)
@@ -77,6 +58,27 @@ def header_quality(raw: DataFrame) -> DataFrame:
     )
 
 
+def _with_defect_bits(requests: DataFrame, header: str) -> DataFrame:
+    """Add a column named after the header that has a bit for each of :data:`HEADER_DEFECTS`."""
+    headers, names, place, sent, trimmed = map(F.col, ("headers", "names", "place", "sent", "trimmed"))
+    is_repeated = (place > 0) & (place + F.array_position("names_backwards", header) <= F.size(names))
+    own_values = F.filter(headers["header_value"], lambda _, index: names[index] == header)
+    defects = {
+        "missing": sent.isNull(),
+        "blank": trimmed == "",
+        "padded": trimmed != sent,
+        "repeated": is_repeated,
+        "conflicting": is_repeated & F.exists(own_values, lambda value: trim_space(or_blank(value)) != trimmed),
+    }
+    bits = sum(F.when(defects[name], 1 << bit).otherwise(0) for bit, name in enumerate(HEADER_DEFECTS))
+    return (
+        requests.withColumn("place", F.array_position(names, header).cast("int"))
+        .withColumn("sent", F.when(place > 0, or_blank(F.get(headers, place - 1)["header_value"])))
+        .withColumn("trimmed", trim_space(sent))
+        .withColumn(header, bits)
+    )
+
+
 def clock_skew(requests: DataFrame) -> DataFrame:
     """Per capture date, how many clients' clocks fall in each band of distance from the server's."""
     skew = F.col("skew")

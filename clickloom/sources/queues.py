@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from typing import Protocol
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,12 @@ class KafkaQueue:
         return from_kafka_records(spark.readStream.load(format="kafka", startingOffsets="earliest", **options))
 
 
+def open_queue(location: str) -> Queue:
+    """The queue at ``kafka://<servers>/<topic>``, or else the folder at that path."""
+    address = urlsplit(location)
+    return KafkaQueue(address.netloc, address.path.strip("/")) if address.scheme == "kafka" else FolderQueue(location)
+
+
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as Kafka records, keyed by their id."""
     return messages.select(F.col("message_id").cast("string").alias("key"), F.col("payload").alias("value"))

@@ -155,6 +155,11 @@ def test_messages_survive_the_shape_of_kafka_records(spark):
     assert_rows(queues.from_kafka_records(records), [(2**62, at(0), b"\xff")])
 
 
+def test_a_queue_is_a_folder_or_a_kafka_topic():
+    assert queues.open_queue("hdfs:///alerts") == queues.FolderQueue("hdfs:///alerts")
+    assert queues.open_queue("kafka://a:9092,b:9092/alerts") == queues.KafkaQueue("a:9092,b:9092", "alerts")
+
+
 def stand_in_session(master, setting):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, default: setting))
