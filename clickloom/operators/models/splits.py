@@ -73,7 +73,10 @@ def random_split(
     shuffled = [F.xxhash64(F.lit(seed), "id"), F.col("id")]
     line = number_rows(rows, [stratify_by, *shuffled] if stratify_by else shuffled)
     total, test_rows = max(line.count, 1), math.ceil(line.count * test_share)
-    is_test = F.expr(f"cast({POSITION} - 1 AS decimal(19)) * {test_rows} % {total} < {test_rows}")
+    # This is index * test_rows modulo total, arranged so that no product can overflow 64 bits.
+    index, period = f"({POSITION} - 1)", test_share.denominator
+    phase = f"({index} div {period} * {period * test_rows % total} + {index} % {period} * {test_rows}) % {total}"
+    is_test = F.expr(phase) < test_rows
     return line.rows.withColumn("is_test", is_test).drop(POSITION, SLICE)
 
 

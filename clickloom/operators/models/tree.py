@@ -116,8 +116,9 @@ def _split_nodes(
     examples: DataFrame, most_node_classes: int, features: FeatureSet, settings: TreeSettings
 ) -> DataFrame:
     """A node row for each node of the examples, with its best legal split and that split's ``child_rows``."""
-    counts = _count_values(examples, features)
-    classes = broadcast_if_small(_class_totals(counts, len(features.columns)), most_node_classes)
+    counts = checkpoint(_count_values(examples, features))
+    classes = _class_totals(counts, len(features.columns))
+    with_totals = counts.join(broadcast_if_small(classes, most_node_classes), [*NODE_KEY, "label"], "left")
     is_legal = f"""
         node < {2**settings.max_depth} AND correct_rows < row_count AND (category IS NOT NULL OR next_number > number)
         AND least(side_rows, row_count - side_rows) >= {settings.min_leaf_rows:d}"""
@@ -129,13 +130,15 @@ def _split_nodes(
         array(left_rows, row_count - left_rows) AS child_rows)"""
     preference = "if(gain IS NULL, NULL, struct(-gain, feature, category, number))"
     summary = [*NODE_KEY, "row_count", "prediction", "correct_rows"]
+    # The class totals are added to the candidates so that a node without any still gets its row.
     return (
-        _sum_sides(counts.join(classes, [*NODE_KEY, "label"], "left"))
+        _sum_sides(with_totals, settings.min_leaf_rows)
         .selectExpr(
             "*",
             f"if({is_legal}, {gain}, NULL) AS gain",
             "if(category IS NULL, side_rows, row_count - side_rows) AS left_rows",
         )
+        .unionByName(classes.select(*summary), allowMissingColumns=True)
         .groupBy(*summary)
         .agg(F.expr(f"min_by({split}, {preference}) AS split"))
         .select(*summary, "split.*")
@@ -169,24 +172,33 @@ def _class_totals(counts: DataFrame, feature_count: int) -> DataFrame:
     )
 
 
-def _sum_sides(counts: DataFrame) -> DataFrame:
-    """Add the three sums for the side of a split that ends at each counted value.
+def _sum_sides(counts: DataFrame, min_leaf_rows: int) -> DataFrame:
+    """The three sums for the side of a split that ends at each counted value.
 
-    That side is one category of a text, or all numbers up to one. Both are a running sum within the category,
-    since a text has no number and a number no category. The windows see counts, not examples.
+    That side is one category of a text, or all numbers up to one. A category's classes are simply added up, and
+    the many categories too rare for a leaf end there. Numbers then take running sums, which leave a category's
+    single row as it is. The windows see counts, not examples.
     """
     side = [*NODE_KEY, "feature", "category"]
+    node_summary = ["row_count", "prediction", "correct_rows", "node_squares"]
     ascending = f"OVER (PARTITION BY {', '.join(side)} ORDER BY number)"
     within_class = f"OVER (PARTITION BY {', '.join(side)}, label ORDER BY number)"
     return (
         counts.repartition(*side)
-        .selectExpr("*", f"sum(double(rows)) {within_class} AS class_so_far")
+        .groupBy(*side, *node_summary, "number", F.expr("if(category IS NULL, label, NULL) AS label"))
+        .agg(
+            F.expr("sum(rows) AS rows"),
+            F.expr("sum(double(rows) * rows) AS own_squares"),
+            F.expr("sum(double(rows) * class_rows) AS own_products"),
+        )
+        .where(f"category IS NULL OR rows >= {min_leaf_rows:d}")
+        .selectExpr("*", f"sum(double(rows)) {within_class} - rows AS lower_rows")
         .selectExpr(
             "*",
             f"lead(number) {ascending} AS next_number",
             f"sum(rows) {ascending} AS side_rows",
-            f"sum(rows * (2 * class_so_far - rows)) {ascending} AS squares",
-            f"sum(double(rows) * class_rows) {ascending} AS products",
+            f"sum(own_squares + 2 * rows * lower_rows) {ascending} AS squares",
+            f"sum(own_products) {ascending} AS products",
         )
     )
 

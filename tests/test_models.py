@@ -68,6 +68,11 @@ def test_too_few_rows_for_two_leaves_give_just_the_root(spark, people):
     assert_rows(stump.predict(rows, "guess").select("guess"), [(root.prediction,)] * 19)
 
 
+def test_texts_that_never_repeat_give_just_the_root(spark):
+    rows = spark.range(50).selectExpr("string(id) AS address", "if(id < 30, 'low', 'high') AS income")
+    assert_rows(fit_tree(rows, ["address"], "income").rules(), [(0, "T", None, None, 50, "low", 30)])
+
+
 @pytest.mark.parametrize("max_broadcast_nodes", [1_000, 0], ids=["broadcast", "joined"])
 def test_loaded_tree_predicts_by_its_rules(spark, model, people, tmp_path, max_broadcast_nodes):
     save_tree(model, str(tmp_path))
