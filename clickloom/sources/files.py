@@ -36,6 +36,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, percent-encoded, so that it means the same to PyArrow in every task."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is missing."""
     file_system, location = _locate(spark, folder)
