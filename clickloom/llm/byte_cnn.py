@@ -1,8 +1,8 @@
 """A small convolutional network over the bytes of a text.
 
 A text is covered by overlapping chunks. Filters slide over the bytes of each chunk and are max-pooled. A hidden
-layer reads the pooled responses and their change since the previous chunk, which shows repetition that no narrow
-filter can see. The mean and maximum of its features over all chunks give one probability.
+layer reads the pooled responses, and how many of them equal the previous chunk's, which shows repetition that no
+narrow filter can see. The mean and maximum of its features over all chunks give one probability.
 """
 
 from __future__ import annotations
@@ -43,11 +43,11 @@ class Training:
     """The size of the network and the length of its training."""
 
     filters: int = 24
-    filter_width: int = 3
+    filter_width: int = 5
     hidden_units: int = 32
     steps: int = 400
     texts_per_class: int = 8
-    learning_rate: float = 0.02
+    learning_rate: float = 0.005
     weight_decay: float = 0.1
     seed: int = 0
 
@@ -81,8 +81,7 @@ def probabilities(network: Network, texts: pa.Array) -> np.ndarray:
         lead_in = min(start, 1)
         piece = slice(start - lead_in, start + _CHUNKS_IN_MEMORY)
         pooled, _ = _convolve_and_pool(network.filters, chunks.symbols(piece))
-        inputs = np.hstack([pooled, np.abs(_changes(pooled, chunks.follows[piece]))])
-        features = _chunk_features(network, inputs[lead_in:])
+        features = _chunk_features(network, _with_sameness(pooled, chunks.follows[piece])[lead_in:])
         owners, firsts = np.unique(chunks.text[piece][lead_in:], return_index=True)
         sums[owners] += np.add.reduceat(features, firsts)
         maxima[owners] = np.maximum(maxima[owners], np.maximum.reduceat(features, firsts))
@@ -114,7 +113,7 @@ def initial_network(training: Training, random: np.random.Generator) -> Network:
     """Random inner weights under an output layer that gives one half for every text."""
     return Network(
         filters=random.normal(0, 0.1, (training.filter_width, _SYMBOLS, training.filters)).astype(np.float32),
-        hidden=random.normal(0, training.filters**-0.5, (2 * training.filters, training.hidden_units)),
+        hidden=random.normal(0, training.filters**-0.5, (training.filters + 1, training.hidden_units)),
         hidden_bias=np.full(training.hidden_units, 0.1),
         output=np.zeros(2 * training.hidden_units),
         output_bias=np.zeros(1),
@@ -126,8 +125,7 @@ def gradient(network: Network, texts: pa.Array, labels: np.ndarray) -> Network:
     chunks = _Chunks(texts)
     symbols, firsts = chunks.symbols(), bounds_of(chunks.per_text)[:-1]
     pooled, peaks = _convolve_and_pool(network.filters, symbols, with_peaks=True)
-    changes = _changes(pooled, chunks.follows)
-    inputs = np.hstack([pooled, np.abs(changes)])
+    inputs = _with_sameness(pooled, chunks.follows)
     features = _chunk_features(network, inputs)
     maxima = np.maximum.reduceat(features, firsts)
     summary = np.hstack([np.add.reduceat(features, firsts) / chunks.per_text[:, None], maxima])
@@ -138,9 +136,7 @@ def gradient(network: Network, texts: pa.Array, labels: np.ndarray) -> Network:
     by_maximum = by_maximum / np.add.reduceat(is_maximum, firsts, dtype=np.int32)
     by_feature = (by_mean / chunks.per_text[:, None])[chunks.text] + is_maximum * by_maximum[chunks.text]
     by_feature *= features > 0
-    by_response, by_change = np.hsplit(by_feature @ network.hidden.T, 2)
-    by_change = by_change * np.sign(changes)
-    by_pooled = (by_response + by_change - np.roll(by_change * chunks.follows, -1, axis=0)).ravel()
+    by_pooled = (by_feature @ network.hidden[:-1].T).ravel()
     width, _, count = network.filters.shape
     column = np.arange(len(peaks))[:, None]
     cells = [symbols[peaks + place, column].astype(np.intp) * count + np.arange(count) for place in range(width)]
@@ -176,9 +172,10 @@ def _convolve_and_pool(
     return pooled, peaks
 
 
-def _changes(pooled: np.ndarray, follows: np.ndarray) -> np.ndarray:
-    """Each chunk's responses less those of the chunk before it in its text, if there is one."""
-    return pooled - np.roll(pooled, 1, axis=0) * follows
+def _with_sameness(pooled: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """Append how many responses equal those of the chunk before in the same text."""
+    same = (pooled == np.roll(pooled, 1, axis=0)) & follows
+    return np.hstack([pooled, same.sum(axis=1, keepdims=True)])
 
 
 def _chunk_features(network: Network, inputs: np.ndarray) -> np.ndarray:
