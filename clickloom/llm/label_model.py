@@ -19,6 +19,8 @@ MAX_RULES = 10
 
 # Where the estimates start. Each also counts as a few observations, which keeps a tiny corpus from extremes.
 _PRIOR_ACCURACY, _PRIOR_GOOD_SHARE, _PRIOR_WEIGHT = 0.8, 0.6, 4.0
+# Rules are never quite independent. Unchecked, the estimate ends up taking one of them for the truth itself.
+_HIGHEST_ACCURACY = 0.99
 _MAX_STEPS, _TOLERANCE = 500, 1e-9
 
 Pattern = tuple[int, ...]
@@ -69,7 +71,7 @@ def _improved(model: LabelModel, counts: Mapping[Pattern, int]) -> LabelModel:
             if vote != ABSTAIN:
                 right[rule] += count * (belief if vote == GOOD else 1 - belief)
                 cast[rule] += count
-    accuracies = tuple(_smoothed(part, whole, _PRIOR_ACCURACY) for part, whole in zip(right, cast))
+    accuracies = tuple(min(_smoothed(*tally, _PRIOR_ACCURACY), _HIGHEST_ACCURACY) for tally in zip(right, cast))
     return LabelModel(_smoothed(good, sum(counts.values()), _PRIOR_GOOD_SHARE), accuracies)
 
 

@@ -41,7 +41,7 @@ class Rule:
 # A rule about one particular defect never votes for a text: lacking that defect is no sign of quality.
 PROSE_RULES = (
     Rule("punctuation", bad="n_non_letters > 0.5 * n_words", good="n_non_letters <= 0.35 * n_words"),
-    Rule("sentences", bad="n_sentences <= 0.3 * n_stops", good="n_sentences >= 0.6 * n_stops"),
+    Rule("sentences", bad="n_sentences <= 0.5 * n_stops", good="n_sentences >= 0.75 * n_stops"),
     Rule("repeated_phrases", bad="n_repeat_words > 0.3 * n_words", good="n_repeat_words <= 0.1 * n_words"),
     Rule("repeated_lines", bad="n_dup_lines > 0.3 * n_lines"),
     Rule("symbols", bad="n_symbols > 0.1 * n_words"),
