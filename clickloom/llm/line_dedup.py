@@ -76,6 +76,11 @@ def _qualifies(run: Column, min_lines: int, min_words: int) -> Column:
     return (F.size(run) >= min_lines) | (words >= min_words)
 
 
+def _longest_extension(min_lines: int) -> int:
+    """Extensions of this many lines overlap, so together they cover any longer run and the blank lines in it."""
+    return max(min_lines, 2)
+
+
 def _winnow(lines: Column, min_lines: int, min_words: int) -> Column:
     """Each selected ``fingerprint`` with the lines ``around`` it, among which it has the index ``anchor``."""
 
@@ -86,8 +91,8 @@ def _winnow(lines: Column, min_lines: int, min_words: int) -> Column:
         return start + lowest.cast("int") - 1
 
     def with_surroundings(place: Column) -> Column:
-        before = F.least(place, F.lit(min_lines - 1))
-        around = F.slice(lines, place - before + 1, before + min_lines)
+        before = F.least(place, F.lit(_longest_extension(min_lines) - 1))
+        around = F.slice(lines, place - before + 1, before + _longest_extension(min_lines))
         return F.struct(lines[place]["hash"].alias("fingerprint"), around.alias("around"), before.alias("anchor"))
 
     selected = F.array_distinct(F.array_compact(F.transform(indices(F.size(lines)), window_minimum)))
@@ -95,15 +100,12 @@ def _winnow(lines: Column, min_lines: int, min_words: int) -> Column:
 
 
 def _extensions(min_lines: int, min_words: int) -> Column:
-    """Every way to extend a fingerprint both ways into a qualifying run of at most ``min_lines`` lines.
-
-    Longer ones are not needed: they are covered by the overlapping extensions of their other fingerprints.
-    """
-    anchor, around, size = F.col("anchor"), F.col("around"), F.size("around")
+    """Every way to extend a fingerprint both ways into a short qualifying run."""
+    anchor, around, size, longest = F.col("anchor"), F.col("around"), F.size("around"), _longest_extension(min_lines)
     runs = [
         F.when((anchor >= left) & (anchor + right < size), F.slice(around, anchor - left + 1, left + right + 1))
-        for left in range(min_lines)
-        for right in range(min_lines - left)
+        for left in range(longest)
+        for right in range(longest - left)
     ]
     return F.transform(
         F.filter(F.array_compact(F.array(*runs)), lambda run: _qualifies(run, min_lines, min_words)),
