@@ -31,7 +31,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
     without a ``conv_id`` form one conversation. Other columns are ignored.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST))
-    section = F.call_function("div", number, F.lit(part_turns)).alias("section")
+    section = F.floor(number / part_turns).alias("section")
     said = [or_empty(name).alias(name) for name in ("role", "text")]
     rows = turns.select("conv_id", section, number.alias("turn"), *said)
     entries = stored_lookup(_entry_states(_in_sections(rows.drop("text")), template), "chat-states")

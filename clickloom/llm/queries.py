@@ -123,9 +123,11 @@ WITH texts AS MATERIALIZED (
         unnest([array_to_string(terms[i + 1:i + 10], ' ') FOR i IN range(greatest(len(terms) - 9, 1))]) AS phrase
     FROM items WHERE len(terms) > 0
 ), runs AS (
-    SELECT number, width, unnest(range(len(terms) - width + 1)) AS start,
-        unnest([array_to_string(terms[i + 1:i + width], ' ') FOR i IN range(len(terms) - width + 1)]) AS phrase
-    FROM texts, (SELECT DISTINCT width FROM windows)
+    SELECT number, width, start, string_agg(term, ' ') OVER (
+        PARTITION BY number, width ORDER BY start ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING
+    ) AS phrase
+    FROM (SELECT number, unnest(range(len(terms))) AS start, unnest(terms) AS term FROM texts),
+        (SELECT DISTINCT width FROM windows)
 ), hits AS (
     SELECT number, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
         string_agg(DISTINCT item, ',' ORDER BY item) AS listed

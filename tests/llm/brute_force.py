@@ -67,15 +67,17 @@ def phrase_spans(text, phrase, slop):
 
 def without_repeated_runs(texts, min_lines, min_words):
     """The texts, taken in order, without every qualifying run of lines that was seen before."""
-    seen, cleaned = set(), []
+    runs, cleaned = {}, []
     for text in texts:
         lines, deleted = (text or "").split("\n"), set()
-        numbers = [number for number, line in enumerate(lines) if words(line)]
-        for start, stop in combinations(range(len(numbers) + 1), 2):
-            run = tuple(lines[number] for number in numbers[start:stop])
-            if run in seen and (len(run) >= min_lines or len(words(" ".join(run))) >= min_words):
-                deleted.update(range(numbers[start], numbers[stop - 1] + 1))
-            seen.add(run)
+        counted = [(number, line, len(words(line))) for number, line in enumerate(lines) if words(line)]
+        for start, (first, _, _) in enumerate(counted):
+            run, run_words = None, 0
+            for run_lines, (last, line, line_words) in enumerate(counted[start:], 1):
+                run_words += line_words
+                if (run, line) in runs and (run_lines >= min_lines or run_words >= min_words):
+                    deleted.update(range(first, last + 1))
+                run = runs.setdefault((run, line), len(runs))
         cleaned.append(text and "\n".join(line for number, line in enumerate(lines) if number not in deleted))
     return cleaned
 
