@@ -1,43 +1,106 @@
-"""Strict JSON parsing.
+"""Strict and faithful reading of JSON objects.
 
-``from_json`` stops reading after the first complete value, so it accepts ``{} and more``. To
-notice such text, the input is parsed as the first element of a two-element array. The second
-element is the input's own digest, which the input cannot forge; it comes out in second place
-only if exactly one well-formed value stands before it.
+Spark's parser accepts text after the first value, rounds numbers, and refuses very long or deep ones. It is
+therefore given only the ordinary case, a short flat object of strings, which a regular expression validates.
+Any other text goes to a small scanner in Python that has no limits and keeps each number as it was written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import re
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import StringType, StructField, StructType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from clickloom.session import send_with_tasks
 
+send_with_tasks(__name__)
 
-def is_json(text: Column) -> Column:
-    """Whether the text is exactly one valid JSON value. Never null."""
-    digest = F.md5(text)
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>", _STRICT)
-    return F.coalesce(F.get(pair, 1) == digest, F.lit(False))
+_SPACE = r"[ \t\n\r]*+"
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_LITERAL = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null"
+_PAIR = f"{_STRING}{_SPACE}:{_SPACE}{_STRING}{_SPACE}"
+_FLAT_OBJECT = rf"\A{_SPACE}\{{{_SPACE}(?:{_PAIR}(?:,{_SPACE}{_PAIR})*+)?\}}{_SPACE}\z"
+_TOKEN = re.compile(rf"(?P<string>{_STRING})|(?P<literal>{_LITERAL})|[^ \t\n\r]")
+# Spark's parser refuses longer keys.
+_LONGEST_ORDINARY_BYTES = 50_000
 
+_PARSED = "kind string, members array<struct<text: string, is_string: boolean>>"
+_MEMBER = pa.struct([("text", pa.string()), ("is_string", pa.bool_())])
 
-def opens_object(text: Column) -> Column:
-    """Whether the first character that is not JSON white space is ``{``."""
-    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
 
+def parse_members(text: Column, keys: Sequence[str]) -> Column:
+    """A struct of the text's ``kind`` (``object``, ``other``, or null if it is no valid JSON) and its ``members``.
 
-def object_fields(text: Column, keys: Sequence[str]) -> Column:
-    """A struct of the given top-level keys: strings unescaped, other values as compact JSON.
-
-    Key case matters and the last of repeated keys wins. Missing keys and JSON nulls give null.
+    For an object there is a member for each of the keys, null if the key is missing. Its ``text`` is the unescaped
+    string (``is_string``), null for JSON null, or else compact JSON. Key case matters and the last of repeated keys
+    wins. The text must be valid UTF-8 or null.
     """
-    return F.from_json(text, StructType([StructField(key, StringType()) for key in keys]), _STRICT)
+
+    @F.arrow_udf(_PARSED)
+    def scan_unusual_json(texts: pa.Array) -> pa.Array:
+        rows = [None if each is None else _scan(each, keys) for each in texts.to_pylist()]
+        return pa.array(rows, pa.struct([("kind", pa.string()), ("members", pa.list_(_MEMBER))]))
+
+    def as_members(fields: Column) -> Column:
+        strings = [F.struct(fields[key].alias("text"), F.lit(True).alias("is_string")) for key in keys]
+        members = F.array(*(F.when(member["text"].isNotNull(), member) for member in strings))
+        return F.struct(F.lit("object").alias("kind"), members.alias("members"))
+
+    is_ordinary = (F.octet_length(text) <= _LONGEST_ORDINARY_BYTES) & text.rlike(_FLAT_OBJECT)
+    fields = F.from_json(text, StructType([StructField(key, StringType()) for key in keys]))
+    # Python is handed a null in place of each ordinary text.
+    scanned = scan_unusual_json(F.when(~is_ordinary, text))
+    return F.when(is_ordinary, F.transform(F.array(fields), as_members)[0]).otherwise(scanned)
+
+
+def _scan(text: str, keys: Sequence[str]) -> dict[str, object]:
+    values: dict[str, list[str]] = {}
+    value: list[str] = []
+    try:
+        for token, depth, is_key in _tokens(text):
+            if depth == 1 and is_key:
+                value = values[json.loads(token)] = []
+            elif depth > 1 or (depth == 1 and token not in ",:"):
+                value.append(token)
+    except ValueError:
+        return {"kind": None}
+    if not text.lstrip().startswith("{"):
+        return {"kind": "other"}
+    return {"kind": "object", "members": [_member(values[key]) if key in values else None for key in keys]}
+
+
+def _member(tokens: list[str]) -> dict[str, object]:
+    is_string = tokens[0].startswith('"')
+    compact = (json.dumps(json.loads(token), ensure_ascii=False) if token[0] == '"' else token for token in tokens)
+    text = json.loads(tokens[0]) if is_string else "".join(compact)
+    # An escaped half of a surrogate pair has no UTF-8 form; it becomes a question mark, as it does in Spark.
+    return {"text": None if tokens == ["null"] else text.encode(errors="replace").decode(), "is_string": is_string}
 
 
-def string_field(text: Column, key: str) -> Column:
-    """The top-level value under ``key`` if it is a JSON string, else null."""
-    value = F.from_json(text, StructType([StructField(key, VariantType())]), _STRICT)[key]
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def _tokens(text: str) -> Iterator[tuple[str, int, bool]]:
+    """Each token, the brackets open around it, and whether it is a key. Raises ValueError unless they are one value."""
+    any_value = {"string", "literal", "[", "{"}
+    closers: list[str] = []
+    allowed, is_key = any_value, False
+    for match in _TOKEN.finditer(text):
+        token = match[0]
+        if (match.lastgroup or token) not in allowed:
+            raise ValueError(f"Unexpected text at {match.start()}.")
+        if token in ("]", "}"):
+            closers.pop()
+            is_key = False
+        yield token, len(closers), is_key
+        if token in ("[", "{"):
+            closers.append("]" if token == "[" else "}")
+        if token in ("[", "{", ",", ":"):
+            is_key = token != ":" and closers[-1] == "}"
+            allowed = ({"string"} if is_key else any_value) | ({closers[-1]} if token in "[{" else set())
+        else:
+            allowed, is_key = {":"} if is_key else {",", closers[-1]} if closers else set(), False
+    if allowed:
+        raise ValueError("The text ends too early.")

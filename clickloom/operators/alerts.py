@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,52 +35,38 @@ def encode_alerts(requests: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def _payload_text() -> Column:
-    return F.col("payload").cast("string")
-
-
-def _outcome() -> Column:
-    text = _payload_text()
-    return (
-        F.when(~F.is_valid_utf8(text), "bad_utf8")
-        .when(~json_text.is_json(text), "bad_json")
-        .when(~json_text.opens_object(text), "not_object")
-        .otherwise("ok")
-    )
-
-
-def gives_no_line() -> Column:
-    """Whether a message is valid JSON but no object. Ordinary payloads are passed without being parsed."""
-    return F.when(json_text.opens_object(_payload_text()), False).otherwise(_outcome() == "not_object")
+def _parsed_payload(keys: Sequence[str]) -> Column:
+    return json_text.parse_members(F.try_validate_utf8(F.col("payload").cast("string")), keys)
 
 
 def decode_alerts(messages: DataFrame) -> DataFrame:
     """Add each message's ``outcome`` and its four fields. No payload can make this fail.
 
     The outcome is ``ok``, ``bad_utf8``, ``bad_json`` or ``not_object``. A field is ``?`` if its key is
-    missing or the payload is unreadable, and null if it is JSON null or the payload is no object.
+    missing or the payload is unreadable, and null if it is JSON null or the payload is no object. Any
+    other value that is no string becomes compact JSON, with its numbers exactly as they were written.
     """
-    text, outcome = _payload_text(), F.col("outcome")
+    kind = F.col("parsed.kind")
+    outcome = (
+        F.when(kind == "object", "ok")
+        .when(kind == "other", "not_object")
+        .when(~F.is_valid_utf8(F.col("payload").cast("string")), "bad_utf8")
+        .otherwise("bad_json")
+    )
 
-    def field(key: str) -> Column:
-        # The keys are listed only for the rare null, to tell a JSON null from a missing key.
-        unless_present = F.when(~F.array_contains(F.json_object_keys(text), key), UNKNOWN)
-        readable = F.coalesce(F.col("fields")[key], unless_present)
-        return F.when(outcome == "ok", readable).when(outcome != "not_object", UNKNOWN)
+    def field(member: Column) -> Column:
+        return F.when(member.isNotNull(), member["text"]).when(~kind.eqNullSafe("other"), UNKNOWN)
 
-    return (
-        messages.withColumn("outcome", _outcome())
-        .withColumn("fields", F.when(outcome == "ok", json_text.object_fields(text, list(PAYLOAD_KEYS.values()))))
-        .withColumns({column: field(key) for column, key in PAYLOAD_KEYS.items()})
-        .drop("fields")
-    )
+    fields = {column: field(F.col("parsed.members")[place]) for place, column in enumerate(PAYLOAD_KEYS)}
+    parsed = messages.withColumn("parsed", _parsed_payload(list(PAYLOAD_KEYS.values())))
+    return parsed.withColumns({"outcome": outcome} | fields).drop("parsed")
 
 
 def with_string_fields(messages: DataFrame, *keys: str) -> DataFrame:
     """Add a column per payload key, for grouping: its value if that is a JSON string, else ``?``."""
-    readable = F.when(F.col("outcome") == "ok", _payload_text())
-    fields = {key: F.coalesce(json_text.string_field(readable, key), F.lit(UNKNOWN)) for key in keys}
-    return messages.withColumn("outcome", _outcome()).withColumns(fields).drop("outcome")
+    members = {key: F.col("parsed.members")[place] for place, key in enumerate(keys)}
+    fields = {key: F.when(member["is_string"], member["text"]).otherwise(UNKNOWN) for key, member in members.items()}
+    return messages.withColumn("parsed", _parsed_payload(keys)).withColumns(fields).drop("parsed")
 
 
 def format_alerts(decoded: DataFrame) -> DataFrame:

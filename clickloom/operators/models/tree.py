@@ -19,7 +19,6 @@ from dataclasses import dataclass
 from itertools import count
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -30,10 +29,9 @@ from clickloom.operators.models.features import FeatureSet
 from clickloom.operators.models.subtree import grow_branch
 from clickloom.operators.models.tree_model import NODE_KEY, NODE_SCHEMA, TreeModel, at_root, child_node, input_names
 from clickloom.scratch import checkpoint, materialize
-from clickloom.session import local_frame
+from clickloom.session import local_frame, send_with_tasks
 
-# The branch finisher travels with its tasks, so workers need no copy of this package.
-cloudpickle.register_pickle_by_value(subtree)
+send_with_tasks(subtree.__name__)
 
 _LEVELS_PER_CHECKPOINT = 3
 _ROWS_WORTH_A_TASK = 100_000

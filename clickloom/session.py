@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -84,6 +85,11 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     return [future.result() for future in futures]
 
 
+def send_with_tasks(module_name: str) -> None:
+    """Send a module's code along with the tasks that use it, so that executors need no copy of the library."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def local_frame(spark: SparkSession, rows: Sequence[Sequence[object]], columns: str) -> DataFrame:
     """A few computed rows as a DataFrame. Going through Arrow spares it a job on Python workers."""
     schema = StructType.fromDDL(columns)

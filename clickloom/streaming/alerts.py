@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickloom import schemas
 from clickloom.functions.http import RESTRICTED_COUNTRIES
-from clickloom.operators.alerts import decode_alerts, encode_alerts, format_alerts, gives_no_line
+from clickloom.operators.alerts import decode_alerts, encode_alerts, format_alerts
 from clickloom.operators.requests import enrich_requests
 from clickloom.sources.queues import Queue
 from clickloom.streaming.runner import first_copies
 from clickloom.streaming.service import Service
 
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 class AlertPublisher(Service):
     """Sends one message to the queue for each denied request, however often that was captured."""
@@ -34,24 +37,36 @@ class AlertPublisher(Service):
 class AlertSubscriber(Service):
     """Appends a line to the UTF-8 text ``log`` for every delivery from the queue.
 
-    A line carries no id and can hold line breaks, so ``entries`` keeps the same lines with their message's
-    id for querying. Messages that give no line go to ``rejects``. All three are Spark file sinks, which
-    commit each batch exactly once.
+    A line carries no id and can hold line breaks, so ``entries`` keeps the same lines as JSON with their message's
+    id for querying. Messages that give no line go to ``rejects``. The three are the folders ``outputs/kind=<name>``
+    of one Spark file sink, so a payload is decoded once and a batch is committed to all of them together.
     """
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        entries = format_alerts(decode_alerts(messages.where(~gives_no_line()))).select("message_id", "line")
-        sinks = {
-            "log": entries.select("line").writeStream.format("text"),
-            "entries": entries.writeStream.format("parquet"),
-            "rejects": messages.where(gives_no_line()).writeStream.format("parquet"),
-        }
-        return {name: sink.option("path", f"{self.root}/{name}") for name, sink in sinks.items()}
+        def output(kind: str, text: Column) -> Column:
+            return F.struct(F.lit(kind).alias("kind"), text.alias("value"))
+
+        logged = F.array(output("log", F.col("line")), output("entries", F.to_json(F.struct("message_id", "line"))))
+        rejected = F.array(output("rejects", F.to_json(F.struct(*schemas.ALERT_MESSAGES.names), _EXACT_TIMES)))
+        rows = format_alerts(decode_alerts(messages)).select(F.inline(F.nvl2("line", logged, rejected)))
+        return {"log": rows.writeStream.format("text").partitionBy("kind").option("path", f"{self.root}/outputs")}
+
+    def log(self) -> DataFrame:
+        """The committed text log, cut at line feeds."""
+        return self._read("log")
 
     def entries(self) -> DataFrame:
         """The ``message_id`` and ``line`` of everything logged so far."""
-        return self.spark.read.schema("message_id long, line string").parquet(f"{self.root}/entries")
+        return self._read_json("entries", "message_id long, line string")
 
     def rejects(self) -> DataFrame:
         """The deliveries that gave no line."""
-        return self.spark.read.schema(schemas.ALERT_MESSAGES).parquet(f"{self.root}/rejects")
+        return self._read_json("rejects", schemas.ALERT_MESSAGES.simpleString())
+
+    def _read(self, kind: str) -> DataFrame:
+        # Only the sink's root knows which files are committed. While it is empty, it has no partition column.
+        outputs = self.spark.read.schema("value string").text(f"{self.root}/outputs", lineSep="\n")
+        return outputs.where(F.col("kind") == kind if "kind" in outputs.columns else F.lit(False)).select("value")
+
+    def _read_json(self, kind: str, columns: str) -> DataFrame:
+        return self._read(kind).select(F.inline(F.array(F.from_json("value", columns, _EXACT_TIMES))))

@@ -77,10 +77,16 @@ def test_json_must_be_exactly_one_strict_value(spark):
     # The damaged texts are made up for this test.
     invalid = ["", " ", "{", "{} x", "{}{}", "1,2", '1,"x"]']
     invalid += ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '"\t"']
-    check(spark, json_text.is_json, dict.fromkeys(valid, True) | dict.fromkeys(invalid, False))
+    expected = dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
+    check(spark, lambda payload: json_text.parse_members(payload, ["a"])["kind"].isNotNull(), expected)
 
 
 def test_string_field_takes_only_strings_and_the_last_key(spark):
     strings = {'{"a": 1, "a": "1"}': "1", '{"\\u0061": "\\n"}': "\n", '{"b": {"c": 1, "c": 2}, "a": ""}': ""}
     others = dict.fromkeys(['{"a": "1", "a": 1}', '{"A": "x"}', '{"a": null}', '{"b": {"a": "x"}}', '{"a": ["x"]}'])
-    check(spark, lambda payload: json_text.string_field(payload, "a"), strings | others)
+
+    def string_field(payload):
+        member = json_text.parse_members(payload, ["a"])["members"][0]
+        return F.when(member["is_string"], member["text"])
+
+    check(spark, string_field, strings | others)

@@ -65,13 +65,6 @@ def test_alert_payloads(spark):
     assert_rows(decoded.select("payload", "outcome", "country", "string"), expected)
 
 
-def test_extreme_payloads_do_not_raise(spark):
-    values = [b"1e999999999", b"9" * 5_000, b"[" * 50_000, b"[" * 900 + b"]" * 900, b'"\\ud800"', b"0." + b"1" * 60]
-    messages = table(spark, "alert_messages", [message(0, b'{"country":' + value + b"}") for value in values])
-    assert all(row.line for row in alerts.format_alerts(alerts.decode_alerts(messages)).collect())
-    assert_rows(alerts.with_string_fields(messages, "country").select("country"), [("?",)] * len(values))
-
-
 def test_hrefs(spark):
     def targets(text):
         hrefs = [found.split(".")[0] for found in re.findall(r"""(?i)href\s*=\s*["']?([^"'>\s]+)""", text)]

@@ -84,8 +84,8 @@ def test_log_lines_of_good_and_bad_payloads(spark):
     }
     messages = table(spark, "alert_messages", [message(0, payload) for payload in cases])
     lines = alerts.format_alerts(alerts.decode_alerts(messages))
-    expected = [(payload, outcome, line, line is None) for payload, (outcome, line) in cases.items()]
-    assert_rows(lines.select("payload", "outcome", "line", alerts.gives_no_line()), expected)
+    expected = [(payload, outcome, line) for payload, (outcome, line) in cases.items()]
+    assert_rows(lines.select("payload", "outcome", "line"), expected)
 
 
 def test_a_rate_of_exactly_twice_the_baseline_is_no_spike(spark):
