@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,10 @@ from clickloom.operators.graph.pagerank import STOP_THRESHOLD
 from clickloom.operators.models.splits import SEED
 from clickloom.operators.timings import SNAPSHOT_INTERVAL
 from clickloom.plans.catalog import all_queries
-from clickloom.session import build_session, scoped_settings
-from clickloom.sources.database import DatabaseTable
+from clickloom.session import build_session
+from clickloom.sources.database import CONNECTIONS, DatabaseTable
 from clickloom.sources.queues import open_queue
-from clickloom.sources.site_folder import SMALL_FILE_SETTINGS, read_object_tree, write_object_files
+from clickloom.sources.site_folder import list_object_tree, read_object_tree, write_object_files
 from clickloom.sources.tables import read_files, watch_files
 from clickloom.sources.versioned import write_snapshot
 from clickloom.streaming import monitors
@@ -73,10 +74,15 @@ def _input(spark: SparkSession, options: Namespace, name: str) -> DataFrame:
     location, schema = getattr(options, name), schemas.INPUT_TABLES[_INPUTS[name]]
     if location.startswith("jdbc:"):
         url, _, table = location.partition("#")
-        return DatabaseTable(spark, url, table or _INPUTS[name], schema, key=schema.names[0]).read()
+        return DatabaseTable(spark, url, table or _INPUTS[name], schema, schema.names[0], options.connections).read()
     return read_files(spark, location, schema, _file_format(options, name))
 
 
+def _store(spark: SparkSession, options: Namespace) -> DataFrame:
+    """The objects that requests are looked up in: a table of them, or the files of a folder tree."""
+    return list_object_tree(spark, options.site) if options.site else _input(spark, options, "objects")
+
+
 def _stream(spark: SparkSession, options: Namespace, name: str) -> DataFrame:
     if name == "queue":
         return open_queue(options.queue).source(spark)
@@ -104,8 +110,7 @@ def _generate(spark: SparkSession, options: Namespace) -> None:
 
 def _manifest(spark: SparkSession, options: Namespace) -> None:
     """List the files of a folder tree with size and encoding, and say which of them are pages."""
-    with scoped_settings(spark, SMALL_FILE_SETTINGS):
-        write_snapshot(links.object_manifest(read_object_tree(spark, options.root)), options.output)
+    write_snapshot(links.object_manifest(read_object_tree(spark, options.root)), options.output)
 
 
 def _links(spark: SparkSession, options: Namespace) -> None:
@@ -128,7 +133,7 @@ def _rank(spark: SparkSession, options: Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Write the request log, error log, audit records and alerts for captured requests."""
-    raw, objects = _input(spark, options, "requests"), _input(spark, options, "objects")
+    raw, objects = _input(spark, options, "requests"), _store(spark, options)
     ingest.ingest_requests(raw, objects, options.output, options.restricted)
 
 
@@ -155,13 +160,13 @@ def _normalize(spark: SparkSession, options: Namespace) -> None:
 
 def _capture(spark: SparkSession, options: Namespace) -> None:
     """Ingest captured requests and load them into the normalized tables, all below one folder."""
-    raw, objects = _input(spark, options, "requests"), _input(spark, options, "objects")
+    raw, objects = _input(spark, options, "requests"), _store(spark, options)
     warehouse.load_captured_requests(raw, objects, options.output, warehouse.Warehouse(spark, options.output))
 
 
 def _transfer(spark: SparkSession, options: Namespace) -> None:
     """Copy a request log into a table of a relational database."""
-    table = DatabaseTable(spark, options.url, options.table, schemas.REQUEST_LOGS)
+    table = DatabaseTable(spark, options.url, options.table, schemas.REQUEST_LOGS, connections=options.connections)
     table.create().insert_missing(_input(spark, options, "log"))
 
 
@@ -182,8 +187,8 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 def _stream_ingest(spark: SparkSession, options: Namespace) -> None:
     """Like ingest, for request files as they arrive."""
-    service = RequestIngest(spark, options.output, _input(spark, options, "objects"), options.restricted)
-    _serve(service, options, "requests")
+    objects = partial(_store, spark, options) if options.follow_uploads else _store(spark, options)
+    _serve(RequestIngest(spark, options.output, objects, options.restricted), options, "requests")
 
 
 def _publish_alerts(spark: SparkSession, options: Namespace) -> None:
@@ -206,6 +211,7 @@ def _scorer_command(service: type[CountryScorer | IncomeScorer], stream: str) ->
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="clickloom", description="Web analytics on PySpark.")
+    parser.add_argument("--connections", type=int, default=CONNECTIONS, help="most connections to a database at once")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command, *inputs: str, about: object = None, writes: bool = True) -> ArgumentParser:
@@ -242,17 +248,18 @@ def _parser() -> ArgumentParser:
     update.add_argument("--objects", help="file or folder of site_objects rows")
     update.add_argument("--changes", help="file or folder of site_changes rows")
 
-    for denying in (
-        add("ingest", _ingest, "requests", "objects"),
-        add_stream("stream-ingest", _stream_ingest, "requests", "objects"),
-        add_stream("publish-alerts", _publish_alerts, "requests", "queue"),
-    ):
+    ingesting, streaming = add("ingest", _ingest, "requests"), add_stream("stream-ingest", _stream_ingest, "requests")
+    streaming.add_argument("--follow-uploads", action="store_true", help="list the store anew for every batch")
+    for classifying in (ingesting, streaming, add("capture", _capture, "requests")):
+        store = classifying.add_mutually_exclusive_group(required=True)
+        store.add_argument("--objects", help="file or folder of site_objects rows")
+        store.add_argument("--site", help="folder that the site is served from")
+    for denying in (ingesting, streaming, add_stream("publish-alerts", _publish_alerts, "requests", "queue")):
         denying.add_argument("--restricted", nargs="*", default=RESTRICTED_COUNTRIES, metavar="COUNTRY")
     add("report", _report, "log", writes=False)
     add("timings", _timings, "timings").add_argument("--interval", type=int, default=SNAPSHOT_INTERVAL)
     add("summarize", _summarize, "log")
     add("normalize", _normalize, "log")
-    add("capture", _capture, "requests", "objects")
     transfer = add("transfer", _transfer, "log", writes=False)
     transfer.add_argument("--url", required=True, help="JDBC URL of the database")
     transfer.add_argument("--table", default="request_logs")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from clickloom.jobs.ingest import ingest_requests
 from clickloom.operators.normalize import first_countries, flat_facts, load_outcomes
 from clickloom.scratch import materialize
 from clickloom.session import run_together
-from clickloom.sources.keyed import LOAD, KeyedTable
+from clickloom.sources.keyed import LOAD, KeyedTable, SoleWriter
 
 
 class Warehouse:
@@ -28,16 +29,19 @@ class Warehouse:
         self.orphans = KeyedTable(spark, f"{root}/orphan_facts", schemas.REQUEST_FACTS, ("id",)).create()
 
     def adopt(self, addresses: DataFrame, facts: DataFrame) -> list[str]:
-        """Take over tables that are already normalized. Returns the names of the two loads."""
-        return run_together(
+        """Take over tables that are already normalized. Returns the names of the loads that this made."""
+        loads = run_together(
             self._spark, lambda: self.addresses.insert_missing(addresses), lambda: self.facts.insert_missing(facts)
         )
+        return [load for load in loads if load]
 
     def load(self, logs: DataFrame) -> None:
         """Add a log's new addresses and then its new facts, so that no fact is ever without its address."""
-        facts = flat_facts(logs)
-        self.addresses.insert_missing(first_countries(facts))
-        self.facts.insert_missing(facts)
+        _load(logs, self.addresses, self.facts)
+
+    def loader(self) -> Callable[[DataFrame], None]:
+        """:meth:`load` for the many batches of a stream, without listing the tables for each."""
+        return partial(_load, addresses=SoleWriter(self.addresses), facts=SoleWriter(self.facts))
 
     def load_known_addresses(self, logs: DataFrame) -> DataFrame:
         """Add only the facts whose address is stored, and set the others aside as ``orphans``.
@@ -68,6 +72,12 @@ class Warehouse:
         return summary.fillna(0, ["stored_facts", "added_facts"])
 
 
+def _load(logs: DataFrame, addresses: KeyedTable | SoleWriter, facts: KeyedTable | SoleWriter) -> None:
+    flat = flat_facts(logs)
+    addresses.insert_missing(first_countries(flat))
+    facts.insert_missing(flat)
+
+
 def mark_new(table: KeyedTable, earlier_loads: Collection[str]) -> DataFrame:
     """The table's rows with ``is_new``, which is true unless one of ``earlier_loads`` added the row."""
     return table.read_with_loads().select(*table.schema.names, (~F.col(LOAD).isin(list(earlier_loads))).alias("is_new"))

@@ -12,6 +12,8 @@ from clickloom.scratch import checkpoint
 
 MAX_BROADCAST_ROWS = 2**21
 
+_MOST_LISTED_KEYS = 200
+
 
 def hide_partitioning(rows: DataFrame, *keys: str) -> DataFrame:
     """The same rows, but the planner no longer knows that they are partitioned by the keys.
@@ -39,13 +41,14 @@ def key_set(rows: DataFrame, key: str) -> DataFrame:
     return broadcast_if_small(keys, keys.count())
 
 
-def narrow_to(table: DataFrame, table_key: str, rows: DataFrame, rows_key: str) -> DataFrame:
+def narrow_to(table: DataFrame, table_key: str, rows: DataFrame, rows_key: str, table_rows: int) -> DataFrame:
     """Drop from a stored table what no row can match, where that spares shuffling the table for a few rows.
 
     An outer or anti join cannot broadcast its left side, so each small batch would otherwise shuffle all of a large
     table. Hashes of the keys are broadcast instead; the rare false match is removed by the join that follows.
+    ``table_rows`` is the table's row count, which a service need take only once.
     """
-    if table.count() <= MAX_BROADCAST_ROWS:
+    if table_rows <= MAX_BROADCAST_ROWS:
         return table
     wanted = checkpoint(rows.select(F.xxhash64(rows_key).alias("wanted_hash")).distinct())
     if wanted.count() > MAX_BROADCAST_ROWS:
@@ -53,6 +56,17 @@ def narrow_to(table: DataFrame, table_key: str, rows: DataFrame, rows_key: str)
     return table.join(F.broadcast(wanted), F.xxhash64(table_key) == F.col("wanted_hash"), "left_semi")
 
 
+def pruned_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """A stored table with a filter that lets its scan skip files without any of the rows' keys.
+
+    A few keys are listed, and more are covered by their range. The join that follows removes the rest.
+    """
+    keys = [value for (value,) in rows.select(key).take(_MOST_LISTED_KEYS + 1)]
+    if len(keys) <= _MOST_LISTED_KEYS:
+        return table.where(F.col(key).isin(keys))
+    return table.where(F.col(key).between(*rows.agg(F.min(key), F.max(key)).first()))
+
+
 def join_in_overlap(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: Literal["left", "left_anti"]
 ) -> DataFrame:

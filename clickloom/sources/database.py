@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -17,13 +18,15 @@ from clickloom.scratch import checkpoint, new_folder
 from clickloom.sources import files
 
 URL_SETTING = "spark.clickloom.database.url"
+CONNECTIONS = 8
 
 _COLUMN_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "boolean": "BOOLEAN", "double": "DOUBLE PRECISION"}
-# The types for unlimited text, exactly compared text keys and zone-less times, by the database in the URL.
+# The types for unlimited text and zone-less times, by the database in the URL.
 _DIALECT_TYPES = {
-    "derby": {"string": "CLOB", "text key": "VARCHAR(768)", "timestamp_ntz": "VARCHAR(26)"},
-    "mysql": {"string": "LONGTEXT", "text key": "VARCHAR(768) COLLATE utf8mb4_bin", "timestamp_ntz": "DATETIME(6)"},
+    "derby": {"string": "CLOB", "timestamp_ntz": "VARCHAR(26)"},
+    "mysql": {"string": "LONGTEXT", "timestamp_ntz": "DATETIME(6)"},
 }
+_KEY_DIGEST = "key_sha256"
 _WRITE_ATTEMPTS = 3
 
 _log = logging.getLogger(__name__)
@@ -50,6 +53,8 @@ class DatabaseTable:
 
     Times travel as text. JDBC timestamps pass through the JVM's time zone, which would move those that
     fall into a daylight-saving change. So does Derby's TIMESTAMP type, so there they stay text.
+
+    Databases index only short texts, so a table with a text key gets that key's SHA-256 as its primary key.
     """
 
     spark: SparkSession
@@ -57,18 +62,21 @@ class DatabaseTable:
     name: str
     schema: StructType
     key: str = "id"
-    connections: int = 8
+    connections: int = CONNECTIONS
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def __post_init__(self) -> None:
+        if self.connections < 1:
+            raise ValueError("A database table needs at least one connection.")
+
     def create(self) -> DatabaseTable:
         """Create the table if it is absent."""
-        dialect = self.url.split(":")[1]
-        if dialect not in _DIALECT_TYPES:
-            raise ValueError(f"Unsupported database '{dialect}'; choose from {sorted(_DIALECT_TYPES)}.")
-        types = _COLUMN_TYPES | _DIALECT_TYPES[dialect]
-        declared = {column.name: types[column.dataType.simpleString()] for column in self.schema}
+        if self._dialect not in _DIALECT_TYPES:
+            raise ValueError(f"Unsupported database '{self._dialect}'; choose from {sorted(_DIALECT_TYPES)}.")
+        types = _COLUMN_TYPES | _DIALECT_TYPES[self._dialect]
+        declared, primary = {column.name: types[column.dataType.simpleString()] for column in self.schema}, self.key
         if self._has_text_key():
-            declared[self.key] = types["text key"]
+            declared[_KEY_DIGEST], primary = "CHAR(64)", _KEY_DIGEST
         columns = ", ".join(f"{name} {column_type}" for name, column_type in declared.items())
         with self._connect() as connection:
             catalog = connection.getMetaData()
@@ -76,7 +84,7 @@ class DatabaseTable:
             with closing(catalog.getTables(connection.getCatalog(), None, stored_name, None)) as matches:
                 is_present = matches.next()
             if not is_present:
-                connection.createStatement().execute(f"CREATE TABLE {self.name} ({columns}, PRIMARY KEY ({self.key}))")
+                connection.createStatement().execute(f"CREATE TABLE {self.name} ({columns}, PRIMARY KEY ({primary}))")
         return self
 
     def read(self) -> DataFrame:
@@ -90,8 +98,11 @@ class DatabaseTable:
         Each task commits once. If its executor is lost just after that, its retry runs into the primary
         key and fails the write, which then starts again from what is still missing.
         """
-        within = F.col(self.key).between(*rows.agg(F.min(self.key), F.max(self.key)).first())
         outgoing = rows.select(*(_to_send(column) for column in self.schema))
+        if self._has_text_key():
+            outgoing, within = outgoing.withColumn(_KEY_DIGEST, F.sha2(self.key, 256)), F.lit(True)
+        else:
+            within = F.col(self.key).between(*rows.agg(F.min(self.key), F.max(self.key)).first())
         options = {**self.properties, "numPartitions": str(self.connections), "batchsize": "10000"}
         for attempt in range(1, _WRITE_ATTEMPTS + 1):
             # Reading the keys ends before writing starts, so the two cannot wait for each other's locks.
@@ -106,19 +117,36 @@ class DatabaseTable:
 
     def _fetch(self, expressions: list[str]) -> DataFrame:
         source = f"(SELECT {', '.join(expressions)} FROM {self.name}) AS fetched"
-        by_range = () if self._has_text_key() else (self.key, *self._key_range(), self.connections)
-        return self.spark.read.jdbc(self.url, source, *by_range, properties={**self.properties, "fetchsize": "10000"})
+        ranges = None if self._has_text_key() else key_ranges(self.key, self._key_cuts())
+        properties = {**self.properties, "fetchsize": "10000"}
+        return self.spark.read.jdbc(self.url, source, predicates=ranges, properties=properties)
+
+    @property
+    def _dialect(self) -> str:
+        return self.url.split(":")[1]
 
     def _has_text_key(self) -> bool:
         return self.schema[self.key].dataType == StringType()
 
-    def _key_range(self) -> Iterator[int]:
+    def _key_cuts(self) -> list[int]:
+        """Keys that cut the table into one range per connection, with equally many rows however sparse the keys are.
+
+        Each query goes on in the key's index where the one before stopped, so together they pass over it once.
+        """
         with self._connect() as connection:
-            # Asked one at a time, each extreme is a single look-up in the key's index.
-            for extreme in ("MIN", "MAX"):
-                result = connection.createStatement().executeQuery(f"SELECT {extreme}({self.key}) FROM {self.name}")
-                result.next()
-                yield result.getLong(1)
+
+            def ask(query: str) -> list[int]:
+                with closing(connection.createStatement()) as statement:
+                    result = statement.executeQuery(query)
+                    return [result.getLong(1)] if result.next() else []
+
+            (row_count,), cuts = ask(f"SELECT COUNT(*) FROM {self.name}"), []
+            step = max(1, -(-row_count // self.connections))
+            skip = f"LIMIT {step}, 1" if self._dialect == "mysql" else f"OFFSET {step} ROWS FETCH NEXT 1 ROWS ONLY"
+            for _ in range(step, row_count, step):
+                onward = f"WHERE {self.key} >= {cuts[-1]}" if cuts else ""
+                cuts += ask(f"SELECT {self.key} FROM {self.name} {onward} ORDER BY {self.key} {skip}")
+            return cuts
 
     @contextmanager
     def _connect(self) -> Iterator[JavaObject]:
@@ -130,6 +158,14 @@ class DatabaseTable:
             yield connection
 
 
+def key_ranges(key: str, cuts: Sequence[int]) -> list[str]:
+    """SQL conditions of which every key meets exactly one: below the first cut, between two, or from the last on."""
+    if not cuts:
+        return ["1 = 1"]
+    between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
+    return [f"{key} < {cuts[0]}", *between, f"{key} >= {cuts[-1]}"]
+
+
 def _is_time(column: StructField) -> bool:
     return isinstance(column.dataType, TimestampNTZType)
 

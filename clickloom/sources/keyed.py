@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from clickloom.operators.joins import join_in_overlap, narrow_to
+from clickloom.scratch import checkpoint, materialize
 from clickloom.sources import files
 
 LOAD = "load"
 
+_PARTS_PER_MERGE = 8
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -47,34 +52,41 @@ class KeyedTable:
         """All rows, with the declared columns."""
         return self.read_with_loads().select(*self.schema.names)
 
-    def read_with_loads(self) -> DataFrame:
-        """All rows, also with the partition date and the name of the ``load`` that added each."""
+    def read_with_loads(self, only: str | None = None) -> DataFrame:
+        """All rows, or ``only`` those of one load, also with the partition date and the name of their ``load``."""
         fields = [*self.schema.fields, StructField(LOAD, StringType())]
         if self.date_partition:
             fields.append(StructField(self.date_partition, DateType()))
-        return self.spark.read.load(self.path, format=self.file_format, schema=StructType(fields))
+        folder = f"{self.path}/{LOAD}={only}" if only else self.path
+        return self.spark.read.load(folder, format=self.file_format, schema=StructType(fields), basePath=self.path)
 
-    def append(self, rows: DataFrame) -> str:
-        """Add rows whose keys are known to be unique and new. Returns the name of the load."""
+    def append(self, rows: DataFrame) -> str | None:
+        """Add rows whose keys are known to be unique and new. Returns the name of the load; no rows make none."""
+        if rows.isEmpty():
+            return None
         load = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        partitions = [self.date_partition] if self.date_partition else []
-        rows.select(*self.schema.names, *partitions).write.save(
-            f"{self.path}/{LOAD}={load}", format=self.file_format, partitionBy=partitions
-        )
+        rows = rows.select(*self.schema.names, *self._partitions)
+        # Without this, every task would write a file for every date. An outsized date is still split over tasks.
+        rows = rows.hint("rebalance", *self._partitions) if self._partitions else rows
+        rows.write.save(f"{self.path}/{LOAD}={load}", format=self.file_format, partitionBy=self._partitions)
         return load
 
-    def insert_missing(self, rows: DataFrame) -> str:
-        """Add those of some unique rows whose key is not stored yet. Returns the name of the load.
+    def insert_missing(self, rows: DataFrame) -> str | None:
+        """Add those of some unique rows whose key is not stored yet. Returns the name of the load, if any."""
+        return self.append(SoleWriter(self).missing(rows))
+
+    def has_loads(self) -> bool:
+        """Whether anything was ever written."""
+        return any(name.startswith(f"{LOAD}=") for name in files.child_names(self.spark, self.path))
 
-        Stored keys that the rows cannot match, going by their dates or keys, are not shuffled.
-        """
-        if not any(name.startswith(f"{LOAD}=") for name in files.child_names(self.spark, self.path)):
-            return self.append(rows)
-        on = [self.date_partition, *self.key] if self.date_partition else list(self.key)
-        stored = self.read_with_loads().select(*on)
-        if stored.schema[0].dataType == StringType():
-            return self.append(rows.join(narrow_to(stored, on[0], rows, on[0]), on, "left_anti"))
-        return self.append(join_in_overlap(rows, stored, on, "left_anti"))
+    @property
+    def lookup_key(self) -> list[str]:
+        """The columns by which a stored row is found."""
+        return [*self._partitions, *self.key]
+
+    @property
+    def _partitions(self) -> list[str]:
+        return [self.date_partition] if self.date_partition else []
 
     def register(self, name: str) -> None:
         """Declare the table in the session's catalog if it is absent there, for use from SQL."""
@@ -84,3 +96,56 @@ class KeyedTable:
             args={"name": name, "path": self.path},
         )
         self.spark.catalog.refreshTable(name)
+
+
+class SoleWriter:
+    """Adds load after load to a table, as a stream does, and lists the table's folder only once.
+
+    It remembers its own loads instead, and copies their keys and wanted ``columns`` together eight at a time. A
+    look-up therefore opens a number of tables that grows with the logarithm of the batches. Nobody else may write
+    to the table meanwhile, and after a failed write a new writer must take over.
+    """
+
+    def __init__(self, table: KeyedTable, columns: Sequence[str] = ()) -> None:
+        self._table = table
+        self._columns = [*table.lookup_key, *columns]
+        self._is_empty = not table.has_loads()
+        self._found = table.read_with_loads().select(*self._columns)
+        self._tiers: list[list[DataFrame]] = []
+        self._row_count: int | None = None
+
+    def read(self) -> DataFrame:
+        """The key and the wanted columns of all rows."""
+        return reduce(DataFrame.union, (part for tier in self._tiers for part in tier), self._found)
+
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not stored. Stored keys that none can match, by date or key, are not shuffled."""
+        if self._is_empty:
+            return rows
+        on, stored = self._table.lookup_key, self.read()
+        if stored.schema[0].dataType != StringType():
+            return join_in_overlap(rows, stored.select(*on), on, "left_anti")
+        if self._row_count is None:
+            self._row_count = stored.count()
+        return checkpoint(rows.join(narrow_to(stored, on[0], rows, on[0], self._row_count), on, "left_anti"))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows whose keys are known to be unique and new."""
+        if load := self._table.append(rows):
+            added, self._is_empty = self._table.read_with_loads(load).select(*self._columns), False
+            if self._row_count is not None:
+                self._row_count += added.count()
+            self._remember(added)
+
+    def insert_missing(self, rows: DataFrame) -> None:
+        """Add those of some unique rows whose key is not stored yet."""
+        self.append(self.missing(rows))
+
+    def _remember(self, part: DataFrame) -> None:
+        for tier in self._tiers:
+            tier.append(part)
+            if len(tier) < _PARTS_PER_MERGE:
+                return
+            part = materialize(reduce(DataFrame.union, tier).sort(self._columns[0]), "merged-loads")
+            tier.clear()
+        self._tiers.append([part])

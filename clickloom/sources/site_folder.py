@@ -1,74 +1,57 @@
-"""Reading and writing a site that is stored as one file per object."""
+"""Reading and writing a site that is stored as one file per object.
+
+Spark's file sources hide empty files and names that start with ``.`` or ``_``, and they gather the whole listing in
+one process. So tasks list, read and write the files themselves, through PyArrow. A location is a path that every
+executor can reach, or a URI of HDFS, S3, Google Cloud Storage or Azure.
+"""
 
 from __future__ import annotations
 
-import os
+import re
 from collections.abc import Iterator
+from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.scratch import materialize
+from clickloom.session import local_frame
 from clickloom.sources import files
 
-# Settings to scan a site's files under. Spark's default treats each file as 4 MB, which gives a task only 32 pages.
-SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
+_NAMES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 8 * 2**20
+_BYTES_PER_TASK = 64 * 2**20
+# Opening a file takes about as long as reading this much.
+_OPEN_COST_BYTES = 64 * 2**10
+
+
+def list_object_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Like :func:`read_object_tree` without the contents, which is all that classifying requests needs."""
+    return _list_files(spark, root, recursive=True).select("object_name", F.lit(False).alias("read_error"))
 
 
 def read_object_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root`` as a site object, named by its path below the root."""
-    return _read_objects(spark, root, recursiveFileLookup=True)
+    return _with_contents(_list_files(spark, root, recursive=True), root)
 
 
 def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.html`` files directly in a folder as site objects; subfolders are left out."""
-    objects = _read_objects(spark, folder, recursiveFileLookup=True, pathGlobFilter="*.html")
-    return objects.where(~F.col("object_name").contains("/"))
-
-
-def _read_objects(spark: SparkSession, root: str, **options: object) -> DataFrame:
-    """Read files as site objects.
-
-    Spark's file reader skips zero-byte files, so these are added from its listing. That listing
-    holds names only, and Spark has already built it to plan the scan. Names that start with ``.``
-    or ``_`` are hidden from every Spark file source. A store with such names, or with too many
-    files to list, should be given to the jobs as a ``site_objects`` table instead.
-    """
-    if not files.exists(spark, root):
-        raise FileNotFoundError(f"No such folder: {root}")
-    scan = spark.read.load(root, format="binaryFile", **options)
-    root_path = files.absolute_path(spark, root).rstrip("/")
-    filled = scan.where("length > 0").select(
-        _name_below(F.col("_metadata.file_path"), root_path).alias("object_name"),
-        F.col("content").alias("content_bytes"),
-    )
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    empty = (
-        listing.select(_name_below(F.col("uri"), root_path).alias("object_name"))
-        .join(filled.select("object_name"), "object_name", "left_anti")
-        .withColumn("content_bytes", F.lit(b""))
-    )
-    return filled.unionByName(empty).withColumn("read_error", F.lit(False))
-
-
-def _name_below(uri: Column, root_path: str) -> Column:
-    encoded_path = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
-    # A plus sign in a URI path is a plus sign, but url_decode would read it as a space.
-    path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(root_path) + 2))
+    """The ``.html`` files directly in a folder as site objects; subfolders are not entered."""
+    listing = _list_files(spark, folder, recursive=False)
+    return _with_contents(listing.where(F.col("object_name").endswith(".html")), folder)
 
 
 def write_object_files(objects: DataFrame, location: str) -> int:
     """Write each object as a file of its name into one new, flat folder, and return how many.
 
-    Spark has no one-file-per-row writer, so every task writes its own rows through PyArrow.
-    ``location`` is a local path or a URI that PyArrow understands. A retried task writes the same
-    bytes again.
+    A retried task writes the same bytes again.
     """
     if files.child_names(objects.sparkSession, location):
         raise FileExistsError(f"{location} is not empty.")
-    file_system, folder = pyarrow.fs.FileSystem.from_uri(location if ":/" in location else os.path.abspath(location))
+    file_system, folder = _open(objects.sparkSession, location)
     file_system.create_dir(folder)
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,3 +63,52 @@ def write_object_files(objects: DataFrame, location: str) -> int:
 
     counts = objects.select("object_name", "content_bytes").mapInArrow(write_batches, "written long")
     return counts.agg(F.sum("written")).first()[0] or 0
+
+
+def _open(spark: SparkSession, location: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", files.full_uri(spark, location)))
+
+
+def _list_files(spark: SparkSession, root: str, recursive: bool) -> DataFrame:
+    """The stored ``object_name`` and ``size`` of each file. The folders of one depth are listed side by side."""
+    if not files.exists(spark, root):
+        raise FileNotFoundError(f"No such folder: {root}")
+    file_system, path = _open(spark, root)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for prefix in (prefix for batch in batches for prefix in batch[0].to_pylist()):
+            for entries in batched(file_system.get_file_info(FileSelector(f"{path}/{prefix}")), _NAMES_PER_BATCH):
+                names = [prefix + entry.base_name for entry in entries]
+                sizes = pa.array([entry.size for entry in entries], pa.int64())
+                is_folder = [entry.type == FileType.Directory for entry in entries]
+                yield pa.record_batch({"object_name": names, "size": sizes, "is_folder": is_folder})
+
+    folders, folder_count, levels = local_frame(spark, [("",)], "prefix string"), 1, []
+    while folder_count:
+        spread = folders.repartition(min(folder_count, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        entries = spread.mapInArrow(list_folders, "object_name string, size long, is_folder boolean")
+        levels.append(materialize(entries, "listing"))
+        folders = levels[-1].where("is_folder").select(F.concat("object_name", F.lit("/")).alias("prefix"))
+        folder_count = folders.count() if recursive else 0
+    # Only regular files have a size; folders, devices and broken links have none.
+    return reduce(DataFrame.union, levels).where("size IS NOT NULL").drop("is_folder")
+
+
+def _with_contents(listing: DataFrame, root: str) -> DataFrame:
+    file_system, path = _open(listing.sparkSession, root)
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        objects, size = [], 0
+        for name in (name for batch in batches for name in batch["object_name"].to_pylist()):
+            with file_system.open_input_file(f"{path}/{name}") as file:
+                objects.append({"object_name": name, "content_bytes": file.read(), "read_error": False})
+                size += file.size()
+            if size >= _BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(objects)
+                objects, size = [], 0
+        if objects:
+            yield pa.RecordBatch.from_pylist(objects)
+
+    cost = listing.agg(F.sum(F.col("size") + _OPEN_COST_BYTES)).first()[0] or 0
+    spread = listing.repartition(1 + cost // _BYTES_PER_TASK, "object_name")
+    return spread.mapInArrow(read_files, "object_name string, content_bytes binary, read_error boolean")

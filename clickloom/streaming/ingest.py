@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,14 +17,22 @@ from clickloom.streaming.service import Service
 
 
 class RequestIngest(Service):
-    """Classifies arriving requests against a fixed store and feeds the four ``outputs`` exactly once."""
+    """Classifies arriving requests against a store and feeds the four ``outputs`` exactly once.
+
+    ``objects`` is a fixed table, or a function that lists the store anew for every batch, so that uploads are seen.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, objects: DataFrame, restricted: Collection[str] = RESTRICTED_COUNTRIES
+        self,
+        spark: SparkSession,
+        root: str,
+        objects: DataFrame | Callable[[], DataFrame],
+        restricted: Collection[str] = RESTRICTED_COUNTRIES,
     ) -> None:
         super().__init__(spark, root)
         self.outputs = RequestOutputs(spark, root)
         self._objects = objects
+        self._object_count: int | None = None
         self._restricted = restricted
 
     def writers(self, raw_requests: DataFrame) -> dict[str, DataStreamWriter]:
@@ -32,7 +40,11 @@ class RequestIngest(Service):
         return {"ingest": each_batch(requests, exactly_once(self.outputs), prepare=self._classify)}
 
     def _classify(self, batch: DataFrame) -> DataFrame:
-        return handled_requests(batch, narrow_to(self._objects, "object_name", batch, "requested_file"))
+        is_fixed = isinstance(self._objects, DataFrame)
+        objects = self._objects if is_fixed else self._objects()
+        if self._object_count is None or not is_fixed:
+            self._object_count = objects.count()
+        return handled_requests(batch, narrow_to(objects, "object_name", batch, "requested_file", self._object_count))
 
 
 class LogNormalizer(Service):
@@ -43,4 +55,5 @@ class LogNormalizer(Service):
         self.warehouse = Warehouse(spark, root)
 
     def writers(self, logs: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"normalize": each_batch(logs, lambda batch, _: self.warehouse.load(batch))}
+        load = self.warehouse.loader()
+        return {"normalize": each_batch(logs, lambda batch, _: load(batch))}

@@ -47,10 +47,11 @@ class CountryScorer(Service):
 
     def writers(self, raw_requests: DataFrame) -> dict[str, DataStreamWriter]:
         lookup = read_snapshot(self.spark, self._model)
+        lookup_rows = lookup.count()
         is_suspect = F.col("is_known") & is_restricted("predicted_country", self._restricted) & ~F.col("is_banned")
 
         def score(batch: DataFrame) -> DataFrame:
-            known = narrow_to(lookup, "client_ip", batch, "client_ip").where("NOT is_fallback")
+            known = narrow_to(lookup, "client_ip", batch, "client_ip", lookup_rows).where("NOT is_fallback")
             return predict_country(batch, known.union(lookup.where("is_fallback"))).withColumn("is_suspect", is_suspect)
 
         requests = enrich_requests(raw_requests, self._restricted).select(

@@ -62,7 +62,7 @@ def lines_in(folder, pattern):
 
 def test_links_of_a_folder(spark, run, tmp_path, out, capsys):
     pages = {"0.html": b"", "1.html": b"\xff" + html(0, 9)}
-    pages |= {"01.html": html(1), "draft.html": html(0), "sub/2.html": b"x"}
+    pages |= {"01.html": html(1), "_draft.html": html(0), "sub/2.html": b"x"}
     for name, content in pages.items():
         (tmp_path / "web" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "web" / name).write_bytes(content)
@@ -70,7 +70,17 @@ def test_links_of_a_folder(spark, run, tmp_path, out, capsys):
     printed = capsys.readouterr().out.splitlines()
     assert printed[1] == printed[3] == "  avg=0.5  median=0.5  max=1  min=0  q1=-0.4  q2=0.2  q3=0.8  q4=1.4"
     assert printed[5:] == ["  0  0.13875", "  1  0.075"]
-    assert_rows(read_snapshot(spark, f"{out}/set_aside"), [("01.html", "repeated_id"), ("draft.html", "bad_name")])
+    assert_rows(read_snapshot(spark, f"{out}/set_aside"), [("01.html", "repeated_id"), ("_draft.html", "bad_name")])
+
+
+@pytest.mark.parametrize("command", ["ingest", "stream-ingest", "capture"])
+def test_requests_are_looked_up_in_a_folder(spark, run, stored, tmp_path, out, command):
+    (tmp_path / "site" / "_next").mkdir(parents=True)
+    (tmp_path / "site" / "_next" / "app.js").touch()
+    (tmp_path / "captured").mkdir()
+    stored("raw_requests", [request(1, "/_next/app.js"), request(2, "/_next")], "captured/0.parquet")
+    assert run(command, "--requests", tmp_path / "captured", "--site", tmp_path / "site", "--output", out) == 0
+    assert_rows(spark.read.parquet(f"{out}/request_logs").select("id", "status_code"), [(1, 200), (2, 404)])
 
 
 def test_missing_and_empty_folders_are_reported(run, tmp_path, out, capsys):

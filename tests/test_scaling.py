@@ -69,7 +69,7 @@ def test_joining_only_the_overlap_gives_the_whole_join(spark, stored):
 @pytest.mark.parametrize(("limit", "kept"), [(100, range(50)), (10, range(45, 50)), (9, range(50))])
 def test_a_large_table_is_narrowed_only_for_few_keys(spark, monkeypatch, limit, kept):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
-    assert_rows(joins.narrow_to(spark.range(50), "id", spark.range(45, 55).toDF("key"), "key"), zip(kept))
+    assert_rows(joins.narrow_to(spark.range(50), "id", spark.range(45, 55).toDF("key"), "key", 50), zip(kept))
 
 
 @pytest.mark.parametrize(

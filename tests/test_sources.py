@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickloom import schemas, scratch
 from clickloom.session import local_frame
-from clickloom.sources import queues, site_folder, versioned
+from clickloom.sources import keyed, queues, site_folder, versioned
 from clickloom.sources.database import DatabaseTable, database_url
 from clickloom.sources.exports import write_csv
 from clickloom.sources.keyed import KeyedTable
@@ -27,6 +27,10 @@ FILES = {
     "d e+f%20é": b"x",
     "sub/2.html": b"y",
     "k=v/3.html": b"",
+    "_draft.html": b"d",
+    "_next/app.js": b"js",
+    ".well-known/deep/a.txt": b"",
+    "2.html._COPYING_": b"z",
 }
 
 
@@ -45,7 +49,7 @@ def test_object_tree_keeps_names_and_empty_files(spark, site):
 
 def test_page_folder_leaves_out_subfolders_and_other_files(spark, site):
     names = site_folder.read_page_folder(spark, str(site)).select("object_name")
-    assert_rows(names, [("0.html",), ("1.html",), ("a b+c%20é.html",)])
+    assert_rows(names, [("0.html",), ("1.html",), ("_draft.html",), ("a b+c%20é.html",)])
 
 
 def test_written_files_read_back_the_same(spark, tmp_path):
@@ -67,6 +71,28 @@ def test_stored_rows_win_and_sql_can_read_them(spark, addresses):
     assert_rows(spark.sql("SELECT * FROM stored_addresses"), [("a", "Mali"), ("", "Chad")])
 
 
+def test_a_repeated_or_empty_load_adds_no_folder(spark, addresses, tmp_path):
+    rows = local_frame(spark, [("a", "Mali")], "client_ip string, country string")
+    loads = [addresses.insert_missing(each) for each in (rows.limit(0), rows, rows)]
+    assert loads[0] is loads[2] is None and [path.name for path in tmp_path.glob("load=*")] == [f"load={loads[1]}"]
+
+
+def test_files_follow_the_data_and_not_the_shuffle_width(spark, tmp_path):
+    rows = spark.range(3_000).withColumn("day", F.expr("DATE '2025-03-01' + int(id % 3)")).repartition(32, "id")
+    KeyedTable(spark, str(tmp_path), rows.select("id").schema, ("id",), "day").create().append(rows)
+    assert len(list(tmp_path.glob("load=*/day=*/*.parquet"))) == 3
+
+
+def test_a_sole_writer_lists_once_and_looks_into_few_tables(spark, addresses, monkeypatch):
+    monkeypatch.setattr(keyed, "_PARTS_PER_MERGE", 2)
+    writer = keyed.SoleWriter(addresses)
+    monkeypatch.delattr(KeyedTable, "has_loads")
+    for names in ("ab", "bc", "d", "ad", "ae"):
+        writer.insert_missing(local_frame(spark, list(zip(names, names)), "client_ip string, country string"))
+    assert_rows(addresses.read(), zip("abcde", "abcde"))
+    assert len({path.rpartition("/")[0] for path in writer.read().inputFiles()}) == 1
+
+
 def test_files_of_a_killed_write_never_appear(spark, addresses, tmp_path):
     rows = [{"client_ip": "a", "country": "Mali"}]
     uncommitted = tmp_path / "load=killed" / "_temporary" / "0" / "task_0"
@@ -136,6 +162,22 @@ def test_database_table_with_a_text_key(spark):
     assert_rows(stored.read(), rows.collect())
 
 
+def test_long_text_keys_that_differ_only_at_the_end(spark):
+    rows = [("k" * 4_000 + end, "Mali") for end in ("a", "A", "a ")]
+    stored = DatabaseTable(spark, database_url(spark), "long_keys", schemas.IP_ADDRESSES, "client_ip").create()
+    for some in (rows[:2], rows):
+        stored.insert_missing(local_frame(spark, some, "client_ip string, country string"))
+    assert_rows(stored.read(), rows)
+
+
+def test_read_ranges_are_even_however_sparse_the_keys(spark):
+    rows = local_frame(spark, list(zip([-(2**63), *range(98), 2**62])), "id long")
+    stored = DatabaseTable(spark, database_url(spark), "sparse", rows.schema, connections=4).create()
+    stored.insert_missing(rows)
+    assert_rows(stored.read(), rows.collect())
+    assert_rows(stored.read().groupBy(F.spark_partition_id()).count(), [(part, 25) for part in range(4)])
+
+
 def test_database_write_goes_on_after_failing_halfway(spark, monkeypatch):
     def fail_once_after_half(writer, *arguments):
         monkeypatch.undo()
