@@ -16,6 +16,9 @@ AUDIENCE_DIMENSIONS = ("gender", "age_group", "income_group", "time_of_day")
 
 _HOUR = 3_600
 
+# Makes texts hash alike if their collation holds them equal.
+COLLATED_HASHES = {"spark.sql.legacy.collationAwareHashFunctions": "true"}
+
 
 def _requests() -> Column:
     return F.count("*").alias("requests")
@@ -61,14 +64,25 @@ def merge_spellings(counts: DataFrame) -> DataFrame:
     )
 
 
+def count_groups(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`count_spellings` and :func:`merge_spellings` in one aggregation that a stream can keep as its state.
+
+    State cannot be keyed by a collated text, so ``group`` is a hash of it. Run this under :data:`COLLATED_HASHES`.
+    """
+    values = rows.unpivot([], list(columns), "report", "label")
+    return values.groupBy("report", F.xxhash64(*spelling_keys("label")).alias("group")).agg(
+        F.min("label").alias("label"), F.count("*").alias("request_count")
+    )
+
+
 def _largest_first() -> list[Column]:
     return [F.desc("request_count"), F.asc_nulls_last("label")]
 
 
-def largest_groups(groups: DataFrame, count: int) -> DataFrame:
+def largest_groups(groups: DataFrame, count: int, *extra: str) -> DataFrame:
     """Each report's ``count`` largest groups with their ``place``; ties go to the smaller label."""
     return top_per_group(groups, ["report"], _largest_first(), count).select(
-        "report", "place", "label", "request_count"
+        "report", "place", "label", "request_count", *extra
     )
 
 

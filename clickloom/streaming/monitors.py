@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from clickloom.functions.times import seconds
+from clickloom.functions.times import time_slot
 from clickloom.operators import reports, timings, visits
 from clickloom.operators.alerts import alerts_per_window, with_string_fields
+from clickloom.operators.joins import key_set, pruned_to
 from clickloom.operators.requests import enrich_requests
-from clickloom.sources.keyed import KeyedTable
-from clickloom.sources.versioned import Delivery, PartitionedTable, read_snapshot, write_snapshot
-from clickloom.streaming.runner import each_batch, exactly_once, first_copies
+from clickloom.scratch import checkpoint
+from clickloom.session import scoped_settings
+from clickloom.sources.keyed import KeyedTable, SoleWriter
+from clickloom.sources.versioned import Delivery, PartitionedTable, current_version, read_snapshot, write_snapshot
+from clickloom.streaming.runner import Trigger, each_batch, exactly_once, first_copies
 from clickloom.streaming.service import Service
 
 
@@ -57,19 +62,32 @@ class DenialWindows(Service):
 
 
 class LiveAudience(Service):
-    """The five largest countries, genders, age groups and income groups among arriving requests."""
+    """The five largest countries, genders, age groups and income groups among arriving requests.
+
+    Counts only grow, so the new lists lie among the stored ones and the groups that a batch has changed.
+    """
 
     REPORTS = ("country", "gender", "age_group", "income_group")
 
-    def writers(self, raw_requests: DataFrame) -> dict[str, DataStreamWriter]:
-        def refresh(spellings: DataFrame, _: int) -> None:
-            write_snapshot(reports.largest_groups(reports.merge_spellings(spellings), 5), f"{self.root}/lists")
+    def start(self, *streams: DataFrame, trigger: Trigger) -> list[StreamingQuery]:
+        with scoped_settings(self.spark, reports.COLLATED_HASHES):
+            return super().start(*streams, trigger=trigger)
 
+    def writers(self, raw_requests: DataFrame) -> dict[str, DataStreamWriter]:
         requests = first_copies(enrich_requests(raw_requests).select("id", *self.REPORTS), "id")
-        return {"count": each_batch(reports.count_spellings(requests, self.REPORTS), refresh, "complete")}
+        return {"count": each_batch(reports.count_groups(requests, self.REPORTS), self._refresh, "update")}
+
+    def _refresh(self, changed: DataFrame, _: int) -> None:
+        folder, contenders = f"{self.root}/lists", changed
+        if current_version(self.spark, folder):
+            contenders = changed.unionByName(read_snapshot(self.spark, folder).drop("place"))
+        latest = contenders.groupBy("report", "group").agg(
+            F.min("label").alias("label"), F.max("request_count").alias("request_count")
+        )
+        write_snapshot(reports.largest_groups(latest, 5, "group"), folder)
 
     def read(self) -> DataFrame:
-        return read_snapshot(self.spark, f"{self.root}/lists")
+        return read_snapshot(self.spark, f"{self.root}/lists").drop("group")
 
 
 class RunningTimings(Service):
@@ -89,61 +107,72 @@ class RunningTimings(Service):
 class LiveVisits(Service):
     """Each address's visits by capture time. A late request can extend a visit or join two.
 
-    Visits are stored by the date on which they end. A request can only touch visits that end after it
-    or at most one gap before, so a batch rewrites just the dates from there on. Spark's session windows
-    are not used: they need a watermark, and sort all requests of an address in one task.
+    Visits are stored in pieces, by the period in which each piece starts, and reading joins the pieces. A batch
+    therefore rewrites only the periods of its own requests, however late they are, and merges only its own
+    addresses. Choose a shorter ``period_seconds`` for a busier site. Spark's session windows are not used: they
+    need a watermark, and sort all requests of an address in one task.
     """
 
-    def __init__(self, spark: SparkSession, root: str, gap_seconds: int = visits.VISIT_GAP_SECONDS) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, gap_seconds: int = visits.VISIT_GAP_SECONDS, period_seconds: int = 86_400
+    ) -> None:
         super().__init__(spark, root)
         columns = "client_ip string, started_at timestamp_ntz, ended_at timestamp_ntz, requests long"
-        self._table = PartitionedTable(spark, f"{root}/visits", columns, F.to_date("ended_at"))
+        self._table = PartitionedTable(spark, f"{root}/visits", columns, time_slot(F.col("started_at"), period_seconds))
         self._gap = gap_seconds
 
     def writers(self, raw_requests: DataFrame) -> dict[str, DataStreamWriter]:
         requests = first_copies(enrich_requests(raw_requests).select("id", "client_ip", "received_at"), "id")
-        return {"merge": each_batch(requests, self._merge)}
+        as_spans = partial(visits.activity_spans, time="received_at", gap_seconds=self._gap)
+        return {"merge": each_batch(requests, self._merge, prepare=as_spans)}
 
-    def _merge(self, requests: DataFrame, number: int) -> None:
-        first_date = requests.agg(F.to_date(F.min("received_at") - seconds(self._gap)).cast("string")).first()[0]
-        if first_date is None or self._table.includes(_batch(number)):
+    def _merge(self, spans: DataFrame, number: int) -> None:
+        if self._table.includes(_batch(number)) or not (periods := self._table.partitions_of(spans)):
             return
-        dates = {date for date in self._table.partitions() if date >= first_date}
-        spans = visits.activity_spans(requests, "received_at", self._gap).unionByName(self._table.read(dates))
-        self._table.replace(dates, visits.merge_spans(spans, self._gap), _batch(number))
+        stored, addresses = self._table.read(periods), key_set(spans, "client_ip")
+        merged = visits.merge_spans(spans.unionByName(stored.join(addresses, "client_ip", "left_semi")), self._gap)
+        untouched = stored.join(addresses, "client_ip", "left_anti")
+        self._table.replace(periods, merged.unionByName(untouched), _batch(number))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return visits.merge_spans(self._table.read(), self._gap)
 
 
 class SlowRequests(Service):
-    """Slow requests with their log row, from two streams in which either row can come first.
+    """Slow requests with their log row, from two streams in which either row can come first, by any margin.
 
-    An outer join of streams needs a watermark, so both sides are instead folded into one state row per
-    request. A request is written when its timing arrives, and once more if its log row comes later.
+    The stream has no state. Log rows go to a table in which each slow timing looks up its id. A timing that finds
+    nothing is written as not logged, and once more when a later batch brings its log row.
     """
 
-    _TIMED = ("total_seconds", "slowest_stage")
-    _LOGGED = ("requested_file", "status_code", "country")
+    _TIMED = "total_seconds double, slowest_stage string"
+    _LOGGED = "requested_file string, status_code int, country string"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        columns = """request_id long, total_seconds double, slowest_stage string,
-                     is_logged boolean, requested_file string, status_code int, country string"""
-        key = ("request_id", "is_logged")
-        self._table = KeyedTable(spark, f"{root}/slow", StructType.fromDDL(columns), key).create()
+        slow = StructType.fromDDL(f"request_id long, {self._TIMED}, is_logged boolean, {self._LOGGED}")
+        seen = StructType.fromDDL(f"request_id long, {self._LOGGED}")
+        self._slow = KeyedTable(spark, f"{root}/slow", slow, ("request_id", "is_logged")).create()
+        self._seen = KeyedTable(spark, f"{root}/log_rows", seen, ("request_id",)).create()
 
     def writers(self, request_timings: DataFrame, logs: DataFrame) -> dict[str, DataStreamWriter]:
-        matched = (
-            timings.slow_timings(request_timings)
-            .unionByName(logs.select(F.col("id").alias("request_id"), *self._LOGGED), allowMissingColumns=True)
-            .groupBy("request_id")
-            .agg(*(F.max(name).alias(name) for name in (*self._TIMED, *self._LOGGED)))
-            .where("slowest_stage IS NOT NULL")
-            .withColumn("is_logged", F.col("status_code").isNotNull())
-        )
-        return {"match": each_batch(matched, exactly_once(self._table), "update")}
+        timed, logged = (StructType.fromDDL(columns).names for columns in (self._TIMED, self._LOGGED))
+        slow, seen = SoleWriter(self._slow, timed), SoleWriter(self._seen, logged)
+        write_slow, write_seen = exactly_once(slow), exactly_once(seen)
+
+        def match(batch: DataFrame, number: int) -> None:
+            new_slow = batch.where("slowest_stage IS NOT NULL").select("request_id", *timed)
+            new_logs = batch.where("slowest_stage IS NULL").select("request_id", *logged)
+            write_seen(new_logs, number)
+            looked_up = new_slow.join(pruned_to(seen.read(), new_slow, "request_id"), "request_id", "left")
+            waiting = pruned_to(slow.read().where("NOT is_logged").drop("is_logged"), new_logs, "request_id")
+            rows = looked_up.unionByName(new_logs.join(waiting, "request_id"))
+            write_slow(checkpoint(rows.withColumn("is_logged", F.col("status_code").isNotNull())), number)
+
+        log_rows = logs.select(F.col("id").alias("request_id"), *logged)
+        both = timings.slow_timings(request_timings).unionByName(log_rows, allowMissingColumns=True)
+        return {"match": each_batch(both, match)}
 
     def read(self) -> DataFrame:
-        latest = F.max_by(F.struct(*self._table.schema.names), "is_logged")
-        return self._table.read().groupBy("request_id").agg(latest.alias("latest")).select("latest.*")
+        latest = F.max_by(F.struct(*self._slow.schema.names), "is_logged")
+        return self._slow.read().groupBy("request_id").agg(latest.alias("latest")).select("latest.*")

@@ -8,9 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from clickloom.cli import main
 from clickloom.operators import joins
+from clickloom.plans import alerts as alert_queries
 from clickloom.session import scoped_settings
 from clickloom.sources.keyed import KeyedTable
 from clickloom.sources.queues import FolderQueue
+from clickloom.sources.site_folder import list_object_tree
 from clickloom.streaming import monitors
 from clickloom.streaming.alerts import AlertPublisher, AlertSubscriber
 from clickloom.streaming.ingest import LogNormalizer, RequestIngest
@@ -51,8 +53,8 @@ def forget_last_commit(root):
 
 
 def logged_text(root):
-    parts = sorted(Path(root, "log").glob("part-*"), key=lambda part: part.stat().st_mtime)
-    return "".join(part.read_text() for part in parts)
+    parts = sorted(Path(root, "outputs", "kind=log").glob("part-*"), key=lambda part: part.stat().st_mtime)
+    return "".join(part.read_bytes().decode() for part in parts)
 
 
 @pytest.mark.usefixtures("large_tables")
@@ -108,6 +110,15 @@ def test_subscriber_logs_every_delivery_and_survives_bad_ones(spark, inbox, root
     assert_rows(subscriber.rejects(), [no_object.values()])
 
 
+@pytest.mark.parametrize(("query", "below"), [("alert_log_stream", ""), ("denial_alert_chain_stream", "subscriber")])
+def test_the_text_log_holds_exactly_the_reported_lines(spark, data_dirs, root, monkeypatch, query, below):
+    monkeypatch.setattr(alert_queries, "new_folder", lambda *_: root)
+    reported = getattr(alert_queries, query)(spark, str(data_dirs["sample"])).collect()
+    lines = [line for row in reported for line in row.line.split("\n") * row.copies]
+    assert lines and sorted(logged_text(f"{root}/{below}").split("\n")[:-1]) == sorted(lines)
+    assert_rows(AlertSubscriber(spark, f"{root}/{below}").log(), zip(lines))
+
+
 def test_a_late_request_joins_two_visits_across_midnight(spark, inbox, root):
     requests, service, midnight = inbox("raw_requests"), monitors.LiveVisits(spark, root), -7200
     early = [request(0, seconds=-3 * DAY), request(1, seconds=midnight - 1700), request(2, seconds=midnight + 1900)]
@@ -143,6 +154,54 @@ def test_audience_merges_spellings_across_batches(spark, inbox, root):
     assert_rows(service.read().where("report = 'country'").drop("report"), [(1, "Peru", 2), (2, "France", 1)])
 
 
+def test_a_small_batch_hands_on_only_its_own_audience_groups(spark, inbox, root, monkeypatch):
+    requests, service = inbox("raw_requests"), monitors.LiveAudience(spark, root)
+    service.catch_up(requests.deliver(*(request(number, country=f"land {number:03d}") for number in range(500))))
+    handed, refresh = [], service._refresh
+    monkeypatch.setattr(service, "_refresh", lambda rows, number: (handed.append(rows.count()), refresh(rows, number)))
+    service.catch_up(requests.deliver(request(500, country="LÄND 499")))
+    forget_last_commit(root)
+    service.catch_up(requests.stream)
+    assert handed == [len(service.REPORTS)] * 2
+    leaders = [(1, "LÄND 499", 2), *((place + 2, f"land {place:03d}", 1) for place in range(4))]
+    assert_rows(service.read().where("report = 'country'").drop("report"), leaders)
+
+
+def test_a_late_request_rewrites_only_its_own_day(spark, inbox, root):
+    requests, service = inbox("raw_requests"), monitors.LiveVisits(spark, root)
+    service.catch_up(requests.deliver(*(request(day, ip=str(day % 2), seconds=day // 2 * DAY) for day in range(40))))
+    service.catch_up(requests.deliver(request(40, ip="0", seconds=60)))
+    assert len(list(Path(root).glob("visits/v000002/part=*"))) == 1
+    assert_rows(service.read().groupBy("requests").count(), [(1, 39), (2, 1)])
+
+
+def test_slow_requests_keep_no_state_and_look_up_only_their_own_ids(spark, inbox, root, monkeypatch):
+    def pruned_and_counted(*arguments):
+        looked_at.append(joins.pruned_to(*arguments).count())
+        return joins.pruned_to(*arguments)
+
+    timings, logs, service = inbox("request_timings"), inbox("request_logs"), monitors.SlowRequests(spark, root)
+    service.catch_up(timings.deliver(timing(-1, send=2)), logs.deliver(*map(log_row, range(5_000))))
+    looked_at = []
+    monkeypatch.setattr(monitors, "pruned_to", pruned_and_counted)
+    service.catch_up(timings.deliver(timing(7, send=2)), logs.stream)
+    assert looked_at == [1, 0] and not list(Path(root).glob("progress/*/state"))
+    assert_rows(service.read().select("request_id", "is_logged"), [(-1, False), (7, True)])
+
+
+def test_ingest_can_follow_uploads_to_a_folder(spark, inbox, root, tmp_path):
+    site, requests = tmp_path / "site", inbox("raw_requests")
+    (site / "_next").mkdir(parents=True)
+    service = RequestIngest(spark, root, lambda: list_object_tree(spark, str(site)))
+    (running,) = service.start(requests.deliver(request(1, "/_next/app.js")), trigger={"processingTime": "0 seconds"})
+    running.processAllAvailable()
+    (site / "_next" / "app.js").touch()
+    requests.deliver(request(2, "/_next/app.js"))
+    running.processAllAvailable()
+    running.stop()
+    assert_rows(service.outputs.request_log.read().select("id", "status_code"), [(1, 404), (2, 200)])
+
+
 def test_running_totals_outlast_a_replayed_batch(spark, inbox, root):
     timings, service = inbox("request_timings"), monitors.RunningTimings(spark, root)
     service.catch_up(timings.deliver(timing(1, read=0.4)))
