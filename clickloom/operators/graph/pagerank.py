@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.graph.links import LinkGraph
 from clickloom.operators.graph.routes import Routes, routes_over
-from clickloom.scratch import checkpoint
+from clickloom.scratch import checkpoint, checkpoint_with_totals
 from clickloom.session import local_frame
 
 DAMPING = 0.85
@@ -183,13 +183,13 @@ def _inflow(column: str) -> str:
 
 
 def _power_steps(graph: LinkGraph, damping: float) -> Iterator[Step]:
-    """Every step from equal ranks, without end. Only a row of three sums is collected per step."""
+    """Every step from equal ranks, without end. A step is one job, which also yields its three sums."""
     with _rank_routes(graph, damping) as (routes, state):
         if routes is None:
             return
         for iteration in count(1):
-            state = checkpoint(routes.advance(state, ["max(if(is_self, rank, NULL)) AS before", _inflow("rank")], 1))
-            sums = state.selectExpr("sum(before)", "sum(rank)", "sum(abs(rank - before))").collect()[0]
+            advanced = routes.advance(state, ["max(if(is_self, rank, NULL)) AS before", _inflow("rank")], 1)
+            state, sums = checkpoint_with_totals(advanced, "sum(before)", "sum(rank)", "sum(abs(rank - before))")
             yield Step(iteration, _ranks(state, "before"), _ranks(state, "rank"), *sums)
 
 

@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.scratch import checkpoint
+from clickloom.scratch import checkpoint, checkpoint_with_totals
 from clickloom.session import partitions_for, scoped_settings
 
 MIN_LANE_EDGES = 100_000
@@ -50,10 +50,10 @@ class Routes:
         Returns the checkpointed state and whether it came to rest.
         """
         for steps in count(STEPS_PER_JOB, STEPS_PER_JOB):
-            state = checkpoint(self.advance(state, update, STEPS_PER_JOB, sends="has_news"))
-            is_at_rest = not state.selectExpr("any(has_news)").first()[0]
-            if is_at_rest or steps >= max_steps:
-                return state, is_at_rest
+            advanced = self.advance(state, update, STEPS_PER_JOB, sends="has_news")
+            state, (has_news,) = checkpoint_with_totals(advanced, "max(has_news)")
+            if not has_news or steps >= max_steps:
+                return state, not has_news
 
 
 def _with_lanes(rows: DataFrame, hubs: DataFrame, sender: str, lane: str) -> DataFrame:
@@ -74,7 +74,8 @@ def routes_over(
     per partition, which bounds their broadcast.
 
     Adaptive execution is off inside the block: it would hide the partitioning that each step
-    reuses, and the lanes already handle skew. Results must be checkpointed before the block ends.
+    reuses, and the lanes already handle skew. Results must be checkpointed before the block ends. The setting
+    holds for the whole session, so run other queries meanwhile in a ``newSession()`` of their own.
     """
     spark = edges.sparkSession
     partitions = partitions_for(spark, size)

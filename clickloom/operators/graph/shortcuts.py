@@ -1,43 +1,49 @@
-"""Extra links that let a search cross long chains of pages, such as paginated archives, in few steps."""
+"""Extra links that let a search cross long, narrow sections, such as paginated archives, in few steps."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.operators.graph.degrees import edge_ends
-from clickloom.operators.joins import hide_partitioning, join_summary
+from clickloom.operators.joins import join_summary
 from clickloom.scratch import materialize
 
-# A chain's pages have at most this many links in each direction: one to the next page and one back.
-_CHAIN_DEGREE = 2
+# The most links that a page may have in a level: enough for a pager that shows five pages each way.
+LINK_BUDGET = 24
 
 
-def with_shortcuts(links: DataFrame) -> DataFrame:
-    """Stored links with a ``length``, together with links that span 2, 4, 8, ... of them along chains.
+def with_shortcuts(links: DataFrame, budget: int = LINK_BUDGET) -> DataFrame:
+    """Stored links of ``length`` 1, together with shortcuts of length 2, then 3 and 4, then 7 and 8, and so on.
 
     A shortcut stands for a real path and has its length, so neither distances nor reachability change, but a
-    chain of n pages takes about log2(n) steps. Links are only joined at chain pages, at most four pairs for each.
+    section n clicks deep takes about log2(n) steps. A level joins the links of the level before. Only pages with at
+    most ``budget`` of them take part, which bounds each level's size and ends it soon where the graph fans out.
     """
-    levels = [links]
+    narrow = links.groupBy("src").count().where(F.col("count") <= budget)
+    staying = narrow.selectExpr("src", "src AS dst", "0 AS length")
+    latest = materialize(join_summary(links, narrow, ["src"], "left_semi").unionByName(staying), "narrow-links")
+    levels, shortest, span = [links], [], 1
     # Around a ring the doubling would never run out of links, so it ends once they span more than their number.
-    while 2 ** (len(levels) - 1) < levels[-1].count():
-        levels.append(materialize(_doubled(levels[-1]), "shortcuts"))
+    while span < latest.count():
+        span *= 2
+        latest = materialize(_doubled(latest, shortest, span, budget), "shortcuts")
+        levels.append(latest.where("length > 1"))
+        shortest = shortest or [latest]
     return reduce(DataFrame.unionByName, levels)
 
 
-def _doubled(links: DataFrame) -> DataFrame:
-    widest = F.greatest(F.sum("out_degree"), F.sum("in_degree")).alias("widest")
-    degrees = edge_ends(links, "1L").groupBy(F.col("page_id").alias("middle")).agg(widest)
+def _doubled(links: DataFrame, short_links: list[DataFrame], span: int, budget: int) -> DataFrame:
+    """Paths of two links that have length ``span`` or one less, unless their ends are known to lie closer.
+
+    Keeping two lengths is what reveals that: a pair that the shorter links also connect is no shortcut.
+    """
     arriving = links.selectExpr("src", "dst AS middle", "length AS first_length")
     leaving = links.selectExpr("src AS middle", "dst", "length AS second_length")
-    return (
-        join_summary(arriving, degrees.where(F.col("widest") <= _CHAIN_DEGREE), ["middle"], "left_semi")
-        .transform(hide_partitioning, "middle")
-        .join(leaving, "middle")
-        .where("src != dst")
-        .groupBy("src", "dst")
-        .agg(F.min(F.col("first_length") + F.col("second_length")).alias("length"))
-    )
+    paths = arriving.join(leaving, "middle").selectExpr("src", "dst", "first_length + second_length AS length")
+    known = reduce(DataFrame.unionByName, short_links, paths).where("src != dst")
+    longest = known.groupBy("src", "dst").agg(F.min("length").alias("length")).where(F.col("length") >= span - 1)
+    # A page has at most budget ** 2 paths, which bounds the window.
+    counted = longest.withColumn("links", F.count("*").over(Window.partitionBy("src")))
+    return counted.where(F.col("links") <= budget).drop("links")

@@ -10,6 +10,7 @@ import uuid
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -39,6 +40,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_with_totals(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """:func:`checkpoint`, and the values of some SQL aggregates over the rows, taken in the same pass."""
+    observed = frame.observe("totals", *map(F.expr, aggregates))
+    stored = checkpoint(observed)
+    # An Observation would wait for a listener event, and Spark drops such events when a busy cluster sends too many.
+    totals = observed._jdf.queryExecution().observedMetrics().apply("totals")
+    return stored, [totals.get(place) for place in range(len(aggregates))]
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` once into Parquet.
 

@@ -103,11 +103,42 @@ def test_click_depth_has_no_limit(spark):
     assert_rows(depths, [(page, *min(ways, default=(None, None))) for page, ways in zip(pages, nearest)])
 
 
-def test_shortcuts_span_powers_of_two_and_do_not_pass_through_hubs(spark):
+def test_shortcuts_double_in_length_and_do_not_pass_through_hubs(spark):
     chain, hub = [*pairwise(range(20))], [link for page in (31, 32, 33) for link in ((page, 30), (30, page + 10))]
     given = local_frame(spark, [(*link, 1) for link in chain + hub], "src long, dst long, length int")
-    spans = [(page, page + span, span) for span in (1, 2, 4, 8, 16) for page in range(20 - span)]
-    assert_rows(with_shortcuts(given), spans + [(*link, 1) for link in hub])
+    spans = [(page, page + span, span) for span in (1, 2, 3, 4, 7, 8, 15, 16) for page in range(20 - span)]
+    assert_rows(with_shortcuts(given, budget=2), spans + [(*link, 1) for link in hub])
+
+
+@pytest.fixture
+def steps_taken(monkeypatch):
+    def counting(self, state, update, steps, **options):
+        taken.append(steps)
+        return advance(self, state, update, steps, **options)
+
+    taken, advance = [], routes.Routes.advance
+    monkeypatch.setattr(routes.Routes, "advance", counting)
+    return taken
+
+
+def archive(offsets):
+    """2,000 pages in a row, under shuffled numbers, each linking to those at some offsets."""
+    pages = random.Random(0).sample(range(2_000), 2_000)
+    places = [(place, place + offset) for place in range(2_000) for offset in offsets]
+    return pages, [(pages[place], pages[other]) for place, other in places if 0 <= other < 2_000]
+
+
+def test_a_pager_667_clicks_deep_is_crossed_in_few_steps(spark, steps_taken):
+    pages, edges = archive([1, 2, 3])
+    depths = reach.click_depths(graph_of(spark, pages, edges), local_frame(spark, [pages[:1]], "page_id long"))
+    assert_rows(depths.drop("nearest_entry"), brute_force.distances(pages[0], edges).items())
+    assert sum(steps_taken) <= 48
+
+
+def test_a_two_way_pager_is_found_to_be_one_trap_in_few_steps(spark, steps_taken):
+    pages, edges = archive([-3, -2, -1, 1, 2, 3])
+    assert_rows(components.rank_traps(graph_of(spark, pages, edges)), [(page, 0, 2_000, True) for page in pages])
+    assert sum(steps_taken) <= 72
 
 
 def test_a_hub_is_spread_over_lanes_and_still_reaches_everyone(spark):
