@@ -10,15 +10,20 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.operators.ordering import POSITION, SLICE, number_rows
+from clickloom.operators.joins import broadcast_if_small
+from clickloom.operators.ordering import POSITION, SLICE, number_rows, running_totals
+from clickloom.scratch import checkpoint, materialize
 
 SEED = 42
 TEST_SHARE = Fraction(1, 5)
 MIN_TRAINING_ROWS = 5
 
+_ROWS_PER_BUCKET = 10_000
+_MOST_BUCKET_BITS = 16
+
 
 def class_profile(counts: DataFrame, targets: Sequence[str]) -> DataFrame:
     """One row per target: its rows and classes, and whether it can be trained on and stratified.
@@ -67,17 +72,41 @@ def random_split(
 ) -> DataFrame:
     """Mark exactly ``ceil(rows * test_share)`` random rows ``is_test``.
 
-    The rows are lined up class by class, shuffled within each, and test rows are taken at even steps
-    along the line. That gives every class its proportional number to within one.
+    Every class gets its proportional number to within one, and fills it with its rows of lowest hash. A histogram
+    of the hashes shows in which bucket each class's limit lies, so only those buckets are sorted and the rows stay put.
     """
-    shuffled = [F.xxhash64(F.lit(seed), "id"), F.col("id")]
-    line = number_rows(rows, [stratify_by, *shuffled] if stratify_by else shuffled)
-    total, test_rows = max(line.count, 1), math.ceil(line.count * test_share)
-    # This is index * test_rows modulo total, arranged so that no product can overflow 64 bits.
-    index, period = f"({POSITION} - 1)", test_share.denominator
-    phase = f"({index} div {period} * {period * test_rows % total} + {index} % {period} * {test_rows}) % {total}"
-    is_test = F.expr(phase) < test_rows
-    return line.rows.withColumn("is_test", is_test).drop(POSITION, SLICE)
+    stored = materialize(rows, "split")
+    total = stored.count()
+    bucket_bits = min(_MOST_BUCKET_BITS, max(1, (total // _ROWS_PER_BUCKET).bit_length()))
+    # The hash of one 64-bit number is one-to-one, so there are no ties. A struct lets a null class match itself.
+    draw, stratum = F.xxhash64(F.lit(seed), "id"), F.struct(F.col(stratify_by) if stratify_by else F.lit(0))
+    drawn = stored.withColumns({"stratum": stratum, "draw": draw, "bucket": F.shiftright(draw, 64 - bucket_bits)})
+    borders = checkpoint(_border_buckets(drawn, total, math.ceil(total * test_share)))
+    class_count = borders.count()
+    place = F.row_number().over(Window.partitionBy("stratum").orderBy("draw"))
+    ranked = drawn.join(broadcast_if_small(borders, class_count), ["stratum", "bucket"]).withColumn("place", place)
+    limits = checkpoint(ranked.where("place = still_needed").selectExpr("stratum", "draw AS last_draw"))
+    marked = drawn.join(broadcast_if_small(limits, class_count), "stratum", "left")
+    return marked.select(*rows.columns, F.expr("(draw <= last_draw) IS TRUE AS is_test"))
+
+
+def _border_buckets(drawn: DataFrame, total: int, test_rows: int) -> DataFrame:
+    """For each class with test rows: the ``bucket`` of the last one, and how many are ``still_needed`` from there.
+
+    Rounding the running total of the classes' shares, and not each share, makes their quotas add up exactly.
+    """
+    histogram = number_rows(drawn.groupBy("stratum", "bucket").count(), ["stratum", "bucket"]).rows
+    in_class, before = Window.partitionBy("stratum"), F.col("through") - F.col("count")
+    lined_up = running_totals(histogram, [POSITION], {"through": "count"}).withColumns(
+        {"class_start": F.min(before).over(in_class), "class_end": F.max("through").over(in_class)}
+    )
+
+    def share(row_count: str) -> Column:
+        return F.expr(f"cast({row_count} AS decimal(19, 0)) * {test_rows} div {max(total, 1)}")
+
+    still_needed = share("class_end") - share("class_start") - (before - F.col("class_start"))
+    borders = lined_up.where(still_needed.between(1, F.col("count")))
+    return borders.select("stratum", "bucket", still_needed.alias("still_needed"))
 
 
 def latest_split(rows: DataFrame, test_share: Fraction = TEST_SHARE) -> DataFrame:
