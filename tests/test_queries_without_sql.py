@@ -9,7 +9,7 @@ import pytest
 from clickloom.operators.models.features import INCOME_FEATURES
 from clickloom.operators.models.tree import fit_tree
 from clickloom.plans.catalog import all_queries
-from clickloom.plans.shared_sql import CHANGED_STORE, DEGREES, LINKS, STAGE_ROWS, link_tables
+from clickloom.plans.shared_sql import CHANGED_STORE, DEGREES, FLAT_FACTS, LINKS, STAGE_ROWS, link_tables
 from clickloom.plans.warehouse import TRAINING_ROWS_SQL
 from clickloom.session import local_frame
 from tests import brute_force
@@ -192,6 +192,13 @@ def test_income_predictions_beat_the_commonest_class(result, training):
     assert accuracy >= commonest_share([row["income"] for row in training]) + 0.2
 
 
+@query("income_predictions")
+def test_income_predictions_are_those_of_the_best_tree(spark, result, training):
+    predicted = {row.id: row.predicted_income for row in result.rows if row.is_test}
+    rules = best_rules(spark, [row for row in training if row["id"] not in predicted])
+    assert predicted == {row["id"]: brute_force.follow_rules(rules, row) for row in training if row["id"] in predicted}
+
+
 @query("visitor_models_job")
 def test_both_models_score_well(result, training):
     country, income = result.rows
@@ -219,6 +226,14 @@ def test_folds_hold_whole_addresses(result, training):
         assert {row.predicted_income for row in result.rows if row.fold == fold} <= elsewhere
 
 
+@query("income_unseen_clients")
+@pytest.mark.parametrize("fold", [0, 4])
+def test_a_fold_is_predicted_by_the_best_tree_of_the_others(spark, result, training, fold):
+    predicted = {row.id: row.predicted_income for row in result.rows if row.fold == fold}
+    rules = best_rules(spark, [row for row in training if row["id"] not in predicted])
+    assert predicted == {row["id"]: brute_force.follow_rules(rules, row) for row in training if row["id"] in predicted}
+
+
 @query("income_depth_search")
 def test_depth_search_scores_the_best_tree_of_each_depth(result, training, latest_fifth):
     rules, latest = latest_fifth
@@ -279,6 +294,13 @@ def test_every_log_row_is_scored_once(result, sample, training):
     assert agreement > commonest_share([income for _, income in stated])
 
 
+@query("income_scoring_stream")
+def test_log_rows_are_scored_by_the_best_tree(spark, result, run_sql, training):
+    rules, (columns, logged) = best_rules(spark, training), run_sql(f"WITH {FLAT_FACTS} FROM flat_facts")
+    expected = [(row[0], brute_force.follow_rules(rules, dict(zip(columns, row)))) for row in logged]
+    assert_rows([(row.id, row.predicted_income) for row in result.rows], expected)
+
+
 EMPTY_ON_EMPTY = """generate_link_corpus approx_degree_quintiles link_islands rank_traps approx_page_reach
     pagerank_converged pagerank_after_refresh pagerank_by_traffic approx_distinct_clients approx_heavy_hitters
     approx_stage_percentiles stratified_split income_tree_rules""".split()
