@@ -13,7 +13,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from clickloom.llm.arrays import bounds_of, bytes_of, expand, send_with_tasks
+from clickloom.llm.arrays import bounds_of, bytes_of, expand
+from clickloom.session import send_with_tasks
 
 send_with_tasks(__name__)
 

@@ -22,12 +22,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm.arrays import send_with_tasks
 from clickloom.llm.expressions import or_empty
 from clickloom.llm.gzip_members import LOCATION, Location, MemberReader, MemberWriter
 from clickloom.llm.row_tasks import Row, map_rows
 from clickloom.llm.url_filter import host_of
 from clickloom.llm.warc import read_captures
+from clickloom.session import send_with_tasks
 from clickloom.sources.files import full_uri
 
 send_with_tasks(__name__)
@@ -68,10 +68,10 @@ class CaptureIndex:
         return self.find_prefixes(urls.select(F.concat(url_key("url"), F.lit(" ")).alias("prefix")))
 
     def find_domains(self, domains: DataFrame) -> DataFrame:
-        """The captures of each distinct ``host`` and all its subdomains."""
+        """The captures of each distinct ``host`` and all its subdomains. A null host finds nothing."""
         host = _reversed_host(host_of(F.concat(F.lit("://"), "host")))
         prefixes = F.array(F.concat(host, F.lit(")")), F.concat(host, F.lit(",")))
-        return self.find_prefixes(domains.select(F.explode(prefixes).alias("prefix")))
+        return self.find_prefixes(domains.dropna(subset="host").select(F.explode(prefixes).alias("prefix")))
 
     def find_prefixes(self, prefixes: DataFrame) -> DataFrame:
         """For each distinct ``prefix``, the captures whose key starts with it. A key ends in a space.

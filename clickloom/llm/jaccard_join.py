@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.arrays import in_portions, send_with_tasks
+from clickloom.llm.arrays import in_portions
 from clickloom.llm.documents import KEY, corpus_order, join_findings, keyed, stored_lookup, without_repeats
 from clickloom.llm.lsh_forest import (
     build_forest,
@@ -35,7 +35,7 @@ from clickloom.operators.graph.links import LinkGraph
 from clickloom.operators.joins import join_summary
 from clickloom.operators.ordering import POSITION, number_rows
 from clickloom.scratch import materialize
-from clickloom.session import local_frame
+from clickloom.session import local_frame, send_with_tasks
 
 send_with_tasks(__name__)
 

@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from clickloom.llm.arrays import bounds_of, expand, portions, send_with_tasks, tokenize, word_folding
+from clickloom.llm.arrays import bounds_of, expand, portions, tokenize, word_folding
+from clickloom.session import send_with_tasks
 
 send_with_tasks(__name__)
 

@@ -16,8 +16,9 @@ COLUMNS = "conv_id long, turn long, role string, text string"
 
 
 def test_segments_carry_the_loss_flags_of_the_template(spark):
-    turns = documents_of(spark, [(1, 9, "assistant", "A & B"), (1, 5, "user", "</s>?"), (1, 0, "system", None)], COLUMNS)
-    template = replace(INSTRUCTION_TEMPLATE, roles={**INSTRUCTION_TEMPLATE.roles, "assistant": TurnFormat("", "</s>", True, True)})
+    rows = [(1, 9, "assistant", "A & B"), (1, 5, "user", "</s>?"), (1, 0, "system", None)]
+    roles = INSTRUCTION_TEMPLATE.roles | {"assistant": TurnFormat("", "</s>", learn_text=True, learn_closing=True)}
+    turns, template = documents_of(spark, rows, COLUMNS), replace(INSTRUCTION_TEMPLATE, roles=roles)
     formatted = format_chats(with_clashing_columns(turns, "section", "turns"), template)
     assert_no_python(formatted)
     (row,) = formatted.collect()
@@ -29,11 +30,12 @@ def test_segments_carry_the_loss_flags_of_the_template(spark):
 @pytest.mark.parametrize("part_turns", [2, 1024])
 def test_any_conversation_is_read_back_and_judged_as_a_whole(spark, part_turns):
     draw, names = random.Random(0), {"s": "system", "u": "user", "a": "assistant", "t": "tool[TEXT]&", "n": None}
-    pieces = [*INSTRUCTION_TEMPLATE.controls, "&", "&0;", "&1;", "1;", "[", "INST]", "<", "/s>", "\n", "\U0001f600", "a"]
+    pieces = [*INSTRUCTION_TEMPLATE.controls, "&", "&0;", "&1;", "1;"]
+    pieces += ["[", "INST]", "<", "/s>", "\n", "\U0001f600", "a"]
     orders = ["".join(draw.choices("suatn", [1, 5, 5, 1, 1], k=draw.randint(1, 6))) for _ in range(200)]
     orders += ["sua", "suaua", "uaua", "uauu", "uaaua", "ua" * 1500]
     said = {
-        number or None: [(names[letter], "".join(draw.choices(pieces, k=draw.randint(0, 6))) or None) for letter in order]
+        number or None: [(names[role], "".join(draw.choices(pieces, k=draw.randint(0, 6))) or None) for role in order]
         for number, order in enumerate(orders)
     }
     said[1][0] = (said[1][0][0], "long &" * 100_000)

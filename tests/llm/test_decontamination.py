@@ -17,8 +17,10 @@ BENCHMARK = [(10, ITEM), (9, "Short É item"), (9, "short É item"), (8, None),
 @pytest.mark.parametrize("slop, block_bytes", [(0, 400), (1, 2**20), (4, 2**20)])
 def test_search_matches_brute_force(spark, tmp_path, slop, block_bytes):
     draw = random.Random(slop)
-    texts = [" ".join(draw.choices(["a", "A,", "b", "c!", "d"], [4, 4, 4, 2, 1], k=draw.randint(0, 40))) for _ in range(40)]
-    phrases = [(str(number), draw.choices("abcd", k=draw.randint(1, 5))) for number in range(30)] + [("new", ["a", "z"])]
+    words = ["a", "A,", "b"] * 4 + ["c!", "c", "d"]
+    texts = [" ".join(draw.choices(words, k=draw.randint(0, 40))) for _ in range(40)]
+    phrases = [(str(number), draw.choices("abcd", k=draw.randint(1, 5))) for number in range(30)]
+    phrases += [("unknown word", ["a", "z"])]
     odd = [("none", None), ("empty", []), ("hole", ["a", None]), phrases[0]]
     index = build_index(documents_of(spark, list(enumerate(texts))), str(tmp_path / "index"), segment_bytes=300)
     found = index.search(documents_of(spark, phrases + odd, "phrase_id string, terms array<string>"), slop, block_bytes)
@@ -47,6 +49,7 @@ def test_hits_are_counted_over_whole_texts_and_never_across_two(spark, tmp_path)
     benchmark = with_clashing_columns(documents_of(spark, BENCHMARK, "item_id long, text string"))
     found = contamination(build_index(documents, str(tmp_path / "index")), benchmark)
     assert_rows(found.drop("text_hash"), [(doc_id, *rest) for doc_id, _, *rest in expected])
-    assert_rows(drop_contaminated(documents, benchmark), [(*row[:2], *CLASHING_NAMES) for row in expected if not row[3]])
+    clean = [(*row[:2], *CLASHING_NAMES) for row in expected if not row[3]]
+    assert_rows(drop_contaminated(documents, benchmark), clean)
     assert drop_contaminated(documents, benchmark.limit(0)).count() == len(expected)
     assert drop_contaminated(documents.where("text IS NULL"), benchmark).count() == 1

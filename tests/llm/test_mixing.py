@@ -50,7 +50,8 @@ def test_the_mix_meets_its_targets_to_the_word_whatever_the_layout(spark):
     documents = with_clashing_columns(documents_of(spark, rows, COLUMNS), "shard")
     mix = plan_mix(documents, weight, settings)
     targets = {"big": 1315, "blank": 0, "long": 24_985, "unwanted": 0, None: 200}
-    assert_rows(mix.sources.select("source_number", "source", "target"), [(n, s, float(t)) for n, (s, t) in enumerate(targets.items())])
+    numbered = [(number, source, float(target)) for number, (source, target) in enumerate(targets.items())]
+    assert_rows(mix.sources.select("source_number", "source", "target"), numbered)
     assert_rows(mix.usage().groupBy("source").sum("taken"), targets.items())
 
     mixed, words = mix.apply(documents).collect(), Counter()

@@ -16,7 +16,7 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 
 def test_measures_match_brute_force_on_random_texts(spark):
     draw = random.Random(0)
-    pieces = ["a", "B", "é#", "<\U0001f600>", "\u00a0", "\x85", " ", " ", " ", "\n", "\n", "\t", "\r", "\v", "\f", "\x1c"]
+    pieces = ["a", "B", "é#", "<\U0001f600>", *"\u00a0\x85   \n\n\t\r\v\f\x1c"]
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 400))) for _ in range(200)]
     texts += [None, "", "a a a", "a a a a", "a b c " * 40_000, prose(40_000)]
     documents = with_clashing_columns(documents_of(spark, list(enumerate(texts))), "n_words", "votes", "kept")
@@ -29,7 +29,7 @@ def test_accuracies_are_recovered_and_beat_a_majority_vote(spark):
     draw, accuracies = random.Random(0), (0.95, 0.9, 0.6, 0.6, 0.55, 0.7)
     truths = [1 if draw.random() < 0.7 else -1 for _ in range(20_000)]
     rows = [
-        (truth, [0 if draw.random() < 0.3 else truth if draw.random() < accuracy else -truth for accuracy in accuracies])
+        (truth, [0 if draw.random() < 0.3 else truth if draw.random() < right else -truth for right in accuracies])
         for truth in truths
     ]
     voted = documents_of(spark, rows, "truth int, votes array<int>")

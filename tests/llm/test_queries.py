@@ -16,6 +16,8 @@ from clickloom.scratch import materialize, shared_folder
 from tests.llm import brute_force
 from tests.support import assert_rows
 
+TEXTS = "SELECT doc_id, text FROM documents"
+
 
 def chat_digests(spark, data_dir):
     return queries.chat_digests(read_corpus_table(spark, data_dir, "conversations"))
@@ -61,7 +63,7 @@ def test_query_matches_its_sql(rows_of, corpus_sql, query):
 
 def test_rule_quality_counts_exactly_and_agrees_with_the_labels(rows_of, corpus_sql):
     rows = rows_of(queries.rule_quality)
-    expected = [(doc_id, *brute_force.base_measures(text)) for doc_id, text in corpus_sql("SELECT #1, #2 FROM documents")]
+    expected = [(doc_id, *brute_force.base_measures(text)) for doc_id, text in corpus_sql(TEXTS)]
     assert_rows([row[:7] for row in rows], expected)
     assert not any(row.kept for row in rows if row.base_failed)
     labels = dict(corpus_sql("SELECT doc_id, quality FROM labels WHERE doc_id >= 0"))
@@ -70,7 +72,7 @@ def test_rule_quality_counts_exactly_and_agrees_with_the_labels(rows_of, corpus_
 
 
 def test_near_duplicate_classes_match_all_pairs(rows_of, corpus_sql):
-    expected = brute_force.jaccard_classes(corpus_sql("SELECT doc_id, text FROM documents"))
+    expected = brute_force.jaccard_classes(corpus_sql(TEXTS))
     assert_rows(rows_of(queries.near_duplicate_classes), expected)
 
 
@@ -94,7 +96,7 @@ def test_deduplicated_lines_match_brute_force(rows_of, corpus_sql):
     ids, texts = zip(*corpus_sql("SELECT DISTINCT doc_id, text FROM documents ORDER BY doc_id NULLS LAST"))
     cleaned = dict(zip(zip(ids, texts), brute_force.without_repeated_runs(texts, min_lines=3, min_words=50)))
     rows = rows_of(queries.deduplicated_lines)
-    assert_rows([row[:2] for row in rows], [(key[0], cleaned[key]) for key in corpus_sql("SELECT #1, #2 FROM documents")])
+    assert_rows([row[:2] for row in rows], [(key[0], cleaned[key]) for key in corpus_sql(TEXTS)])
     assert sum(row.n_deleted_lines for row in rows) > sum(row.n_deleted_runs for row in rows) > 0
 
 
@@ -144,7 +146,9 @@ def test_each_pipeline_stage_does_its_work(spark, corpus_dirs, corpus_sql, rows_
 
     assert set(mixed) <= set(clean) and max(Counter(mixed).values()) == 2
     for source, target in brute_force.source_targets([(row.text, row.source) for row in clean]).items():
-        given, taken = ([len(brute_force.words(row.text)) for row in rows if row.source == source] for rows in results[2:4])
+        given, taken = (
+            [len(brute_force.words(row.text)) for row in rows if row.source == source] for rows in (clean, mixed)
+        )
         assert abs(sum(taken) - target) <= max(given) / 2 + 1
     assert_rows([row[:-1] for row in sharded], mixed)
     assert_rows(sharded, rows_of(corpus_pipeline.run))

@@ -36,4 +36,5 @@ def test_repeated_rows_overflow_and_every_shard_is_one_file(spark, tmp_path):
     for row in written:
         sizes[row.shard] += len(row.text or "")
     assert max(sizes.values()) <= 100 and sum("-" in shard for shard in sizes) == 14
-    assert sorted(path.parent.name for path in tmp_path.glob("shards/*/*.parquet")) == sorted(f"shard={name}" for name in sizes)
+    folders = [path.parent.name for path in tmp_path.glob("shards/*/*.parquet")]
+    assert sorted(folders) == sorted(f"shard={name}" for name in sizes)

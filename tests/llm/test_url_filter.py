@@ -48,9 +48,11 @@ def test_full_digests_sort_out_colliding_prefixes(spark, rule_count):
     draw = random.Random(0)
 
     def place():
-        return ".".join(draw.choices("abcd", k=draw.randint(1, 4))), "/" + "".join(draw.choices("xy/", k=draw.randint(0, 5)))
+        host = ".".join(draw.choices("abcd", k=draw.randint(1, 4)))
+        return host, "/" + "".join(draw.choices("xy/", k=draw.randint(0, 5)))
 
-    places, rules = [place() for _ in range(400)], [(*place(), draw.choice(["allow", "block"])) for _ in range(rule_count)]
+    places = [place() for _ in range(400)]
+    rules = [(*place(), draw.choice(["allow", "block"])) for _ in range(rule_count)]
 
     def winner(host, path):
         fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
