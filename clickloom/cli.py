@@ -196,6 +196,11 @@ def _publish_alerts(spark: SparkSession, options: Namespace) -> None:
     _serve(AlertPublisher(spark, options.output, open_queue(options.queue), options.restricted), options, "requests")
 
 
+def _stream_timings(spark: SparkSession, options: Namespace) -> None:
+    """Like timings, for timing files as they arrive; the snapshots are kept as Parquet."""
+    _serve(monitors.TimingSnapshots(spark, options.output, options.interval), options, "timings")
+
+
 def _service_command(service: type[Service], inputs: list[str]) -> Command:
     return lambda spark, options: _serve(service(spark, options.output), options, *inputs)
 
@@ -257,7 +262,8 @@ def _parser() -> ArgumentParser:
     for denying in (ingesting, streaming, add_stream("publish-alerts", _publish_alerts, "requests", "queue")):
         denying.add_argument("--restricted", nargs="*", default=RESTRICTED_COUNTRIES, metavar="COUNTRY")
     add("report", _report, "log", writes=False)
-    add("timings", _timings, "timings").add_argument("--interval", type=int, default=SNAPSHOT_INTERVAL)
+    for timing in (add("timings", _timings, "timings"), add_stream("stream-timings", _stream_timings, "timings")):
+        timing.add_argument("--interval", type=int, default=SNAPSHOT_INTERVAL, help="requests between two snapshots")
     add("summarize", _summarize, "log")
     add("normalize", _normalize, "log")
     transfer = add("transfer", _transfer, "log", writes=False)

@@ -6,7 +6,7 @@ averages of the four stages add up to the average time of a request.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import join_in_overlap
@@ -48,20 +48,22 @@ def as_documents(totals: DataFrame) -> DataFrame:
     )
 
 
-def timing_snapshots(timings: DataFrame, interval: int = SNAPSHOT_INTERVAL) -> DataFrame:
+def timing_snapshots(timings: DataFrame, interval: int = SNAPSHOT_INTERVAL, before: Row | None = None) -> DataFrame:
     """:func:`stage_totals` after every ``interval`` finished requests and after the last one.
 
     Rows are summed per interval and slice before the running totals are taken, so those see about one
-    row in ``interval``. An interval below 1 means 1.
+    row in ``interval``. An interval below 1 means 1. ``before`` is the last snapshot of earlier requests.
     """
-    interval = max(interval, 1)
+    interval, earlier = max(interval, 1), {name: before[name] if before else 0 for name in ("requests", *STAGES)}
     ordered = number_rows(timings, ["finished_at", "request_id"])
-    stretches = ordered.rows.groupBy(SLICE, F.expr(f"({POSITION} - 1) div {interval:d}").alias("stretch")).agg(
+    stretch = F.expr(f"({POSITION} - 1 + {earlier['requests']:d}) div {interval:d}").alias("stretch")
+    stretches = ordered.rows.groupBy(SLICE, stretch).agg(
         F.max_by("request_id", POSITION).alias("last_request_id"), *_stage_sums()
     )
-    totals = running_totals(checkpoint(stretches), ["stretch"], {name: name for name in ("requests", *STAGES)})
-    ends_stretch = F.col("requests") == F.least((F.col("stretch") + 1) * interval, F.lit(ordered.count))
-    return totals.where(ends_stretch).select("requests", "last_request_id", *STAGES)
+    totals = running_totals(checkpoint(stretches), ["stretch"], {name: name for name in earlier})
+    totals = totals.withColumns({name: F.col(name) + total for name, total in earlier.items()})
+    stretch_end = F.least((F.col("stretch") + 1) * interval, F.lit(earlier["requests"] + ordered.count))
+    return totals.where(F.col("requests") == stretch_end).select("requests", "last_request_id", *STAGES)
 
 
 def latency_by_status(timings: DataFrame, logs: DataFrame) -> DataFrame:

@@ -104,6 +104,37 @@ class RunningTimings(Service):
         return summary.select("stage", "requests", "total_seconds", "average_seconds")
 
 
+class TimingSnapshots(Service):
+    """The request count and the total seconds per stage after every so many requests, and after the latest one.
+
+    Requests count batch by batch, and within a batch in the order in which they finished.
+    """
+
+    _SNAPSHOTS_PER_PARTITION = 100_000
+
+    def __init__(self, spark: SparkSession, root: str, interval: int = timings.SNAPSHOT_INTERVAL) -> None:
+        super().__init__(spark, root)
+        self._interval = max(interval, 1)
+        columns = ", ".join(["requests long, last_request_id long", *(f"{stage} double" for stage in timings.STAGES)])
+        partition = F.expr(f"requests div {self._interval * self._SNAPSHOTS_PER_PARTITION}")
+        self._table = PartitionedTable(spark, f"{root}/snapshots", columns, partition)
+
+    def writers(self, request_timings: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"snapshot": each_batch(request_timings, self._extend)}
+
+    def _extend(self, batch: DataFrame, number: int) -> None:
+        if self._table.includes(_batch(number)) or batch.isEmpty():
+            return
+        last_partition = sorted(self._table.partitions(), key=int)[-1:]
+        stored = self._table.read(last_partition)
+        added = timings.timing_snapshots(batch, self._interval, stored.orderBy(F.desc("requests")).first())
+        lasting = stored.where(F.col("requests") % self._interval == 0)
+        self._table.replace(last_partition, lasting.unionByName(added), _batch(number))
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+
 class LiveVisits(Service):
     """Each address's visits by capture time. A late request can extend a visit or join two.
 

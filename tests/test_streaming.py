@@ -210,6 +210,15 @@ def test_running_totals_outlast_a_replayed_batch(spark, inbox, root):
     assert_rows(service.read().where("stage = 'gcs_read_seconds'").drop("stage"), [(2, 0.4, 0.2)])
 
 
+def test_snapshots_fall_on_every_third_request_across_batches(spark, inbox, root):
+    timings, service = inbox("request_timings"), monitors.TimingSnapshots(spark, root, interval=3)
+    service.catch_up(timings.deliver(*(timing(number, read=number) for number in range(1, 5))))
+    forget_last_commit(root)
+    service.catch_up(timings.deliver(*(timing(number, read=number) for number in range(5, 11))))
+    expected = [(count, count, count * (count + 1) / 2) for count in (3, 6, 9, 10)]
+    assert_rows(service.read().select("requests", "last_request_id", "gcs_read_seconds"), expected)
+
+
 def test_either_row_of_a_slow_request_can_come_first(spark, inbox, root):
     timings, logs, service = inbox("request_timings"), inbox("request_logs"), monitors.SlowRequests(spark, root)
     service.catch_up(timings.deliver(timing(1, send=2), timing(3, send=2)), logs.deliver(log_row(2, country=None)))
