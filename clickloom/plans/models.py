@@ -17,7 +17,7 @@ from clickloom.plans.inputs import normalized_tables
 from clickloom.plans.shared_sql import FLAT_FACTS, REQUESTS, RESTRICTED, TRAINING_ROWS
 from clickloom.plans.warehouse import training_rows
 from clickloom.scratch import materialize, new_folder
-from clickloom.session import run_together
+from clickloom.session import local_frame, run_together
 from clickloom.sources.tables import read_table
 from clickloom.sources.versioned import write_snapshot
 from clickloom.streaming.replay import replay
@@ -163,10 +163,13 @@ def income_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def income_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the income tree on all rows, save it, and list its nodes as readable rules."""
+    """Fit the income tree on all rows, save it, and list its nodes as readable rules. No rows give a bare root."""
     model = fit_tree(training_rows(spark, data_dir), INCOME_FEATURES, "income")
     training.save_tree(model, new_folder(spark, "income-tree"))
-    return model.rules().drop("tree").withColumnRenamed("prediction", "predicted_income")
+    rules = model.rules().drop("tree").withColumnRenamed("prediction", "predicted_income")
+    if rules.isEmpty():
+        return local_frame(spark, [("T", None, None, 0, None, 0)], rules.schema.simpleString())
+    return rules
 
 
 def income_unseen_clients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,3 +80,9 @@ def test_country_prefix_model(answer):
     expected = [("1.2.3.6", "net24", "chad", 1 / 2), ("1.2.7.8", "net16", "peru", 2 / 3)]
     expected += [(address, "overall", "peru", 3 / 5) for address in ("1.02.3.6", "1.2.3.6.7")]
     assert_rows(answer("country_prefix_model", request_logs=logs, ip_addresses=addresses), expected)
+
+
+def test_top_countries_also_merges_ligatures_widths_and_kana(answer):
+    spellings = ["Æ", "ae", "あ", "ア", "ＩＲＡＮ", "Iran", "Irán", "Ir an"]
+    found = answer("top_countries", request_logs=[log_row(place, country=text) for place, text in enumerate(spellings)])
+    assert_rows(found.select("country", "request_count"), [("ae", 2), ("あ", 2), ("Iran", 3), ("Ir an", 1)])

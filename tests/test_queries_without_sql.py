@@ -303,7 +303,7 @@ def test_log_rows_are_scored_by_the_best_tree(spark, result, run_sql, training):
 
 EMPTY_ON_EMPTY = """generate_link_corpus approx_degree_quintiles link_islands rank_traps approx_page_reach
     pagerank_converged pagerank_after_refresh pagerank_by_traffic approx_distinct_clients approx_heavy_hitters
-    approx_stage_percentiles stratified_split income_tree_rules""".split()
+    approx_stage_percentiles stratified_split""".split()
 REFUSE_EMPTY = """visitor_models_job country_predictions income_predictions income_unseen_clients income_depth_search
     income_class_report income_feature_importance income_scoring_stream""".split()
 
@@ -313,6 +313,11 @@ def test_empty_tables_give_no_rows(result, name):
     assert result.rows == [], name
 
 
+@query("income_tree_rules", data="empty")
+def test_a_tree_without_rows_is_a_bare_root(result):
+    assert_rows(result.rows, [("T", None, None, 0, None, 0)])
+
+
 @pytest.mark.parametrize("name", REFUSE_EMPTY)
 def test_training_refuses_empty_tables(spark, data_dirs, name):
     with pytest.raises(ValueError, match="at least 5"):
