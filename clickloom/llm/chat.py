@@ -1,22 +1,19 @@
 """Formatting conversations for training and validating their order of turns, with Spark SQL functions only.
 
-A long conversation is worked in *parts* of consecutive turn numbers. The state machine first runs over each
-part's roles from every possible state; chaining those small tables tells each part the state it really starts in.
+A long conversation is worked in *parts* of bounded size. The state machine first runs over each part's roles from
+every possible state; chaining those small tables tells each part the state that it really starts in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.chat_template import INSTRUCTION_TEMPLATE, REJECTED, ChatTemplate, segment
-from clickloom.llm.documents import join_findings, stored_lookup
+from clickloom.llm.documents import stored_lookup
 from clickloom.llm.expressions import or_empty
-
-_LAST = 2**63 - 1
-_SECTION = ("conv_id", "section")
+from clickloom.operators.ordering import cumulate
+from clickloom.scratch import materialize
 
 
 def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, part_turns: int = 1024) -> DataFrame:
@@ -26,26 +23,32 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
     state after each turn. ``is_valid`` says that all turns up to the part's end came in an allowed order, and
     ``is_complete`` that the conversation may end there. Invalid conversations are formatted too, so nothing is lost.
 
-    Turns are ordered by number, nulls last, then by role and text; repeated rows are all kept, and rows with one
-    number stay in one part. A null text is empty, a null role is the unknown role with the empty name, and rows
-    without a ``conv_id`` form one conversation. Other columns are ignored.
+    Turns are ordered by number, nulls last, then by role and text, and repeated rows are all kept. A null text is
+    empty, a null role is the unknown role with the empty name, and rows without a ``conv_id`` form one conversation.
+    Other columns are ignored, and no turns give no rows.
     """
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST))
-    section = F.floor(number / part_turns).alias("section")
     said = [or_empty(name).alias(name) for name in ("role", "text")]
-    rows = turns.select("conv_id", section, number.alias("turn"), *said)
-    entries = stored_lookup(_entry_states(_in_sections(rows.drop("text")), template), "chat-states")
-    sections = join_findings(_in_sections(rows), entries, "left", {name: F.col(name) for name in _SECTION})
+    turn = F.struct(F.isnull("turn").alias("lacks_number"), F.col("turn").alias("number"), *said)
+    # A struct lets a null id match itself in joins.
+    rows = turns.select(F.struct("conv_id").alias("conversation"), turn.alias("turn"))
+    long = stored_lookup(rows.groupBy("conversation").count().where(F.col("count") > part_turns), "long-chats")
+    short = rows.join(long, "conversation", "left_anti").withColumns({"part": F.lit(0), "parts": F.lit(1)})
+    parts = _gather(short).withColumn("entry", F.lit(template.states[0]))
+    if not long.isEmpty():
+        cut = materialize(_gather(_number_parts(rows.join(long, "conversation", "left_semi"), part_turns)), "parts")
+        parts = parts.unionByName(_with_entry_states(cut, template))
+
+    def step(trail: Column, role: Column) -> Column:
+        return F.array_append(trail, template.next_state(F.element_at(trail, -1), role))
 
-    part, entry = F.zeroifnull("found.part"), F.coalesce("found.state", F.lit(template.states[0]))
     written = F.zip_with("turns.role", F.transform("turns.text", template.escape), template.segments)
-    begin = F.array(segment(F.when(part == 0, template.begin).otherwise("")))
-    formatted = sections.select(
-        "conv_id",
-        part.alias("part"),
-        F.coalesce("found.parts", F.lit(1)).alias("parts"),
+    begin = F.array(segment(F.when(F.col("part") == 0, template.begin).otherwise("")))
+    formatted = parts.select(
+        "conversation.conv_id",
+        "part",
+        "parts",
         F.filter(F.concat(begin, F.flatten(written)), lambda piece: piece["text"] != "").alias("segments"),
-        F.slice(_trail(entry, F.col("turns.role"), template.next_state), 2, F.size("turns")).alias("states"),
+        F.slice(F.aggregate("turns.role", F.array("entry"), step), 2, F.size("turns")).alias("states"),
     )
     return _with_text_and_verdict(formatted, template)
 
@@ -53,9 +56,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
 def whole_conversations(parts: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
     """Put the parts of :func:`format_chats` together, for conversations that are known to fit a row."""
     pieces = F.sort_array(F.collect_list(F.struct("part", "segments", "states")))
-    joined = parts.where("parts > 1").groupBy("conv_id").agg(
-        F.flatten(pieces["segments"]).alias("segments"), F.flatten(pieces["states"]).alias("states")
-    )
+    chained = [F.flatten(pieces[name]).alias(name) for name in ("segments", "states")]
+    joined = parts.where("parts > 1").groupBy("conv_id").agg(*chained)
     return _with_text_and_verdict(parts.where("parts = 1").select(*joined.columns).union(joined), template)
 
 
@@ -64,28 +66,29 @@ def loss_text(segments: Column, template: ChatTemplate = INSTRUCTION_TEMPLATE) -
     return template.unescape(F.array_join(F.filter(segments, lambda piece: piece["loss"])["text"], ""))
 
 
-def _in_sections(rows: DataFrame) -> DataFrame:
-    turn = F.struct(*rows.drop(*_SECTION).columns)
-    return rows.groupBy(*_SECTION).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+def _gather(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("conversation", "part", "parts").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
 
-def _trail(start: Column, inputs: Column, step: Callable[[Column, Column], Column]) -> Column:
-    """The start state and the state after each input."""
-    return F.aggregate(
-        inputs, F.array(start), lambda trail, each: F.array_append(trail, step(F.element_at(trail, -1), each))
-    )
+def _number_parts(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Count off the turns in a distributed order, so that even turns with one and the same number are spread."""
+    rows = materialize(rows.withColumns({"tiebreak": F.monotonically_increasing_id(), "one": F.lit(1)}), "long-turns")
+    part, parts = F.expr(f"int((so_far - 1) div {part_turns})"), F.expr(f"int((group_total - 1) div {part_turns}) + 1")
+    return cumulate(rows, ["conversation"], ["turn", "tiebreak"], "one").withColumns({"part": part, "parts": parts})
 
 
-def _entry_states(sections: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For conversations of several sections: each one's ``part`` number and the ``state`` in which it starts."""
-    states = F.lit(template.states)
+def _with_entry_states(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Add the ``entry`` state of each part. Each pass doubles the number of parts that a table reaches back over."""
+    states, key = F.lit(template.states), ["conversation", "part"]
     exits = F.transform(states, lambda state: F.aggregate("turns.role", state, template.next_state))
-    tables = sections.select("conv_id", F.struct("section", exits.alias("exits")).alias("table"))
-    chains = tables.groupBy("conv_id").agg(F.sort_array(F.collect_list("table")).alias("tables"))
-    trail = _trail(states[0], F.col("tables.exits"), lambda state, table: F.map_from_arrays(states, table)[state])
-    entries = F.arrays_zip(F.col("tables.section").alias("section"), F.slice(trail, 1, F.size("tables")).alias("state"))
-    numbered = chains.select("conv_id", F.size("tables").alias("parts"), F.posexplode(entries).alias("part", "entry"))
-    return numbered.where("parts > 1").select("conv_id", "parts", "part", "entry.*")
+    tables = materialize(parts.select(*key, exits.alias("exits")), "state-tables")
+    chained = F.transform("earlier_exits", lambda state: F.map_from_arrays(states, "exits")[state])
+    for doubling in range(parts.agg(F.max("part")).first()[0].bit_length()):
+        earlier = tables.selectExpr("conversation", f"part + {2**doubling} AS part", "exits AS earlier_exits")
+        longer = tables.join(earlier, key, "left").select(*key, F.coalesce(chained, "exits").alias("exits"))
+        tables = materialize(longer, "state-tables")
+    entries = tables.selectExpr("conversation", "part + 1 AS part", "exits[0] AS entry")
+    return parts.join(entries, key, "left").fillna(template.states[0], "entry")
 
 
 def _with_text_and_verdict(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
