@@ -2,76 +2,75 @@
 
 A node of the tree is a range of shards with the number of blocks that each source owes it. Its left half draws
 its part of those without replacement, a multivariate hypergeometric draw, and the right half gets the rest.
-All draws are hashes of the seed, written as Spark SQL functions, so reruns and retried tasks agree.
+
+That draw is made by halving the sources again and again, with one hypergeometric draw at each step. A source needs
+only the counts along its own *path* of halves for this, and every draw is a hash of the seed. So each source has a
+row of its own in each node, rows agree without meeting, and reruns and retried tasks repeat the result.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.expressions import let, uniform
+from clickloom.llm.expressions import indices, let, uniform
+from clickloom.operators.joins import join_summary
 from clickloom.scratch import materialize
 
-_LEVELS_PER_PASS = 4
+_LEVELS_PER_PASS = 6
 _PERMUTATION_ROUNDS = 24
+# Over a fifth of all proposals are accepted, so all of these fail with a chance below 1e-12.
+_PROPOSALS = 128
 
 
 def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     """Rows of ``source_number``, ``block`` and ``shard`` for blocks 0 to ``quota`` - 1 of every source.
 
-    Shards differ in size by at most one block. A node is one row with an entry for each source that owes it blocks.
+    Shards differ in size by at most one block.
     """
-    share = F.struct("source_number", "quota", F.lit(0).cast("long").alias("first"), F.col("quota").alias("count"))
-    root = quotas.where("quota > 0").agg(F.sort_array(F.collect_list(share)).alias("shares"))
-    nodes = root.select(F.lit(0).cast("long").alias("shard"), F.lit(shards).cast("long").alias("width"), "shares")
+    root = {"shard": 0, "width": shards, "first": 0}
+    shares = _with_paths(quotas).withColumns({name: F.lit(value).cast("long") for name, value in root.items()})
+    is_owed, tasks = F.element_at("path", -1) > 0, int(quotas.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    halves = F.inline(_halves(seed))
     for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = nodes.select(F.inline(_children(seed))).where("width > 0")
+        shares = shares.where(is_owed).select("source_number", "quota", halves)
         if level % _LEVELS_PER_PASS == 0:
-            nodes = materialize(nodes, "mix-nodes").repartition(_shuffle_width(quotas, 2**level), "shard")
-    shares = nodes.select("shard", F.inline("shares"))
-    draws = shares.withColumn("draw", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)))
-    block = permuted(F.col("draw"), F.col("quota"), F.xxhash64(F.lit(seed), "source_number"))
-    return draws.select("source_number", block.alias("block"), "shard")
+            # Adaptive execution would merge the rows by their small size, unaware of how much they are about to grow.
+            shares = materialize(shares, "mix-nodes").repartition(min(tasks, 2**level), "shard", "source_number")
+    own_draws = F.sequence("first", F.col("first") + F.element_at("path", -1) - 1)
+    block = permuted(F.col("draw"), F.col("quota"), F.xxhash64(F.lit(seed), "source_number")).alias("block")
+    return shares.where(is_owed).withColumn("draw", F.explode(own_draws)).select("source_number", block, "shard")
 
 
 def hypergeometric(population: Column, marked: Column, draws: Column, key: Column) -> Column:
     """How many marked items there are among some that are drawn without replacement.
 
-    The Gumbel-max trick picks one outcome in a single sweep, from the ratios of successive probabilities. By
-    Hoeffding's bound, outcomes beyond the swept range have a chance below 1e-21 together.
+    This is rejection sampling by the ratio of uniforms (Stadlober, 1989), whose cost does not grow with the counts.
     """
-    mean, reach = draws * (marked / population), 5 * F.sqrt(F.least(marked, draws))
-    lowest = F.greatest(F.lit(0), draws + marked - population, F.floor(mean - reach))
-    highest = F.least(marked, draws, F.ceil(mean + reach))
-
-    def sweep(state: Column, outcome: Column) -> Column:
-        score = state["log_weight"] - F.log(-F.log(uniform(key, outcome)))
-        ratio = (marked - outcome) / (outcome + 1) * (draws - outcome) / (population - marked - draws + outcome + 1)
-        return progress(state["log_weight"] + F.log(ratio), F.greatest(state["best"], candidate(score, outcome)))
-
-    def candidate(score: Column, outcome: Column) -> Column:
-        return F.struct(score.alias("score"), outcome.alias("outcome"))
+    share = marked / population
+    variance = draws * share * (1 - share) * (population - draws) / F.greatest(population - 1, F.lit(1))
+    spread = 2 * F.sqrt(2 / math.e * (variance + 0.5)) + 3 - 2 * math.sqrt(3 / math.e)
+    lowest, highest = F.greatest(F.lit(0), draws + marked - population), F.least(marked, draws)
+    mode = F.greatest(lowest, F.least(highest, F.floor((draws + 1) * ((marked + 1) / (population + 2)))))
 
-    def progress(log_weight: Column, best: Column) -> Column:
-        return F.struct(log_weight.alias("log_weight"), best.alias("best"))
+    def log_weight(outcome: Column) -> Column:
+        cells = F.array(outcome, marked - outcome, draws - outcome, population - marked - draws + outcome)
+        return F.aggregate(cells, F.lit(0.0), lambda total, count: total - _log_factorial(count))
 
-    start = progress(F.lit(0.0), candidate(F.lit(float("-inf")), lowest))
-    return F.aggregate(F.sequence(lowest, highest), start, sweep)["best"]["outcome"]
+    def propose(accepted: Column, attempt: Column) -> Column:
+        height = uniform(key, attempt, F.lit(0))
+        proposal = F.floor(draws * share + 0.5 + spread * (uniform(key, attempt, F.lit(1)) - 0.5) / height)
 
+        def judge(outcome: Column) -> Column:
+            is_likely = 2 * F.log(height) <= log_weight(outcome) - log_weight(mode)
+            return F.when(outcome.between(lowest, highest), F.when(is_likely, outcome))
 
-def multivariate_hypergeometric(counts: Column, draws: Column, key: Column) -> Column:
-    """How many items of each kind are drawn, given their positive ``counts``: kind by kind, from what remains."""
+        return F.coalesce(accepted, let(proposal, judge))
 
-    def progress(population: Column, to_draw: Column, drawn: Column) -> Column:
-        return F.struct(population.alias("population"), to_draw.alias("to_draw"), drawn.alias("drawn"))
-
-    def draw_kind(state: Column, count: Column) -> Column:
-        population, to_draw, drawn = state["population"], state["to_draw"], state["drawn"]
-        outcome = hypergeometric(population, count, to_draw, F.xxhash64(key, population))
-        return let(outcome, lambda taken: progress(population - count, to_draw - taken, F.array_append(drawn, taken)))
-
-    return F.aggregate(counts, progress(_total(counts), draws, F.array().cast("array<long>")), draw_kind)["drawn"]
+    forced = F.when(lowest == highest, lowest)
+    return F.coalesce(F.aggregate(F.sequence(F.lit(1), F.lit(_PROPOSALS)), forced, propose), mode)
 
 
 def permuted(index: Column, count: Column, key: Column) -> Column:
@@ -87,33 +86,45 @@ def permuted(index: Column, count: Column, key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(_PERMUTATION_ROUNDS)), index, swap_or_not)
 
 
-def _total(counts: Column) -> Column:
-    return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
-
-
-def _shuffle_width(frame: DataFrame, at_most: int) -> int:
-    """Adaptive execution would merge nodes by their small size, unaware of how much each is about to grow."""
-    return min(at_most, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
-def _children(seed: int) -> Column:
-    """A node's two halves. Of each source's range of draws, the left takes the front and the right the back."""
-    shard, width, shares = F.col("shard"), F.col("width"), F.col("shares")
-    left_width = F.shiftright(width, 1)
-
-    def half(first_shard: Column, own_width: Column, own_shares: Column) -> Column:
-        owed = F.filter(own_shares, lambda share: share["count"] > 0)
-        return F.struct(first_shard.alias("shard"), own_width.alias("width"), owed.alias("shares"))
-
-    def front(share: Column, drawn: Column) -> Column:
-        return share.withField("count", drawn)
-
-    def back(share: Column, drawn: Column) -> Column:
-        return share.withField("first", share["first"] + drawn).withField("count", share["count"] - drawn)
-
-    def halves(drawn: Column) -> Column:
-        left = half(shard, left_width, F.zip_with(shares, drawn, front))
-        return F.array(left, half(shard + left_width, width - left_width, F.zip_with(shares, drawn, back)))
-
-    draws = F.call_function("div", _total(shares["count"]) * left_width, width)
-    return let(multivariate_hypergeometric(shares["count"], draws, F.xxhash64(F.lit(seed), shard, width)), halves)
+def _log_factorial(count: Column) -> Column:
+    """Exact as far as a factorial fits 64 bits, and by Stirling's series beyond."""
+    n = count.cast("double")
+    series = (n + 0.5) * F.log(n) - n + 0.5 * math.log(2 * math.pi) + (1 - 1 / (30 * n * n)) / (12 * n)
+    return F.when(count <= 20, F.log(F.factorial(count.cast("int")))).otherwise(series)
+
+
+def _with_paths(quotas: DataFrame) -> DataFrame:
+    """Add each source's ``path``: the blocks of all sources, of its half of them, and so on down to its own."""
+    depth = (quotas.agg(F.max("source_number")).first()[0] or 0).bit_length()
+    steps = quotas.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(depth))))
+    steps = steps.withColumn("half", F.expr(f"shiftright(source_number, {depth} - step)"))
+    totals = steps.groupBy("step", "half").agg(F.sum("quota").alias("blocks")).hint("merge")
+    path = F.sort_array(F.collect_list(F.struct("step", "blocks")))["blocks"]
+    return join_summary(steps, totals, ["step", "half"]).groupBy("source_number", "quota").agg(path.alias("path"))
+
+
+def _halves(seed: int) -> Column:
+    """A source's rows in a node's two halves. Of its range of draws, the left takes the front, the right the back."""
+    shard, width, first, path = (F.col(name) for name in ("shard", "width", "first", "path"))
+    left_width, depth = F.shiftright(width, 1), F.size(path) - 1
+
+    def draw_step(drawn: Column, step: Column) -> Column:
+        half = F.call_function("shiftright", F.col("source_number"), depth - step - 1)
+        is_lower = half % 2 == 0
+        in_lower = F.when(is_lower, path[step + 1]).otherwise(path[step] - path[step + 1])
+        key = F.xxhash64(F.lit(seed), shard, width, step, F.shiftright(half, 1))
+        given = F.array(path[step], in_lower, drawn[step], key)
+        from_lower = let(given, lambda values: hypergeometric(*(values[place] for place in range(4))))
+        own = let(from_lower, lambda count: F.when(is_lower, count).otherwise(drawn[step] - count))
+        return F.array_append(drawn, own)
+
+    def row(**fields: Column) -> Column:
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def both(drawn: Column) -> Column:
+        rest = F.zip_with(path, drawn, lambda owed, taken: owed - taken)
+        right = row(shard=shard + left_width, width=width - left_width, first=first + drawn[depth], path=rest)
+        return F.array(row(shard=shard, width=left_width, first=first, path=drawn), right)
+
+    left_blocks = F.call_function("div", path[0] * left_width, width)
+    return let(F.aggregate(indices(depth), F.array(left_blocks), draw_step), both)

@@ -20,10 +20,15 @@ def sampled(spark, count, *sizes):
     return [row[0] for row in spark.range(count).select(outcome).collect()]
 
 
-def test_draws_follow_the_hypergeometric_distribution(spark):
-    shares = {outcome: count / 20_000 for outcome, count in Counter(sampled(spark, 20_000, 12, 8, 7)).items()}
-    exact = {outcome: math.comb(8, outcome) * math.comb(4, 7 - outcome) / math.comb(12, 7) for outcome in range(3, 8)}
-    assert shares == pytest.approx(exact, abs=0.01)
+@pytest.mark.parametrize("population, marked, draws", [(12, 8, 7), (200, 2, 30), (90, 85, 80), (100, 50, 50)])
+def test_draws_follow_the_hypergeometric_distribution(spark, population, marked, draws):
+    seen = Counter(sampled(spark, 20_000, population, marked, draws))
+    for outcome in range(draws + 1):
+        ways = math.comb(marked, outcome) * math.comb(population - marked, draws - outcome)
+        assert seen[outcome] / 20_000 == pytest.approx(ways / math.comb(population, draws), abs=0.01 if ways else 0)
+
+
+def test_draws_from_millions_have_the_right_mean_and_spread(spark):
     large = sampled(spark, 300, 4_000_000, 1_000_000, 2_000_000)
     assert statistics.mean(large) == pytest.approx(500_000, abs=100)
     assert statistics.stdev(large) == pytest.approx(433, rel=0.15)
@@ -42,6 +47,13 @@ def test_every_block_is_dealt_once_to_shards_of_equal_size(spark):
     assert abs(statistics.correlation([row.block for row in first], [row.shard for row in first])) < 0.06
 
 
+def test_many_sources_are_dealt_evenly_and_exactly(spark):
+    quotas = [(source, source % 7) for source in range(1500)]
+    rows = deal_blocks(documents_of(spark, quotas, "source_number long, quota long"), shards=5, seed=1).collect()
+    assert_rows([row[:2] for row in rows], [(source, block) for source, quota in quotas for block in range(quota)])
+    assert set(Counter(row.shard for row in rows).values()) == {899}
+
+
 def test_the_mix_meets_its_targets_to_the_word_whatever_the_layout(spark):
     rows = [(number, prose(10, number), "big") for number in range(100)] + [(100, prose(20_000), "long")]
     rows += [(None, prose(50), None)] * 2 + [(1, prose(100), "unwanted"), (2, None, "big"), (3, " ", "blank")]
