@@ -63,7 +63,7 @@ FROM ranked
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's host and path, the longest of :data:`URL_RULES` that fits them, and the verdict."""
+    """Each page's host and path, the longest of the standard rules that fits them, and the verdict."""
     rules = literal_rows(spark, URL_RULES, "host string, path string, verdict string")
     judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
@@ -184,6 +184,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.usage().select("doc_id", "size", "source_size", "target", "taken")
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with its loss segments and whether its turns come in a valid order."""
+    return format_chats(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the text under the loss mask as they are read back."""
     conversations = whole_conversations(format_chats(turns))

@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from clickloom.llm import queries
+from clickloom.llm.__main__ import main
 from clickloom.llm.tables import read_corpus_table
 from clickloom.scratch import materialize, shared_folder
 from tests.llm import brute_force
@@ -128,6 +129,12 @@ def test_chat_digests_describe_the_original_turns(rows_of, corpus_sql):
     assert_rows([row[:5] for row in rows_of(chat_digests)], expected)
 
 
+def test_a_query_can_be_saved_from_the_command_line(spark, corpus_dirs, corpus_sql, tmp_path):
+    main(["formatted_chats", "--data", corpus_dirs["sample"], "--save", str(tmp_path / "chats")], spark)
+    saved = spark.read.parquet(str(tmp_path / "chats")).where("startswith(text, '<s>')")
+    assert_rows(saved.select("conv_id"), corpus_sql("SELECT DISTINCT conv_id FROM conversations"))
+
+
 def test_each_pipeline_stage_does_its_work(spark, corpus_dirs, corpus_sql, rows_of):
     docs = read_corpus_table(spark, corpus_dirs["sample"], "documents")
     columns, results = docs.columns, []
