@@ -1,8 +1,9 @@
 """Linking documents whose sets of word shingles have a high Jaccard similarity.
 
 1. Documents with equal sets are folded into one set, so exact copies cost nothing further.
-2. An LSH forest (:mod:`clickloom.llm.lsh_forest`) proposes the sets that share a trie node.
-3. Those sets are dealt into *blocks* of bounded size, related ones together. Two blocks that meet in a node make a
+2. An LSH forest (:mod:`clickloom.llm.lsh_forest`) proposes the sets that share a trie node. A passage that many
+   documents have in common crowds some nodes, and an exact filter breaks those up.
+3. Those sets are dealt into *blocks* of bounded size, related ones together. Two blocks with candidates make a
    *tile*, in which one task verifies all similarities exactly. A pair lies in at most one tile, however many trees
    propose it, and a large group of near copies is spread over many.
 4. A tile returns link counts and a spanning forest instead of pairs, and connected components join the forests.
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import in_portions
@@ -25,9 +26,9 @@ from clickloom.llm.lsh_forest import (
     build_forest,
     depth_for_recall,
     minhash_labels,
+    nodes_at,
     probe_pairs,
     shared_levels,
-    shared_nodes,
 )
 from clickloom.llm.shingles import jaccard_matrix, shingle_sets
 from clickloom.operators.graph.components import link_islands
@@ -48,7 +49,7 @@ class JoinSettings:
     """What counts as similar, and how hard to look.
 
     ``recall`` is the chance of finding a pair right at the ``threshold``; more similar pairs are found more surely.
-    ``probes`` bounds the pairs on which it is measured. The block sizes bound a task's memory and drop nothing.
+    ``probes`` bounds the pairs on which it is measured. The crowd and block sizes only divide the work.
     """
 
     shingle_words: int = 5
@@ -56,6 +57,7 @@ class JoinSettings:
     recall: float = 0.9999
     trees: int = 32
     probes: int = 500
+    crowd_sets: int = 32
     block_sets: int = 512
     block_bytes: int = 2**21
     seed: int = 0
@@ -77,8 +79,9 @@ def jaccard_classes(documents: DataFrame, settings: JoinSettings = JoinSettings(
     sets = _distinct_sets(sketches)
     forest = build_forest(sets)
     matches = _probe_matches(documents, sets, probe_pairs(forest, settings.probes), settings)
-    nodes = shared_nodes(forest, depth_for_recall(settings.recall, settings.threshold, settings.trees, matches))
-    verified = materialize(_verify(documents, sets, nodes, settings), "verified")
+    nodes = nodes_at(forest, depth_for_recall(settings.recall, settings.threshold, settings.trees, matches))
+    groups = materialize(_candidate_groups(documents, sets, nodes, settings), "candidates")
+    verified = materialize(_verify(documents, sets, groups, settings), "verified")
     classes = join_summary(sketches.select(*KEY, "digest"), _classes_of_sets(sets, verified), ["digest"], "left")
     first = F.coalesce("first", corpus_order())
     return classes.select(
@@ -145,9 +148,44 @@ def _probe_matches(
     return probed.join(ends, "set_id").groupBy("pair").applyInArrow(measure, "longest byte").toArrow()[0].to_numpy()
 
 
-def _deal_into_blocks(sets: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
+def _shared(members: DataFrame) -> DataFrame:
+    """The rows whose ``node`` holds several sets, with that node's ``size`` and its lowest set as ``group``."""
+    nodes = members.groupBy("node").agg(F.min("set_id").alias("group"), F.count("*").alias("size"))
+    return join_summary(members, nodes.where("size > 1"), ["node"])
+
+
+def _candidate_groups(documents: DataFrame, sets: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Rows of ``group`` and ``set_id``, such that any two similar sets of a node share a group."""
+    nodes, is_crowded = materialize(_shared(nodes), "nodes"), F.col("size") > settings.crowd_sets
+    groups = nodes.where(~is_crowded).select("group", "set_id")
+    if not nodes.where(is_crowded).isEmpty():
+        crowd = sets.select("set_id", "first").join(nodes.where(is_crowded), "set_id", "left_semi")
+        groups = groups.union(_by_rare_shingles(_with_texts(documents, crowd), settings))
+    return groups.distinct()
+
+
+def _by_rare_shingles(crowd: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Group sets by their rarest shingles, which is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006).
+
+    A set shares at least the threshold's part of its shingles with any similar one. Counted from the commonest, the
+    rarest shared shingle therefore lies at least that far down in both. A common passage seldom reaches so far.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_portions(batches, "text", _TEXT_BYTES_IN_MEMORY):
+            sets = shingle_sets(batch["text"], settings.shingle_words)
+            yield batch.drop_columns("text").append_column("shingles", pa.array([each.view(np.int64) for each in sets]))
+
+    listed = materialize(crowd.mapInArrow(list_shingles, "set_id long, shingles array<long>"), "crowd")
+    overlap = F.floor(F.size("shingles") * settings.threshold).alias("least_overlap")
+    shared = _shared(listed.select("set_id", overlap, F.explode("shingles").alias("node")))
+    place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("size"), "node"))
+    return shared.withColumn("place", place).where("place >= least_overlap").select("group", "set_id")
+
+
+def _deal_into_blocks(sets: DataFrame, groups: DataFrame, settings: JoinSettings) -> DataFrame:
     """Give each proposed set a ``block``. Sets with the same lowest neighbour share as few blocks as hold them."""
-    leaders = nodes.groupBy("set_id").agg(F.min("first").alias("leader"))
+    leaders = groups.groupBy("set_id").agg(F.min("group").alias("leader"))
     led = materialize(sets.select("set_id", "first", "copies", "n_bytes").join(leaders, "set_id"), "leaders")
     needed = F.ceil(F.greatest(F.count("*") / settings.block_sets, F.sum("n_bytes") / settings.block_bytes))
     sized = join_summary(led, led.groupBy("leader").agg(needed.alias("blocks")), ["leader"])
@@ -155,17 +193,16 @@ def _deal_into_blocks(sets: DataFrame, nodes: DataFrame, settings: JoinSettings)
     return materialize(sized.select("set_id", "first", "copies", block.alias("block")), "blocks")
 
 
-def _tiles_of_blocks(blocks: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Rows of ``block`` and ``other`` for blocks that meet in a node, in both orders. Each block meets itself."""
-    present = nodes.select("node", "set_id").join(blocks, "set_id").select("node", "block").distinct()
-    present = materialize(present, "node-blocks")
-    return present.join(present.toDF("node", "other"), "node").select("block", "other").distinct()
+def _blocks_to_meet(blocks: DataFrame, groups: DataFrame) -> DataFrame:
+    """For each set, every ``other`` block that holds a member of one of its groups. Its own is among them."""
+    present = materialize(groups.join(blocks, "set_id").selectExpr("group", "block AS other").distinct(), "present")
+    return groups.join(present, "group").select("set_id", "other").distinct()
 
 
-def _verify(documents: DataFrame, sets: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
+def _verify(documents: DataFrame, sets: DataFrame, groups: DataFrame, settings: JoinSettings) -> DataFrame:
     """For each set and tile in which it has links: their number, and a ``root`` set that it is connected to."""
-    blocks = _deal_into_blocks(sets, nodes, settings)
-    tiled = _with_texts(documents, blocks).join(_tiles_of_blocks(blocks, nodes), "block")
+    blocks = _deal_into_blocks(sets, groups, settings)
+    tiled = _with_texts(documents, blocks).join(_blocks_to_meet(blocks, groups), "set_id")
     tile = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
     return (
         tiled.select(*tile, "block", "set_id", "copies", "text")

@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.joins import join_summary
 from clickloom.scratch import materialize
 from clickloom.session import send_with_tasks
 
@@ -86,9 +85,7 @@ def depth_for_recall(target: float, threshold: float, trees: int, probe_matches:
     raise ValueError(f"{trees} trees are too few for a recall of {target} at similarity {threshold}.")
 
 
-def shared_nodes(forest: DataFrame, depth: int) -> DataFrame:
-    """The trie nodes at a depth that hold several sets: rows of ``node``, ``set_id`` and the node's ``first`` set."""
+def nodes_at(forest: DataFrame, depth: int) -> DataFrame:
+    """Rows of trie ``node`` and ``set_id`` at a depth, without the leaves that are known to be alone there."""
     node = F.xxhash64("tree", F.shiftright("label", 8 * (LEVELS - depth)))
-    members = forest.where(F.col("reach") >= depth).select(node.alias("node"), "set_id")
-    nodes = members.groupBy("node").agg(F.min("set_id").alias("first"), F.count("*").alias("size"))
-    return materialize(join_summary(members, nodes.where("size > 1").drop("size"), ["node"]), "nodes")
+    return forest.where(F.col("reach") >= depth).select(node.alias("node"), "set_id")
