@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.documents import KEY, join_findings, stored_lookup
-from clickloom.llm.expressions import indices, let
+from clickloom.llm.expressions import indices, let, stretch
 from clickloom.llm.positional_index import PositionalIndex, build_index, terms_of
 from clickloom.scratch import new_folder
 
@@ -21,7 +21,7 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
 
     def windows(terms: Column) -> Column:
         count = F.greatest(F.size(terms) - window_words + 1, F.lit(1))
-        return F.transform(indices(count), lambda start: F.slice(terms, start + 1, window_words))
+        return F.transform(indices(count), lambda start: stretch(terms, start, window_words))
 
     window = F.explode(let(terms_of("text"), windows))
     return benchmark.select(F.col("item_id").alias("phrase_id"), window.alias("terms"))

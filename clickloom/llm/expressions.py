@@ -41,6 +41,11 @@ def indices(count: Column) -> Column:
     return F.slice(F.sequence(F.lit(0), F.greatest(count, F.lit(0))), 1, F.greatest(count, F.lit(0)).cast("int"))
 
 
+def stretch(array: Column, start: Column, length: int) -> Column:
+    """Those of ``length`` elements from index ``start`` on that exist. Spark's ``slice`` copies the whole array."""
+    return F.array_compact(F.array(*(F.get(array, start + offset) for offset in range(length))))
+
+
 def uniform(*keys: Column | str) -> Column:
     """A number strictly between 0 and 1 that the keys determine, so that a retried task draws it again."""
     return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) / float(2**52)

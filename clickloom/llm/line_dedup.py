@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.documents import KEY, corpus_order, join_findings, keyed, stored_lookup
-from clickloom.llm.expressions import indices, let, or_empty, words_of
+from clickloom.llm.expressions import indices, let, or_empty, stretch, words_of
 from clickloom.operators.joins import join_summary
 from clickloom.scratch import materialize
 
@@ -85,14 +85,14 @@ def _winnow(lines: Column, min_lines: int, min_words: int) -> Column:
     """Each selected ``fingerprint`` with the lines ``around`` it, among which it has the index ``anchor``."""
 
     def window_minimum(start: Column) -> Column:
-        windows = F.array(*(F.slice(lines, start + 1, length) for length in range(1, min_lines + 1)))
+        windows = F.array(*(stretch(lines, start, length) for length in range(1, min_lines + 1)))
         shortest = F.get(F.filter(windows, lambda run: _qualifies(run, min_lines, min_words)), 0)
         lowest = let(shortest["hash"], lambda hashes: F.array_position(hashes, F.array_min(hashes)))
         return start + lowest.cast("int") - 1
 
     def with_surroundings(place: Column) -> Column:
-        before = F.least(place, F.lit(_longest_extension(min_lines) - 1))
-        around = F.slice(lines, place - before + 1, before + _longest_extension(min_lines))
+        reach = _longest_extension(min_lines) - 1
+        around, before = stretch(lines, place - reach, 2 * reach + 1), F.least(place, F.lit(reach))
         return F.struct(lines[place]["hash"].alias("fingerprint"), around.alias("around"), before.alias("anchor"))
 
     selected = F.array_distinct(F.array_compact(F.transform(indices(F.size(lines)), window_minimum)))

@@ -12,6 +12,7 @@ from tests.support import assert_rows
 
 ITEM = "one two three four five six seven eight nine ten eleven twelve"
 BENCHMARK = [(10, ITEM), (9, "Short É item"), (9, "short É item"), (8, None), (7, "..."), (None, "nameless")]
+BENCHMARK += [(6, prose(60_000, seed=1))]
 
 
 @pytest.mark.parametrize("slop, block_bytes", [(0, 400), (1, 2**20), (4, 2**20)])

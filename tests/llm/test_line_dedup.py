@@ -20,14 +20,14 @@ def test_winnowing_misses_no_repeated_run(spark, min_lines, min_words):
 
 
 def test_runs_are_maximal_and_the_first_occurrence_stays(spark):
-    passage, book = " ".join(prose(60).split()), prose(60_000, seed=1)
+    passage, book = " ".join(prose(60).split()), "\n".join(map(str, range(100_000)))
     expected = [
         (1, f"a\nb\nc\nd\n{passage}", f"a\nb\nc\nd\n{passage}", []),
         (2, f"x\na\n\nb\nc\nd\n\ny\n{passage}", "x\n\ny", [(1, 6), (8, 9)]),
         (3, "a\nb", "a\nb", []),
         (4, book, book, []),
         (4, book, book, []),
-        (5, f"{book}\nend", "end", [(0, 2000)]),
+        (5, f"{book}\nend", "end", [(0, 100_000)]),
         (None, "b\nc\nd", "", [(0, 3)]),
         (6, None, None, []),
         (6, "", "", []),
