@@ -12,11 +12,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.documents import stored_lookup
 from clickloom.llm.expressions import or_empty
+from clickloom.operators.joins import join_summary
 from clickloom.operators.ordering import cumulate
 from clickloom.scratch import materialize
 
@@ -101,22 +102,16 @@ def _split_level(rows: DataFrame, depth: int, max_bytes: int) -> DataFrame:
 
     The sizes of all of a level's buckets follow from one histogram, so ten splits take one pass.
     """
-    slots = rows.groupBy("slot").agg(
-        F.sum("bytes").alias("bytes"),
-        F.count("*").alias("rows"),
-        F.max("bytes").alias("largest"),
-        F.min("hash").alias("lowest"),
-        F.max("hash").alias("highest"),
-    )
-    ancestors = slots.withColumn("depth", F.explode(F.sequence(F.lit(depth - _BITS_PER_LEVEL), F.lit(depth))))
-    ancestors = ancestors.withColumn("prefix", F.expr(f"shiftright(slot, {depth} - depth)"))
-    # A bucket covers at most 1,024 slots of its level.
-    below = Window.partitionBy("depth", "prefix")
     totals = {"bytes": F.sum, "rows": F.sum, "largest": F.max, "lowest": F.min, "highest": F.max}
-    buckets = ancestors.withColumns({name: total(name).over(below) for name, total in totals.items()})
-    is_settled = (F.col("bytes") <= max_bytes) | (F.col("lowest") == F.col("highest"))
-    bucket = F.when(is_settled, F.struct("depth", "prefix", "bytes", "rows", "largest"))
-    return buckets.groupBy("slot").agg(F.min(bucket).alias("bucket"))
+    totals = [total(name).alias(name) for name, total in totals.items()]
+    each = rows.selectExpr("slot", "bytes", "1L AS rows", "bytes AS largest", "hash AS lowest", "hash AS highest")
+    slots = materialize(each.groupBy("slot").agg(*totals), "histogram")
+    ancestors = slots.withColumn("depth", F.explode(F.sequence(F.lit(depth - _BITS_PER_LEVEL), F.lit(depth))))
+    ancestors, name = ancestors.withColumn("prefix", F.expr(f"shiftright(slot, {depth} - depth)")), ["depth", "prefix"]
+    settled = ancestors.groupBy(*name).agg(*totals).where(f"bytes <= {max_bytes} OR lowest = highest")
+    buckets = settled.select(*name, F.struct(*name, "bytes", "rows", "largest").alias("bucket"))
+    choices = join_summary(ancestors.select("slot", *name), buckets, name, "left")
+    return choices.groupBy("slot").agg(F.min("bucket").alias("bucket"))
 
 
 def _overflow(rows: DataFrame, max_bytes: int) -> DataFrame:
