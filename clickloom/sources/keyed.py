@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from clickloom.operators.joins import join_in_overlap, narrow_to
@@ -62,7 +63,7 @@ class KeyedTable:
 
     def append(self, rows: DataFrame) -> str | None:
         """Add rows whose keys are known to be unique and new. Returns the name of the load; no rows make none."""
-        if rows.isEmpty():
+        if _has_none(rows):
             return None
         load = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         rows = rows.select(*self.schema.names, *self._partitions)
@@ -82,7 +83,7 @@ class KeyedTable:
     @property
     def lookup_key(self) -> list[str]:
         """The columns by which a stored row is found."""
-        return [*self._partitions, *self.key]
+        return [*self.key, *self._partitions]
 
     @property
     def _partitions(self) -> list[str]:
@@ -124,7 +125,10 @@ class SoleWriter:
             return rows
         on, stored = self._table.lookup_key, self.read()
         if stored.schema[0].dataType != StringType():
-            return join_in_overlap(rows, stored.select(*on), on, "left_anti")
+            ranges = rows.agg(*(F.array(F.min(name), F.max(name)) for name in on)).first()
+            for name, (lowest, highest) in zip(on, ranges):
+                stored = stored.where(F.col(name).between(lowest, highest))
+            return rows if _has_none(stored) else join_in_overlap(rows, stored.select(*on), on, "left_anti")
         if self._row_count is None:
             self._row_count = stored.count()
         return checkpoint(rows.join(narrow_to(stored, on[0], rows, on[0], self._row_count), on, "left_anti"))
@@ -149,3 +153,8 @@ class SoleWriter:
             part = materialize(reduce(DataFrame.union, tier).sort(self._columns[0]), "merged-loads")
             tier.clear()
         self._tiers.append([part])
+
+
+def _has_none(rows: DataFrame) -> bool:
+    """Like ``isEmpty``, which starts a task for every partition; this stops at the first that has a row."""
+    return not rows.select(F.lit(1)).take(1)
