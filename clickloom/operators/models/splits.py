@@ -14,15 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import broadcast_if_small
-from clickloom.operators.ordering import POSITION, SLICE, number_rows, running_totals
-from clickloom.scratch import checkpoint, materialize
+from clickloom.operators.ordering import POSITION, SLICE, number_rows, running_total
+from clickloom.scratch import checkpoint, checkpoint_with_totals, materialize
 
 SEED = 42
 TEST_SHARE = Fraction(1, 5)
 MIN_TRAINING_ROWS = 5
 
-_ROWS_PER_BUCKET = 10_000
-_MOST_BUCKET_BITS = 16
+_BUCKETS_PER_TASK = 2
 
 
 def class_profile(counts: DataFrame, targets: Sequence[str]) -> DataFrame:
@@ -76,13 +75,12 @@ def random_split(
     of the hashes shows in which bucket each class's limit lies, so only those buckets are sorted and the rows stay put.
     """
     stored = materialize(rows, "split")
-    total = stored.count()
-    bucket_bits = min(_MOST_BUCKET_BITS, max(1, (total // _ROWS_PER_BUCKET).bit_length()))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket_bits = (_BUCKETS_PER_TASK * tasks).bit_length()
     # The hash of one 64-bit number is one-to-one, so there are no ties. A struct lets a null class match itself.
     draw, stratum = F.xxhash64(F.lit(seed), "id"), F.struct(F.col(stratify_by) if stratify_by else F.lit(0))
     drawn = stored.withColumns({"stratum": stratum, "draw": draw, "bucket": F.shiftright(draw, 64 - bucket_bits)})
-    borders = checkpoint(_border_buckets(drawn, total, math.ceil(total * test_share)))
-    class_count = borders.count()
+    borders, (class_count,) = checkpoint_with_totals(_border_buckets(drawn, test_share), "count(*)")
     place = F.row_number().over(Window.partitionBy("stratum").orderBy("draw"))
     ranked = drawn.join(broadcast_if_small(borders, class_count), ["stratum", "bucket"]).withColumn("place", place)
     limits = checkpoint(ranked.where("place = still_needed").selectExpr("stratum", "draw AS last_draw"))
@@ -90,19 +88,21 @@ def random_split(
     return marked.select(*rows.columns, F.expr("(draw <= last_draw) IS TRUE AS is_test"))
 
 
-def _border_buckets(drawn: DataFrame, total: int, test_rows: int) -> DataFrame:
+def _border_buckets(drawn: DataFrame, test_share: Fraction) -> DataFrame:
     """For each class with test rows: the ``bucket`` of the last one, and how many are ``still_needed`` from there.
 
     Rounding the running total of the classes' shares, and not each share, makes their quotas add up exactly.
     """
-    histogram = number_rows(drawn.groupBy("stratum", "bucket").count(), ["stratum", "bucket"]).rows
-    in_class, before = Window.partitionBy("stratum"), F.col("through") - F.col("count")
-    lined_up = running_totals(histogram, [POSITION], {"through": "count"}).withColumns(
-        {"class_start": F.min(before).over(in_class), "class_end": F.max("through").over(in_class)}
+    line = ["stratum", "bucket"]
+    histogram, (size, total) = checkpoint_with_totals(drawn.groupBy(*line).count(), "count(*)", "sum(count)")
+    in_class, before = Window.partitionBy("stratum"), F.col("so_far") - F.col("count")
+    lined_up = running_total(histogram, line, "count", size).withColumns(
+        {"class_start": F.min(before).over(in_class), "class_end": F.max("so_far").over(in_class)}
     )
 
     def share(row_count: str) -> Column:
-        return F.expr(f"cast({row_count} AS decimal(19, 0)) * {test_rows} div {max(total, 1)}")
+        test_rows = math.ceil((total or 0) * test_share)
+        return F.expr(f"cast({row_count} AS decimal(19, 0)) * {test_rows} div {total or 1}")
 
     still_needed = share("class_end") - share("class_start") - (before - F.col("class_start"))
     borders = lined_up.where(still_needed.between(1, F.col("count")))

@@ -76,6 +76,13 @@ def running_totals(sliced: DataFrame, order: Sequence[Column | str], weights: Ma
     )
 
 
+def running_total(rows: DataFrame, order: Sequence[str], weight: str, row_count: int) -> DataFrame:
+    """Add ``so_far``, the total of ``weight`` up to and including each row. A counted few need no slices."""
+    if row_count <= MAX_WINDOW_ROWS:
+        return rows.withColumn("so_far", F.sum(weight).over(Window.orderBy(*order)))
+    return running_totals(number_rows(rows, order).rows, [POSITION], {"so_far": weight}).drop(POSITION, SLICE)
+
+
 def cumulate(rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
     """Add the total of ``weight`` within each group: ``so_far`` up to and including the row, and ``group_total``."""
     sliced, part = _in_slices(rows, [*group, *order]), [*group, SLICE]

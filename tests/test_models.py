@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.jobs.training import load_tree, save_tree
+from clickloom.operators import ordering
 from clickloom.operators.models import evaluation, features, lookup, splits
 from clickloom.operators.models.tree import TreeSettings, fit_tree
 from clickloom.session import local_frame
@@ -99,6 +100,15 @@ def test_split_gives_each_class_its_share(spark):
     assert all(25 <= count <= 75 for count in Counter(min(row.id // 250, 3) for row in tested).values())
 
 
+def test_split_is_the_same_with_finer_buckets_and_a_sliced_histogram(spark, monkeypatch):
+    rows = spark.range(700).selectExpr("id", "nullif(string(id % 97), '3') AS label")
+    expected = splits.random_split(rows, "label").collect()
+    monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 10)
+    monkeypatch.setattr(splits, "_BUCKETS_PER_TASK", 100)
+    assert_rows(splits.random_split(rows, "label"), expected)
+    assert sum(row.is_test for row in expected) == 140
+
+
 def test_split_depends_on_the_seed_but_not_on_the_layout(spark):
     def tested(rows, seed):
         return {row.id for row in splits.random_split(rows, None, seed).where("is_test").collect()}
