@@ -1,39 +1,13 @@
 """Queries still give exact results while their shuffle output and cached blocks keep disappearing."""
 
-import threading
-from contextlib import contextmanager, suppress
-
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from clickloom.plans.catalog import all_queries, sql_of
 from clickloom.session import scoped_settings
-from clickloom.sources.files import java_class
+from tests.executor_loss import losing_the_executor
 from tests.support import assert_rows
 
 
-@contextmanager
-def losing_the_executor(spark, pause):
-    """Make Spark forget, again and again, all that it would lose with an executor. Pauses grow, so work can finish."""
-    environment, done, losses = java_class(spark, "org.apache.spark.SparkEnv").get(), threading.Event(), []
-
-    def lose():
-        while not done.wait(pause * 1.3 ** len(losses)):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
-                with suppress(Py4JJavaError):
-                    environment.blockManager().removeRdd(cached)
-            losses.append(True)
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    try:
-        yield losses
-    finally:
-        done.set()
-        thread.join()
-
-
 @pytest.mark.parametrize("name", ["pagerank_mass_stop", "latency_by_status", "request_ingest_stream"])
 def test_result_is_unchanged(spark, data_dirs, run_sql, name):
     query = all_queries()[name]
