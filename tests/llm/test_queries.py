@@ -14,6 +14,7 @@ from clickloom.llm import queries
 from clickloom.llm.__main__ import main
 from clickloom.llm.tables import read_corpus_table
 from clickloom.scratch import materialize, shared_folder
+from tests.executor_loss import losing_the_executor
 from tests.llm import brute_force
 from tests.support import assert_rows
 
@@ -129,6 +130,14 @@ def test_chat_digests_describe_the_original_turns(rows_of, corpus_sql):
     assert_rows([row[:5] for row in rows_of(chat_digests)], expected)
 
 
+@pytest.mark.parametrize("query", [queries.archive_round_trip, queries.source_mix])
+def test_a_rerun_that_keeps_losing_its_executor_gives_the_same_rows(spark, corpus_dirs, rows_of, query):
+    with losing_the_executor(spark, pause=0.15) as losses:
+        rows = query(spark, corpus_dirs["sample"]).collect()
+    assert losses
+    assert_rows(rows, rows_of(query))
+
+
 def test_a_query_can_be_saved_from_the_command_line(spark, corpus_dirs, corpus_sql, tmp_path):
     main(["formatted_chats", "--data", corpus_dirs["sample"], "--save", str(tmp_path / "chats")], spark)
     saved = spark.read.parquet(str(tmp_path / "chats")).where("startswith(text, '<s>')")
