@@ -91,7 +91,8 @@ def plan_mix(documents: DataFrame, weight: Column, settings: MixSettings = MixSe
     sources = stored_lookup(_targets(rows, weight, settings), "mix-sources")
     quotas = sources.select("source_number", F.ceil(_wanted_words() / settings.block_words).alias("quota"))
     shards = math.ceil((quotas.agg(F.sum("quota")).first()[0] or 1) / settings.shard_blocks)
-    blocks = deal_blocks(quotas, shards, settings.seed)
+    # The planner would judge the blocks by the few tree nodes that they grow from, and broadcast them.
+    blocks = deal_blocks(quotas, shards, settings.seed).hint("merge")
     dealt = _spans(_with_sources(rows, sources), settings).join(blocks, ["source_number", "block"])
     # A shard has a bounded number of blocks, and no more documents start in a block than it has words.
     place = ["source_number", "start"]
