@@ -39,7 +39,6 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _ARCHIVE_INFO = b"software: clickloom\r\nformat: WARC File Format 1.1\r\n"
 _BLANK_LINE = b"\r\n\r\n"
-_READ_REGION_BITS = 22
 
 
 def write_archives(
@@ -92,9 +91,10 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
     A revisit gets its response's payload, and that one's ``page_id`` as ``refers_to``. A damaged record is an error.
     """
     uri = full_uri(captures.sparkSession, f"{folder}/archives")
-    region = F.xxhash64("record.file", F.shiftright("record.offset", _READ_REGION_BITS)).alias("region")
-    by_region = captures.select("record", "response", region).hint("rebalance", "region")
-    in_file_order = by_region.sortWithinPartitions("record")
+    # The width is fixed because adaptive execution sees only the small locations, and not the records behind them.
+    width = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    locations = captures.select("record", "response")
+    in_file_order = locations.repartitionByRange(width, "record").sortWithinPartitions("record")
     return map_rows(in_file_order, lambda rows: _read_partition(rows, uri), _RECORD)
 
 
