@@ -25,6 +25,7 @@ SHARD_BYTES = 32 * 2**20
 
 _HASH_BITS = 60
 _BITS_PER_LEVEL = 10
+_MOST_TASKS = 2**18
 
 
 @dataclass(frozen=True)
@@ -73,24 +74,25 @@ def assign_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFra
     fill overflow shards such as ``h01-0`` and ``h01-1``. So only a single text that is longer than ``max_bytes``
     exceeds the limit, alone in its shard. A null id or text hashes like any other value; no rows give no shards.
     """
+    return _look_up(documents, build_directory(documents, max_bytes))
+
+
+def gather_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
+    """:func:`assign_shards` with each shard's rows together. The number of tasks follows that of the shards."""
     directory = build_directory(documents, max_bytes)
-    rows = documents.drop("shard").select(F.struct("*").alias("row"), row_hash().alias("hash"))
-    rows = rows.withColumn("home", F.lit(None))
-    for number, level in enumerate(directory.levels, 1):
-        rows = rows.withColumn("slot", _slot(number * _BITS_PER_LEVEL)).join(level, "slot", "left")
-        rows = rows.select("row", "hash", F.coalesce("home", "bucket").alias("home"))
-    rows = rows.withColumn("shard", F.concat(F.lit("h"), F.lpad(F.bin("home.prefix"), F.col("home.depth"), "0")))
-    if directory.buckets().where((F.col("bytes") > max_bytes) & (F.col("rows") > 1)).isEmpty():
-        return rows.select("row.*", "shard")
-    overflows = (F.col("home.bytes") > max_bytes) & (F.col("home.rows") > 1)
-    return rows.where(~overflows).select("row.*", "shard").union(_overflow(rows.where(overflows), max_bytes))
+    shards = F.least(F.ceil(F.col("bytes") / max_bytes), "rows")
+    tasks = min(directory.buckets().agg(F.sum(shards)).first()[0] or 1, _MOST_TASKS)
+    # Hashing the names would pile several shards on some tasks. Their prefixes, read as fractions, lie evenly.
+    bits, part = (F.concat(F.lit("0"), F.regexp_extract("shard", "h([01]*)-?(.*)", group)) for group in (1, 2))
+    task = F.floor(F.conv(bits, 2, 10).cast("double") / F.pow(2, F.length(bits) - 1) * tasks) + part.cast("long")
+    return _look_up(documents, directory).repartitionById(tasks, task.cast("int")).sortWithinPartitions("shard")
 
 
 def write_shards(documents: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write each shard as one Parquet file in ``shard=<name>`` below a new folder, and return the written table."""
-    assigned = assign_shards(documents, max_bytes)
-    assigned.repartition("shard").write.partitionBy("shard").parquet(folder)
-    return documents.sparkSession.read.schema(assigned.schema).parquet(folder)
+    gathered = gather_shards(documents, max_bytes)
+    gathered.write.partitionBy("shard").parquet(folder)
+    return documents.sparkSession.read.schema(gathered.schema).parquet(folder)
 
 
 def _slot(depth: int) -> Column:
@@ -114,6 +116,20 @@ def _split_level(rows: DataFrame, depth: int, max_bytes: int) -> DataFrame:
     return choices.groupBy("slot").agg(F.min("bucket").alias("bucket"))
 
 
+def _look_up(documents: DataFrame, directory: Directory) -> DataFrame:
+    """Follow the directory's levels to each row's ``shard``."""
+    rows = documents.drop("shard").select(F.struct("*").alias("row"), row_hash().alias("hash"))
+    rows, max_bytes = rows.withColumn("home", F.lit(None)), directory.max_bytes
+    for number, level in enumerate(directory.levels, 1):
+        rows = rows.withColumn("slot", _slot(number * _BITS_PER_LEVEL)).join(level, "slot", "left")
+        rows = rows.select("row", "hash", F.coalesce("home", "bucket").alias("home"))
+    rows = rows.withColumn("shard", F.concat(F.lit("h"), F.lpad(F.bin("home.prefix"), F.col("home.depth"), "0")))
+    if directory.buckets().where((F.col("bytes") > max_bytes) & (F.col("rows") > 1)).isEmpty():
+        return rows.select("row.*", "shard")
+    overflows = (F.col("home.bytes") > max_bytes) & (F.col("home.rows") > 1)
+    return rows.where(~overflows).select("row.*", "shard").union(_overflow(rows.where(overflows), max_bytes))
+
+
 def _overflow(rows: DataFrame, max_bytes: int) -> DataFrame:
     """Count off the rows of each unsplittable bucket into as many shards as they need."""
     rows = rows.withColumns({"tiebreak": F.monotonically_increasing_id(), "one": F.lit(1)})
