@@ -1,11 +1,13 @@
 """From raw documents to training shards: filter by quality, deduplicate, decontaminate, mix and shard.
 
-Each stage takes all that the one before it kept. Its result is written as Parquet below ``spark.checkpoint.dir``
+Each stage takes all that the one before it kept. That is written as Parquet below ``spark.checkpoint.dir``
 and read again, so a lost executor costs at most part of one stage.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.llm.decontamination import drop_contaminated
@@ -13,9 +15,10 @@ from clickloom.llm.jaccard_join import drop_near_duplicates
 from clickloom.llm.mixing import MixSettings, plan_mix
 from clickloom.llm.quality_classifier import keep_good
 from clickloom.llm.queries import source_weight, trained_classifier
-from clickloom.llm.sharding import assign_shards
+from clickloom.llm.sharding import gather_shards
 from clickloom.llm.tables import read_corpus_table
 from clickloom.scratch import materialize
+from clickloom.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row with its ``shard``; the rows of a shard lie together."""
-    return assign_shards(docs).repartition("shard").sortWithinPartitions("shard")
+    return gather_shards(docs)
 
 
 STAGES = [
@@ -55,6 +58,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder that also holds ``labels`` and ``benchmark``."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return STAGES[-1][1](spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and save each shard as one file."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder that holds the input tables as <table>.parquet")
+    parser.add_argument("--save", required=True, help="new folder to write the shards to, as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data).write.partitionBy("shard").parquet(options.save)
+
+
+if __name__ == "__main__":
+    main()
