@@ -20,7 +20,7 @@ from clickloom.operators.joins import join_summary
 from clickloom.scratch import materialize
 
 _LEVELS_PER_PASS = 6
-_PERMUTATION_ROUNDS = 24
+_SWAP_STEPS = 24
 # Over a fifth of all proposals are accepted, so all of these fail with a chance below 1e-12.
 _PROPOSALS = 128
 
@@ -83,7 +83,7 @@ def permuted(index: Column, count: Column, key: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(key, step), count) - place, count)
         return F.when(F.xxhash64(key, step, F.greatest(place, partner)) < 0, partner).otherwise(place)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_PERMUTATION_ROUNDS)), index, swap_or_not)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAP_STEPS)), index, swap_or_not)
 
 
 def _log_factorial(count: Column) -> Column:

@@ -130,13 +130,13 @@ def _page_record(page: Row, date: str) -> tuple[dict[str, str], bytes]:
         header["Page-URL"] = json.dumps(page["url"])
     if not original:
         return header, _HTTP_HEAD % len(page["payload"]) + page["payload"]
-    reference = {
+    revisited = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": original["record_id"],
         "WARC-Refers-To-Target-URI": _as_uri(original["url"]),
         "WARC-Refers-To-Date": date,
     }
-    return header | reference, _HTTP_HEAD % page["size"]
+    return header | revisited, _HTTP_HEAD % page["size"]
 
 
 def _as_uri(url: str | None) -> str:

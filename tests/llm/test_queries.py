@@ -10,10 +10,11 @@ from operator import itemgetter
 import pytest
 
 import corpus_pipeline
-from clickloom.llm import queries
+from clickloom.llm import documents, queries
 from clickloom.llm.__main__ import main
 from clickloom.llm.tables import read_corpus_table
 from clickloom.scratch import materialize, shared_folder
+from clickloom.session import scoped_settings
 from tests.executor_loss import losing_the_executor
 from tests.llm import brute_force
 from tests.support import assert_rows
@@ -103,9 +104,9 @@ def test_deduplicated_lines_match_brute_force(rows_of, corpus_sql):
 
 
 def test_source_mix_meets_every_target(rows_of, corpus_sql):
-    documents, rows = corpus_sql("SELECT doc_id, text, source FROM documents"), rows_of(queries.source_mix)
-    targets, sizes = brute_force.source_targets([row[1:] for row in documents]), Counter()
-    sized = [(doc_id, len(brute_force.words(text)), source) for doc_id, text, source in documents]
+    given, rows = corpus_sql("SELECT doc_id, text, source FROM documents"), rows_of(queries.source_mix)
+    targets, sizes = brute_force.source_targets([row[1:] for row in given]), Counter()
+    sized = [(doc_id, len(brute_force.words(text)), source) for doc_id, text, source in given]
     for _, size, source in sized:
         sizes[source] += size
     assert_rows([row[:4] for row in rows], [(*key, sizes[source], targets[source]) for *key, source in sized])
@@ -138,6 +139,15 @@ def test_a_rerun_that_keeps_losing_its_executor_gives_the_same_rows(spark, corpu
     assert_rows(rows, rows_of(query))
 
 
+@pytest.mark.parametrize("query", [queries.url_verdicts, queries.deduplicated_lines, queries.archive_round_trip])
+def test_findings_too_large_to_broadcast_give_the_same_rows(spark, corpus_dirs, rows_of, monkeypatch, query):
+    monkeypatch.setattr(documents, "MAX_BROADCAST_BYTES", 0)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        result = query(spark, corpus_dirs["sample"])
+        assert_rows(result, rows_of(query))
+        assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_query_can_be_saved_from_the_command_line(spark, corpus_dirs, corpus_sql, tmp_path):
     main(["formatted_chats", "--data", corpus_dirs["sample"], "--save", str(tmp_path / "chats")], spark)
     saved = spark.read.parquet(str(tmp_path / "chats")).where("startswith(text, '<s>')")
