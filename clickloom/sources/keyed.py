@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from clickloom.operators.joins import join_in_overlap, narrow_to
+from clickloom.operators.joins import narrow_to
 from clickloom.scratch import checkpoint, materialize
 from clickloom.sources import files
 
@@ -125,10 +125,7 @@ class SoleWriter:
             return rows
         on, stored = self._table.lookup_key, self.read()
         if stored.schema[0].dataType != StringType():
-            ranges = rows.agg(*(F.array(F.min(name), F.max(name)) for name in on)).first()
-            for name, (lowest, highest) in zip(on, ranges):
-                stored = stored.where(F.col(name).between(lowest, highest))
-            return rows if _has_none(stored) else join_in_overlap(rows, stored.select(*on), on, "left_anti")
+            return _not_among(rows, stored.select(*on))
         if self._row_count is None:
             self._row_count = stored.count()
         return checkpoint(rows.join(narrow_to(stored, on[0], rows, on[0], self._row_count), on, "left_anti"))
@@ -155,6 +152,19 @@ class SoleWriter:
         self._tiers.append([part])
 
 
+def _not_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """An anti join that reads only the keys within the rows' own ranges, and joins only the rows within theirs."""
+    ranges = rows.agg(*(F.array(F.min(name), F.max(name)) for name in keys.columns)).first()
+    for name, bounds in zip(keys.columns, ranges):
+        keys = keys.where(F.col(name).between(*bounds))
+    leading = F.col(keys.columns[0])
+    lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
+    if lowest is None:
+        return rows
+    inside = leading.between(lowest, highest)
+    return rows.where(~inside).unionByName(rows.where(inside).join(keys, keys.columns, "left_anti"))
+
+
 def _has_none(rows: DataFrame) -> bool:
     """Like ``isEmpty``, which starts a task for every partition; this stops at the first that has a row."""
     return not rows.select(F.lit(1)).take(1)
