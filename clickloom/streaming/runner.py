@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickloom.scratch import checkpoint
 from clickloom.session import scoped_settings, unset_among
+from clickloom.sources import files
 
 # Keyword arguments for DataStreamWriter.trigger, such as {"processingTime": "1 minute"}.
 Trigger = Mapping[str, object]
@@ -24,6 +25,12 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On plain files, Spark's default manager starts several shell commands for every file that it commits.
+_LOCAL_PROGRESS_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 class KeyedOutput(Protocol):
@@ -36,7 +43,8 @@ class KeyedOutput(Protocol):
 
 def start(spark: SparkSession, writer: DataStreamWriter, progress: str, trigger: Trigger) -> StreamingQuery:
     """Start a query that saves its progress in a folder. State settings that the session makes itself win."""
-    with scoped_settings(spark, unset_among(spark, _STATE_DEFAULTS)):
+    defaults = _STATE_DEFAULTS | (_LOCAL_PROGRESS_DEFAULTS if files.is_local(spark, progress) else {})
+    with scoped_settings(spark, unset_among(spark, defaults)):
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
