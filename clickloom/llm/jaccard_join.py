@@ -1,12 +1,10 @@
 """Linking documents whose sets of word shingles have a high Jaccard similarity.
 
 1. Documents with equal sets are folded into one set, so exact copies cost nothing further.
-2. An LSH forest (:mod:`clickloom.llm.lsh_forest`) proposes the sets that share a trie node. A passage that many
-   documents have in common crowds some nodes, and an exact filter breaks those up.
-3. Those sets are dealt into *blocks* of bounded size, related ones together. Two blocks with candidates make a
-   *tile*, in which one task verifies all similarities exactly. A pair lies in at most one tile, however many trees
-   propose it, and a large group of near copies is spread over many.
-4. A tile returns link counts and a spanning forest instead of pairs, and connected components join the forests.
+2. An LSH forest (:mod:`clickloom.llm.lsh_forest`) proposes the sets that share a trie node.
+3. Crowds of them are broken up or settled as a whole, both exactly (:mod:`clickloom.llm.crowds`).
+4. The remaining candidates are verified on their texts (:mod:`clickloom.llm.tiles`).
+5. Connected components of the links give the classes.
 """
 
 from __future__ import annotations
@@ -17,10 +15,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import in_portions
+from clickloom.llm.crowds import candidate_groups, cliques, crowded_sets, shared_nodes
 from clickloom.llm.documents import KEY, corpus_order, join_findings, keyed, stored_lookup, without_repeats
 from clickloom.llm.lsh_forest import (
     build_forest,
@@ -31,6 +30,7 @@ from clickloom.llm.lsh_forest import (
     shared_levels,
 )
 from clickloom.llm.shingles import jaccard_matrix, shingle_sets
+from clickloom.llm.tiles import blocks_to_meet, deal_into_blocks, links_in_cliques, verify_tiles
 from clickloom.operators.graph.components import link_islands
 from clickloom.operators.graph.links import LinkGraph
 from clickloom.operators.joins import join_summary
@@ -57,7 +57,7 @@ class JoinSettings:
     recall: float = 0.9999
     trees: int = 32
     probes: int = 500
-    crowd_sets: int = 32
+    crowd_candidates: int = 16
     block_sets: int = 512
     block_bytes: int = 2**21
     seed: int = 0
@@ -80,8 +80,7 @@ def jaccard_classes(documents: DataFrame, settings: JoinSettings = JoinSettings(
     forest = build_forest(sets)
     matches = _probe_matches(documents, sets, probe_pairs(forest, settings.probes), settings)
     nodes = nodes_at(forest, depth_for_recall(settings.recall, settings.threshold, settings.trees, matches))
-    groups = materialize(_candidate_groups(documents, sets, nodes, settings), "candidates")
-    verified = materialize(_verify(documents, sets, groups, settings), "verified")
+    verified = materialize(_verify(documents, sets, materialize(shared_nodes(nodes), "nodes"), settings), "verified")
     classes = join_summary(sketches.select(*KEY, "digest"), _classes_of_sets(sets, verified), ["digest"], "left")
     first = F.coalesce("first", corpus_order())
     return classes.select(
@@ -148,94 +147,33 @@ def _probe_matches(
     return probed.join(ends, "set_id").groupBy("pair").applyInArrow(measure, "longest byte").toArrow()[0].to_numpy()
 
 
-def _shared(members: DataFrame) -> DataFrame:
-    """The rows whose ``node`` holds several sets, with that node's ``size`` and its lowest set as ``group``."""
-    nodes = members.groupBy("node").agg(F.min("set_id").alias("group"), F.count("*").alias("size"))
-    return join_summary(members, nodes.where("size > 1"), ["node"])
-
-
-def _candidate_groups(documents: DataFrame, sets: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Rows of ``group`` and ``set_id``, such that any two similar sets of a node share a group."""
-    nodes, is_crowded = materialize(_shared(nodes), "nodes"), F.col("size") > settings.crowd_sets
-    groups = nodes.where(~is_crowded).select("group", "set_id")
-    if not nodes.where(is_crowded).isEmpty():
-        crowd = sets.select("set_id", "first").join(nodes.where(is_crowded), "set_id", "left_semi")
-        groups = groups.union(_by_rare_shingles(_with_texts(documents, crowd), settings))
-    return groups.distinct()
-
-
-def _by_rare_shingles(crowd: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Group sets by their rarest shingles, which is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006).
-
-    A set shares at least the threshold's part of its shingles with any similar one. Counted from the commonest, the
-    rarest shared shingle therefore lies at least that far down in both. A common passage seldom reaches so far.
-    """
-
+def _with_shingles(sets: DataFrame, width: int) -> DataFrame:
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches, "text", _TEXT_BYTES_IN_MEMORY):
-            sets = shingle_sets(batch["text"], settings.shingle_words)
-            yield batch.drop_columns("text").append_column("shingles", pa.array([each.view(np.int64) for each in sets]))
-
-    listed = materialize(crowd.mapInArrow(list_shingles, "set_id long, shingles array<long>"), "crowd")
-    overlap = F.floor(F.size("shingles") * settings.threshold).alias("least_overlap")
-    shared = _shared(listed.select("set_id", overlap, F.explode("shingles").alias("node")))
-    place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("size"), "node"))
-    return shared.withColumn("place", place).where("place >= least_overlap").select("group", "set_id")
-
-
-def _deal_into_blocks(sets: DataFrame, groups: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Give each proposed set a ``block``. Sets with the same lowest neighbour share as few blocks as hold them."""
-    leaders = groups.groupBy("set_id").agg(F.min("group").alias("leader"))
-    led = materialize(sets.select("set_id", "first", "copies", "n_bytes").join(leaders, "set_id"), "leaders")
-    needed = F.ceil(F.greatest(F.count("*") / settings.block_sets, F.sum("n_bytes") / settings.block_bytes))
-    sized = join_summary(led, led.groupBy("leader").agg(needed.alias("blocks")), ["leader"])
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("set_id"), "blocks"))
-    return materialize(sized.select("set_id", "first", "copies", block.alias("block")), "blocks")
-
-
-def _blocks_to_meet(blocks: DataFrame, groups: DataFrame) -> DataFrame:
-    """For each set, every ``other`` block that holds a member of one of its groups. Its own is among them."""
-    present = materialize(groups.join(blocks, "set_id").selectExpr("group", "block AS other").distinct(), "present")
-    return groups.join(present, "group").select("set_id", "other").distinct()
-
-
-def _verify(documents: DataFrame, sets: DataFrame, groups: DataFrame, settings: JoinSettings) -> DataFrame:
-    """For each set and tile in which it has links: their number, and a ``root`` set that it is connected to."""
-    blocks = _deal_into_blocks(sets, groups, settings)
-    tiled = _with_texts(documents, blocks).join(_blocks_to_meet(blocks, groups), "set_id")
-    tile = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-    return (
-        tiled.select(*tile, "block", "set_id", "copies", "text")
-        .groupBy("low", "high")
-        .applyInArrow(lambda rows: _verify_tile(rows, settings), "set_id long, root long, n_links long")
-    )
-
-
-def _verify_tile(rows: pa.Table, settings: JoinSettings) -> pa.Table:
-    set_id, copies, block = (rows[name].to_numpy() for name in ("set_id", "copies", "block"))
-    sets = shingle_sets(rows["text"].combine_chunks(), settings.shingle_words)
-    left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
-    if len(left) == len(sets):
-        similar = np.triu(jaccard_matrix(sets, sets) >= settings.threshold, 1)
-    else:
-        similar = jaccard_matrix([sets[row] for row in left], [sets[row] for row in right]) >= settings.threshold
-    n_links = np.zeros(len(sets), np.int64)
-    n_links[left] += similar @ copies[right]
-    n_links[right] += copies[left] @ similar
-    from_left, to_right = np.nonzero(similar)
-    root = set_id[_roots(len(sets), left[from_left], right[to_right])]
-    return pa.table({"set_id": set_id, "root": root, "n_links": n_links}).filter(pa.array(n_links > 0))
-
-
-def _roots(count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The lowest of ``count`` vertices that each is connected to."""
-    root = np.arange(count)
-    while (is_open := root[sources] != root[targets]).any():
-        sources, targets = root[sources[is_open]], root[targets[is_open]]
-        np.minimum.at(root, np.maximum(sources, targets), np.minimum(sources, targets))
-        while (root != root[root]).any():
-            root = root[root]
-    return root
+            shingles = [each.view(np.int64) for each in shingle_sets(batch["text"], width)]
+            yield pa.record_batch({"set_id": batch["set_id"], "shingles": shingles})
+
+    return sets.mapInArrow(list_shingles, "set_id long, shingles array<long>")
+
+
+def _verify(documents: DataFrame, sets: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Rows of ``set_id``, a ``root`` that it is connected to, and ``n_links``, which add up to its links to others."""
+    crowd = sets.select("set_id", "first").join(crowded_sets(nodes, settings.crowd_candidates), "set_id")
+    crowd = materialize(_with_shingles(_with_texts(documents, crowd), settings.shingle_words), "crowd")
+    groups = materialize(candidate_groups(nodes, crowd, settings.threshold), "candidates")
+
+    # A set's leader is its lowest neighbour, which near copies mostly agree on.
+    leaders = materialize(groups.groupBy("set_id").agg(F.min("group").alias("leader")), "leaders")
+    large = leaders.groupBy("leader").count().where(F.col("count") > settings.block_sets)
+    close = cliques(crowd.join(join_summary(leaders, large, ["leader"], "left_semi"), "set_id"), settings.threshold)
+    members = sets.select("set_id", "first", "copies", "n_bytes").join(leaders, "set_id").join(close, "set_id", "left")
+    dealt = deal_into_blocks(materialize(members, "members"), settings.block_sets, settings.block_bytes)
+    dealt = materialize(dealt.select("set_id", "first", "copies", "clique", "block"), "blocks")
+
+    meetings = materialize(blocks_to_meet(dealt, groups), "meetings")
+    texts = _with_texts(documents, dealt.join(meetings, "set_id", "left_semi"))
+    in_tiles = verify_tiles(texts.join(meetings, "set_id"), settings.shingle_words, settings.threshold)
+    return in_tiles.union(links_in_cliques(dealt))
 
 
 def _classes_of_sets(sets: DataFrame, verified: DataFrame) -> DataFrame:

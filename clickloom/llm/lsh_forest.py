@@ -35,7 +35,9 @@ def minhash_labels(sets: Sequence[np.ndarray], trees: int, seed: int) -> np.ndar
         odd = shingles.astype(np.uint32)[:, None] | 1
         for start in range(0, len(odd), _SHINGLES_IN_CACHE):
             np.minimum(lowest, (odd[start : start + _SHINGLES_IN_CACHE] * multipliers).min(axis=0), out=lowest)
-    return ((minima * _GOLDEN_RATIO) >> 24).astype(np.uint8).view(">i8").astype(np.int64)
+    # A level's byte also covers the min-hashes above it, so that bytes which agree by chance part again below.
+    so_far = np.cumsum(minima.reshape(len(sets), trees, LEVELS), axis=2, dtype=np.uint32)
+    return ((so_far * _GOLDEN_RATIO) >> 24).astype(np.uint8).view(">i8")[:, :, 0].astype(np.int64)
 
 
 def shared_levels(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -6,9 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from clickloom.llm import jaccard_join
 from clickloom.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_classes
 from clickloom.llm.lsh_forest import depth_for_recall, minhash_labels, shared_levels
 from clickloom.llm.shingles import jaccard_matrix, shingle_sets
+from clickloom.llm.tiles import verify_tiles
 from tests.llm import brute_force
 from tests.llm.samples import CLASHING_NAMES, documents_of, prose, with_clashing_columns
 from tests.support import assert_rows
@@ -35,6 +37,21 @@ def test_classes_and_links_match_all_pairs_when_groups_span_many_blocks(spark):
     assert_rows(classes.select("doc_id", "class_id", "n_links"), brute_force.jaccard_classes(rows))
 
 
+def test_close_copies_and_a_shared_passage_cost_no_pairs(spark, monkeypatch):
+    def counting(meetings, *settings):
+        sent_to_tiles.append(meetings.count())
+        return verify_tiles(meetings, *settings)
+
+    draw, sent_to_tiles = random.Random(0), []
+    monkeypatch.setattr(jaccard_join, "verify_tiles", counting)
+    texts = [edited(prose(150), 1, draw) for _ in range(3_000)]
+    texts += [prose(100, seed=1) + " " + prose(30, seed) for seed in range(2, 3_002)]
+    classes = jaccard_classes(documents_of(spark, list(enumerate(texts))))
+    expected = [(number, 0, 2_999) for number in range(3_000)] + [(number, number, 0) for number in range(3_000, 6_000)]
+    assert_rows(classes.select("doc_id", "class_id", "n_links"), expected)
+    assert sent_to_tiles[0] < 100
+
+
 def test_one_row_of_each_class_stays(spark):
     text, other = prose(100), prose(100, seed=1)
     rows = [(2, text), (1, text + " more"), (1, text + " more"), (1, other), (None, other), (3, None), (4, None)]
