@@ -30,9 +30,7 @@ from clickloom.llm.lsh_forest import (
     shared_levels,
 )
 from clickloom.llm.shingles import jaccard_matrix, shingle_sets
-from clickloom.llm.tiles import blocks_to_meet, deal_into_blocks, links_in_cliques, verify_tiles
-from clickloom.operators.graph.components import link_islands
-from clickloom.operators.graph.links import LinkGraph
+from clickloom.llm.tiles import blocks_to_meet, deal_into_blocks, links_in_cliques, lowest_connected, verify_tiles
 from clickloom.operators.joins import join_summary
 from clickloom.operators.ordering import POSITION, number_rows
 from clickloom.scratch import materialize
@@ -49,7 +47,7 @@ class JoinSettings:
     """What counts as similar, and how hard to look.
 
     ``recall`` is the chance of finding a pair right at the ``threshold``; more similar pairs are found more surely.
-    ``probes`` bounds the pairs on which it is measured. The crowd and block sizes only divide the work.
+    ``probes`` bounds the pairs on which it is measured. The crowd, block and task sizes only divide the work.
     """
 
     shingle_words: int = 5
@@ -60,6 +58,7 @@ class JoinSettings:
     crowd_candidates: int = 16
     block_sets: int = 512
     block_bytes: int = 2**21
+    task_links: int = 500_000
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -81,7 +80,8 @@ def jaccard_classes(documents: DataFrame, settings: JoinSettings = JoinSettings(
     matches = _probe_matches(documents, sets, probe_pairs(forest, settings.probes), settings)
     nodes = nodes_at(forest, depth_for_recall(settings.recall, settings.threshold, settings.trees, matches))
     verified = materialize(_verify(documents, sets, materialize(shared_nodes(nodes), "nodes"), settings), "verified")
-    classes = join_summary(sketches.select(*KEY, "digest"), _classes_of_sets(sets, verified), ["digest"], "left")
+    of_sets = _classes_of_sets(sets, verified, lowest_connected(verified, settings.task_links))
+    classes = join_summary(sketches.select(*KEY, "digest"), of_sets, ["digest"], "left")
     first = F.coalesce("first", corpus_order())
     return classes.select(
         *KEY,
@@ -176,12 +176,10 @@ def _verify(documents: DataFrame, sets: DataFrame, nodes: DataFrame, settings: J
     return in_tiles.union(links_in_cliques(dealt))
 
 
-def _classes_of_sets(sets: DataFrame, verified: DataFrame) -> DataFrame:
+def _classes_of_sets(sets: DataFrame, verified: DataFrame, roots: DataFrame) -> DataFrame:
     """For each set's ``digest``: the ``first`` document of its class, and the ``n_links`` of each of its copies."""
     linked = verified.groupBy("set_id").agg(F.sum("n_links").alias("to_other_sets"))
-    graph = LinkGraph(linked.selectExpr("set_id AS page_id"), verified.selectExpr("set_id AS src", "root AS dst"))
-    islands = materialize(link_islands(graph).selectExpr("page_id AS set_id", "island_id"), "classes")
-    firsts = islands.join(sets.selectExpr("set_id AS island_id", "first AS first_of_class"), "island_id")
+    firsts = roots.join(sets.selectExpr("set_id AS root", "first AS first_of_class"), "root")
     joined = sets.join(linked, "set_id", "left").join(firsts, "set_id", "left")
     return joined.selectExpr(
         "digest", "coalesce(first_of_class, first) AS first", "copies - 1 + zeroifnull(to_other_sets) AS n_links"

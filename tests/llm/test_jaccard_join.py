@@ -33,7 +33,8 @@ def test_classes_and_links_match_all_pairs_when_groups_span_many_blocks(spark):
     texts = [*crowd, *chain, *sharing_a_passage, *at_the_threshold, *long_texts, "a b", "A\tB", "a", "", "", None]
     draw.shuffle(texts)
     rows = [*enumerate(texts), (None, crowd[0]), (None, "no id"), (0, "a"), (0, "a"), (-(2**63), chain[-1])]
-    classes = jaccard_classes(documents_of(spark, rows), JoinSettings(block_sets=20, block_bytes=100_000))
+    settings = JoinSettings(block_sets=20, block_bytes=100_000, task_links=100)
+    classes = jaccard_classes(documents_of(spark, rows), settings)
     assert_rows(classes.select("doc_id", "class_id", "n_links"), brute_force.jaccard_classes(rows))
 
 
