@@ -139,7 +139,19 @@ def test_a_rerun_that_keeps_losing_its_executor_gives_the_same_rows(spark, corpu
     assert_rows(rows, rows_of(query))
 
 
-@pytest.mark.parametrize("query", [queries.url_verdicts, queries.deduplicated_lines, queries.archive_round_trip])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.url_verdicts,
+        queries.deduplicated_lines,
+        queries.archive_round_trip,
+        queries.near_duplicate_classes,
+        queries.benchmark_overlap,
+        queries.document_shards,
+        queries.source_mix,
+        corpus_pipeline.run,
+    ],
+)
 def test_findings_too_large_to_broadcast_give_the_same_rows(spark, corpus_dirs, rows_of, monkeypatch, query):
     monkeypatch.setattr(documents, "MAX_BROADCAST_BYTES", 0)
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
