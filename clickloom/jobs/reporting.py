@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators import reports, timings
+from clickloom.operators.ordering import ascending_loads
 from clickloom.scratch import checkpoint
 from clickloom.session import local_frame
 from clickloom.sources.versioned import Delivery, PartitionedTable, new_version
@@ -58,6 +59,7 @@ class DailyFileSummary:
 
     _COLUMNS = """request_date date, requested_file string,
                   requests long, successful long, banned long, last_time timestamp_ntz"""
+    _BACKFILL = "backfill up to id"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._table = PartitionedTable(spark, root, self._COLUMNS, F.col("request_date"))
@@ -67,11 +69,27 @@ class DailyFileSummary:
         delivery = Delivery(load_name)
         if self._table.includes(delivery):
             return False
-        additions = checkpoint(reports.daily_file_summary(logs))
-        dates = self._table.partitions_of(additions)
-        self._table.replace(dates, reports.combine_file_summaries(self._table.read(dates), additions), delivery)
+        self._add(logs, delivery)
         return True
 
+    def backfill(self, logs: DataFrame, loads: int = 3) -> None:
+        """Add a whole log in several loads of ascending ``id``.
+
+        A load commits its highest id together with its rows. A rerun takes only the rows above that id, so it
+        counts none twice even if it cuts them into other loads.
+        """
+        reached = self._table.latest_number(self._BACKFILL)
+        remaining = logs if reached is None else logs.where(F.col("id") > reached)
+        for load in ascending_loads(remaining, "id", loads).parts:
+            highest = load.agg(F.max("id")).first()[0]
+            if highest is not None:
+                self._add(load, Delivery(self._BACKFILL, highest))
+
     def read(self) -> DataFrame:
         """The summary of all loads so far."""
         return self._table.read()
+
+    def _add(self, logs: DataFrame, delivery: Delivery) -> None:
+        additions = checkpoint(reports.daily_file_summary(logs))
+        dates = self._table.partitions_of(additions)
+        self._table.replace(dates, reports.combine_file_summaries(self._table.read(dates), additions), delivery)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.jobs.reporting import DailyFileSummary, print_traffic_report, traffic_report
 from clickloom.operators import reports, sketches
-from clickloom.operators.ordering import ascending_loads
 from clickloom.operators.reconcile import reconcile_error_log
 from clickloom.plans.shared_sql import REQUESTS, spelling_groups
 from clickloom.scratch import new_folder
@@ -142,8 +141,7 @@ USING (request_time, requested_file, error_code) WHERE in_request_log <> in_erro
 def daily_file_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log, in three loads of ascending id, into a stored summary per date and file."""
     summary = DailyFileSummary(spark, new_folder(spark, "file-summary"))
-    for number, load in enumerate(ascending_loads(_logs(spark, data_dir), "id", 3).parts):
-        summary.merge(f"load-{number}", load)
+    summary.backfill(_logs(spark, data_dir))
     return summary.read()
 
 

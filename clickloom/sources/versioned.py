@@ -97,7 +97,12 @@ class PartitionedTable:
 
     def includes(self, delivery: Delivery) -> bool:
         """Whether the delivery has been merged already."""
-        return self._state()["deliveries"].get(delivery.source, -1) >= delivery.number
+        latest = self.latest_number(delivery.source)
+        return latest is not None and latest >= delivery.number
+
+    def latest_number(self, source: str) -> int | None:
+        """The number of the source's last merged delivery; None before its first."""
+        return self._state()["deliveries"].get(source)
 
     def partitions(self) -> set[str]:
         """The stored partition values, as text."""
