@@ -30,7 +30,8 @@ from clickloom.llm.lsh_forest import (
     shared_levels,
 )
 from clickloom.llm.shingles import jaccard_matrix, shingle_sets
-from clickloom.llm.tiles import blocks_to_meet, deal_into_blocks, links_in_cliques, lowest_connected, verify_tiles
+from clickloom.llm.tiles import blocks_to_meet, deal_into_blocks, links_in_cliques, verify_tiles
+from clickloom.llm.union_find import TASK_LINKS, lowest_connected
 from clickloom.operators.joins import join_summary
 from clickloom.operators.ordering import POSITION, number_rows
 from clickloom.scratch import materialize
@@ -58,7 +59,7 @@ class JoinSettings:
     crowd_candidates: int = 16
     block_sets: int = 512
     block_bytes: int = 2**21
-    task_links: int = 500_000
+    task_links: int = TASK_LINKS
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -80,7 +81,7 @@ def jaccard_classes(documents: DataFrame, settings: JoinSettings = JoinSettings(
     matches = _probe_matches(documents, sets, probe_pairs(forest, settings.probes), settings)
     nodes = nodes_at(forest, depth_for_recall(settings.recall, settings.threshold, settings.trees, matches))
     verified = materialize(_verify(documents, sets, materialize(shared_nodes(nodes), "nodes"), settings), "verified")
-    of_sets = _classes_of_sets(sets, verified, lowest_connected(verified, settings.task_links))
+    of_sets = _classes_of_sets(sets, verified, lowest_connected(verified.select("set_id", "root"), settings.task_links))
     classes = join_summary(sketches.select(*KEY, "digest"), of_sets, ["digest"], "left")
     first = F.coalesce("first", corpus_order())
     return classes.select(

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.shingles import jaccard_matrix, shingle_sets
-from clickloom.operators.graph.components import link_islands
-from clickloom.operators.graph.links import LinkGraph
+from clickloom.llm.union_find import roots
 from clickloom.operators.joins import join_summary
 from clickloom.scratch import materialize
 from clickloom.session import send_with_tasks
@@ -61,7 +60,7 @@ def verify_tiles(meetings: DataFrame, shingle_words: int, threshold: float) -> D
         n_links[left] += similar @ copies[right]
         n_links[right] += copies[left] @ similar
         from_left, to_right = np.nonzero(similar)
-        root = set_id[_roots(len(sets), left[from_left], right[to_right])]
+        root = set_id[roots(len(sets), left[from_left], right[to_right])]
         return pa.table({"set_id": set_id, "root": root, "n_links": n_links}).filter(pa.array(n_links > 0))
 
     tile = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
@@ -74,33 +73,3 @@ def links_in_cliques(sets: DataFrame) -> DataFrame:
     members = sets.where("clique IS NOT NULL")
     totals = members.groupBy("clique").agg(F.min("set_id").alias("root"), F.sum("copies").alias("all_copies"))
     return join_summary(members, totals, ["clique"]).selectExpr("set_id", "root", "all_copies - copies AS n_links")
-
-
-def lowest_connected(forests: DataFrame, task_links: int) -> DataFrame:
-    """Merge stored rows of ``set_id`` and ``root`` into one per set, whose ``root`` is the lowest in its component.
-
-    Each task merges about ``task_links`` rows. If that takes several tasks, graph contraction joins their forests.
-    """
-
-    def merge(rows: pa.Table) -> pa.Table:
-        set_id, ends = np.unique([rows["set_id"].to_numpy(), rows["root"].to_numpy()], return_inverse=True)
-        return pa.table({"set_id": set_id, "root": set_id[_roots(len(set_id), *ends.reshape(2, -1))]})
-
-    tasks = 1 + forests.count() // task_links
-    dealt = forests.select(F.pmod(F.xxhash64("set_id"), tasks).alias("task"), "set_id", "root")
-    merged = materialize(dealt.groupBy("task").applyInArrow(merge, "set_id long, root long"), "forests")
-    if tasks == 1:
-        return merged
-    graph = LinkGraph(merged.selectExpr("set_id AS page_id").distinct(), merged.toDF("src", "dst"))
-    return materialize(link_islands(graph).selectExpr("page_id AS set_id", "island_id AS root"), "classes")
-
-
-def _roots(count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The lowest of ``count`` vertices that each is connected to."""
-    root = np.arange(count)
-    while (is_open := root[sources] != root[targets]).any():
-        sources, targets = root[sources[is_open]], root[targets[is_open]]
-        np.minimum.at(root, np.maximum(sources, targets), np.minimum(sources, targets))
-        while (root != root[root]).any():
-            root = root[root]
-    return root

@@ -1,9 +1,11 @@
 """Plain, slow statements of what the corpus operators compute."""
 
+import hashlib
+import math
 import re
 import string
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import batched, combinations
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -35,18 +37,36 @@ def shingles(text, width=5):
 
 def jaccard_classes(documents, threshold=0.8):
     """Id, class and number of links of each row, by comparing all pairs."""
-    sets = [shingles(text) for _, text in documents]
-    links, classes = Counter(), [{row} for row in range(len(sets))]
-    for left, right in combinations(range(len(sets)), 2):
-        shared = len(sets[left] & sets[right])
-        if shared and shared / (len(sets[left]) + len(sets[right]) - shared) >= threshold:
+
+    def is_similar(left, right):
+        return left and len(left & right) / len(left | right) >= threshold
+
+    return _classes([(doc_id, shingles(text)) for doc_id, text in documents], is_similar)
+
+
+def cosine_classes(embeddings, threshold=0.9):
+    """Id, component and number of links of each row of id and vector, by comparing all pairs."""
+
+    def is_close(left, right):
+        if not (is_finite(left) and is_finite(right) and any(left) and any(right) and len(left) == len(right)):
+            return False
+        return math.sumprod(left, right) / (math.hypot(*left) * math.hypot(*right)) >= threshold
+
+    return _classes(embeddings, is_close)
+
+
+def _classes(rows, is_linked):
+    links, classes = Counter(), [{row} for row in range(len(rows))]
+    for left, right in combinations(range(len(rows)), 2):
+        if is_linked(rows[left][1], rows[right][1]):
             links.update([left, right])
-            merged = classes[left] | classes[right]
-            for row in merged:
-                classes[row] = merged
-    ids = [doc_id for doc_id, _ in documents]
+            if classes[left] is not classes[right]:
+                merged = classes[left] | classes[right]
+                for row in merged:
+                    classes[row] = merged
+    ids = [row_id for row_id, _ in rows]
     lowest = [min((ids[row] for row in members if ids[row] is not None), default=None) for members in classes]
-    return [(doc_id, lowest[row], links[row]) for row, doc_id in enumerate(ids)]
+    return [(row_id, lowest[row], links[row]) for row, row_id in enumerate(ids)]
 
 
 def phrase_spans(text, phrase, slop):
@@ -100,3 +120,67 @@ def source_targets(documents, weights=(5, 2, 1), ratio=1.5, epochs=2):
                 targets[source] = float(epochs * sizes[source])
                 del open_weights[source]
     return targets
+
+
+def is_finite(vector):
+    return bool(vector) and None not in vector and all(map(math.isfinite, vector))
+
+
+def hard_negatives(embeddings, is_anchor, positives=5, negatives=3, percents=(50, 95)):
+    """The triples of rows of id, vector and label, by scoring every row for every anchor."""
+    rows = [
+        (vec_id, [math.floor(256 * component) for component in vector], label)
+        for vec_id, vector, label in embeddings
+        if vec_id is not None and label is not None and is_finite(vector)
+    ]
+    triples = []
+    for anchor in (row for row in rows if is_anchor(row[0])):
+        others = [row for row in rows if row is not anchor and len(row[1]) == len(anchor[1])]
+        scored = [(math.sumprod(anchor[1], codes), vec_id, label == anchor[2]) for vec_id, codes, label in others]
+        scored.sort(key=lambda row: (-row[0], row[1]))
+        for best, positive, _ in [row for row in scored if row[2]][:positives]:
+            fitting = [row for row in scored if not row[2] and percents[0] * best <= 100 * row[0] <= percents[1] * best]
+            for rank, (score, negative, _) in enumerate(fitting[:negatives], 1):
+                triples.append((anchor[0], positive, rank, negative, best, score))
+    return triples
+
+
+def sha256(*texts):
+    return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+
+def leaf_digest(doc_id, text, lang, source, n_chars):
+    values = (doc_id, source, lang, n_chars, text)
+    return sha256(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def merkle_tree(digests, fan_out):
+    """The top digest, and for each given one its siblings to the left and right, level by level."""
+    proofs, places = [[] for _ in digests], range(len(digests))
+    while len(digests) > 1:
+        runs = [list(run) for run in batched(digests, fan_out)]
+        for proof, (run, place) in zip(proofs, (divmod(place, fan_out) for place in places)):
+            proof.append((runs[run][:place], runs[run][place + 1 :]))
+        digests, places = [sha256(*run) for run in runs], [place // fan_out for place in places]
+    return digests[0], proofs
+
+
+def manifest_proofs(documents, fan_out=8):
+    """Id, leaf, subroot, proof and root of each row of id, text, language, source and length."""
+    groups = defaultdict(list)
+    for row in sorted(documents, key=lambda row: (row[0] is None, row[0], leaf_digest(*row))):
+        groups[row[2]].append((row[0], leaf_digest(*row)))
+    in_order = [groups[lang] for lang in sorted(groups, key=lambda lang: (lang is not None, (lang or "").encode()))]
+    trees = [merkle_tree([leaf for _, leaf in members], fan_out) for members in in_order]
+    root, upper = merkle_tree([subroot for subroot, _ in trees], fan_out)
+    return [
+        (doc_id, leaf, subroot, proof + above, root)
+        for members, (subroot, proofs), above in zip(in_order, trees, upper)
+        for (doc_id, leaf), proof in zip(members, proofs)
+    ]
+
+
+def folded_root(leaf, proof):
+    for left, right in proof:
+        leaf = sha256(*left, leaf, *right)
+    return leaf

@@ -36,6 +36,20 @@ ODD_ROWS = {
     "benchmark": [(None, "Ωmega\u00a0\U0001f600"), (-1, None), (-2, "?!"), (-3, "TWO words"), (-3, "two  words")],
     "labels": [(None, 1, 0), (-1, None, None), (-5, 0, 0), (-5, 1, 0), (-99, 0, 0)],
     "conversations": [(None, None, None, None), (-1, 0, "user", None), (-1, 0, "user", None), (-1, 1, "assistant", "")],
+    "embeddings": [
+        (None, None, None),
+        (-50, [0.5] * 64, 1),
+        (-50, [0.5] * 64, 1),
+        (None, [0.4] * 63 + [0.1], 2),
+        (-2, [0.4] * 64, 2),
+        (-3, [0.4] * 64, None),
+        (-100, [0.0] * 64, 1),
+        (-4, [0.5] * 63 + [None], 1),
+        (-5, [0.5] * 63 + [float("nan")], 1),
+        (-6, [float("inf")] * 64, 2),
+        (-150, [], 1),
+        (-200, [0.5] * 63, 1),
+    ],
 }
 
 
