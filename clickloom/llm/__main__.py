@@ -21,6 +21,9 @@ _QUERIES = (
     queries.deduplicated_lines,
     queries.source_mix,
     queries.formatted_chats,
+    queries.embedding_components,
+    queries.hard_negative_triples,
+    queries.manifest_proofs,
 )
 
 

@@ -10,9 +10,12 @@ from clickloom.llm.capture_index import build_capture_index
 from clickloom.llm.chat import format_chats, loss_text, whole_conversations
 from clickloom.llm.chat_template import INSTRUCTION_TEMPLATE
 from clickloom.llm.decontamination import contamination
+from clickloom.llm.embedding_dedup import link_embeddings
 from clickloom.llm.expressions import literal_rows
+from clickloom.llm.hard_negatives import build_summary_index, mine_hard_negatives
 from clickloom.llm.jaccard_join import jaccard_classes
 from clickloom.llm.line_dedup import delete_repeated_runs
+from clickloom.llm.manifest import build_manifest, digest_of, siblings
 from clickloom.llm.mixing import plan_mix
 from clickloom.llm.positional_index import build_index
 from clickloom.llm.quality_classifier import KEEP_FROM_SCORE, quality_score, train_classifier
@@ -34,6 +37,7 @@ URL_RULES = [
 SOURCE_WEIGHTS = [5, 2, 1]
 
 _FOLDS = 5
+_ROWS_PER_ANCHOR = 50
 _TO_LOWER_SQL = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 
 
@@ -206,3 +210,75 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         "is_valid",
         "is_complete",
     )
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links at a cosine of 0.9 or more, its component, and whether it is the one kept."""
+    components = link_embeddings(read_corpus_table(spark, data_dir, "embeddings")).components
+    return components.selectExpr("vec_id", "n_links", "component_id", "vec_id <=> component_id AS kept")
+
+
+_FINITE_SQL = "len(embedding) > 0 AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)"
+
+EMBEDDING_COMPONENTS_SQL = f"""
+WITH RECURSIVE numbered AS MATERIALIZED (
+    SELECT row_number() OVER () AS number, vec_id, embedding::DOUBLE[] AS embedding FROM embeddings
+), usable AS MATERIALIZED (
+    SELECT * FROM numbered WHERE {_FINITE_SQL} AND len([x FOR x IN embedding IF x <> 0]) > 0
+), links AS MATERIALIZED (
+    SELECT a.number, b.number AS other FROM usable a JOIN usable b ON a.number <> b.number
+    WHERE if(len(a.embedding) = len(b.embedding), list_cosine_similarity(a.embedding, b.embedding), 0) >= 0.9
+), reached AS (
+    SELECT number, vec_id FROM numbered UNION SELECT other, vec_id FROM reached JOIN links USING (number)
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.number = numbered.number) AS n_links, component_id,
+    vec_id IS NOT DISTINCT FROM component_id AS kept
+FROM numbered JOIN (SELECT number, min(vec_id) AS component_id FROM reached GROUP BY number) USING (number)
+"""
+
+
+def mined_triples(embeddings: DataFrame) -> DataFrame:
+    """Index labelled vectors, and mine the standard triples for every anchor whose id is a multiple of 50."""
+    index = build_summary_index(embeddings, new_folder(embeddings.sparkSession, "summaries"))
+    return mine_hard_negatives(index, F.col("vec_id") % _ROWS_PER_ANCHOR == 0)
+
+
+def hard_negative_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 50th id, five positives, each with three other-label rows that score 50% to 95% as high."""
+    return mined_triples(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+HARD_NEGATIVE_TRIPLES_SQL = f"""
+WITH usable AS MATERIALIZED (
+    SELECT * FROM embeddings WHERE vec_id IS NOT NULL AND label IS NOT NULL AND {_FINITE_SQL}
+), coded AS MATERIALIZED (
+    SELECT row_number() OVER () AS number, vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS codes
+    FROM usable
+), scored AS MATERIALIZED (
+    SELECT a.number AS anchor, a.vec_id AS anchor_id, b.number, b.vec_id, a.label = b.label AS is_positive,
+        list_inner_product(a.codes, b.codes)::BIGINT AS score
+    FROM coded a JOIN coded b ON len(a.codes) = len(b.codes) AND a.number <> b.number WHERE a.vec_id % 50 = 0
+), positives AS (
+    SELECT * FROM scored WHERE is_positive
+    QUALIFY row_number() OVER (PARTITION BY anchor ORDER BY score DESC, vec_id) <= 5
+)
+SELECT p.anchor_id, p.vec_id AS positive_id,
+    row_number() OVER (PARTITION BY anchor, p.number ORDER BY n.score DESC, n.vec_id)::INTEGER AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor)
+WHERE NOT n.is_positive AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
+QUALIFY rank <= 3
+"""
+
+
+def audit_copy(documents: DataFrame, copy: DataFrame) -> DataFrame:
+    """Build the manifest of a corpus, and check each row of a copy against it. Proofs are given as their digests."""
+    checked = build_manifest(documents, new_folder(documents.sparkSession, "manifest")).verify(copy)
+    proof = digest_of(siblings("proof")).alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's leaf in a Merkle manifest by language, and the proof that leads from it to the root."""
+    manifest = build_manifest(read_corpus_table(spark, data_dir, "documents"), new_folder(spark, "manifest"))
+    return manifest.proofs(manifest.entries()).withColumn("root", F.lit(manifest.root).cast("string"))

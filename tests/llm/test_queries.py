@@ -38,7 +38,11 @@ QUERIES = [
     queries.deduplicated_lines,
     queries.source_mix,
     chat_digests,
+    queries.embedding_components,
+    queries.hard_negative_triples,
+    queries.manifest_proofs,
 ]
+WITH_SQL = [query for query in QUERIES if hasattr(queries, f"{query.__name__.upper()}_SQL")]
 
 
 @pytest.fixture(scope="module")
@@ -59,8 +63,9 @@ def test_empty_tables_give_no_rows(rows_of, query):
     assert rows_of(query, "empty") == []
 
 
-@pytest.mark.parametrize("query", [queries.archive_round_trip, queries.url_verdicts, queries.benchmark_overlap])
+@pytest.mark.parametrize("query", WITH_SQL)
 def test_query_matches_its_sql(rows_of, corpus_sql, query):
+    assert rows_of(query)
     assert_rows(rows_of(query), corpus_sql(getattr(queries, f"{query.__name__.upper()}_SQL")))
 
 
@@ -131,7 +136,15 @@ def test_chat_digests_describe_the_original_turns(rows_of, corpus_sql):
     assert_rows([row[:5] for row in rows_of(chat_digests)], expected)
 
 
-@pytest.mark.parametrize("query", [queries.archive_round_trip, queries.source_mix])
+def test_manifest_proofs_match_a_tree_built_in_memory(rows_of, corpus_sql):
+    found = [(*row[:2], row.subroot, list(map(tuple, row.proof)), row.root) for row in rows_of(queries.manifest_proofs)]
+    assert_rows(found, brute_force.manifest_proofs(corpus_sql("FROM documents")))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [queries.archive_round_trip, queries.source_mix, queries.embedding_components, queries.manifest_proofs],
+)
 def test_a_rerun_that_keeps_losing_its_executor_gives_the_same_rows(spark, corpus_dirs, rows_of, query):
     with losing_the_executor(spark, pause=0.15) as losses:
         rows = query(spark, corpus_dirs["sample"]).collect()
