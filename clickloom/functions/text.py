@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +13,10 @@ WHITE_SPACE = "\t\n\v\f\r " + "".join(
     map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 
+# Unicode's blocks of combining diacritical marks, and the end of the scripts whose letters are composed with them.
+_ACCENTS = r"[\u0300-\u036F\u1AB0-\u1AFF\u1DC0-\u1DFF\uFE20-\uFE2F]"
+_END_OF_ACCENTED_LETTERS = 0x2000
+
 
 def trim_space(text: Column | str) -> Column:
     """The text without Unicode white space at either end."""
@@ -41,16 +48,17 @@ def leading_int(text: Column | str) -> Column:
     return F.regexp_substr(text, F.lit("^[0-9]+")).try_cast("int")
 
 
-def spelling_keys(text: Column | str) -> list[Column]:
-    """Grouping keys on which texts agree if they differ only in case or accents.
+def spelling_key(text: Column | str) -> Column:
+    """A grouping key on which texts agree if they differ only in case or accents.
 
-    The collation alone would also equate different kinds of space and ignore invisible
-    characters, so whatever is not a letter has to match exactly as well.
+    Ligatures, full-width letters, the two kana scripts and different kinds of space all stay apart.
     """
-    return [
-        F.collate(text, "UNICODE_CI_AI").alias("letters"),
-        F.regexp_replace(text, r"[\p{L}\p{M}]+", "").alias("non_letters"),
-    ]
+    letters = (chr(code) for code in range(_END_OF_ACCENTED_LETTERS) if chr(code).islower())
+    plain = {letter: re.sub(_ACCENTS, "", unicodedata.normalize("NFD", letter)) for letter in letters}
+    # A capital sigma has two small forms.
+    plain = {letter: base for letter, base in plain.items() if base != letter and len(base) == 1} | {"ς": "σ"}
+    folded = F.translate(F.regexp_replace(F.lower(text), _ACCENTS, ""), "".join(plain), "".join(plain.values()))
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(folded)
 
 
 def ipv4_network(address: Column | str, groups: int) -> Column:

@@ -15,6 +15,8 @@ _ORIGIN = "TIMESTAMP_NTZ '0000-01-01 00:00:00'"
 # year-month-day hour:minute:second, with a four-digit year and optional padding elsewhere.
 _CLIENT_TIME = r"(?U)^(?!0000)[0-9]{4}(-[0-9]{1,2}){2}\s+[0-9]{1,2}(:[0-9]{1,2}){2}\z"
 
+MICROS_PER_SECOND = 1_000_000
+
 # First and last hour of each part of the day; all other hours are night.
 DAY_PARTS = {"morning": (5, 11), "afternoon": (12, 16), "evening": (17, 20)}
 
@@ -29,6 +31,16 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("long")
 
 
+def to_micros(time: Column) -> Column:
+    """A time as a number of microseconds, counted from a midnight long ago."""
+    return ((time - F.expr(_ORIGIN)).cast("decimal(19, 6)") * MICROS_PER_SECOND).cast("long")
+
+
+def from_micros(micros: Column) -> Column:
+    """The inverse of :func:`to_micros`."""
+    return F.expr(_ORIGIN) + F.expr("INTERVAL 1 MICROSECOND") * micros
+
+
 def time_slot(time: Column, length: int) -> Column:
     """The number of the clock-aligned slot of ``length`` seconds that holds the time."""
     return F.floor(seconds_between(F.expr(_ORIGIN), time) / length)

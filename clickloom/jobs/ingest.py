@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from clickloom.operators.alerts import encode_alerts
 from clickloom.operators.requests import audit_records, classify_requests, enrich_requests, error_rows, one_per_request
 from clickloom.scratch import materialize
 from clickloom.session import run_together
-from clickloom.sources.keyed import KeyedTable
+from clickloom.sources.keyed import KeyedTable, SoleWriter, declared_schema, is_keyed_table
 
 # Outputs are divided by the server's date. Clients' clocks can be years off and would scatter the files.
 RECEIVED_DATE = "received_date"
@@ -30,14 +31,9 @@ class RequestOutputs:
         self.audit = table(f"{root}/audit_records", schemas.AUDIT_RECORDS, ("id",), file_format="json").create()
         self.alerts = table(f"{root}/alert_messages", schemas.ALERT_MESSAGES, ("message_id",)).create()
 
-    def insert_missing(self, handled: DataFrame) -> None:
-        """Complete each output for stored :func:`handled_requests`, whatever part of it was written before."""
-        writes = [partial(table.insert_missing, rows) for table, rows in self._fan_out(handled)]
-        run_together(handled.sparkSession, *writes)
-
-    def append(self, handled: DataFrame) -> None:
-        """Like :meth:`insert_missing` for requests that are known to be new; it reads no output."""
-        run_together(handled.sparkSession, *(partial(table.append, rows) for table, rows in self._fan_out(handled)))
+    def writer(self) -> OutputWriter:
+        """A writer for one run. It merges the loads of many batches, but for the alert queue, whose files stay put."""
+        return OutputWriter(*map(SoleWriter, (self.request_log, self.error_log, self.audit)), self.alerts)
 
     def row_counts(self) -> DataFrame:
         """How many rows each request has in each output, to verify that nothing is lost or doubled."""
@@ -54,7 +50,26 @@ class RequestOutputs:
             *(F.count(name).alias(name) for name in ("log_rows", *ids)),
         )
 
-    def _fan_out(self, handled: DataFrame) -> list[tuple[KeyedTable, DataFrame]]:
+
+@dataclass(frozen=True)
+class OutputWriter:
+    """Writes stored :func:`handled_requests` to all four outputs at once."""
+
+    request_log: SoleWriter
+    error_log: SoleWriter
+    audit: SoleWriter
+    alerts: KeyedTable
+
+    def insert_missing(self, handled: DataFrame) -> None:
+        """Complete each output, whatever part of it was written before."""
+        writes = [partial(table.insert_missing, rows) for table, rows in self._fan_out(handled)]
+        run_together(handled.sparkSession, *writes)
+
+    def append(self, handled: DataFrame) -> None:
+        """Like :meth:`insert_missing` for requests that are known to be new; it reads no output."""
+        run_together(handled.sparkSession, *(partial(table.append, rows) for table, rows in self._fan_out(handled)))
+
+    def _fan_out(self, handled: DataFrame) -> list[tuple[SoleWriter | KeyedTable, DataFrame]]:
         return [
             (self.request_log, handled),
             (self.error_log, error_rows(handled, RECEIVED_DATE)),
@@ -63,6 +78,16 @@ class RequestOutputs:
         ]
 
 
+def stored_logs(spark: SparkSession, root: str) -> dict[str, KeyedTable]:
+    """Those of the request log and the error log that an ingest has written below a folder, with all their columns."""
+    paths = {name: f"{root}/{name}" for name in ("request_logs", "error_logs")}
+    return {
+        name: KeyedTable(spark, path, declared_schema(spark, path), ("id",), RECEIVED_DATE)
+        for name, path in paths.items()
+        if is_keyed_table(spark, path)
+    }
+
+
 def handled_requests(requests: DataFrame, objects: DataFrame) -> DataFrame:
     """Classify enriched requests and keep the columns that the four outputs need."""
     return classify_requests(requests, objects).select(
@@ -76,5 +101,5 @@ def ingest_requests(
     """Enrich and classify captured requests and write all four outputs. A second run adds nothing."""
     outputs = RequestOutputs(raw.sparkSession, root)
     handled = one_per_request(handled_requests(enrich_requests(raw, restricted), objects))
-    outputs.insert_missing(materialize(handled, "requests"))
+    outputs.writer().insert_missing(materialize(handled, "requests"))
     return outputs

@@ -50,7 +50,7 @@ def publish_timing_snapshots(rows: DataFrame, output: str, interval: int = timin
     """Write each cumulative timing snapshot as a line of JSON, and return them as a row per stage."""
     snapshots = checkpoint(timings.timing_snapshots(rows, interval))
     with new_version(rows.sparkSession, output) as folder:
-        timings.as_documents(snapshots).write.json(folder)
+        snapshots.select(timings.as_document().alias("document")).select("document.*").write.json(folder)
     return timings.per_stage(snapshots)
 
 

@@ -8,9 +8,10 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.scratch import checkpoint
+from clickloom.scratch import checkpoint, checkpoint_with_totals
 
 MAX_BROADCAST_ROWS = 2**21
+MAX_BROADCAST_TEXT_BYTES = 64 * 2**20
 
 _MOST_LISTED_KEYS = 200
 
@@ -36,9 +37,10 @@ def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
 
 
 def key_set(rows: DataFrame, key: str) -> DataFrame:
-    """The distinct values of a column, stored and counted, for use in semi and anti joins."""
-    keys = checkpoint(rows.select(key).distinct())
-    return broadcast_if_small(keys, keys.count())
+    """The distinct values of a column, for semi and anti joins: stored, and broadcast if rows and bytes allow."""
+    size = f"coalesce(sum(octet_length(string({key}))), 0)"
+    keys, (row_count, byte_count) = checkpoint_with_totals(rows.select(key).distinct(), "count(*)", size)
+    return broadcast_if_small(keys, row_count) if byte_count <= MAX_BROADCAST_TEXT_BYTES else keys
 
 
 def narrow_to(table: DataFrame, table_key: str, rows: DataFrame, rows_key: str, table_rows: int) -> DataFrame:

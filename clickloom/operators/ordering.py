@@ -45,11 +45,12 @@ class Loads:
     row_count: int
 
 
-def ascending_loads(rows: DataFrame, column: str, count: int) -> Loads:
+def ascending_loads(rows: DataFrame, column: Column | str, count: int) -> Loads:
     """Cut a table into ``count`` parts of similar size, by ascending ranges of a non-null integer column."""
+    column = F.col(column) if isinstance(column, str) else column
     fractions = [part / count for part in range(1, count + 1)]
     row_count, cuts = rows.agg(F.count("*"), F.percentile_approx(column, fractions, 100)).first()
-    reached = [F.lit(False), *(F.col(column) <= cut for cut in (cuts or [0] * count)[:-1]), F.lit(True)]
+    reached = [F.lit(False), *(column <= cut for cut in (cuts or [0] * count)[:-1]), F.lit(True)]
     return Loads([rows.where(~earlier & own) for earlier, own in pairwise(reached)], row_count)
 
 
@@ -135,17 +136,44 @@ def with_recent(
         F.posexplode(F.sequence(own_slot, last_slot)).alias("copy", "slot"),
     )
     sized_like = rows if sized_like is None else sized_like
-    crowded = _crowded_groups(sized_like.select(key, own_slot.alias("slot")), max_window_rows)
-    if crowded is None:
-        matched = _look_back(slotted, group, order)
-    else:
-        matched = _look_back(slotted.join(crowded, group, "left_anti"), group, order).unionByName(
-            _look_back_in_slices(slotted.join(crowded, group, "left_semi"), group, order)
-        )
+    matched = look_back(slotted, group, order, sized_like.select(key, own_slot.alias("slot")), max_window_rows)
     is_fresh = F.col(time) - F.col("recent")[time] <= horizon
     return matched.where("copy = 0").select(*rows.columns, F.when(is_fresh, F.col("recent")).alias("recent"))
 
 
+def as_of_join(rows: DataFrame, versions: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add ``recent``: the last of the versions with the row's key that does not come after it, however old, or null.
+
+    Both sides have the non-null ``key`` and ``order`` columns. ``recent`` is a struct of the order and the versions'
+    further columns, by which the highest wins a tie. Both sides are sorted together, so the cost does not multiply
+    where one key has many rows and many versions.
+    """
+    further = [name for name in versions.columns if name not in (key, *order)]
+    offers = versions.select(key, *order, F.struct(*order, *further).alias("offer"))
+    both = rows.unionByName(offers, allowMissingColumns=True).withColumn("is_row", F.isnull("offer"))
+    return look_back(both, [key], [*order, "is_row", "offer"]).where("is_row").select(*rows.columns, "recent")
+
+
+def look_back(
+    rows: DataFrame,
+    group: list[str],
+    order: list[str],
+    sized_like: DataFrame | None = None,
+    max_window_rows: int | None = None,
+) -> DataFrame:
+    """Add ``recent``, the last non-null ``offer`` of an earlier row of the group. Offers must sort as their rows do.
+
+    A group that a sample of the rows, or of ``sized_like``, shows to be too large for a task is worked in slices.
+    """
+    keys = (rows if sized_like is None else sized_like).select(*group)
+    crowded = _crowded_groups(keys, max_window_rows or MAX_WINDOW_ROWS)
+    if crowded is None:
+        return _look_back(rows, group, order)
+    return _look_back(rows.join(crowded, group, "left_anti"), group, order).unionByName(
+        _look_back_in_slices(rows.join(crowded, group, "left_semi"), group, order)
+    )
+
+
 def _crowded_groups(keys: DataFrame, limit: int) -> DataFrame | None:
     """The keys that seem to have more than ``limit`` rows, or None if there are none."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_FULL_WINDOW / limit)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.http import DENIED, SERVED, has_status
-from clickloom.functions.text import if_stated, lower_or_blank, spelling_keys
+from clickloom.functions.text import if_stated, lower_or_blank, spelling_key
 from clickloom.functions.times import floor_time, slot_start, time_slot
 from clickloom.operators.ordering import POSITION, number_rows, top_per_group
 
@@ -16,9 +16,6 @@ AUDIENCE_DIMENSIONS = ("gender", "age_group", "income_group", "time_of_day")
 
 _HOUR = 3_600
 
-# Makes texts hash alike if their collation holds them equal.
-COLLATED_HASHES = {"spark.sql.legacy.collationAwareHashFunctions": "true"}
-
 
 def _requests() -> Column:
     return F.count("*").alias("requests")
@@ -55,22 +52,19 @@ def count_spellings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def merge_spellings(counts: DataFrame) -> DataFrame:
     """Add up labels that differ only in case or accents, under the smallest spelling.
 
-    Comparing by collation is slow, so it is done on counted labels and not on log rows.
+    The texts are folded as counted labels, and not as log rows.
     """
     return (
-        counts.groupBy("report", *spelling_keys("label"))
+        counts.groupBy("report", spelling_key("label"))
         .agg(F.min("label").alias("label"), F.sum("request_count").alias("request_count"))
         .select("report", "label", "request_count")
     )
 
 
 def count_groups(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """:func:`count_spellings` and :func:`merge_spellings` in one aggregation that a stream can keep as its state.
-
-    State cannot be keyed by a collated text, so ``group`` is a hash of it. Run this under :data:`COLLATED_HASHES`.
-    """
+    """:func:`count_spellings` and :func:`merge_spellings` in one aggregation that a stream can keep as its state."""
     values = rows.unpivot([], list(columns), "report", "label")
-    return values.groupBy("report", F.xxhash64(*spelling_keys("label")).alias("group")).agg(
+    return values.groupBy("report", spelling_key("label").alias("group")).agg(
         F.min("label").alias("label"), F.count("*").alias("request_count")
     )
 

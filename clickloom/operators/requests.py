@@ -93,14 +93,19 @@ def classify_requests(requests: DataFrame, objects: DataFrame) -> DataFrame:
 
     Object columns that the caller does not select, the content above all, are never read.
     """
-    status = (
+    status = request_status(F.col("object_name").isNotNull(), F.col("read_error"))
+    return match_objects(requests, objects).withColumn("status_code", status)
+
+
+def request_status(is_stored: Column, read_error: Column) -> Column:
+    """An enriched request's status, given whether its file is in the store and whether reading it fails."""
+    return (
         F.when(has_unsupported_method(), UNSUPPORTED_METHOD)
         .when(is_denied(), DENIED)
-        .when(F.col("requested_file").contains("..") | F.col("object_name").isNull(), NOT_FOUND)
-        .when(F.col("read_error"), STORAGE_FAILURE)
+        .when(F.col("requested_file").contains("..") | ~is_stored, NOT_FOUND)
+        .when(read_error, STORAGE_FAILURE)
         .otherwise(SERVED)
     )
-    return match_objects(requests, objects).withColumn("status_code", status)
 
 
 def error_rows(classified: DataFrame, *extra: str) -> DataFrame:

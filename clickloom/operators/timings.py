@@ -6,7 +6,9 @@ averages of the four stages add up to the average time of a request.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import join_in_overlap
@@ -39,16 +41,15 @@ def per_stage(totals: DataFrame) -> DataFrame:
     )
 
 
-def as_documents(totals: DataFrame) -> DataFrame:
-    """Turn rows of request counts and stage sums into ``requests``, ``totals`` and ``averages``, for JSON."""
-    return totals.where("requests > 0").select(
-        "requests",
-        F.struct(*STAGES).alias("totals"),
-        F.struct(*((F.col(stage) / F.col("requests")).alias(stage) for stage in STAGES)).alias("averages"),
-    )
+def as_document() -> Column:
+    """A row's positive request count and its stage sums as ``requests``, ``totals`` and ``averages``, for JSON."""
+    averages = F.struct(*((F.col(stage) / F.col("requests")).alias(stage) for stage in STAGES))
+    return F.struct("requests", F.struct(*STAGES).alias("totals"), averages.alias("averages"))
 
 
-def timing_snapshots(timings: DataFrame, interval: int = SNAPSHOT_INTERVAL, before: Row | None = None) -> DataFrame:
+def timing_snapshots(
+    timings: DataFrame, interval: int = SNAPSHOT_INTERVAL, before: Mapping[str, float] | None = None
+) -> DataFrame:
     """:func:`stage_totals` after every ``interval`` finished requests and after the last one.
 
     Rows are summed per interval and slice before the running totals are taken, so those see about one

@@ -95,6 +95,30 @@ REQUEST_FACTS = _columns(
     request_time=TimestampNTZType(),
 )
 
+# The request log of a changing store, and the changes without their contents.
+LIVE_REQUEST_LOGS = StructType(
+    [
+        *REQUEST_LOGS,
+        *(RAW_REQUESTS[name] for name in ("http_method", "received_at")),
+        *(SITE_CHANGES[name] for name in ("changed_at", "change_id")),
+    ]
+)
+
+STORE_HISTORY = _columns(
+    change_id=LongType(),
+    requested_file=StringType(),
+    changed_at=TimestampNTZType(),
+    is_upload=BooleanType(),
+)
+
+ADDRESS_SIGHTINGS = _columns(
+    id=LongType(),
+    client_ip=StringType(),
+    request_time=TimestampNTZType(),
+    country=StringType(),
+    merge_no=LongType(),
+)
+
 INPUT_TABLES = {
     "site_objects": SITE_OBJECTS,
     "site_changes": SITE_CHANGES,

@@ -7,13 +7,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.sources import ownership
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_to_release: ContextVar[list[tuple[SparkSession, str, str]] | None] = ContextVar("to_release", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
@@ -31,7 +38,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path below the shared folder."""
-    return f"{shared_folder(spark)}/clickloom/{purpose}-{uuid.uuid4().hex}"
+    parent, name = f"{shared_folder(spark)}/clickloom", f"{purpose}-{uuid.uuid4().hex}"
+    if (made := _to_release.get()) is not None:
+        ownership.claim(spark, parent, name)
+        made.append((spark, parent, name))
+    return f"{parent}/{name}"
+
+
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Delete the scratch folders that a block makes when it ends. The block must store its results elsewhere."""
+    token = _to_release.set([])
+    try:
+        yield
+    finally:
+        made = _to_release.get()
+        _to_release.reset(token)
+        for folder in made:
+            ownership.remove_own(*folder)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -59,3 +83,12 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     folder = new_folder(spark, purpose)
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """:func:`materialize` what a function returns, and delete the scratch folders that it made on the way."""
+    folder = new_folder(spark, purpose)
+    with short_lived():
+        frame = compute()
+        frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)

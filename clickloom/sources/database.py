@@ -88,7 +88,7 @@ class DatabaseTable:
         return self
 
     def read(self) -> DataFrame:
-        """All rows with the declared types, fetched in parallel by key range if the key is a number."""
+        """All rows with the declared types, fetched in parallel by ranges of the primary key."""
         fetched = self._fetch([_to_fetch(column) for column in self.schema])
         return fetched.select(*(F.col(column.name).cast(column.dataType).alias(column.name) for column in self.schema))
 
@@ -116,8 +116,13 @@ class DatabaseTable:
                 _log.warning("Writing to %s failed; trying again with the rows still missing.", self.name)
 
     def _fetch(self, expressions: list[str]) -> DataFrame:
+        if self._has_text_key() and self._has_key_digest():
+            # Digests are spread evenly, so equal ranges of their first digits hold about equally many rows.
+            digits = (f"'{2**32 * part // self.connections:08x}'" for part in range(1, self.connections))
+            expressions, ranges = [*expressions, _KEY_DIGEST], key_ranges(_KEY_DIGEST, list(digits))
+        else:
+            ranges = key_ranges(self.key, self._key_cuts())
         source = f"(SELECT {', '.join(expressions)} FROM {self.name}) AS fetched"
-        ranges = None if self._has_text_key() else key_ranges(self.key, self._key_cuts())
         properties = {**self.properties, "fetchsize": "10000"}
         return self.spark.read.jdbc(self.url, source, predicates=ranges, properties=properties)
 
@@ -128,24 +133,38 @@ class DatabaseTable:
     def _has_text_key(self) -> bool:
         return self.schema[self.key].dataType == StringType()
 
-    def _key_cuts(self) -> list[int]:
-        """Keys that cut the table into one range per connection, with equally many rows however sparse the keys are.
+    def _has_key_digest(self) -> bool:
+        """Whether the table has the digest column. One that was created elsewhere indexes its text key itself."""
+        with self._connect() as connection, closing(connection.createStatement()) as statement:
+            columns = statement.executeQuery(f"SELECT * FROM {self.name} WHERE 1 = 0").getMetaData()
+            names = [columns.getColumnName(place + 1).lower() for place in range(columns.getColumnCount())]
+        return _KEY_DIGEST in names
+
+    def _literal(self, key: str) -> str:
+        """A key in SQL. What a backslash means to MySQL depends on its settings, so its texts are given in hex."""
+        if not self._has_text_key():
+            return str(int(key))
+        return f"_utf8mb4 X'{key.encode().hex()}'" if self._dialect == "mysql" else "'" + key.replace("'", "''") + "'"
+
+    def _key_cuts(self) -> list[str]:
+        """Keys, in SQL, that cut the table into one range per connection with equally many rows, however sparse.
 
         Each query goes on in the key's index where the one before stopped, so together they pass over it once.
         """
         with self._connect() as connection:
 
-            def ask(query: str) -> list[int]:
+            def ask(query: str) -> list[str]:
                 with closing(connection.createStatement()) as statement:
                     result = statement.executeQuery(query)
-                    return [result.getLong(1)] if result.next() else []
+                    return [result.getString(1)] if result.next() else []
 
-            (row_count,), cuts = ask(f"SELECT COUNT(*) FROM {self.name}"), []
+            row_count, cuts = int(*ask(f"SELECT COUNT({self.key}) FROM {self.name}")), []
             step = max(1, -(-row_count // self.connections))
             skip = f"LIMIT {step}, 1" if self._dialect == "mysql" else f"OFFSET {step} ROWS FETCH NEXT 1 ROWS ONLY"
             for _ in range(step, row_count, step):
-                onward = f"WHERE {self.key} >= {cuts[-1]}" if cuts else ""
-                cuts += ask(f"SELECT {self.key} FROM {self.name} {onward} ORDER BY {self.key} {skip}")
+                onward = f"WHERE {self.key} >= {cuts[-1]}" if cuts else f"WHERE {self.key} IS NOT NULL"
+                found = ask(f"SELECT {self.key} FROM {self.name} {onward} ORDER BY {self.key} {skip}")
+                cuts += map(self._literal, found)
             return cuts
 
     @contextmanager
@@ -158,12 +177,12 @@ class DatabaseTable:
             yield connection
 
 
-def key_ranges(key: str, cuts: Sequence[int]) -> list[str]:
+def key_ranges(key: str, cuts: Sequence[str]) -> list[str]:
     """SQL conditions of which every key meets exactly one: below the first cut, between two, or from the last on."""
     if not cuts:
         return ["1 = 1"]
     between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
-    return [f"{key} < {cuts[0]}", *between, f"{key} >= {cuts[-1]}"]
+    return [f"({key} < {cuts[0]} OR {key} IS NULL)", *between, f"{key} >= {cuts[-1]}"]
 
 
 def _is_time(column: StructField) -> bool:

@@ -1,36 +1,50 @@
-"""Append-only tables with a primary key, kept as plain files."""
+"""Tables with a primary key, kept as plain files that are added and replaced but never changed."""
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
+from itertools import batched
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from clickloom.operators.joins import narrow_to
-from clickloom.scratch import checkpoint, materialize
-from clickloom.sources import files
+from clickloom.scratch import checkpoint
+from clickloom.sources import files, ownership
+from clickloom.sources.swaps import Swaps
 
 LOAD = "load"
+STORED_IN = "stored_in"
 
+# Rewritten files are about this large, and one of less than half counts as small.
+FILE_BYTES = 128 * 2**20
+
+Change = Callable[[DataFrame], DataFrame]
+
+_DECLARATION = "_columns"
 _PARTS_PER_MERGE = 8
+_FILES_PER_SWAP = 20_000
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A folder of rows that are unique in ``key`` and never change. It takes one writer at a time.
+    """A folder of rows that are unique in ``key``. It takes one writer at a time.
 
     Every write goes to a ``load=<name>`` subfolder of its own. The uncommitted files of a killed
     run therefore stay invisible for good, whereas in a shared folder the next append would commit
-    them along with its own. Any Spark reader can open the table as a partitioned folder.
+    them along with its own. Any Spark reader can open the table as a partitioned folder, except during a
+    :meth:`rewrite` and while :meth:`clear_out` still lists replaced files; :meth:`read` is right at all times.
 
     ``date_partition`` names a date column, not part of ``schema``, by which each load is divided. Copies
-    of a row must agree in it.
+    of a row must agree in it. Rewritten files are ordered by the SQL expressions ``sorted_by``, or else by the key.
     """
 
     spark: SparkSession
@@ -39,10 +53,11 @@ class KeyedTable:
     key: tuple[str, ...]
     date_partition: str | None = None
     file_format: str = "parquet"
+    sorted_by: tuple[str, ...] = ()
 
     def create(self) -> KeyedTable:
         """Create the table if it is absent; refuse a folder that was declared with other columns."""
-        declaration, columns = f"{self.path}/_columns", self.schema.simpleString()
+        declaration, columns = f"{self.path}/{_DECLARATION}", self.schema.simpleString()
         if not files.exists(self.spark, declaration):
             files.create_text(self.spark, declaration, columns)
         elif (declared := files.read_text(self.spark, declaration)) != columns:
@@ -53,23 +68,20 @@ class KeyedTable:
         """All rows, with the declared columns."""
         return self.read_with_loads().select(*self.schema.names)
 
-    def read_with_loads(self, only: str | None = None) -> DataFrame:
-        """All rows, or ``only`` those of one load, also with the partition date and the name of their ``load``."""
+    def read_with_loads(self, only: Collection[str] = ()) -> DataFrame:
+        """All rows, or ``only`` some loads', with their partition date, ``load`` and the file they're ``stored_in``."""
         fields = [*self.schema.fields, StructField(LOAD, StringType())]
         if self.date_partition:
             fields.append(StructField(self.date_partition, DateType()))
-        folder = f"{self.path}/{LOAD}={only}" if only else self.path
-        return self.spark.read.load(folder, format=self.file_format, schema=StructType(fields), basePath=self.path)
+        return self._open(only, self.file_format, StructType(fields))
 
     def append(self, rows: DataFrame) -> str | None:
         """Add rows whose keys are known to be unique and new. Returns the name of the load; no rows make none."""
         if _has_none(rows):
             return None
-        load = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        rows = rows.select(*self.schema.names, *self._partitions)
+        load, rows = _new_load_name(), rows.select(*self.schema.names, *self._partitions)
         # Without this, every task would write a file for every date. An outsized date is still split over tasks.
-        rows = rows.hint("rebalance", *self._partitions) if self._partitions else rows
-        rows.write.save(f"{self.path}/{LOAD}={load}", format=self.file_format, partitionBy=self._partitions)
+        self._write(rows.hint("rebalance", *self._partitions) if self._partitions else rows, load)
         return load
 
     def insert_missing(self, rows: DataFrame) -> str | None:
@@ -80,6 +92,61 @@ class KeyedTable:
         """Whether anything was ever written."""
         return any(name.startswith(f"{LOAD}=") for name in files.child_names(self.spark, self.path))
 
+    def file_sizes(self, only: Collection[str] = ()) -> dict[str, int]:
+        """The bytes of each file, or of ``only`` those of some loads, by the name that ``stored_in`` gives it."""
+        return dict(self._open(only, "binaryFile").select(STORED_IN, "length").collect())
+
+    def rewrite(self, names: Collection[str], change: Change | None = None, tier: int = 0) -> list[str]:
+        """Replace some files by as few as their size calls for, and return the new loads.
+
+        ``change`` may drop or alter rows, but must keep their keys. Up to 20,000 files are exchanged in one step,
+        which a stop leaves done or not done. ``tier`` says how often a stream has merged the rows.
+        """
+        loads = []
+        for some in batched(sorted(names, key=_date_folder), _FILES_PER_SWAP):
+            touched, load = set(map(_load_of, some)), f"{_new_load_name()}-tier{tier}"
+            sizes, rows = self.file_sizes(touched), self.read_with_loads(touched).where(F.col(STORED_IN).isin(*some))
+            rows = (change(rows) if change else rows).select(*self.schema.names, *self._partitions)
+            order = [*self._partitions, *map(F.expr, self.sorted_by), *self.key]
+            rows = rows.repartitionByRange(max(1, -(-sum(map(sizes.get, some)) // FILE_BYTES)), *order)
+            still_used = set(map(_load_of, sizes.keys() - some))
+            replaced = {name if _load_of(name) in still_used else name.partition("/")[0] for name in some}
+            with Swaps(self.spark, self.path).swap(f"{LOAD}={load}", sorted(replaced)):
+                self._write(rows.sortWithinPartitions(*order), load)
+                if change and _has_none(self.spark.read.load(self._folder(load), self.file_format, self.schema)):
+                    ownership.remove_own(self.spark, self.path, f"{LOAD}={load}")
+                else:
+                    loads.append(load)
+        return loads
+
+    def mergeable_files(self) -> set[str]:
+        """The small files that have another small one of the same date to be merged with."""
+        small = _small_among(self.file_sizes())
+        per_date = Counter(map(_date_folder, small))
+        return {name for name in small if per_date[_date_folder(name)] > 1}
+
+    def merge_small_files(self) -> None:
+        """Leave at most one small file per date. Merged rows compress better, so this can take several passes."""
+        while names := self.mergeable_files():
+            self.rewrite(names)
+
+    def clear_out(self) -> list[str]:
+        """Delete this process's own unused files, and return the paths of those that earlier runs have left.
+
+        They are replaced files and the remains of killed writes. No reader needs them, so anyone may delete them.
+        """
+        left = Swaps(self.spark, self.path).clear_out()
+        for name in files.child_names(self.spark, self.path):
+            is_killed = name.startswith(f"{LOAD}=") and files.exists(self.spark, f"{self.path}/{name}/_temporary")
+            if is_killed and not ownership.remove_own(self.spark, self.path, f"{name}/_temporary"):
+                left += [] if f"{self.path}/{name}" in left else [f"{self.path}/{name}/_temporary"]
+        return left
+
+    def overlaps(self, other: KeyedTable) -> bool:
+        """Whether the two tables have the same folder, or one lies inside the other."""
+        own, others = (urlsplit(f"{files.full_uri(self.spark, table.path)}/") for table in (self, other))
+        return own[:2] == others[:2] and (own.path.startswith(others.path) or others.path.startswith(own.path))
+
     @property
     def lookup_key(self) -> list[str]:
         """The columns by which a stored row is found."""
@@ -90,7 +157,7 @@ class KeyedTable:
         return [self.date_partition] if self.date_partition else []
 
     def register(self, name: str) -> None:
-        """Declare the table in the session's catalog if it is absent there, for use from SQL."""
+        """Declare the table in the session's catalog if it is absent there, for use from SQL as a plain folder."""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) USING {self.file_format} "
             "OPTIONS (recursiveFileLookup 'true', path :path)",
@@ -98,26 +165,40 @@ class KeyedTable:
         )
         self.spark.catalog.refreshTable(name)
 
+    def _folder(self, load: str) -> str:
+        return f"{self.path}/{LOAD}={load}"
+
+    def _open(self, loads: Collection[str], file_format: str, schema: StructType | None = None) -> DataFrame:
+        folders = list(map(self._folder, loads)) or [self.path]
+        reader = self.spark.read.option("basePath", self.path)
+        return current_rows(self.spark, self.path, lambda: reader.load(folders, file_format, schema))
+
+    def _write(self, rows: DataFrame, load: str) -> None:
+        folder = ownership.claim(self.spark, self.path, f"{LOAD}={load}")
+        rows.write.save(folder, format=self.file_format, partitionBy=self._partitions)
+
 
 class SoleWriter:
-    """Adds load after load to a table, as a stream does, and lists the table's folder only once.
+    """Adds load after load to a table, as a stream does, and keeps the table's folders few.
 
-    It remembers its own loads instead, and copies their keys and wanted ``columns`` together eight at a time. A
-    look-up therefore opens a number of tables that grows with the logarithm of the batches. Nobody else may write
-    to the table meanwhile, and after a failed write a new writer must take over.
+    Eight loads that this process wrote are merged into one, eight of those again, and so on; files that are large
+    already stay as they are. Folders therefore follow the size of the data and the logarithm of the batches, and
+    the table is listed only after a merge. Nobody else may write to it meanwhile, and after a failed write a new
+    writer must take over.
     """
 
     def __init__(self, table: KeyedTable, columns: Sequence[str] = ()) -> None:
         self._table = table
         self._columns = [*table.lookup_key, *columns]
         self._is_empty = not table.has_loads()
-        self._found = table.read_with_loads().select(*self._columns)
-        self._tiers: list[list[DataFrame]] = []
+        self._parts: list[DataFrame] = []
         self._row_count: int | None = None
+        self._passed_over: set[str] = set()
 
     def read(self) -> DataFrame:
-        """The key and the wanted columns of all rows."""
-        return reduce(DataFrame.union, (part for tier in self._tiers for part in tier), self._found)
+        """The key and the wanted columns of all rows. The next write can replace the files behind it."""
+        self._parts = self._parts or [self._table.read_with_loads().select(*self._columns)]
+        return reduce(DataFrame.union, self._parts)
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not stored. Stored keys that none can match, by date or key, are not shuffled."""
@@ -133,23 +214,85 @@ class SoleWriter:
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be unique and new."""
         if load := self._table.append(rows):
-            added, self._is_empty = self._table.read_with_loads(load).select(*self._columns), False
+            self._is_empty = False
+            if self._parts:
+                self._parts.append(self._table.read_with_loads([load]).select(*self._columns))
             if self._row_count is not None:
-                self._row_count += added.count()
-            self._remember(added)
+                self._row_count += self._table.read_with_loads([load]).count()
+            self._merge_full_tiers()
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add those of some unique rows whose key is not stored yet."""
         self.append(self.missing(rows))
 
-    def _remember(self, part: DataFrame) -> None:
-        for tier in self._tiers:
-            tier.append(part)
-            if len(tier) < _PARTS_PER_MERGE:
+    def rewrite(self, names: Collection[str], change: Change | None = None, tier: int = 0) -> None:
+        """:meth:`KeyedTable.rewrite`, such that later look-ups see the new files."""
+        if names:
+            self._table.rewrite(names, change, tier)
+            self._parts = []
+
+    def _merge_full_tiers(self) -> None:
+        table = self._table
+        while True:
+            tiers = defaultdict(list)
+            for name in ownership.own_names(table.path) - self._passed_over:
+                tiers[_tier_of(name)].append(name)
+            tier = min((tier for tier, names in tiers.items() if len(names) >= _PARTS_PER_MERGE), default=None)
+            if tier is None:
                 return
-            part = materialize(reduce(DataFrame.union, tier).sort(self._columns[0]), "merged-loads")
-            tier.clear()
-        self._tiers.append([part])
+            # A write that failed early has left its claim, but no folder.
+            if loads := [_load_of(name) for name in tiers[tier] if files.exists(table.spark, f"{table.path}/{name}")]:
+                self.rewrite(_small_among(table.file_sizes(loads)), tier=tier + 1)
+            self._passed_over |= ownership.own_names(table.path).intersection(tiers[tier])
+
+
+def is_keyed_table(spark: SparkSession, path: str) -> bool:
+    """Whether a path is the folder of a :class:`KeyedTable`."""
+    return files.is_folder(spark, path) and files.exists(spark, f"{path}/{_DECLARATION}")
+
+
+def declared_schema(spark: SparkSession, path: str) -> StructType:
+    """The columns that the table in a folder was created with."""
+    return StructType.fromDDL(files.read_text(spark, f"{path}/{_DECLARATION}"))
+
+
+def current_rows(spark: SparkSession, path: str, read: Callable[[], DataFrame]) -> DataFrame:
+    """What a plain ``read`` finds in a table's folder, with ``stored_in``, less the files that are no part of it."""
+    swaps = Swaps(spark, path)
+    skipped, rows = swaps.skipped(), read()
+    # A swap that moves on while the folder is listed could otherwise hide both its old files and its new ones.
+    while (latest := swaps.skipped()) != skipped:
+        skipped, rows = latest, read()
+    name = F.concat(F.lit(f"{LOAD}="), F.substring_index("_metadata.file_path", f"/{LOAD}=", -1))
+    if skipped:
+        rows = rows.where(~name.isin(skipped) & ~F.substring_index(name, "/", 1).isin(skipped))
+    return rows.withColumn(STORED_IN, name)
+
+
+def files_holding(rows: DataFrame) -> set[str]:
+    """The files that some of a table's rows are ``stored_in``."""
+    return {name for (name,) in rows.select(STORED_IN).distinct().collect()}
+
+
+def _new_load_name() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
+
+
+def _load_of(name: str) -> str:
+    return name.partition("/")[0].removeprefix(f"{LOAD}=")
+
+
+def _tier_of(name: str) -> int:
+    found = re.search("-tier([0-9]+)$", name)
+    return int(found[1]) if found else 0
+
+
+def _date_folder(name: str) -> str:
+    return "/".join(name.split("/")[1:-1])
+
+
+def _small_among(sizes: dict[str, int]) -> list[str]:
+    return [name for name, size in sizes.items() if 2 * size < FILE_BYTES]
 
 
 def _not_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -162,7 +305,7 @@ def _not_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     if lowest is None:
         return rows
     inside = leading.between(lowest, highest)
-    return rows.where(~inside).unionByName(rows.where(inside).join(keys, keys.columns, "left_anti"))
+    return rows.where(~inside).unionByName(checkpoint(rows.where(inside).join(keys, keys.columns, "left_anti")))
 
 
 def _has_none(rows: DataFrame) -> bool:

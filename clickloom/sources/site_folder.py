@@ -3,24 +3,29 @@
 Spark's file sources hide empty files and names that start with ``.`` or ``_``, and they gather the whole listing in
 one process. So tasks list, read and write the files themselves, through PyArrow. A location is a path that every
 executor can reach, or a URI of HDFS, S3, Google Cloud Storage or Azure.
+
+A folder's names come as one sequence, so one task passes them on, and all work per file is spread over many. On a
+mounted file system that task holds one page of names at a time. PyArrow gives a remote folder's names all at once.
 """
 
 from __future__ import annotations
 
-import re
+import os
 from collections.abc import Iterator
 from functools import reduce
 from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.scratch import materialize
-from clickloom.session import local_frame
+from clickloom.session import local_frame, send_with_tasks
 from clickloom.sources import files
 
+send_with_tasks(__name__)
+
 _NAMES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 8 * 2**20
 _BYTES_PER_TASK = 64 * 2**20
@@ -30,18 +35,20 @@ _OPEN_COST_BYTES = 64 * 2**10
 
 def list_object_tree(spark: SparkSession, root: str) -> DataFrame:
     """Like :func:`read_object_tree` without the contents, which is all that classifying requests needs."""
-    return _list_files(spark, root, recursive=True).select("object_name", F.lit(False).alias("read_error"))
+    return _list_files(spark, root, recursive=True).drop("size")
 
 
 def read_object_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root`` as a site object, named by its path below the root."""
+    """Every file below ``root`` as a site object, named by its path below the root.
+
+    A file that cannot be read has ``read_error`` and no bytes. Devices, pipes and broken links are no objects.
+    """
     return _with_contents(_list_files(spark, root, recursive=True), root)
 
 
 def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.html`` files directly in a folder as site objects; subfolders are not entered."""
-    listing = _list_files(spark, folder, recursive=False)
-    return _with_contents(listing.where(F.col("object_name").endswith(".html")), folder)
+    return _with_contents(_list_files(spark, folder, recursive=False, suffix=".html"), folder)
 
 
 def write_object_files(objects: DataFrame, location: str) -> int:
@@ -66,32 +73,67 @@ def write_object_files(objects: DataFrame, location: str) -> int:
 
 
 def _open(spark: SparkSession, location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", files.full_uri(spark, location)))
+    return FileSystem.from_uri(files.full_uri(spark, location))
+
+
+def _children(file_system: FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
+    """The name of each entry of a folder, and whether it is a folder itself."""
+    if not isinstance(file_system, LocalFileSystem):
+        listed = file_system.get_file_info(FileSelector(folder))
+        yield from ((entry.base_name, entry.type == FileType.Directory) for entry in listed)
+        return
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            yield entry.name, os.path.isdir(entry) if entry.is_symlink() else entry.is_dir()
 
 
-def _list_files(spark: SparkSession, root: str, recursive: bool) -> DataFrame:
-    """The stored ``object_name`` and ``size`` of each file. The folders of one depth are listed side by side."""
+def _list_files(spark: SparkSession, root: str, recursive: bool, suffix: str = "") -> DataFrame:
+    """The stored ``object_name``, ``size`` and ``read_error`` of each file. A depth's folders are listed together."""
     if not files.exists(spark, root):
         raise FileNotFoundError(f"No such folder: {root}")
     file_system, path = _open(spark, root)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for prefix in (prefix for batch in batches for prefix in batch[0].to_pylist()):
-            for entries in batched(file_system.get_file_info(FileSelector(f"{path}/{prefix}")), _NAMES_PER_BATCH):
-                names = [prefix + entry.base_name for entry in entries]
-                sizes = pa.array([entry.size for entry in entries], pa.int64())
-                is_folder = [entry.type == FileType.Directory for entry in entries]
-                yield pa.record_batch({"object_name": names, "size": sizes, "is_folder": is_folder})
+            for page in batched(_children(file_system, f"{path}/{prefix}"), _NAMES_PER_BATCH):
+                names, is_folder = zip(*page)
+                yield pa.record_batch({"object_name": [prefix + name for name in names], "is_folder": is_folder})
+
+    def inspect_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if found := [facts for name in batch[0].to_pylist() if (facts := _inspect(file_system, path, name))]:
+                yield pa.RecordBatch.from_pylist(found)
 
     folders, folder_count, levels = local_frame(spark, [("",)], "prefix string"), 1, []
     while folder_count:
         spread = folders.repartition(min(folder_count, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-        entries = spread.mapInArrow(list_folders, "object_name string, size long, is_folder boolean")
-        levels.append(materialize(entries, "listing"))
+        levels.append(materialize(spread.mapInArrow(list_folders, "object_name string, is_folder boolean"), "names"))
         folders = levels[-1].where("is_folder").select(F.concat("object_name", F.lit("/")).alias("prefix"))
         folder_count = folders.count() if recursive else 0
-    # Only regular files have a size; folders, devices and broken links have none.
-    return reduce(DataFrame.union, levels).where("size IS NOT NULL").drop("is_folder")
+    names = reduce(DataFrame.union, levels).where(~F.col("is_folder") & F.col("object_name").endswith(suffix))
+    spread = names.repartition(1 + names.count() // _NAMES_PER_BATCH, "object_name")
+    return materialize(spread.mapInArrow(inspect_files, "object_name string, size long, read_error boolean"), "listing")
+
+
+def _inspect(file_system: FileSystem, root: str, name: str) -> dict[str, object] | None:
+    """A regular file's row of the listing, found by reading its first byte; None for anything else."""
+    try:
+        entry = file_system.get_file_info(f"{root}/{name}")
+        if entry.type != FileType.File:
+            return None
+        with file_system.open_input_file(entry.path) as file:
+            file.read(1)
+    except OSError:
+        return {"object_name": name, "size": 0, "read_error": True}
+    return {"object_name": name, "size": entry.size, "read_error": False}
+
+
+def _read(file_system: FileSystem, path: str) -> bytes | None:
+    try:
+        with file_system.open_input_file(path) as file:
+            return file.read()
+    except OSError:
+        return None
 
 
 def _with_contents(listing: DataFrame, root: str) -> DataFrame:
@@ -99,10 +141,11 @@ def _with_contents(listing: DataFrame, root: str) -> DataFrame:
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         objects, size = [], 0
-        for name in (name for batch in batches for name in batch["object_name"].to_pylist()):
-            with file_system.open_input_file(f"{path}/{name}") as file:
-                objects.append({"object_name": name, "content_bytes": file.read(), "read_error": False})
-                size += file.size()
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            name = row["object_name"]
+            content = None if row["read_error"] else _read(file_system, f"{path}/{name}")
+            objects.append({"object_name": name, "content_bytes": content or b"", "read_error": content is None})
+            size += len(content or b"") + len(name)
             if size >= _BYTES_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(objects)
                 objects, size = [], 0

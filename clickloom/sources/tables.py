@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clickloom import schemas
+from clickloom.sources.keyed import STORED_IN, current_rows, is_keyed_table
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,10 +19,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_files(spark, table_path(data_dir, name), schemas.INPUT_TABLES[name])
 
 
-def read_files(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
-    """The declared columns of a file, a glob, or a plain or partitioned folder. A malformed row is an error."""
-    rows = spark.read.load(path, format=file_format, schema=schema, mode="FAILFAST")
-    return rows if rows.columns == schema.names else rows.select(*schema.names)
+def read_files(spark: SparkSession, path: str, schema: StructType | None, file_format: str = "parquet") -> DataFrame:
+    """The declared columns, or else all, of a file, a glob, a folder or a keyed table. A malformed row is an error."""
+
+    def read() -> DataFrame:
+        return spark.read.load(path, format=file_format, schema=schema, mode="FAILFAST")
+
+    rows = current_rows(spark, path, read).drop(STORED_IN) if is_keyed_table(spark, path) else read()
+    return rows if schema is None or rows.columns == schema.names else rows.select(*schema.names)
 
 
 def watch_files(
@@ -30,10 +35,16 @@ def watch_files(
     schema: StructType,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
+    may_vanish: bool = False,
 ) -> DataFrame:
-    """The rows of the files below a folder as a stream, which goes on as more files appear."""
+    """The rows of the files below a folder as a stream, which goes on as more files appear.
+
+    A file that is gone when its batch comes is an error, unless files ``may_vanish``.
+    """
     # By default Spark would skip a new file whose modification time is over a week older than the others'.
     reader = spark.readStream.options(recursiveFileLookup=True, mode="FAILFAST", maxFileAge="36500d")
+    if may_vanish:
+        reader = reader.option("ignoreMissingFiles", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(folder, format=file_format, schema=schema)

@@ -3,6 +3,10 @@
 A result lives in numbered subfolders, ``v000001``, ``v000002`` and so on. A version counts once
 its ``_committed`` file exists, and the highest such version is the current one. Readers never see
 half a result, and a failed run leaves the earlier one in place. There is one writer at a time.
+
+The file ``_current`` points at the last committed version, so finding it takes no listing. It is only a hint: a stale
+one is followed forward, and an unusable one is ignored. A writer deletes the versions that it wrote itself once three
+newer ones exist, which gives readers two commits of time. Versions of earlier runs stay.
 """
 
 from __future__ import annotations
@@ -10,31 +14,61 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clickloom.sources import files
+from clickloom.sources import files, ownership
+
+KEPT_VERSIONS = 3
 
 _COMMITTED = "_committed"
+_POINTER = "_current"
 _PART = "part"
 
 
-def _versions(spark: SparkSession, root: str) -> list[str]:
-    names = [name for name in files.child_names(spark, root) if re.fullmatch(r"v[0-9]+", name)]
-    return sorted(names, key=lambda name: int(name[1:]), reverse=True)
+def _name(number: int) -> str:
+    return f"v{number:06d}"
+
+
+def _numbers(names: Collection[str]) -> list[int]:
+    """The version numbers among some names, highest first."""
+    return sorted((int(name[1:]) for name in names if re.fullmatch(r"v[0-9]+", name)), reverse=True)
+
+
+def _newest_numbers(spark: SparkSession, root: str) -> list[int]:
+    """The numbers of the folders from the current version on, committed or not, and perhaps more; highest first."""
+    pointer, numbers = f"{root}/{_POINTER}", []
+    with suppress(Py4JJavaError):
+        numbers = _numbers(files.read_text(spark, pointer).split("\n")[:-1]) if files.exists(spark, pointer) else []
+    if not numbers or not files.exists(spark, f"{root}/{_name(numbers[0])}/{_COMMITTED}"):
+        return _numbers(files.child_names(spark, root))
+    while files.exists(spark, f"{root}/{_name(numbers[0] + 1)}"):
+        numbers.insert(0, numbers[0] + 1)
+    return numbers
+
+
+def _claim_version(spark: SparkSession, root: str) -> str:
+    version = _name(max(_newest_numbers(spark, root), default=0) + 1)
+    ownership.claim(spark, root, version)
+    return version
 
 
-def _next_version(spark: SparkSession, root: str) -> str:
-    taken = _versions(spark, root)
-    return f"v{int(taken[0][1:]) + 1 if taken else 1:06d}"
+def _commit(spark: SparkSession, root: str, version: str, state: dict, in_use: Collection[str] = ()) -> None:
+    """Make a version the current one, and delete this process's older ones, but for those still ``in_use``."""
+    files.create_text(spark, f"{root}/{version}/{_COMMITTED}", json.dumps(state))
+    files.write_hint(spark, f"{root}/{_POINTER}", f"{version}\n")
+    for name in map(_name, _numbers(ownership.own_names(root))[KEPT_VERSIONS:]):
+        if name not in in_use:
+            ownership.remove_own(spark, root, name)
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The folder of the result's current version, or None if none was committed."""
-    folders = (f"{root}/{version}" for version in _versions(spark, root))
+    folders = (f"{root}/{_name(number)}" for number in _newest_numbers(spark, root))
     return next((folder for folder in folders if files.exists(spark, f"{folder}/{_COMMITTED}")), None)
 
 
@@ -49,9 +83,9 @@ def require_version(spark: SparkSession, root: str) -> str:
 @contextmanager
 def new_version(spark: SparkSession, root: str) -> Iterator[str]:
     """Yield a folder to write into; it becomes the current version if the block succeeds."""
-    folder = f"{root}/{_next_version(spark, root)}"
-    yield folder
-    files.create_text(spark, f"{folder}/{_COMMITTED}", "{}")
+    version = _claim_version(spark, root)
+    yield f"{root}/{version}"
+    _commit(spark, root, version, {}, [version])
 
 
 def write_snapshot(rows: DataFrame, root: str) -> DataFrame:
@@ -123,7 +157,7 @@ class PartitionedTable:
 
     def replace(self, partitions: Collection[str], rows: DataFrame, delivery: Delivery) -> None:
         """Drop some partitions and store the rows in their place; rows may open new partitions."""
-        state, version = self._state(), _next_version(self._spark, self._root)
+        state, version = self._state(), _claim_version(self._spark, self._root)
         folder = f"{self._root}/{version}"
         # Rebalancing gathers each partition into few files, yet splits an outsized one over tasks.
         rows.select(*self._schema.names, self._partition).hint("rebalance", _PART).write.parquet(
@@ -134,8 +168,15 @@ class PartitionedTable:
         kept = {value: holder for value, holder in state["partitions"].items() if value not in partitions}
         if strays := sorted(written.keys() & kept.keys()):
             raise ValueError(f"The rows fall into stored partitions that are not being replaced: {strays}")
-        state = {"partitions": kept | written, "deliveries": state["deliveries"] | {delivery.source: delivery.number}}
-        files.create_text(self._spark, f"{folder}/{_COMMITTED}", json.dumps(state))
+        dropped = [f"{holder}/{_PART}={value}" for value, holder in state["partitions"].items() if value in partitions]
+        # Replaced partitions outlast as many commits as replaced versions do.
+        expired, *superseded = [*state.get("superseded", [[]] * (KEPT_VERSIONS - 1)), dropped]
+        deliveries = state["deliveries"] | {delivery.source: delivery.number}
+        state = {"partitions": kept | written, "deliveries": deliveries, "superseded": superseded}
+        in_use = {version, *kept.values(), *(path.partition("/")[0] for paths in superseded for path in paths)}
+        _commit(self._spark, self._root, version, state, in_use)
+        for path in expired:
+            ownership.remove_own(self._spark, self._root, path)
 
     def upsert(self, rows: DataFrame, key: list[str], delivery: Delivery) -> None:
         """Store the rows in place of those with the same non-null key, unless already delivered."""
@@ -144,8 +185,8 @@ class PartitionedTable:
             self.replace(touched, rows.unionByName(self.read(touched).join(rows, key, "left_anti")), delivery)
 
     def unused_versions(self) -> list[str]:
-        """Older folders that hold no current partition, for a retention policy to clear."""
+        """Older folders that hold no current partition, for a retention policy to clear those of earlier runs."""
         in_use = {f"{self._root}/{version}" for version in self._state()["partitions"].values()}
-        folders = [f"{self._root}/{version}" for version in _versions(self._spark, self._root)]
+        folders = [f"{self._root}/{_name(number)}" for number in _numbers(files.child_names(self._spark, self._root))]
         current = current_version(self._spark, self._root)
         return [folder for folder in folders[folders.index(current) + 1 :] if folder not in in_use] if current else []

@@ -4,5 +4,7 @@ Each service keeps its outputs and its progress below one folder. Started again
 goes on where it stopped without losing or doubling a row.
 
 No service sets a watermark: rows and repeated deliveries may be late by any margin and still count
-exactly once. State therefore grows with the keys seen, and is kept in RocksDB and not on the heap.
+exactly once. The ids seen are kept as compressed bitmaps, in RocksDB and not on the heap.
+
+A service tidies up as it runs: it merges the small files that it wrote, and deletes its outdated results.
 """

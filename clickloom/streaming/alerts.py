@@ -13,7 +13,7 @@ from clickloom.functions.http import RESTRICTED_COUNTRIES
 from clickloom.operators.alerts import decode_alerts, encode_alerts, format_alerts
 from clickloom.operators.requests import enrich_requests
 from clickloom.sources.queues import Queue
-from clickloom.streaming.runner import first_copies
+from clickloom.streaming.repeats import first_copies
 from clickloom.streaming.service import Service
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}

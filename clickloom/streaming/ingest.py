@@ -12,7 +12,8 @@ from clickloom.jobs.ingest import RequestOutputs, handled_requests
 from clickloom.jobs.warehouse import Warehouse
 from clickloom.operators.joins import narrow_to
 from clickloom.operators.requests import enrich_requests
-from clickloom.streaming.runner import each_batch, exactly_once, first_copies
+from clickloom.streaming.repeats import first_copies
+from clickloom.streaming.runner import each_batch, exactly_once
 from clickloom.streaming.service import Service
 
 
@@ -20,6 +21,7 @@ class RequestIngest(Service):
     """Classifies arriving requests against a store and feeds the four ``outputs`` exactly once.
 
     ``objects`` is a fixed table, or a function that lists the store anew for every batch, so that uploads are seen.
+    Where the changes to the store are known, :class:`~clickloom.streaming.live_store.LiveStoreIngest` is exact.
     """
 
     def __init__(
@@ -37,7 +39,7 @@ class RequestIngest(Service):
 
     def writers(self, raw_requests: DataFrame) -> dict[str, DataStreamWriter]:
         requests = first_copies(enrich_requests(raw_requests, self._restricted), "id")
-        return {"ingest": each_batch(requests, exactly_once(self.outputs), prepare=self._classify)}
+        return {"ingest": each_batch(requests, exactly_once(self.outputs.writer()), prepare=self._classify)}
 
     def _classify(self, batch: DataFrame) -> DataFrame:
         is_fixed = isinstance(self._objects, DataFrame)

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from clickloom.functions.times import time_slot
@@ -15,10 +15,10 @@ from clickloom.operators.alerts import alerts_per_window, with_string_fields
 from clickloom.operators.joins import key_set, pruned_to
 from clickloom.operators.requests import enrich_requests
 from clickloom.scratch import checkpoint
-from clickloom.session import scoped_settings
 from clickloom.sources.keyed import KeyedTable, SoleWriter
 from clickloom.sources.versioned import Delivery, PartitionedTable, current_version, read_snapshot, write_snapshot
-from clickloom.streaming.runner import Trigger, each_batch, exactly_once, first_copies
+from clickloom.streaming.repeats import first_copies
+from clickloom.streaming.runner import each_batch
 from clickloom.streaming.service import Service
 
 
@@ -69,10 +69,6 @@ class LiveAudience(Service):
 
     REPORTS = ("country", "gender", "age_group", "income_group")
 
-    def start(self, *streams: DataFrame, trigger: Trigger) -> list[StreamingQuery]:
-        with scoped_settings(self.spark, reports.COLLATED_HASHES):
-            return super().start(*streams, trigger=trigger)
-
     def writers(self, raw_requests: DataFrame) -> dict[str, DataStreamWriter]:
         requests = first_copies(enrich_requests(raw_requests).select("id", *self.REPORTS), "id")
         return {"count": each_batch(reports.count_groups(requests, self.REPORTS), self._refresh, "update")}
@@ -104,52 +100,27 @@ class RunningTimings(Service):
         return summary.select("stage", "requests", "total_seconds", "average_seconds")
 
 
-class TimingSnapshots(Service):
-    """The request count and the total seconds per stage after every so many requests, and after the latest one.
-
-    Requests count batch by batch, and within a batch in the order in which they finished.
-    """
-
-    _SNAPSHOTS_PER_PARTITION = 100_000
-
-    def __init__(self, spark: SparkSession, root: str, interval: int = timings.SNAPSHOT_INTERVAL) -> None:
-        super().__init__(spark, root)
-        self._interval = max(interval, 1)
-        columns = ", ".join(["requests long, last_request_id long", *(f"{stage} double" for stage in timings.STAGES)])
-        partition = F.expr(f"requests div {self._interval * self._SNAPSHOTS_PER_PARTITION}")
-        self._table = PartitionedTable(spark, f"{root}/snapshots", columns, partition)
-
-    def writers(self, request_timings: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"snapshot": each_batch(request_timings, self._extend)}
-
-    def _extend(self, batch: DataFrame, number: int) -> None:
-        if self._table.includes(_batch(number)) or batch.isEmpty():
-            return
-        last_partition = sorted(self._table.partitions(), key=int)[-1:]
-        stored = self._table.read(last_partition)
-        added = timings.timing_snapshots(batch, self._interval, stored.orderBy(F.desc("requests")).first())
-        lasting = stored.where(F.col("requests") % self._interval == 0)
-        self._table.replace(last_partition, lasting.unionByName(added), _batch(number))
-
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-
 class LiveVisits(Service):
     """Each address's visits by capture time. A late request can extend a visit or join two.
 
-    Visits are stored in pieces, by the period in which each piece starts, and reading joins the pieces. A batch
-    therefore rewrites only the periods of its own requests, however late they are, and merges only its own
-    addresses. Choose a shorter ``period_seconds`` for a busier site. Spark's session windows are not used: they
-    need a watermark, and sort all requests of an address in one task.
+    Visits are stored in pieces, by the period in which each piece starts and a bucket of addresses, and reading
+    joins the pieces. A batch therefore rewrites only the periods and buckets of its own requests, however late they
+    are, and merges only its own addresses. Choose a shorter ``period_seconds`` and more ``buckets`` for a busier
+    site. Spark's session windows are not used: they need a watermark, and sort all requests of an address in one task.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, gap_seconds: int = visits.VISIT_GAP_SECONDS, period_seconds: int = 86_400
+        self,
+        spark: SparkSession,
+        root: str,
+        gap_seconds: int = visits.VISIT_GAP_SECONDS,
+        period_seconds: int = 86_400,
+        buckets: int = 4,
     ) -> None:
         super().__init__(spark, root)
         columns = "client_ip string, started_at timestamp_ntz, ended_at timestamp_ntz, requests long"
-        self._table = PartitionedTable(spark, f"{root}/visits", columns, time_slot(F.col("started_at"), period_seconds))
+        partition = time_slot(F.col("started_at"), period_seconds) * buckets + F.pmod(F.xxhash64("client_ip"), buckets)
+        self._table = PartitionedTable(spark, f"{root}/visits", columns, partition)
         self._gap = gap_seconds
 
     def writers(self, raw_requests: DataFrame) -> dict[str, DataStreamWriter]:
@@ -189,16 +160,15 @@ class SlowRequests(Service):
     def writers(self, request_timings: DataFrame, logs: DataFrame) -> dict[str, DataStreamWriter]:
         timed, logged = (StructType.fromDDL(columns).names for columns in (self._TIMED, self._LOGGED))
         slow, seen = SoleWriter(self._slow, timed), SoleWriter(self._seen, logged)
-        write_slow, write_seen = exactly_once(slow), exactly_once(seen)
 
-        def match(batch: DataFrame, number: int) -> None:
+        def match(batch: DataFrame, _: int) -> None:
             new_slow = batch.where("slowest_stage IS NOT NULL").select("request_id", *timed)
             new_logs = batch.where("slowest_stage IS NULL").select("request_id", *logged)
-            write_seen(new_logs, number)
+            seen.insert_missing(new_logs)
             looked_up = new_slow.join(pruned_to(seen.read(), new_slow, "request_id"), "request_id", "left")
             waiting = pruned_to(slow.read().where("NOT is_logged").drop("is_logged"), new_logs, "request_id")
             rows = looked_up.unionByName(new_logs.join(waiting, "request_id"))
-            write_slow(checkpoint(rows.withColumn("is_logged", F.col("status_code").isNotNull())), number)
+            slow.insert_missing(checkpoint(rows.withColumn("is_logged", F.col("status_code").isNotNull())))
 
         log_rows = logs.select(F.col("id").alias("request_id"), *logged)
         both = timings.slow_timings(request_timings).unionByName(log_rows, allowMissingColumns=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from clickloom.operators.ordering import ascending_loads
 from clickloom.scratch import new_folder
@@ -15,7 +15,7 @@ from clickloom.sources.tables import watch_files
 _FEWEST_ROWS_PER_FILE = 30_000
 
 
-def replay(catch_up: Callable[..., object], *tables: tuple[DataFrame, str], loads: int = 3) -> None:
+def replay(catch_up: Callable[..., object], *tables: tuple[DataFrame, Column | str], loads: int = 3) -> None:
     """Feed whole tables to a service as streams, in several loads.
 
     Each table comes with the numeric column that orders its arrival. After every load, ``catch_up`` is

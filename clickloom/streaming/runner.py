@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from types import MappingProxyType
 from typing import Protocol
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickloom.scratch import checkpoint
+from clickloom.scratch import checkpoint, short_lived
 from clickloom.session import scoped_settings, unset_among
 from clickloom.sources import files
 
@@ -59,20 +57,6 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
-def first_copies(stream: DataFrame, key: str) -> DataFrame:
-    """Let through one row per value of an integer key, however late its copies come.
-
-    A stream's own deduplication does no work before its shuffle, so a flood of copies would all reach one
-    task. They are therefore thinned out within each Arrow batch first. Select only needed columns beforehand.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
-
-
 def each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], object],
@@ -82,7 +66,8 @@ def each_batch(
     """A writer that calls ``handle`` with each prepared batch and its number. After a stop, one can come twice.
 
     The batch is computed exactly once, however often the two functions read it. Spark turns adaptive execution
-    off in stateful streams; both get it back, to split hot keys in their joins.
+    off in stateful streams; both get it back, to split hot keys in their joins. Their scratch folders are
+    deleted when the batch is done.
     """
 
     def compute(batch: DataFrame) -> DataFrame:
@@ -94,7 +79,7 @@ def each_batch(
             batch.unpersist()
 
     def run(batch: DataFrame, number: int) -> None:
-        with scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), short_lived():
             handle(compute(batch), number)
 
     return stream.writeStream.outputMode(mode).foreachBatch(run)

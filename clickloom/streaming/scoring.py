@@ -20,9 +20,10 @@ from clickloom.operators.models.lookup import lookup_from_counts, predict_countr
 from clickloom.operators.models.tree import fit_tree
 from clickloom.operators.normalize import flat_facts, training_counts, training_rows
 from clickloom.operators.requests import enrich_requests
-from clickloom.sources.keyed import KeyedTable
+from clickloom.sources.keyed import KeyedTable, SoleWriter
 from clickloom.sources.versioned import current_version, read_snapshot, write_snapshot
-from clickloom.streaming.runner import each_batch, exactly_once, first_copies
+from clickloom.streaming.repeats import first_copies
+from clickloom.streaming.runner import each_batch, exactly_once
 from clickloom.streaming.service import Service
 
 
@@ -57,7 +58,8 @@ class CountryScorer(Service):
         requests = enrich_requests(raw_requests, self._restricted).select(
             "id", "client_ip", F.col("country").alias("stated_country"), "is_banned"
         )
-        return {"score": each_batch(first_copies(requests, "id"), exactly_once(self.scores), prepare=score)}
+        write = exactly_once(SoleWriter(self.scores))
+        return {"score": each_batch(first_copies(requests, "id"), write, prepare=score)}
 
 
 class IncomeScorer(Service):
@@ -76,10 +78,10 @@ class IncomeScorer(Service):
             save_tree(fit_tree(training_rows(facts, addresses), INCOME_FEATURES, "income"), self._model)
 
     def writers(self, logs: DataFrame) -> dict[str, DataStreamWriter]:
-        model = load_tree(self.spark, self._model)
+        model, scores = load_tree(self.spark, self._model), SoleWriter(self.scores)
 
         def score(batch: DataFrame) -> DataFrame:
             return model.predict(batch, "predicted_income").select(*self.scores.schema.names)
 
         rows = flat_facts(logs).select("id", F.col("income").alias("stated_income"), *model.features.columns)
-        return {"score": each_batch(rows, exactly_once(self.scores), prepare=score)}
+        return {"score": each_batch(rows, lambda batch, _: scores.insert_missing(batch), prepare=score)}

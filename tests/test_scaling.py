@@ -72,6 +72,14 @@ def test_a_large_table_is_narrowed_only_for_few_keys(spark, monkeypatch, limit,
     assert_rows(joins.narrow_to(spark.range(50), "id", spark.range(45, 55).toDF("key"), "key", 50), zip(kept))
 
 
+@pytest.mark.parametrize("length", [5, 500])
+def test_few_but_long_keys_are_not_broadcast(spark, monkeypatch, length):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_TEXT_BYTES", 1_000)
+    rows = spark.range(10).selectExpr(f"repeat(string(id), {length}) AS key")
+    with scoped_settings(spark, AS_IF_LARGE):
+        assert ("Broadcast" in plan_of(rows.join(joins.key_set(rows, "key"), "key", "left_semi"))) == (length == 5)
+
+
 @pytest.mark.parametrize(
     ("name", "unread"),
     [("validate_requests", "content_bytes"), ("failing_files_report", "content_bytes"), ("top_countries", "client_ip")],

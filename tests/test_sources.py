@@ -1,18 +1,21 @@
 """Reading and writing: round trips, repeated writes and interrupted ones."""
 
 import csv
+import os
 from dataclasses import replace
 from datetime import date
+from itertools import islice
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from clickloom import schemas, scratch
 from clickloom.session import local_frame
-from clickloom.sources import keyed, queues, site_folder, versioned
+from clickloom.sources import files, keyed, queues, site_folder, versioned
 from clickloom.sources.database import DatabaseTable, database_url
 from clickloom.sources.exports import write_csv
 from clickloom.sources.keyed import KeyedTable
@@ -52,6 +55,40 @@ def test_page_folder_leaves_out_subfolders_and_other_files(spark, site):
     assert_rows(names, [("0.html",), ("1.html",), ("_draft.html",), ("a b+c%20é.html",)])
 
 
+@pytest.mark.skipif(not os.path.exists("/proc/self/mem"), reason="needs a file that not even root can read")
+def test_an_unreadable_file_is_flagged_and_odd_entries_are_no_objects(spark, tmp_path):
+    (tmp_path / "1.html").write_bytes(b"x")
+    (tmp_path / "2.html").symlink_to("/proc/self/mem")
+    (tmp_path / "3.html").symlink_to(tmp_path / "3.html")
+    (tmp_path / "4.html").symlink_to(tmp_path / "gone")
+    os.mkfifo(tmp_path / "5.html")
+    assert_rows(site_folder.list_object_tree(spark, str(tmp_path)), [("1.html", False), ("2.html", True)])
+    assert_rows(site_folder.read_page_folder(spark, str(tmp_path)), [("1.html", b"x", False), ("2.html", b"", True)])
+
+
+def test_a_flat_folder_is_listed_in_pages_and_inspected_by_many_tasks(spark, tmp_path, monkeypatch):
+    for number in range(3_000):
+        (tmp_path / f"{number}.html").touch()
+    monkeypatch.setattr(site_folder, "_NAMES_PER_BATCH", 500)
+    listed = site_folder.list_object_tree(spark, str(tmp_path))
+    assert listed.count() == 3_000 and len(listed.inputFiles()) == 7
+
+    names = site_folder._children(LocalFileSystem(), str(tmp_path))
+    assert len(list(islice(names, 10))) == 10
+    for path in tmp_path.iterdir():
+        path.unlink()
+    assert len(list(names)) < 2_000
+
+
+def test_another_file_system_gives_the_same_names(site):
+    local, other = LocalFileSystem(), SubTreeFileSystem(str(site), LocalFileSystem())
+    assert set(site_folder._children(other, "")) == set(site_folder._children(local, str(site)))
+
+
+def test_hadoops_names_for_s3_are_translated():
+    assert [files.arrow_uri(f"{scheme}://a/s3a:b") for scheme in ("s3a", "gs")] == ["s3://a/s3a:b", "gs://a/s3a:b"]
+
+
 def test_written_files_read_back_the_same(spark, tmp_path):
     objects = table(spark, "site_objects", [site_object("0.html", b"", False), site_object("1.gz", b"\x00\xff", False)])
     assert site_folder.write_object_files(objects, str(tmp_path / "site")) == 2
@@ -178,6 +215,24 @@ def test_read_ranges_are_even_however_sparse_the_keys(spark):
     assert_rows(stored.read().groupBy(F.spark_partition_id()).count(), [(part, 25) for part in range(4)])
 
 
+@pytest.mark.parametrize("is_own", [True, False], ids=["by digest", "created elsewhere"])
+def test_a_table_with_a_text_key_is_read_by_several_tasks(spark, is_own):
+    keys = ["", *(f"it's \\ é {number}' OR '1' = '1" for number in range(399))]
+    rows = local_frame(spark, [(key, "Mali") for key in keys], "client_ip string, country string")
+    url = database_url(spark)
+    stored = DatabaseTable(spark, url, "ip_addresses", schemas.IP_ADDRESSES, "client_ip", connections=4)
+    if is_own:
+        stored.create().insert_missing(rows)
+    else:
+        with stored._connect() as connection:
+            columns = "client_ip VARCHAR(64) PRIMARY KEY, country VARCHAR(128)"
+            connection.createStatement().execute(f"CREATE TABLE ip_addresses ({columns})")
+        rows.write.jdbc(url, "ip_addresses", "append")
+    assert_rows(stored.read(), rows.collect())
+    sizes = [size for _, size in stored.read().groupBy(F.spark_partition_id()).count().collect()]
+    assert sizes == pytest.approx([100] * 4, abs=25 * is_own)
+
+
 def test_database_write_goes_on_after_failing_halfway(spark, monkeypatch):
     def fail_once_after_half(writer, *arguments):
         monkeypatch.undo()

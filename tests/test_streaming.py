@@ -17,6 +17,7 @@ from clickloom.streaming import monitors
 from clickloom.streaming.alerts import AlertPublisher, AlertSubscriber
 from clickloom.streaming.ingest import LogNormalizer, RequestIngest
 from clickloom.streaming.scoring import CountryScorer, IncomeScorer
+from clickloom.streaming.timing_log import TimingLog
 from tests.support import Inbox, assert_rows, at, fact, log_row, message, request, site_object, table, timing
 
 DAY = 86_400
@@ -211,12 +212,13 @@ def test_running_totals_outlast_a_replayed_batch(spark, inbox, root):
 
 
 def test_snapshots_fall_on_every_third_request_across_batches(spark, inbox, root):
-    timings, service = inbox("request_timings"), monitors.TimingSnapshots(spark, root, interval=3)
+    timings, service = inbox("request_timings"), TimingLog(spark, root, interval=3)
     service.catch_up(timings.deliver(*(timing(number, read=number) for number in range(1, 5))))
     forget_last_commit(root)
     service.catch_up(timings.deliver(*(timing(number, read=number) for number in range(5, 11))))
-    expected = [(count, count, count * (count + 1) / 2) for count in (3, 6, 9, 10)]
-    assert_rows(service.read().select("requests", "last_request_id", "gcs_read_seconds"), expected)
+    service.close()
+    expected = [(count, count * (count + 1) / 2, (count + 1) / 2) for count in (3, 6, 9, 10)]
+    assert_rows(service.read().where("stage = 'gcs_read_seconds'").drop("label", "stage"), expected)
 
 
 def test_either_row_of_a_slow_request_can_come_first(spark, inbox, root):
