@@ -13,6 +13,7 @@ from clickloom.scratch import new_folder
 from clickloom.sources.keyed import KeyedTable
 from clickloom.sources.tables import read_table
 from clickloom.streaming.ingest import RequestIngest
+from clickloom.streaming.live_store import LiveStoreIngest
 from clickloom.streaming.replay import replay
 
 
@@ -55,6 +56,13 @@ SELECT id, requested_file, status_code, 1::BIGINT AS log_rows, (status_code <> 2
 FROM classified"""
 
 
+def classified_while_changing(spark: SparkSession, data_dir: str, changes: DataFrame) -> DataFrame:
+    """Stream the requests beside some changes to the store; return each one's status and the change that it saw."""
+    service = LiveStoreIngest(spark, new_folder(spark, "live-store"), _objects(spark, data_dir))
+    replay(service.catch_up, (read_table(spark, data_dir, "raw_requests"), "id"), (changes, "change_id"))
+    return service.read()
+
+
 def error_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the error log: time, file and code of each failed request."""
     table = KeyedTable(spark, new_folder(spark, "error-log"), schemas.ERROR_LOGS, ("id",)).create()
