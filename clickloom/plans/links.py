@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.jobs.link_analysis import LinkStore
-from clickloom.operators.graph import components, corpus, degrees, links, reach, traffic
+from clickloom.operators.graph import components, corpus, degrees, links, reach, similarity, traffic
 from clickloom.plans.inputs import page_files, site_graph
 from clickloom.plans.shared_sql import CHANGED_STORE, DEGREE_SUMMARY, DEGREES, LINKS, link_tables
 from clickloom.scratch import new_folder
@@ -188,3 +188,21 @@ def rank_traps(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_page_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many pages lie within three clicks of each page."""
     return reach.approximate_reach(site_graph(spark, data_dir).materialized())
+
+
+def related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every page, the five others whose sets of linking pages are most like its own."""
+    return similarity.related_pages(site_graph(spark, data_dir).materialized())
+
+
+RELATED_PAGES_SQL = f"""WITH {LINKS}, sources AS (
+    SELECT src, dst, count(*) OVER (PARTITION BY dst) AS size FROM (SELECT DISTINCT src, dst FROM links)
+), pairs AS (
+    SELECT own.dst AS page_id, other.dst AS related_id, count(*) AS shared_sources,
+           count(*) / (own.size + other.size - count(*)) AS similarity
+    FROM sources AS own JOIN sources AS other USING (src) WHERE own.dst <> other.dst
+    GROUP BY own.dst, other.dst, own.size, other.size
+)
+SELECT page_id, row_number() OVER (PARTITION BY page_id ORDER BY similarity DESC, related_id)::INTEGER AS place,
+       related_id, shared_sources, similarity
+FROM pairs QUALIFY place <= 5"""
