@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickloom.jobs import training
 from clickloom.operators.joins import join_in_overlap
 from clickloom.operators.models import evaluation, features, lookup, splits
+from clickloom.operators.models.drift import weekly_drift
 from clickloom.operators.models.features import INCOME_FEATURES, FeatureSet
 from clickloom.operators.models.tree import fit_tree
 from clickloom.operators.normalize import flat_facts, training_counts
@@ -202,3 +203,34 @@ def income_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     scorer.fit_once(*normalized_tables(spark, data_dir))
     replay(scorer.catch_up, (read_table(spark, data_dir, "request_logs"), "id"))
     return scorer.scores.read()
+
+
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, how far each model input and the income of the log's new rows lie from the training rows."""
+    logs, facts = (read_table(spark, data_dir, name) for name in ("request_logs", "request_facts"))
+    new = join_in_overlap(flat_facts(logs), facts.select("id"), ["id"], "left_anti")
+    return weekly_drift(training_rows(spark, data_dir), new, [*INCOME_FEATURES, "income"])
+
+
+def _input_values(rows: str) -> str:
+    return f"""(
+    SELECT date_trunc('week', request_time)::DATE AS week_start, client_ip, country, gender, time_of_day,
+           coalesce(age, -1)::VARCHAR AS age, is_banned::VARCHAR AS is_banned, requested_file, income
+    FROM {rows}
+) UNPIVOT (value FOR column_name IN ({", ".join(INCOME_FEATURES)}, income))"""
+
+
+MODEL_INPUT_DRIFT_SQL = f"""WITH {TRAINING_ROWS}, {FLAT_FACTS}, trained AS (
+    SELECT column_name, value, count(*) AS trained FROM {_input_values("training_rows")} GROUP BY ALL
+), arrived AS (
+    SELECT week_start, column_name, value, count(*) AS arrived
+    FROM {_input_values("flat_facts ANTI JOIN request_facts USING (id)")} GROUP BY ALL
+), compared AS (
+    SELECT *, sum(arrived) OVER (PARTITION BY week_start, column_name)::BIGINT AS new_rows
+    FROM arrived
+    FULL JOIN (FROM trained, (SELECT DISTINCT week_start FROM arrived)) USING (week_start, column_name, value)
+)
+SELECT week_start, column_name, new_rows, sum(if(trained IS NULL, arrived, 0))::BIGINT AS unseen_rows,
+       sum(abs(coalesce(arrived, 0) / new_rows
+               - coalesce(trained, 0) / (SELECT nullif(count(*), 0) FROM training_rows))) / 2 AS distance
+FROM compared GROUP BY ALL"""

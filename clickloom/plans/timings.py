@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickloom.functions.times import to_micros
 from clickloom.jobs.reporting import publish_timing_snapshots
 from clickloom.operators import timings
+from clickloom.operators.concurrency import hourly_peaks
 from clickloom.plans.shared_sql import STAGE_ROWS
 from clickloom.scratch import new_folder
 from clickloom.sources.tables import read_table
 from clickloom.streaming.monitors import RunningTimings, SlowRequests
 from clickloom.streaming.replay import replay
+from clickloom.streaming.timing_log import TimingLog
 
 
 def _timings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +74,20 @@ def running_timings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 RUNNING_TIMINGS_STREAM_SQL = TIMING_SUMMARY_SQL
 
 
+def timing_interval_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the timings into a text log with a summary at every 1,000th request and a closing one; return that log."""
+    service = TimingLog(spark, new_folder(spark, "timing-log"))
+    replay(service.catch_up, (_timings(spark, data_dir), to_micros(F.col("finished_at"))))
+    service.close()
+    return service.read()
+
+
+TIMING_INTERVAL_STREAM_SQL = f"""
+SELECT 'timing summary after ' || requests || ' requests' AS label, stage, requests, total_seconds, average_seconds
+FROM ({STAGE_TIMING_JOB_SQL}) WHERE requests % 1000 = 0
+UNION ALL SELECT 'final timing summary', * FROM ({TIMING_SUMMARY_SQL})"""
+
+
 def slow_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream timings and log side by side, and report each slow request with its log row."""
     service = SlowRequests(spark, new_folder(spark, "slow-requests"))
@@ -84,3 +102,31 @@ FROM (SELECT request_id, sum(seconds) AS total_seconds,
              first(stage ORDER BY seconds DESC NULLS LAST, stage) AS slowest_stage
       FROM stage_rows GROUP BY request_id HAVING max(seconds) > 0.5) AS slow
 LEFT JOIN request_logs ON id = request_id"""
+
+
+def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, the most requests and database connections at one instant, and the time with any request in flight."""
+    return hourly_peaks(_timings(spark, data_dir))
+
+
+PEAK_CONCURRENCY_SQL = f"""WITH {STAGE_ROWS}, spans AS (
+    SELECT epoch_us(finished_at) AS stop, stop - sum(round(coalesce(seconds, 0) * 1e6)::HUGEINT) AS start,
+           stop - sum(round(seconds * 1e6)::HUGEINT) FILTER (stage = 'db_insert_seconds') AS connected
+    FROM stage_rows GROUP BY request_id, finished_at
+), hours AS (
+    SELECT date_trunc('hour', finished_at)::TIMESTAMP AS hour_start, count(*) AS requests
+    FROM request_timings GROUP BY 1
+), steps AS (
+    SELECT start AS instant, 1 AS opened, 0 AS connecting FROM spans UNION ALL SELECT connected, 0, 1 FROM spans
+    UNION ALL SELECT stop, -1, -1 FROM spans
+    UNION ALL SELECT epoch_us(hour_start) + unnest([0, 3600000000]), 0, 0 FROM hours
+), levels AS (
+    SELECT instant, lead(instant) OVER so_far - instant AS duration,
+           sum(sum(opened)) OVER so_far AS in_flight, sum(sum(connecting)) OVER so_far AS connections
+    FROM steps GROUP BY instant WINDOW so_far AS (ORDER BY instant)
+)
+SELECT hour_start, requests, max(in_flight)::BIGINT AS peak_requests,
+       make_timestamp(first(instant ORDER BY in_flight DESC, instant)::BIGINT) AS peak_at,
+       max(connections)::BIGINT AS peak_connections, sum(if(in_flight > 0, duration, 0)) / 1e6 AS busy_seconds
+FROM hours JOIN levels ON instant >= epoch_us(hour_start) AND instant < epoch_us(hour_start) + 3600000000
+GROUP BY ALL"""

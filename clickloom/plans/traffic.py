@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.jobs.reporting import DailyFileSummary, print_traffic_report, traffic_report
-from clickloom.operators import reports, sketches
+from clickloom.operators import caching, reports, sketches
 from clickloom.operators.reconcile import reconcile_error_log
 from clickloom.plans.shared_sql import REQUESTS, spelling_groups
 from clickloom.scratch import new_folder
@@ -185,3 +185,9 @@ def live_audience_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LIVE_AUDIENCE_STREAM_SQL = f"""WITH {REQUESTS}, {spelling_groups("requests")}
 SELECT report, place, label, request_count FROM ranked_groups WHERE place <= 5"""
+
+
+def cache_hit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reads and bytes that a cache of the most recently read files would save, for every power-of-two size."""
+    reads = caching.served_reads(_logs(spark, data_dir), read_table(spark, data_dir, "site_objects"))
+    return caching.hit_curve(caching.reuse_distances(reads))

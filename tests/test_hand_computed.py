@@ -82,7 +82,26 @@ def test_country_prefix_model(answer):
     assert_rows(answer("country_prefix_model", request_logs=logs, ip_addresses=addresses), expected)
 
 
-def test_top_countries_also_merges_ligatures_widths_and_kana(answer):
-    spellings = ["Æ", "ae", "あ", "ア", "ＩＲＡＮ", "Iran", "Irán", "Ir an"]
-    found = answer("top_countries", request_logs=[log_row(place, country=text) for place, text in enumerate(spellings)])
-    assert_rows(found.select("country", "request_count"), [("ae", 2), ("あ", 2), ("Iran", 3), ("Ir an", 1)])
+@pytest.mark.parametrize(
+    "groups",
+    [
+        [["Æ", "æ", "ǣ"], ["ae"], ["あ"], ["ア"], ["ＩＲＡＮ", "ｉｒａｎ"]],
+        [["Iran", "Irán", "IRA\u0301N", "İran"], ["ＩＲＡＮ"], ["Ir an"], ["ﬁji"], ["Fiji"]],
+        [["Κύπρος", "ΚΥΠΡΟΣ"], ["Việt Nam", "viet nam"], ["か"], ["が"], ["Viet\u00a0Nam"]],
+    ],
+)
+def test_top_countries_merges_nothing_but_case_and_accents(answer, groups):
+    logs = [log_row(place, country=text) for place, text in enumerate(sum(groups, []))]
+    found = answer("top_countries", request_logs=logs).select("country", "request_count")
+    assert_rows(found, [(min(spellings), len(spellings)) for spellings in groups])
+
+
+@pytest.mark.parametrize("is_trained", [True, False])
+def test_model_input_drift(answer, is_trained):
+    facts = [fact(1, age=25), fact(2, age=25), fact(3, age=None), fact(4, age=40), fact(5, age=7, client_ip="nowhere")]
+    sunday = [log_row(5, age_group="99"), log_row(6, age_group="25-34"), log_row(7, age_group="7")]
+    monday = [log_row(8 + place, 22 * 3_600, age_group=age) for place, age in enumerate(["25", "025", "-1", "40+"])]
+    tables = {"request_facts": facts, "ip_addresses": [log_row(0)] * is_trained, "request_logs": sunday + monday}
+    found = answer("model_input_drift", **tables).where("column_name = 'age'").drop("column_name")
+    expected = [(date(2025, 3, 3), 2, 1, 0.5), (date(2025, 3, 10), 4, 0, 0.0)]
+    assert_rows(found, expected if is_trained else [(week, rows, rows, None) for week, rows, *_ in expected])
