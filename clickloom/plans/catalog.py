@@ -7,18 +7,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.plans import alerts, links, models, ranking, requests, timings, traffic, visits, warehouse
+from clickloom.plans import alerts, links, models, ranking, requests, timings, traffic, upkeep, visits, warehouse
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function of the query modules."""
+    """Every public function of the query modules that needs nothing but a session and a folder of tables."""
     return {
         name: member
-        for module in (links, ranking, requests, alerts, traffic, visits, timings, warehouse, models)
+        for module in (links, ranking, requests, alerts, traffic, visits, timings, warehouse, upkeep, models)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(member).parameters) == ["spark", "data_dir"]
     }
 
 
