@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom import schemas
 from clickloom.functions.http import RESTRICTED_COUNTRIES
-from clickloom.jobs import ingest, link_analysis, reporting, training, warehouse
+from clickloom.jobs import history, ingest, link_analysis, reporting, training, upkeep, warehouse
 from clickloom.operators.graph import corpus, links
 from clickloom.operators.graph.pagerank import STOP_THRESHOLD
 from clickloom.operators.models.splits import SEED
@@ -20,6 +21,7 @@ from clickloom.operators.timings import SNAPSHOT_INTERVAL
 from clickloom.plans.catalog import all_queries
 from clickloom.session import build_session
 from clickloom.sources.database import CONNECTIONS, DatabaseTable
+from clickloom.sources.keyed import KeyedTable, is_keyed_table
 from clickloom.sources.queues import open_queue
 from clickloom.sources.site_folder import list_object_tree, read_object_tree, write_object_files
 from clickloom.sources.tables import read_files, watch_files
@@ -27,9 +29,12 @@ from clickloom.sources.versioned import write_snapshot
 from clickloom.streaming import monitors
 from clickloom.streaming.alerts import AlertPublisher, AlertSubscriber
 from clickloom.streaming.ingest import LogNormalizer, RequestIngest
+from clickloom.streaming.live_store import LiveStoreIngest
+from clickloom.streaming.repeats import follow_table
 from clickloom.streaming.runner import CATCH_UP, wait_for
 from clickloom.streaming.scoring import CountryScorer, IncomeScorer
 from clickloom.streaming.service import Service
+from clickloom.streaming.timing_log import TimingLog
 
 Command = Callable[[SparkSession, Namespace], object]
 
@@ -87,6 +92,8 @@ def _stream(spark: SparkSession, options: Namespace, name: str) -> DataFrame:
     if name == "queue":
         return open_queue(options.queue).source(spark)
     schema = schemas.INPUT_TABLES[_INPUTS[name]]
+    if name == "log" and is_keyed_table(spark, options.log):
+        return follow_table(spark, options.log, schema, "id", options.files_per_batch)
     return watch_files(spark, getattr(options, name), schema, _file_format(options, name), options.files_per_batch)
 
 
@@ -155,7 +162,7 @@ def _summarize(spark: SparkSession, options: Namespace) -> None:
 def _normalize(spark: SparkSession, options: Namespace) -> None:
     """Load a request log into the address dimension and the fact table."""
     # The log is read as it is, since its age and income columns can have either of two names.
-    warehouse.Warehouse(spark, options.output).load(spark.read.parquet(options.log))
+    warehouse.Warehouse(spark, options.output).load(read_files(spark, options.log, schema=None))
 
 
 def _capture(spark: SparkSession, options: Namespace) -> None:
@@ -164,6 +171,50 @@ def _capture(spark: SparkSession, options: Namespace) -> None:
     warehouse.load_captured_requests(raw, objects, options.output, warehouse.Warehouse(spark, options.output))
 
 
+def _history(spark: SparkSession, options: Namespace) -> None:
+    """Merge one load of log rows into the stored history of the countries that each address stated."""
+    history.AddressHistory(spark, options.output).merge(_input(spark, options, "log"))
+
+
+def _existing(spark: SparkSession, root: str, table: str) -> str:
+    """A folder that must hold a certain table, so that a mistyped one is not taken for empty."""
+    if not is_keyed_table(spark, f"{root}/{table}"):
+        raise FileNotFoundError(f"There is no table {table} in {root}.")
+    return root
+
+
+def _stored_logs(spark: SparkSession, options: Namespace) -> dict[str, KeyedTable]:
+    return ingest.stored_logs(spark, _existing(spark, options.logs, "request_logs"))
+
+
+def _print_paths(paths: Sequence[str]) -> None:
+    sys.stdout.writelines(f"{path}\n" for path in paths)
+
+
+def _retain(spark: SparkSession, options: Namespace) -> None:
+    """Move expired rows of both logs to an archive, merge small files, and print the paths that can be deleted."""
+    _print_paths(upkeep.retain_logs(_stored_logs(spark, options), options.archive, options.before).unused_paths)
+
+
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    """Remove all rows of some addresses from the log and the warehouse, and print the paths that must be deleted."""
+    stored = warehouse.Warehouse(spark, _existing(spark, options.warehouse, "request_facts"))
+    tables = [_stored_logs(spark, options)["request_logs"], stored.facts, stored.orphans]
+    if options.archive:
+        tables.append(upkeep.archive_of(tables[0], f"{_existing(spark, options.archive, 'request_logs')}/request_logs"))
+    unused = upkeep.erase_addresses(spark.read.text(options.list).toDF("client_ip"), tables, stored.addresses)
+    _print_paths(unused)
+    if unused:
+        raise FileExistsError("The tables no longer show the addresses, but the printed paths must still be deleted.")
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of the warehouse's tables, and print the paths that can be deleted."""
+    stored = warehouse.Warehouse(spark, _existing(spark, options.warehouse, "request_facts"))
+    for table in (stored.addresses, stored.facts, stored.orphans):
+        _print_paths(upkeep.compact(table))
+
+
 def _transfer(spark: SparkSession, options: Namespace) -> None:
     """Copy a request log into a table of a relational database."""
     table = DatabaseTable(spark, options.url, options.table, schemas.REQUEST_LOGS, connections=options.connections)
@@ -191,14 +242,23 @@ def _stream_ingest(spark: SparkSession, options: Namespace) -> None:
     _serve(RequestIngest(spark, options.output, objects, options.restricted), options, "requests")
 
 
+def _stream_live_store(spark: SparkSession, options: Namespace) -> None:
+    """Log arriving requests as the store was when each came, taking in uploads and removals as a second stream."""
+    objects = options.site or _input(spark, options, "objects")
+    _serve(LiveStoreIngest(spark, options.output, objects, options.restricted), options, "requests", "changes")
+
+
 def _publish_alerts(spark: SparkSession, options: Namespace) -> None:
     """Send a message to the queue for each arriving request that is denied."""
     _serve(AlertPublisher(spark, options.output, open_queue(options.queue), options.restricted), options, "requests")
 
 
 def _stream_timings(spark: SparkSession, options: Namespace) -> None:
-    """Like timings, for timing files as they arrive; the snapshots are kept as Parquet."""
-    _serve(monitors.TimingSnapshots(spark, options.output, options.interval), options, "timings")
+    """Append a cumulative summary to a text log after every so many arriving timings."""
+    service = TimingLog(spark, options.output, options.interval)
+    _serve(service, options, "timings")
+    if options.close:
+        service.close()
 
 
 def _service_command(service: type[Service], inputs: list[str]) -> Command:
@@ -255,22 +315,35 @@ def _parser() -> ArgumentParser:
 
     ingesting, streaming = add("ingest", _ingest, "requests"), add_stream("stream-ingest", _stream_ingest, "requests")
     streaming.add_argument("--follow-uploads", action="store_true", help="list the store anew for every batch")
-    for classifying in (ingesting, streaming, add("capture", _capture, "requests")):
+    live = add_stream("stream-live-store", _stream_live_store, "requests", "changes")
+    for classifying in (ingesting, streaming, live, add("capture", _capture, "requests")):
         store = classifying.add_mutually_exclusive_group(required=True)
         store.add_argument("--objects", help="file or folder of site_objects rows")
         store.add_argument("--site", help="folder that the site is served from")
-    for denying in (ingesting, streaming, add_stream("publish-alerts", _publish_alerts, "requests", "queue")):
+    for denying in (ingesting, streaming, live, add_stream("publish-alerts", _publish_alerts, "requests", "queue")):
         denying.add_argument("--restricted", nargs="*", default=RESTRICTED_COUNTRIES, metavar="COUNTRY")
     add("report", _report, "log", writes=False)
-    for timing in (add("timings", _timings, "timings"), add_stream("stream-timings", _stream_timings, "timings")):
+    timing_log = add_stream("stream-timings", _stream_timings, "timings")
+    timing_log.add_argument("--close", action="store_true", help="the input has ended: log the closing summary")
+    for timing in (add("timings", _timings, "timings"), timing_log):
         timing.add_argument("--interval", type=int, default=SNAPSHOT_INTERVAL, help="requests between two snapshots")
     add("summarize", _summarize, "log")
     add("normalize", _normalize, "log")
+    add("history", _history, "log")
     transfer = add("transfer", _transfer, "log", writes=False)
     transfer.add_argument("--url", required=True, help="JDBC URL of the database")
     transfer.add_argument("--table", default="request_logs")
     add("train", _train, "facts", "addresses").add_argument("--seed", type=int, default=SEED)
 
+    retain, erase = add("retain", _retain, writes=False), add("erase", _erase, writes=False)
+    retain.add_argument("--before", required=True, type=datetime.fromisoformat, help="cutoff, such as 2025-03-17")
+    erase.add_argument("--list", required=True, help="text file or folder with one address per line")
+    for on_logs in (retain, erase):
+        on_logs.add_argument("--logs", required=True, help="output folder of an ingest command")
+        on_logs.add_argument("--archive", required=on_logs is retain, help="folder of the logs' archives")
+    for on_warehouse in (erase, add("compact", _compact, writes=False)):
+        on_warehouse.add_argument("--warehouse", required=True, help="output folder of a normalize command")
+
     for name, (service, inputs) in _PLAIN_SERVICES.items():
         add_stream(name, _service_command(service, inputs), *inputs, about=service)
     for name, scorer, stream in (("score-country", CountryScorer, "requests"), ("score-income", IncomeScorer, "log")):
