@@ -1,4 +1,7 @@
-"""Finding passages of benchmark items in training documents, through a positional index of the documents."""
+"""Finding passages of benchmark items in training documents, through a positional index of the documents.
+
+A *window* is a run of consecutive words of an item. A shorter item is one window, and one without words has none.
+"""
 
 from __future__ import annotations
 
@@ -6,27 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.documents import KEY, join_findings, stored_lookup
-from clickloom.llm.expressions import indices, let, stretch
-from clickloom.llm.positional_index import PositionalIndex, build_index, terms_of
+from clickloom.llm.positional_index import PositionalIndex, build_index
 from clickloom.scratch import new_folder
 
 WINDOW_WORDS = 10
 
 
-def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Every run of ``window_words`` words in an item's ``text``, as a phrase named by the ``item_id``.
-
-    A shorter item is one window, and an item without words matches nothing.
-    """
-
-    def windows(terms: Column) -> Column:
-        count = F.greatest(F.size(terms) - window_words + 1, F.lit(1))
-        return F.transform(indices(count), lambda start: stretch(terms, start, window_words))
-
-    window = F.explode(let(terms_of("text"), windows))
-    return benchmark.select(F.col("item_id").alias("phrase_id"), window.alias("terms"))
-
-
 def contamination(
     index: PositionalIndex, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
@@ -34,14 +22,13 @@ def contamination(
 
     ``n_hit`` counts the words inside any occurrence of a window. ``items`` holds the ids of the items found, sorted
     as text. Items that share an id are listed once; one without an id hits words but is not listed. Repeated
-    document rows each get the same result, and a null or empty text has no words and no hits.
+    document rows each get the same result, and a null or empty text has no words and no hits. Texts of any length
+    are searched whole. An empty benchmark hits nothing, and an empty index gives no rows.
     """
-    matches = index.search(benchmark_windows(benchmark, window_words), slop)
-    hit_words = matches.select(*KEY, "phrase_id", F.explode(F.sequence("start", F.col("stop") - 1)).alias("word"))
-    # One set is bounded by the document's length, the other by the items that occur in it.
-    hits = hit_words.groupBy(*KEY).agg(
-        F.size(F.collect_set("word")).cast("long").alias("n_hit"),
-        F.sort_array(F.collect_set("phrase_id")).alias("items"),
+    # The spans are bounded by the document's length, and the ids by the items that occur in it.
+    hits = _covered(index, benchmark, window_words, slop).groupBy(*KEY).agg(
+        _words_in(F.flatten(F.collect_list("spans"))).alias("n_hit"),
+        F.sort_array(F.array_distinct(F.array_compact(F.flatten(F.collect_list("passage_ids"))))).alias("items"),
     )
     joined = join_findings(index.documents(), stored_lookup(hits, "hits"), "left", {key: F.col(key) for key in KEY})
     return joined.select(
@@ -57,5 +44,19 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, in whose ``text`` no window of the benchmark occurs."""
     index = build_index(documents, new_folder(documents.sparkSession, "postings"))
-    matched = index.search(benchmark_windows(benchmark, window_words), slop).select(*KEY).distinct()
+    matched = _covered(index, benchmark, window_words, slop).select(*KEY).distinct()
     return join_findings(documents, stored_lookup(matched, "contaminated"), "left_anti")
+
+
+def _covered(index: PositionalIndex, benchmark: DataFrame, window_words: int, slop: int) -> DataFrame:
+    return index.cover(benchmark.select(F.col("item_id").alias("passage_id"), "text"), window_words, slop)
+
+
+def _words_in(spans: Column) -> Column:
+    """The number of words in at least one of some spans."""
+
+    def add(so_far: Column, span: Column) -> Column:
+        end = F.greatest(so_far[1], span["stop"])
+        return F.array(so_far[0] + end - F.greatest(so_far[1], span["start"]), end)
+
+    return F.aggregate(F.sort_array(spans), F.lit([0, 0]).cast("array<long>"), add)[0]

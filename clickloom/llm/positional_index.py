@@ -9,9 +9,10 @@ A term is a run of ASCII letters, digits and non-ASCII characters, with A to Z l
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,9 +43,11 @@ TERM_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # A segment has a row per term, with the 32-bit gaps between its positions, and one row that lists its documents.
 _ROWS = "segment long, term binary, gaps binary, documents array<struct<doc_id: long, text_hash: long, n_words: long>>"
 _MATCHES = "doc_id long, text_hash long, phrase_id string, start long, stop long"
+_COVER = "doc_id long, text_hash long, spans array<struct<start: long, stop: long>>, passage_ids array<string>"
 _FOLDING = word_folding(byte for byte in range(128) if not chr(byte).isalnum())
 _POSITIONS = 2**32
 _CANDIDATES_IN_MEMORY = 2**19
+_TERMS_IN_MEMORY = 2**20
 
 
 def terms_of(text: Column | str) -> Column:
@@ -73,33 +76,56 @@ class PositionalIndex:
 
         The phrases are broadcast in blocks of about ``block_bytes``, with one pass over the index for each.
         """
-        if not 0 <= slop < _POSITIONS // 4:
-            raise ValueError(f"A slop of {slop} is out of range.")
+        _check_slop(slop)
         wanted = phrases.select(F.col("phrase_id").cast("string"), F.col("terms").cast("array<binary>"))
         wanted = wanted.where("size(terms) > 0 AND size(array_compact(terms)) = size(terms)")
-        wanted = materialize(wanted.distinct(), "phrases")
-        id_size = F.octet_length(or_empty("phrase_id")).cast("long")
-        size = F.aggregate("terms", id_size, lambda total, term: total + 8 + F.length(term))
-        blocks = math.ceil((wanted.agg(F.sum(size)).first()[0] or 1) / block_bytes)
-        block = F.pmod(F.xxhash64("phrase_id", "terms"), blocks)
-        found = (self._search_block(wanted.where(block == number), slop) for number in range(blocks))
+        size = F.aggregate("terms", F.lit(0).cast("long"), lambda total, term: total + 8 + F.length(term))
+        found = (
+            self._scan(_encode_phrases(block.toArrow()), block, partial(_list_matches, slop=slop), _MATCHES)
+            for block in _in_blocks(wanted, size, block_bytes)
+        )
+        return reduce(DataFrame.union, found)
+
+    def cover(self, passages: DataFrame, width: int, slop: int = 0, block_bytes: int = 8 * 2**20) -> DataFrame:
+        """Find the words that lie in an occurrence of any ``width`` consecutive terms of some passage's ``text``.
+
+        A shorter passage must occur whole. A row has a document's key, its merged ``spans`` of ``start`` and ``stop``,
+        and the ``passage_ids`` found, as text. A run of terms is searched once, however many passages hold it.
+
+        The passages are broadcast in blocks of about ``block_bytes``, by default over a million words. Each block
+        takes one pass over the index, and gives its own row for every indexed row that it covers a part of.
+        """
+        _check_slop(slop)
+        wanted = passages.select(F.col("passage_id").cast("string"), or_empty("text").alias("text"))
+        found = (
+            self._scan(
+                _encode_windows(block.withColumn("text", F.col("text").cast("binary")).toArrow(), width),
+                block.withColumn("terms", terms_of("text").cast("array<binary>")),
+                partial(_merge_matches, slop=slop),
+                _COVER,
+            )
+            for block in _in_blocks(wanted, F.octet_length("text"), block_bytes)
+        )
         return reduce(DataFrame.union, found)
 
     def _rows(self) -> DataFrame:
         return self.spark.read.schema(_ROWS).parquet(self.folder)
 
-    def _search_block(self, phrases: DataFrame, slop: int) -> DataFrame:
-        shared = self.spark.sparkContext.broadcast(_encode(phrases.toArrow()))
+    def _scan(
+        self, phrases: _Phrases, with_terms: DataFrame, report: Callable[[_Segment], pa.Table], columns: str
+    ) -> DataFrame:
+        """One pass over the index, which gathers each segment's lists for some ``terms`` and reports on it."""
+        shared = self.spark.sparkContext.broadcast(tuple(phrases))
 
         def search_segment(rows: pa.Table) -> pa.Table:
-            return _search_segment(rows, *shared.value, slop)
+            return report(_Segment(rows, _Phrases(*shared.value)))
 
-        terms = phrases.select(F.explode("terms").alias("term")).distinct()
+        terms = with_terms.select(F.explode("terms").alias("term")).distinct()
         postings = self._rows().join(F.broadcast(terms), "term", "left_semi").drop("documents")
         listings = self._rows().where("documents IS NOT NULL").select("segment", "documents")
         needed = postings.unionByName(listings, allowMissingColumns=True)
         try:
-            return materialize(needed.groupBy("segment").applyInArrow(search_segment, _MATCHES), "matches")
+            return materialize(needed.groupBy("segment").applyInArrow(search_segment, columns), "matches")
         finally:
             shared.destroy()
 
@@ -130,15 +156,61 @@ def _segment_rows(segment: int, batch: pa.RecordBatch) -> pa.Table:
     return rows.add_column(0, "segment", pa.array(np.full(len(rows), segment)))
 
 
-def _encode(phrases: pa.Table) -> tuple[pa.Array, list[tuple[pa.Array, np.ndarray]]]:
-    """The phrases' distinct terms and, for each phrase length, their ids and a matrix of term numbers."""
+def _check_slop(slop: int) -> None:
+    if not 0 <= slop < _POSITIONS // 4:
+        raise ValueError(f"A slop of {slop} is out of range.")
+
+
+def _in_blocks(wanted: DataFrame, size: Column, block_bytes: int) -> Iterator[DataFrame]:
+    """Divide distinct rows of an id and something of a given size into at least one block."""
+    stored = materialize(wanted.distinct(), "phrases")
+    total = stored.agg(F.sum(size + F.octet_length(or_empty(stored.columns[0])))).first()[0]
+    blocks = math.ceil((total or 1) / block_bytes)
+    return (stored.where(F.pmod(F.xxhash64(*stored.columns), blocks) == number) for number in range(blocks))
+
+
+class _Phrases(NamedTuple):
+    """Phrases as stretches of one array of ``terms``, which are numbers into the ``vocabulary``.
+
+    A phrase belongs to ``owner_counts`` of the ``ids``, whose numbers stand in ``owners`` from ``owner_starts`` on.
+    """
+
+    vocabulary: pa.Array
+    terms: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    ids: pa.Array
+    owners: np.ndarray
+    owner_starts: np.ndarray
+    owner_counts: np.ndarray
+
+
+def _encode_phrases(phrases: pa.Table) -> _Phrases:
     terms, ids = phrases["terms"].combine_chunks(), phrases["phrase_id"].combine_chunks()
-    encoded, lengths = terms.flatten().dictionary_encode(), terms.value_lengths().to_numpy()
-    numbers, starts = encoded.indices.to_numpy().astype(np.int64), bounds_of(lengths)
-    groups = {length: np.flatnonzero(lengths == length) for length in np.unique(lengths)}
-    return encoded.dictionary, [
-        (ids.take(rows), numbers[starts[rows, None] + np.arange(length)]) for length, rows in groups.items()
-    ]
+    encoded, lengths, own = terms.flatten().dictionary_encode(), terms.value_lengths().to_numpy(), np.arange(len(ids))
+    stretches = encoded.indices.to_numpy(), bounds_of(lengths)[:-1], lengths
+    return _Phrases(encoded.dictionary, *stretches, ids, own, own, np.ones_like(own))
+
+
+def _encode_windows(passages: pa.Table, width: int) -> _Phrases:
+    """The distinct runs of ``width`` terms. Those that the same passages hold share one list of owners."""
+    vocabulary, terms, bounds = tokenize(passages["text"].combine_chunks(), _FOLDING)
+    sizes = np.diff(bounds)
+    passage, place = expand(np.maximum(sizes - width + 1, sizes > 0))
+    starts, lengths = bounds[passage] + place, np.minimum(sizes[passage], width)
+    window = np.zeros(len(starts), np.int64)
+    for offset in range(width):
+        following = np.where(offset < lengths, terms.take(starts + offset, mode="clip"), len(vocabulary))
+        window = np.unique(window * (len(vocabulary) + 1) + following, return_inverse=True)[1]
+    first = np.unique(window, return_index=True)[1]
+    owned, owners = np.divmod(np.unique(window * len(sizes) + passage), max(len(sizes), 1))
+    counts = np.bincount(owned)
+    lists = bounds_of(counts)[:-1]
+    # Equal lists of owners are recognized by the sum of a random 64-bit number per owner.
+    sums = np.add.reduceat(np.random.default_rng(0).integers(2**64, size=len(sizes), dtype=np.uint64)[owners], lists)
+    _, example, alike = np.unique(sums, return_index=True, return_inverse=True)
+    numbers = [each.astype(np.int32) for each in (starts[first], lengths[first], owners, lists[example[alike]], counts)]
+    return _Phrases(vocabulary, terms, *numbers[:2], passages["passage_id"].combine_chunks(), *numbers[2:])
 
 
 class _Postings:
@@ -170,24 +242,64 @@ class _Postings:
         return np.maximum(self._keys[np.searchsorted(self._keys, base + positions) - 1] - base, -_POSITIONS // 2)
 
 
-def _search_segment(
-    rows: pa.Table, vocabulary: pa.Array, phrases: list[tuple[pa.Array, np.ndarray]], slop: int
-) -> pa.Table:
-    documents = pa.Table.from_struct_array(pc.list_flatten(rows["documents"]))
-    bounds, postings = bounds_of(documents["n_words"].to_numpy()), _Postings(rows, vocabulary)
-
-    def in_documents(ids: pa.Array, start: np.ndarray, stop: np.ndarray) -> pa.Table:
-        document = np.searchsorted(bounds, start, side="right") - 1
-        spans = {"phrase_id": ids, "start": start - bounds[document], "stop": stop - bounds[document]}
-        matches = pa.table({key: documents[key].take(document) for key in KEY} | spans)
-        return matches.filter(pa.array(stop <= bounds[document + 1]))
-
-    found = [in_documents(pa.array([], pa.string()), bounds[:0], bounds[:0])]
-    for ids, terms in phrases:
-        for some in portions(postings.counts[terms].min(axis=1), _CANDIDATES_IN_MEMORY):
-            phrase, start, stop = _intersect(postings, terms[some], slop)
-            found.append(in_documents(ids[some].take(phrase), start, stop))
-    return pa.concat_tables(found)
+class _Segment:
+    """A segment's ``documents``, the positions that are their ``bounds``, and the ``phrases`` to search it for."""
+
+    def __init__(self, rows: pa.Table, phrases: _Phrases) -> None:
+        self.documents, self.phrases = pa.Table.from_struct_array(pc.list_flatten(rows["documents"])), phrases
+        self.bounds = bounds_of(self.documents["n_words"].to_numpy())
+        self._postings = _Postings(rows, phrases.vocabulary)
+
+    def matches(self, slop: int) -> Iterator[np.ndarray]:
+        """At least one portion of matches, as four rows: phrase, document, and start and stop in the segment."""
+        yield np.empty((4, 0), np.int64)
+        for numbers, terms in self._equally_long():
+            for some in portions(self._postings.counts[terms].min(axis=1), _CANDIDATES_IN_MEMORY):
+                phrase, start, stop = _intersect(self._postings, terms[some], slop)
+                document = np.searchsorted(self.bounds, start, side="right") - 1
+                yield np.stack([numbers[some][phrase], document, start, stop])[:, stop <= self.bounds[document + 1]]
+
+    def _equally_long(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Numbers and terms of the phrases whose terms all occur in the segment, in portions of one length."""
+        _, terms, starts, lengths, *_ = self.phrases
+        absent = bounds_of(self._postings.counts[terms] == 0)
+        possible = np.flatnonzero(absent[starts + lengths] == absent[starts])
+        for length in np.unique(lengths[possible]):
+            numbers = possible[lengths[possible] == length]
+            for some in portions(lengths[numbers], _TERMS_IN_MEMORY):
+                yield numbers[some], terms[starts[numbers[some], None] + np.arange(length)].astype(np.int64)
+
+
+def _list_matches(segment: _Segment, slop: int) -> pa.Table:
+    phrase, document, start, stop = np.hstack(list(segment.matches(slop)))
+    first, ids = segment.bounds[document], segment.phrases.ids.take(phrase)
+    keys = {key: segment.documents[key].take(document) for key in KEY}
+    return pa.table(keys | {"phrase_id": ids, "start": start - first, "stop": stop - first})
+
+
+def _merge_matches(segment: _Segment, slop: int) -> pa.Table:
+    """A row per document with matches. Each portion of those is folded at once into covered words and owners."""
+    phrases, bounds = segment.phrases, segment.bounds
+    depth, owned = np.zeros(bounds[-1] + 1, np.int64), np.empty(0, np.int64)
+    for phrase, document, start, stop in segment.matches(slop):
+        np.add.at(depth, start, 1)
+        np.add.at(depth, stop, -1)
+        distinct = np.unique(document * _POSITIONS + phrases.owner_starts[phrase], return_index=True)[1]
+        match, place = expand(phrases.owner_counts[phrase[distinct]])
+        owner = phrases.owners[phrases.owner_starts[phrase[distinct]][match] + place]
+        owned = np.union1d(owned, document[distinct][match] * _POSITIONS + owner)
+    hit, id_counts = np.unique(owned // _POSITIONS, return_counts=True)
+
+    is_covered = np.cumsum(depth) > 0
+    edges = np.union1d(np.flatnonzero(np.diff(is_covered, prepend=False)), bounds)
+    start, stop = np.stack([edges[:-1], edges[1:]])[:, is_covered[edges[:-1]]]
+    first = bounds[np.searchsorted(bounds, start, side="right") - 1]
+    spans = pa.StructArray.from_arrays([start - first, stop - first], ["start", "stop"])
+    lists = {
+        "spans": pa.ListArray.from_arrays([*np.searchsorted(start, bounds[hit]), len(start)], spans),
+        "passage_ids": pa.ListArray.from_arrays(bounds_of(id_counts), phrases.ids.take(owned % _POSITIONS)),
+    }
+    return pa.table({key: segment.documents[key].take(hit) for key in KEY} | lists)
 
 
 def _intersect(postings: _Postings, terms: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -85,6 +85,20 @@ def phrase_spans(text, phrase, slop):
     ]
 
 
+def overlap(text, items, width=10):
+    """A text's number of terms, how many lie in a window of some rows of id and text, and the ids of those rows."""
+    found, hit, ids = terms(text), set(), set()
+    places = defaultdict(list)
+    for place, term in enumerate(found):
+        places[term].append(place)
+    for item_id, item in ((item_id, terms(item)) for item_id, item in items):
+        for window in filter(None, (item[start : start + width] for start in range(max(len(item) - width + 1, 1)))):
+            for start in (start for start in places[window[0]] if found[start : start + len(window)] == window):
+                hit.update(range(start, start + len(window)))
+                ids.add(item_id)
+    return len(found), len(hit), sorted(map(str, ids - {None}))
+
+
 def without_repeated_runs(texts, min_lines, min_words):
     """The texts, taken in order, without every qualifying run of lines that was seen before."""
     runs, cleaned = {}, []

@@ -1,11 +1,12 @@
 """Phrase and proximity search in the positional index, and the benchmark check built on it."""
 
 import random
+from functools import partialmethod
 
 import pytest
 
 from clickloom.llm.decontamination import contamination, drop_contaminated
-from clickloom.llm.positional_index import build_index
+from clickloom.llm.positional_index import PositionalIndex, build_index
 from tests.llm import brute_force
 from tests.llm.samples import CLASHING_NAMES, documents_of, prose, with_clashing_columns
 from tests.support import assert_rows
@@ -54,3 +55,40 @@ def test_hits_are_counted_over_whole_texts_and_never_across_two(spark, tmp_path)
     assert_rows(drop_contaminated(documents, benchmark), clean)
     assert drop_contaminated(documents, benchmark.limit(0)).count() == len(expected)
     assert drop_contaminated(documents.where("text IS NULL"), benchmark).count() == 1
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """The number of phrases searched in each pass over an index, and the rows that it gave."""
+
+    def counting(index, phrases, *more):
+        found = scan(index, phrases, *more)
+        counts.append((len(phrases.starts), found.count()))
+        return found
+
+    counts, scan = [], PositionalIndex._scan
+    monkeypatch.setattr(PositionalIndex, "_scan", counting)
+    return counts
+
+
+def test_overlapping_hits_of_several_blocks_match_brute_force(spark, tmp_path, monkeypatch, passes):
+    monkeypatch.setattr(PositionalIndex, "cover", partialmethod(PositionalIndex.cover, block_bytes=100))
+    draw = random.Random(0)
+    texts = [" ".join(draw.choices("abcd", k=draw.randint(0, 60))) for _ in range(60)]
+    items = [(number % 20, " ".join(draw.choices("abcde", k=draw.randint(3, 9)))) for number in range(25)]
+    index = build_index(documents_of(spark, list(enumerate(texts))), str(tmp_path / "index"), segment_bytes=500)
+    found = contamination(index, documents_of(spark, items, "item_id long, text string"), window_words=4)
+    expected = [(number, *brute_force.overlap(text, items, width=4)) for number, text in enumerate(texts)]
+    assert_rows(found.drop("text_hash"), expected)
+    assert len(passes) > 2
+
+
+def test_a_shared_stem_is_searched_once_and_a_million_words_take_one_pass(spark, tmp_path, passes):
+    stem = prose(20) + " "
+    documents = documents_of(spark, [(number, stem + prose(10, -number)) for number in range(1_000, 2_000)])
+    items = [(number, stem + prose(5_000, number)) for number in range(1, 201)]
+    index = build_index(documents, str(tmp_path / "index"))
+    found = contamination(index, documents_of(spark, items, "item_id long, text string"))
+    assert_rows(found.selectExpr("min(n_hit)", "min(size(items))"), [(20, 200)])
+    ((searched, rows),) = passes
+    assert searched <= 11 + 200 * 5_000 and rows == 1_000
