@@ -65,19 +65,19 @@ def in_portions(batches: Iterable[pa.RecordBatch], column: str, budget: int) ->
 
 
 def word_folding(separators: Iterable[int]) -> bytes:
-    """A table for :func:`tokenize` that lower-cases A to Z and ends words at NUL and at the given bytes."""
+    """A table for :func:`tokenize` that lower-cases A to Z and ends words at spaces and at the given bytes."""
     ends_word = set(separators)
-    return bytes(0 if byte in ends_word else byte for byte in bytes(range(256)).lower())
+    return bytes(ord(" ") if byte in ends_word else byte for byte in bytes(range(256)).lower())
 
 
 def tokenize(texts: pa.Array, folding: bytes) -> Tokens:
     """Split whole texts into words without making a Python object for each."""
     data, text_bounds = bytes_of(texts)
     folded = data.tobytes().translate(folding)
-    in_word = np.frombuffer(folded, np.uint8) != 0
+    in_word = np.frombuffer(folded, np.uint8) != ord(" ")
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = in_word[1:] & in_word[:-1]
     continues[text_bounds] = False
     starts, ends = np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:]) + 1
-    words = binary_array(folded.translate(None, b"\0"), bounds_of(ends - starts)).dictionary_encode()
+    words = binary_array(folded.translate(None, b" "), bounds_of(ends - starts)).dictionary_encode()
     return Tokens(words.dictionary, words.indices.to_numpy(), np.searchsorted(starts, text_bounds))

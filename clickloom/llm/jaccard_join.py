@@ -5,6 +5,9 @@
 3. Crowds of them are broken up or settled as a whole, both exactly (:mod:`clickloom.llm.crowds`).
 4. The remaining candidates are verified on their texts (:mod:`clickloom.llm.tiles`).
 5. Connected components of the links give the classes.
+
+Counting the links of a large group whose similarities lie near the threshold takes all of its pairs. Finding its
+class does not: a few comparisons per set connect it, and what is connected need not be compared any further.
 """
 
 from __future__ import annotations
@@ -73,14 +76,29 @@ def jaccard_classes(documents: DataFrame, settings: JoinSettings = JoinSettings(
     Two rows are linked if their similarity reaches the threshold. ``n_links`` counts a row's links, those to exact
     copies and repeated rows included. Rows connected by links form a class. Its first document is the one with the
     lowest ``doc_id``, nulls last, and gives it its ``class_id``. A text shorter than a shingle is one shingle; a null
-    or wordless text is linked to nothing. Other columns are ignored.
+    or wordless text is linked to nothing. A text of any length is shingled whole, other columns are ignored, and no
+    rows give no rows.
     """
+    return _classes(documents, settings, counts_links=True)
+
+
+def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """One row, with all its columns, of the first document of each class of :func:`jaccard_classes`."""
+    classes = _classes(documents, settings, counts_links=False)
+    counted = materialize(classes.groupBy(*KEY, "is_first").count(), "class-members")
+    later = stored_lookup(counted.where("NOT is_first").select(*KEY), "duplicates")
+    return without_repeats(join_findings(documents, later, "left_anti"), counted.where("is_first AND count > 1"))
+
+
+def _classes(documents: DataFrame, settings: JoinSettings, counts_links: bool) -> DataFrame:
+    """:func:`jaccard_classes`, whose ``n_links`` means nothing unless it ``counts_links``."""
     sketches = materialize(_sketch(documents, settings), "sketches")
     sets = _distinct_sets(sketches)
     forest = build_forest(sets)
     matches = _probe_matches(documents, sets, probe_pairs(forest, settings.probes), settings)
     nodes = nodes_at(forest, depth_for_recall(settings.recall, settings.threshold, settings.trees, matches))
-    verified = materialize(_verify(documents, sets, materialize(shared_nodes(nodes), "nodes"), settings), "verified")
+    nodes = materialize(shared_nodes(nodes), "nodes")
+    verified = materialize(_verify(documents, sets, nodes, settings, counts_links), "verified")
     of_sets = _classes_of_sets(sets, verified, lowest_connected(verified.select("set_id", "root"), settings.task_links))
     classes = join_summary(sketches.select(*KEY, "digest"), of_sets, ["digest"], "left")
     first = F.coalesce("first", corpus_order())
@@ -92,13 +110,6 @@ def jaccard_classes(documents: DataFrame, settings: JoinSettings = JoinSettings(
     )
 
 
-def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """One row, with all its columns, of the first document of each class of :func:`jaccard_classes`."""
-    counted = materialize(jaccard_classes(documents, settings).groupBy(*KEY, "is_first").count(), "class-members")
-    later = stored_lookup(counted.where("NOT is_first").select(*KEY), "duplicates")
-    return without_repeats(join_findings(documents, later, "left_anti"), counted.where("is_first AND count > 1"))
-
-
 def _sketch(documents: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each row's labels and a 128-bit ``digest`` of its set, which is null if the set is empty."""
 
@@ -157,7 +168,9 @@ def _with_shingles(sets: DataFrame, width: int) -> DataFrame:
     return sets.mapInArrow(list_shingles, "set_id long, shingles array<long>")
 
 
-def _verify(documents: DataFrame, sets: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
+def _verify(
+    documents: DataFrame, sets: DataFrame, nodes: DataFrame, settings: JoinSettings, counts_links: bool
+) -> DataFrame:
     """Rows of ``set_id``, a ``root`` that it is connected to, and ``n_links``, which add up to its links to others."""
     crowd = sets.select("set_id", "first").join(crowded_sets(nodes, settings.crowd_candidates), "set_id")
     crowd = materialize(_with_shingles(_with_texts(documents, crowd), settings.shingle_words), "crowd")
@@ -168,13 +181,40 @@ def _verify(documents: DataFrame, sets: DataFrame, nodes: DataFrame, settings: J
     large = leaders.groupBy("leader").count().where(F.col("count") > settings.block_sets)
     close = cliques(crowd.join(join_summary(leaders, large, ["leader"], "left_semi"), "set_id"), settings.threshold)
     members = sets.select("set_id", "first", "copies", "n_bytes").join(leaders, "set_id").join(close, "set_id", "left")
-    dealt = deal_into_blocks(materialize(members, "members"), settings.block_sets, settings.block_bytes)
-    dealt = materialize(dealt.select("set_id", "first", "copies", "clique", "block"), "blocks")
+    members = materialize(members, "members")
+    dealt = _in_blocks(members if counts_links else _with_connected_parts(documents, members, settings), settings)
+    return _in_tiles(documents, dealt, blocks_to_meet(dealt, groups), settings).union(links_in_cliques(dealt))
+
+
+def _in_blocks(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    dealt = deal_into_blocks(members, settings.block_sets, settings.block_bytes)
+    return materialize(dealt.select("set_id", "first", "copies", "clique", "block", "adjacent"), "blocks")
 
-    meetings = materialize(blocks_to_meet(dealt, groups), "meetings")
-    texts = _with_texts(documents, dealt.join(meetings, "set_id", "left_semi"))
-    in_tiles = verify_tiles(texts.join(meetings, "set_id"), settings.shingle_words, settings.threshold)
-    return in_tiles.union(links_in_cliques(dealt))
+
+def _in_tiles(documents: DataFrame, dealt: DataFrame, meetings: DataFrame, settings: JoinSettings) -> DataFrame:
+    meetings = materialize(meetings, "meetings")
+    texts = _with_texts(documents, dealt.drop("adjacent").join(meetings, "set_id", "left_semi"))
+    return verify_tiles(texts.join(meetings, "set_id"), settings.shingle_words, settings.threshold)
+
+
+def _with_connected_parts(documents: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Let each large connected part of a family stand as a ``clique``, so that its members never meet again.
+
+    The parts are found by comparing each block of the family with itself and its two neighbours.
+    """
+    loose = members.where("clique IS NULL").groupBy("leader").count().where(F.col("count") > settings.block_sets)
+    loose = materialize(loose, "loose-families")
+    if loose.isEmpty():
+        return members
+    mixed = members.join(loose, "leader", "left_semi").withColumn("clique", F.lit(None).cast("long"))
+    dealt = _in_blocks(mixed, settings)
+    found = _in_tiles(documents, dealt, dealt.select("set_id", F.explode("adjacent").alias("other")), settings)
+    links = materialize(found.union(links_in_cliques(members)).select("set_id", "root"), "first-links")
+    parts = lowest_connected(links, settings.task_links)
+    large = parts.groupBy("root").count().where(F.col("count") > settings.block_sets)
+    connected = members.join(join_summary(parts, large, ["root"], "left_semi"), "set_id", "left")
+    # Set numbers are positive, so a part cannot be mistaken for the clique of a leader.
+    return materialize(connected.withColumn("clique", F.coalesce(-F.col("root"), "clique")).drop("root"), "members")
 
 
 def _classes_of_sets(sets: DataFrame, verified: DataFrame, roots: DataFrame) -> DataFrame:

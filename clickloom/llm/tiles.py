@@ -22,11 +22,16 @@ send_with_tasks(__name__)
 
 
 def deal_into_blocks(sets: DataFrame, block_sets: int, block_bytes: int) -> DataFrame:
-    """Add a ``block`` to sets. Those with the same ``leader`` and ``clique`` share as few as hold their ``n_bytes``."""
+    """Add a ``block`` to sets. Those with the same ``leader`` and ``clique`` share as few as hold their ``n_bytes``.
+
+    The blocks of such a family form a ring, and ``adjacent`` lists a set's own and the two beside it.
+    """
     sets = sets.withColumn("family", F.xxhash64("leader", F.isnull("clique")))
     needed = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("n_bytes") / block_bytes))
     sized = join_summary(sets, sets.groupBy("family").agg(needed.alias("blocks")), ["family"])
-    return sized.withColumn("block", F.xxhash64("family", F.pmod(F.xxhash64("set_id"), "blocks")))
+    place = F.pmod(F.xxhash64("set_id"), "blocks")
+    ring = [F.xxhash64("family", F.pmod(place + step, "blocks")) for step in (0, -1, 1)]
+    return sized.withColumns({"block": ring[0], "adjacent": F.array_distinct(F.array(*ring))})
 
 
 def blocks_to_meet(sets: DataFrame, groups: DataFrame) -> DataFrame:

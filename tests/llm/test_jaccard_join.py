@@ -30,7 +30,8 @@ def test_classes_and_links_match_all_pairs_when_groups_span_many_blocks(spark):
     sharing_a_passage = [prose(60, seed=2) + " " + prose(draw.randint(3, 25), seed) for seed in range(10, 70)]
     at_the_threshold = [" ".join(words[800 : 800 + length]) for length in (54, 44, 35)]
     long_texts = [prose(30_000, seed=3), edited(prose(30_000, seed=3), 100, draw)]
-    texts = [*crowd, *chain, *sharing_a_passage, *at_the_threshold, *long_texts, "a b", "A\tB", "a", "", "", None]
+    texts = [*crowd, *chain, *sharing_a_passage, *at_the_threshold, *long_texts]
+    texts += ["a b", "A\tB", "a\0b", "a", "", "", None]
     draw.shuffle(texts)
     rows = [*enumerate(texts), (None, crowd[0]), (None, "no id"), (0, "a"), (0, "a"), (-(2**63), chain[-1])]
     settings = JoinSettings(block_sets=20, block_bytes=100_000, task_links=100)
@@ -53,6 +54,21 @@ def test_close_copies_and_a_shared_passage_cost_no_pairs(spark, monkeypatch):
     assert sent_to_tiles[0] < 100
 
 
+def test_classes_near_the_threshold_cost_texts_in_proportion_and_match_all_pairs(spark, monkeypatch):
+    def counting(meetings, *settings):
+        sent_to_tiles[-1] += meetings.count()
+        return verify_tiles(meetings, *settings)
+
+    draw, sent_to_tiles = random.Random(0), []
+    monkeypatch.setattr(jaccard_join, "verify_tiles", counting)
+    for count in (200, 800):
+        rows = list(enumerate(edited(prose(150), changes, draw) for changes in [2] * count + [3, 3, 4, 5, 9]))
+        sent_to_tiles.append(0)
+        kept = drop_near_duplicates(documents_of(spark, rows), JoinSettings(block_sets=50))
+        assert_rows(kept.select("doc_id"), {row[1:2] for row in brute_force.jaccard_classes(rows)})
+    assert sent_to_tiles[1] < 5 * sent_to_tiles[0]
+
+
 def test_one_row_of_each_class_stays(spark):
     text, other = prose(100), prose(100, seed=1)
     rows = [(2, text), (1, text + " more"), (1, text + " more"), (1, other), (None, other), (3, None), (4, None)]
