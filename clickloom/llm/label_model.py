@@ -9,19 +9,23 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.scratch import materialize
+
 GOOD, ABSTAIN, BAD = 1, 0, -1
-# Bounds the table of vote patterns at 3 ** 10 rows, whatever the size of the corpus.
-MAX_RULES = 10
 
 # Where the estimates start. Each also counts as a few observations, which keeps a tiny corpus from extremes.
 _PRIOR_ACCURACY, _PRIOR_GOOD_SHARE, _PRIOR_WEIGHT = 0.8, 0.6, 4.0
 # Rules are never quite independent. Unchecked, the estimate ends up taking one of them for the truth itself.
 _HIGHEST_ACCURACY = 0.99
 _MAX_STEPS, _TOLERANCE = 500, 1e-9
+# Up to this many vote patterns are fetched once. More stay in Spark, and each step is then one aggregation.
+_FETCHED_PATTERNS = 10_000
 
 Pattern = tuple[int, ...]
 
@@ -44,35 +48,61 @@ class LabelModel:
         return 1 / (1 + F.exp(-evidence - _log_odds(self.good_share)))
 
 
+class _Tally(NamedTuple):
+    """Rows, expected good rows, and for each rule its expected right votes and all the votes that it cast."""
+
+    rows: float
+    good: float
+    right: list[float]
+    cast: list[float]
+
+
 def fit_label_model(voted: DataFrame, rules: int) -> LabelModel:
-    """Estimate the model by expectation-maximisation from the ``votes`` of all rows.
+    """Estimate the model by expectation-maximisation from the ``votes`` of all rows, for any number of rules.
 
-    Rows with the same votes are alike to the model, so one aggregation yields all that the iterations need.
+    Rows with the same votes are alike to the model, so the iterations need only the count of each pattern.
     """
-    if not 1 <= rules <= MAX_RULES:
-        raise ValueError(f"A label model takes 1 to {MAX_RULES} rules.")
-    counts = {tuple(votes): count for votes, count in sorted(voted.groupBy("votes").count().collect())}
+    if rules < 1:
+        raise ValueError("A label model needs at least one rule.")
+    patterns = materialize(voted.groupBy("votes").count(), "vote-patterns")
+    tally = partial(_tally_in_spark, patterns)
+    if len(fetched := patterns.take(_FETCHED_PATTERNS + 1)) <= _FETCHED_PATTERNS:
+        tally = partial(_tally, {tuple(votes): count for votes, count in sorted(fetched)})
     model = LabelModel(_PRIOR_GOOD_SHARE, (_PRIOR_ACCURACY,) * rules)
     for _ in range(_MAX_STEPS):
-        earlier, model = model, _improved(model, counts)
+        earlier, model = model, _likeliest(tally(model))
         if math.dist((earlier.good_share, *earlier.accuracies), (model.good_share, *model.accuracies)) < _TOLERANCE:
             break
     return model
 
 
-def _improved(model: LabelModel, counts: Mapping[Pattern, int]) -> LabelModel:
+def _tally(counts: Mapping[Pattern, int], model: LabelModel) -> _Tally:
     """Take each pattern's posterior as its label, and measure the rules against those labels."""
     prior, weights = _log_odds(model.good_share), model.weights
     good, right, cast = 0.0, [0.0] * len(weights), [0] * len(weights)
     for votes, count in counts.items():
-        belief = 1 / (1 + math.exp(-prior - math.sumprod(weights, votes)))
+        belief = (1 + math.tanh((prior + math.sumprod(weights, votes)) / 2)) / 2
         good += count * belief
         for rule, vote in enumerate(votes):
             if vote != ABSTAIN:
                 right[rule] += count * (belief if vote == GOOD else 1 - belief)
                 cast[rule] += count
-    accuracies = tuple(min(_smoothed(*tally, _PRIOR_ACCURACY), _HIGHEST_ACCURACY) for tally in zip(right, cast))
-    return LabelModel(_smoothed(good, sum(counts.values()), _PRIOR_GOOD_SHARE), accuracies)
+    return _Tally(sum(counts.values()), good, right, cast)
+
+
+def _tally_in_spark(patterns: DataFrame, model: LabelModel) -> _Tally:
+    """:func:`_tally` as one aggregation of the stored patterns."""
+    count, belief = F.col("count"), F.col("belief")
+    votes = [F.col("votes")[rule] for rule in range(len(model.accuracies))]
+    right = [F.sum(count * F.abs(vote) * (0.5 + vote * (belief - 0.5))) for vote in votes]
+    cast = [F.sum(count * F.abs(vote)) for vote in votes]
+    believed = patterns.withColumn("belief", model.posterior(F.col("votes")))
+    return _Tally(*believed.agg(F.sum(count), F.sum(count * belief), F.array(*right), F.array(*cast)).first())
+
+
+def _likeliest(tally: _Tally) -> LabelModel:
+    accuracies = (min(_smoothed(*votes, _PRIOR_ACCURACY), _HIGHEST_ACCURACY) for votes in zip(tally.right, tally.cast))
+    return LabelModel(_smoothed(tally.good, tally.rows, _PRIOR_GOOD_SHARE), tuple(accuracies))
 
 
 def _log_odds(probability: float) -> float:

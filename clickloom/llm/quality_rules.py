@@ -64,7 +64,8 @@ def judge_quality(documents: DataFrame, rules: Sequence[Rule] = PROSE_RULES, min
     ``p_good`` is the posterior probability of good quality, with accuracies estimated from all rows. A text fails the
     base if it has under 50 words or over half of them lie in repeated phrases. It is kept if it passes the base and
     ``p_good`` reaches ``min_probability``. A null text counts as empty: all measures are 0 and it fails the base.
-    Repeated rows and rows without an id are judged like any other, and other columns are ignored.
+    Repeated rows and rows without an id are judged like any other, and other columns are ignored. A text of any
+    length is measured whole, and no rows give no verdicts and the starting model.
     """
     measured = keyed(documents, F.inline(F.array(text_measures("text"))))
     voted = materialize(measured, "measures").withColumn("votes", F.array(*(rule.vote() for rule in rules)))

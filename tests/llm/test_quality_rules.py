@@ -1,10 +1,12 @@
 """Text measures, and learning the rules' accuracies without labels."""
 
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom.llm import label_model
 from clickloom.llm.label_model import fit_label_model
 from clickloom.llm.quality_rules import judge_quality, text_measures
 from tests.llm import brute_force
@@ -40,6 +42,48 @@ def test_accuracies_are_recovered_and_beat_a_majority_vote(spark):
     assert right > sum((sum(votes) >= 0) == (truth == 1) for truth, votes in rows) + 500
 
 
+def test_twenty_rules_are_fitted_in_spark_just_as_in_memory(spark, monkeypatch):
+    draw, accuracies = random.Random(1), [0.6 + 0.015 * rule for rule in range(20)]
+    rows = [
+        ([0 if draw.random() < 0.3 else truth if draw.random() < right else -truth for right in accuracies],)
+        for truth in draw.choices([1, -1], k=12_000)
+    ]
+    voted = documents_of(spark, rows, "votes array<int>")
+    with monkeypatch.context() as patched:
+        patched.delattr(label_model, "_tally")
+        model = fit_label_model(voted, 20)
+    assert model.accuracies == pytest.approx(accuracies, abs=0.025)
+    monkeypatch.setattr(label_model, "_FETCHED_PATTERNS", 12_000)
+    assert fit_label_model(voted, 20).accuracies == pytest.approx(model.accuracies)
+
+
+def test_votes_and_posteriors_follow_from_the_measures_by_bayes_rule(spark):
+    def vote(is_bad, is_good=False):
+        return -1 if is_bad else int(is_good)
+
+    # Made-up junk of several kinds, beside prose.
+    spoilers = [str, str.upper, lambda text: text.replace(" ", "# "), lambda text: text * 3, lambda text: text[:99]]
+    texts = [spoil(prose(80, seed)) for seed in range(6) for spoil in [*spoilers, str, str]]
+    judgement = judge_quality(documents_of(spark, list(enumerate(texts))))
+    model, rows = judgement.model, judgement.verdicts.collect()
+    for row in rows:
+        assert row.votes == [
+            vote(row.n_non_letters > row.n_words / 2, 100 * row.n_non_letters <= 35 * row.n_words),
+            vote(row.n_sentences <= row.n_stops / 2, 4 * row.n_sentences >= 3 * row.n_stops),
+            vote(10 * row.n_repeat_words > 3 * row.n_words, 10 * row.n_repeat_words <= row.n_words),
+            vote(10 * row.n_dup_lines > 3 * row.n_lines),
+            vote(10 * row.n_symbols > row.n_words),
+            vote(10 * row.n_capitals > 3 * row.word_chars),
+            vote(not 3 <= row.word_chars / row.n_words <= 10),
+        ]
+        cast = [(each, max(accuracy, 0.5)) for each, accuracy in zip(row.votes, model.accuracies) if each]
+        good, bad = (math.prod(right if each == truth else 1 - right for each, right in cast) for truth in (1, -1))
+        good, bad = good * model.good_share, bad * (1 - model.good_share)
+        assert row.p_good == pytest.approx(good / (good + bad))
+        assert row.kept == (good >= bad and not row.base_failed)
+    assert {row.kept for row in rows} == {True, False}
+
+
 def test_one_failed_rule_is_outweighed_but_several_are_not(spark):
     texts = [prose(100, seed) for seed in range(100)]
     # Made-up junk: symbols after every word, and a bare list.
