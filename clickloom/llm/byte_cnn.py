@@ -41,7 +41,7 @@ class Network(NamedTuple):
 
 @dataclass(frozen=True)
 class Training:
-    """The size of the network and the length of its training."""
+    """The size of the network and its training: at least ``steps``, and enough of them to see every text."""
 
     filters: int = 24
     filter_width: int = 5
@@ -98,9 +98,9 @@ def fit(texts: pa.Array, labels: np.ndarray, training: Training = Training()) ->
     network = initial_network(training, random)
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
-    for step in range(1, training.steps + 1 if all(map(len, classes)) else 0):
-        batch = np.concatenate([random.choice(members, training.texts_per_class) for members in classes])
-        rate = training.learning_rate * min(1.0, 2 * (1 - (step - 1) / training.steps))
+    batches = _balanced_batches(classes, training, random) if all(map(len, classes)) else []
+    for step, batch in enumerate(batches, 1):
+        rate = training.learning_rate * min(1.0, 2 * (1 - (step - 1) / len(batches)))
         slopes = gradient(network, texts.take(batch), labels[batch])
         for weights, slope, mean, square in zip(network, slopes, means, squares):
             mean += 0.1 * (slope - mean)
@@ -110,6 +110,14 @@ def fit(texts: pa.Array, labels: np.ndarray, training: Training = Training()) ->
     return network._replace(output_bias=network.output_bias + np.log((len(classes[1]) + 1) / (len(classes[0]) + 1)))
 
 
+def _balanced_batches(classes: list[np.ndarray], training: Training, random: np.random.Generator) -> np.ndarray:
+    """A row of text numbers per step. Each class is gone through in random order, as often as it takes."""
+    steps = max(training.steps, -(-max(map(len, classes)) // training.texts_per_class))
+    draws = steps * training.texts_per_class
+    orders = (np.concatenate([random.permutation(each) for _ in range(0, draws, len(each))]) for each in classes)
+    return np.hstack([order[:draws].reshape(steps, -1) for order in orders])
+
+
 def initial_network(training: Training, random: np.random.Generator) -> Network:
     """Random inner weights under an output layer that gives one half for every text."""
     return Network(

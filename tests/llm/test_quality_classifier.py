@@ -3,8 +3,9 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from clickloom.llm import byte_cnn, quality_classifier
+from clickloom.llm import byte_cnn, quality_classifier, queries
 from clickloom.llm.byte_cnn import Training, gradient, initial_network, probabilities
 from clickloom.llm.quality_classifier import keep_good, quality_score, train_classifier
 from tests.llm.samples import CLASHING_NAMES, documents_of, prose, with_clashing_columns
@@ -27,6 +28,37 @@ def made_up_document(number):
     return (prose(300, -number) if number % 8 < 2 else "") + (spoilt[number % 3] if number % 2 else text)
 
 
+def test_scores_match_a_plain_loop_over_chunks_and_bytes(network):
+    def score(text):
+        data, features, earlier = list(text.encode()), [], None
+        for start in range(0, max(len(data) - 4, 1), 44):
+            chunk = (data[start : start + 48] + [256] * 48)[:48]
+            responses = [sum(network.filters[step, chunk[place + step]] for step in range(5)) for place in range(44)]
+            pooled = np.max(responses, axis=0)
+            features.append(np.maximum([*pooled, np.sum(pooled == earlier)] @ network.hidden + network.hidden_bias, 0))
+            earlier = pooled
+        summary = [*np.mean(features, axis=0), *np.max(features, axis=0)]
+        return 1 / (1 + np.exp(-np.dot(summary, network.output) - network.output_bias[0]))
+
+    texts = ["", "é", "x" * 48, "y" * 49, "ab" * 100, prose(200)]
+    assert probabilities(network, pa.array(texts)) == pytest.approx(list(map(score, texts)))
+
+
+def test_training_sees_every_text_of_a_large_sample():
+    batches = byte_cnn._balanced_batches([np.arange(900), np.arange(900, 8_000)], Training(), np.random.default_rng(0))
+    assert set(batches.ravel()) == set(range(8_000)) and ((batches < 900).sum(axis=1) == 8).all()
+
+
+def test_held_out_labels_change_no_weight(spark, tmp_path):
+    documents = documents_of(spark, [(number, made_up_document(number)[:99]) for number in range(40)])
+    networks = []
+    for is_flipped in (F.lit(False), queries.is_held_out()):
+        labels = documents.select("doc_id", ((F.col("doc_id") % 2 == 0) != is_flipped).cast("int").alias("quality"))
+        labels.write.parquet(f"{tmp_path}/{len(networks)}/labels.parquet")
+        networks.append(queries.trained_classifier(documents, f"{tmp_path}/{len(networks)}"))
+    assert all(map(np.array_equal, *networks))
+
+
 def test_gradient_matches_finite_differences(network):
     texts, labels = pa.array([prose(30), "", "é", prose(12, seed=1)]), np.array([1, 0, 1, 0])
 
