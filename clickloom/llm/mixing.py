@@ -20,6 +20,8 @@ from clickloom.llm.splitting_tree import deal_blocks
 from clickloom.operators.ordering import POSITION, cumulate, number_rows
 from clickloom.scratch import materialize
 
+_MOST_TASKS = 2**18
+
 
 @dataclass(frozen=True)
 class MixSettings:
@@ -43,7 +45,7 @@ class MixSettings:
 
 @dataclass(frozen=True)
 class Mix:
-    """The plan of a mix.
+    """The plan of a mix of ``shard_count`` shards.
 
     ``rows``     each input ``row`` with its key, ``source`` and ``size`` in words
     ``sources``  each ``source`` with its ``source_number``, ``source_size``, ``weight`` and ``target``
@@ -53,14 +55,22 @@ class Mix:
     rows: DataFrame
     sources: DataFrame
     spans: DataFrame
+    shard_count: int
 
     def usage(self) -> DataFrame:
-        """Each input row with its source's figures and the words ``taken`` from it, repeats counted."""
-        taken = self.spans.groupBy("row").agg(F.sum("words").alias("taken"))
-        return _with_sources(self.rows, self.sources).join(taken, "row", "left").fillna(0, "taken").drop("row")
+        """Each input row with its source's figures and the words ``taken`` from it, repeats counted.
+
+        ``shards`` and ``positions`` say where its uses go, epoch by epoch.
+        """
+        places = F.sort_array(F.collect_list(F.struct("epoch", "shard", POSITION)))
+        uses = self.spans.groupBy("row").agg(
+            F.sum("words").alias("taken"), places["shard"].alias("shards"), places[POSITION].alias("positions")
+        )
+        rows = _with_sources(self.rows, self.sources).join(uses, "row", "left").fillna(0, "taken").drop("row")
+        return rows.withColumns({name: F.coalesce(name, F.array()) for name in ("shards", "positions")})
 
     def apply(self, documents: DataFrame, with_places: bool = True) -> DataFrame:
-        """The mixed rows of the planned documents, shard by shard in shuffled order.
+        """The mixed rows of the planned documents, in order: by ascending shard, and shuffled within each.
 
         ``with_places`` adds ``shard``, ``position`` and ``epoch``, in place of columns so named. Rows that are equal
         in id, text and source all take their other columns from one of them.
@@ -74,7 +84,9 @@ class Mix:
         span = F.col(found)
         first_words = F.format_string(f"^(?:[{BLANKS}]*+[^{BLANKS}]++){{%d}}+", span["words"])
         text = F.when(span["words"] < span["size"], F.regexp_substr("text", first_words)).otherwise(F.col("text"))
-        in_order = mixed.repartition(span["shard"]).sortWithinPartitions(span["shard"], span[POSITION])
+        tasks = min(self.shard_count, _MOST_TASKS)
+        task = F.floor(span["shard"] * tasks / self.shard_count).cast("int")
+        in_order = mixed.repartitionById(tasks, task).sortWithinPartitions(span["shard"], span[POSITION])
         return in_order.withColumns({"text": text} | {name: span[name] for name in places}).drop(found)
 
 
@@ -84,7 +96,8 @@ def plan_mix(documents: DataFrame, weight: Column, settings: MixSettings = MixSe
     ``weight`` is an expression of a source's ``source``, ``source_size`` and ``source_number``, which counts from 0
     in code point order with the null source last. Sources share the words by weight; what a source cannot give
     within ``max_epochs`` is shared among the others. A null or non-positive weight takes nothing. Words are the runs
-    between ASCII white space; a null or wordless text has size 0 and is never taken. Repeated rows each count.
+    between ASCII white space; a null or wordless text has size 0 and is never taken. Repeated rows each count,
+    a text of any length is counted whole, and no rows give an empty mix.
     """
     sizes = keyed(documents, "source", F.size(words_of("text")).cast("long").alias("size"))
     rows = materialize(sizes.withColumn("row", F.monotonically_increasing_id()), "mix-rows")
@@ -99,7 +112,7 @@ def plan_mix(documents: DataFrame, weight: Column, settings: MixSettings = MixSe
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(settings.seed), "shard", *place), *place)
     position = (F.row_number().over(shuffled) - 1).alias(POSITION)
     spans = dealt.select("row", *KEY, "source", "size", "epoch", "words", "shard", position)
-    return Mix(rows, sources, materialize(spans, "mix-spans"))
+    return Mix(rows, sources, materialize(spans, "mix-spans"), shards)
 
 
 def _wanted_words() -> Column:

@@ -16,11 +16,11 @@ from clickloom.llm.hard_negatives import build_summary_index, mine_hard_negative
 from clickloom.llm.jaccard_join import jaccard_classes
 from clickloom.llm.line_dedup import delete_repeated_runs
 from clickloom.llm.manifest import build_manifest, digest_of, siblings
-from clickloom.llm.mixing import plan_mix
+from clickloom.llm.mixing import MixSettings, plan_mix
 from clickloom.llm.positional_index import build_index
 from clickloom.llm.quality_classifier import KEEP_FROM_SCORE, quality_score, train_classifier
 from clickloom.llm.quality_rules import judge_quality
-from clickloom.llm.sharding import text_bytes, write_shards
+from clickloom.llm.sharding import SHARD_BYTES, text_bytes, write_shards
 from clickloom.llm.tables import read_corpus_table
 from clickloom.llm.url_filter import ALLOW, BLOCK, judge_urls
 from clickloom.llm.warc import read_records, write_archives
@@ -35,6 +35,7 @@ URL_RULES = [
 ]
 # Given to the sources in the order of their names, over and over.
 SOURCE_WEIGHTS = [5, 2, 1]
+SOURCE_MIX = MixSettings()
 
 _FOLDS = 5
 _ROWS_PER_ANCHOR = 50
@@ -165,7 +166,7 @@ def classifier_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents into shards of bounded size, and list each one's shard and bytes as they are read back."""
-    shards = write_shards(read_corpus_table(spark, data_dir, "documents"), new_folder(spark, "shards"))
+    shards = write_shards(read_corpus_table(spark, data_dir, "documents"), new_folder(spark, "shards"), SHARD_BYTES)
     return shards.select("doc_id", "shard", text_bytes().alias("n_bytes"))
 
 
@@ -183,9 +184,9 @@ def source_weight() -> Column:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words taken from each document for a mix of 150% of the corpus, in at most two epochs of any source."""
-    mix = plan_mix(read_corpus_table(spark, data_dir, "documents"), source_weight())
-    return mix.usage().select("doc_id", "size", "source_size", "target", "taken")
+    """The words taken from each document, and where they go, in a mix of 150% of the corpus and up to two epochs."""
+    mix = plan_mix(read_corpus_table(spark, data_dir, "documents"), source_weight(), SOURCE_MIX)
+    return mix.usage().select("doc_id", "size", "source_size", "target", "taken", "shards", "positions")
 
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.documents import stored_lookup
+from clickloom.llm.documents import join_findings, stored_lookup, unused_name
 from clickloom.llm.expressions import or_empty
 from clickloom.operators.joins import join_summary
-from clickloom.operators.ordering import cumulate
+from clickloom.operators.ordering import POSITION, cumulate, running_total
 from clickloom.scratch import materialize
 
 SHARD_BYTES = 32 * 2**20
@@ -34,6 +35,7 @@ class Directory:
 
     levels: list[DataFrame]
     max_bytes: int
+    order: str | None
 
     def buckets(self) -> DataFrame:
         """Each non-empty bucket's ``depth`` and ``prefix``, its ``bytes`` and ``rows``, and its ``largest`` row."""
@@ -46,16 +48,35 @@ def text_bytes() -> Column:
     return F.octet_length(or_empty("text")).cast("long")
 
 
-def row_hash() -> Column:
-    """The 60-bit hash of ``doc_id`` and ``text``. Copies of a text under other ids therefore spread evenly."""
-    return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - _HASH_BITS)
+def row_hash(order: str | None = None) -> Column:
+    """The 60-bit hash of ``doc_id``, ``text`` and any ``order`` column. Copies under other ids thus spread evenly."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "text", *filter(None, [order])), 64 - _HASH_BITS)
 
 
-def build_directory(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> Directory:
+def with_stored_positions(documents: DataFrame) -> DataFrame:
+    """Add ``position``, in place of a column so named: a row's place, from 0, in the Parquet files taken by name.
+
+    Rows that are not read straight from Parquet are first stored in the order in which they come.
+    """
+    try:
+        origin = documents.metadataColumn("_metadata")
+        places = documents.select(origin["file_path"].alias("file"), origin["row_index"])
+    except AnalysisException:
+        return with_stored_positions(materialize(documents, "ordered-rows"))
+    sizes = materialize(places.groupBy("file", F.length("file").alias("name_length")).count(), "file-rows")
+    totals = running_total(sizes, ["name_length", "file"], "count", sizes.count())
+    starts = stored_lookup(totals.selectExpr("file", "so_far - count AS start"), "file-starts")
+    name = unused_name(documents, "origin")
+    found = join_findings(documents.withColumn(name, origin), starts, "inner", {"file": F.col(name)["file_path"]})
+    position = F.col(found.columns[-1])["start"] + F.col(name)["row_index"]
+    return found.drop(POSITION).withColumn(POSITION, position).drop(name, found.columns[-1])
+
+
+def build_directory(documents: DataFrame, max_bytes: int = SHARD_BYTES, order: str | None = None) -> Directory:
     """Split buckets until each fits ``max_bytes`` or holds a single hash. The texts are read once."""
     if max_bytes < 1:
         raise ValueError("A shard must be allowed at least one byte.")
-    pending = materialize(documents.select(row_hash().alias("hash"), text_bytes().alias("bytes")), "row-sizes")
+    pending = materialize(documents.select(row_hash(order).alias("hash"), text_bytes().alias("bytes")), "row-sizes")
     levels = []
     for depth in range(_BITS_PER_LEVEL, _HASH_BITS + 1, _BITS_PER_LEVEL):
         pending = pending.withColumn("slot", _slot(depth))
@@ -64,7 +85,7 @@ def build_directory(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> Direc
         if oversized.isEmpty():
             break
         pending = pending.join(oversized, "slot", "left_semi")
-    return Directory(levels, max_bytes)
+    return Directory(levels, max_bytes, order)
 
 
 def assign_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -77,15 +98,19 @@ def assign_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFra
     return _look_up(documents, build_directory(documents, max_bytes))
 
 
-def gather_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """:func:`assign_shards` with each shard's rows together. The number of tasks follows that of the shards."""
-    directory = build_directory(documents, max_bytes)
+def gather_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES, order: str | None = None) -> DataFrame:
+    """:func:`assign_shards` with each shard's rows together. The number of tasks follows that of the shards.
+
+    A column named as ``order`` sorts each shard. It is hashed too, so the uses of one document are placed apart.
+    """
+    directory = build_directory(documents, max_bytes, order)
     shards = F.least(F.ceil(F.col("bytes") / max_bytes), "rows")
     tasks = min(directory.buckets().agg(F.sum(shards)).first()[0] or 1, _MOST_TASKS)
     # Hashing the names would pile several shards on some tasks. Their prefixes, read as fractions, lie evenly.
     bits, part = (F.concat(F.lit("0"), F.regexp_extract("shard", "h([01]*)-?(.*)", group)) for group in (1, 2))
     task = F.floor(F.conv(bits, 2, 10).cast("double") / F.pow(2, F.length(bits) - 1) * tasks) + part.cast("long")
-    return _look_up(documents, directory).repartitionById(tasks, task.cast("int")).sortWithinPartitions("shard")
+    gathered = _look_up(documents, directory).repartitionById(tasks, task.cast("int"))
+    return gathered.sortWithinPartitions("shard", *filter(None, [order]))
 
 
 def write_shards(documents: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -118,7 +143,7 @@ def _split_level(rows: DataFrame, depth: int, max_bytes: int) -> DataFrame:
 
 def _look_up(documents: DataFrame, directory: Directory) -> DataFrame:
     """Follow the directory's levels to each row's ``shard``."""
-    rows = documents.drop("shard").select(F.struct("*").alias("row"), row_hash().alias("hash"))
+    rows = documents.drop("shard").select(F.struct("*").alias("row"), row_hash(directory.order).alias("hash"))
     rows, max_bytes = rows.withColumn("home", F.lit(None)), directory.max_bytes
     for number, level in enumerate(directory.levels, 1):
         rows = rows.withColumn("slot", _slot(number * _BITS_PER_LEVEL)).join(level, "slot", "left")

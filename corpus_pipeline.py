@@ -1,49 +1,66 @@
 """From raw documents to training shards: filter by quality, deduplicate, decontaminate, mix and shard.
 
 Each stage takes all that the one before it kept. That is written as Parquet below ``spark.checkpoint.dir``
-and read again, so a lost executor costs at most part of one stage.
+and read again, so a lost executor costs at most part of one stage. A stage's working tables are deleted once its
+result is stored. Every stage reads whole texts of any length, passes further columns on unchanged, and makes an empty
+corpus of an empty one.
 """
 
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.llm.decontamination import drop_contaminated
 from clickloom.llm.jaccard_join import drop_near_duplicates
-from clickloom.llm.mixing import MixSettings, plan_mix
+from clickloom.llm.mixing import plan_mix
 from clickloom.llm.quality_classifier import keep_good
-from clickloom.llm.queries import source_weight, trained_classifier
-from clickloom.llm.sharding import gather_shards
+from clickloom.llm.queries import SOURCE_MIX, source_weight, trained_classifier
+from clickloom.llm.sharding import SHARD_BYTES, gather_shards, with_stored_positions
 from clickloom.llm.tables import read_corpus_table
-from clickloom.scratch import materialize
+from clickloom.scratch import materialize_alone
 from clickloom.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the byte-level classifier accepts. Without any labels it accepts all."""
+    """The documents that the byte-level classifier accepts; all of them if there are no labels.
+
+    A null text is judged as an empty one, and repeated rows and those without an id like any other.
+    """
     return keep_good(docs, trained_classifier(docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of exact and near copies. Repeated rows become one."""
+    """The first document of each group of exact and near copies: the lowest id, nulls last.
+
+    Repeated rows become one. A null or wordless text is a copy of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that share no ten-word window with a benchmark item."""
+    """The documents that share no ten-word window with a benchmark item. Null and empty texts stay."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Whole documents, each up to twice, so that the sources come near their targets. Wordless ones are not taken."""
-    return plan_mix(docs, source_weight(), MixSettings(whole_documents=True)).apply(docs, with_places=False)
+    """Whole documents, each up to twice, so that the sources come near their targets, in the order of the mix.
+
+    Null and wordless texts are not taken, the null source is a source, and repeated rows each count.
+    """
+    return plan_mix(docs, source_weight(), replace(SOURCE_MIX, whole_documents=True)).apply(docs, with_places=False)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row with its ``shard``; the rows of a shard lie together."""
-    return gather_shards(docs)
+    """Every row with its ``position`` in the stored mix and its ``shard``, in place of columns so named.
+
+    The rows of a shard lie together, in the order of the mix. Each use of a document is placed on its own, and a
+    null text counts no bytes.
+    """
+    return gather_shards(with_stored_positions(docs), SHARD_BYTES, order="position")
 
 
 STAGES = [
@@ -57,10 +74,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder that also holds ``labels`` and ``benchmark``."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return STAGES[-1][1](spark, docs, sf_dir)
+
+    def through(count: int) -> DataFrame:
+        if count == 1:
+            docs = read_corpus_table(spark, sf_dir, "documents")
+        else:
+            docs = materialize_alone(spark, partial(through, count - 1), STAGES[count - 2][0])
+        return STAGES[count - 1][1](spark, docs, sf_dir)
+
+    return through(len(STAGES))
 
 
 def main() -> None:

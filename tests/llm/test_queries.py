@@ -4,19 +4,22 @@ import hashlib
 import zlib
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from itertools import groupby
 from operator import itemgetter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from clickloom.llm import documents, queries
+from clickloom.llm import documents, mixing, queries
 from clickloom.llm.__main__ import main
 from clickloom.llm.tables import read_corpus_table
 from clickloom.scratch import materialize, shared_folder
 from clickloom.session import scoped_settings
 from tests.executor_loss import losing_the_executor
 from tests.llm import brute_force
+from tests.llm.samples import CLASHING_NAMES, with_clashing_columns
 from tests.support import assert_rows
 
 TEXTS = "SELECT doc_id, text FROM documents"
@@ -100,6 +103,22 @@ def test_shards_hold_every_row(rows_of, corpus_sql):
     assert_rows(rows_of(queries.document_shards), expected)
 
 
+def test_a_lower_limit_splits_the_documents_into_shards_that_fit(spark, corpus_dirs, rows_of, monkeypatch):
+    monkeypatch.setattr(queries, "SHARD_BYTES", 60_000)
+    rows, sizes = queries.document_shards(spark, corpus_dirs["sample"]).collect(), defaultdict(list)
+    assert_rows([row[::2] for row in rows], [row[::2] for row in rows_of(queries.document_shards)])
+    for row in rows:
+        sizes[row.shard].append(row.n_bytes)
+    assert len(sizes) > 5 and all(sum(shard) <= 60_000 or len(shard) == 1 for shard in sizes.values())
+
+
+def test_benchmark_overlap_matches_brute_force(rows_of, corpus_sql):
+    items = corpus_sql("FROM benchmark")
+    overlaps = [(doc_id, *brute_force.overlap(text, items)) for doc_id, text in corpus_sql(TEXTS)]
+    expected = [(*row, len(ids), brute_force.sha256(",".join(ids)), row[2] > 0) for *row, ids in overlaps]
+    assert_rows(rows_of(queries.benchmark_overlap), expected)
+
+
 def test_deduplicated_lines_match_brute_force(rows_of, corpus_sql):
     ids, texts = zip(*corpus_sql("SELECT DISTINCT doc_id, text FROM documents ORDER BY doc_id NULLS LAST"))
     cleaned = dict(zip(zip(ids, texts), brute_force.without_repeated_runs(texts, min_lines=3, min_words=50)))
@@ -122,6 +141,21 @@ def test_source_mix_meets_every_target(rows_of, corpus_sql):
     assert taken == pytest.approx(targets, abs=0.501)
 
 
+def test_source_mix_shows_where_the_splitting_tree_puts_each_use(spark, corpus_dirs, monkeypatch):
+    def places():
+        rows = queries.source_mix(spark, corpus_dirs["sample"]).collect()
+        assert all(len(row.shards) == -(-row.taken // max(row.size, 1)) for row in rows)
+        return [place for row in rows for place in zip(row.shards, row.positions)]
+
+    monkeypatch.setattr(queries, "SOURCE_MIX", replace(queries.SOURCE_MIX, block_words=256, shard_blocks=64))
+    dealt, deal_blocks = places(), mixing.deal_blocks
+    sizes = Counter(shard for shard, _ in dealt)
+    assert len(sizes) > 5
+    assert_rows(dealt, [(shard, position) for shard, size in sizes.items() for position in range(size)])
+    monkeypatch.setattr(mixing, "deal_blocks", lambda *given: deal_blocks(*given).withColumn("shard", F.lit(0)))
+    assert {shard for shard, _ in places()} == {0}
+
+
 def test_chat_digests_describe_the_original_turns(rows_of, corpus_sql):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
@@ -180,7 +214,7 @@ def test_a_query_can_be_saved_from_the_command_line(spark, corpus_dirs, corpus_s
 
 
 def test_each_pipeline_stage_does_its_work(spark, corpus_dirs, corpus_sql, rows_of):
-    docs = read_corpus_table(spark, corpus_dirs["sample"], "documents")
+    docs = with_clashing_columns(read_corpus_table(spark, corpus_dirs["sample"], "documents"))
     columns, results = docs.columns, []
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
@@ -201,5 +235,31 @@ def test_each_pipeline_stage_does_its_work(spark, corpus_dirs, corpus_sql, rows_
             [len(brute_force.words(row.text)) for row in rows if row.source == source] for rows in (clean, mixed)
         )
         assert abs(sum(taken) - target) <= max(given) / 2 + 1
-    assert_rows([row[:-1] for row in sharded], mixed)
-    assert_rows(sharded, rows_of(corpus_pipeline.run))
+    assert_rows([row[:-2] for row in sharded], mixed)
+    assert all(list(row[5:-2]) == CLASHING_NAMES for row in sharded)
+    assert_rows([row[:5] + row[-2:] for row in sharded], rows_of(corpus_pipeline.run))
+
+
+def test_shards_keep_the_order_of_the_mix_under_any_layout_and_part_its_epochs(spark, corpus_dirs, monkeypatch):
+    def shards_of(mixed):
+        rows = corpus_pipeline.shard(spark, mixed, folder).collect()
+        return {shard: [(row.position, row[:2]) for row in run] for shard, run in groupby(rows, itemgetter("shard"))}
+
+    settings = replace(queries.SOURCE_MIX, block_words=256, shard_blocks=32, whole_documents=True)
+    monkeypatch.setattr(corpus_pipeline, "SOURCE_MIX", settings)
+    monkeypatch.setattr(corpus_pipeline, "SHARD_BYTES", 200_000)
+    folder = corpus_dirs["sample"]
+    docs = read_corpus_table(spark, folder, "documents")
+    planned = mixing.plan_mix(docs, queries.source_weight(), settings).apply(docs).orderBy("shard", "position")
+    shards = shards_of(materialize(corpus_pipeline.mix_sources(spark, docs, folder), "mixed"))
+    assert len(shards) > 4 and all(rows == sorted(rows, key=itemgetter(0)) for rows in shards.values())
+    assert_rows(sum(shards.values(), []), enumerate(row[:2] for row in planned.collect()))
+    shuffled = with_clashing_columns(docs.orderBy(F.desc("text")).repartition(5), "position", "shard", "_metadata")
+    assert shards_of(corpus_pipeline.mix_sources(spark, shuffled, folder)) == shards
+
+    homes = defaultdict(list)
+    for shard, rows in shards.items():
+        for _, document in rows:
+            homes[document].append(shard)
+    is_apart = [len(set(uses)) == 2 for uses in homes.values() if len(uses) == 2]
+    assert sum(is_apart) > 0.6 * len(is_apart)
