@@ -25,7 +25,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
 
     Turns are ordered by number, nulls last, then by role and text, and repeated rows are all kept. A null text is
     empty, a null role is the unknown role with the empty name, and rows without a ``conv_id`` form one conversation.
-    Other columns are ignored, and no turns give no rows.
+    A text of any length is kept whole, other columns are ignored, and no turns give no rows.
     """
     said = [or_empty(name).alias(name) for name in ("role", "text")]
     turn = F.struct(F.isnull("turn").alias("lacks_number"), F.col("turn").alias("number"), *said)

@@ -35,6 +35,7 @@ def delete_repeated_runs(
     compared exactly. Those without words neither count nor interrupt a run, and go only if they lie inside one.
     Earlier means a lower ``doc_id``, nulls last, then a lower text hash, then an earlier line. Rows equal in id and
     text are one document and get the same result. A null or empty text stays so; one that loses all becomes empty.
+    A text of any length is searched whole, other columns are kept, and no rows give no rows.
     """
     runs = stored_lookup(repeated_runs(documents, min_lines, min_words), "repeated-runs")
     joined = join_findings(documents.drop("deleted_runs"), runs, "left")

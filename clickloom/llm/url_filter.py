@@ -35,7 +35,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     with the rule's. The longest rule wins, then that with the longer host, then a block. Without a fitting rule,
     ``rule`` is null and the verdict is ``default``; so it is for a null or malformed URL, whose host and path are
     empty. Hosts are compared as written, with any port. A rule without a host or a known verdict is ignored, and one
-    with a null path fits every path. Every row is kept, and repeated rows get the same verdict.
+    with a null path fits every path. Every row is kept, and repeated rows get the same verdict. A URL of any length
+    is judged, no pages give no rows, and with no rules every verdict is ``default``.
     """
     if not 1 <= prefix_bytes <= 7:
         raise ValueError("A digest prefix has 1 to 7 bytes.")

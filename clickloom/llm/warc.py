@@ -54,6 +54,7 @@ def write_archives(
     Among equal payloads of at least ``min_revisit_bytes``, that with the lowest ``page_id`` is a response and the
     others are revisits of it; null ids come last, then the lowest URL wins, and of repeated rows one is the response.
     A null ``html`` is the empty payload. Any URL comes back as given, null included. Other columns are ignored.
+    A page of any length is one record, and no rows give no archives and no captures.
     """
     spark, uri = pages.sparkSession, full_uri(pages.sparkSession, f"{folder}/archives")
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
