@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clickloom.functions.http import RESTRICTED_COUNTRIES
 from clickloom.jobs.ingest import RECEIVED_DATE
-from clickloom.operators.joins import key_set, narrow_to, pruned_to
+from clickloom.operators.joins import hide_partitioning, key_set, narrow_to, pruned_to
 from clickloom.operators.ordering import as_of_join
 from clickloom.operators.requests import classify_requests, enrich_requests, request_status
 from clickloom.schemas import LIVE_REQUEST_LOGS, STORE_HISTORY
@@ -109,6 +109,7 @@ def _classify(requests: DataFrame, objects: DataFrame, history: DataFrame) -> Da
     changed = key_set(changes, "requested_file")
     unchanged = {name: F.lit(None).cast(LIVE_REQUEST_LOGS[name].dataType) for name in ("changed_at", "change_id")}
     at_start = classify_requests(requests, objects).select(*requests.columns, "status_code").withColumns(unchanged)
+    at_start = hide_partitioning(at_start, "requested_file")
     touched = _with_last_change(at_start.join(changed, "requested_file", "left_semi"), changes)
     untouched = at_start.join(changed, "requested_file", "left_anti")
     return _having_seen(touched, F.col("recent")).drop("recent").unionByName(untouched)
