@@ -26,7 +26,7 @@ from clickloom.llm.projection_forest import TreeShape, deal_to_cells, leaves
 from clickloom.llm.union_find import TASK_LINKS, lowest_connected, roots
 from clickloom.llm.vector_crowds import links_in_crowds
 from clickloom.llm.vectors import Directions, by_length, is_finite, list_array
-from clickloom.operators.joins import join_summary
+from clickloom.operators.joins import hide_partitioning, join_summary
 from clickloom.scratch import materialize
 from clickloom.session import send_with_tasks
 
@@ -149,7 +149,8 @@ def _search_forest(points: DataFrame, settings: DedupSettings) -> tuple[DataFram
     planted = real.withColumn("is_probe", F.lit(False)).union(probes.withColumn("is_probe", F.lit(True)))
     planted = planted.withColumn("node", F.size("vector").cast("long"))
     sizes = materialize(planted.groupBy("node").agg(F.count("*").cast("double").alias("size")), "tree-roots")
-    at_roots, largest = planted.join(sizes, "node"), sizes.agg(F.max("size")).first()[0] or 0
+    at_roots = hide_partitioning(planted.join(sizes, "node"), "node")
+    largest = sizes.agg(F.max("size")).first()[0] or 0
 
     rounds, probed = [], {point for (point,) in probes.select("point").collect()}
     seen = {_CROWDED: set(), _PROBED: set()}

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.vectors import Directions, dot, list_array
-from clickloom.operators.joins import join_summary
+from clickloom.operators.joins import hide_partitioning, join_summary
 from clickloom.operators.ordering import top_per_group
 from clickloom.scratch import materialize
 from clickloom.session import send_with_tasks
@@ -77,5 +77,6 @@ def _links_on_rims(members: DataFrame, threshold: float) -> DataFrame:
     blocks_met = F.when(F.col("is_core"), rim_blocks).otherwise(rim_blocks + core_blocks)
     meetings = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), blocks_met - 1)))
     tile = ["crowd", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-    tiles = meetings.select(*tile, "block", "point", "copies", "vector").groupBy("crowd", "low", "high")
-    return tiles.applyInArrow(count_links, "point long, n_links long")
+    # The rows may still be partitioned by crowd, which would leave all tiles of a crowd to one task.
+    tiles = hide_partitioning(meetings, "crowd").select(*tile, "block", "point", "copies", "vector")
+    return tiles.groupBy("crowd", "low", "high").applyInArrow(count_links, "point long, n_links long")
