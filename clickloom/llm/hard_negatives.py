@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from clickloom.llm.arrays import expand
 from clickloom.llm.segment_bounds import Scorer, Summaries, best_in_bands, summarize
 from clickloom.llm.vectors import by_length, is_finite, list_array, matrix_of
+from clickloom.operators.joins import hide_partitioning
 from clickloom.operators.ordering import top_per_group
 from clickloom.scratch import materialize
 from clickloom.session import send_with_tasks
@@ -152,8 +153,9 @@ def _in_tiles(both: DataFrame, scope: list[str], block_values: int) -> DataFrame
         every = F.sequence(F.lit(0), F.col(count) - 1)
         return F.explode(F.when(is_dealt, F.array(F.pmod(F.xxhash64("row"), count))).otherwise(every))
 
+    # Rows that stayed partitioned by their scope would leave all tiles of a large label to one task.
     return (
-        both.join(materialize(blocks.where("anchor_blocks > 0"), "block-counts"), scope)
+        hide_partitioning(both.join(materialize(blocks.where("anchor_blocks > 0"), "block-counts"), scope), *scope)
         .withColumn("anchor_block", block_among("anchor_blocks", is_anchor))
         .withColumn("row_block", block_among("row_blocks", ~is_anchor))
         .drop("anchor_blocks", "row_blocks")
