@@ -44,6 +44,8 @@ send_with_tasks(__name__)
 
 _SKETCHES = "doc_id long, text_hash long, n_bytes long, digest binary, labels array<long>"
 _TEXT_BYTES_IN_MEMORY = 2**21
+# Connecting a family first sends each text to about this many tiles, so it pays only for more blocks than that.
+_TILES_TO_CONNECT = 4
 
 
 @dataclass(frozen=True)
@@ -202,8 +204,8 @@ def _with_connected_parts(documents: DataFrame, members: DataFrame, settings: Jo
 
     The parts are found by comparing each block of the family with itself and its two neighbours.
     """
-    loose = members.where("clique IS NULL").groupBy("leader").count().where(F.col("count") > settings.block_sets)
-    loose = materialize(loose, "loose-families")
+    loose = members.where("clique IS NULL").groupBy("leader").count()
+    loose = materialize(loose.where(F.col("count") > _TILES_TO_CONNECT * settings.block_sets), "loose-families")
     if loose.isEmpty():
         return members
     mixed = members.join(loose, "leader", "left_semi").withColumn("clique", F.lit(None).cast("long"))
