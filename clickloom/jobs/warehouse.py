@@ -79,7 +79,10 @@ def _load(logs: DataFrame, addresses: KeyedTable | SoleWriter, facts: KeyedTable
 
 
 def mark_new(table: KeyedTable, earlier_loads: Collection[str]) -> DataFrame:
-    """The table's rows with ``is_new``, which is true unless one of ``earlier_loads`` added the row."""
+    """The table's rows with ``is_new``, which is true unless the row lies in one of ``earlier_loads``.
+
+    Merging files moves their rows into a new load, so ask before the table is compacted or has eight more loads.
+    """
     return table.read_with_loads().select(*table.schema.names, (~F.col(LOAD).isin(list(earlier_loads))).alias("is_new"))
 
 
