@@ -121,6 +121,31 @@ class Manifest:
         checked = proven.select("doc_id", "leaf", "subroot", "proof", root, folded)
         return checked.withColumn("verified", F.expr("(folded_root = root) IS TRUE"))
 
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """The rows that this corpus has more or less often than an earlier one: ``doc_id``, ``leaf`` and ``gained``.
+
+        ``gained`` counts the copies added, and is negative for those removed; an edited row is one of each. This
+        finds the lost rows that :meth:`verify` cannot see, and reads no text. Both trees are descended side by side,
+        and equal digests end the descent, so an edit costs one path. A row that is inserted or removed shifts the
+        later ones of its group, which are then visited too and cancel out.
+        """
+        if list(self.columns) != list(earlier.columns):
+            raise ValueError(f"The manifests cover different columns: {earlier.columns} and {self.columns}.")
+        pairs, visited = literal_rows(self.spark, [(earlier.root, self.root)], "old string, new string"), []
+        for depth in range(max(self.height, earlier.height) + 1):
+            opened = pairs.where("NOT old <=> new")
+            for side, manifest in {"old": earlier, "new": self}.items():
+                records = manifest.nodes().where(F.col("depth") == depth).drop("depth")
+                opened = opened.join(records.toDF(side, f"below_{side}"), side, "left")
+            visited.append(materialize(opened, "changed-nodes"))
+            children = [F.coalesce(f"below_{side}", F.array()).alias(side) for side in ("old", "new")]
+            pairs = visited[-1].select(*children).select(F.inline(F.arrays_zip("old", "new")))
+        sides = "stack(2, old, below_old, -1, new, below_new, 1) AS (leaf, below, gained)"
+        leaves = reduce(DataFrame.unionByName, visited).selectExpr(sides).where("leaf IS NOT NULL AND below IS NULL")
+        changed = leaves.groupBy("leaf").agg(F.sum("gained").alias("gained")).where("gained != 0")
+        named = self.entries().union(earlier.entries()).join(materialize(changed, "changed-leaves"), "leaf")
+        return named.select("doc_id", "leaf", "gained").distinct()
+
     def _step_down(self, wanted: DataFrame, parents: DataFrame) -> DataFrame:
         """Pick the child that each address's last digit names, and add the other children to its path."""
         address, children = F.col("address"), F.col("children")

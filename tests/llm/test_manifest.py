@@ -1,8 +1,12 @@
 """The Merkle manifest: its tree, the proofs that descend it, and the check of a copy."""
 
+from collections import Counter
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom.llm import manifest as manifests
 from clickloom.llm.manifest import Manifest, build_manifest, digest_of
 from clickloom.llm.queries import audit_copy
 from clickloom.llm.tables import CORPUS_TABLES
@@ -85,3 +89,33 @@ def test_an_empty_corpus_has_no_root_and_verifies_nothing(spark, tmp_path):
     empty = build_manifest(corpus(spark, []), str(tmp_path / "empty"))
     assert empty.root is None
     assert_rows(empty.verify(corpus(spark, ROWS[:1])).select("doc_id", "verified"), [(-50, False)])
+
+
+def changes_by_counting(earlier, later):
+    gained = Counter(later)
+    gained.subtract(earlier)
+    return [(row[0], brute_force.leaf_digest(*row), count) for row, count in gained.items() if count]
+
+
+def test_changes_are_those_of_counting_all_rows_even_if_the_trees_differ_in_shape(spark, manifest, tmp_path):
+    rows = [*ROWS[1:30], *ROWS[32:], *ODD_ROWS[1:-4], (5, "new", "aa", None, 3), ROWS[3], (None, "", None, "", 0)]
+    later = build_manifest(corpus(spark, rows), str(tmp_path / "later"))
+    assert_rows(later.changes_since(manifest), changes_by_counting(ROWS + ODD_ROWS, rows))
+
+
+def test_an_edit_is_found_along_one_path_and_an_emptied_corpus_has_lost_every_row(spark, tmp_path, monkeypatch):
+    def counting(frame, purpose):
+        stored = materialize(frame, purpose)
+        stored_rows[purpose] += stored.count()
+        return stored
+
+    versions = [ROWS[:28], [*ROWS[:5], (0, "edited", "en", "web", 5), *ROWS[6:28]], []]
+    first, edited, empty = (build_manifest(corpus(spark, rows), f"{tmp_path}/{n}") for n, rows in enumerate(versions))
+    stored_rows, materialize = Counter(), manifests.materialize
+    monkeypatch.setattr(manifests, "materialize", counting)
+    assert_rows(edited.changes_since(first), changes_by_counting(*versions[:2]))
+    assert stored_rows["changed-nodes"] == first.height + 1
+    assert_rows(empty.changes_since(edited), changes_by_counting(*versions[1:]))
+    assert empty.changes_since(empty).isEmpty()
+    with pytest.raises(ValueError, match="different columns"):
+        first.changes_since(replace(first, columns=["text"]))
