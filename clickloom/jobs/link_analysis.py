@@ -25,9 +25,15 @@ _STORED_COLUMNS = {
 }
 
 
-def analyze_folder(spark: SparkSession, pages_folder: str, output: str, threshold: float = STOP_THRESHOLD) -> DataFrame:
+def analyze_folder(
+    spark: SparkSession,
+    pages_folder: str,
+    output: str,
+    threshold: float = STOP_THRESHOLD,
+    inventory: DataFrame | None = None,
+) -> DataFrame:
     """Run :func:`analyze_links` on the ``.html`` files directly in a folder, which must exist."""
-    return analyze_links(read_page_folder(spark, pages_folder), output, "", threshold)
+    return analyze_links(read_page_folder(spark, pages_folder, inventory), output, "", threshold)
 
 
 def analyze_links(

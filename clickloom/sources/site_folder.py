@@ -6,6 +6,10 @@ executor can reach, or a URI of HDFS, S3, Google Cloud Storage or Azure.
 
 A folder's names come as one sequence, so one task passes them on, and all work per file is spread over many. On a
 mounted file system that task holds one page of names at a time. PyArrow gives a remote folder's names all at once.
+
+A large remote store is therefore better read from its *inventory*, the table of names that object stores can export.
+Given one, with each path below the root as ``object_name``, the readers list nothing, and every step is spread over
+tasks. It may be out of date or repeat names: files that are gone are left out, as are names that lead out of the root.
 """
 
 from __future__ import annotations
@@ -31,24 +35,26 @@ _BYTES_PER_BATCH = 8 * 2**20
 _BYTES_PER_TASK = 64 * 2**20
 # Opening a file takes about as long as reading this much.
 _OPEN_COST_BYTES = 64 * 2**10
+# A path with an empty part, "." or ".." is a second name of a file or lies outside the root; none holds a NUL.
+_NO_OBJECT_NAME = r"(\A|/)\.{0,2}(/|\z)|\x00"
 
 
-def list_object_tree(spark: SparkSession, root: str) -> DataFrame:
+def list_object_tree(spark: SparkSession, root: str, inventory: DataFrame | None = None) -> DataFrame:
     """Like :func:`read_object_tree` without the contents, which is all that classifying requests needs."""
-    return _list_files(spark, root, recursive=True).drop("size")
+    return _list_files(spark, root, inventory, recursive=True).drop("size")
 
 
-def read_object_tree(spark: SparkSession, root: str) -> DataFrame:
+def read_object_tree(spark: SparkSession, root: str, inventory: DataFrame | None = None) -> DataFrame:
     """Every file below ``root`` as a site object, named by its path below the root.
 
     A file that cannot be read has ``read_error`` and no bytes. Devices, pipes and broken links are no objects.
     """
-    return _with_contents(_list_files(spark, root, recursive=True), root)
+    return _with_contents(_list_files(spark, root, inventory, recursive=True), root)
 
 
-def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_page_folder(spark: SparkSession, folder: str, inventory: DataFrame | None = None) -> DataFrame:
     """The ``.html`` files directly in a folder as site objects; subfolders are not entered."""
-    return _with_contents(_list_files(spark, folder, recursive=False, suffix=".html"), folder)
+    return _with_contents(_list_files(spark, folder, inventory, recursive=False, suffix=".html"), folder)
 
 
 def write_object_files(objects: DataFrame, location: str) -> int:
@@ -87,10 +93,8 @@ def _children(file_system: FileSystem, folder: str) -> Iterator[tuple[str, bool]
             yield entry.name, os.path.isdir(entry) if entry.is_symlink() else entry.is_dir()
 
 
-def _list_files(spark: SparkSession, root: str, recursive: bool, suffix: str = "") -> DataFrame:
-    """The stored ``object_name``, ``size`` and ``read_error`` of each file. A depth's folders are listed together."""
-    if not files.exists(spark, root):
-        raise FileNotFoundError(f"No such folder: {root}")
+def _walk(spark: SparkSession, root: str, recursive: bool) -> DataFrame:
+    """The stored ``object_name`` of each entry that is no folder. A depth's folders are listed together."""
     file_system, path = _open(spark, root)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,18 +103,37 @@ def _list_files(spark: SparkSession, root: str, recursive: bool, suffix: str = "
                 names, is_folder = zip(*page)
                 yield pa.record_batch({"object_name": [prefix + name for name in names], "is_folder": is_folder})
 
-    def inspect_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if found := [facts for name in batch[0].to_pylist() if (facts := _inspect(file_system, path, name))]:
-                yield pa.RecordBatch.from_pylist(found)
-
     folders, folder_count, levels = local_frame(spark, [("",)], "prefix string"), 1, []
     while folder_count:
         spread = folders.repartition(min(folder_count, int(spark.conf.get("spark.sql.shuffle.partitions"))))
         levels.append(materialize(spread.mapInArrow(list_folders, "object_name string, is_folder boolean"), "names"))
         folders = levels[-1].where("is_folder").select(F.concat("object_name", F.lit("/")).alias("prefix"))
         folder_count = folders.count() if recursive else 0
-    names = reduce(DataFrame.union, levels).where(~F.col("is_folder") & F.col("object_name").endswith(suffix))
+    return reduce(DataFrame.union, levels).where(~F.col("is_folder")).select("object_name")
+
+
+def _names_in(inventory: DataFrame, recursive: bool) -> DataFrame:
+    """The stored, distinct names of an inventory that :func:`_walk` could have found."""
+    name = F.col("object_name")
+    names = inventory.select(name).where(~name.rlike(_NO_OBJECT_NAME))
+    return materialize((names if recursive else names.where(~name.contains("/"))).distinct(), "names")
+
+
+def _list_files(
+    spark: SparkSession, root: str, inventory: DataFrame | None, recursive: bool, suffix: str = ""
+) -> DataFrame:
+    """The stored ``object_name``, ``size`` and ``read_error`` of each file."""
+    if not files.exists(spark, root):
+        raise FileNotFoundError(f"No such folder: {root}")
+    file_system, path = _open(spark, root)
+
+    def inspect_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if found := [facts for name in batch[0].to_pylist() if (facts := _inspect(file_system, path, name))]:
+                yield pa.RecordBatch.from_pylist(found)
+
+    names = _walk(spark, root, recursive) if inventory is None else _names_in(inventory, recursive)
+    names = names.where(F.col("object_name").endswith(suffix))
     spread = names.repartition(1 + names.count() // _NAMES_PER_BATCH, "object_name")
     return materialize(spread.mapInArrow(inspect_files, "object_name string, size long, read_error boolean"), "listing")
 
