@@ -85,7 +85,15 @@ def _input(spark: SparkSession, options: Namespace, name: str) -> DataFrame:
 
 def _store(spark: SparkSession, options: Namespace) -> DataFrame:
     """The objects that requests are looked up in: a table of them, or the files of a folder tree."""
-    return list_object_tree(spark, options.site) if options.site else _input(spark, options, "objects")
+    inventory = _inventory(spark, options, options.site)
+    return list_object_tree(spark, options.site, inventory) if options.site else _input(spark, options, "objects")
+
+
+def _inventory(spark: SparkSession, options: Namespace, folder: str | None) -> DataFrame | None:
+    """The table of names that stands in for listing a folder, if one is given."""
+    if options.inventory and not folder:
+        raise ValueError("--inventory names the files of a folder, so it does not go with --objects.")
+    return read_files(spark, options.inventory, schema=None).select("object_name") if options.inventory else None
 
 
 def _stream(spark: SparkSession, options: Namespace, name: str) -> DataFrame:
@@ -117,13 +125,15 @@ def _generate(spark: SparkSession, options: Namespace) -> None:
 
 def _manifest(spark: SparkSession, options: Namespace) -> None:
     """List the files of a folder tree with size and encoding, and say which of them are pages."""
-    write_snapshot(links.object_manifest(read_object_tree(spark, options.root)), options.output)
+    objects = read_object_tree(spark, options.root, _inventory(spark, options, options.root))
+    write_snapshot(links.object_manifest(objects), options.output)
 
 
 def _links(spark: SparkSession, options: Namespace) -> None:
     """Print a site's degree statistics and its five highest PageRanks."""
+    inventory = _inventory(spark, options, options.pages)
     if options.pages:
-        link_analysis.analyze_folder(spark, options.pages, options.output, options.threshold)
+        link_analysis.analyze_folder(spark, options.pages, options.output, options.threshold, inventory)
     else:
         link_analysis.analyze_links(_input(spark, options, "objects"), options.output, threshold=options.threshold)
 
@@ -209,9 +219,13 @@ def _erase(spark: SparkSession, options: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Merge the small files of the warehouse's tables, and print the paths that can be deleted."""
-    stored = warehouse.Warehouse(spark, _existing(spark, options.warehouse, "request_facts"))
-    for table in (stored.addresses, stored.facts, stored.orphans):
+    """Merge the small files of an ingest's outputs or of the warehouse, and print the paths that can be deleted."""
+    if options.logs:
+        tables = ingest.stored_outputs(spark, _existing(spark, options.logs, "request_logs")).tables
+    else:
+        stored = warehouse.Warehouse(spark, _existing(spark, options.warehouse, "request_facts"))
+        tables = (stored.addresses, stored.facts, stored.orphans)
+    for table in tables:
         _print_paths(upkeep.compact(table))
 
 
@@ -243,8 +257,8 @@ def _stream_ingest(spark: SparkSession, options: Namespace) -> None:
 
 
 def _stream_live_store(spark: SparkSession, options: Namespace) -> None:
-    """Log arriving requests as the store was when each came, taking in uploads and removals as a second stream."""
-    objects = options.site or _input(spark, options, "objects")
+    """Like stream-ingest, with the store as it was when each request came; its changes are a second stream."""
+    objects = partial(_store, spark, options)
     _serve(LiveStoreIngest(spark, options.output, objects, options.restricted), options, "requests", "changes")
 
 
@@ -302,7 +316,8 @@ def _parser() -> ArgumentParser:
     generate.add_argument("--max-refs", type=int, default=250, help="every page has fewer links than this")
     generate.add_argument("--seed", type=int, default=0)
     generate.add_argument("--as-files", action="store_true", help="write one .html file per page")
-    add("manifest", _manifest).add_argument("--root", required=True, help="folder that the site is served from")
+    manifest = add("manifest", _manifest)
+    manifest.add_argument("--root", required=True, help="folder that the site is served from")
 
     analysis = add("links", _links)
     analysis.add_argument("--threshold", type=float, default=STOP_THRESHOLD, help="change in total rank to stop at")
@@ -316,7 +331,10 @@ def _parser() -> ArgumentParser:
     ingesting, streaming = add("ingest", _ingest, "requests"), add_stream("stream-ingest", _stream_ingest, "requests")
     streaming.add_argument("--follow-uploads", action="store_true", help="list the store anew for every batch")
     live = add_stream("stream-live-store", _stream_live_store, "requests", "changes")
-    for classifying in (ingesting, streaming, live, add("capture", _capture, "requests")):
+    capture = add("capture", _capture, "requests")
+    for listing in (manifest, analysis, ingesting, streaming, live, capture):
+        listing.add_argument("--inventory", help="Parquet table of each file's object_name, used instead of listing")
+    for classifying in (ingesting, streaming, live, capture):
         store = classifying.add_mutually_exclusive_group(required=True)
         store.add_argument("--objects", help="file or folder of site_objects rows")
         store.add_argument("--site", help="folder that the site is served from")
@@ -341,8 +359,10 @@ def _parser() -> ArgumentParser:
     for on_logs in (retain, erase):
         on_logs.add_argument("--logs", required=True, help="output folder of an ingest command")
         on_logs.add_argument("--archive", required=on_logs is retain, help="folder of the logs' archives")
-    for on_warehouse in (erase, add("compact", _compact, writes=False)):
-        on_warehouse.add_argument("--warehouse", required=True, help="output folder of a normalize command")
+    erase.add_argument("--warehouse", required=True, help="output folder of a normalize command")
+    compacted = add("compact", _compact, writes=False).add_mutually_exclusive_group(required=True)
+    compacted.add_argument("--logs", help="output folder of an ingest command")
+    compacted.add_argument("--warehouse", help="output folder of a normalize command")
 
     for name, (service, inputs) in _PLAIN_SERVICES.items():
         add_stream(name, _service_command(service, inputs), *inputs, about=service)

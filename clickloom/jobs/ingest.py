@@ -2,38 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickloom import schemas
 from clickloom.functions.http import RESTRICTED_COUNTRIES
 from clickloom.operators.alerts import encode_alerts
+from clickloom.operators.joins import key_set, pruned_to
 from clickloom.operators.requests import audit_records, classify_requests, enrich_requests, error_rows, one_per_request
 from clickloom.scratch import materialize
 from clickloom.session import run_together
-from clickloom.sources.keyed import KeyedTable, SoleWriter, declared_schema, is_keyed_table
+from clickloom.sources.keyed import STORED_IN, KeyedTable, SoleWriter, declared_schema, files_holding, is_keyed_table
 
 # Outputs are divided by the server's date. Clients' clocks can be years off and would scatter the files.
 RECEIVED_DATE = "received_date"
 
 
 class RequestOutputs:
-    """The request log, error log, audit records and alert queue below one folder, created if absent."""
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    """The request log, error log, audit records and alert queue below one folder, created if absent.
+
+    The request log can have further columns, and an order of its own for the files that are rewritten.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        log_schema: StructType = schemas.REQUEST_LOGS,
+        log_order: tuple[str, ...] = (),
+    ) -> None:
         table = partial(KeyedTable, spark, date_partition=RECEIVED_DATE)
-        self.request_log = table(f"{root}/request_logs", schemas.REQUEST_LOGS, ("id",)).create()
+        self.request_log = table(f"{root}/request_logs", log_schema, ("id",), sorted_by=log_order).create()
         self.error_log = table(f"{root}/error_logs", schemas.ERROR_LOGS, ("id",)).create()
         self.audit = table(f"{root}/audit_records", schemas.AUDIT_RECORDS, ("id",), file_format="json").create()
         self.alerts = table(f"{root}/alert_messages", schemas.ALERT_MESSAGES, ("message_id",)).create()
 
-    def writer(self) -> OutputWriter:
-        """A writer for one run. It merges the loads of many batches, but for the alert queue, whose files stay put."""
-        return OutputWriter(*map(SoleWriter, (self.request_log, self.error_log, self.audit)), self.alerts)
+    @property
+    def tables(self) -> tuple[KeyedTable, ...]:
+        """All four outputs, the request log first."""
+        return self.request_log, self.error_log, self.audit, self.alerts
+
+    def writer(self, log_columns: Sequence[str] = ()) -> OutputWriter:
+        """A writer for one run, which merges the loads of many batches and can read back some ``log_columns``."""
+        log = SoleWriter(self.request_log, [*log_columns, STORED_IN])
+        return OutputWriter(log, *(SoleWriter(table, [STORED_IN]) for table in self.tables[1:]))
 
     def row_counts(self) -> DataFrame:
         """How many rows each request has in each output, to verify that nothing is lost or doubled."""
@@ -58,7 +75,7 @@ class OutputWriter:
     request_log: SoleWriter
     error_log: SoleWriter
     audit: SoleWriter
-    alerts: KeyedTable
+    alerts: SoleWriter
 
     def insert_missing(self, handled: DataFrame) -> None:
         """Complete each output, whatever part of it was written before."""
@@ -69,12 +86,29 @@ class OutputWriter:
         """Like :meth:`insert_missing` for requests that are known to be new; it reads no output."""
         run_together(handled.sparkSession, *(partial(table.append, rows) for table, rows in self._fan_out(handled)))
 
-    def _fan_out(self, handled: DataFrame) -> list[tuple[SoleWriter | KeyedTable, DataFrame]]:
+    def revise_failures(self, handled: DataFrame) -> None:
+        """Give logged requests the error rows and audit records of their new status. This can be repeated.
+
+        Only the files that hold their former ones are rewritten. Alerts stay, since no denial depends on the store.
+        """
+
+        def revise(table: SoleWriter, rows: DataFrame) -> None:
+            former = pruned_to(table.read(), dates, RECEIVED_DATE).join(ids, "id", "left_semi")
+            table.rewrite(files_holding(former), lambda stored: stored.join(ids, "id", "left_anti"))
+            table.append(rows)
+
+        if not handled.isEmpty():
+            ids, dates = key_set(handled, "id"), key_set(handled, RECEIVED_DATE)
+            run_together(handled.sparkSession, *(partial(revise, *output) for output in self._failures(handled)))
+
+    def _fan_out(self, handled: DataFrame) -> list[tuple[SoleWriter, DataFrame]]:
+        alerts = encode_alerts(handled, RECEIVED_DATE)
+        return [(self.request_log, handled), *self._failures(handled), (self.alerts, alerts)]
+
+    def _failures(self, handled: DataFrame) -> list[tuple[SoleWriter, DataFrame]]:
         return [
-            (self.request_log, handled),
             (self.error_log, error_rows(handled, RECEIVED_DATE)),
             (self.audit, audit_records(handled, RECEIVED_DATE)),
-            (self.alerts, encode_alerts(handled, RECEIVED_DATE)),
         ]
 
 
@@ -88,6 +122,11 @@ def stored_logs(spark: SparkSession, root: str) -> dict[str, KeyedTable]:
     }
 
 
+def stored_outputs(spark: SparkSession, root: str) -> RequestOutputs:
+    """The outputs that an ingest has written below a folder, whatever further columns its request log has."""
+    return RequestOutputs(spark, root, declared_schema(spark, f"{root}/request_logs"))
+
+
 def handled_requests(requests: DataFrame, objects: DataFrame) -> DataFrame:
     """Classify enriched requests and keep the columns that the four outputs need."""
     return classify_requests(requests, objects).select(

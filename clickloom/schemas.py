@@ -100,6 +100,7 @@ LIVE_REQUEST_LOGS = StructType(
     [
         *REQUEST_LOGS,
         *(RAW_REQUESTS[name] for name in ("http_method", "received_at")),
+        AUDIT_RECORDS["path"],
         *(SITE_CHANGES[name] for name in ("changed_at", "change_id")),
     ]
 )

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickloom import schemas
-from clickloom.sources.tables import watch_files
+from clickloom.sources.keyed import is_keyed_table
+from clickloom.sources.tables import read_files, watch_files
+from clickloom.streaming.repeats import follow_table
 
 
 class Queue(Protocol):
@@ -26,7 +28,10 @@ class Queue(Protocol):
 
 @dataclass(frozen=True)
 class FolderQueue:
-    """A queue of Parquet files. Spark's file sink makes each message visible exactly once."""
+    """A queue of Parquet files. Spark's file sink makes each message visible exactly once.
+
+    The folder can also be the alert table of an ingest. Its files get merged, so its messages are told apart by id.
+    """
 
     path: str
 
@@ -34,11 +39,13 @@ class FolderQueue:
         return messages.select(*schemas.ALERT_MESSAGES.names).writeStream.format("parquet").option("path", self.path)
 
     def source(self, spark: SparkSession) -> DataFrame:
+        if is_keyed_table(spark, self.path):
+            return follow_table(spark, self.path, schemas.ALERT_MESSAGES, "message_id")
         return watch_files(spark, self.path, schemas.ALERT_MESSAGES)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far, as a batch."""
-        return spark.read.schema(schemas.ALERT_MESSAGES).parquet(self.path).select(*schemas.ALERT_MESSAGES.names)
+        return read_files(spark, self.path, schemas.ALERT_MESSAGES)
 
 
 @dataclass(frozen=True)

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from functools import partial
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickloom.functions.http import RESTRICTED_COUNTRIES
-from clickloom.jobs.ingest import RECEIVED_DATE
+from clickloom.jobs.ingest import RECEIVED_DATE, OutputWriter, RequestOutputs
 from clickloom.operators.joins import hide_partitioning, key_set, narrow_to, pruned_to
 from clickloom.operators.ordering import as_of_join
 from clickloom.operators.requests import classify_requests, enrich_requests, request_status
@@ -23,33 +22,38 @@ from clickloom.streaming.repeats import first_copies
 from clickloom.streaming.runner import each_batch, exactly_once
 from clickloom.streaming.service import Service
 
-_STATED = [name for name in LIVE_REQUEST_LOGS.names if name not in ("status_code", "changed_at", "change_id")]
+_OUTCOME = ("status_code", "changed_at", "change_id")
+_STATED = [name for name in LIVE_REQUEST_LOGS.names if name not in _OUTCOME]
+# What it takes to classify a logged request again, and to describe its failure.
+_TO_CORRECT = ("requested_file", "received_at", "http_method", "is_banned", "request_time", "country", "path")
 
 
 class LiveStoreIngest(Service):
-    """Keeps a request log in which every request has seen the store as it was when the request was received.
+    """Feeds the four ``outputs``, in which every request has seen the store as it was when it was received.
 
     The service reads two streams, requests and changes to the store, in which any row can be late by any margin. A
     request sees its file's last change that is not after it, ties going to the highest ``change_id``, and otherwise
-    the starting store. That is ``objects``, a table or the path of a folder tree; it is recorded at the first start,
-    so a restart is not misled by a folder that has changed since.
+    the starting store. That is ``objects``: a table, a function that gives one, or the path of a folder tree. It is
+    recorded at the first start, so a restart is not misled by a folder that has changed since.
 
     Each batch appends its requests to ``log``, with the ``change_id`` and ``changed_at`` that they saw. A late change
-    corrects the rows that should have seen it, and only the files that hold such rows are rewritten. Rewritten and
-    merged files are ordered by requested file, so that a change finds its rows in few of them.
+    corrects the rows that should have seen it, and where their status changes, it adds, replaces or withdraws their
+    error rows and audit records. Only the files that hold such rows are rewritten. The log's rewritten and merged
+    files are ordered by requested file, so that a change finds its rows in few of them.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        objects: DataFrame | str,
+        objects: DataFrame | Callable[[], DataFrame] | str,
         restricted: Collection[str] = RESTRICTED_COUNTRIES,
     ) -> None:
         super().__init__(spark, root)
-        table = partial(KeyedTable, spark, sorted_by=("requested_file",))
-        self.log = table(f"{root}/request_logs", LIVE_REQUEST_LOGS, ("id",), RECEIVED_DATE).create()
-        self.changes = table(f"{root}/changes", STORE_HISTORY, ("change_id",)).create()
+        by_file = ("requested_file",)
+        self.outputs = RequestOutputs(spark, root, LIVE_REQUEST_LOGS, by_file)
+        self.log = self.outputs.request_log
+        self.changes = KeyedTable(spark, f"{root}/changes", STORE_HISTORY, ("change_id",), sorted_by=by_file).create()
         self._objects = objects
         self._restricted = restricted
 
@@ -57,14 +61,14 @@ class LiveStoreIngest(Service):
         objects = self._starting_store()
         object_count = objects.count()
         history = SoleWriter(self.changes, STORE_HISTORY.names[1:])
-        log = SoleWriter(self.log, ["requested_file", "received_at", "changed_at", "change_id", STORED_IN])
-        append = exactly_once(log)
+        outputs = self.outputs.writer([*_TO_CORRECT, *_OUTCOME])
+        append = exactly_once(outputs)
 
-        # Each of the three writes can be repeated, so a batch that was stopped between them is simply run again.
+        # Each of the three steps can be repeated, so a batch that was stopped between them is simply run again.
         def take_in(batch: DataFrame, number: int) -> None:
             changes = checkpoint(batch.where("change_id IS NOT NULL").select(*STORE_HISTORY.names).distinct())
             history.insert_missing(changes)
-            _correct(log, changes)
+            _correct(outputs, changes)
             requests = batch.where("id IS NOT NULL").select(*_STATED, F.to_date("received_at").alias(RECEIVED_DATE))
             store = narrow_to(objects, "object_name", requests, "requested_file", object_count)
             append(checkpoint(_classify(requests, store, history.read())), number)
@@ -82,6 +86,7 @@ class LiveStoreIngest(Service):
         folder, objects = f"{self.root}/starting_store", self._objects
         if current_version(self.spark, folder):
             return read_snapshot(self.spark, folder)
+        objects = objects() if callable(objects) else objects
         objects = list_object_tree(self.spark, objects) if isinstance(objects, str) else objects
         return write_snapshot(objects.select("object_name", "read_error"), folder)
 
@@ -115,8 +120,9 @@ def _classify(requests: DataFrame, objects: DataFrame, history: DataFrame) -> Da
     return _having_seen(touched, F.col("recent")).drop("recent").unionByName(untouched)
 
 
-def _correct(log: SoleWriter, changes: DataFrame) -> None:
+def _correct(outputs: OutputWriter, changes: DataFrame) -> None:
     """Rewrite the logged rows for which one of some changes is later than the one that they saw."""
+    log = outputs.request_log
     earliest = changes.agg(F.min("changed_at").cast("string")).first()[0]
     if earliest is None:
         return
@@ -128,9 +134,11 @@ def _correct(log: SoleWriter, changes: DataFrame) -> None:
     suspects = pruned_to(logged, changed, "requested_file").join(changed, "requested_file", "left_semi")
     is_later = "(recent.received_at, recent.change_id) > (changed_at AS received_at, change_id)"
     outdated = _with_last_change(suspects, changes).where(f"recent IS NOT NULL AND (change_id IS NULL OR {is_later})")
-    corrections = materialize(outdated.select("id", "recent", STORED_IN), "corrections")
+    corrections = materialize(outdated.withColumn("logged_status", F.col("status_code")), "corrections")
 
     def corrected(rows: DataFrame) -> DataFrame:
-        return _having_seen(rows.join(corrections.drop(STORED_IN), "id", "left"), F.col("recent"))
+        return _having_seen(rows.join(corrections.select("id", "recent"), "id", "left"), F.col("recent"))
 
+    # The log comes last: as long as it is outdated, a rerun finds the same corrections again.
+    outputs.revise_failures(_having_seen(corrections, F.col("recent")).where("status_code != logged_status"))
     log.rewrite(files_holding(corrections), corrected)

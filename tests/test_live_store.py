@@ -14,6 +14,7 @@ from tests.stops import Stops, begin_new_run, data_files, side_by_side
 from tests.support import Inbox, assert_rows, change, request, site_object, table
 
 DAY = 86_400
+SEVERITIES = {400: "CRITICAL", 404: "WARNING", 500: "ERROR", 501: "WARNING"}
 OBJECTS = [site_object("hot"), site_object("flaky", read_error=True), site_object("a..b"), site_object("(root)")]
 
 
@@ -39,6 +40,17 @@ def classified_one_by_one(requests, changes):
         yield row["id"], name, status if row["http_method"] == "GET" else 501, seen and seen["change_id"]
 
 
+def assert_outputs(service, expected):
+    """The log holds the expected rows, and the three other outputs hold what follows from them."""
+    expected, outputs = list(expected), service.outputs
+    failed = [row[:3] for row in expected if row[2] != 200]
+    audited = [(number, SEVERITIES[status], None if status == 500 else status) for number, _, status in failed]
+    assert_rows(service.read(), expected)
+    assert_rows(outputs.error_log.read().select("id", "requested_file", "error_code"), failed)
+    assert_rows(outputs.audit.read().select("id", "severity", "status"), audited)
+    assert_rows(outputs.alerts.read().select("message_id"), [row[:1] for row in failed if row[2] == 400])
+
+
 @pytest.mark.parametrize("is_large", [False, True], ids=["small", "as if large"])
 def test_any_arrival_order_and_restarts_give_the_same_log(spark, tmp_path, monkeypatch, is_large):
     def in_slices(rows, *arguments):
@@ -63,7 +75,7 @@ def test_any_arrival_order_and_restarts_give_the_same_log(spark, tmp_path, monke
         service = LiveStoreIngest(spark, str(tmp_path / "service"), table(spark, "site_objects", OBJECTS))
         service.catch_up(*(inbox.deliver(*rows[part::3]) for inbox, rows in zip(both, arriving)))
         so_far = ([row for place, row in enumerate(rows) if place % 3 <= part] for rows in arriving)
-        assert_rows(service.read(), classified_one_by_one(*so_far))
+        assert_outputs(service, classified_one_by_one(*so_far))
         if is_large:
             begin_new_run(tmp_path)
     assert sliced == ({"hot"} if is_large else set())
@@ -89,6 +101,10 @@ def test_late_changes_correct_a_running_service_and_rewrite_only_what_they_affec
         assert after(tied, upload, change(9, "hot", None, 2 * DAY + 1e-6))[1] == set()
         removal, repair = change(6, "hot", None), change(7, "flaky", b"")
         assert after(removal, repair) == ([(404, None), (200, 5), (404, 6), (200, 7)], {"11", "12"})
+        errors = spark.read.parquet(service.outputs.error_log.path).select("id", "error_code")
+        assert_rows(errors, [(0, 404), (2, 404)])
+        audited = service.outputs.audit.read().select("id", "message", "path", "object_name")
+        assert_rows(audited, [(0, "File not found", "/new", "new"), (2, "File not found", "/hot", "hot")])
     finally:
         running.stop()
 
@@ -99,19 +115,21 @@ def test_a_stop_at_any_write_of_a_batch_loses_and_doubles_nothing(spark, tmp_pat
         session, root = requests.stream.sparkSession, tmp_path / str(allowed) / "service"
         session.conf.set("spark.sql.shuffle.partitions", 1)
         service = LiveStoreIngest(session, str(root), table(session, "site_objects", OBJECTS))
-        service.catch_up(requests.deliver(sent[0]), changes.stream)
+        service.catch_up(requests.deliver(*sent[:2]), changes.stream)
         stops.allow(root, allowed)
         with pytest.raises(StreamingQueryException, match="stopped"):
-            service.catch_up(requests.deliver(*sent), changes.deliver(removal))
+            service.catch_up(requests.deliver(*sent), changes.deliver(*removals))
         stops.allow(root)
         begin_new_run(root)
         service.catch_up(requests.stream, changes.stream)
-        assert_rows(service.read(), [(1, "hot", 404, 8), (2, "hot", 404, 8)])
-        assert service.changes.read().count() == 1
-
-    stops, sent, removal = Stops(monkeypatch), [request(1, "/hot"), request(2, "/hot")], change(8, "hot", None)
-    # Before the correction begins, before it counts, before its old file goes, and before the new request is added.
-    side_by_side(check, [1, 3, 5, 7])
+        assert_outputs(service, [(0, "flaky", 404, 9), (1, "hot", 404, 8), (2, "hot", 404, 8), (3, "hot", 400, 8)])
+        assert service.changes.read().count() == 2
+
+    sent = [request(0, "/flaky"), request(1, "/hot"), request(2, "/hot"), request(3, "/hot", country="Cuba")]
+    stops, removals = Stops(monkeypatch), [change(8, "hot", None), change(9, "flaky", None)]
+    # Before the correction begins, amid that of the failures, before that of the log counts, before its old file
+    # goes, before the new requests are added, and when two of the four outputs have them.
+    side_by_side(check, [1, 9, 19, 21, 23, 25])
 
 
 def test_a_folder_is_the_starting_store_as_it_was_at_the_first_start(spark, tmp_path):

@@ -8,12 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom import schemas
+from clickloom.cli import main
+from clickloom.jobs.ingest import ingest_requests
 from clickloom.scratch import materialize, short_lived
 from clickloom.session import local_frame, run_together, scoped_settings
 from clickloom.sources import files, keyed, versioned
 from clickloom.sources.keyed import KeyedTable, SoleWriter
+from clickloom.sources.queues import FolderQueue
 from clickloom.sources.tables import watch_files
 from clickloom.sources.versioned import KEPT_VERSIONS, Delivery, PartitionedTable
+from clickloom.streaming.alerts import AlertSubscriber
 from clickloom.streaming.ingest import RequestIngest
 from clickloom.streaming.monitors import HourlyStatus
 from clickloom.streaming.repeats import BLOCK_BITS_SETTING, first_copies, follow_table
@@ -79,15 +83,32 @@ def test_large_files_are_not_merged_again(spark, tmp_path, monkeypatch):
     assert large < data_files(tmp_path) and len(data_files(tmp_path)) == 2 and writer.read().count() == 5_003
 
 
-def test_ingest_merges_its_logs_but_not_its_queue(spark, tmp_path, monkeypatch):
+def test_ingest_merges_all_outputs_and_a_subscriber_still_logs_each_alert_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "_PARTS_PER_MERGE", 2)
     requests, root = Inbox(spark, tmp_path / "requests", "raw_requests"), f"{tmp_path}/service"
     service = RequestIngest(spark, root, table(spark, "site_objects", []))
+    queue, subscriber = FolderQueue(service.outputs.alerts.path), AlertSubscriber(spark, f"{tmp_path}/subscriber")
+    # The first alert is read before it is merged, and the second only afterwards.
     for number in range(2):
         service.catch_up(requests.deliver(request(number, country="Cuba")))
+        subscriber.catch_up(queue.source(spark))
     names = ("request_logs", "error_logs", "audit_records", "alert_messages")
-    assert [len(list(Path(root, name).glob("load=*"))) for name in names] == [1, 1, 1, 2]
+    assert [len(list(Path(root, name).glob("load=*"))) for name in names] == [1, 1, 1, 1]
     assert_rows(service.outputs.row_counts(), [(number, "web/1.html", 400, 1, 1, 1, 1) for number in (0, 1)])
+    assert_rows(subscriber.entries().select("message_id"), [(0,), (1,)])
+
+
+def test_the_outputs_of_earlier_runs_can_be_compacted(spark, tmp_path, capsys):
+    for number in range(2):
+        denied = table(spark, "raw_requests", [request(number, country="Cuba")])
+        outputs = ingest_requests(denied, table(spark, "site_objects", []), str(tmp_path))
+    begin_new_run(tmp_path)
+    assert main(["compact", "--logs", str(tmp_path)], spark) == 0
+    replaced = capsys.readouterr().out.splitlines()
+    assert len(replaced) == 8 and all(Path(path).exists() for path in replaced)
+    assert [len(stored.file_sizes()) for stored in outputs.tables] == [1, 1, 1, 1]
+    assert_rows(outputs.row_counts(), [(number, "web/1.html", 400, 1, 1, 1, 1) for number in (0, 1)])
+    assert_rows(FolderQueue(outputs.alerts.path).read(spark).select("message_id"), [(0,), (1,)])
 
 
 def test_a_stream_that_follows_a_table_counts_merged_rows_once(spark, tmp_path):

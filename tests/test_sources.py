@@ -14,6 +14,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from clickloom import schemas, scratch
+from clickloom.cli import main
 from clickloom.session import local_frame
 from clickloom.sources import files, keyed, queues, site_folder, versioned
 from clickloom.sources.database import DatabaseTable, database_url
@@ -66,6 +67,26 @@ def test_an_unreadable_file_is_flagged_and_odd_entries_are_no_objects(spark, tmp
     assert_rows(site_folder.read_page_folder(spark, str(tmp_path)), [("1.html", b"x", False), ("2.html", b"", True)])
 
 
+def test_an_inventory_replaces_the_listing_and_cannot_lead_out_of_the_root(spark, site, monkeypatch):
+    (site.parent / "outside.html").write_bytes(b"x")
+    odd = ["gone.html", "sub", "sub/", "", None, "./1.html", "sub//2.html", "1.html\0", "../outside.html", "/1.html"]
+    inventory = spark.createDataFrame([(1, name) for name in [*FILES, *FILES, *odd]], "size int, object_name string")
+    monkeypatch.delattr(site_folder, "_walk")
+    assert_rows(site_folder.read_object_tree(spark, str(site), inventory).drop("read_error"), FILES.items())
+    names = site_folder.read_page_folder(spark, str(site), inventory).select("object_name")
+    assert_rows(names, [("0.html",), ("1.html",), ("_draft.html",), ("a b+c%20é.html",)])
+    assert site_folder.list_object_tree(spark, str(site), inventory.limit(0)).isEmpty()
+
+
+def test_commands_read_only_the_files_of_an_inventory(spark, site, tmp_path, capsys):
+    spark.sql("SELECT 'sub/2.html' AS object_name").write.parquet(f"{tmp_path}/names")
+    options = [f"--inventory={tmp_path}/names", f"--output={tmp_path}/result"]
+    assert main(["manifest", f"--root={site}", *options], spark) == 0
+    assert_rows(versioned.read_snapshot(spark, f"{tmp_path}/result").select("object_name"), [("sub/2.html",)])
+    assert main(["links", f"--objects={site}", *options], spark) == 1
+    assert "does not go with --objects" in capsys.readouterr().err
+
+
 def test_a_flat_folder_is_listed_in_pages_and_inspected_by_many_tasks(spark, tmp_path, monkeypatch):
     for number in range(3_000):
         (tmp_path / f"{number}.html").touch()
