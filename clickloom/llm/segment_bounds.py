@@ -9,6 +9,7 @@ cost more, so a pair is refined level by level, and scored only if no level rule
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,8 @@ _QUERIES_AT_ONCE = 128
 _FIRST_ROWS = 32
 # Fetching the summaries of one pair costs about as much as this many cells of a matrix product.
 _CELLS_PER_PAIR = 24
+# A call per query pays once it spares fetching the query's vector this many times.
+_PAIRS_PER_CALL = 32
 # Covers the rounding of summaries to single precision, as a share of the product of the vectors' lengths.
 _ROUNDING_MARGIN = 1e-6
 _LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
@@ -66,18 +69,40 @@ class Scorer:
     """Bounds and exact scores of pairs, each given by the number of a query and that of a row."""
 
     def __init__(self, queries: Summaries, rows: Summaries, widths: Sequence[int]) -> None:
-        self.query_count, self.row_count, self.level_count = len(queries.codes), len(rows.codes), len(widths)
-        self._codes = queries.codes, rows.codes
+        self.query_count, self.row_count = len(queries.codes), len(rows.codes)
+        exact_type = _narrowest_exact_type(queries.codes, rows.codes)
+        self._codes = queries.codes.astype(exact_type), rows.codes.astype(exact_type)
         self._levels = list(zip(_factors(queries, widths), _factors(rows, widths)))
 
     def bounds(self, level: int, query: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lowest and highest score that a level's summaries allow."""
-        centre, slack = (_products(*sides, query, row) for sides in zip(*self._levels[level]))
+        centre, slack = (_pair_by_pair(*sides, query, row) for sides in zip(*self._levels[level]))
         return centre - slack, centre + slack
 
+    def survivors(
+        self, some: slice, run: slice, is_pair: np.ndarray, lowest: np.ndarray, highest: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The marked pairs of some queries and a run of rows that no level puts outside their query's range of scores.
+
+        While many pairs are left, a level bounds the whole block by matrix products, and after that pair by pair.
+        """
+        level = 0
+        while level < len(self._levels) and np.count_nonzero(is_pair) * _CELLS_PER_PAIR >= is_pair.size:
+            (centres, slacks), of_rows = self._levels[level]
+            rows = np.hstack([factors[run] for factors in of_rows]).T
+            is_pair = is_pair & (np.hstack([centres[some], slacks[some]]) @ rows >= lowest[:, None])
+            is_pair &= np.hstack([centres[some], -slacks[some]]) @ rows <= highest[:, None]
+            level += 1
+        query, row = np.divmod(np.flatnonzero(is_pair), is_pair.shape[1])
+        for narrower in range(level, len(self._levels)):
+            at_least, at_most = self.bounds(narrower, some.start + query, run.start + row)
+            may_hit = (at_most >= lowest[query]) & (at_least <= highest[query])
+            query, row = query[may_hit], row[may_hit]
+        return some.start + query, run.start + row
+
     def exact(self, query: np.ndarray, row: np.ndarray) -> np.ndarray:
         """The integer inner products."""
-        return _pair_by_pair(*self._codes, query, row)
+        return _pair_by_pair(*self._codes, query, row).astype(np.int64)
 
 
 def best_in_bands(
@@ -93,16 +118,13 @@ def best_in_bands(
         some, best = slice(first, first + _QUERIES_AT_ONCE), np.empty((len(Hits._fields), 0), np.int64)
         for run in _growing_runs(scorer.row_count):
             is_open = floor[some] <= high[some]
-            lowest = np.where(is_open, floor[some], _HIGHEST).min(axis=1).astype(float)
-            highest = np.where(is_open, high[some], _LOWEST).max(axis=1).astype(float)
-            query, row = np.nonzero(is_eligible(some, run) & is_open.any(axis=1, keepdims=True))
-            row += run.start
-            for level in range(scorer.level_count):
-                at_least, at_most = scorer.bounds(level, first + query, row)
-                may_hit = (at_most >= lowest[query]) & (at_least <= highest[query])
-                query, row = query[may_hit], row[may_hit]
-            query += first
+            lowest = np.where(is_open, floor[some], _HIGHEST).min(axis=1)
+            highest = np.where(is_open, high[some], _LOWEST).max(axis=1)
+            is_pair = is_eligible(some, run) & is_open.any(axis=1, keepdims=True)
+            query, row = scorer.survivors(some, run, is_pair, lowest.astype(float), highest.astype(float))
             score = scorer.exact(query, row)
+            reaching = np.flatnonzero(score >= lowest[query - first])
+            query, row, score = query[reaching], row[reaching], score[reaching]
             pair, band = np.nonzero((score[:, None] >= floor[query]) & (score[:, None] <= high[query]))
             best, last = _first_of_each_band(np.hstack([best, [query[pair], band, row[pair], score[pair]]]), count)
             floor[last.query, last.band] = last.score + 1
@@ -128,21 +150,23 @@ def _growing_runs(row_count: int) -> Iterator[slice]:
         start = stop
 
 
-def _products(left: np.ndarray, right: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """The inner products of some pairs: picked from a matrix product while they lie dense, else pair by pair."""
-    if len(query):
-        top, side = query.min(), row.min()
-        left_part, right_part = left[top : query.max() + 1], right[side : row.max() + 1]
-        if len(query) * _CELLS_PER_PAIR >= len(left_part) * len(right_part):
-            return (left_part @ right_part.T).take((query - top) * len(right_part) + (row - side))
-    return _pair_by_pair(left, right, query, row)
+def _narrowest_exact_type(*sides: np.ndarray) -> type:
+    """The cheapest type that holds every partial sum of a score. None exceeds the product of the vectors' lengths."""
+    reach = np.prod([np.linalg.norm(codes, axis=1).max(initial=1) for codes in sides])
+    return next((kind for kind in (np.float32, np.float64) if reach < 2.0 ** np.finfo(kind).nmant), np.int64)
 
 
 def _pair_by_pair(left: np.ndarray, right: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """The inner products of some pairs. Neighbours that have the same query share one call, if there are many."""
     products, step = np.empty(len(query), left.dtype), max(1, _VALUES_IN_MEMORY // left.shape[1])
-    for start in range(0, len(query), step):
-        some = slice(start, start + step)
-        products[some] = np.einsum("ij,ij->i", left[query[some]], right[row[some]])
+    starts = np.flatnonzero(np.diff(query, prepend=-1))
+    if len(query) < len(starts) * _PAIRS_PER_CALL:
+        for start in range(0, len(query), step):
+            some = slice(start, start + step)
+            products[some] = np.einsum("ij,ij->i", left[query[some]], right[row[some]])
+        return products
+    for start, stop in pairwise([*np.union1d(starts, np.arange(0, len(query), step)).tolist(), len(query)]):
+        products[start:stop] = right.take(row[start:stop], axis=0) @ left[query[start]]
     return products
 
 

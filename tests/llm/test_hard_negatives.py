@@ -42,6 +42,26 @@ def test_bounds_hold_every_score_and_tighten_level_by_level(length, largest):
     assert gaps == sorted(gaps, reverse=True)
 
 
+@pytest.mark.parametrize("largest", [361, 363, 2**11, 2**23 - 1, 2**23 + 1, 2**26])
+def test_scores_stay_exact_on_both_sides_of_what_floating_point_can_hold(largest):
+    codes = largest - np.random.default_rng(0).integers(0, 3, (70, 64))
+    query, row = np.indices((70, 70)).reshape(2, -1)
+    for step in (1, 67):
+        assert (scorer_of(codes, codes).exact(query[::step], row[::step]) == (codes @ codes.T).ravel()[::step]).all()
+
+
+@pytest.mark.parametrize("share", [0.0, 0.01, 0.1, 1.0])
+def test_the_same_pairs_survive_whether_they_lie_dense_or_sparse(share):
+    random = np.random.default_rng(0)
+    codes = np.repeat(random.integers(-60, 60, (500, 8)), 8, axis=1) + random.integers(-30, 30, (500, 64))
+    scorer, is_pair, lowest = scorer_of(codes, codes), random.random((90, 300)) < share, random.uniform(0, 6e4, 90)
+    query, row = np.nonzero(is_pair)
+    low, high = zip(*(scorer.bounds(level, query + 10, row + 200) for level in range(len(WIDTHS))))
+    may_hit = (np.min(high, axis=0) >= lowest[query]) & (np.max(low, axis=0) <= lowest[query] + 9e3)
+    found = scorer.survivors(slice(10, 100), slice(200, 600), is_pair, lowest, lowest + 9e3)
+    assert np.array_equal(found, [query[may_hit] + 10, row[may_hit] + 200])
+
+
 def test_the_bounds_spare_most_rows_their_exact_score(monkeypatch):
     random = np.random.default_rng(0)
     codes = np.repeat(random.integers(-60, 60, (4_000, 8)), 8, axis=1) + random.integers(-8, 8, (4_000, 64))
