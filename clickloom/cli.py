@@ -110,8 +110,12 @@ def _file_format(options: Namespace, name: str) -> str:
 
 
 def _serve(service: Service, options: Namespace, *inputs: str) -> None:
+    if options.compact and options.every:
+        raise ValueError("--compact works once the service has caught up and stopped, so it does not go with --every.")
     streams = [_stream(service.spark, options, name) for name in inputs]
     wait_for(service.start(*streams, trigger={"processingTime": options.every} if options.every else CATCH_UP))
+    if options.compact:
+        _print_paths(service.compact())
 
 
 def _generate(spark: SparkSession, options: Namespace) -> None:
@@ -212,7 +216,12 @@ def _erase(spark: SparkSession, options: Namespace) -> None:
     tables = [_stored_logs(spark, options)["request_logs"], stored.facts, stored.orphans]
     if options.archive:
         tables.append(upkeep.archive_of(tables[0], f"{_existing(spark, options.archive, 'request_logs')}/request_logs"))
-    unused = upkeep.erase_addresses(spark.read.text(options.list).toDF("client_ip"), tables, stored.addresses)
+    derived = []
+    if options.history:
+        countries = history.AddressHistory(spark, _existing(spark, options.history, "sightings"))
+        tables.append(countries.sightings)
+        derived.append(countries.periods)
+    unused = upkeep.erase_addresses(spark.read.text(options.list).toDF("client_ip"), tables, stored.addresses, derived)
     _print_paths(unused)
     if unused:
         raise FileExistsError("The tables no longer show the addresses, but the printed paths must still be deleted.")
@@ -309,6 +318,7 @@ def _parser() -> ArgumentParser:
         added = add(name, command, *inputs, about=about)
         added.add_argument("--every", help="keep running at an interval such as '1 minute'; default: catch up and stop")
         added.add_argument("--files-per-batch", type=int, help="most new files that one batch takes in")
+        added.add_argument("--compact", action="store_true", help="then merge all runs' files, and print what can go")
         return added
 
     generate = add("generate", _generate)
@@ -360,6 +370,7 @@ def _parser() -> ArgumentParser:
         on_logs.add_argument("--logs", required=True, help="output folder of an ingest command")
         on_logs.add_argument("--archive", required=on_logs is retain, help="folder of the logs' archives")
     erase.add_argument("--warehouse", required=True, help="output folder of a normalize command")
+    erase.add_argument("--history", help="output folder of a history command")
     compacted = add("compact", _compact, writes=False).add_mutually_exclusive_group(required=True)
     compacted.add_argument("--logs", help="output folder of an ingest command")
     compacted.add_argument("--warehouse", help="output folder of a normalize command")

@@ -29,7 +29,7 @@ class AddressHistory:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.sightings = KeyedTable(spark, f"{root}/sightings", schemas.ADDRESS_SIGHTINGS, ("id",)).create()
         week = F.coalesce(time_slot(F.col("valid_to"), _WEEK), F.lit(_OPEN))
-        self._periods = PartitionedTable(spark, f"{root}/periods", PERIOD_COLUMNS, week)
+        self.periods = PartitionedTable(spark, f"{root}/periods", PERIOD_COLUMNS, week)
 
     def merge(self, logs: DataFrame) -> None:
         """Merge a load of log rows. Rows that were offered before, in whichever load, count once.
@@ -37,16 +37,16 @@ class AddressHistory:
         New sightings are first stored under the number of the next merge, and the periods then commit that number.
         After a stop between the two, the next merge therefore takes in what is still open along with its own load.
         """
-        number = (self._periods.latest_number(_MERGES) or 0) + 1
+        number = (self.periods.latest_number(_MERGES) or 0) + 1
         SoleWriter(self.sightings).insert_missing(sightings(logs).withColumn("merge_no", F.lit(number).cast("long")))
         seen = self.sightings.read()
         new, earlier = seen.where(F.col("merge_no") == number), seen.where(F.col("merge_no") < number)
         first_week = new.agg(time_slot(F.min("request_time"), _WEEK)).first()[0]
         if first_week is not None:
-            weeks = {week for week in self._periods.partitions() if int(week) >= first_week}
+            weeks = {week for week in self.periods.partitions() if int(week) >= first_week}
             with short_lived():
-                merged = merge_sightings(self._periods.read(weeks), new, earlier)
-                self._periods.replace(weeks, merged, Delivery(_MERGES, number))
+                merged = merge_sightings(self.periods.read(weeks), new, earlier)
+                self.periods.replace(weeks, merged, Delivery(_MERGES, number))
 
     def backfill(self, logs: DataFrame, loads: int = 3) -> None:
         """Merge a whole log in several loads of ascending ``id``. A rerun goes on with those still open."""
@@ -55,4 +55,4 @@ class AddressHistory:
 
     def read(self) -> DataFrame:
         """Every period. ``valid_to`` is the next one's ``valid_from``, and null for an address's last."""
-        return self._periods.read().drop("first_id", "last_time", "last_id")
+        return self.periods.read().drop("first_id", "last_time", "last_id")

@@ -22,6 +22,7 @@ from clickloom.operators.joins import hide_partitioning
 from clickloom.scratch import materialize, short_lived
 from clickloom.session import run_together
 from clickloom.sources.keyed import STORED_IN, KeyedTable, files_holding
+from clickloom.sources.versioned import PartitionedTable
 
 
 @dataclass(frozen=True)
@@ -54,16 +55,20 @@ def retain_logs(logs: Mapping[str, KeyedTable], archive_root: str, cutoff: datet
     return Retention(archives, [path for paths in unused for path in paths])
 
 
-def erase_addresses(listed: DataFrame, tables: Sequence[KeyedTable], dimension: KeyedTable) -> list[str]:
+def erase_addresses(
+    listed: DataFrame, tables: Sequence[KeyedTable], dimension: KeyedTable, derived: Sequence[PartitionedTable] = ()
+) -> list[str]:
     """Remove every row whose ``client_ip`` is exactly one of those listed, and return the paths still to be deleted.
 
     ``tables`` are the logs and fact tables. The address ``dimension`` comes last, so no visible fact ever lacks its
-    address. The list can have any size; null and empty entries erase nothing. No file holds an erased row once the
-    returned paths are gone.
+    address. ``derived`` tables, such as the periods of the address history, lose the rows in all their versions. The
+    list can have any size; null and empty entries erase nothing. No file holds an erased row once the returned paths
+    are gone.
     """
     with short_lived():
         addresses = materialize(listed.where("client_ip != ''").select("client_ip").distinct(), "erased-addresses")
-        unused = run_together(dimension.spark, *(partial(_erase, table, addresses) for table in tables))
+        jobs = [partial(_erase, table, addresses) for table in tables]
+        unused = run_together(dimension.spark, *jobs, *(partial(table.erase, addresses) for table in derived))
         return [path for paths in (*unused, _erase(dimension, addresses)) for path in paths]
 
 

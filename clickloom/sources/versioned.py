@@ -6,7 +6,8 @@ half a result, and a failed run leaves the earlier one in place. There is one wr
 
 The file ``_current`` points at the last committed version, so finding it takes no listing. It is only a hint: a stale
 one is followed forward, and an unusable one is ignored. A writer deletes the versions that it wrote itself once three
-newer ones exist, which gives readers two commits of time. Versions of earlier runs stay.
+newer ones exist, which gives readers two commits of time. Versions of earlier runs stay, and
+:func:`clear_out_versions` lists those that nobody needs.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import re
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from itertools import islice
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,6 +74,39 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return next((folder for folder in folders if files.exists(spark, f"{folder}/{_COMMITTED}")), None)
 
 
+def is_versioned(spark: SparkSession, path: str) -> bool:
+    """Whether a path is the folder of a result with a committed version."""
+    return files.is_folder(spark, path) and current_version(spark, path) is not None
+
+
+def clear_out_versions(spark: SparkSession, root: str, kept: int = KEPT_VERSIONS) -> list[str]:
+    """Delete this process's own outdated folders, and return the paths of those that earlier runs have left.
+
+    They are what none of the last ``kept`` commits needs: older versions, the remains of killed writes, and the
+    replaced partitions of a version that still holds current ones. No later commit can need them or reuse their
+    names, so anyone may delete them, in any order. No writer may be at work during this call.
+    """
+    if kept < 1:
+        raise ValueError("The current version must be kept.")
+    names = list(map(_name, _numbers(files.child_names(spark, root))))
+    commits = list(islice((name for name in names if files.exists(spark, f"{root}/{name}/{_COMMITTED}")), kept))
+    if not commits:
+        return []
+    states = [json.loads(files.read_text(spark, f"{root}/{name}/{_COMMITTED}") or "{}") for name in commits]
+    needed = {f"{holder}/{_PART}={value}" for state in states for value, holder in state.get("partitions", {}).items()}
+    in_use, unused = {*commits, *(path.partition("/")[0] for path in needed)}, []
+    for name in names[names.index(commits[0]) :]:
+        if name not in in_use:
+            unused.append(name)
+        elif name not in commits:
+            parts = (f"{name}/{child}" for child in files.child_names(spark, f"{root}/{name}"))
+            unused += [path for path in parts if path.startswith(f"{name}/{_PART}=") and path not in needed]
+    if unused:
+        # A stale pointer could not be followed across the gaps that deleting leaves.
+        files.write_hint(spark, f"{root}/{_POINTER}", f"{commits[0]}\n")
+    return [f"{root}/{path}" for path in unused if not ownership.remove_own(spark, root, path)]
+
+
 def require_version(spark: SparkSession, root: str) -> str:
     """The folder of the result's current version, which must exist."""
     folder = current_version(spark, root)
@@ -155,7 +190,7 @@ class PartitionedTable:
         ]
         return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def replace(self, partitions: Collection[str], rows: DataFrame, delivery: Delivery) -> None:
+    def replace(self, partitions: Collection[str], rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Drop some partitions and store the rows in their place; rows may open new partitions."""
         state, version = self._state(), _claim_version(self._spark, self._root)
         folder = f"{self._root}/{version}"
@@ -171,7 +206,7 @@ class PartitionedTable:
         dropped = [f"{holder}/{_PART}={value}" for value, holder in state["partitions"].items() if value in partitions]
         # Replaced partitions outlast as many commits as replaced versions do.
         expired, *superseded = [*state.get("superseded", [[]] * (KEPT_VERSIONS - 1)), dropped]
-        deliveries = state["deliveries"] | {delivery.source: delivery.number}
+        deliveries = state["deliveries"] | ({delivery.source: delivery.number} if delivery else {})
         state = {"partitions": kept | written, "deliveries": deliveries, "superseded": superseded}
         in_use = {version, *kept.values(), *(path.partition("/")[0] for paths in superseded for path in paths)}
         _commit(self._spark, self._root, version, state, in_use)
@@ -184,6 +219,20 @@ class PartitionedTable:
             touched = self.partitions_of(rows)
             self.replace(touched, rows.unionByName(self.read(touched).join(rows, key, "left_anti")), delivery)
 
+    def erase(self, listed: DataFrame) -> list[str]:
+        """Remove the rows that match a listed one in all of its columns, and return the paths still to be deleted.
+
+        Only their partitions are rewritten, and earlier commits get no time of grace. Once the returned paths are
+        gone, no file holds such a row.
+        """
+        spark, root = self._spark, self._root
+        touched = self.partitions_of(self.read().join(listed, listed.columns, "left_semi"))
+        newest = next((f"{root}/{_name(number)}" for number in _newest_numbers(spark, root)), None)
+        # A killed write may hold such rows too, and counts as outdated only below a later commit.
+        if touched or newest != current_version(spark, root):
+            self.replace(touched, self.read(touched).join(listed, listed.columns, "left_anti"))
+        return clear_out_versions(spark, root, kept=1)
+
     def unused_versions(self) -> list[str]:
         """Older folders that hold no current partition, for a retention policy to clear those of earlier runs."""
         in_use = {f"{self._root}/{version}" for version in self._state()["partitions"].values()}

@@ -12,6 +12,7 @@ from clickloom.jobs.ingest import RequestOutputs, handled_requests
 from clickloom.jobs.warehouse import Warehouse
 from clickloom.operators.joins import narrow_to
 from clickloom.operators.requests import enrich_requests
+from clickloom.sources.keyed import KeyedTable
 from clickloom.streaming.repeats import first_copies
 from clickloom.streaming.runner import each_batch, exactly_once
 from clickloom.streaming.service import Service
@@ -37,6 +38,9 @@ class RequestIngest(Service):
         self._object_count: int | None = None
         self._restricted = restricted
 
+    def tables(self) -> tuple[KeyedTable, ...]:
+        return self.outputs.tables
+
     def writers(self, raw_requests: DataFrame) -> dict[str, DataStreamWriter]:
         requests = first_copies(enrich_requests(raw_requests, self._restricted), "id")
         return {"ingest": each_batch(requests, exactly_once(self.outputs.writer()), prepare=self._classify)}
@@ -56,6 +60,9 @@ class LogNormalizer(Service):
         super().__init__(spark, root)
         self.warehouse = Warehouse(spark, root)
 
+    def tables(self) -> tuple[KeyedTable, ...]:
+        return self.warehouse.addresses, self.warehouse.facts, self.warehouse.orphans
+
     def writers(self, logs: DataFrame) -> dict[str, DataStreamWriter]:
         load = self.warehouse.loader()
         return {"normalize": each_batch(logs, lambda batch, _: load(batch))}

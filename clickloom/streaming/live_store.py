@@ -57,6 +57,9 @@ class LiveStoreIngest(Service):
         self._objects = objects
         self._restricted = restricted
 
+    def tables(self) -> tuple[KeyedTable, ...]:
+        return *self.outputs.tables, self.changes
+
     def writers(self, raw_requests: DataFrame, site_changes: DataFrame) -> dict[str, DataStreamWriter]:
         objects = self._starting_store()
         object_count = objects.count()

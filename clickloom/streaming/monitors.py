@@ -157,6 +157,9 @@ class SlowRequests(Service):
         self._slow = KeyedTable(spark, f"{root}/slow", slow, ("request_id", "is_logged")).create()
         self._seen = KeyedTable(spark, f"{root}/log_rows", seen, ("request_id",)).create()
 
+    def tables(self) -> tuple[KeyedTable, ...]:
+        return self._slow, self._seen
+
     def writers(self, request_timings: DataFrame, logs: DataFrame) -> dict[str, DataStreamWriter]:
         timed, logged = (StructType.fromDDL(columns).names for columns in (self._TIMED, self._LOGGED))
         slow, seen = SoleWriter(self._slow, timed), SoleWriter(self._seen, logged)

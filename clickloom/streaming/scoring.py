@@ -46,6 +46,9 @@ class CountryScorer(Service):
         if current_version(self.spark, self._model) is None:
             write_snapshot(lookup_from_counts(training_counts(facts, addresses)), self._model)
 
+    def tables(self) -> tuple[KeyedTable, ...]:
+        return (self.scores,)
+
     def writers(self, raw_requests: DataFrame) -> dict[str, DataStreamWriter]:
         lookup = read_snapshot(self.spark, self._model)
         lookup_rows = lookup.count()
@@ -77,6 +80,9 @@ class IncomeScorer(Service):
             check_targets(facts, addresses, "income")
             save_tree(fit_tree(training_rows(facts, addresses), INCOME_FEATURES, "income"), self._model)
 
+    def tables(self) -> tuple[KeyedTable, ...]:
+        return (self.scores,)
+
     def writers(self, logs: DataFrame) -> dict[str, DataStreamWriter]:
         model, scores = load_tree(self.spark, self._model), SoleWriter(self.scores)
 

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from clickloom.jobs import upkeep
+from clickloom.sources import files
+from clickloom.sources.keyed import KeyedTable
+from clickloom.sources.versioned import clear_out_versions, is_versioned
 from clickloom.streaming.runner import CATCH_UP, Trigger, start, wait_for
 
 
@@ -21,6 +26,10 @@ class Service(ABC):
     def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
         """The service's queries, not yet started, by the name of each one's progress folder."""
 
+    def tables(self) -> Sequence[KeyedTable]:
+        """The tables that the service adds loads to."""
+        return ()
+
     def start(self, *streams: DataFrame, trigger: Trigger) -> list[StreamingQuery]:
         """Start the service, or restart it from its saved progress."""
         writers = self.writers(*streams)
@@ -29,3 +38,13 @@ class Service(ABC):
     def catch_up(self, *streams: DataFrame) -> None:
         """Take in everything that has arrived, then stop."""
         wait_for(self.start(*streams, trigger=CATCH_UP))
+
+    def compact(self) -> list[str]:
+        """Merge the loads and expire the versions of all runs so far, and return the paths still to be deleted.
+
+        A running service does this only for what it wrote itself, so one that is started anew for every batch needs
+        it now and then. The service must have stopped; its progress is not touched.
+        """
+        folders = (f"{self.root}/{name}" for name in files.child_names(self.spark, self.root))
+        unused = [clear_out_versions(self.spark, folder) for folder in folders if is_versioned(self.spark, folder)]
+        return [path for paths in (*unused, *map(upkeep.compact, self.tables())) for path in paths]

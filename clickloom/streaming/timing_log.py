@@ -42,6 +42,9 @@ class TimingLog(Service):
         self.log = KeyedTable(spark, f"{root}/log", lines, ("line",), file_format="text", sorted_by=_LINE_KEY).create()
         self._interval = max(interval, 1)
 
+    def tables(self) -> tuple[KeyedTable, ...]:
+        return (self.log,)
+
     def writers(self, request_timings: DataFrame) -> dict[str, DataStreamWriter]:
         writer, may_be_replayed = SoleWriter(self.log), True
 

@@ -1,5 +1,6 @@
 """Imitating a process that dies in the middle of its writes, and the one that takes over."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -22,6 +23,12 @@ def data_files(folder):
     return set(Path(folder).rglob("part-*"))
 
 
+def delete(paths):
+    """Do the operator's part, and delete the paths that a job reported in a test's own folder."""
+    for path in map(Path, paths):
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
+
+
 class Stops:
     """Lets only so many changes to the files below a folder happen, and fails every later one."""
 

@@ -1,6 +1,5 @@
 """Archiving, erasing and merging: what a stop leaves behind, and what the library may delete."""
 
-import shutil
 from datetime import UTC, timedelta, timezone
 from pathlib import Path
 
@@ -17,7 +16,7 @@ from clickloom.session import local_frame
 from clickloom.sources import keyed, ownership
 from clickloom.sources.keyed import KeyedTable
 from clickloom.sources.tables import read_files
-from tests.stops import Stops, begin_new_run, contents, data_files, side_by_side
+from tests.stops import Stops, begin_new_run, contents, data_files, delete, side_by_side
 from tests.support import arrow_table, assert_rows, at, fact, log_row, request, site_object, table
 
 DAY = 86_400
@@ -45,11 +44,6 @@ def on_disk(stored_table):
     return [row.values() for path in data_files(stored_table.path) for row in pq.ParquetFile(path).read().to_pylist()]
 
 
-def delete(paths):
-    for path in map(Path, paths):
-        shutil.rmtree(path) if path.is_dir() else path.unlink()
-
-
 def test_a_stop_at_any_step_of_retention_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
     def check(case):
         changes, is_new_run = case
