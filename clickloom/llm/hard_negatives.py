@@ -7,13 +7,14 @@ searched by one task under the summaries' bounds, and the few best hits of each
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import expand
@@ -21,13 +22,15 @@ from clickloom.llm.segment_bounds import Scorer, Summaries, best_in_bands, summa
 from clickloom.llm.vectors import by_length, is_finite, list_array, matrix_of
 from clickloom.operators.joins import hide_partitioning
 from clickloom.operators.ordering import top_per_group
-from clickloom.scratch import materialize
+from clickloom.scratch import materialize, new_folder
 from clickloom.session import send_with_tasks
+from clickloom.sources import files
 
 send_with_tasks(__name__)
 
 # No score of two vectors whose squared lengths stay below this can overflow 64 bits.
 _SCORE_LIMIT = 2**62
+_SHAPE_FILE = "_index.json"
 _HITS = pa.schema({name: pa.int64() for name in ("anchor", "band", "row", "vec_id", "score")})
 
 
@@ -56,6 +59,15 @@ class SummaryIndex:
 
     rows: DataFrame
     widths: tuple[int, ...]
+    scale: int
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> SummaryIndex:
+        """The complete index that :func:`build_summary_index` wrote to a folder, in this run or an earlier one."""
+        if not files.exists(spark, f"{folder}/{_SHAPE_FILE}"):
+            raise FileNotFoundError(f"There is no complete summary index in {folder}.")
+        shape = json.loads(files.read_text(spark, f"{folder}/{_SHAPE_FILE}"))
+        return cls(spark.read.schema(shape["columns"]).parquet(folder), tuple(shape["widths"]), shape["scale"])
 
 
 def build_summary_index(
@@ -84,7 +96,9 @@ def build_summary_index(
     rows = named.where(is_finite("embedding")).mapInArrow(encode, columns)
     rows = rows.withColumns({"row": F.monotonically_increasing_id(), "length": F.size("codes")})
     rows.write.parquet(folder)
-    return SummaryIndex(embeddings.sparkSession.read.schema(rows.schema).parquet(folder), widths)
+    shape = {"columns": rows.schema.toDDL(), "widths": widths, "scale": scale}
+    files.create_text(embeddings.sparkSession, f"{folder}/{_SHAPE_FILE}", json.dumps(shape))
+    return SummaryIndex.open(embeddings.sparkSession, folder)
 
 
 def mine_hard_negatives(
@@ -100,7 +114,24 @@ def mine_hard_negatives(
     Vectors of any length are scored whole, against those of the same length. Repeated rows and ids each count as a
     row of their own, and no rows give no rows.
     """
-    anchors = index.rows.where(is_anchor)
+    return _mine(index, index.rows.where(is_anchor), settings)
+
+
+def mine_for_queries(index: SummaryIndex, queries: DataFrame, settings: MiningSettings = MiningSettings()) -> DataFrame:
+    """:func:`mine_hard_negatives` for anchors from outside the index, such as questions against indexed passages.
+
+    ``queries`` has ``vec_id``, ``embedding`` and the ``label`` of the rows that answer it. They are coded as the
+    index is, and the same ones are left out. They never meet each other, and their ids are their own: an indexed
+    row with the same id or vector is a row like any other.
+    """
+    label = F.col("label").cast(index.rows.schema["label"].dataType)
+    folder = new_folder(queries.sparkSession, "query-summaries")
+    coded = build_summary_index(queries.select("vec_id", "embedding", label), folder, index.scale, index.widths)
+    # Indexed rows are numbered from zero up, so no query is taken for one of them.
+    return _mine(index, coded.rows.withColumn("row", -1 - F.col("row")), settings)
+
+
+def _mine(index: SummaryIndex, anchors: DataFrame, settings: MiningSettings) -> DataFrame:
     any_score = F.array(F.struct(F.lit(-_SCORE_LIMIT).alias("low"), F.lit(_SCORE_LIMIT).alias("high")))
     positives = _search(index, anchors.withColumn("bands", any_score), True, settings.positives, settings.block_values)
     positives = positives.selectExpr("anchor", "place - 1 AS band", "vec_id AS positive_id", "score AS positive_score")

@@ -4,7 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.llm.hard_negatives import MiningSettings, build_summary_index, mine_hard_negatives
+from clickloom.llm.hard_negatives import (
+    MiningSettings,
+    SummaryIndex,
+    build_summary_index,
+    mine_for_queries,
+    mine_hard_negatives,
+)
 from clickloom.llm.segment_bounds import Scorer, best_in_bands, summarize
 from tests.llm import brute_force
 from tests.llm.samples import documents_of, with_clashing_columns
@@ -100,5 +106,27 @@ def test_odd_rows_take_no_part_and_large_scores_stay_exact(mine):
     assert_rows(mine([*rows, (11, [1e300, 1e300], 1)], F.lit(True)), expected)
 
 
+def test_queries_from_outside_meet_every_row_of_a_reopened_index_but_not_each_other(spark, tmp_path):
+    random, columns = np.random.default_rng(2), "vec_id long, embedding array<double>, label int"
+    rows = list(zip(range(90), (random.integers(-3, 6, (90, 7)) / 256).tolist(), random.choice(3, 90).tolist()))
+    queries = [*rows[:3], rows[0], (3, [5 / 256] * 7, 1), (4, [4 / 256] * 7, 2), (5, [0.5] * 7, 9), (6, [0.5], 1)]
+    queries += [(7, None, 1), (8, [0.5] * 7, None), (9, [float("nan")] * 7, 1)]
+    expected = [
+        (vec_id, *triple[1:])
+        for vec_id, *query in queries
+        for triple in brute_force.hard_negatives([(-1, *query), *rows], lambda other: other == -1)
+    ]
+    assert any(anchor == positive for anchor, positive, *_ in expected)
+
+    # Halved vectors on a doubled scale have the same codes, but only if the queries get the index's scale.
+    def halved(vectors):
+        return documents_of(spark, vectors, columns).withColumn("embedding", F.transform("embedding", lambda x: x / 2))
+
+    build_summary_index(halved(rows), f"{tmp_path}/index", scale=512, widths=(4, 1))
+    assert_rows(mine_for_queries(SummaryIndex.open(spark, f"{tmp_path}/index"), halved(queries)), expected)
+    with pytest.raises(FileNotFoundError, match="no complete summary index"):
+        SummaryIndex.open(spark, str(tmp_path))
+
+
 def test_no_anchors_give_no_triples(mine):
     assert mine([(1, [1.0], 1), (2, [1.0], 1)], F.lit(False)).isEmpty()
