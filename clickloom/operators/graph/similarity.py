@@ -11,27 +11,43 @@ per link. A *broad* one, such as a sitemap, would cost the square of its links,
    sources that each page has left bound its similarity (Xiao and others, 2008). Pages with equal bounds form a
    block, and a block that cannot beat the floor is skipped whole.
 
-No step gathers a page's sources into a row or a task, so a page that much of the site links to is spread out too.
+Ordinary pairs are never rows of a shuffle. A source sends each of its pages one packed list of its offers, and the task
+that counts them passes on only the partners that can still be placed. Each broad source sets one bit of its pages'
+``marks``, which rules out most pairs that share none. A page that much of the site links to is cut into ``parts`` by
+partner, so it is spread out too.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.operators.graph.links import LinkGraph
+from clickloom.operators.graph.partners import COUNTED, PAGE, PAIR, contenders, entries
 from clickloom.operators.joins import hide_partitioning, join_summary
 from clickloom.operators.ordering import cumulate, top_per_group
-from clickloom.scratch import materialize
+from clickloom.scratch import checkpoint, materialize
+from clickloom.session import scoped_settings, send_with_tasks
+
+send_with_tasks(contenders.__module__)
 
 RELATED_PAGES = 5
 BROAD_LINKS = 256
 
+_MARK_BITS = 35
+_WIDE_MARK_WORDS = 32
+_PAGES_WITH_WIDE_MARKS = 100_000
+_PAIRS_PER_PART = 500_000
+_PAIRS_PER_TASK = 8_000_000
 _SMALLEST_FIRST = ["size", "page_id"]
 _SIGNATURE = ["broad_hash", "second_hash"]
 # What is known of a page, and its names when that page is the partner.
-_AS_PARTNER = {"page_id": "related_id", "size": "related_size", "broad": "related_broad", "left": "related_left"}
-_PAIR = ["page_id", "size", "broad", "related_id", "related_size", "related_broad"]
+_AS_PARTNER = dict(zip(PAGE, PAIR[len(PAGE) :]), left="related_left")
+# A bit that only one page has stands for at least one broad source that the other lacks.
+_MOST_BROAD = """if((marks & related_marks) = 0, 0,
+    least(broad - bit_count(marks & ~related_marks), related_broad - bit_count(related_marks & ~marks)))"""
 
 
 def related_pages(graph: LinkGraph, count: int = RELATED_PAGES, broad_links: int = BROAD_LINKS) -> DataFrame:
@@ -41,36 +57,81 @@ def related_pages(graph: LinkGraph, count: int = RELATED_PAGES, broad_links: int
     a shared source are not listed, and ties go to the lower id. A source is broad if it links to more than
     ``broad_links`` pages; that affects only the speed. Pass a stored graph.
     """
-    links = materialize(_described_links(graph, broad_links), "backlinks")
-    broad = links.where("is_broad")
-    offered = links.where("NOT is_broad").union(top_per_group(broad, ["src"], _SMALLEST_FIRST, count + 1).drop("place"))
-    met = _pairs(links, offered, ["src"]).groupBy(*_PAIR).agg(
-        F.count_if(~F.col("is_broad")).alias("ordinary"), F.count("*").alias("shared_sources")
-    )
+    links = materialize(_described_links(graph, count, broad_links), "backlinks")
+    broad, met = links.where("is_broad"), _offered_pairs(links, max(count, 1))
     if not broad.isEmpty():
-        met = materialize(met, "page-pairs")
-        most_shared = F.col("ordinary") + F.least("broad", "related_broad")
-        contenders = _with_floors(met, _best(met, count), count).where(_beats_floor(most_shared, "related_id"))
-        met = materialize(_best(_with_exact_overlap(contenders, broad), count), "related-pages")
+        wide = _wide_marks(broad)
+        reaches_floor = _similarity(F.expr("ordinary + most_broad")) >= F.col("floor")
+        met = materialize(_with_most_broad(met, wide).where(reaches_floor).select(*COUNTED, "most_broad"), "page-pairs")
+        is_open = F.expr("ordinary + most_broad > shared_sources")
+        exact = _with_exact_overlap(met.where(is_open), broad)
+        exact = exact.union(met.where(~is_open).select(*exact.columns))
+        met = materialize(_best(exact, count), "related-pages")
         if not broad.where("broad > 1").isEmpty():
-            further = _with_exact_overlap(_sharing_several(broad.where("broad > 1"), met, count), broad)
+            further = _with_exact_overlap(_sharing_several(broad.where("broad > 1"), met, wide, count), broad)
             both = met.select(*further.columns).union(further)
-            met = both.groupBy(*_PAIR).agg(F.max("shared_sources").alias("shared_sources"))
+            met = both.groupBy(*PAIR).agg(F.max("shared_sources").alias("shared_sources"))
     return _best(met, count).select("page_id", "place", "related_id", "shared_sources", "similarity")
 
 
-def _described_links(graph: LinkGraph, broad_links: int) -> DataFrame:
-    """Each link with its source's ``fan``, and its page's ``size``, ``broad`` sources and a 128-bit hash of those."""
+def _described_links(graph: LinkGraph, count: int, broad_links: int) -> DataFrame:
+    """Each link with its source's ``fan`` and ``offers``, and with what is known of its page.
+
+    That is its ``size``, its ``broad`` sources, their ``marks`` and 128-bit hash, its ``parts`` and its ``entry``.
+    """
     # A page's links all come out of one input row, so this window is no larger than that row.
     fan = F.count("*").over(Window.partitionBy("src"))
     links = graph.edges.select("src", F.col("dst").alias("page_id"), fan.alias("fan"))
     links = links.withColumn("is_broad", F.col("fan") > broad_links)
+    links = links.withColumn("offers", F.when(F.col("is_broad"), count + 1).otherwise(F.col("fan")))
     pages = links.groupBy("page_id").agg(
         F.count("*").alias("size"),
         F.count_if("is_broad").alias("broad"),
+        F.expr(f"bit_or(if(is_broad, shiftleft(1L, int(pmod(xxhash64(src), {_MARK_BITS}))), 0)) AS marks"),
+        F.ceil(F.sum("offers") / _PAIRS_PER_PART).alias("parts"),
         *(F.bit_xor(F.when(F.col("is_broad"), F.xxhash64(F.lit(name), "src"))).alias(name) for name in _SIGNATURE),
     )
-    return join_summary(links, pages, ["page_id"])
+    return join_summary(links, pages.withColumn("entry", F.arrow_udf(entries, "binary")(*PAGE)), ["page_id"])
+
+
+def _offered_pairs(links: DataFrame, count: int) -> DataFrame:
+    """The offered pairs that can still be placed, with the ``ordinary`` and all ``shared_sources`` that offer them."""
+    pairs = links.agg(F.zeroifnull(F.sum("offers"))).first()[0]
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, math.ceil(pairs / _PAIRS_PER_TASK), min(cores, pairs // _PAIRS_PER_PART))
+    smallest = top_per_group(links.where("is_broad"), ["src"], _SMALLEST_FIRST, count + 1).drop("place")
+    offered = links.where("NOT is_broad").union(smallest).repartition(tasks, "src")
+    lists = offered.groupBy("src").agg(F.collect_list("entry").alias("each"), F.listagg("entry").alias("whole"))
+    own = ["entry", "int(NOT is_broad) AS ordinary"]
+    counted = ", ".join([*(f"{name} long" for name in COUNTED), "floor double"])
+    return (
+        links.repartition(tasks, "src")
+        .join(lists.hint("merge"), "src")
+        .selectExpr(*own, "parts", "explode(if(parts = 1, array(whole), each)) AS partners")
+        .selectExpr("entry", "if(parts = 1, 0, pmod(xxhash64(partners), parts)) AS part", "ordinary", "partners")
+        .repartition(tasks, "entry", "part")
+        .sortWithinPartitions("entry", "part")
+        .mapInArrow(lambda batches: contenders(batches, count), counted)
+    )
+
+
+def _wide_marks(broad: DataFrame) -> DataFrame:
+    """Longer marks for the pages with the most broad sources, whose short ones fill up. They only tighten a bound."""
+    marked = broad.where("broad > 1").withColumn("bit", F.expr(f"int(pmod(xxhash64(src), {64 * _WIDE_MARK_WORDS}))"))
+    words = [f"bit_or(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0))" for word in range(_WIDE_MARK_WORDS)]
+    pages = marked.groupBy("page_id", "broad").agg(F.array(*map(F.expr, words)).alias("words"))
+    most = pages.orderBy(F.desc("broad"), "page_id").limit(_PAGES_WITH_WIDE_MARKS)
+    collisions = "aggregate(words, broad, (others, word) -> others - bit_count(word)) AS collisions"
+    return checkpoint(most.selectExpr("page_id", "words", collisions))
+
+
+def _with_most_broad(pairs: DataFrame, wide: DataFrame) -> DataFrame:
+    """Add ``most_broad``, the most broad sources that a pair can share by its marks."""
+    own, related = wide.toDF("page_id", "words", "collisions"), wide.toDF("related_id", "its_words", "its_collisions")
+    in_both = " + ".join(f"bit_count(words[{word}] & its_words[{word}])" for word in range(_WIDE_MARK_WORDS))
+    most_broad = f"least({_MOST_BROAD}, {in_both} + least(collisions, its_collisions)) AS most_broad"
+    marked = pairs.join(F.broadcast(own), "page_id", "left").join(F.broadcast(related), "related_id", "left")
+    return marked.select(*pairs.columns, F.expr(most_broad))
 
 
 def _as_partners(links: DataFrame) -> DataFrame:
@@ -106,12 +167,12 @@ def _with_exact_overlap(pairs: DataFrame, broad: DataFrame) -> DataFrame:
     has_fewer = "broad <= related_broad"
     ends = [f"if({has_fewer}, page_id, related_id) AS fewer", f"if({has_fewer}, related_id, page_id) AS more"]
     sources = broad.selectExpr("page_id AS fewer", "src")
-    tried = pairs.selectExpr(*_PAIR, "ordinary", *ends).join(sources, "fewer", "left")
+    tried = pairs.selectExpr(*PAIR, "ordinary", *ends).join(sources, "fewer", "left")
     found = tried.join(broad.selectExpr("page_id AS more", "src", "true AS is_shared"), ["more", "src"], "left")
-    return found.groupBy(*_PAIR).agg((F.max("ordinary") + F.count("is_shared")).alias("shared_sources"))
+    return found.groupBy(*PAIR).agg((F.max("ordinary") + F.count("is_shared")).alias("shared_sources"))
 
 
-def _sharing_several(broad: DataFrame, best: DataFrame, count: int) -> DataFrame:
+def _sharing_several(broad: DataFrame, best: DataFrame, wide: DataFrame, count: int) -> DataFrame:
     """The pairs that could beat their page's floor through two or more broad sources alone."""
     ranked = cumulate(broad.withColumn("one", F.lit(1)), ["page_id"], ["fan", "src"], "one")
     ranked = materialize(ranked.withColumn("left", F.expr("broad - so_far + 1")).where("left > 1"), "broad-links")
@@ -120,7 +181,11 @@ def _sharing_several(broad: DataFrame, best: DataFrame, count: int) -> DataFrame
     partners, block = ranked.join(smallest, "page_id", "left_semi"), ["src", "related_size", "related_left"]
     blocks = _as_partners(partners).groupBy(*block).agg(F.min("related_id").alias("lowest_id"))
     most_shared = F.least("left", "related_left")
-    opened = join_summary(_with_floors(ranked, best, count), blocks, ["src"])
+    opened = join_summary(_with_floors(ranked, best, count).repartition("src"), blocks, ["src"])
     opened = opened.where(_beats_floor(most_shared, "lowest_id"))
-    pairs = _pairs(opened, partners, block).where(_beats_floor(most_shared, "related_id"))
-    return pairs.select(*_PAIR).distinct().withColumn("ordinary", F.lit(0))
+    pairs = _with_most_broad(_pairs(opened, partners.hint("shuffle_hash"), block), wide)
+    most_shared = F.least(most_shared, "most_broad")
+    pairs = pairs.where((most_shared > 1) & _beats_floor(most_shared, "related_id"))
+    # The opened blocks far outnumber the links, so they stay in their source's task and the partners come to them.
+    with scoped_settings(broad.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+        return materialize(pairs.select(*PAIR).distinct(), "broad-pairs").withColumn("ordinary", F.lit(0))

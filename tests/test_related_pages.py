@@ -8,7 +8,7 @@ import pytest
 from clickloom.operators.graph import similarity
 from clickloom.operators.graph.links import LinkGraph
 from clickloom.operators.graph.similarity import related_pages
-from clickloom.session import local_frame
+from clickloom.session import local_frame, scoped_settings
 from tests.stops import side_by_side
 from tests.support import assert_rows
 
@@ -54,3 +54,21 @@ def test_sources_that_link_to_most_of_the_site_cost_few_pairs_per_link(spark, mo
     assert_rows(found, by_all_pairs(links, 5, {page for _, page in links if page % 100 == 0}))
     # A broad source offers six pages for each set of the other three. Joined with itself, it would offer thousands.
     assert sum(made) < 6 * 2**3 * sum(source < 0 for source, _ in links)
+
+
+def test_only_pairs_that_can_be_placed_leave_the_task_that_counts_them(spark):
+    draw = random.Random(1)
+    links = [(source, page) for source in range(120) for page in draw.sample(range(1_000), 100)]
+    graph = graph_of(spark, links)
+    assert similarity._offered_pairs(similarity._described_links(graph, 5, 256), 5).count() == 5 * 1_000
+    assert_rows(related_pages(graph).where("page_id < 50"), by_all_pairs(links, 5, range(50)))
+
+
+def test_pages_in_parts_with_colliding_marks_and_extreme_ids_come_out_as_among_all_pairs(spark, monkeypatch):
+    for name, value in {"_PAIRS_PER_PART": 20, "_MARK_BITS": 3, "_WIDE_MARK_WORDS": 1}.items():
+        monkeypatch.setattr(similarity, name, value)
+    monkeypatch.setattr(similarity, "_PAGES_WITH_WIDE_MARKS", 40)
+    draw, pages = random.Random(2), [-(2**63), 2**63 - 1, 2**35, 127, 128, *range(-5, 55)]
+    links = [(source, page) for source in range(70) for page in draw.sample(pages, draw.choice([2, 5, 8, 12, 30]))]
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert_rows(related_pages(graph_of(spark, links), 3, 10), by_all_pairs(links, 3))
