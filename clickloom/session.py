@@ -36,6 +36,7 @@ SQL_DEFAULTS = {
 
 _FEWEST_ROWS_PER_TASK = 50_000
 _MOST_ROWS_PER_TASK = 4_000_000
+_ROWS_PER_SMALL_TASK = 200_000
 
 
 def build_session(name: str = "clickloom", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -79,6 +80,19 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(2, needed, min(configured, worthwhile))
 
 
+def small_tasks(spark: SparkSession, rows: int) -> dict[str, object]:
+    """SQL settings that give more tasks, and not larger ones, to work that sorts its rows several times per stage.
+
+    Spark sizes tasks by compressed bytes, while each sort holds its own uncompressed copy of the rows.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        "spark.sql.shuffle.partitions": max(configured, math.ceil(rows / _ROWS_PER_SMALL_TASK)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "6m",
+        "spark.sql.files.maxPartitionBytes": "8m",
+    }
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions at once, wait for all, and return their results in order."""
     with ThreadPoolExecutor(max(1, len(actions))) as pool:

@@ -8,6 +8,7 @@ import pytest
 from clickloom.cli import main
 from clickloom.jobs.history import AddressHistory
 from clickloom.operators import ordering
+from clickloom.session import scoped_settings
 from tests.stops import Stops, begin_new_run, contents, data_files
 from tests.support import assert_rows, at, log_row, table
 
@@ -60,3 +61,20 @@ def test_a_late_row_splits_its_period_after_a_stop_and_leaves_older_weeks_alone(
     late.write.parquet(f"{tmp_path}/again")
     assert main(["history", f"--log={tmp_path}/again", f"--output={root}"], spark) == 0
     assert contents(root) == before
+
+
+def test_a_large_load_is_merged_by_more_tasks(spark, tmp_path, monkeypatch):
+    def counting(rows, order):
+        sliced = in_slices(rows, order)
+        largest.append(max(row["count"] for row in sliced.groupBy(ordering.SLICE).count().collect()))
+        return sliced
+
+    largest, in_slices = [], ordering._in_slices
+    monkeypatch.setattr(ordering, "_in_slices", counting)
+    monkeypatch.setattr("clickloom.session._ROWS_PER_SMALL_TASK", 10)
+    rows = [log_row(number, number, country=["Peru", "Chad"][number // 7 % 2]) for number in range(240)]
+    history = AddressHistory(spark, str(tmp_path))
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        history.merge(table(spark, "request_logs", rows))
+    assert_rows(history.read(), made_at_once(rows))
+    assert max(largest) <= 15
