@@ -22,6 +22,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One row can be a parcel of thousands, so a limit on rows alone would hand Python a whole partition at once.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 # On plain files, Spark's default manager starts several shell commands for every file that it commits.
 _LOCAL_PROGRESS_DEFAULTS = {

@@ -49,6 +49,19 @@ def test_a_hundred_thousand_ids_take_a_few_rows_of_state(spark, tmp_path):
     assert state_rows == 8
 
 
+def test_large_parcels_reach_python_a_few_at_a_time(spark, tmp_path):
+    def weigh(_, frames, state):
+        for frame in frames:
+            yield frame[["block"]].head(1).assign(size=frame["rows"].map(len).sum())
+
+    parcels = spark.range(40).selectExpr("0L AS block", "binary(repeat(string(id % 10), 500000)) AS rows")
+    parcels.write.parquet(f"{tmp_path}/parcels")
+    blocks = watch_files(spark, f"{tmp_path}/parcels", parcels.schema).groupBy("block")
+    weighed = blocks.applyInPandasWithState(weigh, "block long, size long", "seen binary", "append", "NoTimeout")
+    sizes = [row.size for row in pass_on(weighed, tmp_path)[0].collect()]
+    assert sum(sizes) == 20_000_000 and max(sizes) <= 3_000_000
+
+
 @pytest.mark.parametrize("block_bits", [14, 0])
 def test_scattered_ids_and_odd_values_pass_once_and_unchanged(spark, tmp_path, block_bits):
     draw, queue = random.Random(0), Inbox(spark, tmp_path / "queue", "alert_messages")
