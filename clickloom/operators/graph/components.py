@@ -19,6 +19,7 @@ from clickloom.operators.joins import hide_partitioning, join_summary
 from clickloom.scratch import checkpoint, materialize
 
 _LOWEST_LONG = -(2**63)
+_HIGHEST_LONG = 2**63 - 1
 
 
 def link_islands(graph: LinkGraph) -> DataFrame:
@@ -66,6 +67,9 @@ def _strong_passes(links: DataFrame, patience: int) -> list[DataFrame]:
     agree, the node is in the group of that priority's owner. Nodes that learn different pairs cannot share a
     group, so the links between them are cut, and the next pass works on all pieces at once with new priorities.
 
+    The first pass spreads the pivot's priority alone. It takes the largest group out of the graph while each node has
+    news just once per direction, instead of whenever it hears of a lower priority.
+
     Long chains can keep a pass going after the bulk of the graph is known to be one group. Such a pass ends after
     ``patience`` steps. What it has found is contracted, the chains get shortcuts, and the next may run twice as long.
     """
@@ -79,9 +83,10 @@ def _strong_passes(links: DataFrame, patience: int) -> list[DataFrame]:
         if pivot is None:
             return passes
         owners = _with_priorities(core, len(passes), pivot)
+        owners = owners.withColumn("has_news", F.lit(True) if passes else F.col("page_id") == pivot)
         labels, is_complete = _lowest_relatives(links, owners, size, patience)
         agreed = F.expr("above = priority AND below = priority")
-        with_owners = labels.join(owners.toDF("owner", "priority"), agreed, "left")
+        with_owners = labels.join(owners.where("has_news").selectExpr("page_id AS owner", "priority"), agreed, "left")
         leaders = with_owners.selectExpr("page_id AS node", "coalesce(owner, page_id) AS leader")
         passes.append(materialize(leaders, "leaders"))
         if is_complete:
@@ -104,6 +109,9 @@ def _with_priorities(nodes: DataFrame, seed: int, pivot: int) -> DataFrame:
 def _lowest_relatives(links: DataFrame, nodes: DataFrame, size: int, patience: int) -> tuple[DataFrame, bool]:
     """Each node's lowest priority among itself and its ancestors (``above``) and descendants (``below``).
 
+    Only the priorities of nodes with ``has_news`` count. The others start from two unequal stand-ins that any priority
+    undercuts, so they stay undecided unless they hear of one from both sides.
+
     The flag is false if they were still spreading after ``patience`` steps.
     """
     both_ways = links.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, is_forward)")
@@ -111,7 +119,8 @@ def _lowest_relatives(links: DataFrame, nodes: DataFrame, size: int, patience: i
     # A receiver outside ``nodes`` has no row of its own, so its has_news is null and it passes nothing on.
     has_news = f"{above} < min(if(is_self, above, NULL)) OR {below} < min(if(is_self, below, NULL))"
     update = [f"{above} AS above", f"{below} AS below", f"{has_news} AS has_news"]
-    start = nodes.selectExpr("page_id", "priority AS above", "priority AS below", "true AS has_news")
+    own = [f"if(has_news, priority, {_HIGHEST_LONG - side}) AS {name}" for side, name in enumerate(["above", "below"])]
+    start = nodes.selectExpr("page_id", *own, "has_news")
     with routes_over(both_ways, nodes.select("page_id"), size) as routes:
         labels, is_complete = routes.settle(start, update, patience)
     return labels.where("has_news IS NOT NULL"), is_complete

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickloom.operators.graph import components, corpus, degrees, links, reach, routes
 from clickloom.operators.graph.pagerank import RankWarning, converged_pagerank, pagerank, top_pages
 from clickloom.operators.graph.shortcuts import with_shortcuts
+from clickloom.scratch import checkpoint
 from clickloom.session import local_frame, scoped_settings
 from tests import brute_force
 from tests.support import assert_rows, graph_of
@@ -161,3 +162,18 @@ def test_generated_site_depends_only_on_its_arguments(spark):
         assert corpus.generate_pages(spark, 30, max_refs=3, seed=1).collect() == first
     assert corpus.generate_pages(spark, 30, max_refs=3, seed=2).collect() != first
     assert {(row.link_count, row.html.count("HREF")) for row in first} == {(0, 0), (1, 1), (2, 2)}
+
+
+def test_finding_the_largest_group_takes_two_messages_per_page(spark, monkeypatch):
+    def counting(self, state, update, steps, **options):
+        for _ in range(steps):
+            senders.append(state.where("has_news").count())
+            state = checkpoint(advance(self, state, update, 1, **options))
+        return state
+
+    draw, senders, advance = random.Random(0), [], routes.Routes.advance
+    monkeypatch.setattr(routes.Routes, "advance", counting)
+    pages = list(range(200))
+    edges = [(page, other) for page in pages for other in [(page + 1) % 200, *draw.sample(pages, 4)]]
+    assert_rows(components.rank_traps(graph_of(spark, pages, edges)), [(page, 0, 200, True) for page in pages])
+    assert sum(senders) <= 2 * len(pages)
