@@ -77,10 +77,20 @@ def join_in_overlap(
     Ids and dates grow over time, so new rows overlap little with stored ones. Rows outside the overlap cannot
     match and bypass the join, and Parquet statistics let the scan of ``table`` skip the rest. Both inputs are
     read more than once, so they should be cheap to scan.
+
+    A few stray keys can stretch the overlap over everything. For many rows the bare keys are therefore matched first,
+    and if the shared ones are few enough to broadcast, all other rows bypass the join too.
     """
-    ranges = [side.agg(F.min(on[0]), F.max(on[0])) for side in (rows, table)]
-    lows, highs = zip(*ranges[0].union(ranges[1]).collect())
+    key = on[0]
+    ranges = [side.agg(F.min(key), F.max(key), F.count(key)) for side in (rows, table)]
+    lows, highs, (row_count, _) = zip(*ranges[0].union(ranges[1]).collect())
     overlaps = None not in lows and max(lows) <= min(highs)
-    inside = F.col(on[0]).between(max(lows), min(highs)) if overlaps else F.lit(False)
-    joined = rows.where(inside).join(table.where(inside), list(on), how)
-    return joined.unionByName(rows.where(~inside), allowMissingColumns=True)
+    inside = F.col(key).between(max(lows), min(highs)) if overlaps else F.lit(False)
+    rows, table, bypassing = rows.where(inside), table.where(inside), rows.where(~inside)
+    if overlaps and row_count > MAX_BROADCAST_ROWS:
+        in_both = rows.select(key).join(table.select(key), key, "left_semi").distinct()
+        shared, (shared_count,) = checkpoint_with_totals(in_both, "count(*)")
+        if shared_count <= MAX_BROADCAST_ROWS:
+            bypassing = bypassing.unionByName(rows.join(F.broadcast(shared), key, "left_anti"))
+            rows, table = (side.join(F.broadcast(shared), key, "left_semi") for side in (rows, table))
+    return rows.join(table, list(on), how).unionByName(bypassing, allowMissingColumns=True)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.joins import hide_partitioning, join_summary
+from clickloom.operators.joins import join_summary
 from clickloom.operators.models.features import FeatureSet
 
 
@@ -24,8 +24,10 @@ def weekly_drift(training: DataFrame, new: DataFrame, columns: Sequence[str]) ->
     trained = _value_counts(training, columns).withColumnRenamed("count", "trained")
     counts = join_summary(_value_counts(weeks, columns, "week_start"), trained, ["column_name", "value"], "left")
     trained_share = F.try_divide(F.zeroifnull("trained"), training.agg(F.count("*")).scalar())
-    gained = join_summary(counts, sizes, ["week_start"]).withColumn("gain", F.expr("count / new_rows") - trained_share)
-    return hide_partitioning(gained, "week_start").groupBy("week_start", "column_name").agg(
+    # The calendar bounds the number of weeks, and shuffling by week would give each one's values to a single task.
+    sized = counts.join(F.broadcast(sizes), "week_start")
+    gained = sized.withColumn("gain", F.expr("count / new_rows") - trained_share)
+    return gained.groupBy("week_start", "column_name").agg(
         F.max("new_rows").alias("new_rows"),
         F.sum(F.nvl2("trained", F.lit(0), "count")).alias("unseen_rows"),
         F.sum(F.when(F.col("gain") < 0, 0.0).otherwise(F.col("gain"))).alias("distance"),

@@ -66,6 +66,17 @@ def test_joining_only_the_overlap_gives_the_whole_join(spark, stored):
     assert ("Join" in plan_of(joined)) == any(number in stored for number in range(10))
 
 
+@pytest.mark.parametrize("stored", [range(0, 50, 49), range(5, 40)], ids=["stray keys", "many shared keys"])
+def test_only_rows_with_a_shared_key_are_joined_while_those_are_few(spark, monkeypatch, stored):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    rows, known = spark.range(50), spark.range(stored.start, stored.stop, stored.step).withColumn("found", F.lit(True))
+    with scoped_settings(spark, AS_IF_LARGE):
+        joined, others = (joins.join_in_overlap(rows, known, ["id"], how) for how in ("left", "left_anti"))
+        assert_rows(joined, [(number, number in stored or None) for number in range(50)])
+        assert_rows(others, [(number,) for number in range(50) if number not in stored])
+    assert ("Broadcast" in plan_of(others)) == (len(stored) <= 10)
+
+
 @pytest.mark.parametrize(("limit", "kept"), [(100, range(50)), (10, range(45, 50)), (9, range(50))])
 def test_a_large_table_is_narrowed_only_for_few_keys(spark, monkeypatch, limit, kept):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
