@@ -6,6 +6,9 @@ explains the sums used here.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,19 +27,34 @@ NODE_SCHEMA = pa.schema(
     }
 )
 
+_ROWS_PER_COUNT = 2**16
+
+
+def grow_branch(
+    examples: Iterable[pa.RecordBatch], inputs: list[str], numeric_count: int, max_depth: int, min_leaf: int
+) -> pa.Table:
+    """All nodes from the one that the examples share down to its leaves. Numeric ``inputs`` come first.
 
-def grow_branch(examples: pa.Table, inputs: list[str], numeric_count: int, max_depth: int, min_leaf: int) -> pa.Table:
-    """All nodes from the one that the examples share down to its leaves. Numeric ``inputs`` come first."""
-    classes, labels = _sorted_codes(examples["label"])
-    distinct, codes = zip(*(_sorted_codes(examples[name]) for name in inputs))
+    Values are turned into codes as their batches arrive, so the branch is held as one small integer per input and row.
+    """
+    chunks = {name: [] for name in ["label", *inputs]}
+    for batch in filter(len, examples):
+        tree, root = batch["tree"][0].as_py(), batch["node"][0].as_py()
+        for name, encoded in chunks.items():
+            encoded.append(_encoded(batch[name]))
+    classes, labels = _sorted_codes(chunks.pop("label"), 1)
+    fewest_rows = [1 if index < numeric_count else min_leaf for index in range(len(inputs))]
+    distinct, codes = zip(*(_sorted_codes(chunks.pop(name), rows) for name, rows in zip(inputs, fewest_rows)))
+    pa.default_memory_pool().release_unused()
     # A cell is one value of one input. Cells are numbered by input and then by value.
     widths = [len(values) for values in distinct]
-    cells = np.column_stack(codes) + np.cumsum([0, *widths[:-1]])
     cell_inputs = np.repeat(np.arange(len(inputs)), widths)
     cell_values = [value for values in distinct for value in values]
+    can_split = np.array([value is not None for value in cell_values])
+    pair_type = np.int32 if len(classes) * len(cell_values) < 2**31 else np.int64
+    first_cells = np.cumsum([0, *widths], dtype=pair_type)
 
-    tree, nodes = examples["tree"][0].as_py(), []
-    pending = [(examples["node"][0].as_py(), np.arange(len(labels)))]
+    nodes, pending = [], [(root, np.arange(len(labels), dtype=np.int32))]
     while pending:
         node, members = pending.pop()
         totals = np.bincount(labels[members])
@@ -44,12 +62,13 @@ def grow_branch(examples: pa.Table, inputs: list[str], numeric_count: int, max_d
         nodes.append({"tree": tree, "node": node, **summary})
         if node >> max_depth or len(members) < 2 * min_leaf or totals.max() == len(members):
             continue
-        split = _best_split(cells[members], labels[members], totals, cell_inputs, numeric_count, min_leaf)
+        pairs, rows = _count_pairs(codes, first_cells, labels, members)
+        split = _best_split(pairs, rows, totals, cell_inputs, can_split, numeric_count, min_leaf)
         if split is None:
             continue
         cell, gain = split
         feature = cell_inputs[cell]
-        own_cells = cells[members, feature]
+        own_cells = codes[feature][members].astype(pair_type) + first_cells[feature]
         if feature < numeric_count:
             goes_right = own_cells > cell
             nodes[-1]["threshold"] = (cell_values[cell] + cell_values[own_cells[goes_right].min()]) / 2
@@ -61,23 +80,55 @@ def grow_branch(examples: pa.Table, inputs: list[str], numeric_count: int, max_d
     return pa.Table.from_pylist(nodes, NODE_SCHEMA)
 
 
-def _sorted_codes(column: pa.ChunkedArray) -> tuple[list, np.ndarray]:
-    values = pc.unique(column).sort()
-    return values.to_pylist(), pc.index_in(column, values).to_numpy().astype(np.int64)
+def _encoded(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    encoded = column.dictionary_encode()
+    return encoded.dictionary, encoded.indices.to_numpy().astype(np.min_scalar_type(len(encoded.dictionary)))
+
+
+def _sorted_codes(chunks: list[tuple[pa.Array, np.ndarray]], fewest_rows: int) -> tuple[list, np.ndarray]:
+    """A column's ascending values and each row's place among them. Those with too few rows share a last one, None."""
+    dictionaries, indices = zip(*chunks)
+    values = pc.unique(pa.chunked_array(dictionaries)).sort()
+    found = pc.index_in(pa.chunked_array(dictionaries), values).to_numpy()
+    starts = np.cumsum([0, *map(len, dictionaries)])
+    codes = np.concatenate([found[start:][own] for start, own in zip(starts, indices)])
+    kept = np.flatnonzero(np.bincount(codes) >= fewest_rows)
+    places = np.full(len(values), len(kept), np.min_scalar_type(len(kept)))
+    places[kept] = np.arange(len(kept))
+    return [*values.take(kept).to_pylist(), None], places[codes]
+
+
+def _count_pairs(
+    codes: tuple[np.ndarray, ...], first_cells: np.ndarray, labels: np.ndarray, members: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending pairs of class and cell that occur among a node's members, and their rows."""
+
+    def count(start: int) -> tuple[np.ndarray, np.ndarray]:
+        piece = members[start : start + _ROWS_PER_COUNT].astype(np.intp)
+        cells = np.stack([own[piece] for own in codes], dtype=first_cells.dtype) + first_cells[:-1, None]
+        return np.unique(labels[piece].astype(cells.dtype) * first_cells[-1] + cells, return_counts=True)
+
+    def add(*counted: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        pairs, rows = map(np.concatenate, zip(*counted))
+        order = pairs.argsort(kind="stable")
+        starts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+        return pairs[order[starts]], np.add.reduceat(rows[order], starts)
+
+    return reduce(add, map(count, range(0, len(members), _ROWS_PER_COUNT)))
 
 
 def _best_split(
-    cells: np.ndarray,
-    labels: np.ndarray,
+    pairs: np.ndarray,
+    rows: np.ndarray,
     totals: np.ndarray,
     cell_inputs: np.ndarray,
+    can_split: np.ndarray,
     numeric_count: int,
     min_leaf: int,
 ) -> tuple[int, float] | None:
     """The first cell with the best legal split, and its gain. Only pairs of class and cell that occur are held."""
-    size, input_count = cells.shape
+    size, input_count = totals.sum(), cell_inputs[-1] + 1
     node_squares = float(totals @ totals)
-    pairs, rows = np.unique(labels[:, None] * len(cell_inputs) + cells, return_counts=True)
     label, cell = np.divmod(pairs, len(cell_inputs))
     # Every input holds each row once, so the start of each run of one class and input is known.
     run_start = (totals.cumsum() - totals)[label] * input_count + totals[label] * cell_inputs[cell]
@@ -90,7 +141,7 @@ def _best_split(
     running = sums.cumsum(axis=1) - np.outer([size, node_squares, node_squares], features)
     side_rows, squares, products = np.where(features < numeric_count, running, sums)
 
-    legal = np.flatnonzero((side_rows >= min_leaf) & (size - side_rows >= min_leaf))
+    legal = np.flatnonzero(can_split[candidates] & (side_rows >= min_leaf) & (size - side_rows >= min_leaf))
     if not len(legal):
         return None
     side_rows, squares, products = side_rows[legal], squares[legal], products[legal]

@@ -14,7 +14,7 @@ are absent from the side add nothing, so the number of classes does not matter e
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -215,8 +215,8 @@ def _grow_branches(examples: DataFrame, top: list[Row], features: FeatureSet, se
     assignment = broadcast_if_small(local_frame(spark, dealt, "tree int, node long, task int"), len(dealt))
     arguments = (input_names(features), len(features.numeric), settings.max_depth, settings.min_leaf_rows)
 
-    def grow(branch: pa.Table) -> pa.Table:
-        return grow_branch(branch, *arguments)
+    def grow(branch: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from grow_branch(branch, *arguments).to_batches()
 
     by_task = examples.join(assignment, NODE_KEY).repartitionById(tasks, "task")
     return by_task.groupBy("task", *NODE_KEY).applyInArrow(grow, NODE_SCHEMA)
