@@ -17,8 +17,8 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.operators.graph.flows import Flows, flows_over
 from clickloom.operators.graph.links import LinkGraph
-from clickloom.operators.graph.routes import Routes, routes_over
 from clickloom.scratch import checkpoint, checkpoint_with_totals
 from clickloom.session import local_frame
 
@@ -127,14 +127,14 @@ def converged_pagerank(
     its change in the next block. So if no page changes by more than ``change * floor`` in a block,
     none is then off by more than ``change * (exact - floor)``, and ``exact <= pagerank / (1 - change)``.
     """
-    with _rank_routes(graph, damping, weights) as (routes, state):
-        if routes is None:
+    with _rank_flows(graph, damping, weights) as (flows, state):
+        if flows is None:
             return _no_pages(graph)
         if start is not None:
             earlier = start.select("page_id", "pagerank")
             state = state.join(earlier, "page_id", "left").selectExpr("page_id", "coalesce(pagerank, rank) AS rank")
         with_floor = state.withColumn("floor", F.lit(0.0))
-        later = checkpoint(routes.advance(with_floor, [_inflow("rank"), _inflow("floor")], _STEPS_PER_BLOCK))
+        later = checkpoint(flows.advance(with_floor, _STEPS_PER_BLOCK))
         floors = later.select("page_id", "floor")
         for steps in count(_STEPS_PER_BLOCK, _STEPS_PER_BLOCK):
             ranks = _ranks(later, "rank")
@@ -145,7 +145,7 @@ def converged_pagerank(
             if steps >= max_steps:
                 return _unconverged(ranks, steps)
             state = later.select("page_id", "rank")
-            later = checkpoint(routes.advance(state, [_inflow("rank")], _STEPS_PER_BLOCK))
+            later = checkpoint(flows.advance(state, _STEPS_PER_BLOCK))
 
 
 def top_pages(ranks: DataFrame, how_many: int = 5) -> DataFrame:
@@ -160,10 +160,10 @@ def top_pages(ranks: DataFrame, how_many: int = 5) -> DataFrame:
 
 
 @contextmanager
-def _rank_routes(
+def _rank_flows(
     graph: LinkGraph, damping: float, weights: DataFrame | None = None
-) -> Iterator[tuple[Routes, DataFrame] | tuple[None, None]]:
-    """Routes with each edge's ``flow`` and each page's ``jump``, and the start ranks; None without pages."""
+) -> Iterator[tuple[Flows, DataFrame] | tuple[None, None]]:
+    """The layout of each edge's ``flow`` and each page's ``jump``, and the start ranks; None without pages."""
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1.")
     weights = graph.pages.withColumn("weight", F.lit(1)) if weights is None else weights
@@ -173,22 +173,19 @@ def _rank_routes(
         return
     start = weights.select("page_id", (F.col("weight") / total_weight).alias("rank"))
     jumps = start.select("page_id", ((1 - damping) * F.col("rank")).alias("jump"))
-    flows = graph.edges_with_shares().select("src", "dst", (damping * F.col("share")).alias("flow"))
-    with routes_over(flows, jumps, page_count + graph.edges.count()) as routes:
-        yield routes, start
-
-
-def _inflow(column: str) -> str:
-    return f"sum(if(is_self, jump, flow * {column})) AS {column}"
+    edges = graph.edges_with_shares().select("src", "dst", (damping * F.col("share")).alias("flow"))
+    with flows_over(edges, jumps, page_count + graph.edges.count()) as flows:
+        yield flows, start
 
 
 def _power_steps(graph: LinkGraph, damping: float) -> Iterator[Step]:
     """Every step from equal ranks, without end. A step is one job, which also yields its three sums."""
-    with _rank_routes(graph, damping) as (routes, state):
-        if routes is None:
+    with _rank_flows(graph, damping) as (flows, state):
+        if flows is None:
             return
         for iteration in count(1):
-            advanced = routes.advance(state, ["max(if(is_self, rank, NULL)) AS before", _inflow("rank")], 1)
+            before = state.selectExpr("page_id", "rank AS before").hint("shuffle_hash")
+            advanced = flows.advance(state.select("page_id", "rank"), 1).join(before, "page_id")
             state, sums = checkpoint_with_totals(advanced, "sum(before)", "sum(rank)", "sum(abs(rank - before))")
             yield Step(iteration, _ranks(state, "before"), _ranks(state, "rank"), *sums)
 

@@ -62,6 +62,23 @@ def _with_lanes(rows: DataFrame, hubs: DataFrame, sender: str, lane: str) -> Dat
     return with_count.selectExpr(*rows.columns, lane)
 
 
+def loop_settings(partitions: int) -> dict[str, object]:
+    """SQL settings for a loop over a table that was partitioned once, and whose layout already handles skew.
+
+    Adaptive execution is off: it would hide the partitioning that each step reuses. Settings hold for the
+    whole session, so run other queries meanwhile in a ``newSession()`` of their own.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": partitions,
+        # Steps that differ only in their place in the plan can then share compiled code.
+        "spark.sql.codegen.useIdInClassName": "false",
+        # Describing and inferring filters for a long chain of steps takes time and gains nothing.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.constraintPropagation.enabled": "false",
+    }
+
+
 @contextmanager
 def routes_over(
     edges: DataFrame, pages: DataFrame, size: int, min_lane_edges: int = MIN_LANE_EDGES
@@ -73,9 +90,7 @@ def routes_over(
     spread over several lanes that each get a copy of its state. There can be no more than two hubs
     per partition, which bounds their broadcast.
 
-    Adaptive execution is off inside the block: it would hide the partitioning that each step
-    reuses, and the lanes already handle skew. Results must be checkpointed before the block ends. The setting
-    holds for the whole session, so run other queries meanwhile in a ``newSession()`` of their own.
+    The block runs under :func:`loop_settings`; results must be checkpointed before it ends.
     """
     spark = edges.sparkSession
     partitions = partitions_for(spark, size)
@@ -85,16 +100,7 @@ def routes_over(
     if hubs is not None:
         table = _with_lanes(table, hubs, "src", "pmod(xxhash64(dst), lanes) AS lane")
         key.append("lane")
-    settings = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": partitions,
-        # Steps that differ only in their place in the plan can then share compiled code.
-        "spark.sql.codegen.useIdInClassName": "false",
-        # Describing and inferring filters for a long chain of steps takes time and gains nothing.
-        "spark.sql.ui.explainMode": "simple",
-        "spark.sql.constraintPropagation.enabled": "false",
-    }
-    with scoped_settings(spark, settings):
+    with scoped_settings(spark, loop_settings(partitions)):
         table = checkpoint(table.repartition(partitions, *key)).persist()
         try:
             yield Routes(table, hubs)
