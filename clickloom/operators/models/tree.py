@@ -7,6 +7,10 @@ found by grouping on the values that occur, and every value stays a candidate.
 Large nodes are split level by level with aggregates. A node that has become small enough for one
 task is finished there (the scheme of PLANET; Panda et al., 2009).
 
+Splitting off ``m`` rows gains less than ``2 * m``, so a rare text seldom wins in a large node. The levels therefore
+run on *condensed* examples, in which rare texts are null and equal rows are merged. Where the best gain found does not
+prove that no rare text beats it, that node is split again, and grown on, from its whole examples.
+
 A split is scored from three sums over the classes on one of its sides. With ``c`` rows of a class on
 that side and ``t`` in the whole node, they are ``sum(c)``, ``sum(c * c)`` and ``sum(c * t)``. Classes that
 are absent from the side add nothing, so the number of classes does not matter either.
@@ -16,14 +20,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import count
+from operator import and_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.text import or_blank
-from clickloom.operators.joins import broadcast_if_small
+from clickloom.operators.joins import broadcast_if_small, key_set
 from clickloom.operators.models import subtree
 from clickloom.operators.models.features import FeatureSet
 from clickloom.operators.models.subtree import grow_branch
@@ -35,6 +41,8 @@ send_with_tasks(subtree.__name__)
 
 _LEVELS_PER_CHECKPOINT = 3
 _ROWS_WORTH_A_TASK = 100_000
+# A text is rare with up to this many rows in its tree.
+_RARE_ROWS = 128
 
 
 @dataclass(frozen=True)
@@ -66,13 +74,17 @@ def fit_tree(
     examples = rows.select(label, *at_root(features, tree)).persist()
     try:
         top = _grow_top(examples, features, settings)
-        top_nodes = local_frame(rows.sparkSession, [node[: len(NODE_SCHEMA)] for node in top], NODE_SCHEMA.toDDL())
+        top_nodes = _as_nodes(rows.sparkSession, top)
         branches = _grow_branches(TreeModel(features, top_nodes).descend(examples), top, features, settings)
         return TreeModel(features, materialize(top_nodes.unionByName(branches), "tree"))
     finally:
         examples.unpersist()
 
 
+def _as_nodes(spark: SparkSession, top: list[Row]) -> DataFrame:
+    return local_frame(spark, [node[: len(NODE_SCHEMA)] for node in top], NODE_SCHEMA.toDDL())
+
+
 def _grow_top(examples: DataFrame, features: FeatureSet, settings: TreeSettings) -> list[Row]:
     """Split the roots, and then level by level every node that is too large for a task.
 
@@ -83,9 +95,18 @@ def _grow_top(examples: DataFrame, features: FeatureSet, settings: TreeSettings)
     class_count, example_count = per_class.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
     # The limit is lowered for mid-sized data, to keep several tasks busy.
     task_rows = min(settings.max_task_rows, max(_ROWS_WORTH_A_TASK, example_count // 4))
-    top, active, node_count = [], examples, 1
+    rare_rows = _RARE_ROWS if features.categorical and example_count > task_rows else 0
+    top, active, node_count, restored = [], _condensed(examples, features, rare_rows), 1, set()
     for depth in count(1):
         level = _split_nodes(active, node_count * class_count, features, settings).collect()
+        if doubtful := [node for node in level if node[:2] not in restored and _is_doubtful(node, rare_rows, settings)]:
+            whole = _condensed(materialize(_reaching(examples, doubtful, top, features), "examples"), features, 0)
+            restored |= {node[:2] for node in doubtful}
+            level = [node for node in level if node not in doubtful]
+            level += _split_nodes(whole, node_count * class_count, features, settings).collect()
+            keys = broadcast_if_small(_as_nodes(examples.sparkSession, doubtful).select(*NODE_KEY), len(doubtful))
+            active = active.join(keys, NODE_KEY, "left_anti").unionByName(whole)
+        restored = {(tree, 2 * node + side) for tree, node in restored for side in (0, 1)}
         top += level
         parents = [node for node in level if node.child_rows and max(node.child_rows) > task_rows]
         if not parents:
@@ -95,6 +116,44 @@ def _grow_top(examples: DataFrame, features: FeatureSet, settings: TreeSettings)
             active = checkpoint(active)
 
 
+def _condensed(examples: DataFrame, features: FeatureSet, rare_rows: int) -> DataFrame:
+    """The examples with a ``weight``, and null for texts that no node holds more than ``rare_rows`` times.
+
+    Texts are counted by their hash. A collision can only keep a rare text, which does no harm.
+    """
+    if not rare_rows:
+        return examples.withColumn("weight", F.lit(1))
+    hashes = {name: F.xxhash64(F.lit(name), name) for name in input_names(features)[len(features.numeric) :]}
+    texts = examples.select(*NODE_KEY, F.explode(F.array(*hashes.values())).alias("common"))
+    common = key_set(texts.groupBy(*texts.columns).count().where(F.col("count") > rare_rows), "common")
+    for name, hashed in hashes.items():
+        matched = examples.join(common, hashed == F.col("common"), "left")
+        examples = matched.withColumn(name, F.expr(f"nvl2(common, {name}, NULL)")).drop("common")
+    return materialize(examples.groupBy(*examples.columns).agg(F.count("*").alias("weight")), "examples")
+
+
+def _is_doubtful(node: Row, rare_rows: int, settings: TreeSettings) -> bool:
+    """Whether a text with up to ``rare_rows`` could split the node as well as the split that was found."""
+    may_split = not node.node >> settings.max_depth and node.correct_rows < node.row_count
+    return may_split and rare_rows >= settings.min_leaf_rows and (node.gain or 0) <= 2 * rare_rows + 1
+
+
+def _reaching(examples: DataFrame, nodes: list[Row], top: list[Row], features: FeatureSet) -> DataFrame:
+    """The examples that the splits of ``top`` lead from the roots to some nodes of one level, moved there."""
+    splits, names = {node[:2]: node for node in top}, input_names(features)
+
+    def tests(tree: int, node: int) -> Iterator[Column]:
+        yield F.col("tree") == tree
+        for height in reversed(range(node.bit_length() - 1)):
+            split = splits[tree, node >> (height + 1)]
+            value = F.col(names[split.feature])
+            goes_right = value > split.threshold if split.category is None else value == split.category
+            yield goes_right if node >> height & 1 else ~goes_right
+
+    reached = F.coalesce(*(F.when(reduce(and_, tests(node.tree, node.node)), node.node).cast("long") for node in nodes))
+    return examples.withColumn("node", reached).where("node IS NOT NULL")
+
+
 def _in_large_children(examples: DataFrame, parents: list[Row], features: FeatureSet, task_rows: int) -> DataFrame:
     """Move the parents' examples one level down, and keep those whose new node is still too large for a task."""
     splits = local_frame(
@@ -150,8 +209,8 @@ def _count_values(examples: DataFrame, features: FeatureSet) -> DataFrame:
         for index, name in enumerate(input_names(features))
     ]
     one_per_feature = f"stack({len(values)}, {', '.join(values)}) AS (feature, category, number)"
-    cells = examples.selectExpr(*NODE_KEY, "label", one_per_feature)
-    return cells.groupBy(*cells.columns).agg(F.count("*").alias("rows"))
+    cells = examples.selectExpr(*NODE_KEY, "label", one_per_feature, "weight")
+    return cells.groupBy(*cells.columns[:-1]).agg(F.sum("weight").alias("rows"))
 
 
 def _class_totals(counts: DataFrame, feature_count: int) -> DataFrame:

@@ -128,7 +128,7 @@ def at_root(features: FeatureSet, tree: Column | None) -> list[Column]:
 def child_node(features: FeatureSet) -> Column:
     """Where a row goes that is joined to its node's split; null if there is no split."""
     tests = [
-        f"WHEN {index} THEN {name} {'> threshold' if index < len(features.numeric) else '= category'}"
+        f"WHEN {index} THEN {name} {'> threshold' if index < len(features.numeric) else '<=> category'}"
         for index, name in enumerate(input_names(features))
     ]
     return F.expr(f"2 * node + int(CASE feature {' '.join(tests)} END)")
