@@ -12,11 +12,13 @@ from clickloom.operators.graph.degrees import page_degrees
 from clickloom.operators.graph.links import LinkGraph
 from clickloom.operators.graph.routes import routes_over
 from clickloom.operators.graph.shortcuts import with_shortcuts
-from clickloom.operators.joins import join_summary
+from clickloom.operators.joins import hide_partitioning, join_summary
 from clickloom.operators.ordering import POSITION, number_rows
-from clickloom.scratch import materialize
+from clickloom.scratch import checkpoint, materialize
+from clickloom.session import scoped_settings
 
 _STAGE_STEPS = (6, 18, math.inf)
+_SKETCH_BYTES_PER_TASK = 512 * 2**20
 
 
 def entry_pages(graph: LinkGraph, one_in: int = 100) -> DataFrame:
@@ -58,9 +60,32 @@ def approximate_reach(graph: LinkGraph, clicks: int = 3, sketch_bits: int = 10)
     Every page holds a HyperLogLog sketch of what it reaches and merges in those of its targets, once
     per click (HyperANF; Boldi, Rosa and Vigna, 2011). The work grows with the links and not with the
     reachable pairs. The standard error is ``1.04 / sqrt(2 ** sketch_bits)``; small sets are exact.
+
+    A sketch is far larger than a link, so it is copied along every link only while one task could hold all copies.
+    Beyond that, a task holds the sketches of a bounded number of pages, reads the links to them in order of their
+    source, and sends each source one merged sketch. The order of merging can move an estimate within its error.
     """
     if clicks < 1:
         raise ValueError("clicks must be at least 1.")
+    spark, pages = graph.pages.sparkSession, graph.pages.select("page_id")
+    backwards, page_count = graph.edges_between_pages().toDF("dst", "src"), pages.count()
+    size, cores = page_count + backwards.count(), spark.sparkContext.defaultParallelism
+    per_task = _SKETCH_BYTES_PER_TASK / 2**sketch_bits
+    if size <= per_task:
+        return _reach_by_copies(graph, clicks, sketch_bits)
+    holding, merging = (max(2, cores, math.ceil(rows / per_task)) for rows in (page_count, size))
+    # The object aggregate would sort its input again, sketches included, however well it is ordered.
+    settings = {"spark.sql.execution.useObjectHashAggregateExec": "false", "spark.sql.shuffle.partitions": merging}
+    with routes_over(backwards, pages, size, sorted_parts=holding) as routes, scoped_settings(spark, settings):
+        by_source = routes.table.groupBy(F.col("dst").alias("page_id"))
+        sketches = by_source.agg(F.hll_sketch_agg("src", sketch_bits).alias("reached"))
+        for _ in range(clicks - 1):
+            sketches = routes.advance(hide_partitioning(sketches, "page_id"), ["hll_union_agg(reached) AS reached"], 1)
+        return checkpoint(sketches.select("page_id", F.hll_sketch_estimate("reached").alias("reach")))
+
+
+def _reach_by_copies(graph: LinkGraph, clicks: int, sketch_bits: int) -> DataFrame:
+    """:func:`approximate_reach` for a graph that is too small to be worth laying out."""
     moves = graph.edges_between_pages().unionByName(graph.pages.selectExpr("page_id AS src", "page_id AS dst"))
     sketches = moves.groupBy("src").agg(F.hll_sketch_agg("dst", sketch_bits).alias("reached"))
     for _ in range(clicks - 1):

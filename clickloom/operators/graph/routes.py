@@ -81,7 +81,7 @@ def loop_settings(partitions: int) -> dict[str, object]:
 
 @contextmanager
 def routes_over(
-    edges: DataFrame, pages: DataFrame, size: int, min_lane_edges: int = MIN_LANE_EDGES
+    edges: DataFrame, pages: DataFrame, size: int, min_lane_edges: int = MIN_LANE_EDGES, sorted_parts: int = 0
 ) -> Iterator[Routes]:
     """Partition and cache the routes for a loop. ``size`` is about the rows of both inputs together.
 
@@ -90,10 +90,13 @@ def routes_over(
     spread over several lanes that each get a copy of its state. There can be no more than two hubs
     per partition, which bounds their broadcast.
 
+    With ``sorted_parts``, there are that many partitions, each sorted by receiver, so that large states can be merged
+    as they come.
+
     The block runs under :func:`loop_settings`; results must be checkpointed before it ends.
     """
     spark = edges.sparkSession
-    partitions = partitions_for(spark, size)
+    partitions = sorted_parts or partitions_for(spark, size)
     own_rows = pages.withColumnRenamed("page_id", "src").withColumns({"dst": F.col("src"), "is_self": F.lit(True)})
     table, key = edges.withColumn("is_self", F.lit(False)).unionByName(own_rows, allowMissingColumns=True), ["src"]
     hubs = _find_hubs(edges, size, max(min_lane_edges, size // partitions // 2))
@@ -101,7 +104,8 @@ def routes_over(
         table = _with_lanes(table, hubs, "src", "pmod(xxhash64(dst), lanes) AS lane")
         key.append("lane")
     with scoped_settings(spark, loop_settings(partitions)):
-        table = checkpoint(table.repartition(partitions, *key)).persist()
+        table = table.repartition(partitions, *key)
+        table = checkpoint(table.sortWithinPartitions("dst") if sorted_parts else table).persist()
         try:
             yield Routes(table, hubs)
         finally:
