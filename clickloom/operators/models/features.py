@@ -9,13 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.text import or_blank
-from clickloom.operators.ordering import POSITION, number_rows
+from clickloom.operators.joins import broadcast_if_small
+from clickloom.operators.ordering import POSITION, crowded_groups, number_rows
+from clickloom.scratch import checkpoint_with_totals
 from clickloom.session import local_frame
 
 # The columns that income is predicted from, and the number that stands for a missing one.
 INCOME_FEATURES = ("client_ip", "country", "gender", "age", "is_banned", "time_of_day", "requested_file")
 MISSING_NUMBER = -1
 
+_MOST_SHUFFLED_CELLS = 20_000
+
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -60,6 +64,18 @@ def fit_vocabulary(rows: DataFrame, features: FeatureSet) -> DataFrame:
 
 
 def encode(rows: DataFrame, features: FeatureSet, vocabulary: DataFrame) -> DataFrame:
-    """The non-zero cells of the rows' feature matrix. A value outside the vocabulary gives no cell."""
+    """The non-zero cells of the rows' feature matrix. A value outside the vocabulary gives no cell.
+
+    A few features, such as the numeric ones, hold most cells and would each fill a task. Those that a sample shows
+    to be so common are looked up in a broadcast; the sample never affects the result.
+    """
     cells = rows.select("id", features.entries()).where("feature_value != 0")
-    return cells.join(vocabulary, "feature_name").select("id", "feature_name", "feature_index", "feature_value")
+    common = crowded_groups(cells.select("feature_name"), _MOST_SHUFFLED_CELLS)
+    if common is None:
+        indexed = cells.join(vocabulary, "feature_name")
+    else:
+        known, (size,) = checkpoint_with_totals(vocabulary.join(common, "feature_name", "left_semi"), "count(*)")
+        # With a hash join a task holds its part of the vocabulary, and not the far more numerous cells.
+        others = cells.join(common, "feature_name", "left_anti").join(vocabulary.hint("shuffle_hash"), "feature_name")
+        indexed = cells.join(broadcast_if_small(known, size), "feature_name").unionByName(others)
+    return indexed.select("id", "feature_name", "feature_index", "feature_value")

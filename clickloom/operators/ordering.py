@@ -166,7 +166,7 @@ def look_back(
     A group that a sample of the rows, or of ``sized_like``, shows to be too large for a task is worked in slices.
     """
     keys = (rows if sized_like is None else sized_like).select(*group)
-    crowded = _crowded_groups(keys, max_window_rows or MAX_WINDOW_ROWS)
+    crowded = crowded_groups(keys, max_window_rows or MAX_WINDOW_ROWS)
     if crowded is None:
         return _look_back(rows, group, order)
     return _look_back(rows.join(crowded, group, "left_anti"), group, order).unionByName(
@@ -174,7 +174,7 @@ def look_back(
     )
 
 
-def _crowded_groups(keys: DataFrame, limit: int) -> DataFrame | None:
+def crowded_groups(keys: DataFrame, limit: int) -> DataFrame | None:
     """The keys that seem to have more than ``limit`` rows, or None if there are none."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_FULL_WINDOW / limit)
     sizes = keys.sample(fraction, seed=0).groupBy(*keys.columns).count()
