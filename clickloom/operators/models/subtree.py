@@ -88,14 +88,20 @@ def _encoded(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _sorted_codes(chunks: list[tuple[pa.Array, np.ndarray]], fewest_rows: int) -> tuple[list, np.ndarray]:
     """A column's ascending values and each row's place among them. Those with too few rows share a last one, None."""
     dictionaries, indices = zip(*chunks)
-    values = pc.unique(pa.chunked_array(dictionaries)).sort()
-    found = pc.index_in(pa.chunked_array(dictionaries), values).to_numpy()
-    starts = np.cumsum([0, *map(len, dictionaries)])
-    codes = np.concatenate([found[start:][own] for start, own in zip(starts, indices)])
-    kept = np.flatnonzero(np.bincount(codes) >= fewest_rows)
-    places = np.full(len(values), len(kept), np.min_scalar_type(len(kept)))
+    # Ranking leaves the texts where they are, while a hash table would hold further copies of them.
+    ranks = pc.rank(pa.chunked_array(dictionaries), tiebreaker="dense").to_numpy().view(np.int64)
+    per_chunk = np.split(ranks, np.cumsum([*map(len, dictionaries)])[:-1])
+    rows = np.zeros(ranks.max() + 1, np.int32)
+    for own_ranks, own in zip(per_chunk, indices):
+        np.add.at(rows, own_ranks, np.bincount(own).astype(rows.dtype))
+    kept = np.flatnonzero(rows >= fewest_rows)
+    places = np.full(len(rows), len(kept), np.min_scalar_type(len(kept)))
     places[kept] = np.arange(len(kept))
-    return [*values.take(kept).to_pylist(), None], places[codes]
+    values, is_missing = np.full(len(kept) + 1, None), rows >= fewest_rows
+    for dictionary, own_ranks in zip(dictionaries, per_chunk):
+        new = np.flatnonzero(is_missing[own_ranks])
+        values[places[own_ranks[new]]], is_missing[own_ranks[new]] = dictionary.take(new).to_pylist(), False
+    return values.tolist(), np.concatenate([places[own_ranks][own] for own_ranks, own in zip(per_chunk, indices)])
 
 
 def _count_pairs(

@@ -5,7 +5,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from clickloom.operators.models.subtree import grow_branch
+from clickloom.operators.models.subtree import _encoded, _sorted_codes, grow_branch
 
 
 def test_a_branch_is_grown_from_batches_in_few_bytes_per_row():
@@ -25,3 +25,13 @@ def test_a_branch_is_grown_from_batches_in_few_bytes_per_row():
         tracemalloc.stop()
     assert nodes["threshold"].to_pylist() == [2.5, None, None]
     assert peak < 100 * 600_000
+
+
+def test_long_texts_get_their_codes_without_being_copied():
+    batches = [[f"{row:0250}" for row in range(start, 20_000, 10)] + ["web", "about"] for start in range(10)]
+    chunks, pool = [_encoded(pa.array(texts)) for texts in batches], pa.default_memory_pool()
+    before = pool.total_bytes_allocated()
+    values, codes = _sorted_codes(chunks, 10)
+    assert pool.total_bytes_allocated() - before < 50 * 20_000
+    assert values == ["about", "web", None]
+    assert codes.tolist() == ([2] * 2_000 + [1, 0]) * 10
