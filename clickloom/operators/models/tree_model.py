@@ -55,7 +55,8 @@ class TreeModel:
         """Move rows with the columns of :func:`at_root` down to the first ``node`` that has no split."""
         node_count, levels = self._extent
         if levels and node_count <= self.max_broadcast_nodes:
-            return rows.withColumn("node", self._walk("tree", *input_names(self.features)))
+            # If the node could be null, a join on it would test that with a second walk, in a second Python worker.
+            return rows.withColumn("node", F.coalesce(self._walk("tree", *input_names(self.features)), F.lit(1)))
         splits, moved = self.nodes.select(*NODE_KEY, *_SPLIT), F.coalesce(child_node(self.features), "node")
         for _ in range(levels):
             rows = rows.join(splits, NODE_KEY, "left").withColumn("node", moved).drop(*_SPLIT)

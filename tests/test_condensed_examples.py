@@ -36,3 +36,14 @@ def test_a_rare_text_still_wins_where_it_is_best(visits):
     )
     assert_rows(condensed.nodes, whole.nodes.collect())
     assert {node.category for node in condensed.nodes.collect()} == {None, "3", "80"}
+
+
+def test_examples_pass_one_python_worker_on_the_way_to_their_branch(visits, monkeypatch):
+    def recording(frame, purpose):
+        plans[purpose] = frame._jdf.queryExecution().optimizedPlan().toString()
+        return materialize(frame, purpose)
+
+    plans, materialize = {}, tree.materialize
+    monkeypatch.setattr(tree, "materialize", recording)
+    fit_tree(visits, INPUTS, "income")
+    assert plans["tree"].count("ArrowEvalPython") == 1
