@@ -135,10 +135,10 @@ def converged_pagerank(
             state = state.join(earlier, "page_id", "left").selectExpr("page_id", "coalesce(pagerank, rank) AS rank")
         with_floor = state.withColumn("floor", F.lit(0.0))
         later = checkpoint(flows.advance(with_floor, _STEPS_PER_BLOCK))
-        floors = later.select("page_id", "floor")
+        floors = later.select("page_id", "floor").hint("shuffle_hash")
         for steps in count(_STEPS_PER_BLOCK, _STEPS_PER_BLOCK):
             ranks = _ranks(later, "rank")
-            compared = ranks.join(state, "page_id").join(floors, "page_id")
+            compared = ranks.join(state.hint("shuffle_hash"), "page_id").join(floors, "page_id")
             change, settled = compared.selectExpr("max(abs(pagerank - rank) / floor)", "min(floor / pagerank)").first()
             if change * (1 - settled * (1 - change)) <= tolerance:
                 return Ranking(ranks, steps, True)
@@ -173,8 +173,8 @@ def _rank_flows(
         return
     start = weights.select("page_id", (F.col("weight") / total_weight).alias("rank"))
     jumps = start.select("page_id", ((1 - damping) * F.col("rank")).alias("jump"))
-    edges = graph.edges_with_shares().select("src", "dst", (damping * F.col("share")).alias("flow"))
-    with flows_over(edges, jumps, page_count + graph.edges.count()) as flows:
+    edges = graph.edges.selectExpr("src", "dst", "link_count AS flow")
+    with flows_over(edges, jumps, page_count + graph.edges.count(), outflow=damping) as flows:
         yield flows, start
 
 

@@ -1,5 +1,7 @@
 """Steps over a graph in blocks equal products with its matrix, and shuffle no single edges."""
 
+import weakref
+
 import numpy as np
 import pytest
 
@@ -21,3 +23,30 @@ def test_steps_multiply_by_the_matrix_and_leave_the_tiles_in_place(spark, monkey
     expected = np.column_stack([jumps + matrix @ (jumps + matrix @ values) for values in (start, 0 * start)])
     assert len(found) == len(ids) and np.array([found[page] for page in ids]) == pytest.approx(expected, rel=1e-12)
     assert advanced._jdf.queryExecution().executedPlan().toString().count("Exchange") == 3
+
+
+def test_a_step_reads_few_bytes_per_edge_in_small_cells_and_does_not_sort_them(spark):
+    edges = spark.range(250_000).selectExpr("id div 500 AS src", "id % 500 AS dst", "if(id % 37 = 0, 3, 1) AS flow")
+    pages = spark.range(500).selectExpr("id AS page_id", "0.5d AS jump", "double(id) AS rank")
+    with flows.flows_over(edges, pages, size=250_500) as laid_out:
+        cells = [len(cell) for row in laid_out.table.collect() for cell in row if isinstance(cell, bytes)]
+        advanced = laid_out.advance(pages.drop("jump"), 1)
+        found = dict(advanced.collect())
+    matrix = np.where(np.arange(250_000) % 37, 1, 3).reshape(500, 500)
+    assert found == dict(enumerate(0.5 + np.arange(500) @ matrix))
+    assert sum(cells) < 5 * 250_000 and max(cells) <= 2**17
+    assert advanced._jdf.queryExecution().executedPlan().toString().count("Sort [") == 2
+
+
+def test_the_flows_of_a_page_can_be_scaled_to_a_fixed_sum(spark):
+    edges = local_frame(spark, [(1, 2, 1), (1, 3, 2), (1, 99, 1), (2, 2, 5)], "src long, dst long, flow long")
+    pages = spark.range(1, 4).selectExpr("id AS page_id", "0d AS jump", "8d AS rank")
+    with flows.flows_over(edges, pages, size=7, outflow=0.5) as laid_out:
+        assert dict(laid_out.advance(pages.drop("jump"), 1).collect()) == {1: 0, 2: 5, 3: 2}
+
+
+def test_an_array_is_freed_once_it_is_cut_into_parts():
+    sums = np.ones(50_000)
+    alive, parts = weakref.ref(sums), flows._in_parts(0, 1, sums=sums)
+    del sums
+    assert len(parts) == 4 and alive() is None
