@@ -6,9 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What counts as an href. Matching is textual, so comments and data-href attributes count too.
-HREF_PATTERN = r"""(?iU)href\s*=\s*["']?([^"'>\s]+)"""
-
-_INTEGER_BEFORE_DOT = r"^[+-]?[0-9]+(?=\.|\z)"
+# Every href is consumed whole, but only an integer before any dot is captured. Listing both cases of each letter
+# spares folding the case of the whole text.
+_IN_HREF = r"""[^"'>\s]"""
+_NUMERIC_HREF = rf"([+-]?0*[0-9]{{1,19}})(?:\.{_IN_HREF}*|(?!{_IN_HREF}))"
+HREF_PATTERN = rf"""[hH][rR][eE][fF](?U)\s*=\s*["']?(?:{_NUMERIC_HREF}|{_IN_HREF}+)"""
 
 
 def href_targets(content: Column) -> Column:
@@ -18,7 +20,7 @@ def href_targets(content: Column) -> Column:
     beyond 64 bits give nothing. Bytes that are not UTF-8 are replaced, not refused.
     """
     hrefs = F.regexp_extract_all(F.make_valid_utf8(content.cast("string")), F.lit(HREF_PATTERN))
-    numbers = F.transform(hrefs, lambda href: F.regexp_substr(href, F.lit(_INTEGER_BEFORE_DOT)).try_cast("long"))
+    numbers = F.transform(F.array_remove(hrefs, ""), lambda number: number.try_cast("long"))
     return F.array_compact(numbers)
 
 

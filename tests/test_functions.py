@@ -67,6 +67,18 @@ def test_href_targets(spark):
     check(spark, html.href_targets, cases, "binary")
 
 
+def test_hrefs_are_found_and_read_by_one_pattern(spark):
+    cases = {
+        b"href=" + b"0" * 40 + b"12.html href=" + b"0" * 40: [12, 0],
+        b"href=-9223372036854775808 href=-9223372036854775809 href=" + b"7" * 20: [-(2**63)],
+        b"href=1.href=2 href=3href=4 href=" + b"7" * 20 + b".href=5 href=6": [1, 6],
+    }
+    check(spark, html.href_targets, cases, "binary")
+    pages = spark.range(1).selectExpr("binary(string(id)) AS content")
+    parsed = pages.select(html.href_targets(pages.content).alias("targets"))
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("regexp") == 1
+
+
 def test_page_numbers(spark):
     others = ["web/a/1.html", "web/1.HTML", "web/-1.html", "web/1.html\n", "www/1.html", f"web/{'1' * 19}.html"]
     check(spark, lambda name: html.page_number(name, "web/"), {"web/0012.html": 12} | dict.fromkeys(others))
