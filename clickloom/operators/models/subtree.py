@@ -6,12 +6,14 @@ explains the sums used here.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import pickle
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, closing
 from functools import reduce
+from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 NODE_SCHEMA = pa.schema(
     {
@@ -28,6 +30,29 @@ NODE_SCHEMA = pa.schema(
 )
 
 _ROWS_PER_COUNT = 2**16
+_HASH_SLOTS = 2**20
+_COLUMN_BYTES_IN_MEMORY = 2**18
+
+# One batch of a column: its distinct values, and each row's place among them.
+_Chunk = tuple[pa.Array, np.ndarray]
+
+
+class _WaitingColumn:
+    """The chunks of a column, to be read several times. Unless they are few, they wait in a temporary file."""
+
+    def __init__(self) -> None:
+        self._file, self._count = SpooledTemporaryFile(_COLUMN_BYTES_IN_MEMORY), 0
+
+    def append(self, chunk: _Chunk) -> None:
+        pickle.dump(chunk, self._file)
+        self._count += 1
+
+    def __iter__(self) -> Iterator[_Chunk]:
+        self._file.seek(0)
+        return (pickle.load(self._file) for _ in range(self._count))
+
+    def close(self) -> None:
+        self._file.close()
 
 
 def grow_branch(
@@ -35,17 +60,18 @@ def grow_branch(
 ) -> pa.Table:
     """All nodes from the one that the examples share down to its leaves. Numeric ``inputs`` come first.
 
-    Values are turned into codes as their batches arrive, so the branch is held as one small integer per input and row.
+    The branch is held as one small integer per input and row, and one copy of each text that can fill a leaf. Which
+    texts those are is known only after the last batch, so until then the batches wait on the task's own disk.
     """
-    chunks = {name: [] for name in ["label", *inputs]}
-    for batch in filter(len, examples):
-        tree, root = batch["tree"][0].as_py(), batch["node"][0].as_py()
-        for name, encoded in chunks.items():
-            encoded.append(_encoded(batch[name]))
-    classes, labels = _sorted_codes(chunks.pop("label"), 1)
-    fewest_rows = [1 if index < numeric_count else min_leaf for index in range(len(inputs))]
-    distinct, codes = zip(*(_sorted_codes(chunks.pop(name), rows) for name, rows in zip(inputs, fewest_rows)))
-    pa.default_memory_pool().release_unused()
+    with ExitStack() as files:
+        chunks = {name: files.enter_context(closing(_WaitingColumn())) for name in ["label", *inputs]}
+        for batch in filter(len, examples):
+            tree, root = batch["tree"][0].as_py(), batch["node"][0].as_py()
+            for name, encoded in chunks.items():
+                encoded.append(_encoded(batch[name]))
+        classes, labels = _sorted_codes(chunks["label"], 1)
+        fewest_rows = [1 if index < numeric_count else min_leaf for index in range(len(inputs))]
+        distinct, codes = zip(*(_sorted_codes(chunks[name], rows) for name, rows in zip(inputs, fewest_rows)))
     # A cell is one value of one input. Cells are numbered by input and then by value.
     widths = [len(values) for values in distinct]
     cell_inputs = np.repeat(np.arange(len(inputs)), widths)
@@ -68,40 +94,50 @@ def grow_branch(
             continue
         cell, gain = split
         feature = cell_inputs[cell]
-        own_cells = codes[feature][members].astype(pair_type) + first_cells[feature]
+        own_codes, code = codes[feature][members], int(cell - first_cells[feature])
         if feature < numeric_count:
-            goes_right = own_cells > cell
-            nodes[-1]["threshold"] = (cell_values[cell] + cell_values[own_cells[goes_right].min()]) / 2
+            goes_right = own_codes > code
+            nodes[-1]["threshold"] = (cell_values[cell] + distinct[feature][own_codes[goes_right].min()]) / 2
         else:
-            goes_right = own_cells == cell
+            goes_right = own_codes == code
             nodes[-1]["category"] = cell_values[cell]
         nodes[-1].update(feature=feature, gain=gain)
         pending += [(2 * node, members[~goes_right]), (2 * node + 1, members[goes_right])]
     return pa.Table.from_pylist(nodes, NODE_SCHEMA)
 
 
-def _encoded(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _encoded(column: pa.Array) -> _Chunk:
     encoded = column.dictionary_encode()
     return encoded.dictionary, encoded.indices.to_numpy().astype(np.min_scalar_type(len(encoded.dictionary)))
 
 
-def _sorted_codes(chunks: list[tuple[pa.Array, np.ndarray]], fewest_rows: int) -> tuple[list, np.ndarray]:
-    """A column's ascending values and each row's place among them. Those with too few rows share a last one, None."""
-    dictionaries, indices = zip(*chunks)
-    # Ranking leaves the texts where they are, while a hash table would hold further copies of them.
-    ranks = pc.rank(pa.chunked_array(dictionaries), tiebreaker="dense").to_numpy().view(np.int64)
-    per_chunk = np.split(ranks, np.cumsum([*map(len, dictionaries)])[:-1])
-    rows = np.zeros(ranks.max() + 1, np.int32)
-    for own_ranks, own in zip(per_chunk, indices):
-        np.add.at(rows, own_ranks, np.bincount(own).astype(rows.dtype))
-    kept = np.flatnonzero(rows >= fewest_rows)
-    places = np.full(len(rows), len(kept), np.min_scalar_type(len(kept)))
-    places[kept] = np.arange(len(kept))
-    values, is_missing = np.full(len(kept) + 1, None), rows >= fewest_rows
-    for dictionary, own_ranks in zip(dictionaries, per_chunk):
-        new = np.flatnonzero(is_missing[own_ranks])
-        values[places[own_ranks[new]]], is_missing[own_ranks[new]] = dictionary.take(new).to_pylist(), False
-    return values.tolist(), np.concatenate([places[own_ranks][own] for own_ranks, own in zip(per_chunk, indices)])
+def _sorted_codes(chunks: Iterable[_Chunk], fewest_rows: int) -> tuple[list, np.ndarray]:
+    """A column's ascending values and each row's place among them. Those with too few rows share a last one, None.
+
+    The chunks are read twice, one at a time. The first pass counts rows by the hash of their value, so that the second
+    can pass over most rare values without keeping them. Those that a collision lets through fail its exact count.
+    """
+    rows_per_slot = np.zeros(_HASH_SLOTS, np.int32)
+    for _, slots, indices in _with_slots(chunks):
+        np.add.at(rows_per_slot, slots, np.bincount(indices).astype(np.int32))
+    numbers, numbered = {None: 0}, []
+    for values, slots, indices in _with_slots(chunks):
+        own, may_be_kept = np.zeros(len(values), np.int32), rows_per_slot[slots] >= fewest_rows
+        own[may_be_kept] = [numbers.setdefault(value, len(numbers)) for value in values[may_be_kept].tolist()]
+        numbered.append(own.astype(np.min_scalar_type(len(numbers)))[indices])
+    rows = np.zeros(len(numbers), np.int64)
+    for own in numbered:
+        np.add.at(rows, own, 1)
+    kept = sorted(value for value, number in numbers.items() if number and rows[number] >= fewest_rows)
+    places = np.full(len(numbers), len(kept), np.min_scalar_type(len(kept)))
+    places[[numbers[value] for value in kept]] = np.arange(len(kept))
+    return [*kept, None], np.concatenate([places[own] for own in numbered])
+
+
+def _with_slots(chunks: Iterable[_Chunk]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    for dictionary, indices in chunks:
+        values = dictionary.to_numpy(zero_copy_only=False)
+        yield values, np.fromiter(map(hash, values), np.int64, len(values)) % _HASH_SLOTS, indices
 
 
 def _count_pairs(

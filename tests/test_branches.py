@@ -4,7 +4,9 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from clickloom.operators.models import subtree
 from clickloom.operators.models.subtree import _encoded, _sorted_codes, grow_branch
 
 
@@ -35,3 +37,35 @@ def test_long_texts_get_their_codes_without_being_copied():
     assert pool.total_bytes_allocated() - before < 50 * 20_000
     assert values == ["about", "web", None]
     assert codes.tolist() == ([2] * 2_000 + [1, 0]) * 10
+
+
+@pytest.mark.parametrize("file_count", [2_000, 100_000], ids=["texts in every batch", "texts that never repeat"])
+def test_a_branch_does_not_hold_the_texts_of_its_rows(file_count):
+    def batches(count):
+        for ids in np.arange(2_000 * count).reshape(count, -1):
+            files = [f"{row % file_count:0500}" if row % 10 else "about" for row in ids.tolist()]
+            label = pa.array(ids % 10 == 0).cast("string")
+            yield pa.record_batch({"tree": ids * 0, "node": ids * 0 + 1, "label": label, "file": files})
+            arrow_bytes.append(pa.total_allocated_bytes() - before)
+
+    arrow_bytes, before = [], pa.total_allocated_bytes()
+    # A first call loads modules, which are no part of a branch.
+    grow_branch(batches(1), ["file"], 0, 20, 10)
+    tracemalloc.start()
+    try:
+        nodes = grow_branch(batches(50), ["file"], 0, 20, 10)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert nodes["category"].to_pylist() == ["about", None, None]
+    assert nodes["row_count"].to_pylist() == [100_000, 10_000, 90_000]
+    assert peak + max(arrow_bytes) < 150 * 100_000
+
+
+@pytest.mark.parametrize("slots", [1, 3, 2**20])
+def test_codes_are_exact_however_many_hashes_collide(monkeypatch, slots):
+    monkeypatch.setattr(subtree, "_HASH_SLOTS", slots)
+    batches = [["\U00010000", "once", "", "twice"], ["\uffff", "", "\U00010000"] * 2, ["twice", "\uffff"]]
+    values, codes = _sorted_codes([_encoded(pa.array(texts)) for texts in batches], 3)
+    assert values == ["", "\uffff", "\U00010000", None]
+    assert codes.tolist() == [2, 3, 0, 3, 1, 0, 2, 1, 0, 2, 3, 1]
