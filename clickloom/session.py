@@ -6,9 +6,11 @@ import math
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -38,6 +40,10 @@ _FEWEST_ROWS_PER_TASK = 50_000
 _MOST_ROWS_PER_TASK = 4_000_000
 _ROWS_PER_SMALL_TASK = 200_000
 
+# By session and setting: the open blocks in the order in which they began, each with the value that it puts back.
+_open_blocks: WeakKeyDictionary[SparkSession, dict[str, dict[object, str | None]]] = WeakKeyDictionary()
+_settings_lock = Lock()
+
 
 def build_session(name: str = "clickloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the library. ``settings`` override everything; SQL settings of the cluster are kept."""
@@ -54,18 +60,37 @@ def unset_among(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, s
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings inside a ``with`` block and put the earlier values back afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply SQL settings inside a ``with`` block and put the earlier values back afterwards.
+
+    Blocks in several threads may end in any order. The newest one that is still open decides a setting's value.
+    """
+    with ExitStack() as applied:
         for key, value in settings.items():
-            spark.conf.set(key, str(value))
+            applied.enter_context(_scoped_setting(spark, key, str(value)))
+        yield
+
+
+@contextmanager
+def _scoped_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    block = object()
+    with _settings_lock:
+        earlier = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        blocks = _open_blocks.setdefault(spark, {}).setdefault(key, {})
+        blocks[block] = earlier
+    try:
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
+        with _settings_lock:
+            newer = list(blocks)[list(blocks).index(block) + 1 :]
+            earlier = blocks.pop(block)
+            if newer:
+                # The next block found this block's value in force, and would put that back for good.
+                blocks[newer[0]] = earlier
+            elif earlier is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, earlier)
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
