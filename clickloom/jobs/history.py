@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickloom import schemas
 from clickloom.functions.times import time_slot
 from clickloom.operators.ordering import ascending_loads
-from clickloom.operators.periods import PERIOD_COLUMNS, merge_sightings, sightings
+from clickloom.operators.periods import PERIOD_COLUMNS, arrivals, merge_sightings, sightings
 from clickloom.scratch import short_lived
 from clickloom.session import scoped_settings, small_tasks
 from clickloom.sources.keyed import KeyedTable, SoleWriter
@@ -42,12 +42,15 @@ class AddressHistory:
         SoleWriter(self.sightings).insert_missing(sightings(logs).withColumn("merge_no", F.lit(number).cast("long")))
         seen = self.sightings.read()
         new, earlier = seen.where(F.col("merge_no") == number), seen.where(F.col("merge_no") < number)
-        first_week, new_rows = new.agg(time_slot(F.min("request_time"), _WEEK), F.count("*")).first()
-        if first_week is not None:
+        with short_lived():
+            arrived = arrivals(new)
+            first_week, new_rows = arrived.agg(time_slot(F.min("first_new"), _WEEK), F.sum("row_count")).first()
+            if first_week is None:
+                return
             weeks = {week for week in self.periods.partitions() if int(week) >= first_week}
             spark, stored = seen.sparkSession, self.periods.read(weeks)
-            with short_lived(), scoped_settings(spark, small_tasks(spark, new_rows + stored.count())):
-                merged = merge_sightings(stored, new, earlier)
+            with scoped_settings(spark, small_tasks(spark, new_rows + stored.count())):
+                merged = merge_sightings(stored, new, earlier, arrived)
                 self.periods.replace(weeks, merged, Delivery(_MERGES, number))
 
     def backfill(self, logs: DataFrame, loads: int = 3) -> None:

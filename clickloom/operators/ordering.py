@@ -84,10 +84,17 @@ def running_total(rows: DataFrame, order: Sequence[str], weight: str, row_count:
     return running_totals(number_rows(rows, order).rows, [POSITION], {"so_far": weight}).drop(POSITION, SLICE)
 
 
-def cumulate(rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
-    """Add the total of ``weight`` within each group: ``so_far`` up to and including the row, and ``group_total``."""
-    sliced, part = _in_slices(rows, [*group, *order]), [*group, SLICE]
+def cumulate(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: str, fits_task: bool = False
+) -> DataFrame:
+    """Add the total of ``weight`` within each group: ``so_far`` up to and including the row, and ``group_total``.
+
+    Slices are needed unless the caller knows that each group ``fits_task``.
+    """
     own, whole_group = F.sum(weight), Window.partitionBy(*group)
+    if fits_task:
+        return rows.withColumns({"so_far": own.over(whole_group.orderBy(*order)), "group_total": own.over(whole_group)})
+    sliced, part = _in_slices(rows, [*group, *order]), [*group, SLICE]
     offsets = sliced.groupBy(*part).agg(
         (F.sum(own).over(whole_group.orderBy(SLICE)) - own).alias("before_slice"),
         F.sum(own).over(whole_group).alias("group_total"),

@@ -10,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.joins import join_summary, key_set
+from clickloom.operators.joins import broadcast_if_small, join_summary, key_set
 from clickloom.operators.ordering import as_of_join, cumulate, look_back
-from clickloom.scratch import materialize
+from clickloom.scratch import checkpoint_with_totals, materialize
+from clickloom.session import small_task_rows
 
 PERIOD_COLUMNS = """client_ip string, period_no long, country string, valid_from timestamp_ntz,
     valid_to timestamp_ntz, requests long, first_id long, last_time timestamp_ntz, last_id long"""
 
 _START = ["valid_from", "first_id"]
+_LAST = ["last_time", "last_id"]
 _IS_WITHIN = "(valid_from AS time, first_id AS id) <= (recent.last_time AS time, recent.last_id AS id)"
 
 
@@ -27,20 +29,31 @@ def sightings(logs: DataFrame) -> DataFrame:
     return stated.select("id", "client_ip", "request_time", F.lower("country").alias("country"))
 
 
-def merge_sightings(periods: DataFrame, new: DataFrame, earlier: DataFrame) -> DataFrame:
+def arrivals(new: DataFrame) -> DataFrame:
+    """Each address of some sightings with their earliest time, ``first_new``, and their ``row_count``; stored."""
+    totals = [F.min("request_time").alias("first_new"), F.count("*").alias("row_count")]
+    return materialize(new.groupBy("client_ip").agg(*totals), "arrivals")
+
+
+def merge_sightings(
+    periods: DataFrame, new: DataFrame, earlier: DataFrame, arrived: DataFrame | None = None
+) -> DataFrame:
     """Stored periods with stored ``new`` sightings merged in, as if the history had been made at once.
 
     ``periods`` must include all that are open or end at or after the first new sighting. ``earlier`` are the
-    sightings that they were made from; only those of periods that have to be split are used.
+    sightings that they were made from; only those of periods that have to be split are used. A caller that has the
+    :func:`arrivals` of the new sightings passes them as ``arrived``.
     """
-    firsts = new.groupBy("client_ip").agg(F.min("request_time").alias("first_new"))
+    arrived = arrivals(new) if arrived is None else arrived
+    firsts, sizes = arrived.select("client_ip", "first_new"), arrived.select("client_ip", "row_count")
     is_reached = F.expr("first_new IS NOT NULL AND (valid_to IS NULL OR valid_to >= first_new)")
     marked = join_summary(periods, firsts, ["client_ip"], "left").select(*periods.columns, is_reached.alias("reached"))
     marked = materialize(marked, "periods")
     reached, runs = marked.where("reached").drop("reached", "valid_to"), _as_runs(new)
     if not reached.isEmpty():
-        runs = materialize(runs.unionByName(_split_where_needed(reached, runs, earlier)), "runs")
-    return marked.where("NOT reached").drop("reached").unionByName(_join_runs(runs))
+        reopened = _split_where_needed(reached, runs, earlier)
+        runs, sizes = runs.unionByName(reopened), sizes.union(reopened.select("client_ip", F.lit(1)))
+    return marked.where("NOT reached").drop("reached").unionByName(_as_periods(runs, sizes))
 
 
 def _as_runs(seen: DataFrame) -> DataFrame:
@@ -59,27 +72,53 @@ def _as_runs(seen: DataFrame) -> DataFrame:
 
 def _split_where_needed(periods: DataFrame, runs: DataFrame, earlier: DataFrame) -> DataFrame:
     """The periods, with those that a run of another country falls into replaced by their single sightings."""
-    intruders = as_of_join(runs, periods, "client_ip", _START).where(f"country != recent.country AND {_IS_WITHIN}")
+    latest = F.lit(periods.selectExpr("string(max(last_time))").first()[0]).cast("timestamp_ntz")
+    # No period holds a run that starts after all of them. One without a time sorts first.
+    late = materialize(runs.where(F.isnull("valid_from") | (F.col("valid_from") <= latest)), "late-runs")
+    intruders = as_of_join(late, periods, "client_ip", _START).where(f"country != recent.country AND {_IS_WITHIN}")
     broken = materialize(intruders.select("client_ip", "recent.*").distinct(), "split-periods")
     span = broken.selectExpr("string(min(valid_from))", "string(max(last_time))").first()
     if span[0] is None:
         return periods
     nearby = earlier.where(F.col("request_time").between(*(F.lit(time).cast("timestamp_ntz") for time in span)))
-    nearby = _as_runs(nearby.join(key_set(broken, "client_ip"), "client_ip", "left_semi"))
-    pieces = as_of_join(nearby, broken, "client_ip", _START).where(f"recent IS NOT NULL AND {_IS_WITHIN}")
+    nearby = materialize(nearby.join(key_set(broken, "client_ip"), "client_ip", "left_semi"), "nearby-sightings")
+    pieces = as_of_join(_as_runs(nearby), broken, "client_ip", _START).where(f"recent IS NOT NULL AND {_IS_WITHIN}")
     pieces = pieces.withColumn("period_no", F.col("recent.period_no")).drop("recent")
-    return periods.join(broken, ["client_ip", "period_no"], "left_anti").unionByName(pieces)
+    return materialize(periods.join(broken, ["client_ip", "period_no"], "left_anti").unionByName(pieces), "runs")
+
+
+def _as_periods(runs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The joined runs. Only addresses whose ``row_count`` in ``sizes`` adds up to more than a task's are sliced."""
+    totals = sizes.groupBy("client_ip").agg(F.sum("row_count").alias("row_count"))
+    crowded = totals.where(F.col("row_count") > small_task_rows()).select("client_ip")
+    crowded, (found,) = checkpoint_with_totals(crowded, "count(*)")
+    if not found:
+        return _join_runs(runs, fits_task=True)
+    crowded = broadcast_if_small(crowded, found)
+    many = materialize(runs.join(crowded, "client_ip", "left_semi"), "crowded-runs")
+    few = runs.join(crowded, "client_ip", "left_anti")
+    return _join_runs(few, fits_task=True).unionByName(_join_runs(many, fits_task=False))
 
 
-def _join_runs(runs: DataFrame) -> DataFrame:
-    """Join an address's successive runs of one country into periods, numbered on from that of its first run."""
-    ordered = look_back(runs.withColumn("offer", F.struct(*_START, "country")), ["client_ip"], _START)
+def _join_runs(runs: DataFrame, fits_task: bool) -> DataFrame:
+    """Join an address's successive runs of one country into periods, numbered on from that of its first run.
+
+    If each address ``fits_task``, none needs to be sampled for, and all steps share one shuffle.
+    """
+    offers = runs.withColumn("offer", F.struct(*_START, "country"))
+    ordered = look_back(offers, ["client_ip"], _START, sized_like=runs.limit(0) if fits_task else runs)
     step = F.expr("nvl2(recent, bigint(country != recent.country), coalesce(period_no, 1))")
     steps = ordered.select(*runs.columns, step.alias("step"), F.expr("country != recent.country").alias("closes"))
-    numbered = cumulate(steps, ["client_ip"], _START, "step").withColumn("period_no", F.col("so_far"))
-    ends = numbered.where("closes").selectExpr("client_ip", "period_no - 1 AS period_no", "valid_from AS valid_to")
-    first, last = (F.when(F.isnull("valid_to"), F.struct(*place)) for place in (_START, ["last_time", "last_id"]))
-    periods = numbered.unionByName(ends, allowMissingColumns=True).groupBy("client_ip", "period_no").agg(
+    numbered = cumulate(steps, ["client_ip"], _START, "step", fits_task)
+    # A run that closes the period before its own gives that period a row too, which holds only its end.
+    rows = numbered.withColumn("is_end", F.expr("explode(if(closes, array(false, true), array(false)))")).selectExpr(
+        "client_ip",
+        "if(is_end, so_far - 1, so_far) AS period_no",
+        "if(is_end, valid_from, NULL) AS valid_to",
+        *(f"if(is_end, NULL, {name}) AS {name}" for name in ("country", "requests", *_START, *_LAST)),
+    )
+    first, last = (F.when(F.isnull("valid_to"), F.struct(*place)) for place in (_START, _LAST))
+    periods = rows.groupBy("client_ip", "period_no").agg(
         *(F.max(name).alias(name) for name in ("country", "valid_to")),
         F.sum("requests").alias("requests"),
         F.min(first).alias("first"),

@@ -7,8 +7,8 @@ import pytest
 
 from clickloom.cli import main
 from clickloom.jobs.history import AddressHistory
-from clickloom.operators import ordering
-from clickloom.session import scoped_settings
+from clickloom.operators import ordering, periods
+from clickloom.session import local_frame, scoped_settings
 from tests.stops import Stops, begin_new_run, contents, data_files
 from tests.support import assert_rows, at, log_row, table
 
@@ -78,3 +78,45 @@ def test_a_large_load_is_merged_by_more_tasks(spark, tmp_path, monkeypatch):
         history.merge(table(spark, "request_logs", rows))
     assert_rows(history.read(), made_at_once(rows))
     assert max(largest) <= 15
+
+
+def test_only_crowded_addresses_are_sliced_and_only_late_rows_are_looked_up(spark, tmp_path, monkeypatch):
+    def slicing(rows, order):
+        sliced.update(row.client_ip for row in rows.select("client_ip").collect())
+        return in_slices(rows, order)
+
+    def joining(rows, *arguments):
+        looked_up.update(row.first_id for row in rows.select("first_id").collect())
+        return as_of_join(rows, *arguments)
+
+    sliced, looked_up, in_slices, as_of_join = set(), set(), ordering._in_slices, periods.as_of_join
+    monkeypatch.setattr(ordering, "_in_slices", slicing)
+    monkeypatch.setattr(periods, "as_of_join", joining)
+    monkeypatch.setattr("clickloom.session._ROWS_PER_SMALL_TASK", 20)
+    rows = [
+        log_row(number, number, client_ip=address, country=["Peru", "Chad"][number // 25 % 2])
+        for number, address in enumerate("gggggabc" * 10)
+    ]
+    rows += [log_row(80, 10, client_ip="g", country="Cuba"), log_row(81, 10, client_ip="a", country="Cuba")]
+    history = AddressHistory(spark, str(tmp_path))
+    for load in (rows[:40], rows[40:]):
+        history.merge(table(spark, "request_logs", load))
+    assert_rows(history.read(), made_at_once(rows))
+    assert sliced == {"g"}
+    assert {number for number in looked_up if number >= 40} == {80, 81}
+
+
+@pytest.mark.parametrize("task_rows", [1, 100], ids=["sliced", "whole"])
+def test_rows_without_time_or_address_repeated_ids_and_empty_loads(spark, tmp_path, monkeypatch, task_rows):
+    monkeypatch.setattr("clickloom.session._ROWS_PER_SMALL_TASK", task_rows)
+    timeless = {"request_time": None, "country": "Mali"}
+    first = [log_row(1, **timeless), log_row(2, 10), log_row(2, 10), log_row(3, 30), log_row(4, client_ip=None)]
+    second = [log_row(5, **timeless), log_row(3, 30), log_row(6, 20, country="Chad"), log_row(7, country=None)]
+    second.append(log_row(8, 5, country="Mali"))
+    columns = "id long, client_ip string, request_time timestamp_ntz, country string"
+    history = AddressHistory(spark, str(tmp_path))
+    for load in (first, [], second):
+        rows = [(row["id"], row["client_ip"], row["request_time"], row["country"]) for row in load]
+        history.merge(local_frame(spark, rows, columns))
+    timed = [(2, "france", at(10), at(20), 2), (3, "chad", at(20), at(30), 1), (4, "france", at(30), None, 1)]
+    assert_rows(history.read().drop("client_ip"), [(1, "mali", None, at(10), 3), *timed])
