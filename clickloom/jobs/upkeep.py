Erase addresses without sorting whole files in one task

Symptom: address_erasure_job shuffled and sorted every remaining row, with one task for each 128 MB of Parquet, so large tables spill.
Evidence: A cluster run on 0.07 GB had one task sorting 2,623,457 rows in 604 MB, and 175 MB shuffled; nothing spills yet at that size.
Fix: Rows pass a list of up to 10 MB straight from the scan to the new files. A longer list is joined as before, and the rows are then sorted in tasks of about a million.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 661 -> 501 s, shuffle 1.70 -> 0.00 GB, spill 0.49 -> 0.00 GB, read 3.04 -> 2.19 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 1107 -> 34 MB; at 6 GB of input CPU 2700 -> 1920 s, shuffle 10.16 -> 0.00 GB, spill 7.30 -> 0.00 GB, read 18.53 -> 13.34 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 1174 -> 36 MB; with hot keys, at 1 GB of input CPU 596 -> 496 s, shuffle 1.87 -> 0.00 GB, spill 0.34 -> 0.00 GB, read 2.93 -> 2.10 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 1309 -> 34 MB.

@@ -24,6 +24,10 @@ from clickloom.session import run_together
 from clickloom.sources.keyed import STORED_IN, KeyedTable, files_holding
 from clickloom.sources.versioned import PartitionedTable
 
+# A list is broadcast up to this size, in which each address counts for its text and its place in a hash table.
+_SHORT_LIST_BYTES = 10 * 2**20
+_BYTES_PER_ENTRY = 64
+
 
 @dataclass(frozen=True)
 class Retention:
@@ -67,9 +71,11 @@ def erase_addresses(
     """
     with short_lived():
         addresses = materialize(listed.where("client_ip != ''").select("client_ip").distinct(), "erased-addresses")
-        jobs = [partial(_erase, table, addresses) for table in tables]
+        list_bytes = addresses.agg(F.zeroifnull(F.sum(F.octet_length("client_ip") + _BYTES_PER_ENTRY))).first()[0]
+        erase = partial(_erase, addresses=addresses, is_short=list_bytes <= _SHORT_LIST_BYTES)
+        jobs = [partial(erase, table) for table in tables]
         unused = run_together(dimension.spark, *jobs, *(partial(table.erase, addresses) for table in derived))
-        return [path for paths in (*unused, _erase(dimension, addresses)) for path in paths]
+        return [path for paths in (*unused, erase(dimension)) for path in paths]
 
 
 def compact(table: KeyedTable) -> list[str]:
@@ -87,9 +93,11 @@ def _expire(log: KeyedTable, archive: KeyedTable, is_expired: Column) -> list[st
     return compact(log) + compact(archive)
 
 
-def _erase(table: KeyedTable, addresses: DataFrame) -> list[str]:
+def _erase(table: KeyedTable, addresses: DataFrame, is_short: bool) -> list[str]:
     # A busy address is reduced to one row per file before it meets the list.
     present = hide_partitioning(table.read_with_loads().select("client_ip", STORED_IN).distinct(), "client_ip")
     holders = files_holding(present.join(addresses, "client_ip", "left_semi"))
-    table.rewrite(holders, lambda rows: rows.join(addresses, "client_ip", "left_anti"))
+    # Rows pass a short list in their stored order. The join with a long one shuffles them, so they are sorted again.
+    listed, layout = (F.broadcast(addresses), "as_read") if is_short else (addresses, "sorted")
+    table.rewrite(holders, lambda rows: rows.join(listed, "client_ip", "left_anti"), layout=layout)
     return table.clear_out()

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
 from itertools import batched
+from typing import Literal
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +29,12 @@ STORED_IN = "stored_in"
 FILE_BYTES = 128 * 2**20
 
 Change = Callable[[DataFrame], DataFrame]
+Layout = Literal["merged", "sorted", "as_read"]
 
 _DECLARATION = "_columns"
 _PARTS_PER_MERGE = 8
 _FILES_PER_SWAP = 20_000
+_ROWS_PER_SORT = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,7 @@ class KeyedTable:
     :meth:`rewrite` and while :meth:`clear_out` still lists replaced files; :meth:`read` is right at all times.
 
     ``date_partition`` names a date column, not part of ``schema``, by which each load is divided. Copies
-    of a row must agree in it. Rewritten files are ordered by the SQL expressions ``sorted_by``, or else by the key.
+    of a row must agree in it. Merged files are ordered by the SQL expressions ``sorted_by``, or else by the key.
     """
 
     spark: SparkSession
@@ -96,23 +99,32 @@ class KeyedTable:
         """The bytes of each file, or of ``only`` those of some loads, by the name that ``stored_in`` gives it."""
         return dict(self._open(only, "binaryFile").select(STORED_IN, "length").collect())
 
-    def rewrite(self, names: Collection[str], change: Change | None = None, tier: int = 0) -> list[str]:
-        """Replace some files by as few as their size calls for, and return the new loads.
+    def rewrite(
+        self, names: Collection[str], change: Change | None = None, tier: int = 0, layout: Layout = "merged"
+    ) -> list[str]:
+        """Replace some files, and return the new loads.
 
         ``change`` may drop or alter rows, but must keep their keys. Up to 20,000 files are exchanged in one step,
         which a stop leaves done or not done. ``tier`` says how often a stream has merged the rows.
+
+        The ``merged`` layout sorts the rows into as few files as their size calls for, so a task holds a whole file
+        uncompressed. ``sorted`` gives the same order from smaller tasks, in smaller files. ``as_read`` neither
+        shuffles nor holds rows, and suits a change that leaves them in their order.
         """
         loads = []
         for some in batched(sorted(names, key=_date_folder), _FILES_PER_SWAP):
             touched, load = set(map(_load_of, some)), f"{_new_load_name()}-tier{tier}"
-            sizes, rows = self.file_sizes(touched), self.read_with_loads(touched).where(F.col(STORED_IN).isin(*some))
-            rows = (change(rows) if change else rows).select(*self.schema.names, *self._partitions)
-            order = [*self._partitions, *map(F.expr, self.sorted_by), *self.key]
-            rows = rows.repartitionByRange(max(1, -(-sum(map(sizes.get, some)) // FILE_BYTES)), *order)
+            sizes, stored = self.file_sizes(touched), self.read_with_loads(touched).where(F.col(STORED_IN).isin(*some))
+            rows = (change(stored) if change else stored).select(*self.schema.names, *self._partitions)
+            if layout != "as_read":
+                by_bytes = -(-sum(map(sizes.get, some)) // FILE_BYTES)
+                by_rows = -(-stored.count() // _ROWS_PER_SORT) if layout == "sorted" else 0
+                order = [*self._partitions, *map(F.expr, self.sorted_by), *self.key]
+                rows = rows.repartitionByRange(max(1, by_bytes, by_rows), *order).sortWithinPartitions(*order)
             still_used = set(map(_load_of, sizes.keys() - some))
             replaced = {name if _load_of(name) in still_used else name.partition("/")[0] for name in some}
             with Swaps(self.spark, self.path).swap(f"{LOAD}={load}", sorted(replaced)):
-                self._write(rows.sortWithinPartitions(*order), load)
+                self._write(rows, load)
                 if change and _has_none(self.spark.read.load(self._folder(load), self.file_format, self.schema)):
                     ownership.remove_own(self.spark, self.path, f"{LOAD}={load}")
                 else:

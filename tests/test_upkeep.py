@@ -12,7 +12,7 @@ from clickloom.cli import main
 from clickloom.jobs.ingest import RequestOutputs, ingest_requests
 from clickloom.jobs.upkeep import archive_of, compact, erase_addresses, retain_logs
 from clickloom.jobs.warehouse import Warehouse
-from clickloom.session import local_frame
+from clickloom.session import local_frame, scoped_settings
 from clickloom.sources import keyed, ownership
 from clickloom.sources.keyed import KeyedTable
 from clickloom.sources.tables import read_files
@@ -167,6 +167,45 @@ def test_a_stop_at_any_step_of_erasure_leaves_no_fact_without_its_address(spark,
     side_by_side(check, range(steps))
 
 
+def test_a_short_list_is_erased_without_shuffling_or_sorting_the_rows(spark, tmp_path, monkeypatch):
+    def writing(stored_table, rows, load):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(stored_table, rows, load)
+
+    rows = [log_row(number, client_ip=ip) for number, ip in enumerate(ADDRESSES)]
+    log, plans, write = stored(spark, tmp_path, "request_logs", rows), [], KeyedTable._write
+    monkeypatch.setattr(KeyedTable, "_write", writing)
+    listed = local_frame(spark, list(zip(ERASED)), "client_ip string")
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        erase_addresses(listed, [log], stored(spark, tmp_path, "ip_addresses"))
+    (plan,) = plans
+    assert "Sort" not in plan and "- Exchange" not in plan
+    assert [number for number, *_ in on_disk(log)] == [1, 2, 3, 4]
+
+
+def test_the_rows_that_a_long_list_leaves_are_sorted_in_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("clickloom.jobs.upkeep._SHORT_LIST_BYTES", 0)
+    monkeypatch.setattr(keyed, "_ROWS_PER_SORT", 20)
+    rows = [log_row(number, client_ip=ip) for number, ip in enumerate(ADDRESSES * 20)]
+    log, listed = stored(spark, tmp_path, "request_logs", rows), local_frame(spark, [("gone",)], "client_ip string")
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        erase_addresses(listed, [log], stored(spark, tmp_path, "ip_addresses"))
+    by_file = sorted(pq.ParquetFile(path).read()["id"].to_pylist() for path in data_files(log.path))
+    assert [number for ids in by_file for number in ids] == [row["id"] for row in rows if row["client_ip"] != "gone"]
+    assert max(map(len, by_file)) <= 20
+
+
+@pytest.mark.parametrize("limit", [0, 1_000], ids=["long list", "short list"])
+@pytest.mark.parametrize("erased", [ERASED, []], ids=["some", "none"])
+def test_erasure_keeps_repeated_ids_and_rows_without_an_address(spark, tmp_path, monkeypatch, limit, erased):
+    monkeypatch.setattr("clickloom.jobs.upkeep._SHORT_LIST_BYTES", limit)
+    rows = [log_row(number, client_ip=ip, country=None) for number, ip in enumerate([*ADDRESSES, None])] * 2
+    log, dimension = stored(spark, tmp_path, "request_logs", rows, rows[:1]), stored(spark, tmp_path, "ip_addresses")
+    assert erase_addresses(local_frame(spark, list(zip(erased)), "client_ip string"), [log], dimension) == []
+    kept = [row for row in rows + rows[:1] if row["client_ip"] not in erased[:2]]
+    assert_rows(on_disk(log), values("request_logs", kept))
+
+
 @pytest.fixture
 def site(spark, tmp_path):
     """Logs and a warehouse of three days' requests from two addresses, and a way to run commands on them."""
