@@ -41,6 +41,8 @@ _WIDE_MARK_WORDS = 32
 _PAGES_WITH_WIDE_MARKS = 100_000
 _PAIRS_PER_PART = 500_000
 _PAIRS_PER_TASK = 8_000_000
+_SOURCES_PER_LIST = 128
+_SIZED_PAIR = ["page_id", "size", "related_id", "related_size"]
 _SMALLEST_FIRST = ["size", "page_id"]
 _SIGNATURE = ["broad_hash", "second_hash"]
 # What is known of a page, and its names when that page is the partner.
@@ -70,7 +72,7 @@ def related_pages(graph: LinkGraph, count: int = RELATED_PAGES, broad_links: int
         if not broad.where("broad > 1").isEmpty():
             further = _with_exact_overlap(_sharing_several(broad.where("broad > 1"), met, wide, count), broad)
             both = met.select(*further.columns).union(further)
-            met = both.groupBy(*PAIR).agg(F.max("shared_sources").alias("shared_sources"))
+            met = both.groupBy(*_SIZED_PAIR).agg(F.max("shared_sources").alias("shared_sources"))
     return _best(met, count).select("page_id", "place", "related_id", "shared_sources", "similarity")
 
 
@@ -82,16 +84,18 @@ def _described_links(graph: LinkGraph, count: int, broad_links: int) -> DataFram
     # A page's links all come out of one input row, so this window is no larger than that row.
     fan = F.count("*").over(Window.partitionBy("src"))
     links = graph.edges.select("src", F.col("dst").alias("page_id"), fan.alias("fan"))
-    links = links.withColumn("is_broad", F.col("fan") > broad_links)
-    links = links.withColumn("offers", F.when(F.col("is_broad"), count + 1).otherwise(F.col("fan")))
-    pages = links.groupBy("page_id").agg(
+    is_broad = F.col("fan") > broad_links
+    from_fan = {"is_broad": is_broad, "offers": F.when(is_broad, count + 1).otherwise(F.col("fan"))}
+    by_page = links.withColumns(from_fan).groupBy("page_id")
+    pages = by_page.agg(
         F.count("*").alias("size"),
         F.count_if("is_broad").alias("broad"),
         F.expr(f"bit_or(if(is_broad, shiftleft(1L, int(pmod(xxhash64(src), {_MARK_BITS}))), 0)) AS marks"),
         F.ceil(F.sum("offers") / _PAIRS_PER_PART).alias("parts"),
         *(F.bit_xor(F.when(F.col("is_broad"), F.xxhash64(F.lit(name), "src"))).alias(name) for name in _SIGNATURE),
     )
-    return join_summary(links, pages.withColumn("entry", F.arrow_udf(entries, "binary")(*PAGE)), ["page_id"])
+    pages = pages.withColumn("entry", F.arrow_udf(entries, "binary")(*PAGE))
+    return join_summary(links, pages, ["page_id"]).withColumns(from_fan)
 
 
 def _offered_pairs(links: DataFrame, count: int) -> DataFrame:
@@ -99,15 +103,16 @@ def _offered_pairs(links: DataFrame, count: int) -> DataFrame:
     pairs = links.agg(F.zeroifnull(F.sum("offers"))).first()[0]
     cores = links.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, math.ceil(pairs / _PAIRS_PER_TASK), min(cores, pairs // _PAIRS_PER_PART))
-    smallest = top_per_group(links.where("is_broad"), ["src"], _SMALLEST_FIRST, count + 1).drop("place")
-    offered = links.where("NOT is_broad").union(smallest).repartition(tasks, "src")
-    lists = offered.groupBy("src").agg(F.collect_list("entry").alias("each"), F.listagg("entry").alias("whole"))
-    own = ["entry", "int(NOT is_broad) AS ordinary"]
+    broad, ordinary = links.where("is_broad"), links.where("NOT is_broad").repartition(tasks, "src")
+    lists = [F.collect_list(F.struct("entry", "parts")).alias("pages"), F.listagg("entry").alias("whole")]
+    smallest = top_per_group(broad, ["src"], _SMALLEST_FIRST, count + 1).groupBy("src").agg(*lists)
+    from_broad = join_summary(broad, smallest, ["src"]).selectExpr("entry", "parts", "0 AS ordinary", "pages", "whole")
+    # An ordinary source offers all of its pages, so its list already says where to send it.
+    from_ordinary = ordinary.groupBy("src").agg(*lists).selectExpr("inline(pages)", "1 AS ordinary", "pages", "whole")
     counted = ", ".join([*(f"{name} long" for name in COUNTED), "floor double"])
     return (
-        links.repartition(tasks, "src")
-        .join(lists.hint("merge"), "src")
-        .selectExpr(*own, "parts", "explode(if(parts = 1, array(whole), each)) AS partners")
+        from_ordinary.unionByName(from_broad)
+        .selectExpr("entry", "ordinary", "parts", "explode(if(parts = 1, array(whole), pages.entry)) AS partners")
         .selectExpr("entry", "if(parts = 1, 0, pmod(xxhash64(partners), parts)) AS part", "ordinary", "partners")
         .repartition(tasks, "entry", "part")
         .sortWithinPartitions("entry", "part")
@@ -163,13 +168,27 @@ def _beats_floor(shared: Column, partner: str) -> Column:
 
 
 def _with_exact_overlap(pairs: DataFrame, broad: DataFrame) -> DataFrame:
-    """Complete ``ordinary`` to ``shared_sources``, by looking up the broad sources of the page that has fewer."""
-    has_fewer = "broad <= related_broad"
-    ends = [f"if({has_fewer}, page_id, related_id) AS fewer", f"if({has_fewer}, related_id, page_id) AS more"]
-    sources = broad.selectExpr("page_id AS fewer", "src")
-    tried = pairs.selectExpr(*PAIR, "ordinary", *ends).join(sources, "fewer", "left")
-    found = tried.join(broad.selectExpr("page_id AS more", "src", "true AS is_shared"), ["more", "src"], "left")
-    return found.groupBy(*PAIR).agg((F.max("ordinary") + F.count("is_shared")).alias("shared_sources"))
+    """Complete ``ordinary`` to ``shared_sources``, by looking up the broad sources of the page that has fewer.
+
+    They travel as a list, so most pairs stay one row. A page with many has several short lists, chosen by the hash of
+    the source, which bounds a row and spreads the page over tasks.
+    """
+    by_list = broad.groupBy(F.col("page_id").alias("owner"), _list_no(F.col("src")).alias("owner_list"))
+    lists = hide_partitioning(by_list.agg(F.collect_list("src").alias("sources")), "owner")
+    is_fewer, is_other = (f"owner = if({test}, page_id, related_id)" for test in ("has_fewer", "NOT has_fewer"))
+    ends = ["broad <= related_broad AS has_fewer", "greatest(broad, related_broad) AS broad"]
+    tried = pairs.selectExpr(*_SIZED_PAIR, "ordinary", *ends).join(lists, F.expr(is_fewer), "left")
+    tried = tried.withColumn("list_no", F.explode_outer(F.array_distinct(F.transform("sources", _list_no))))
+    wanted = F.filter("sources", lambda source: _list_no(source) == F.col("list_no"))
+    tried = tried.select(*_SIZED_PAIR, "ordinary", "has_fewer", "list_no", wanted.alias("wanted"))
+    found = tried.join(lists, F.expr(f"{is_other} AND owner_list = list_no"), "left")
+    in_both = F.zeroifnull(F.array_size(F.array_intersect("sources", "wanted")))
+    return found.groupBy(*_SIZED_PAIR).agg((F.max("ordinary") + F.sum(in_both)).alias("shared_sources"))
+
+
+def _list_no(source: Column) -> Column:
+    """The list that a source belongs in, for a page with so many ``broad`` sources."""
+    return F.pmod(F.xxhash64(source), F.expr(f"broad div {_SOURCES_PER_LIST} + 1"))
 
 
 def _sharing_several(broad: DataFrame, best: DataFrame, wide: DataFrame, count: int) -> DataFrame:

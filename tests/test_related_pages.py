@@ -1,16 +1,18 @@
 """The most similar pages equal those of comparing all pairs, and broad sources cost no square."""
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickloom.operators.graph import similarity
-from clickloom.operators.graph.links import LinkGraph
+from clickloom.operators.graph.links import LinkGraph, build_graph, parse_page_files
 from clickloom.operators.graph.similarity import related_pages
 from clickloom.session import local_frame, scoped_settings
 from tests.stops import side_by_side
-from tests.support import assert_rows
+from tests.support import assert_rows, html, site_object, table
 
 
 def graph_of(spark, links):
@@ -64,6 +66,43 @@ def test_only_pairs_that_can_be_placed_leave_the_task_that_counts_them(spark):
     assert_rows(related_pages(graph).where("page_id < 50"), by_all_pairs(links, 5, range(50)))
 
 
+def test_ordinary_links_are_shuffled_by_source_only_once(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_PAIRS_PER_TASK", 2)
+    links = similarity._described_links(graph_of(spark, [(1, 2), (1, 3), (4, 2)]), 5, 256)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = similarity._offered_pairs(links, 5)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(src#.*REPARTITION_BY_NUM", plan)) == 1
+
+
+def test_a_pair_is_not_shuffled_once_for_each_of_its_broad_sources(spark):
+    def shuffled_rows(node):
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(shuffled_rows(node.children().apply(place)) for place in range(node.children().size()))
+
+    broad = spark.range(20 * 50).selectExpr("id div 50 AS page_id", "id % 50 AS src", "50L AS broad")
+    pairs = spark.range(20 * 20).selectExpr("id div 20 AS page_id", "id % 20 AS related_id", "1L AS ordinary")
+    pairs = pairs.withColumns({name: F.lit(50) for name in similarity.PAIR if name not in pairs.columns})
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}):
+        found = similarity._with_exact_overlap(pairs, broad)
+        assert [row.shared_sources for row in found.collect()] == [51] * 400
+    assert shuffled_rows(found._jdf.queryExecution().executedPlan()) < 4 * 400
+
+
+def test_broad_sources_in_several_lists_come_out_as_among_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_SOURCES_PER_LIST", 2)
+    draw = random.Random(3)
+    links = [(source, page) for source in range(40) for page in [0, *draw.sample(range(60), draw.choice([2, 6, 20]))]]
+    assert_rows(related_pages(graph_of(spark, links), 3, 4), by_all_pairs(links, 3))
+
+
+@pytest.mark.parametrize("contents", [[], [None, b"", html(1, 2, 2, 3, 99), html(1, 2, 3), html(1, 4)]], ids=len)
+def test_missing_content_repeated_objects_and_an_empty_site(spark, contents):
+    objects = [site_object(f"web/{page}.html", content) for page, content in enumerate(contents)] * 2
+    graph = build_graph(parse_page_files(table(spark, "site_objects", objects))).materialized()
+    links = [(2, 1), (2, 2), (2, 3), (3, 1), (3, 2), (3, 3), (4, 1), (4, 4)] if contents else []
+    assert_rows(related_pages(graph, 5, 2), by_all_pairs(links, 5))
+
+
 def test_pages_in_parts_with_colliding_marks_and_extreme_ids_come_out_as_among_all_pairs(spark, monkeypatch):
     for name, value in {"_PAIRS_PER_PART": 20, "_MARK_BITS": 3, "_WIDE_MARK_WORDS": 1}.items():
         monkeypatch.setattr(similarity, name, value)
