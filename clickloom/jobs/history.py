Merge a load into the address history in fewer passes

Symptom: address_history_job read each load and the stored periods several times in every merge.
Evidence: The event log of a cluster run shows 23,203,619 rows read for a log of 2,991,000, in 72 scans and 110 stages. One pass over each later load only found its range of ids.
Fix: The pass that finds the ids also sums up the addresses, unless the load may hold repeats or follows a stop. The periods that a late row can fall into are picked once, and only those are searched.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1737 -> 1519 s, shuffle 5.23 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 8.50 -> 5.32 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 260 -> 117 MB; at 6 GB of input CPU 6424 -> 4755 s, shuffle 32.13 -> 20.90 GB, spill 0.00 -> 0.00 GB, read 54.86 -> 34.44 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1680 -> 1366 s, shuffle 4.50 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 7.25 -> 4.68 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 210 -> 117 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import schemas
@@ -39,17 +39,15 @@ class AddressHistory:
         After a stop between the two, the next merge therefore takes in what is still open along with its own load.
         """
         number = (self.periods.latest_number(_MERGES) or 0) + 1
-        SoleWriter(self.sightings).insert_missing(sightings(logs).withColumn("merge_no", F.lit(number).cast("long")))
-        seen = self.sightings.read()
-        new, earlier = seen.where(F.col("merge_no") == number), seen.where(F.col("merge_no") < number)
         with short_lived():
-            arrived = arrivals(new)
-            first_week, new_rows = arrived.agg(time_slot(F.min("first_new"), _WEEK), F.sum("row_count")).first()
-            if first_week is None:
+            arrived, totals = self._store(sightings(logs), number)
+            if totals.first_week is None:
                 return
-            weeks = {week for week in self.periods.partitions() if int(week) >= first_week}
+            seen = self.sightings.read()
+            new, earlier = seen.where(F.col("merge_no") == number), seen.where(F.col("merge_no") < number)
+            weeks = {week for week in self.periods.partitions() if int(week) >= totals.first_week}
             spark, stored = seen.sparkSession, self.periods.read(weeks)
-            with scoped_settings(spark, small_tasks(spark, new_rows + stored.count())):
+            with scoped_settings(spark, small_tasks(spark, totals.new_rows + stored.count())):
                 merged = merge_sightings(stored, new, earlier, arrived)
                 self.periods.replace(weeks, merged, Delivery(_MERGES, number))
 
@@ -61,3 +59,27 @@ class AddressHistory:
     def read(self) -> DataFrame:
         """Every period. ``valid_to`` is the next one's ``valid_from``, and null for an address's last."""
         return self.periods.read().drop("first_id", "last_time", "last_id")
+
+    def _store(self, offered: DataFrame, number: int) -> tuple[DataFrame, Row]:
+        """Store the missing sightings under a merge's number, and return the summary of all that have that number."""
+        offered, is_open = offered.withColumn("merge_no", F.lit(number).cast("long")), F.col("merge_no") == number
+        writer = SoleWriter(self.sightings)
+        if self.sightings.has_loads() and self.sightings.read().where(is_open).isEmpty():
+            # One pass gives the range of ids in which to look for repeats and, if there are none, the summary.
+            arrived, totals = _summary(offered)
+            if writer.insert_missing(offered, [totals.id_range]):
+                return arrived, totals
+        else:
+            writer.insert_missing(offered)
+        return _summary(self.sightings.read().where(is_open))
+
+
+def _summary(seen: DataFrame) -> tuple[DataFrame, Row]:
+    """The arrivals of some sightings, and their totals."""
+    arrived = arrivals(seen)
+    totals = arrived.agg(
+        time_slot(F.min("first_new"), _WEEK).alias("first_week"),
+        F.sum("row_count").alias("new_rows"),
+        F.array(F.min("lowest_id"), F.max("highest_id")).alias("id_range"),
+    )
+    return arrived, totals.first()

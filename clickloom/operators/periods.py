@@ -21,6 +21,8 @@ PERIOD_COLUMNS = """client_ip string, period_no long, country string, valid_from
 _START = ["valid_from", "first_id"]
 _LAST = ["last_time", "last_id"]
 _IS_WITHIN = "(valid_from AS time, first_id AS id) <= (recent.last_time AS time, recent.last_id AS id)"
+# Whether a new sighting can fall within a period. One without a time sorts first.
+_IS_EXPOSED = "last_time >= first_new OR valid_from IS NULL"
 
 
 def sightings(logs: DataFrame) -> DataFrame:
@@ -30,9 +32,10 @@ def sightings(logs: DataFrame) -> DataFrame:
 
 
 def arrivals(new: DataFrame) -> DataFrame:
-    """Each address of some sightings with their earliest time, ``first_new``, and their ``row_count``; stored."""
+    """Each address of some sightings with their earliest time, ``first_new``, their ``row_count`` and ids; stored."""
     totals = [F.min("request_time").alias("first_new"), F.count("*").alias("row_count")]
-    return materialize(new.groupBy("client_ip").agg(*totals), "arrivals")
+    ids = [F.min("id").alias("lowest_id"), F.max("id").alias("highest_id")]
+    return materialize(new.groupBy("client_ip").agg(*totals, *ids), "arrivals")
 
 
 def merge_sightings(
@@ -47,11 +50,13 @@ def merge_sightings(
     arrived = arrivals(new) if arrived is None else arrived
     firsts, sizes = arrived.select("client_ip", "first_new"), arrived.select("client_ip", "row_count")
     is_reached = F.expr("first_new IS NOT NULL AND (valid_to IS NULL OR valid_to >= first_new)")
-    marked = join_summary(periods, firsts, ["client_ip"], "left").select(*periods.columns, is_reached.alias("reached"))
+    marked = join_summary(periods, firsts, ["client_ip"], "left")
+    marked = marked.select(*periods.columns, is_reached.alias("reached"), F.expr(_IS_EXPOSED).alias("exposed"))
     marked = materialize(marked, "periods")
+    exposed, marked = marked.where("reached AND exposed").drop("reached", "exposed", "valid_to"), marked.drop("exposed")
     reached, runs = marked.where("reached").drop("reached", "valid_to"), _as_runs(new)
     if not reached.isEmpty():
-        reopened = _split_where_needed(reached, runs, earlier)
+        reopened = _split_where_needed(reached, exposed, runs, earlier)
         runs, sizes = runs.unionByName(reopened), sizes.union(reopened.select("client_ip", F.lit(1)))
     return marked.where("NOT reached").drop("reached").unionByName(_as_periods(runs, sizes))
 
@@ -70,12 +75,18 @@ def _as_runs(seen: DataFrame) -> DataFrame:
     )
 
 
-def _split_where_needed(periods: DataFrame, runs: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The periods, with those that a run of another country falls into replaced by their single sightings."""
-    latest = F.lit(periods.selectExpr("string(max(last_time))").first()[0]).cast("timestamp_ntz")
+def _split_where_needed(periods: DataFrame, exposed: DataFrame, runs: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The periods, with those that a run of another country falls into replaced by their single sightings.
+
+    Only the ``exposed`` ones among them, which do not lie before all runs of their address, are searched.
+    """
+    exposed, (found, latest) = checkpoint_with_totals(exposed, "count(*)", "string(max(last_time))")
+    if not found:
+        return periods
+    latest = F.lit(latest).cast("timestamp_ntz")
     # No period holds a run that starts after all of them. One without a time sorts first.
     late = materialize(runs.where(F.isnull("valid_from") | (F.col("valid_from") <= latest)), "late-runs")
-    intruders = as_of_join(late, periods, "client_ip", _START).where(f"country != recent.country AND {_IS_WITHIN}")
+    intruders = as_of_join(late, exposed, "client_ip", _START).where(f"country != recent.country AND {_IS_WITHIN}")
     broken = materialize(intruders.select("client_ip", "recent.*").distinct(), "split-periods")
     span = broken.selectExpr("string(min(valid_from))", "string(max(last_time))").first()
     if span[0] is None:

@@ -212,13 +212,16 @@ class SoleWriter:
         self._parts = self._parts or [self._table.read_with_loads().select(*self._columns)]
         return reduce(DataFrame.union, self._parts)
 
-    def missing(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is not stored. Stored keys that none can match, by date or key, are not shuffled."""
+    def missing(self, rows: DataFrame, ranges: Sequence[Sequence] = ()) -> DataFrame:
+        """The rows whose key is not stored. Stored keys that none can match, by date or key, are not shuffled.
+
+        A caller that knows the rows' lowest and highest value of each key column spares a scan by giving ``ranges``.
+        """
         if self._is_empty:
             return rows
         on, stored = self._table.lookup_key, self.read()
         if stored.schema[0].dataType != StringType():
-            return _not_among(rows, stored.select(*on))
+            return _not_among(rows, stored.select(*on), ranges)
         if self._row_count is None:
             self._row_count = stored.count()
         return checkpoint(rows.join(narrow_to(stored, on[0], rows, on[0], self._row_count), on, "left_anti"))
@@ -233,9 +236,11 @@ class SoleWriter:
                 self._row_count += self._table.read_with_loads([load]).count()
             self._merge_full_tiers()
 
-    def insert_missing(self, rows: DataFrame) -> None:
-        """Add those of some unique rows whose key is not stored yet."""
-        self.append(self.missing(rows))
+    def insert_missing(self, rows: DataFrame, ranges: Sequence[Sequence] = ()) -> bool:
+        """Add those of some unique rows that are :meth:`missing`. Returns whether they are known to be all of them."""
+        missing = self.missing(rows, ranges)
+        self.append(missing)
+        return missing is rows
 
     def rewrite(self, names: Collection[str], change: Change | None = None, tier: int = 0) -> None:
         """:meth:`KeyedTable.rewrite`, such that later look-ups see the new files."""
@@ -307,9 +312,9 @@ def _small_among(sizes: dict[str, int]) -> list[str]:
     return [name for name, size in sizes.items() if 2 * size < FILE_BYTES]
 
 
-def _not_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def _not_among(rows: DataFrame, keys: DataFrame, ranges: Sequence[Sequence]) -> DataFrame:
     """An anti join that reads only the keys within the rows' own ranges, and joins only the rows within theirs."""
-    ranges = rows.agg(*(F.array(F.min(name), F.max(name)) for name in keys.columns)).first()
+    ranges = ranges or rows.agg(*(F.array(F.min(name), F.max(name)) for name in keys.columns)).first()
     for name, bounds in zip(keys.columns, ranges):
         keys = keys.where(F.col(name).between(*bounds))
     leading = F.col(keys.columns[0])

@@ -9,6 +9,7 @@ from clickloom.cli import main
 from clickloom.jobs.history import AddressHistory
 from clickloom.operators import ordering, periods
 from clickloom.session import local_frame, scoped_settings
+from clickloom.sources import keyed
 from tests.stops import Stops, begin_new_run, contents, data_files
 from tests.support import assert_rows, at, log_row, table
 
@@ -106,6 +107,49 @@ def test_only_crowded_addresses_are_sliced_and_only_late_rows_are_looked_up(spar
     assert {number for number in looked_up if number >= 40} == {80, 81}
 
 
+def test_a_load_without_repeats_is_summed_up_by_the_pass_that_finds_its_ids(spark, tmp_path, monkeypatch):
+    def summing(seen):
+        read.append(seen.inputFiles())
+        return periods.arrivals(seen)
+
+    def checking(rows, keys, *ranges):
+        known.extend(ranges)
+        return not_among(rows, keys, *ranges)
+
+    rows, read, known, not_among = [log_row(number, number) for number in range(6)], [], [], keyed._not_among
+    history = AddressHistory(spark, str(tmp_path))
+    history.merge(table(spark, "request_logs", rows[:3]))
+    monkeypatch.setattr("clickloom.jobs.history.arrivals", summing)
+    monkeypatch.setattr(keyed, "_not_among", checking)
+    monkeypatch.setattr(periods, "as_of_join", lambda *_: pytest.fail("No period can be split by rows in order."))
+    history.merge(table(spark, "request_logs", rows[3:]))
+    assert_rows(history.read(), made_at_once(rows))
+    assert read == [[]] and known == [[[3, 5]]]
+
+
+def test_a_different_load_after_a_stop_takes_in_the_rows_left_open(spark, tmp_path, monkeypatch):
+    rows = [log_row(number, number, country=country) for number, country in enumerate(["Peru", "Chad", "Peru"])]
+    rows[2]["client_ip"] = "10.0.0.2"
+    stops, history = Stops(monkeypatch), AddressHistory(spark, str(tmp_path))
+    history.merge(table(spark, "request_logs", rows[:1]))
+    stops.allow(tmp_path, 1)
+    with pytest.raises(InterruptedError):
+        history.merge(table(spark, "request_logs", rows[1:2]))
+    stops.allow(tmp_path)
+    history.merge(table(spark, "request_logs", rows[2:]))
+    assert_rows(history.read(), made_at_once(rows))
+
+
+def test_a_later_load_with_only_new_ids_keeps_its_copies_and_rows_without_time(spark, tmp_path):
+    first = [(1, "a", at(10), "Peru"), (2, "a", at(30), "Peru")]
+    second = [(3, "a", at(20), "Chad")] * 2 + [(4, None, at(0), "Chad"), (5, "a", at(0), None), (6, "b", None, "Mali")]
+    history = AddressHistory(spark, str(tmp_path))
+    for load in (first, second, []):
+        history.merge(local_frame(spark, load, "id long, client_ip string, request_time timestamp_ntz, country string"))
+    cut = [("a", 1, "peru", at(10), at(20), 1), ("a", 2, "chad", at(20), at(30), 2), ("a", 3, "peru", at(30), None, 1)]
+    assert_rows(history.read(), [*cut, ("b", 1, "mali", None, None, 1)])
+
+
 @pytest.mark.parametrize("task_rows", [1, 100], ids=["sliced", "whole"])
 def test_rows_without_time_or_address_repeated_ids_and_empty_loads(spark, tmp_path, monkeypatch, task_rows):
     monkeypatch.setattr("clickloom.session._ROWS_PER_SMALL_TASK", task_rows)
